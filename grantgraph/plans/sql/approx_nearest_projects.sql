@@ -1,0 +1,5 @@
+-- uses: project_similarities
+SELECT application_a AS application_id, application_b AS neighbor_id, n_shared / n_either AS similarity,
+       (row_number() OVER (PARTITION BY application_a ORDER BY n_shared / n_either DESC, application_b))::INT AS rank
+FROM project_similarities
+QUALIFY rank <= 5
