@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantgraph.annotation.entities import entity_links
 from grantgraph.operators.communities import find_communities
 from grantgraph.operators.components import connected_components
-from grantgraph.operators.lineage import checkpoint, store, store_counted
+from grantgraph.operators.lineage import store, store_counted
 from grantgraph.operators.pagerank import pagerank
 from grantgraph.operators.pairs import frequent_pairs
 from grantgraph.operators.skew import skew_join, tiled_join
@@ -44,14 +44,14 @@ def indirect_links(
     """
     sets, n_total = store_counted(sets)
     links = entity_links(sets)
-    totals = checkpoint(links.groupBy("entity_id").agg(F.expr("count(*) AS n")))
+    totals = store(links.groupBy("entity_id").agg(F.expr("count(*) AS n")))
     is_source = F.col("entity_id") == source
 
     def are_partners(shared: str, n_other: str) -> str:
         as_by_chance = f"{min_lift} * CAST(n AS DECIMAL(19)) * {n_other}"
         return f"{shared} >= {min_projects} AND CAST({shared} AS DECIMAL(19)) * {n_total} >= {as_by_chance}"
 
-    direct = checkpoint(
+    direct = store(
         entity_links(sets.where(F.array_contains("entities", source)))
         .groupBy("entity_id")
         .agg(F.expr("count(*) AS n_direct"))
@@ -80,9 +80,9 @@ def indirect_links(
 
 
 def related_entities(sets: DataFrame, source: str) -> DataFrame:
-    """Score the entities that ``source`` reaches by a walk over applications and entities that keeps restarting there."""
-    sets = store(sets)
-    edges = entity_links(sets).selectExpr("entity_id AS left", "string(application_id) AS right")
+    """Score the entities reached by a walk over applications and entities that keeps restarting at ``source``."""
+    sets = store(sets.groupBy("entities").agg(F.expr("min(application_id) AS stand_in"), F.expr("count(*) AS copies")))
+    edges = entity_links(sets).selectExpr("entity_id AS left", "string(stand_in) AS right", "copies")
     stars = sets.selectExpr("entities[0] AS a", "explode(entities) AS b").distinct()
     # Far entities score less than any tolerance, so the scores cannot tell which ones are reached at all.
     scores, components = run_together(

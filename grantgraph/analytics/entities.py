@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantgraph.analytics.outcomes import CORE, outcomes_reached, publication_sketches
 from grantgraph.annotation.entities import entity_links
 from grantgraph.functions.numbers import exact_ratio
-from grantgraph.operators.lineage import checkpoint
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import top_rows
 from grantgraph.operators.skew import skew_join
 
@@ -26,8 +26,9 @@ def emerging_entities(sets: DataFrame, last_fy: int, years: int = 5, min_recent:
     """
     both_periods = sets.where(f"fy BETWEEN {last_fy - 2 * years + 1} AND {last_fy}")
     # The null entity, which every application gets here, counts the applications of each period.
-    counts = checkpoint(
-        both_periods.selectExpr(f"fy > {last_fy - years} AS is_recent", "explode(array_append(entities, NULL)) entity_id")
+    with_null = "explode(array_append(entities, NULL)) AS entity_id"
+    counts = store(
+        both_periods.selectExpr(f"fy > {last_fy - years} AS is_recent", with_null)
         .groupBy("entity_id")
         .agg(F.expr("count_if(is_recent) AS n_recent"), F.expr("count_if(NOT is_recent) AS n_earlier"))
     )
@@ -55,7 +56,7 @@ def institute_profiles(links: DataFrame, names: DataFrame, min_projects: int = 5
 
 def entity_outcome_reach(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Each entity's applications, those of them with any of the ``outcome_links``, and its distinct outcomes."""
-    holdings = checkpoint(entity_links(sets).groupBy("entity_id", CORE).count())
+    holdings = store(entity_links(sets).groupBy("entity_id", CORE).count())
     fruitful = links.dropna().selectExpr(CORE, "true AS has_outcome").distinct()
     applications = (
         skew_join(holdings, fruitful, CORE, "left")

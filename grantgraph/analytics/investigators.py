@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantgraph.analytics.outcomes import CORE
 from grantgraph.functions.parsing import investigator_ids
 from grantgraph.operators.coreness import core_numbers
-from grantgraph.operators.lineage import checkpoint
+from grantgraph.operators.lineage import store
 from grantgraph.operators.pairs import triangle_counts
 from grantgraph.operators.reach import distinct_reach
 from grantgraph.operators.skew import tiled_join
@@ -43,14 +43,14 @@ def collaborations(projects: DataFrame) -> DataFrame:
         .agg(F.expr("min(application_id) AS team_id"), F.expr("count(*) AS n"), F.expr("min(fy) AS fy"))
         .where("size(team) > 1")
     )
-    members = checkpoint(teams.selectExpr("team_id", "n", "fy", "explode(team) AS a"))
+    members = store(teams.selectExpr("team_id", "n", "fy", "explode(team) AS a"))
     pairs = tiled_join(members, members.selectExpr("team_id", "a AS b"), "team_id").where("a < b")
     return pairs.groupBy("a", "b").agg(F.expr("sum(n) AS n_applications"), F.expr("min(fy) AS first_fy"))
 
 
 def collaboration_network(projects: DataFrame) -> DataFrame:
     """The collaborations, each with ``n_common``, the number of other investigators who work with both."""
-    pairs = checkpoint(collaborations(projects))
+    pairs = store(collaborations(projects))
     return pairs.join(triangle_counts(pairs.select("a", "b")), ["a", "b"], "left").selectExpr(
         "a AS pi_a", "b AS pi_b", "n_applications", "first_fy", "coalesce(n_triangles, 0) AS n_common"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantgraph.analytics.outcomes import CORE, OUTCOME_COUNTS, outcomes_reached
 from grantgraph.functions.text import standard_name
 from grantgraph.operators.components import connected_components
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import with_preceding_total
 from grantgraph.operators.skew import skew_join
 
@@ -15,7 +16,7 @@ IDENTIFIERS = ("duns", "uei", "ipf")
 
 def organization_scorecard(projects: DataFrame, links: DataFrame) -> DataFrame:
     """Each organization's awards, money and distinct outcomes, with its rank by money; ties share a rank."""
-    holdings = (
+    holdings = store(
         projects.withColumn("organization", standard_name("org_name"))
         .dropna(subset="organization")
         .groupBy("organization", CORE)

@@ -8,7 +8,7 @@ from grantgraph.functions.identifiers import EDGE_TYPES, PATENT, PUBLICATION, TR
 from grantgraph.operators.components import named_components
 from grantgraph.operators.pairs import frequent_pairs
 from grantgraph.operators.reach import distinct_reach
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.skew import skew_join, spread
 
 CORE = "core_project_num"
 OUTCOME_COUNTS = {"n_publications": PUBLICATION, "n_patents": PATENT, "n_trials": TRIAL}
@@ -94,7 +94,7 @@ def cofunded_pairs(projects: DataFrame, publinks: DataFrame, min_shared: int = 2
 def research_components(projects: DataFrame, links: DataFrame) -> DataFrame:
     """Group core projects that shared outcomes connect. An outcome ties its projects to the smallest of them."""
     cores = core_projects(projects)
-    known = skew_join(links.select(CORE, "dst").dropna(), cores, CORE, "left_semi")
+    known = skew_join(spread(links.select(CORE, "dst").dropna()), cores, CORE, "left_semi")
     hubs = known.groupBy("dst").agg(F.min(CORE).alias("a"), F.max(CORE).alias("last")).where("a != last")
     edges = skew_join(known, hubs, "dst").selectExpr("a", f"{CORE} AS b").where("a != b").distinct()
     return named_components(cores.toDF("node"), edges).toDF(CORE, "component", "component_size")

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import checkpoint, store
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import top_rows
 from grantgraph.operators.similarity import similar_sets
 from grantgraph.operators.skew import skew_join, tiled_join
@@ -29,7 +29,7 @@ def similar_projects(
     one_side = skew_join(alike, holders.toDF("id_a", "core_a"), "id_a")
     both_sides = tiled_join(one_side, holders.toDF("id_b", "core_b"), "id_b")
     cores = both_sides.where("if(id_a = id_b, core_a < core_b, core_a != core_b)")
-    halves = checkpoint(skew_join(cores, applications.toDF("x", "id_a", "core_a"), ["id_a", "core_a"]))
+    halves = store(skew_join(cores, applications.toDF("x", "id_a", "core_a"), ["id_a", "core_a"]))
     return tiled_join(halves, applications.toDF("y", "id_b", "core_b"), ["id_b", "core_b"]).selectExpr(
         "least(x, y) AS application_a", "greatest(x, y) AS application_b", "n_shared", "similarity"
     )
@@ -67,9 +67,10 @@ def _similar_profiles(sets: DataFrame, threshold: Fraction, min_entities: int) -
     A profile is a distinct entity set, named after its first application.
     """
     eligible = store(sets.where(f"core_project_num IS NOT NULL AND size(entities) >= {min_entities}"))
-    profiles = eligible.groupBy("entities").agg(F.expr("min(application_id) AS id"))
+    sole_core = "if(min(core_project_num) = max(core_project_num), min(core_project_num), NULL) AS owner"
+    profiles = store(eligible.groupBy("entities").agg(F.expr("min(application_id) AS id"), F.expr(sole_core)))
     applications = skew_join(eligible, profiles, "entities").select("application_id", "id", "core_project_num")
-    distinct = store(profiles.selectExpr("id", "entities AS items"))
+    distinct = profiles.withColumnRenamed("entities", "items")
     pairs = similar_sets(distinct, threshold).union(distinct.selectExpr("id", "id", "size(items)", "size(items)"))
     alike = pairs.selectExpr("id_a", "id_b", "n_shared", "n_shared / n_either AS similarity")
     return store(applications.toDF("application_id", "profile", "core")), store(alike)

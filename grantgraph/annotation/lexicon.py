@@ -29,20 +29,18 @@ class Lexicon:
         ranked = F.sort_array(F.collect_set(_candidate()))
         return self.entries.groupBy("surface_key").agg(F.transform(ranked, _match).alias("matches"))
 
-    def best_matches(self) -> DataFrame:
-        """Like ``matches``, with only the first candidate of each key."""
-        return self.entries.groupBy("surface_key").agg(F.array(_match(F.min(_candidate()))).alias("matches"))
-
-    def entities(self, prefixes: DataFrame) -> DataFrame:
-        """Each key's ``entity_id``, and whether the key ``is_ambiguous``.
-
-        The entity is the first candidate, normalized. It is null if the vocabulary is unknown.
-        """
+    def best_terms(self) -> DataFrame:
+        """The ``raw_curie`` and ``name`` of each key's first candidate, and whether the key ``is_ambiguous``."""
         first, last = F.min(_candidate()), F.max(_candidate())
-        best = self.entries.groupBy("surface_key").agg(
-            raw_curie(first["term"]).alias("raw_curie"), (first != last).alias("is_ambiguous")
+        return self.entries.groupBy("surface_key").agg(
+            raw_curie(first["term"]).alias("raw_curie"),
+            first["term"]["entry_name"].alias("name"),
+            (first != last).alias("is_ambiguous"),
         )
-        normalized = normalize_curies(best, "raw_curie", prefixes)
+
+    def entities(self, prefixes: DataFrame) -> DataFrame:
+        """Like ``best_terms`` with the normalized ``entity_id``, which is null if the vocabulary is unknown."""
+        normalized = normalize_curies(self.best_terms(), "raw_curie", prefixes)
         return normalized.selectExpr("surface_key", "curie AS entity_id", "is_ambiguous")
 
 

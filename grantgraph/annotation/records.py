@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantgraph.annotation.lexicon import Lexicon
@@ -11,10 +11,12 @@ from grantgraph.functions.identifiers import raw_curie
 from grantgraph.functions.mentions import all_mentions, top_terms
 from grantgraph.functions.text import annotatable
 from grantgraph.operators.ranking import with_position
-from grantgraph.operators.skew import TASK_ROWS, has_hot_group, skew_join
+from grantgraph.operators.skew import has_hot_group, skew_join
 from grantgraph.schemas import MENTION
 
 RECORD_KEY = ("application_id", "record_no")
+# The most abstracts of one application that are left to a single task.
+_TASK_TEXTS = 10_000
 
 
 def require_text(df: DataFrame, column: str, *others: str) -> DataFrame:
@@ -22,7 +24,7 @@ def require_text(df: DataFrame, column: str, *others: str) -> DataFrame:
     return df.where(f"{column} IS NOT NULL").select("application_id", column, *others)
 
 
-def project_texts(projects: DataFrame, abstracts: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def project_texts(projects: DataFrame, abstracts: DataFrame, task_rows: int = _TASK_TEXTS) -> DataFrame:
     """One record per titled application and abstract, or one without an abstract if it has none.
 
     ``record_no`` counts an application's abstracts from 1 by their ``load_order``. Numbering and joining
@@ -77,29 +79,30 @@ def ground_mentions(records: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def record_terms(annotations: DataFrame) -> DataFrame:
-    """Each record's distinct ``raw_curie`` values among the best matches, with the ``name`` at the last mention.
-
-    A record's terms are sorted and thinned inside its row, so nothing is shuffled.
-    """
+    """Each record's distinct ``raw_curie`` values among the best matches, with the ``name`` at the last mention."""
     terms = top_terms(all_mentions(F.col("title_annotations"), F.col("abstract_annotations")))
     placed = F.transform(
         terms,
         lambda term, place: F.struct(raw_curie(term).alias("raw_curie"), place, term["entry_name"].alias("name")),
     )
-    last_of_each = "filter(terms, (term, i) -> NOT (term.raw_curie <=> get(terms, i + 1).raw_curie))"
-    return (
-        annotations.select(*RECORD_KEY, F.sort_array(placed).alias("terms"))
-        .selectExpr(*RECORD_KEY, f"inline({last_of_each})")
-        .select(*RECORD_KEY, "raw_curie", "name")
-    )
+    return _last_of_each(annotations, placed)
 
 
 def terms_of_records(records: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The ``record_terms`` of records, without building the parts of their annotations that no term needs."""
-    return record_terms(tag_records(records, Tagger(lexicon.best_matches()), ["matches"]))
+    tagged = tag_records(records, Tagger(lexicon.best_terms().drop("is_ambiguous")), ["raw_curie", "name"])
+    placed = "transform(title_annotations || abstract_annotations, (term, i) -> struct(term.raw_curie, i, term.name))"
+    return _last_of_each(tagged, F.expr(placed))
 
 
 def mention_rows(tagged: DataFrame) -> DataFrame:
     """Tagged records as one row per mention, with the ``field`` that it is in."""
     by_field = "stack(2, 'title', title_annotations, 'abstract', abstract_annotations) AS (field, mentions)"
     return tagged.selectExpr(*RECORD_KEY, by_field).selectExpr(*RECORD_KEY, "field", "inline(mentions)")
+
+
+def _last_of_each(records: DataFrame, placed_terms: Column) -> DataFrame:
+    """Sort and thin out structs of identifier, place and name inside each row, so that nothing is shuffled."""
+    last = "filter(terms, (term, i) -> NOT (term.raw_curie <=> get(terms, i + 1).raw_curie))"
+    in_order = records.select(*RECORD_KEY, F.sort_array(placed_terms).alias("terms"))
+    return in_order.selectExpr(*RECORD_KEY, f"inline({last})").select(*RECORD_KEY, "raw_curie", "name")

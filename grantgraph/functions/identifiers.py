@@ -31,6 +31,12 @@ def node_id(label: str, source_id: str) -> Column:
     return F.concat(F.lit(ID_PREFIXES[label]), F.col(source_id).cast("string"))
 
 
+def label_of(node: str) -> Column:
+    """The label that the prefix of a graph id stands for. Any other prefix is that of a vocabulary."""
+    cases = " ".join(f"WHEN startswith({node}, '{start}') THEN '{label}'" for label, start in ID_PREFIXES.items())
+    return F.expr(f"CASE {cases} ELSE '{ENTITY}' END")
+
+
 def raw_curie(term: Column) -> Column:
     """A lexicon term's identifier before normalization: its lower-cased ``db``, a colon and its ``id``."""
     return F.concat(F.lower(term["db"]), F.lit(":"), term["id"])

@@ -23,8 +23,8 @@ def surface_key(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The lower-cased tokens of a text; none for a null text."""
-    return F.array_remove(F.split(surface_key(text), " "), "")
+    """The tokens of a lower-cased text."""
+    return tokens(F.lower(text))
 
 
 def strip(text: Column | str) -> Column:

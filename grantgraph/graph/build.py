@@ -1,6 +1,7 @@
 """The nodes and edges of the raw graph. Every edge starts at a project."""
 
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,24 +100,44 @@ def core_project_applications(projects: DataFrame) -> DataFrame:
     )
 
 
-def build_graph(
-    projects: DataFrame,
-    publinks: DataFrame,
-    patents: DataFrame,
-    trials: DataFrame,
-    terms: DataFrame,
-    prefixes: DataFrame,
-    annotations: DataFrame | None = None,
-) -> RawGraph:
-    """The seven tables of the raw graph. ``terms`` feeds two of them, so it should be cached or stored."""
+@dataclass(frozen=True)
+class GraphSources:
+    """What a graph is built from. ``terms`` feeds several tables, so it should be cached or stored."""
+
+    projects: DataFrame
+    publinks: DataFrame
+    patents: DataFrame
+    trials: DataFrame
+    terms: DataFrame
+    prefixes: DataFrame
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """The ``outcome_links`` of all three link tables."""
+        return outcome_links(self.publinks, self.patents, self.trials)
+
+    @cached_property
+    def entity_edges(self) -> DataFrame:
+        """The raw edges from projects to entities."""
+        return term_edges(self.terms, self.prefixes).select("src", "dst", "type")
+
+    def node_tables(self, annotations: DataFrame | None = None) -> RawGraph:
+        """The five node tables; see ``project_nodes`` for ``annotations``."""
+        return {
+            "bio_entity_nodes": entity_nodes(self.terms, self.prefixes).drop("raw_curie"),
+            "research_project_nodes": project_nodes(self.projects, annotations),
+            "patent_nodes": patent_nodes(self.patents),
+            "clinical_trial_nodes": trial_nodes(self.trials).withColumnRenamed("name", "study"),
+            "publication_nodes": publication_nodes(self.publinks),
+        }
+
+
+def build_graph(sources: GraphSources, annotations: DataFrame | None = None) -> RawGraph:
+    """The seven tables of the raw graph."""
     return {
-        "bio_entity_nodes": entity_nodes(terms, prefixes).drop("raw_curie"),
-        "research_project_nodes": project_nodes(projects, annotations),
-        "patent_nodes": patent_nodes(patents),
-        "clinical_trial_nodes": trial_nodes(trials).withColumnRenamed("name", "study"),
-        "publication_nodes": publication_nodes(publinks),
-        "project_entity_edges": term_edges(terms, prefixes).select("src", "dst", "type"),
-        "patent_trial_publink_project_edges": link_edges(projects, outcome_links(publinks, patents, trials)),
+        **sources.node_tables(annotations),
+        "project_entity_edges": sources.entity_edges,
+        "patent_trial_publink_project_edges": link_edges(sources.projects, sources.links),
     }
 
 

@@ -1,45 +1,115 @@
 """The loaded graph, and the queries that work on any such graph."""
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.functions.identifiers import ID_PREFIXES
+from grantgraph.functions.identifiers import ID_PREFIXES, PROJECT, label_of, node_id
 from grantgraph.graph import build, load
-from grantgraph.operators.lineage import checkpoint
+from grantgraph.graph.files import RawGraph
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import top_rows
-from grantgraph.operators.skew import BROADCAST_ROWS, skew_join
+from grantgraph.operators.skew import skew_join
+from grantgraph.operators.twins import Twins, merge_twins
 
+_CORE = "core_project_num"
 _PATH_ORDER = ("src", "type", "dst")
 
 
-@dataclass(frozen=True)
 class Graph:
-    """``nodes`` with unique ids, and one row of ``edges`` per ``src, dst, type``, with ``n_edges`` parallel edges.
+    """``nodes`` with unique ids, and one row of ``edges`` per ``src, dst, type``, with ``n_edges`` parallel edges."""
 
-    A ``two_sided`` graph has no node that both starts and ends an edge, and one type of edge per pair.
-    """
+    def __init__(self, nodes: DataFrame, edges: DataFrame):
+        self.nodes = nodes
+        self.edges = count_parallel(edges)
+
+    def nodes_among(self, ids: DataFrame) -> DataFrame:
+        """The nodes whose ``id`` is in ``ids``."""
+        return self.nodes.join(ids, "id", "left_semi")
+
+    def labels(self) -> DataFrame:
+        """The ``id`` and ``label`` of every node."""
+        return self.nodes.select("id", "label")
 
-    nodes: DataFrame
-    edges: DataFrame
-    two_sided: bool = False
+    def labelled(self, values: DataFrame) -> DataFrame:
+        """Turn one row of ``values`` per ``node`` into rows that start with its ``id`` and ``label``."""
+        return self.labels().join(values.withColumnRenamed("node", "id"), "id")
 
-    @classmethod
-    def of(cls, nodes: DataFrame, edges: DataFrame) -> "Graph":
-        """The graph of a loaded node table and a loaded edge table."""
-        return cls(nodes, count_parallel(edges))
+    def hops(self, limit: int | None = None) -> DataFrame:
+        """One row of ``src, type, dst`` per edge, parallel or not. Rows after the first ``limit`` may be left out."""
+        copies = "n_edges" if limit is None else f"least(n_edges, {limit})"
+        return self.edges.selectExpr(*_PATH_ORDER, f"explode(sequence(1L, {copies}))").select(*_PATH_ORDER)
 
     def neighbours(self) -> DataFrame:
         """Every ``node`` with each distinct ``neighbour`` in either direction, and the ``n_edges`` between them."""
         both_ways = self.edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)", "n_edges")
-        if self.two_sided:
-            return both_ways
         return both_ways.groupBy("node", "neighbour").agg(F.sum("n_edges").alias("n_edges"))
 
+    def degrees(self) -> DataFrame:
+        """Every node's ``degree``, which counts distinct neighbours, and the ``n_ends`` of edges that touch it."""
+        counts = self.neighbours().groupBy("node").agg(F.count("*"), F.sum("n_edges")).toDF("id", "degree", "n_ends")
+        return self.labels().join(counts, "id", "left").fillna(0)
+
+
+class DerivedGraph(Graph):
+    """A graph computed straight from its ``sources``, for ids whose prefix tells their label.
+
+    Projects are then on one side of every edge and all other nodes on the other, and an edge dangles only
+    if its project is untitled or its ``dst`` is null. All applications of a core project have the same
+    outcomes, so most questions are answered before links fan out to applications, or without that step.
+    """
+
+    def __init__(self, sources: build.GraphSources):
+        self.sources = sources
+        self.titled = sources.projects.where("project_title IS NOT NULL").select("application_id", _CORE)
+        self.outcome_links = count_parallel(sources.links.where("dst IS NOT NULL"))
+        self.entity_edges = count_parallel(sources.entity_edges.where("dst IS NOT NULL"))
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return load.unique_nodes(load.union_nodes(self.sources.node_tables()))
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return self.entity_edges.unionByName(build.link_edges(self.titled, self.outcome_links))
+
+    def nodes_among(self, ids: DataFrame) -> DataFrame:
+        return load.unique_nodes(load.union_nodes(self.sources.node_tables()).join(ids, "id", "left_semi"))
+
+    def labels(self) -> DataFrame:
+        ends = self.sources.links.select("dst").union(self.sources.entity_edges.select("dst")).dropna().distinct()
+        return self.labelled(ends.union(self.titled.select(node_id(PROJECT, "application_id"))).toDF("node"))
+
     def labelled(self, values: DataFrame) -> DataFrame:
-        """Turn one row of ``values`` per ``node`` into rows that start with its ``id`` and ``label``."""
-        return self.nodes.select("id", "label").join(values.withColumnRenamed("node", "id"), "id")
+        return values.select(F.expr("node AS id"), label_of("node").alias("label"), *values.drop("node").columns)
+
+    def hops(self, limit: int | None = None) -> DataFrame:
+        projects, links = self.titled, self.sources.links.where("dst IS NOT NULL")
+        if limit is not None:
+            with_links = skew_join(projects, links.select(_CORE).distinct(), _CORE, "left_semi")
+            projects = store(top_rows(with_links, [], [node_id(PROJECT, "application_id")], limit))
+            links = links.join(projects, _CORE, "left_semi")
+        return self.sources.entity_edges.dropna().unionByName(build.link_edges(projects, links)).select(*_PATH_ORDER)
+
+    def degrees(self) -> DataFrame:
+        per_core = self.outcome_links.groupBy(_CORE).agg(F.expr("count(*) AS n"), F.expr("sum(n_edges) AS n_edges"))
+        projects = skew_join(self.titled, per_core, _CORE, "left")
+        outcomes = skew_join(self.outcome_links, self.titled.groupBy(_CORE).count(), _CORE, "left")
+        parts = (
+            self.entity_edges.selectExpr("explode(array(src, dst)) AS node", "1L AS degree", "n_edges AS n_ends")
+            .union(projects.select(node_id(PROJECT, "application_id"), "n", "n_edges"))
+            .union(outcomes.selectExpr("dst", "count", "count * n_edges"))
+        )
+        return self.labelled(parts.fillna(0).groupBy("node").sum().toDF(*parts.columns))
+
+    def twins(self, apart: str | None = None) -> Twins:
+        """Stored edges from projects to entities and to one of all outcomes that credit the same core projects."""
+        credits = skew_join(self.outcome_links, self.titled.select(_CORE).distinct(), _CORE, "left_semi")
+        outcomes = merge_twins(credits.selectExpr(f"{_CORE} AS left", "dst AS right"), apart)
+        fanned_out = build.link_edges(self.titled, outcomes.edges.toDF(_CORE, "dst", "copies"))
+        edges = fanned_out.union(self.entity_edges.selectExpr("src", "dst", "1L")).toDF("left", "right", "copies")
+        return Twins(store(edges), outcomes.members)
 
 
 def count_parallel(rows: DataFrame) -> DataFrame:
@@ -47,30 +117,18 @@ def count_parallel(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_edges"))
 
 
-def graph_of_tables(
-    projects: DataFrame,
-    publinks: DataFrame,
-    patents: DataFrame,
-    trials: DataFrame,
-    terms: DataFrame,
-    prefixes: DataFrame,
-) -> Graph:
-    """The graph that building and then importing would give, without the files in between.
-
-    An edge can only dangle if its project is untitled or its ``dst`` is null. Both are known before links fan
-    out to applications, and so are the repeats, which spares the largest table all of its shuffles. That
-    holds unless a vocabulary shares its prefix with the ids of another label.
-    """
-    raw = build.build_graph(projects, publinks, patents, trials, terms, prefixes)
+def load_graph(raw: RawGraph) -> Graph:
+    """Import a raw graph without writing anything: keep the first node of each id, and the edges between nodes."""
     nodes = load.unique_nodes(load.union_nodes(raw))
-    reserved = [start.split(":")[0] for start in ID_PREFIXES.values()]
-    if not prefixes.where(F.substring_index("prefix", ":", 1).isin(reserved)).isEmpty():
-        return Graph.of(nodes, load.valid_edges(load.union_edges(raw), nodes))
+    return Graph(nodes, load.valid_edges(load.union_edges(raw), nodes))
 
-    links = count_parallel(build.outcome_links(publinks, patents, trials).dropna())
-    to_outcomes = build.link_edges(projects.where("project_title IS NOT NULL"), links)
-    to_entities = count_parallel(raw["project_entity_edges"].dropna())
-    return Graph(nodes, to_entities.unionByName(to_outcomes), two_sided=True)
+
+def graph_of(sources: build.GraphSources) -> Graph:
+    """The graph that building and importing gives, by the short way unless a vocabulary shares a label's prefix."""
+    reserved = [start.split(":")[0] for start in ID_PREFIXES.values()]
+    if sources.prefixes.where(F.substring_index("prefix", ":", 1).isin(reserved)).isEmpty():
+        return DerivedGraph(sources)
+    return load_graph(build.build_graph(sources))
 
 
 def paths(graph: Graph, limit: int | None = None) -> DataFrame:
@@ -79,25 +137,21 @@ def paths(graph: Graph, limit: int | None = None) -> DataFrame:
     With a ``limit``, only the first paths by ``src, type, dst``, with their ``position`` from 1. Those are
     picked before any node is looked up.
     """
-    edges, nodes = graph.edges, graph.nodes.select("id", "label", "name")
     if limit is None:
-        hops = edges.selectExpr(*_PATH_ORDER, "explode(sequence(1L, n_edges))").select(*_PATH_ORDER)
+        hops, nodes = graph.hops(), graph.nodes
     else:
-        first = top_rows(edges, [], _PATH_ORDER, limit)
-        copies = first.selectExpr(*_PATH_ORDER, f"explode(sequence(1L, least(n_edges, {limit}))) AS copy")
-        ranked = top_rows(copies, [], [*_PATH_ORDER, "copy"], limit)
-        hops = checkpoint(ranked.selectExpr("int(rank) AS position", *_PATH_ORDER))
+        first = top_rows(graph.hops(limit), [], _PATH_ORDER, limit)
+        hops = store(first.selectExpr("int(rank) AS position", *_PATH_ORDER))
         ends = hops.selectExpr("explode(array(src, dst)) AS id")
-        nodes = nodes.join(F.broadcast(ends) if 2 * limit <= BROADCAST_ROWS else ends, "id", "left_semi")
+        nodes = store(graph.nodes_among(ends).select("id", "label", "name"))
 
     position = hops.drop(*_PATH_ORDER).columns
     for end in ("src", "dst"):
-        hops = skew_join(hops, nodes.toDF(end, f"{end}_label", f"{end}_name"), end)
+        hops = skew_join(hops, nodes.select("id", "label", "name").toDF(end, f"{end}_label", f"{end}_name"), end)
     return hops.select(*position, "src", "src_label", "src_name", "type", "dst", "dst_label", "dst_name")
 
 
 def degree_distribution(graph: Graph) -> DataFrame:
     """How many nodes of each label have how many distinct neighbours, and how many edges touch them."""
-    degrees = graph.neighbours().groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("sum(n_edges) AS n_ends"))
-    every_node = graph.nodes.selectExpr("id AS node", "label").join(degrees, "node", "left").fillna(0)
-    return every_node.groupBy("label", "degree").agg(F.expr("count(*) AS n_nodes"), F.expr("sum(n_ends) n_edge_ends"))
+    grouped = graph.degrees().groupBy("label", "degree")
+    return grouped.agg(F.expr("count(*) AS n_nodes"), F.expr("sum(n_ends) AS n_edge_ends"))

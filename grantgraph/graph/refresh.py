@@ -65,7 +65,8 @@ def _linkable(project_rows: DataFrame) -> DataFrame:
 
 
 def _link_counts(publinks: DataFrame, *counts: str) -> DataFrame:
-    return publinks.dropna(subset=["project_number", "pmid"]).groupBy("project_number", "pmid").agg(*map(F.expr, counts))
+    link = ["project_number", "pmid"]
+    return publinks.dropna(subset=link).groupBy(*link).agg(*map(F.expr, counts))
 
 
 def _newest_counts(changes: DataFrame) -> DataFrame:

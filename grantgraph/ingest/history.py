@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantgraph.operators.skew import skew_join
-from grantgraph.sources.tables import publish_tables, read_published
+from grantgraph.sources.folders import Versions
+from grantgraph.sources.tables import read_published
 
 STATUS_HISTORY = "nct_id STRING, valid_from BIGINT, valid_to BIGINT, study_status STRING"
 
@@ -29,28 +30,36 @@ def status_history(trials: DataFrame) -> DataFrame:
     return periods.selectExpr("nct_id", "snapshot_epoch AS valid_from", "valid_to", "new.value AS study_status")
 
 
-def create_status_history(trials: DataFrame, table_dir: str) -> DataFrame:
-    """Store the history of any number of snapshots."""
-    return publish_tables(trials.sparkSession, table_dir, {"history": status_history(trials)})["history"]
+def update_status_history(trials: DataFrame, table_dir: str) -> DataFrame:
+    """Merge the snapshots of ``trials`` that are newer than the stored history, and return that history.
 
-
-def merge_status_snapshot(trials: DataFrame, epoch: int, table_dir: str) -> DataFrame:
-    """Bring the stored history up to the snapshot of ``trials`` at ``epoch``, by closing and opening periods.
-
-    A snapshot that is no newer than the last recorded change has been merged before, and changes nothing.
+    The table's version number is the epoch of its last snapshot, so merging a snapshot again changes nothing.
+    A new table is backfilled in one pass from all snapshots before the newest.
     """
     spark = trials.sparkSession
-    history = read_published(spark, table_dir, "history", STATUS_HISTORY)
-    if not history.where(f"greatest(valid_from, valid_to) >= {epoch}").isEmpty():
-        return history
+    versions = Versions(spark, table_dir)
+    if versions.latest() is None:
+        before_newest = (trials.agg(F.max("snapshot_epoch")).first()[0] or 0) - 1
+        with versions.publish(before_newest) as folder:
+            status_history(trials.where(f"snapshot_epoch <= {before_newest}")).write.parquet(f"{folder}/history")
+    while True:
+        history = read_published(spark, table_dir, "history", STATUS_HISTORY)
+        epoch = trials.where(f"snapshot_epoch > {max(versions.finished())}").agg(F.min("snapshot_epoch")).first()[0]
+        if epoch is None:
+            return history
+        with versions.publish(epoch) as folder:
+            merge_status_snapshot(history, trials, epoch).write.parquet(f"{folder}/history")
+
+
+def merge_status_snapshot(history: DataFrame, trials: DataFrame, epoch: int) -> DataFrame:
+    """Close the open periods that the snapshot at ``epoch`` does not continue, and open its new ones."""
     snapshot = _snapshot_values(trials.where(f"snapshot_epoch = {epoch}"), ["nct_id"], "study_status")
     compared = history.where("valid_to IS NULL").join(snapshot, "nct_id", "full")
     goes_on = "(valid_from IS NOT NULL AND state IS NOT NULL AND study_status <=> state.value)"
     running = f"nct_id, valid_from, if({goes_on}, NULL, {epoch}L), study_status"
     opened = f"nct_id, if({goes_on}, NULL, snapshot_epoch), NULL, state.value"
     revised = compared.selectExpr(f"stack(2, {running}, {opened})").toDF(*history.columns)
-    merged = history.where("valid_to IS NOT NULL").union(revised.where("valid_from IS NOT NULL"))
-    return publish_tables(spark, table_dir, {"history": merged})["history"]
+    return history.where("valid_to IS NOT NULL").union(revised.where("valid_from IS NOT NULL"))
 
 
 def _snapshot_values(snapshots: DataFrame, keys: list[str], column: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantgraph.ingest.current import conform, current_projects, in_file_order
 from grantgraph.operators.lineage import cached
 from grantgraph.operators.skew import spread
-from grantgraph.schemas import INT, PROJECT_COLUMNS, record
+from grantgraph.schemas import INT, PROJECT_COLUMNS, RESULT_OVERVIEW, record
 from grantgraph.sources import responses
 from grantgraph.sources.downloads import current_files
 from grantgraph.sources.exports import decode_files, kept_records, rejected_lines
@@ -25,11 +25,15 @@ def load_exports(files: DataFrame, kinds: Sequence[str], output_dir: str) -> dic
 
 
 def load_responses(calls: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Flatten saved responses into ``project_results`` and ``publication_results``, beside ``failed_calls``."""
+    """Flatten saved responses into ``project_results`` and ``publication_results``, beside ``failed_calls``.
+
+    ``overview`` lists the main fields of every result, whatever endpoint it came from.
+    """
     with cached(responses.answered_calls(spread(calls, "call_id"))) as answered:
         tables = {
             "project_results": responses.endpoint_results(answered, responses.PROJECT_ENDPOINT),
             "publication_results": responses.endpoint_results(answered, responses.PUBLICATION_ENDPOINT),
+            "overview": responses.result_rows(answered, RESULT_OVERVIEW),
             "failed_calls": responses.failed_calls(answered),
         }
         return publish_tables(calls.sparkSession, output_dir, tables)
@@ -61,7 +65,8 @@ def upsert_projects(files: DataFrame, table_dir: str) -> DataFrame:
 def merge_projects(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One whole row per application: the delivered one, unless it comes from an older file than the stored one."""
     values = F.struct(*(name for name in STORED_PROJECTS.names if name != "application_id"))
-    old, new = stored.select("application_id", values.alias("old")), delivered.select("application_id", values.alias("new"))
+    old = stored.select("application_id", values.alias("old"))
+    new = delivered.select("application_id", values.alias("new"))
     action = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                      WHEN new.file_year >= old.file_year THEN 'updated' ELSE 'stale' END AS action"""
     return (

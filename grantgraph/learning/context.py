@@ -4,7 +4,7 @@ No labels are needed. What the texts about an entity look like is learned from t
 a form which can mean nothing else (distant supervision; Steppi et al. 2020).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantgraph.annotation.lexicon import Lexicon
@@ -15,12 +15,14 @@ from grantgraph.functions.text import surface_key
 from grantgraph.learning.features import with_words
 from grantgraph.learning.word_model import WordModel
 from grantgraph.operators.lineage import store
+from grantgraph.operators.skew import skew_join
 
 # How much each part adds to a score of at most 1.
 SPELLING_SHARE = 0.25
 STATUS_SHARE = 0.25
 CONTEXT_SHARE = 0.5
 
+_MENTION = (*RECORD_KEY, "field", "start")
 # Half of the closeness ignores case, so that a change of case costs less than a change of punctuation.
 _SPELLING = """array_max(transform(surfaces, surface -> if(text = surface, 1D,
     1 - (levenshtein(text, surface) + levenshtein(lower(text), lower(surface)))
@@ -37,35 +39,38 @@ def score_matches(records: DataFrame, lexicon: Lexicon, model_dir: str) -> DataF
     mentions = store(mention_rows(tag_records(records, Tagger(_candidates(lexicon)), ["start", "text", "candidates"])))
     documents = store(with_words(records.drop("annotatable"), *RECORD_KEY))
 
-    senses = mentions.selectExpr(*RECORD_KEY, "size(candidates) > 1 AS in_doubt", "explode(candidates.label) AS label")
-    doubtful = senses.where("in_doubt").drop("in_doubt").distinct()
-    certain = senses.where("NOT in_doubt").join(doubtful.select("label").distinct(), "label", "left_semi")
-    labelled = certain.groupBy(*RECORD_KEY).agg(F.collect_set("label").alias("labels"))
-    examples = documents.join(labelled, list(RECORD_KEY), "left").selectExpr("words", "coalesce(labels, array()) labels")
-    WordModel.train(examples, model_dir)
-    weighed = WordModel.load(records.sparkSession, model_dir).weigh(doubtful.join(documents, list(RECORD_KEY)))
-    fits = weighed.selectExpr(*RECORD_KEY, "label", "evidence / sqrt(n_words + 1) AS fit")
+    options = mentions.selectExpr(*_MENTION, "text", "size(candidates) > 1 AS in_doubt", "inline(candidates)")
+    certain, doubtful = options.where("NOT in_doubt"), options.where("in_doubt")
+    fits = _fits(certain, doubtful, documents, model_dir)
 
-    one_mention = Window.partitionBy(*RECORD_KEY, "field", "start")
+    # A window holds the candidates of one mention.
+    one_mention = Window.partitionBy(*_MENTION)
     odds = F.exp(F.col("fit") - F.max("fit").over(one_mention))
-    score = F.expr(f"{SPELLING_SHARE}D * spelling + {STATUS_SHARE}D * status + {CONTEXT_SHARE}D * context")
-    return (
-        mentions.selectExpr(*RECORD_KEY, "field", "start", "text", "inline(candidates)")
-        .join(fits, [*RECORD_KEY, "label"], "left")
-        .fillna(0.0, "fit")
-        .withColumns({"spelling": F.expr(_SPELLING), "odds": odds})
-        .withColumn("context", F.col("odds") / F.sum("odds").over(one_mention))
-        .withColumn("score", score)
-        .withColumn("match_rank", F.row_number().over(one_mention.orderBy(F.desc("score"), "db", "id")))
-        .withColumnsRenamed({"start": "start_pos", "text": "mention_text"})
-        .select(
-            *RECORD_KEY,
-            *("field", "start_pos", "mention_text", "match_rank", "db", "id", "entry_name"),
-            *("spelling", "status", "context", "score"),
-        )
+    weighed = doubtful.join(fits, [*RECORD_KEY, "label"]).withColumn("odds", odds)
+    ranked = _scored(weighed, F.col("odds") / F.sum("odds").over(one_mention)).withColumn(
+        "match_rank", F.row_number().over(one_mention.orderBy(F.desc("score"), "db", "id"))
+    )
+    return ranked.union(_scored(certain, F.lit(1.0)).withColumn("match_rank", F.lit(1))).withColumnsRenamed(
+        {"start": "start_pos", "text": "mention_text"}
     )
 
 
+def _fits(certain: DataFrame, doubtful: DataFrame, documents: DataFrame, model_dir: str) -> DataFrame:
+    """How well each record's words ``fit`` each entry that is in doubt there, learned from the certain mentions."""
+    cases = store(doubtful.select(*RECORD_KEY, "label").distinct())
+    telling = skew_join(certain, cases.select("label").distinct(), "label", "left_semi")
+    labelled = telling.groupBy(*RECORD_KEY).agg(F.collect_set("label").alias("labels"))
+    WordModel.train(documents.join(labelled, list(RECORD_KEY), "left"), model_dir)
+    weighed = WordModel.load(documents.sparkSession, model_dir).weigh(documents.join(cases, list(RECORD_KEY)))
+    return weighed.selectExpr(*RECORD_KEY, "label", "evidence / sqrt(n_words + 1) AS fit")
+
+
+def _scored(options: DataFrame, context: Column) -> DataFrame:
+    parts = (F.expr(_SPELLING).alias("spelling"), "status", context.alias("context"))
+    score = F.expr(f"{SPELLING_SHARE}D * spelling + {STATUS_SHARE}D * status + {CONTEXT_SHARE}D * context")
+    return options.select(*_MENTION, "text", "db", "id", "entry_name", *parts).withColumn("score", score)
+
+
 def _candidates(lexicon: Lexicon) -> DataFrame:
     """Each key's entries, with their ``label`` for the word model, their ``status`` and their written ``surfaces``."""
     entries = lexicon.entries.groupBy("surface_key", "db", "id").agg(

@@ -25,7 +25,8 @@ def first_abstracts(abstracts: DataFrame) -> DataFrame:
 
 def first_records(projects: DataFrame, abstracts: DataFrame, *attributes: str) -> DataFrame:
     """Each titled application with its title, its first abstract if it has one, and its ``attributes``."""
-    return require_text(projects, "project_title", *attributes).join(first_abstracts(abstracts), "application_id", "left")
+    titles = require_text(projects, "project_title", *attributes)
+    return titles.join(first_abstracts(abstracts), "application_id", "left")
 
 
 def with_words(texts: DataFrame, *keys: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """How likely a core project is to lead to a patent, judged by its first award alone."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.learning.features import first_abstracts, with_words
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import first_rows
 from grantgraph.sources.folders import Versions
 
@@ -19,37 +18,38 @@ TRAITS = {
     "decade": "fy DIV 10",
 }
 REGULARIZATION = 0.002
+_FEATURES = 1 << 12
 
 
-def first_awards(projects: DataFrame, abstracts: DataFrame, patents: DataFrame) -> DataFrame:
-    """Each core project with the ``traits`` and ``words`` of its first application, and whether it ``has_patent``."""
+def first_awards(projects: DataFrame, patents: DataFrame) -> DataFrame:
+    """Each core project with the ``TRAITS`` of its first application, and whether it ``has_patent``."""
     first = first_rows(projects.dropna(subset="core_project_num"), ["core_project_num"], ["application_id"])
-    traits = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in TRAITS.items())
     patented = patents.where("patent_id IS NOT NULL").selectExpr("project_id AS core_project_num", "true AS has_patent")
-    awards = (
-        first.join(patented.distinct(), "core_project_num", "left")
-        .join(first_abstracts(abstracts), "application_id", "left")
-        .fillna(False, "has_patent")
-        .selectExpr("core_project_num", "has_patent", f"array({traits}) AS traits", "project_title", "abstract_text")
-    )
-    return with_words(awards, "core_project_num")
+    labelled = first.join(patented.distinct(), "core_project_num", "left").fillna(False, "has_patent")
+    traits = (f"string({value}) AS {name}" for name, value in TRAITS.items())
+    return labelled.selectExpr("core_project_num", "has_patent", *traits)
 
 
 def train_patent_model(awards: DataFrame, model_dir: str) -> None:
-    """Fit a logistic regression to ``first_awards`` and publish it with its feature steps."""
-    steps = [
-        HashingTF(inputCol="traits", outputCol="trait_vector", numFeatures=1 << 12),
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=1 << 15),
-        Normalizer(inputCol="word_counts", outputCol="word_vector"),
-        VectorAssembler(inputCols=["trait_vector", "word_vector"], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=REGULARIZATION, standardization=False, maxIter=50, tol=1e-4),
-    ]
-    model = Pipeline(stages=steps).fit(awards.withColumn("label", F.expr("double(has_patent)")))
+    """Fit a logistic regression to ``first_awards`` and publish it.
+
+    Awards with equal traits are one weighted example, so the solver's passes do not grow with the table.
+    One award of each outcome without traits is added, which gives a model even if an outcome never occurs.
+    """
+    prior = awards.sparkSession.range(2).selectExpr("boolean(id) AS has_patent")
+    counted = awards.unionByName(prior, allowMissingColumns=True).groupBy(*TRAITS, "has_patent").count()
+    regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, standardization=False, tol=1e-4)
+    model = regression.fit(_with_features(store(counted)).withColumn("label", F.expr("double(has_patent)")))
     with Versions(awards.sparkSession, model_dir).publish() as folder:
         model.save(f"{folder}/model")
 
 
 def patent_probabilities(awards: DataFrame, model_dir: str) -> DataFrame:
     """Add the published model's ``probability`` of a patent."""
-    model = PipelineModel.load(f"{Versions(awards.sparkSession, model_dir).current()}/model")
-    return model.transform(awards).select(*awards.columns, vector_to_array("probability")[1].alias("probability"))
+    model = LogisticRegressionModel.load(f"{Versions(awards.sparkSession, model_dir).current()}/model")
+    scored = model.transform(_with_features(awards))
+    return scored.select(*awards.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _with_features(awards: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=_FEATURES).transform(awards)

@@ -15,21 +15,23 @@ def train_senses(examples: DataFrame, model_dir: str) -> None:
     WordModel.train(examples.select("words", F.array(_sense()).alias("labels")), model_dir)
 
 
-def choose_senses(cases: DataFrame, lexicon: Lexicon, model_dir: str) -> DataFrame:
-    """Pick ``predicted_db`` and ``predicted_id`` among the candidates of each case's ``surface_key``.
+def candidate_senses(lexicon: Lexicon, surfaces: DataFrame) -> DataFrame:
+    """The distinct ``db`` and ``id`` that each ``surface_key`` of ``surfaces`` may mean, with their ``place``."""
+    terms = lexicon.matches().join(surfaces, "surface_key", "left_semi")
+    placed = terms.selectExpr("surface_key", "posexplode_outer(matches.term) AS (place, term)")
+    senses = placed.groupBy("surface_key", "term.db", "term.id").agg(F.min("place").alias("place"))
+    return senses.withColumn("label", _sense())
+
+
+def choose_senses(cases: DataFrame, senses: DataFrame, model_dir: str) -> DataFrame:
+    """Pick ``predicted_db`` and ``predicted_id`` among the ``candidate_senses`` of each case's ``surface_key``.
 
     A case has the project's ``words``, and its other columns identify it. Senses that no label named come
     last, in the lexicon's order. A key without candidates gives no row.
     """
     keys = cases.drop("words").columns
-    senses = (
-        lexicon.matches()
-        .selectExpr("surface_key", "posexplode_outer(matches.term) AS (place, term)")
-        .groupBy("surface_key", "term.db", "term.id")
-        .agg(F.min("place").alias("place"))
-    )
-    candidates = skew_join(cases, senses.withColumn("label", _sense()), "surface_key")
-    weighed = WordModel.load(cases.sparkSession, model_dir).weigh(candidates)
+    candidates = skew_join(cases, senses.select("surface_key", "label"), "surface_key").drop("surface_key")
+    weighed = skew_join(WordModel.load(cases.sparkSession, model_dir).weigh(candidates), senses, "label")
     best = "max(struct(if(n_documents > 0, evidence + ln(n_documents), NULL), -place, db, id)) AS best"
     return weighed.groupBy(*keys).agg(F.expr(best)).selectExpr(*keys, "best.db predicted_db", "best.id predicted_id")
 

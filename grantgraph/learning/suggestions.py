@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.annotation.entities import entity_links
+from grantgraph.operators.lineage import store
 from grantgraph.operators.pairs import frequent_pairs
 from grantgraph.operators.ranking import top_rows
 from grantgraph.operators.skew import skew_join, spread
 
 
-def association_rules(sets: DataFrame, min_projects: int = 2, min_confidence: float = 0.1) -> DataFrame:
-    """Rules "a project with ``entity_id`` also has ``suggestion``", with the smoothed share of cases in which they hold."""
+def association_rules(sets: DataFrame, min_projects: int = 2, min_confidence: float = 0.25) -> DataFrame:
+    """Rules that a project with ``entity_id`` also has ``suggestion``, with the smoothed share of cases that do."""
     pairs = frequent_pairs(sets.selectExpr("application_id AS group", "explode(entities) AS item"), min_projects)
-    both_ways = "stack(2, a, b, n_shared / (n_a + 1), b, a, n_shared / (n_b + 1)) AS (entity_id, suggestion, confidence)"
-    return pairs.selectExpr(both_ways).where(f"confidence >= {min_confidence}")
+    both_ways = pairs.selectExpr("stack(2, a, b, n_shared / (n_a + 1), b, a, n_shared / (n_b + 1))")
+    return both_ways.toDF("entity_id", "suggestion", "confidence").where(f"confidence >= {min_confidence}")
 
 
 def suggest_entities(sets: DataFrame, asked: DataFrame, n: int = 10) -> DataFrame:
@@ -24,7 +25,7 @@ def suggest_entities(sets: DataFrame, asked: DataFrame, n: int = 10) -> DataFram
     """
     largest = asked.selectExpr("coalesce(max(size(entities)), 0)").first()[0]
     asked = spread(asked.select("application_id", "entities"), "application_id")
-    by_rule = skew_join(entity_links(asked), association_rules(sets), "entity_id").selectExpr(
+    by_rule = skew_join(entity_links(asked), store(association_rules(sets)), "entity_id").selectExpr(
         "application_id", "suggestion AS entity_id", "confidence * confidence AS score"
     )
 
@@ -43,5 +44,6 @@ def suggest_entities(sets: DataFrame, asked: DataFrame, n: int = 10) -> DataFram
 
 def hide_one_entity(sets: DataFrame, min_entities: int = 5) -> DataFrame:
     """For measuring suggestions: move one entity of each large enough set, picked by its id, to ``hidden``."""
-    hidden = f"if(size(entities) >= {min_entities}, entities[int(pmod(application_id, size(entities)))], NULL) AS hidden"
+    picked = "entities[int(pmod(application_id, size(entities)))]"
+    hidden = f"if(size(entities) >= {min_entities}, {picked}, NULL) AS hidden"
     return sets.selectExpr("*", hidden).withColumn("entities", F.expr("array_except(entities, array(hidden))"))

@@ -7,83 +7,77 @@ A label's word frequencies are smoothed towards those of all documents (Zhai and
 *evidence* for a label is the log of how much likelier a document is under the label than in general.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import skew_join
-from grantgraph.sources.folders import Versions
-from grantgraph.sources.tables import write_table
+from grantgraph.sources.tables import publish_tables, read_published
 
 # Every label starts out with this many words drawn from all documents.
 SMOOTHING_WORDS = 2000
 
 # Weights are whole millionths, so that sums do not depend on their order and equal texts score the same.
 _UNIT = 1_000_000
-_WORDS = "label STRING, word STRING, n BIGINT, weight BIGINT"
-_LABELS = "label STRING, n_documents BIGINT, dilution DOUBLE"
+_WORDS = "label_code BIGINT, word_code BIGINT, weight BIGINT"
+_LABELS = "label_code BIGINT, label STRING, n_documents BIGINT, dilution DOUBLE"
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """``words`` weighs each word that was seen with a label; ``labels`` has ``n_documents`` and the ``dilution``."""
+    """``words`` weighs each word that was seen with a label; ``labels`` has ``n_documents`` and the ``dilution``.
+
+    Words and labels meet by their 64-bit hashes, which join and group several times faster than text.
+    """
 
     words: DataFrame
     labels: DataFrame
 
     @staticmethod
     def train(documents: DataFrame, model_dir: str, smoothing: float = SMOOTHING_WORDS) -> None:
-        """Learn from rows of distinct ``words`` and any number of ``labels``, and publish the model."""
-        # The null label stands for all documents, and the null word counts a label's documents.
-        counts = (
-            documents.selectExpr("explode_outer(array_append(labels, NULL)) label", "array_append(words, NULL) words")
-            .selectExpr("label", "explode_outer(words) AS word")
-            .groupBy("label", "word")
-            .agg(F.expr("count(*) AS n"))
+        """Learn from stored rows of distinct ``words`` and any number of ``labels``, and publish the model."""
+        # The null label stands for all documents.
+        labelled = documents.selectExpr("words", "explode_outer(array_append(labels, NULL)) AS label")
+        coded = labelled.withColumn("label_code", F.expr("if(label IS NULL, NULL, xxhash64(label))"))
+        counts = store(_word_rows(coded, "label_code").groupBy("label_code", "word_code").count())
+
+        overall = counts.where("label_code IS NULL").selectExpr("word_code", "count AS n_overall")
+        expected = smoothing * F.col("n_overall") / overall.select(F.sum("n_overall")).scalar()
+        weight = F.round(F.log1p(F.col("count") / expected) * _UNIT).cast("bigint").alias("weight")
+        words = skew_join(counts.dropna(), overall, "word_code").select("label_code", "word_code", weight)
+        labels = (
+            coded.where("label IS NOT NULL")
+            .groupBy("label_code", "label")
+            .agg(F.expr("count(*) AS n_documents"), F.expr(f"-log1p(sum(size(words)) / {smoothing}D) AS dilution"))
         )
-        with Versions(documents.sparkSession, model_dir).publish() as folder:
-            counts = write_table(counts, f"{folder}/counts")
-            overall = counts.where("label IS NULL AND word IS NOT NULL").selectExpr("word", "n AS n_overall")
-            expected = smoothing * F.col("n_overall") / overall.select(F.sum("n_overall")).scalar()
-            weight = F.round(F.log1p(F.col("n") / expected) * _UNIT).cast("bigint").alias("weight")
-            skew_join(counts.dropna(), overall, "word").select("label", "word", "n", weight).write.parquet(f"{folder}/words")
-            counts.where("label IS NOT NULL").groupBy("label").agg(
-                F.expr("sum(if(word IS NULL, n, 0)) AS n_documents"),
-                F.expr(f"-log1p(sum(if(word IS NULL, 0, n)) / {smoothing}D) AS dilution"),
-            ).write.parquet(f"{folder}/labels")
+        publish_tables(documents.sparkSession, model_dir, {"words": words, "labels": labels})
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "WordModel":
         """The model that was published last."""
-        folder = Versions(spark, model_dir).current()
-        words = spark.read.schema(_WORDS).parquet(f"{folder}/words")
-        return cls(words, spark.read.schema(_LABELS).parquet(f"{folder}/labels"))
+        words = read_published(spark, model_dir, "words", _WORDS)
+        return cls(words, read_published(spark, model_dir, "labels", _LABELS))
 
     def weigh_all(self, documents: DataFrame) -> DataFrame:
-        """The ``evidence`` of each document for every label. Its columns other than ``words`` must identify it."""
-        keys = documents.drop("words").columns
-        every_label = F.explode("all_labels").alias("label")
-        listed = documents.withColumn("all_labels", self.labels.select(F.collect_list("label")).scalar())
-        hits = skew_join(documents.selectExpr(*keys, "explode_outer(words) AS word"), self.words, "word")
-        return self._total(listed.select(*keys, "words", every_label), hits, keys)
+        """The ``evidence`` of each document for every ``label``. Its columns other than ``words`` must identify it."""
+        labels = self.labels.select(F.collect_list("label")).scalar()
+        return self.weigh(documents.withColumn("label", labels).withColumn("label", F.explode("label")))
 
     def weigh(self, candidates: DataFrame) -> DataFrame:
-        """The ``evidence`` of each row's ``words`` for its own ``label``, 0 for a label that was never seen."""
-        keys = candidates.drop("words", "label").columns
-        hits = skew_join(candidates.selectExpr(*keys, "label", "explode_outer(words) word"), self.words, ["label", "word"])
-        return self._total(candidates, hits, keys)
-
-    def _total(self, candidates: DataFrame, hits: DataFrame, keys: Sequence[str]) -> DataFrame:
-        lengths = candidates.selectExpr(*keys, "label", "0L AS weight", "size(words) AS n_words")
-        sums = (
-            hits.selectExpr(*keys, "label", "weight", "0 AS n_words")
-            .union(lengths)
-            .groupBy(*keys, "label")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("max(n_words) AS n_words"))
-        )
+        """The ``evidence`` of each row's ``words`` for its own ``label``, which is 0 for an unknown label."""
+        keys = [*candidates.drop("words", "label").columns, "label_code"]
+        coded = candidates.withColumn("label_code", F.xxhash64("label"))
+        hits = skew_join(_word_rows(coded, *keys), self.words, ["label_code", "word_code"], "left")
+        sums = hits.groupBy(*keys).agg(F.expr("coalesce(sum(weight), 0) AS weight"))
+        weighed = coded.selectExpr(*keys, "label", "size(words) AS n_words").join(sums, keys)
         evidence = f"weight / {_UNIT} + n_words * coalesce(dilution, 0) AS evidence"
-        return skew_join(sums, self.labels, "label", "left").selectExpr(
-            *keys, "label", "coalesce(n_documents, 0) AS n_documents", "n_words", evidence
+        return skew_join(weighed, self.labels.drop("label"), "label_code", "left").selectExpr(
+            *keys[:-1], "label", "coalesce(n_documents, 0) AS n_documents", "n_words", evidence
         )
+
+
+def _word_rows(documents: DataFrame, *carried: str) -> DataFrame:
+    exploded = documents.select(*carried, F.explode_outer("words").alias("word"))
+    return exploded.select(*carried, F.xxhash64("word").alias("word_code"))

@@ -1,8 +1,9 @@
 """Communities of high modularity by a synchronous Louvain method (Blondel et al. 2008).
 
-In a sweep, every node sums its edge weight towards each neighbouring community, and a random part of the
-nodes move to their best one; if all moved at once, neighbours would keep swapping places. When sweeps stop
-paying, the communities become the nodes of a smaller graph. The best partition seen is the one kept.
+In a sweep, every node sums its edge weight towards each neighbouring community and picks the best one. If
+all then moved, neighbours would keep swapping places. So a node moves if that takes it to a heavier
+community, and otherwise only by chance. When sweeps stop paying, the communities become the nodes of a
+smaller graph. The best partition seen is the one kept.
 """
 
 from itertools import count
@@ -12,18 +13,22 @@ from pyspark.sql import functions as F
 
 from grantgraph.operators.components import named_components
 from grantgraph.operators.lineage import store, store_measured
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.skew import TASK_ROWS, skew_join
+from grantgraph.session import fixed_session, in_session
 
-_MOVING_PERCENT = 70
+_DOWNHILL_PERCENT = 50
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """For distinct edges ``a, b, weight``: each ``node``, its ``strength``, its ``community`` and that one's ``size``.
 
     A community is connected by its own edges and named after its smallest node. The search ends when it
     adds less modularity than ``min_gain``. The modularity is never negative.
     """
-    edges, measured = store_measured(edges, total="2 * sum(weight)")
+    spark = edges.sparkSession
+    edges, measured = store_measured(edges, total="2 * sum(weight)", n_arcs="2 * count(*)")
+    if measured["n_arcs"] <= TASK_ROWS:
+        edges = in_session(edges, fixed_session(spark, measured["n_arcs"]))
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     strengths = arcs.groupBy("node").agg(F.expr("sum(weight) AS strength"))
 
@@ -42,7 +47,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
         edges = skew_join(skew_join(edges, members.toDF("a", "of_a"), "a"), members.toDF("b", "of_b"), "b")
         edges = edges.where("of_a = of_b")
     communities = named_components(strengths.select("node"), edges.select("a", "b"))
-    return strengths.join(communities.withColumnRenamed("component", "community"), "node")
+    return in_session(strengths.join(communities.withColumnRenamed("component", "community"), "node"), spark)
 
 
 def _move_nodes(arcs: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
@@ -50,16 +55,15 @@ def _move_nodes(arcs: DataFrame, total: float, min_gain: float) -> tuple[DataFra
     state = arcs.groupBy("node").agg(F.expr("sum(weight) AS strength")).withColumn("community", F.col("node"))
     best, best_quality = state, -1.0
     for sweep in count():
-        choices, measured = store_measured(
-            _choices(arcs, state, total), quality="sum(quality)", promised="sum(gain)"
-        )
-        if measured["quality"] > best_quality:
-            best = choices
-        gain, best_quality = measured["quality"] - best_quality, max(measured["quality"], best_quality)
-        if measured["promised"] < min_gain or (gain < min_gain and sweep > 1):
+        choices, measured = store_measured(_choices(arcs, state, total), quality="sum(quality)", hope="sum(gain)")
+        gain = measured["quality"] - best_quality
+        if gain > 0:
+            best, best_quality = choices, measured["quality"]
+        if min(gain, measured["hope"]) < min_gain:
             return best.select("node", "community"), best_quality
-        moves = f"pmod(xxhash64(node, {sweep}), 100) < {_MOVING_PERCENT}"
-        state = choices.selectExpr("node", "strength", f"if({moves}, target, community) AS community")
+        by_chance = f"{sweep} > 0 AND pmod(xxhash64(node, {sweep}), 100) < {_DOWNHILL_PERCENT}"
+        moves = f"(choice.mass, choice.target) > (home.mass, home.target) OR {by_chance}"
+        state = choices.selectExpr("node", "strength", f"if({moves}, choice.target, community) AS community")
 
 
 def _choices(arcs: DataFrame, state: DataFrame, total: float) -> DataFrame:
@@ -80,9 +84,10 @@ def _choices(arcs: DataFrame, state: DataFrame, total: float) -> DataFrame:
         .groupBy("node", "strength", "community")
         .agg(
             F.expr(f"sum(if(is_home, weight - strength / {total} * mass, 0)) / {total} AS quality"),
-            F.expr("max(struct(pull, is_home, target)).target AS target"),
-            F.expr(f"2 * (max(pull) - max(if(is_home, pull, NULL))) / {total} AS gain"),
+            F.expr("max(struct(pull, is_home, mass, target)) AS choice"),
+            F.expr("max(struct(is_home, pull, mass, target)) AS home"),
         )
+        .withColumn("gain", F.expr(f"2 * (choice.pull - home.pull) / {total}"))
     )
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import checkpoint, store_counted
+from grantgraph.operators.lineage import store, store_counted
 from grantgraph.operators.skew import TASK_ROWS, skew_join
 from grantgraph.schemas import LONG, record
 from grantgraph.session import ship_with_tasks
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     passes = []
     for seed in count():
         ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})").toDF("a", "b", "x", "y")
-        stars = checkpoint(
+        stars = store(
             ranked.mapInArrow(lambda rows: _local_stars(rows, task_rows), record(node=kind, root=kind, priority=LONG))
         )
         labels = stars.groupBy("node").agg(F.expr("min(struct(priority, root)).root AS component"))

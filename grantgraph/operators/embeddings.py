@@ -5,39 +5,33 @@ image of where a walk of ``k`` steps ends, so nodes whose walks end in the same
 A step is one join and one aggregate, and nothing is sampled.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import cached, store
+from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import skew_join
 
+DIMENSIONS = 32
+
 
-def node_vectors(
-    arcs: DataFrame, dimensions: int = 64, step_weights: Sequence[float] = (1.0, 1.0, 1.0), seed: int = 0
-) -> DataFrame:
+def node_vectors(arcs: DataFrame, dimensions: int = DIMENSIONS, steps: int = 3, seed: int = 0) -> DataFrame:
     """Each ``node`` with an ``embedding`` of length one, so that a dot product is a cosine.
 
-    ``arcs`` holds each edge as ``node, neighbour`` in both directions, and one loop at every node. The loops
-    give lone nodes a vector, and keep the two sides of a two-sided graph in one space.
+    ``arcs`` holds each edge as ``node, neighbour`` in both directions. A node keeps half of its own vector
+    at every step, which mixes walks of all lengths and puts both sides of a two-sided graph in one space.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
-    length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1e-30) AS length"
-    with cached(arcs.select("node", "neighbour")) as arcs:
-        # Walks from everywhere end at hubs, so a hub's own signs count for less.
-        signs = (f"float(if(xxhash64(code, {axis}) < 0, -scale, scale)) AS {x}" for axis, x in enumerate(axes))
-        degrees = arcs.groupBy("node").count()
-        vectors = degrees.selectExpr("node", f"xxhash64(node, {seed}) code", "1 / sqrt(count) scale").selectExpr(
-            "node", *signs
-        )
-        terms = []
-        for weight in step_weights:
-            gathered = skew_join(arcs, vectors.withColumnRenamed("node", "neighbour"), "neighbour")
-            sums = gathered.groupBy("node").agg(F.expr("count(*) n"), *(F.expr(f"sum({x}) AS {x}") for x in axes))
-            vectors = store(sums.selectExpr("node", *(f"float({x} / n) AS {x}" for x in axes)))
-            terms.append(vectors.selectExpr("*", length).selectExpr("node", *(f"{weight} * {x} / length {x}" for x in axes)))
-    summed = reduce(DataFrame.union, terms).groupBy("node").agg(*(F.expr(f"sum({x}) AS {x}") for x in axes))
+    nodes = arcs.groupBy("node").agg(F.expr("count(*) AS degree")).withColumn("code", F.xxhash64("node", F.lit(seed)))
+    # Walks from everywhere end at hubs, so a hub's own signs count for less.
+    signs = (f"sign(xxhash64(code, {axis})) / sqrt(degree) AS {x}" for axis, x in enumerate(axes))
+    vectors = store(nodes).selectExpr("node", "degree", *signs)
+    for _ in range(steps):
+        received = skew_join(arcs, vectors.withColumnRenamed("node", "neighbour"), "neighbour")
+        kept = vectors.selectExpr("node", "degree", *(f"degree * {x}" for x in axes))
+        terms = received.selectExpr("node", "0L AS degree", *axes).union(kept)
+        sums = store(terms.groupBy("node").sum().toDF(*terms.columns))
+        vectors = sums.selectExpr("node", "degree", *(f"{x} * pow(2 * degree, -1) AS {x}" for x in axes))
+
+    length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1e-300) AS length"
     unit = ", ".join(f"float({x} / length)" for x in axes)
-    return summed.selectExpr("*", length).selectExpr("node", f"array({unit}) AS embedding")
+    return vectors.selectExpr("*", length).selectExpr("node", f"array({unit}) AS embedding")

@@ -7,21 +7,14 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from grantgraph.sources.folders import scratch_folder, shared_folder
+from grantgraph.sources.folders import scratch_folder
 from grantgraph.sources.tables import write_table
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and cut its lineage with a reliable checkpoint in the shared folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def store(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a Parquet table in the shared folder.
+    """Compute ``df`` now, and cut its lineage with a Parquet table in the shared folder.
 
-    This costs a little more than a checkpoint, but later plans prune columns and see the true size. Loops
-    that join their own output need that: a checkpoint inherits estimates, which multiply at every step.
+    Unlike a checkpoint, a table is computed only once, and later plans prune its columns and see its true size.
     """
     return write_table(df, scratch_folder(df.sparkSession, "step"))
 

@@ -9,130 +9,147 @@ Neighbour lists stay cached and partitioned by node, so a step shuffles only par
 list of a hub is cut into parts that lie in different tasks.
 """
 
-from collections.abc import Callable
-from functools import partial
-from math import ceil
+from dataclasses import dataclass
+from math import ceil, log, sqrt
 
 from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import cached, store, store_measured
-from grantgraph.operators.skew import TASK_ROWS, skew_join
-from grantgraph.session import in_session, side_session
+from grantgraph.operators.skew import skew_join
+from grantgraph.session import fixed_session, in_session
 
-# Applications of K between two stored states.
-_CYCLE = 9
-_MAX_CYCLES = 50
-_MIN_TASK_EDGES = 100_000
+# The most applications of K between two stored states. Higher powers would lose digits to cancellation.
+_MAX_DEGREE = 16
+_MAX_REFINEMENTS = 20
+# The last five bits of a node's number are the logarithm of the number of parts of its list.
+_LAST_PART = "shiftleft(1L, int({} % 32)) - 1"
+_STATE = "SELECT node, value FROM state"
 
 
 def pagerank(
     edges: DataFrame,
     source: str | None = None,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
-    hub_degree: int = 100_000,
+    tolerance: float = 2e-7,
+    hub_degree: int = 250_000,
 ) -> DataFrame:
-    """For distinct edges ``left, right``: each ``node``, whether it ``is_left``, and its ``score``.
+    """For distinct stored edges ``left, right, copies``: each ``node``, whether it ``is_left``, and its ``score``.
 
-    The walk restarts anywhere, or only at the left node ``source``. The ``tolerance`` is relative to a
-    node's score, or to an even share of the restarts if that is larger.
+    A right node stands for ``copies`` nodes with its neighbours, and its score is that of one of them. The
+    walk restarts anywhere, or only at the left node ``source``. The ``tolerance`` is relative to a node's
+    score, or to the mean score if that is larger.
     """
-    ends = edges.selectExpr("stack(2, true, `left`, false, `right`) AS (is_left, name)")
-    counted = ends.groupBy("is_left", "name").agg(F.expr("count(*) AS degree"))
-    numbered = counted.selectExpr("*", "monotonically_increasing_id() AS node", f"ceil(degree / {hub_degree}) AS parts")
-    nodes, size = store_measured(numbered, n_nodes="count(*)", n_edges="sum(degree) DIV 2", has_hubs="any(parts > 1)")
-    if size["n_nodes"] == 0:
-        return nodes.selectExpr("name AS node", "is_left", "0D AS score")
-
-    even_share = (1 - damping) / size["n_nodes"]
-    is_source = F.col("is_left") & (F.col("name") == source)
-    restart = F.lit(even_share) if source is None else F.when(is_source, 1 - damping).otherwise(0.0)
-    pairs = store(_numbered_edges(edges, nodes))
-
-    # The steps form a long chain of equal stages whose sizes are known, so re-planning each one only costs time.
-    spark = edges.sparkSession
-    cores = min(spark.sparkContext.defaultParallelism, ceil(size["n_edges"] / _MIN_TASK_EDGES))
-    n_tasks = max(cores, ceil(size["n_edges"] / (10 * TASK_ROWS)))
-    fixed = side_session(
-        spark,
-        {
-            "spark.sql.adaptive.enabled": False,
-            "spark.sql.shuffle.partitions": n_tasks,
-            "spark.sql.codegen.useIdInClassName": False,
-        },
+    nodes, size = store_measured(
+        _numbered_nodes(edges, hub_degree), n_nodes="sum(copies)", n_edges="sum(n_edges) DIV 2", most="max(n_edges)"
     )
-    pairs, restarts = in_session(pairs, fixed), in_session(nodes.withColumn("value", restart), fixed)
-    hubs = store(restarts.where("parts > 1").select("node", "parts")) if size["has_hubs"] else None
-    left, right = (restarts.where(side).select("node", "value") for side in ("is_left", "NOT is_left"))
-
-    with cached(_lists(pairs, "l", "r", hubs)) as from_left, cached(_lists(pairs, "r", "l", hubs)) as from_right:
-        rightward, leftward = (partial(_step, lists, hubs, damping) for lists in (from_left, from_right))
-        left_scores = _solve(
-            lambda values: leftward(_summed(rightward(values))),
-            _summed(leftward(right).union(left)),
-            _inverse_polynomial(damping**2),
-            f"abs(residual) > {tolerance} * greatest(value, {even_share})",
-        )
-        scores = store(left_scores.union(_summed(rightward(left_scores).union(right))))
-    named = nodes.join(in_session(scores, spark), "node")
+    if not size["n_nodes"]:
+        return nodes.selectExpr("name AS node", "is_left", "0D AS score")
+    mean = 1 / size["n_nodes"]
+    chance = F.lit(mean) if source is None else (F.col("is_left") & (F.col("name") == source)).cast("double")
+    nodes = nodes.withColumn("extra", (1 - damping) * chance)
+
+    session = fixed_session(edges.sparkSession, size["n_edges"])
+    pairs = in_session(store(_numbered_edges(edges, nodes)), session)
+    keys = ("node", "part") if size["most"] > hub_degree else ("node",)
+    with cached(_lists(pairs, "l", "r", keys)) as from_left, cached(_lists(pairs, "r", "l", keys)) as from_right:
+        walk = _Walk(in_session(nodes, session), from_left, from_right, keys, damping)
+        scores = store(walk.solve(f"abs(residual) / ({tolerance} * greatest(value, {mean}))"))
+    named = nodes.join(in_session(scores, edges.sparkSession), "node")
     return named.selectExpr("name AS node", "is_left", "greatest(value, 0D) AS score")
 
 
-def _numbered_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges between node numbers ``l`` and ``r``, with each end's degree and the part of its list that they go in."""
-    ends = nodes.select("name", "node", "degree", "parts")
-    edges = skew_join(edges.select("left", "right").toDF("a", "b"), ends.where("is_left").toDF("a", "l", "l_degree", "m"), "a")
-    edges = skew_join(edges, ends.where("NOT is_left").toDF("b", "r", "r_degree", "n"), "b")
-    return edges.selectExpr("l", "r", "l_degree", "r_degree", "pmod(hash(r), m) l_part", "pmod(hash(l), n) r_part")
-
-
-def _lists(pairs: DataFrame, own: str, other: str, hubs: DataFrame | None) -> DataFrame:
-    arcs = pairs.selectExpr(f"{own} AS node", f"{own}_part AS part", f"{own}_degree AS degree", f"{other} AS neighbour")
-    keys = ["node"] if hubs is None else ["node", "part"]
-    grouped = arcs.repartition(*keys).groupBy(*keys)
-    return grouped.agg(F.expr("max(degree) AS degree"), F.expr("collect_list(neighbour) AS neighbours"))
+@dataclass(frozen=True)
+class _Walk:
+    """Chains steps as SQL over rows of ``node, value``, which Spark analyses once and not once per step.
 
+    Nodes and lists carry an ``extra`` value, at first the restart, that a step can add without another join.
+    """
 
-def _step(lists: DataFrame, hubs: DataFrame | None, damping: float, values: DataFrame) -> DataFrame:
-    """What each node hands to each of its neighbours, not yet summed."""
-    if hubs is None:
-        met = lists.join(values.hint("shuffle_hash"), "node")
-    else:
-        every_part = "explode(sequence(0L, coalesce(parts, 1) - 1)) AS part"
-        copies = values.join(hubs, "node", "left").selectExpr("node", "value", every_part)
-        met = lists.join(copies.hint("shuffle_hash"), ["node", "part"])
-    return met.selectExpr("explode_outer(neighbours) AS node", f"{damping}D * value / degree AS value")
+    nodes: DataFrame
+    from_left: DataFrame
+    from_right: DataFrame
+    keys: tuple[str, ...]
+    damping: float
+
+    def solve(self, excess: str) -> DataFrame:
+        """The scores of both sides, refined until no left node has an ``excess`` of residual above one."""
+        # The factor by which each degree of the polynomial shrinks the residual.
+        gain = ((1 + sqrt(1 - self.damping**2)) / self.damping) ** 2
+        left = self.nodes.where("is_left").selectExpr("node", "0D AS value")
+        for _ in range(_MAX_REFINEMENTS):
+            state, measured = store_measured(self._with_residual(left), worst=f"max({excess})")
+            if measured["worst"] <= 1:
+                right = f"{self._step('from_left', _STATE)} UNION ALL SELECT node, extra FROM nodes WHERE NOT is_left"
+                return self._run(f"{_total(right)} UNION ALL SELECT node, value + residual FROM state", state=state)
+            left = self._improved(state, min(ceil(log(measured["worst"], gain)) + 2, _MAX_DEGREE))
+        raise ArithmeticError("The tolerance is finer than floating point can reach")
+
+    def _with_residual(self, left: DataFrame) -> DataFrame:
+        incoming = _total(self._step("from_right", _total(self._step("from_left", _STATE)), 1.0))
+        query = f"""SELECT node, s.value, extra + i.value - s.value AS residual
+                    FROM ({incoming}) i JOIN state s USING (node) JOIN nodes USING (node)"""
+        return self._run(query, state=left)
+
+    def _improved(self, state: DataFrame, degree: int) -> DataFrame:
+        """Add the polynomial nearest to ``1 / (1 - K)``, applied to the residual by Horner's rule."""
+        error = Chebyshev.basis(degree, domain=[0, self.damping**2]).convert(kind=Polynomial)
+        lowest, *higher = ((1 - error / error(1)) // Polynomial([1, -1])).coef.tolist()
+        terms = "SELECT node, 0D AS value FROM state"
+        for coefficient in reversed(higher):
+            terms = self._step("from_right", _total(self._step("loaded", _total(terms), coefficient)))
+        query = _total(f"{terms} UNION ALL SELECT node, value + {lowest!r}D * residual FROM state")
+        with cached(self.from_left.drop("extra").join(self._residuals(state), list(self.keys))) as loaded:
+            return store(self._run(query, state=state, loaded=loaded))
+
+    def _residuals(self, state: DataFrame) -> DataFrame:
+        return self._run(self._per_part("SELECT node, residual AS extra FROM state"), state=state)
+
+    def _step(self, lists: str, values: str, extra: float = 0.0) -> str:
+        """What each node hands to each of its neighbours, not yet summed.
+
+        The factor of ``extra`` travels with the values, so that all steps share the generated code of the join.
+        """
+        return f"""SELECT /*+ SHUFFLE_HASH(v) */ explode_outer(neighbours) AS node,
+                          {self.damping}D * share * (value + factor * extra) AS value
+                   FROM (SELECT *, if(isnull(node), 0, {extra!r}D) AS factor FROM ({self._per_part(values)})) v
+                   JOIN {lists} USING ({", ".join(self.keys)})"""
+
+    def _per_part(self, values: str) -> str:
+        if "part" not in self.keys:
+            return values
+        return f"SELECT *, explode_outer(sequence(0L, {_LAST_PART.format('node')})) AS part FROM ({values})"
+
+    def _run(self, query: str, **tables: DataFrame) -> DataFrame:
+        # Named views in the walk's own session. Tables passed to sql() as arguments lose their cache.
+        own = {"nodes": self.nodes, "from_left": self.from_left, "from_right": self.from_right}
+        for name, table in (own | tables).items():
+            table.createOrReplaceTempView(name)
+        return self.nodes.sparkSession.sql(query)
+
+
+def _total(terms: str) -> str:
+    return f"SELECT node, sum(value) AS value FROM ({terms}) GROUP BY node"
+
+
+def _numbered_nodes(edges: DataFrame, hub_degree: int) -> DataFrame:
+    """Each node's number, and the ``share`` of its value that a neighbour gets."""
+    ends = edges.selectExpr("stack(2, true, `left`, 1L, copies, false, `right`, copies, 1L)")
+    grouped = ends.toDF("is_left", "name", "copies", "n_neighbours").groupBy("is_left", "name", "copies")
+    counted = grouped.agg(F.expr("count(*) AS n_edges"), F.expr("copies / sum(n_neighbours) AS share"))
+    part_bits = f"greatest(ceil(log2(n_edges / {hub_degree})), 0)"
+    return counted.selectExpr("*", f"32 * monotonically_increasing_id() + {part_bits} AS node")
 
 
-def _summed(values: DataFrame) -> DataFrame:
-    return values.groupBy("node").agg(F.expr("sum(value) AS value"))
+def _numbered_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges whose ends ``l`` and ``r`` are numbered nodes."""
+    ends = nodes.select("name", F.struct("node", "share", "extra"))
+    from_left = skew_join(edges, ends.where("is_left").toDF("left", "l"), "left")
+    return skew_join(from_left, ends.where("NOT is_left").toDF("right", "r"), "right").select("l", "r")
 
 
-def _solve(
-    walk: Callable[[DataFrame], DataFrame], constant: DataFrame, coefficients: list[float], is_unsettled: str
-) -> DataFrame:
-    """Solve ``x = constant + walk(x)`` by adding a polynomial of ``walk`` applied to the residual, by Horner's rule."""
-    state = store(constant.selectExpr("node", "value AS constant", "0D AS value", "value AS residual"))
-    for _ in range(_MAX_CYCLES):
-        highest, *lower = (state.selectExpr("node", f"{c!r}D * residual AS value") for c in reversed(coefficients))
-        correction = highest
-        for term in lower:
-            correction = walk(_summed(correction)).union(term)
-        values = store(_summed(correction.union(state.select("node", "value"))))
-        incoming = _summed(walk(values)).toDF("node", "incoming")
-        checked = state.select("node", "constant").join(values, "node").join(incoming, "node")
-        state, measured = store_measured(
-            checked.selectExpr("node", "constant", "value", "constant + incoming - value AS residual"),
-            unsettled=f"any({is_unsettled})",
-        )
-        if not measured["unsettled"]:
-            return state.selectExpr("node", "value + residual AS value")
-    raise ArithmeticError("The tolerance is finer than floating point can reach")
-
-
-def _inverse_polynomial(largest_eigenvalue: float) -> list[float]:
-    """The coefficients, lowest first, of the polynomial nearest to ``1 / (1 - t)`` on the range of eigenvalues."""
-    error = Chebyshev.basis(_CYCLE, domain=[0, largest_eigenvalue]).convert(kind=Polynomial)
-    return ((1 - error / error(1)) // Polynomial([1, -1])).coef.tolist()
+def _lists(pairs: DataFrame, own: str, other: str, keys: tuple[str, ...]) -> DataFrame:
+    part = f"xxhash64({other}.node) & ({_LAST_PART.format(f'{own}.node')}) AS part"
+    arcs = pairs.selectExpr(f"{own}.*", part, f"{other}.node AS neighbour").repartition(*keys)
+    return arcs.groupBy(*keys, "share", "extra").agg(F.expr("collect_list(neighbour) AS neighbours"))

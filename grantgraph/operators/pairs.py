@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import checkpoint
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import top_rows
 from grantgraph.operators.skew import has_hot_group, skew_join, spread, tiled_join
 
@@ -19,7 +19,7 @@ def frequent_pairs(members: DataFrame, min_shared: int, small_group: int = SMALL
     ``_count_with_large_groups``.
     """
     frequent = members.groupBy("item").agg(F.expr("count(*) AS n")).where(f"n >= {min_shared}")
-    members = checkpoint(spread(skew_join(members, frequent, "item"), "group", "item").select("group", "item", "n"))
+    members = store(spread(skew_join(members, frequent, "item"), "group", "item").select("group", "item", "n"))
     if has_hot_group(members, "group", small_group):
         counted = _count_with_large_groups(members, min_shared, small_group)
     else:
@@ -38,9 +38,9 @@ def _count_with_large_groups(members: DataFrame, min_shared: int, small_group: i
     it out, and the pair is found there. The groups that were sat out are then looked up pair by pair.
     """
     large = skew_join(members, members.groupBy("group").count().where(f"count > {small_group}"), "group")
-    sat_out = checkpoint(top_rows(large, ["item"], [F.desc("count"), "group"], min_shared - 1).select("group", "item"))
-    active = checkpoint(members.join(sat_out, ["group", "item"], "left_anti"))
-    found = checkpoint(_count(tiled_join(active.toDF("group", "a", "n_a"), active.toDF("group", "b", "n_b"), "group")))
+    sat_out = store(top_rows(large, ["item"], [F.desc("count"), "group"], min_shared - 1).select("group", "item"))
+    active = store(members.join(sat_out, ["group", "item"], "left_anti"))
+    found = store(_count(tiled_join(active.toDF("group", "a", "n_a"), active.toDF("group", "b", "n_b"), "group")))
 
     def also_shared(own: str, other: str) -> DataFrame:
         unchecked = skew_join(found.select("a", "b"), sat_out.toDF("group", own), own)
@@ -60,7 +60,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     """
     degrees = edges.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
     with_degrees = skew_join(skew_join(edges, degrees.toDF("a", "n_a"), "a"), degrees.toDF("b", "n_b"), "b")
-    upward = checkpoint(with_degrees.selectExpr("if(n_a <= n_b, a, b) AS low", "if(n_a <= n_b, b, a) AS high"))
+    upward = store(with_degrees.selectExpr("if(n_a <= n_b, a, b) AS low", "if(n_a <= n_b, b, a) AS high"))
     above = upward.groupBy("low").agg(F.collect_list("high"))
     triangles = skew_join(skew_join(upward, above.toDF("low", "of_low"), "low"), above.toDF("high", "of_high"), "high")
     sides = triangles.selectExpr("low", "high", "explode(array_intersect(of_low, of_high)) AS top").selectExpr(

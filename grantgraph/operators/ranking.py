@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import checkpoint
+from grantgraph.operators.lineage import store
 
 Order = Sequence[Column | str]
 
@@ -43,11 +43,11 @@ def with_preceding_total(df: DataFrame, name: str, weight: Column, order: Order,
     """Add ``name``: the sum of ``weight`` over the rows that come earlier in the row's group.
 
     The table is cut into sorted ranges, through the middle of large groups. Each range sums its own rows
-    and adds what the ranges before it hold of the same group. The cut is checkpointed because range
+    and adds what the ranges before it hold of the same group. The cut is stored because range
     bounds come from a sample, and both of its readers must see the same ones.
     """
     ranges = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    pieces = checkpoint(ranges).withColumn("_piece", F.struct(*keys, "_range"))
+    pieces = store(ranges).withColumn("_piece", F.struct(*keys, "_range"))
     earlier = (Window.unboundedPreceding, -1)
 
     across = Window.partitionBy(*(f"_piece.{key}" for key in keys)).orderBy("_piece._range").rowsBetween(*earlier)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.skew import skew_join, spread
 
 
 def distinct_reach(owners: DataFrame, links: DataFrame, via: str, item: str, kinds: Sequence[str] = ()) -> DataFrame:
@@ -14,15 +14,13 @@ def distinct_reach(owners: DataFrame, links: DataFrame, via: str, item: str, kin
     ``owners`` has distinct rows of ``via`` and the columns that name an owner. Counts are split by the
     ``kinds`` columns of ``links``, and owners that reach nothing get no row.
 
-    An item with a single ``via`` cannot be reached twice. Such items are counted before the join, and only
-    the shared ones fan out to owners and are made distinct there.
+    An item with a single link cannot be reached twice. Such items are counted before the join, and only
+    the others fan out to owners and are made distinct there.
     """
-    links = links.select(via, item, *kinds).dropna()
-    spans = links.groupBy(item, *kinds).agg(F.min(via).alias(via), F.expr(f"min({via}) != max({via}) AS is_shared"))
-    exclusive = spans.where("NOT is_shared").groupBy(via, *kinds).count()
-    shared = skew_join(links, spans.where("is_shared").select(item, *kinds), [item, *kinds], "left_semi")
+    links = spread(links.select(via, item, *kinds).dropna())
+    shared = links.groupBy(item, *kinds).count().where("count > 1").selectExpr(item, *kinds, f"{item} AS shared_item")
+    per_via = skew_join(links, shared, [item, *kinds], "left").groupBy(via, *kinds, "shared_item").count()
 
     groups = [*owners.drop(via).columns, *kinds]
-    reached = skew_join(shared.distinct().unionByName(exclusive, allowMissingColumns=True), owners, via)
-    per_item = reached.groupBy(*groups, item).agg(F.expr("coalesce(sum(count), 1) AS n"))
-    return per_item.groupBy(*groups).agg(F.sum("n").alias("n_items"))
+    per_item = skew_join(per_via, owners, via).groupBy(*groups, "shared_item").agg(F.sum("count").alias("n"))
+    return per_item.groupBy(*groups).agg(F.expr("sum(if(shared_item IS NULL, n, 1)) AS n_items"))

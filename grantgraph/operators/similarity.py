@@ -13,40 +13,48 @@ from math import comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import checkpoint
+from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import skew_join, spread, tiled_join
 
 _MAX_SUBSET = 3
 _SUBSETS_PER_SET = 64
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of rows of ``id, items`` whose similarity is at least ``threshold``, once.
+def similar_sets(sets: DataFrame, threshold: Fraction, many_sets: int = 1000) -> DataFrame:
+    """Every pair of rows of ``id, items, owner`` whose similarity is at least ``threshold``, once.
 
-    Returns ``id_a, id_b, n_shared, n_either``. ``sets`` is read several times, and equal sets are best
-    merged beforehand.
+    Returns ``id_a, id_b, n_shared, n_either``, without the pairs of one non-null owner. An owner of more than
+    ``many_sets`` sets may hold near copies only, so the largest such owner's sets never even meet. ``sets`` is
+    read several times, and equal sets are best merged beforehand.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     # Similar sets overlap in this share of their added sizes.
     share = threshold / (1 + threshold)
-    ordered = checkpoint(spread(_rare_first(sets), "id"))
+    ordered = store(spread(_rare_first(sets), "id"))
 
     # The smaller set of a pair decides k, so a set offers every k that a smaller partner may use.
     own_overlap, least_size = _ceiling("size", 2 * share), _ceiling("size", threshold)
     own_k = f"least({own_overlap}, {_affordable_k('size', 2 * share)})"
     lowest_k = f"least({_ceiling(least_size, 2 * share)}, {own_k})"
     highest_k = f"least({own_overlap}, {_affordable_k(least_size, 2 * share)})"
-    smaller = _subsets(ordered, f"array({own_k})", own_overlap).toDF("key", "id_a", "size_a", "most_a")
+    smaller = _subsets(ordered, f"array({own_k})", own_overlap).toDF("key", "id_a", "owner_a", "size_a", "most_a")
     larger = _subsets(ordered, f"sequence({lowest_k}, {highest_k})", least_size)
-    needed = _ceiling("size_a + size_b", share)
+    larger = larger.toDF("key", "id_b", "owner_b", "size_b", "most_b")
+
+    largest = ordered.dropna().groupBy("owner").count().orderBy(F.desc("count"), "owner").first()
+    if largest and largest["count"] > many_sets:
+        smaller = smaller.withColumn("key", F.xxhash64("key", F.col("owner_a").eqNullSafe(largest["owner"])))
+        may_meet = F.when(F.col("owner_b") == largest["owner"], F.lit([False])).otherwise(F.lit([False, True]))
+        larger = larger.withColumn("side", F.explode(may_meet)).withColumn("key", F.xxhash64("key", "side"))
+
     candidates = (
-        tiled_join(smaller, larger.toDF("key", "id_b", "size_b", "most_b"), "key")
-        .where(f"(size_a < size_b OR size_a = size_b AND id_a < id_b) AND least(most_a, most_b) >= {needed}")
+        tiled_join(smaller, larger, "key")
+        .where("(size_a < size_b OR size_a = size_b AND id_a < id_b) AND (owner_a = owner_b) IS NOT TRUE")
+        .where(f"least(most_a, most_b) >= {_ceiling('size_a + size_b', share)}")
         .select("id_a", "id_b")
         .distinct()
     )
-
     for side in "ab":
         candidates = skew_join(candidates, sets.selectExpr(f"id AS id_{side}", f"items AS items_{side}"), f"id_{side}")
     return (
@@ -58,23 +66,21 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _rare_first(sets: DataFrame) -> DataFrame:
     """Each set's ``size`` and the hashes of its items as ``codes``, the rarest item first."""
-    members = sets.selectExpr("id", "explode(items) AS item")
+    members = sets.selectExpr("id", "owner", "explode(items) AS item")
     counted = skew_join(members, members.groupBy("item").count(), "item")
     codes = "sort_array(collect_list(struct(count, xxhash64(item) AS code))).code AS codes"
-    return counted.groupBy("id").agg(F.expr("int(count(*)) AS size"), F.expr(codes))
+    return counted.groupBy("id", "owner").agg(F.expr("int(count(*)) AS size"), F.expr(codes))
 
 
 def _subsets(ordered: DataFrame, subset_sizes: str, overlap: str) -> DataFrame:
     """The hashed ``k``-subsets of each set's prefix, with the most that can overlap if these are the first to."""
-    rows = ordered.selectExpr("id", "size", "codes", f"explode({subset_sizes}) AS k").selectExpr(
-        "*", f"int(size - greatest({overlap}, k)) AS slack", "bigint(k) AS key", "-1 AS last"
-    )
+    slack = f"int(size - greatest({overlap}, k)) AS slack"
+    rows = ordered.selectExpr("*", f"explode({subset_sizes}) AS k").selectExpr("*", slack, "k AS key", "-1 AS last")
     for picked in range(_MAX_SUBSET):
         choices = f"if(k > {picked}, sequence(last + 1, slack + {picked}), array(last))"
-        rows = rows.selectExpr("*", f"explode({choices}) AS next").selectExpr(
-            "id", "size", "codes", "k", "slack", "xxhash64(key, codes[next]) AS key", "next AS last"
-        )
-    return rows.selectExpr("key", "id", "size", "k + size - last - 1")
+        rows = rows.withColumn("last", F.expr(f"explode({choices})"))
+        rows = rows.withColumn("key", F.expr("xxhash64(key, codes[last])"))
+    return rows.selectExpr("key", "id", "owner", "size", "k + size - last - 1")
 
 
 def _affordable_k(size: str, overlap_share: Fraction) -> str:

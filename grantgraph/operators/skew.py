@@ -28,7 +28,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     for key in keys:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"The two sides disagree on the type of {key}")
-    routed = ("*", f"hash({', '.join(keys)}) AS _route")
+    routed = ("*", f"hash(`{'`, `'.join(keys)}`) AS _route")
     return left.selectExpr(*routed).join(right.selectExpr(*routed), [*keys, "_route"], how).drop("_route")
 
 
@@ -46,19 +46,19 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_pairs: int = TA
         .withColumn("_rows", F.expr(f"ceil(least(l / sqrt({tile_pairs}), l * r / {tile_pairs}))"))
         .selectExpr(*keys, "_rows", f"ceil(l * r / {tile_pairs} / _rows) AS _columns")
     )
-    if n_grids == 0:
-        return skew_join(left, right, keys)
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         one = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{own}s", F.lit(1)))
         every = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1))
         return skew_join(side, grids, keys, "left").select(*side.columns, one.alias(own), every.alias(other))
 
-    tile = [*keys, "_row", "_column"]
-    # A fixed number of partitions, because tiles are small on the way in and must not be coalesced.
-    n_tasks = max(left.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(left))
-    by_row, by_column = tiles(left, "_row", "_column"), tiles(right, "_column", "_row")
-    return by_row.repartition(n_tasks, *tile).join(by_column.repartition(n_tasks, *tile), tile).drop("_row", "_column")
+    if n_grids:
+        left, right, keys = tiles(left, "_row", "_column"), tiles(right, "_column", "_row"), [*keys, "_row", "_column"]
+    # The input says little about the work here, so partitions are not coalesced and neither side is broadcast.
+    spark = left.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    joined = left.repartition(n_tasks, *keys).hint("merge").join(right.repartition(n_tasks, *keys), keys)
+    return joined.drop("_row", "_column")
 
 
 def has_hot_group(df: DataFrame, keys: Keys, limit: int = TASK_ROWS) -> bool:
@@ -74,12 +74,8 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if not df.isStreaming and len(df.inputFiles()) >= cores:
         return df
-    return df.repartition(cores, *keys)
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that a shuffle of ``df`` starts with."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hashed, because Spark drops a repartition by keys that an earlier, coalesced shuffle already used.
+    return df.repartition(cores, F.xxhash64(*keys)) if keys else df.repartition(cores)
 
 
 def _as_list(keys: Keys) -> list[str]:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import cached, store, store_counted
+from grantgraph.operators.lineage import store, store_counted
 from grantgraph.operators.skew import BROADCAST_ROWS, skew_join
 
 # Finished levels are merged into one table this often, so that a long chain does not grow the plan.
@@ -15,8 +15,8 @@ _OPEN_LEVELS = 32
 def shortest_paths(arcs: DataFrame, source: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Every ``node`` that ``source`` reaches, with its ``hops`` and ``via``, its smallest neighbour one hop nearer.
 
-    ``arcs`` holds each undirected edge as ``node, neighbour`` in both directions. The neighbours of a level
-    lie in that level, the one before or the next, so a step never looks at older levels. The arcs are
+    The stored ``arcs`` hold each undirected edge as ``node, neighbour`` in both directions. The neighbours of
+    a level lie in that level, the one before or the next, so a step never looks at older levels. The arcs are
     shuffled only for a level that is too large to broadcast.
     """
 
@@ -26,19 +26,18 @@ def shortest_paths(arcs: DataFrame, source: str, broadcast_rows: int = BROADCAST
             return rows.join(F.broadcast(members), column, how)
         return skew_join(rows, members, column, how)
 
-    with cached(arcs.select("node", "neighbour")) as arcs:
-        start = arcs.where(F.col("node") == source).select("node").distinct()
-        level, size = store_counted(start.selectExpr("node", "0 AS hops", "if(false, node, NULL) AS via"))
-        levels, recent, n_recent, hops = [level], level, size, 0
-        while size:
-            hops += 1
-            leaving = against(arcs, level, size, "node", "left_semi")
-            fresh = against(leaving, recent, n_recent, "neighbour", "left_anti")
-            reached = fresh.groupBy("neighbour").agg(F.lit(hops), F.min("node")).toDF("node", "hops", "via")
-            following, n_following = store_counted(reached)
-            recent, n_recent = level.union(following), size + n_following
-            level, size = following, n_following
-            levels.append(level)
-            if len(levels) > _OPEN_LEVELS:
-                levels = [store(reduce(DataFrame.union, levels))]
+    level, size = arcs.sparkSession.range(1).select(F.lit(source), F.lit(0), F.lit(None).cast("string")), 1
+    level = level.toDF("node", "hops", "via")
+    levels, recent, n_recent, hops = [level], level, size, 0
+    while size:
+        hops += 1
+        leaving = against(arcs, level, size, "node", "left_semi")
+        fresh = against(leaving, recent, n_recent, "neighbour", "left_anti")
+        reached = fresh.groupBy("neighbour").agg(F.lit(hops), F.min("node")).toDF("node", "hops", "via")
+        following, n_following = store_counted(reached)
+        recent, n_recent = level.union(following), size + n_following
+        level, size = following, n_following
+        levels.append(level)
+        if len(levels) > _OPEN_LEVELS:
+            levels = [store(reduce(DataFrame.union, levels))]
     return reduce(DataFrame.union, levels)

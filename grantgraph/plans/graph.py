@@ -58,8 +58,8 @@ def build_graph_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def load_graph_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the five node files and import them into one table with unique ids."""
-    raw, root = Warehouse(spark, data_dir).raw_graph(), output_dir or scratch_folder(spark, "graph")
-    write_graph(spark, {name: raw[name] for name in NODE_FILES}, f"{root}/node_files")
+    root = output_dir or scratch_folder(spark, "graph")
+    write_graph(spark, Warehouse(spark, data_dir).graph_sources().node_tables(), f"{root}/node_files")
     with Versions(spark, f"{root}/nodes").publish() as folder:
         nodes = load.load_nodes(read_graph(spark, f"{root}/node_files", NODE_FILES), folder)
     return nodes.select("id", "label", "name", "fiscal_year", "total_cost")
@@ -68,7 +68,7 @@ def load_graph_nodes(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_graph_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all graph files and import them, skipping edges that lack an end. Parallel edges are counted."""
     root = output_dir or scratch_folder(spark, "graph")
-    write_graph(spark, Warehouse(spark, data_dir).raw_graph(), f"{root}/graph_files")
+    write_graph(spark, build.build_graph(Warehouse(spark, data_dir).graph_sources()), f"{root}/graph_files")
     return stages.load_graph_files(spark, f"{root}/graph_files", f"{root}/graph").edges
 
 

@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grantgraph.analytics import quality
 from grantgraph.functions.text import escape_newlines, escape_text
@@ -11,7 +10,7 @@ from grantgraph.ingest import current, history, loads
 from grantgraph.operators.skew import spread
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.sources import downloads, exports
-from grantgraph.sources.folders import scratch_folder
+from grantgraph.sources.folders import Versions, scratch_folder
 
 
 def catalog_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +19,11 @@ def catalog_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.select("file_path", "kind", "version", "is_current", "kind_files")
 
 
+def count_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of a download: the number of files of each kind, and the versions that they span."""
+    return downloads.count_files(Warehouse(spark, data_dir)["export_files"])
+
+
 def missing_export_files(spark: SparkSession, data_dir: str, run_year: int = 2026) -> DataFrame:
     """The archives and snapshots that a complete download in ``run_year`` still lacks."""
     return downloads.missing_files(Warehouse(spark, data_dir)["export_files"], run_year)
@@ -61,9 +65,10 @@ def ingest_latest_snapshots(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def upsert_project_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the current projects, merge the downloaded archives into them, and show what happened to each."""
+    """Merge the downloaded archives into a table that starts as the current projects, and show each row's fate."""
     data, table_dir = Warehouse(spark, data_dir), output_dir or scratch_folder(spark, "projects")
-    loads.create_project_table(data.projects, table_dir)
+    if Versions(spark, table_dir).latest() is None:
+        loads.create_project_table(data.projects, table_dir)
     return loads.upsert_projects(data["export_files"], table_dir).select(
         "application_id", "action", "file_year", "core_project_num", "project_title", "fy", "total_cost", "org_name"
     )
@@ -73,8 +78,7 @@ def ingest_search_responses(spark: SparkSession, data_dir: str, output_dir: str
     """Flatten the saved responses into typed tables, and list the main fields of all their results."""
     calls = Warehouse(spark, data_dir)["search_calls"]
     tables = loads.load_responses(calls, output_dir or scratch_folder(spark, "responses"))
-    results = tables["project_results"].unionByName(tables["publication_results"], allowMissingColumns=True)
-    return results.selectExpr(
+    return tables["overview"].selectExpr(
         *("call_id", "position", "endpoint", "appl_id", "core_project_num", "pmid"),
         *("project_title", "award_amount", "budget_start"),
         "organization.name AS org_name",
@@ -121,11 +125,9 @@ def patent_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each trial's status periods: backfilled from the older snapshots, with the newest one merged in."""
-    trials, table_dir = Warehouse(spark, data_dir).lines("trials"), output_dir or scratch_folder(spark, "trials")
-    newest = trials.agg(F.max("snapshot_epoch")).first()[0] or 0
-    history.create_status_history(trials.where(f"snapshot_epoch < {newest}"), table_dir)
-    return history.merge_status_snapshot(trials, newest, table_dir)
+    """Each trial's status periods, from a stored history that takes in the snapshots which it does not have yet."""
+    trials = Warehouse(spark, data_dir).lines("trials")
+    return history.update_status_history(trials, output_dir or scratch_folder(spark, "trials"))
 
 
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *kinds: str) -> dict[str, DataFrame]:

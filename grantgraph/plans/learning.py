@@ -7,9 +7,10 @@ from grantgraph.annotation.records import RECORD_KEY
 from grantgraph.functions.text import surface_key
 from grantgraph.learning import categories, context, institutes, patents, senses, suggestions, topics
 from grantgraph.learning.features import first_records, is_held_out, with_words
-from grantgraph.operators.lineage import store, store_counted, store_measured
+from grantgraph.operators.lineage import store, store_counted
 from grantgraph.operators.skew import skew_join
 from grantgraph.plans.warehouse import Warehouse
+from grantgraph.session import run_together
 from grantgraph.sources.folders import scratch_folder
 from grantgraph.sources.tables import publish_tables
 
@@ -29,10 +30,11 @@ def predict_institute(spark: SparkSession, data_dir: str, output_dir: str | None
 def predict_spending_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every category for the search records that are held out or never got any, beside the ``actual`` ones."""
     model_dir = output_dir or scratch_folder(spark, "categories")
-    records = Warehouse(spark, data_dir)["project_records"]
+    columns = ("appl_id", "core_project_num", "spending_categories_desc", "project_title", "abstract_text")
+    records = store(with_words(Warehouse(spark, data_dir)["project_records"].select(*columns), "appl_id"))
     is_example = F.expr("spending_categories_desc IS NOT NULL") & is_held_out().eqNullSafe(False)
-    categories.train_categories(with_words(records.where(is_example), "appl_id"), model_dir)
-    scores = categories.score_categories(with_words(records.where(~is_example), "appl_id"), model_dir)
+    categories.train_categories(records.where(is_example), model_dir)
+    scores = categories.score_categories(records.where(~is_example), model_dir)
     actual = "array_contains(array_compact(spending_categories_desc), category) AS actual"
     return scores.join(records, "appl_id").selectExpr("appl_id", "category", actual, "score")
 
@@ -40,12 +42,9 @@ def predict_spending_categories(spark: SparkSession, data_dir: str, output_dir:
 def predict_patent_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The probability that each held-out core project leads to a patent, beside whether it did."""
     data, model_dir = Warehouse(spark, data_dir), output_dir or scratch_folder(spark, "patents")
-    awards = patents.first_awards(data.projects, data.abstracts, data.patents).withColumn("held_out", is_held_out())
-    awards, measured = store_measured(awards, n_examples="count_if(NOT held_out)")
-    if measured["n_examples"] == 0:
-        return awards.selectExpr("core_project_num", "has_patent", "0.5D AS probability")
-    patents.train_patent_model(awards.where("NOT held_out"), model_dir)
-    scored = patents.patent_probabilities(awards.where("held_out"), model_dir)
+    awards = patents.first_awards(data.projects, data.patents)
+    patents.train_patent_model(awards.where(~is_held_out()), model_dir)
+    scored = patents.patent_probabilities(awards.where(is_held_out()), model_dir)
     return scored.select("core_project_num", "has_patent", "probability")
 
 
@@ -55,18 +54,25 @@ def disambiguate_mentions(spark: SparkSession, data_dir: str, output_dir: str |
     The sense chosen in every record that mentions a labelled acronym is published as ``choices``.
     """
     data, root = Warehouse(spark, data_dir), output_dir or scratch_folder(spark, "senses")
+    model_dir = f"{root}/model"
     documents = store(with_words(data.records.drop("annotatable"), *RECORD_KEY))
     labels = data["sense_labels"].withColumn("surface_key", surface_key("surface"))
     first = documents.where("record_no = 1").join(data.projects, "application_id")
     examples = skew_join(labels, first.select("application_id", "core_project_num", "words"), "application_id")
-    senses.train_senses(examples.where(~is_held_out()), f"{root}/model")
-
-    mentions = senses.records_mentioning(data.records, labels.select("surface_key").distinct(), data.lexicon)
-    choices = senses.choose_senses(mentions.join(documents, list(RECORD_KEY)), data.lexicon, f"{root}/model")
+    surfaces = labels.select("surface_key").distinct()
+    _, candidates, mentions = run_together(
+        spark,
+        [
+            lambda: senses.train_senses(examples.where(~is_held_out()), model_dir),
+            lambda: store(senses.candidate_senses(data.lexicon, surfaces)),
+            lambda: store(senses.records_mentioning(data.records, surfaces, data.lexicon)),
+        ],
+    )
+    choices = senses.choose_senses(documents.join(mentions, list(RECORD_KEY)), candidates, model_dir)
     publish_tables(spark, f"{root}/senses", {"choices": choices})
 
     held_out = examples.where(is_held_out())
-    predictions = senses.choose_senses(held_out.select("label_id", "surface_key", "words"), data.lexicon, f"{root}/model")
+    predictions = senses.choose_senses(held_out.select("label_id", "surface_key", "words"), candidates, model_dir)
     truth = held_out.select("label_id", "application_id", "db", "id")
     return truth.join(predictions.drop("surface_key"), "label_id", "left")
 

@@ -25,7 +25,7 @@ def search_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_publications(spark: SparkSession, data_dir: str, core_project: str = "P30KA00000007") -> DataFrame:
     """One page of the publications of a core project."""
-    records = _publications(spark, data_dir)
+    records = Warehouse(spark, data_dir).publications
     return publications.search_publications(records, offset=59, limit=500, core_proj_nums=[core_project], pmids=[])
 
 
@@ -127,7 +127,8 @@ def extract_project_pages(spark: SparkSession, data_dir: str, output_dir: str |
 
 def extract_publication_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the first pages of all publication records as CSV, and show them as they read back."""
-    return extracts.extract_publications(_publications(spark, data_dir), output_dir or scratch_folder(spark, "extract"))
+    records = Warehouse(spark, data_dir).publications
+    return extracts.extract_publications(records, output_dir or scratch_folder(spark, "extract"))
 
 
 def answer_project_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -137,7 +138,7 @@ def answer_project_requests(spark: SparkSession, data_dir: str, output_dir: str
 
 def answer_publication_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer all waiting publication searches, each with its own id lists and page."""
-    answers = _answers(_publications(spark, data_dir), requests.PUBLICATIONS, data_dir, output_dir)
+    answers = _answers(Warehouse(spark, data_dir).publications, requests.PUBLICATIONS, data_dir, output_dir)
     return answers.select("call_id", "position", "core_project_num", "pmid", "appl_id", "total")
 
 
@@ -149,8 +150,3 @@ def _answers(records: DataFrame, endpoint: requests.Endpoint, data_dir: str, out
 
 def _projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir)["project_records"]
-
-
-def _publications(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Warehouse(spark, data_dir)
-    return publications.publication_records(data["publinks"], data.projects)

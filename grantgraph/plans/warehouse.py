@@ -8,11 +8,11 @@ from grantgraph.annotation.entities import entity_sets
 from grantgraph.annotation.lexicon import Lexicon
 from grantgraph.annotation.records import project_texts, terms_of_records
 from grantgraph.annotation.tagger import Tagger
-from grantgraph.graph.build import build_graph, outcome_links
-from grantgraph.graph.files import RawGraph
-from grantgraph.graph.model import Graph, graph_of_tables
+from grantgraph.graph.build import GraphSources, outcome_links
+from grantgraph.graph.model import Graph, graph_of
 from grantgraph.ingest.current import current_projects, latest_snapshot
 from grantgraph.operators.lineage import store
+from grantgraph.search.publications import publication_records
 from grantgraph.sources.tables import DataFolder
 
 
@@ -48,6 +48,11 @@ class Warehouse(DataFolder):
         """The links from core projects to publications, patents and trials."""
         return outcome_links(self["publinks"], self.patents, self.trials)
 
+    @cached_property
+    def publications(self) -> DataFrame:
+        """The records that publication searches run over."""
+        return publication_records(self["publinks"], self.projects)
+
     @cached_property
     def lexicon(self) -> Lexicon:
         """The lexicon without its stopwords."""
@@ -76,10 +81,10 @@ class Warehouse(DataFolder):
         """The four tables that the graph is built from, besides the annotations."""
         return {"projects": self.projects, "publinks": self["publinks"], "patents": self.patents, "trials": self.trials}
 
-    def raw_graph(self) -> RawGraph:
-        """The seven tables of the graph before the import."""
-        return build_graph(**self.exports(), terms=store(self.terms), prefixes=self["curie_prefixes"])
+    def graph_sources(self) -> GraphSources:
+        """What the graph is built from. This annotates all records."""
+        return GraphSources(**self.exports(), terms=store(self.terms), prefixes=self["curie_prefixes"])
 
     def graph(self) -> Graph:
-        """The graph after the import."""
-        return graph_of_tables(**self.exports(), terms=store(self.terms), prefixes=self["curie_prefixes"])
+        """The loaded graph."""
+        return graph_of(self.graph_sources())

@@ -15,6 +15,7 @@ from grantgraph.search.publications import publication_order
 from grantgraph.sources.folders import Versions
 from grantgraph.sources.text_files import read_csv, write_csv
 
+PROJECT_FIELDS = tuple(PROJECT_RESULT.names)
 # The search service lets a client page through 15,000 projects and 10,000 publications.
 PROJECT_PAGES = 30
 PUBLICATION_PAGES = 20
@@ -23,7 +24,7 @@ PUBLICATION_PAGES = 20
 def extract_projects(
     records: DataFrame,
     output_dir: str,
-    include: Sequence[str] = tuple(PROJECT_RESULT.names),
+    include: Sequence[str] = PROJECT_FIELDS,
     exclude: Sequence[str] = (),
     pages: int = PROJECT_PAGES,
     page_size: int = MAX_PAGE_SIZE,

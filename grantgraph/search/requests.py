@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.functions.json import json_document
-from grantgraph.operators.lineage import checkpoint, store_measured
+from grantgraph.operators.lineage import store, store_measured
 from grantgraph.operators.ranking import top_rows
 from grantgraph.operators.skew import skew_join, spread
 from grantgraph.search.paging import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
@@ -107,7 +107,7 @@ def answer_requests(requests: DataFrame, records: DataFrame, endpoint: Endpoint,
     """
     probes = _probes(requests, endpoint)
     asked_for = probes.select("lookup").distinct()
-    members = checkpoint(skew_join(_members(records, endpoint), asked_for, "lookup", "left_semi"))
+    members = store(skew_join(_members(records, endpoint), asked_for, "lookup", "left_semi"))
 
     meets_all = " AND ".join(
         f"(wanted.{each.name} IS NULL OR arrays_overlap(wanted.{each.name}, cell.{each.name}))"
@@ -152,7 +152,7 @@ def _members(records: DataFrame, endpoint: Endpoint) -> DataFrame:
     values = (f"{each.field if each.is_array else f'array({each.field})'} AS {each.name}" for each in endpoint.criteria)
     lookups = F.concat(*(_lookups(name, f"coalesce({name}, array())") for name in names), F.array(F.lit("")))
     lead = F.substring_index("lookup", "=", 1)
-    cell = F.struct(*(F.when(lead.isin(names[: place + 1]), F.col(name)).alias(name) for place, name in enumerate(names)))
+    cell = F.struct(*(F.when(lead.isin(names[: i + 1]), F.col(name)).alias(name) for i, name in enumerate(names)))
     slim = spread(records.selectExpr(*endpoint.answer, *values), *endpoint.answer)
     return slim.withColumn("lookup", F.explode(lookups)).select("lookup", cell.alias("cell"), *endpoint.answer)
 

@@ -4,6 +4,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -21,8 +22,20 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For small data on one machine, where Spark's default memory pages and 200 partitions are mostly overhead.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+}
+
+_MIN_TASK_ROWS = 100_000
+_MAX_TASK_ROWS = 10_000_000
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, the one of ``spark-submit`` applies."""
@@ -37,8 +50,20 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [job.result() for job in running]
 
 
-def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A session on the same cluster with some settings changed, which leaves the caller's session as it is."""
+def fixed_session(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session on the same cluster for long chains of equal, evenly spread steps over about ``n_rows`` rows.
+
+    Re-planning after every shuffle only costs time there, so shuffles get a fixed size. The caller's
+    session stays as it is.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(n_rows / _MIN_TASK_ROWS))
+    settings = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": max(busy_cores, ceil(n_rows / _MAX_TASK_ROWS), 1),
+        "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.constraintPropagation.enabled": False,
+        "spark.sql.analyzer.maxIterations": 1000,
+    }
     session = spark.newSession()
     defaults = session.conf.getAll
     inherited = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}

@@ -31,7 +31,13 @@ class ExportKind:
     def extension(self) -> str:
         return "zip" if self.yearly else "csv"
 
+    @property
+    def pattern(self) -> str:
+        """A regular expression for the paths of this kind's files."""
+        return rf"(\A|/){self.file_prefix}[0-9]{{1,18}}\.{self.extension}\z"
+
     def file_name(self, version: int) -> str:
+        """The name of the file of a year or an epoch."""
         return f"{self.file_prefix}{version}.{self.extension}"
 
 
@@ -57,17 +63,21 @@ YEARLY_KINDS = tuple(name for name, kind in KINDS.items() if kind.yearly)
 SNAPSHOT_KINDS = tuple(name for name, kind in KINDS.items() if not kind.yearly)
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FILE_COLUMNS = ("path AS file_path", "modificationTime AS modified_at", "content")
+_DECODED = "url_decode(replace({}, '+', '%2B')) AS file_path"
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder. Their content is read only by plans that use it."""
+    """All files below a folder.
+
+    Content is read only by plans that use it. Paths come from the scan's metadata, where a filter on them
+    prunes files before they are opened.
+    """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = scan.selectExpr(_DECODED.format("_metadata.file_path"), "modificationTime AS modified_at", "content")
     # A scan passes over files of no bytes, which a failed download leaves behind. Only its listing has them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = listing.selectExpr("regexp_replace(url_decode(replace(uri, '+', '%2B')), '^([^:/]+):///', '$1:/') AS path")
-    empty = listed.join(scan, "path", "left_anti").selectExpr("path AS file_path", "X'' AS content")
-    return scan.selectExpr(*_FILE_COLUMNS).unionByName(empty, allowMissingColumns=True)
+    uris = pa.array([uri.replace(":///", ":/", 1) for uri in scan.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"uri": uris})).selectExpr(_DECODED.format("uri"), "X'' AS content")
+    return files.unionByName(listed.join(files, "file_path", "left_anti"), allowMissingColumns=True)
 
 
 def watch_download_folder(spark: SparkSession, folder: str, kind: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -78,15 +88,13 @@ def watch_download_folder(spark: SparkSession, folder: str, kind: str, files_per
         "maxFilesPerTrigger": files_per_batch,
         "maxFileAge": FOREVER,
     }
-    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options).selectExpr(*_FILE_COLUMNS)
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
+    return files.selectExpr("path AS file_path", "modificationTime AS modified_at", "content")
 
 
 def classify_files(files: DataFrame, *kinds: str) -> DataFrame:
     """The files whose whole name is that of one of ``kinds`` (default: any), with their ``kind`` and ``version``."""
-    cases = " ".join(
-        rf"WHEN file_path RLIKE r'(\A|/){KINDS[name].file_prefix}[0-9]{{1,18}}\.{KINDS[name].extension}\z' THEN '{name}'"
-        for name in kinds or KINDS
-    )
+    cases = " ".join(f"WHEN file_path RLIKE r'{KINDS[name].pattern}' THEN '{name}'" for name in kinds or KINDS)
     version = r"try_cast(regexp_extract(file_path, r'([0-9]+)\.[a-z]+\z') AS BIGINT)"
     return files.selectExpr("*", f"CASE {cases} END AS kind", f"{version} AS version").where("kind IS NOT NULL")
 
@@ -110,6 +118,20 @@ def current_files(files: DataFrame, *kinds: str) -> DataFrame:
     return catalog_files(files, *kinds).where("is_current").drop("is_current", "kind_files")
 
 
+def count_files(files: DataFrame) -> DataFrame:
+    """For each kind: its files, how many of them are current, and the range of their versions."""
+    return (
+        catalog_files(files)
+        .groupBy("kind")
+        .agg(
+            F.expr("count(*) AS n_files"),
+            F.expr("count_if(is_current) AS n_current"),
+            F.expr("min(version) AS first_version"),
+            F.expr("max(version) AS last_version"),
+        )
+    )
+
+
 def missing_files(files: DataFrame, run_year: int, first_year: int = FIRST_EXPORT_YEAR) -> DataFrame:
     """The files that a complete download in ``run_year`` would have, and that no folder holds.
 

@@ -1,7 +1,7 @@
 """Folders on the cluster's shared file system: scratch space and versioned output.
 
 Output is written once, into a new folder, and becomes visible through a marker file. So a stopped job
-leaves the earlier output in force, a rerun picks up no leftovers, and the library never deletes a file.
+leaves the earlier output in force, a rerun picks up no leftovers, and no output is ever deleted.
 """
 
 import tempfile
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "grantgraph.scratch.dir"
 _MARKER = "_FINISHED"
 
 
@@ -23,15 +24,31 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="grantgraph-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="grantgraph-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other job uses."""
-    return f"{shared_folder(spark)}/grantgraph/{purpose}-{uuid.uuid4().hex}"
+    root = spark.conf.get(_SCRATCH_SETTING, "") or f"{shared_folder(spark)}/grantgraph"
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch folders of a block in one new folder, and remove that folder afterwards.
+
+    Results may read from scratch folders, so they must be written or collected inside the block.
+    """
+    outer, folder = spark.conf.get(_SCRATCH_SETTING, ""), scratch_folder(spark, "run")
+    spark.conf.set(_SCRATCH_SETTING, folder)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCRATCH_SETTING, outer)
+        path, file_system = _locate(spark, folder)
+        file_system.delete(path, True)
 
 
 @dataclass(frozen=True)
@@ -43,7 +60,7 @@ class Versions:
 
     def finished(self) -> dict[int, str]:
         """The folders of all completely written versions, by ascending number."""
-        pattern, file_system = self._locate(f"{self.root}/v*_*/{_MARKER}")
+        pattern, file_system = _locate(self.spark, f"{self.root}/v*_*/{_MARKER}")
         folders = [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()]
         return dict(sorted((int(name[1:].split("_")[0]), f"{self.root}/{name}") for name in folders))
 
@@ -65,7 +82,7 @@ class Versions:
             number = max(self.finished(), default=0) + 1
         folder = f"{self.root}/v{number:06d}_{uuid.uuid4().hex[:8]}"
         yield folder
-        marker, file_system = self._locate(f"{folder}/{_MARKER}")
+        marker, file_system = _locate(self.spark, f"{folder}/{_MARKER}")
         file_system.create(marker, False).close()
 
     def mark(self, number: int | None = None) -> str:
@@ -73,6 +90,8 @@ class Versions:
         with self.publish(number) as folder:
             return folder
 
-    def _locate(self, location: str) -> tuple:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """A location as a Hadoop path, and the file system that it is on."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,5 +1,7 @@
 """Tables as text: gzip TSV, CSV and JSON lines. Each is a new folder of part files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -15,8 +17,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # The reader turns an unquoted empty field into this marker and the marker into null, so "" stays text.
-_NO_VALUE = "￿"
+_NO_VALUE = uuid.uuid4().hex
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
@@ -26,7 +29,7 @@ def write_tsv(df: DataFrame, path: str) -> None:
     """
     if "load_order" in df.columns:
         df = df.orderBy("load_order").drop("load_order")
-    df.write.options(**_DIALECT, sep="\t", extension="tsv", compression="gzip").csv(path)
+    df.write.options(**_DIALECT, **_FAST_GZIP, sep="\t", extension="tsv").csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from grantgraph import schemas
 from grantgraph.annotation.lexicon import Lexicon
 from grantgraph.annotation.records import annotate_projects, project_texts, record_terms
 from grantgraph.graph import load
-from grantgraph.graph.build import build_graph
+from grantgraph.graph.build import GraphSources, build_graph
 from grantgraph.graph.files import EDGE_FILES, NODE_FILES, read_graph, write_graph
 from grantgraph.graph.model import Graph
 from grantgraph.ingest.current import current_projects, in_file_order
@@ -89,8 +89,10 @@ def read_staged(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
 def build_graph_files(spark: SparkSession, input_dir: str, output_dir: str, prefixes: DataFrame) -> None:
     """Turn the staged tables and annotation lines into the seven files of the raw graph."""
     staged = read_staged(spark, input_dir)
-    with cached(record_terms(staged["annotations"])) as terms:
-        write_graph(spark, build_graph(**staged, terms=terms, prefixes=prefixes), output_dir)
+    annotations = staged.pop("annotations")
+    with cached(record_terms(annotations)) as terms:
+        sources = GraphSources(**staged, terms=terms, prefixes=prefixes)
+        write_graph(spark, build_graph(sources, annotations), output_dir)
 
 
 def load_graph_files(spark: SparkSession, input_dir: str, output_dir: str) -> Graph:
@@ -98,13 +100,13 @@ def load_graph_files(spark: SparkSession, input_dir: str, output_dir: str) -> Gr
     with Versions(spark, output_dir).publish() as folder:
         nodes = load.load_nodes(read_graph(spark, input_dir, NODE_FILES), folder)
         edges = load.load_edges(read_graph(spark, input_dir, EDGE_FILES), nodes, folder)
-    return Graph.of(nodes, edges)
+    return Graph(nodes, edges)
 
 
 def read_loaded_graph(spark: SparkSession, input_dir: str) -> Graph:
     """The graph that ``load_graph_files`` last published."""
     nodes = read_published(spark, input_dir, "nodes", load.NODES)
-    return Graph.of(nodes, read_published(spark, input_dir, "edges", load.EDGES))
+    return Graph(nodes, read_published(spark, input_dir, "edges", load.EDGES))
 
 
 def exports_to_graph(

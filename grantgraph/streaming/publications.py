@@ -37,12 +37,14 @@ class PublicationGraph(StreamJob):
         sizes = self.applications.groupBy("core_project_num").count().toDF("project_number", "n_projects")
         with cached(skew_join(batch, sizes, "project_number", "left").fillna(0, "n_projects")) as links:
             cited = links.where("pmid IS NOT NULL")
-            new_nodes = publication_nodes(cited).distinct().join(self.nodes.read(before=batch_no), "id", "left_anti")
+            nodes = publication_nodes(cited).distinct()
+            # The stored nodes are probed with those of the batch, so a small batch does not shuffle them.
+            known = self.nodes.read(before=batch_no).join(nodes, "id", "left_semi")
             reason = "if(pmid IS NULL, 'missing_pmid', 'no_titled_application') AS reason"
             unlinked = links.where("pmid IS NULL OR n_projects = 0").selectExpr(*batch.columns, reason)
             counts = cited.selectExpr("*", "1L AS n_links", "n_projects AS n_edges", "file_year AS first_year")
             additions = [
-                (self.nodes, new_nodes),
+                (self.nodes, nodes.join(known, "id", "left_anti")),
                 (self.edges, link_edges(self.applications, outcome_links(cited))),
                 (self.unlinked, unlinked),
                 (self.link_counts, counts),

@@ -45,7 +45,8 @@ class SearchRecordUpserts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
         super().__init__(spark, root)
-        self.records = MergedTable(spark, f"{root}/records", record(TABLES["project_records"], _ORIGIN), _newest_records)
+        columns = record(TABLES["project_records"], _ORIGIN)
+        self.records = MergedTable(spark, f"{root}/records", columns, _newest_records)
         self.failed = BatchTable(spark, f"{root}/failed", record(TABLES["search_calls"], reason=TEXT))
         self.records.add_merged(initial, -1)
 
