@@ -1,12 +1,14 @@
 """Comparing results as multisets of rows, with a tolerance for floats."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from grantgraph.plans.sql import sql_for
 from grantgraph.schemas import TABLES
@@ -25,6 +27,18 @@ def sql_result(data_dir: str, name: str) -> pa.Table:
     return duckdb_over(data_dir).sql(sql_for(name)).to_arrow_table()
 
 
+def table(spark: SparkSession, names: str, rows: Iterable) -> DataFrame:
+    """A DataFrame with the comma-separated column ``names``."""
+    columns = zip(*rows, strict=True)
+    return spark.createDataFrame(pa.table(dict(zip(names.split(", "), map(list, columns), strict=True))))
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of all columns or of the given ones."""
     if columns:
@@ -42,7 +56,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple], rel: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple], rel: float = 1e-9
+) -> None:
     found = rows_of(actual)
     wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else in_order(expected)
 
