@@ -1,6 +1,5 @@
 """Checks on loaded tables: what they hold, which links lead nowhere, and where two sources disagree."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from grantgraph.analytics.outcomes import CORE
 from grantgraph.functions.identifiers import EDGE_TYPES, PATENT, PUBLICATION, TRIAL
 from grantgraph.operators.skew import skew_join
+from grantgraph.sources.tables import DataFolder
 
 # The column that tells which file a row came from, and the id column, of each export table.
 VERSION_AND_ID = {
@@ -21,7 +21,7 @@ VERSION_AND_ID = {
 _LINK_TABLES = {PUBLICATION: "publinks", PATENT: "patents", TRIAL: "trials"}
 
 
-def dataset_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def dataset_counts(tables: DataFolder) -> DataFrame:
     """One row per export table with its files, rows and ids. Repeats and old snapshots count."""
 
     def counts(name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def dataset_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             f"count_if({item} IS NULL) AS n_null_ids",
         )
 
-    return reduce(DataFrame.union, map(counts, tables))
+    return reduce(DataFrame.union, map(counts, VERSION_AND_ID))
 
 
 def link_integrity(projects: DataFrame, links: DataFrame) -> DataFrame:

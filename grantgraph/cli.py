@@ -3,16 +3,18 @@
 import argparse
 import inspect
 import json
+import shlex
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from grantgraph import stages
 from grantgraph.graph.build import describe_graph
-from grantgraph.graph.files import read_graph
+from grantgraph.graph.files import import_arguments, read_graph
 from grantgraph.graph.model import Graph, paths
-from grantgraph.ingest.loads import load_exports
+from grantgraph.ingest.loads import load_data_folder
 from grantgraph.plans import annotation, entities, graph, ingest, learning, portfolio, search, streams
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.search import extracts
@@ -33,16 +35,23 @@ JOBS = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_VOCABULARY = ("lexicon", "stopwords", "curie_prefixes")
+
+
+def json_object(text: str) -> dict:
+    """Read the value of an option that must be a JSON object."""
+    return {**json.loads(text)}
+
+
 # How the parameters of the commands below are read. One without a default is a required option.
 _OPTIONS = {
     "input_dir": {"help": "the download folder, or the output folder of the stage before"},
     "output_dir": {"help": "where to publish the output"},
-    "data_dir": {"help": "a folder of Parquet tables; the stages need only lexicon, stopwords and curie_prefixes"},
+    "data_dir": {"help": f"a folder of Parquet tables; the stages need only {', '.join(_VOCABULARY)}"},
     "job": {"choices": sorted(JOBS), "metavar": "JOB", "help": "see list-jobs"},
     "kind": {"choices": downloads.YEARLY_KINDS},
-    "kinds": {"choices": list(downloads.KINDS), "nargs": "+"},
-    "criteria": {"type": json.loads, "help": 'a JSON object such as {"fiscal_years": [2024]}'},
-    "arguments": {"type": json.loads, "help": 'the job\'s own arguments, such as {"source": "mesh:D003920"}'},
+    "criteria": {"type": json_object, "help": 'a JSON object such as {"fiscal_years": [2024]}'},
+    "arguments": {"type": json_object, "help": 'the job\'s own arguments, such as {"source": "mesh:D003920"}'},
     "include": {"nargs": "+", "metavar": "FIELD"},
     "exclude": {"nargs": "+", "metavar": "FIELD"},
     "sort_field": {},
@@ -67,10 +76,10 @@ def validate(spark: SparkSession, input_dir: str) -> DataFrame:
     return validate_files(downloads.read_download_folder(spark, input_dir))
 
 
-def load(spark: SparkSession, input_dir: str, output_dir: str, kinds: Sequence[str] = ()) -> DataFrame:
-    """Load downloads into Parquet tables, and count what was rejected."""
-    tables = load_exports(downloads.read_download_folder(spark, input_dir), kinds or list(downloads.KINDS), output_dir)
-    return tables["rejected"].groupBy("kind", "reason").count()
+def load(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str | None = None) -> str:
+    """Load downloads as a data folder, with a copy of the vocabulary if one is given, and print its path."""
+    vocabulary = {name: Warehouse(spark, data_dir)[name] for name in _VOCABULARY} if data_dir else {}
+    return load_data_folder(downloads.read_download_folder(spark, input_dir), output_dir, **vocabulary).path
 
 
 def load_new(spark: SparkSession, input_dir: str, output_dir: str, kind: str, force: bool = False) -> DataFrame:
@@ -103,6 +112,11 @@ def run_all(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str,
     return _node_counts(loaded)
 
 
+def show_import(spark: SparkSession, input_dir: str) -> str:
+    """Print the arguments that load the graph files into a graph database."""
+    return shlex.join(import_arguments(spark, input_dir))
+
+
 def show_paths(spark: SparkSession, input_dir: str, limit: int = 25) -> DataFrame:
     """Show the first one-hop paths of a loaded graph."""
     return paths(stages.read_loaded_graph(spark, input_dir), limit).orderBy("position")
@@ -165,14 +179,17 @@ def run_job(
     spark: SparkSession, job: str, data_dir: str, output_dir: str | None = None, arguments: dict | None = None
 ) -> DataFrame:
     """Run a ready-made job, and publish its result if there is an output folder."""
-    own_output = {"output_dir": output_dir} if "output_dir" in inspect.signature(JOBS[job]).parameters else {}
+    parameters = inspect.signature(JOBS[job]).parameters
+    if unknown := sorted(set(arguments or ()) - set(parameters)):
+        raise ValueError(f"Unknown argument of {job}: {', '.join(unknown)}")
+    own_output = {"output_dir": output_dir} if "output_dir" in parameters else {}
     result = JOBS[job](spark, data_dir, **own_output, **arguments or {})
     return publish_tables(spark, f"{output_dir}/result", {job: result})[job] if output_dir else result
 
 
-COMMANDS: tuple[Callable[..., DataFrame], ...] = (
+COMMANDS: tuple[Callable[..., DataFrame | str], ...] = (
     *(catalog, missing, validate, load, load_new),
-    *(annotate, build_graph, load_graph, run_all, show_paths),
+    *(annotate, build_graph, load_graph, run_all, show_import, show_paths),
     *(find_projects, find_publications, extract_projects, extract_publications, run_job),
 )
 
@@ -199,8 +216,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or get_session()
     try:
         with scratch_space(spark):
-            command(spark, **options).show(n_rows, truncate=80)
-    except (ValueError, FileNotFoundError) as error:
+            result = command(spark, **options)
+            if isinstance(result, DataFrame):
+                result.show(n_rows, truncate=80)
+            else:
+                print(result)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"grantgraph: {error}\n")
 
 

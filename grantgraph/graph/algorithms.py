@@ -1,11 +1,9 @@
 """Whole-graph algorithms. They treat the loaded graph as undirected, with parallel edges counting once."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.graph.model import DerivedGraph, Graph
+from grantgraph.graph.model import Graph
 from grantgraph.operators.embeddings import DIMENSIONS, node_vectors
 from grantgraph.operators.lineage import store
 from grantgraph.operators.pagerank import pagerank
@@ -14,7 +12,7 @@ from grantgraph.operators.traversal import shortest_paths
 
 def node_pagerank(graph: Graph, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every node that has an edge. The scores add up to one."""
-    if isinstance(graph, DerivedGraph):
+    if graph.is_two_sided:
         twins = graph.twins()
         return graph.labelled(twins.expand(pagerank(twins.edges, damping=damping).drop("is_left")))
     # With a copy of every node on each side, each copy gets half of the node's score.
@@ -24,26 +22,16 @@ def node_pagerank(graph: Graph, damping: float = 0.85) -> DataFrame:
 
 def hops_from(graph: Graph, source: str) -> DataFrame:
     """Every node that ``source`` reaches, with its ``hops`` and the node ``via`` which a shortest path comes."""
-
-    def search(arcs: DataFrame) -> DataFrame:
-        if arcs.where(F.col("node") == source).isEmpty():
-            return graph.labels().where(F.col("id") == source).selectExpr("id AS node", "0 AS hops", "string(NULL) via")
-        return shortest_paths(arcs, source)
-
-    return graph.labelled(_over_arcs(graph, search, apart=source))
+    twins = graph.twins(apart=source)
+    arcs = twins.edges.select("left", "right").union(twins.edges.select("right", "left")).toDF("node", "neighbour")
+    if arcs.where(F.col("node") == source).isEmpty():
+        return graph.labels().where(F.col("id") == source).selectExpr("*", "0 AS hops", "string(NULL) AS via")
+    return graph.labelled(twins.expand(shortest_paths(arcs, source)))
 
 
 def node_embeddings(graph: Graph, dimensions: int = DIMENSIONS) -> DataFrame:
     """An ``embedding`` for every node: of length one, or all zeros if the node has no edge to learn from."""
-    vectors = _over_arcs(graph, lambda arcs: node_vectors(arcs, dimensions)).withColumnRenamed("node", "id")
+    twins = graph.twins()
+    vectors = twins.expand(node_vectors(twins.edges, dimensions)).withColumnRenamed("node", "id")
     embedding = F.expr(f"coalesce(embedding, array_repeat(0F, {dimensions}))")
     return graph.labels().join(vectors, "id", "left").withColumn("embedding", embedding)
-
-
-def _over_arcs(graph: Graph, algorithm: Callable[[DataFrame], DataFrame], apart: str | None = None) -> DataFrame:
-    """Run an algorithm on stored rows of ``node, neighbour``, over one twin of each kind where the graph allows."""
-    if not isinstance(graph, DerivedGraph):
-        return algorithm(store(graph.neighbours().select("node", "neighbour")))
-    twins = graph.twins(apart)
-    arcs = twins.edges.select("left", "right").union(twins.edges.select("right", "left"))
-    return twins.expand(algorithm(arcs.toDF("node", "neighbour")))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,13 @@ GRAPH_FILES = NODE_FILES | EDGE_FILES
 
 # The headers that tell an importer the role of a column.
 IMPORT_HEADERS = {"id": "id:ID", "label": ":LABEL", "src": ":START_ID", "dst": ":END_ID", "type": ":TYPE"}
+# The options of a graph database's bulk importer that these files need.
+IMPORT_OPTIONS = (
+    "--delimiter=TAB",
+    "--multiline-fields=true",
+    "--skip-duplicate-nodes=true",
+    "--skip-bad-relationships=true",
+)
 
 
 def write_graph(spark: SparkSession, graph: RawGraph, output_dir: str) -> None:
@@ -68,3 +76,16 @@ def read_graph(spark: SparkSession, input_dir: str, names: Iterable[str] = tuple
         table = read_tsv(spark, f"{folder}/{name}", headed, keep_empty_text=False)
         graph[name] = (with_line_order(table) if name in NODE_FILES else table).withColumnsRenamed(plain_names)
     return graph
+
+
+def import_arguments(spark: SparkSession, input_dir: str) -> list[str]:
+    """The arguments with which a bulk importer loads the published files as ``graph.load`` does.
+
+    Every part has its own header, so every part is an argument, and they come in the order of their rows.
+    """
+    arguments = list(IMPORT_OPTIONS)
+    for name, table in read_graph(spark, input_dir).items():
+        parts = sorted(table.inputFiles(), key=lambda uri: (len(uri), uri))
+        role = "nodes" if name in NODE_FILES else "relationships"
+        arguments += [f"--{role}={unquote(uri.removeprefix('file://'))}" for uri in parts]
+    return arguments

@@ -51,6 +51,19 @@ class Graph:
         counts = self.neighbours().groupBy("node").agg(F.count("*"), F.sum("n_edges")).toDF("id", "degree", "n_ends")
         return self.labels().join(counts, "id", "left").fillna(0)
 
+    @cached_property
+    def is_two_sided(self) -> bool:
+        """Whether no node both starts and ends an edge."""
+        return self.edges.select("src").distinct().intersect(self.edges.select("dst").distinct()).isEmpty()
+
+    def twins(self, apart: str | None = None) -> Twins:
+        """The distinct edges, stored, with end nodes that have the same neighbours merged, except ``apart``."""
+        pairs = self.edges.selectExpr("src AS left", "dst AS right").distinct()
+        if not self.is_two_sided:
+            return Twins(store(pairs.selectExpr("*", "1L AS copies")), pairs.toDF("node", "stand_in").limit(0))
+        merged = merge_twins(pairs, apart)
+        return Twins(store(merged.edges), merged.members)
+
 
 class DerivedGraph(Graph):
     """A graph computed straight from its ``sources``, for ids whose prefix tells their label.
@@ -60,6 +73,8 @@ class DerivedGraph(Graph):
     outcomes, so most questions are answered before links fan out to applications, or without that step.
     """
 
+    is_two_sided = True
+
     def __init__(self, sources: build.GraphSources):
         self.sources = sources
         self.titled = sources.projects.where("project_title IS NOT NULL").select("application_id", _CORE)
@@ -104,7 +119,6 @@ class DerivedGraph(Graph):
         return self.labelled(parts.fillna(0).groupBy("node").sum().toDF(*parts.columns))
 
     def twins(self, apart: str | None = None) -> Twins:
-        """Stored edges from projects to entities and to one of all outcomes that credit the same core projects."""
         credits = skew_join(self.outcome_links, self.titled.select(_CORE).distinct(), _CORE, "left_semi")
         outcomes = merge_twins(credits.selectExpr(f"{_CORE} AS left", "dst AS right"), apart)
         fanned_out = build.link_edges(self.titled, outcomes.edges.toDF(_CORE, "dst", "copies"))

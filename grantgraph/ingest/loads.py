@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from grantgraph.ingest.current import conform, current_projects, in_file_order
 from grantgraph.operators.lineage import cached
-from grantgraph.operators.skew import spread
-from grantgraph.schemas import INT, PROJECT_COLUMNS, RESULT_OVERVIEW, record
+from grantgraph.operators.ranking import with_preceding_total
+from grantgraph.operators.skew import skew_join, spread
+from grantgraph.schemas import INT, PROJECT_COLUMNS, RESULT_OVERVIEW, TABLES, record
 from grantgraph.sources import responses
-from grantgraph.sources.downloads import current_files
+from grantgraph.sources.downloads import classify_files, current_files
 from grantgraph.sources.exports import decode_files, kept_records, rejected_lines
-from grantgraph.sources.tables import publish_tables, read_published
-
+from grantgraph.sources.folders import Versions
+from grantgraph.sources.tables import DataFolder, publish_tables, read_published, write_tables
+
+# The table of a data folder that each kind of export file fills.
+EXPORT_TABLES = {
+    "project": "projects",
+    "abstract": "abstracts",
+    "publink": "publinks",
+    "patent": "patents",
+    "clinical_trial": "trials",
+}
 STORED_PROJECTS = record(PROJECT_COLUMNS, file_year=INT)
 
 
@@ -24,6 +34,26 @@ def load_exports(files: DataFrame, kinds: Sequence[str], output_dir: str) -> dic
         return publish_tables(files.sparkSession, output_dir, {**tables, "rejected": rejected_lines(lines)})
 
 
+def load_data_folder(files: DataFrame, output_dir: str, **other_tables: DataFrame) -> DataFolder:
+    """Load all downloads, old snapshots included, as a data folder that the ready-made jobs can read.
+
+    Rows are numbered by version, file and line. Only the line counts of the files are sorted for that.
+    """
+    spark = files.sparkSession
+    with cached(decode_files(classify_files(files))) as lines, Versions(spark, output_dir).publish() as folder:
+        lengths = lines.groupBy("version", "file_path").agg(F.max("line_no").alias("n_lines"))
+        starts = with_preceding_total(lengths, "lines_before", F.col("n_lines"), ["version", "file_path"])
+        tables = dict(other_tables, rejected=rejected_lines(lines))
+        for kind, name in EXPORT_TABLES.items():
+            records = skew_join(kept_records(lines, kind), starts, "file_path")
+            if "application_id" in records.columns:
+                tables[f"{name}_without_id"] = kept_records(lines, kind).where("application_id IS NULL")
+                records = records.where("application_id IS NOT NULL")
+            tables[name] = conform(records.withColumn("row_no", F.expr("lines_before + line_no")), TABLES[name])
+        write_tables(spark, folder, {f"{name}.parquet": table for name, table in tables.items()})
+    return DataFolder(spark, folder)
+
+
 def load_responses(calls: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Flatten saved responses into ``project_results`` and ``publication_results``, beside ``failed_calls``.
 

@@ -1,4 +1,7 @@
-"""Research topics: k-means over the TF-IDF vectors of project words."""
+"""Research topics: k-means over the TF-IDF vectors of project words.
+
+Nearness is the cosine. By Euclidean distance, the vaguest centre is nearest to most sparse texts and swallows them.
+"""
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -9,8 +12,10 @@ from pyspark.sql import functions as F
 
 from grantgraph.sources.folders import Versions
 
-VOCABULARY_SIZE = 10_000
+VOCABULARY_SIZE = 4000
 WORDS_PER_TOPIC = 5
+# Every text gets the empty word with this weight, so that a text without known words still has a direction.
+_EMPTY_WORD = ("", 1e-3)
 
 
 def train_topics(documents: DataFrame, stopwords: DataFrame, model_dir: str, n_topics: int = 20, seed: int = 0) -> None:
@@ -25,15 +30,14 @@ def train_topics(documents: DataFrame, stopwords: DataFrame, model_dir: str, n_t
         .select("word", "rarity")
         .take(VOCABULARY_SIZE)
     )
-    # Texts without any word still need one dimension, in which they all agree.
-    vocabulary, rarity = zip(*commonest or [("", 0.0)], strict=True)
+    vocabulary, rarity = zip(*commonest, _EMPTY_WORD, strict=True)
     steps = [
         CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="words", outputCol="counts"),
         ElementwiseProduct(scalingVec=list(rarity), inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=n_topics, seed=seed, maxIter=15, predictionCol="topic"),
+        KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed, predictionCol="topic"),
     ]
-    model = Pipeline(stages=steps).fit(documents)
+    model = Pipeline(stages=steps).fit(_with_empty_word(documents))
     with Versions(documents.sparkSession, model_dir).publish() as folder:
         model.save(f"{folder}/model")
 
@@ -44,6 +48,10 @@ def assign_topics(documents: DataFrame, model_dir: str) -> DataFrame:
     vocabulary, centres = np.array(model.stages[0].vocabulary), np.array(model.stages[-1].clusterCenters())
     others = (centres.sum(axis=0) - centres) / max(len(centres) - 1, 1)
     telling = np.argsort(others - centres, axis=1, kind="stable")[:, :WORDS_PER_TOPIC]
-    names = F.lit([" ".join(words) for words in vocabulary[telling]])
-    assigned = model.transform(documents).withColumn("topic_words", F.get(names, "topic"))
+    names = F.lit([" ".join(filter(None, words)) for words in vocabulary[telling]])
+    assigned = model.transform(_with_empty_word(documents)).withColumn("topic_words", F.get(names, "topic"))
     return assigned.select(*documents.drop("words").columns, "topic", "topic_words")
+
+
+def _with_empty_word(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("words", F.array_append("words", _EMPTY_WORD[0]))

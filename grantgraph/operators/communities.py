@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from grantgraph.operators.components import named_components
 from grantgraph.operators.lineage import store, store_measured
+from grantgraph.operators.loops import fixed_session, in_session
 from grantgraph.operators.skew import TASK_ROWS, skew_join
-from grantgraph.session import fixed_session, in_session
 
 _DOWNHILL_PERCENT = 50
 

@@ -1,37 +1,45 @@
-"""Node vectors by iterated random projection (FastRP; Chen et al. 2019).
-
-Every node starts with a random sign vector. Averaging over neighbours ``k`` times gives a low-dimensional
-image of where a walk of ``k`` steps ends, so nodes whose walks end in the same places get similar vectors.
-A step is one join and one aggregate, and nothing is sampled.
-"""
+"""Node vectors from factorizing the adjacency matrix by alternating least squares (Hu et al. 2008)."""
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import store
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.lineage import store, store_counted
+from grantgraph.operators.ranking import with_preceding_total
+from grantgraph.operators.skew import TASK_ROWS, skew_join
 
 DIMENSIONS = 32
+_BLOCK_EDGES = 10 * TASK_ROWS
 
 
-def node_vectors(arcs: DataFrame, dimensions: int = DIMENSIONS, steps: int = 3, seed: int = 0) -> DataFrame:
-    """Each ``node`` with an ``embedding`` of length one, so that a dot product is a cosine.
+def node_vectors(
+    edges: DataFrame, dimensions: int = DIMENSIONS, passes: int = 4, hub_degree: int = TASK_ROWS, seed: int = 0
+) -> DataFrame:
+    """Each ``node`` of the stored edges ``left, right`` with an ``embedding`` of length one.
 
-    ``arcs`` holds each edge as ``node, neighbour`` in both directions. A node keeps half of its own vector
-    at every step, which mixes walks of all lengths and puts both sides of a two-sided graph in one space.
+    The dot product is high for nodes that are linked, or linked to the same nodes. The solver holds all edges
+    of a node in one task, so a hub enters as several nodes, each with a part of its edges, and gets their mean.
     """
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    nodes = arcs.groupBy("node").agg(F.expr("count(*) AS degree")).withColumn("code", F.xxhash64("node", F.lit(seed)))
-    # Walks from everywhere end at hubs, so a hub's own signs count for less.
-    signs = (f"sign(xxhash64(code, {axis})) / sqrt(degree) AS {x}" for axis, x in enumerate(axes))
-    vectors = store(nodes).selectExpr("node", "degree", *signs)
-    for _ in range(steps):
-        received = skew_join(arcs, vectors.withColumnRenamed("node", "neighbour"), "neighbour")
-        kept = vectors.selectExpr("node", "degree", *(f"degree * {x}" for x in axes))
-        terms = received.selectExpr("node", "0L AS degree", *axes).union(kept)
-        sums = store(terms.groupBy("node").sum().toDF(*terms.columns))
-        vectors = sums.selectExpr("node", "degree", *(f"{x} * pow(2 * degree, -1) AS {x}" for x in axes))
-
-    length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1e-300) AS length"
-    unit = ", ".join(f"float({x} / length)" for x in axes)
-    return vectors.selectExpr("*", length).selectExpr("node", f"array({unit}) AS embedding")
+    degrees = edges.selectExpr("explode(array(`left`, `right`)) AS node").groupBy("node").count()
+    parts = degrees.selectExpr("node", f"ceil(count / {hub_degree}) AS parts")
+    nodes = store(with_preceding_total(parts, "first", F.col("parts"), ["node"]))
+
+    numbered, number = edges, F.expr("int(first + pmod(xxhash64(`left`, `right`), parts))")
+    for end, role in (("left", "user"), ("right", "item")):
+        numbered = skew_join(numbered, nodes.withColumnRenamed("node", end), end)
+        numbered = numbered.withColumn(role, number).drop("first", "parts")
+    ratings, n_edges = store_counted(numbered.selectExpr("user", "item", "1F AS rating"))
+    if n_edges == 0:
+        return nodes.selectExpr("node", "array(0F) AS embedding")
+
+    solver = ALS(rank=dimensions, maxIter=passes, implicitPrefs=True, alpha=10, regParam=0.05, seed=seed)
+    n_blocks = max(edges.sparkSession.sparkContext.defaultParallelism, n_edges // _BLOCK_EDGES)
+    model = solver.setNumBlocks(n_blocks).fit(ratings)
+
+    ids = nodes.selectExpr("node", "explode(sequence(int(first), int(first + parts - 1))) AS id")
+    factors = model.userFactors.union(model.itemFactors).join(ids, "id")
+    add = "(total, part) -> zip_with(total, part, (x, y) -> x + y)"
+    summed = F.expr(f"aggregate(collect_list(features), array_repeat(0D, {dimensions}), {add}) AS vector")
+    length = "greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)), 1e-300)"
+    unit = f"zip_with(vector, array_repeat({length}, {dimensions}), (x, length) -> float(x / length))"
+    return store(factors.groupBy("node").agg(summed)).selectExpr("node", f"{unit} AS embedding")

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import cached, store, store_measured
+from grantgraph.operators.loops import fixed_session, in_session
 from grantgraph.operators.skew import skew_join
-from grantgraph.session import fixed_session, in_session
 
 # The most applications of K between two stored states. Higher powers would lose digits to cancellation.
 _MAX_DEGREE = 16

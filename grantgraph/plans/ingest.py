@@ -64,6 +64,12 @@ def ingest_latest_snapshots(spark: SparkSession, data_dir: str, output_dir: str
     return reduce(DataFrame.union, shaped).toDF(*names)
 
 
+def exports_to_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all downloads as a new data folder, and count the files, rows and ids of its tables."""
+    files = Warehouse(spark, data_dir)["export_files"]
+    return quality.dataset_counts(loads.load_data_folder(files, output_dir or scratch_folder(spark, "tables")))
+
+
 def upsert_project_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the downloaded archives into a table that starts as the current projects, and show each row's fate."""
     data, table_dir = Warehouse(spark, data_dir), output_dir or scratch_folder(spark, "projects")
@@ -88,8 +94,7 @@ def ingest_search_responses(spark: SparkSession, data_dir: str, output_dir: str
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, rows and ids of each export table."""
-    data = Warehouse(spark, data_dir)
-    return quality.dataset_counts({name: data[name] for name in quality.VERSION_AND_ID})
+    return quality.dataset_counts(Warehouse(spark, data_dir))
 
 
 def project_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ null in the data never matches, and an unknown criterion is an error.
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from typing import Any
 
@@ -53,7 +54,7 @@ class RangeCriterion:
     """Inclusive bounds on a field, given as a pair or as a mapping with the names ``ends``. Either may be left out."""
 
     field: str
-    kind: str = "date"
+    parse: Callable[[str], Any] = date.fromisoformat
     ends: tuple[str, str] = ("from_date", "to_date")
 
     def __call__(self, bounds: Any) -> Column:
@@ -61,7 +62,7 @@ class RangeCriterion:
             _require_known(bounds, self.ends, "bound")
             bounds = [bounds.get(end) for end in self.ends]
         return _all(
-            compare(F.col(self.field), F.lit(bound).cast(self.kind))
+            compare(F.col(self.field), self.parse(bound) if isinstance(bound, str) else bound)
             for compare, bound in zip((operator.ge, operator.le), bounds, strict=True)
             if bound is not None
         )
@@ -114,7 +115,7 @@ PROJECT_FILTERS: dict[str, Callable[[Any], Column]] = {
     "project_end_date": RangeCriterion("project_end_date"),
     "award_notice_date": RangeCriterion("award_notice_date"),
     "date_added": RangeCriterion("date_added"),
-    "award_amount_range": RangeCriterion("award_amount", "bigint", ("min_amount", "max_amount")),
+    "award_amount_range": RangeCriterion("award_amount", int, ("min_amount", "max_amount")),
     # Flags
     "include_active_projects": _flag("is_active = false", filters_when=False),
     "exclude_subprojects": _flag("subproject_id IS NULL"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SCRATCH_SETTING = "grantgraph.scratch.dir"
+SCRATCH_SETTING = "grantgraph.scratch.dir"
 _MARKER = "_FINISHED"
 
 
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other job uses."""
-    root = spark.conf.get(_SCRATCH_SETTING, "") or f"{shared_folder(spark)}/grantgraph"
+    root = spark.conf.get(SCRATCH_SETTING, "") or f"{shared_folder(spark)}/grantgraph"
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -41,12 +41,12 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
     Results may read from scratch folders, so they must be written or collected inside the block.
     """
-    outer, folder = spark.conf.get(_SCRATCH_SETTING, ""), scratch_folder(spark, "run")
-    spark.conf.set(_SCRATCH_SETTING, folder)
+    outer, folder = spark.conf.get(SCRATCH_SETTING, ""), scratch_folder(spark, "run")
+    spark.conf.set(SCRATCH_SETTING, folder)
     try:
         yield
     finally:
-        spark.conf.set(_SCRATCH_SETTING, outer)
+        spark.conf.set(SCRATCH_SETTING, outer)
         path, file_system = _locate(spark, folder)
         file_system.delete(path, True)
 

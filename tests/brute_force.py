@@ -9,12 +9,14 @@ import zlib
 from collections import Counter, defaultdict, deque
 from datetime import date
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 
 from grantgraph.schemas import DATE, INT, TEXT
 from grantgraph.sources.downloads import KINDS
 from tests.compare import duckdb_over, sql_result
+from tests.odd_tables import write_folder
 
 
 def token_spans(text: str) -> list[tuple[int, int]]:
@@ -87,6 +89,20 @@ def export_records(data_dir: str, kind: str) -> list[dict]:
     return [record for file in files for record in file_records(file)]
 
 
+def tables_of_exports(data_dir: str, folder: Path) -> str:
+    """Write a data folder whose tables are what the export files hold, so that the SQL over tables applies."""
+    vocabulary, files = ("lexicon", "stopwords", "curie_prefixes"), export_lines(data_dir)
+    tables = {name: duckdb_over(data_dir).table(name).to_arrow_table().to_pylist() for name in vocabulary}
+    for name, kind in zip(("projects", "abstracts", "publinks", "patents", "trials"), KINDS, strict=True):
+        records = (record for file in files if file["kind"] == kind for record in file_records(file))
+        tables[name] = [
+            {"row_no": row_no, **{key: str(value) if isinstance(value, date) else value for key, value in row.items()}}
+            for row_no, row in enumerate(records)
+            if row.get("application_id", 0) is not None
+        ]
+    return write_folder(folder, **tables)
+
+
 def _typed(text: str | None, kind):
     if text in (None, "", "NA", "N/A", "NULL", "None"):
         return None

@@ -19,7 +19,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 

@@ -40,6 +40,11 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["small_dir", "large_dir"])
+def sample_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def download_dir(odd_dir, tmp_path_factory) -> str:
     """The awkward export files as real files."""

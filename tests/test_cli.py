@@ -4,6 +4,8 @@ import pytest
 
 from grantgraph.cli import main
 from grantgraph.sources.tables import read_published
+from tests.brute_force import tables_of_exports
+from tests.compare import assert_rows, sql_result
 
 
 @pytest.fixture
@@ -24,6 +26,7 @@ def test_the_three_stages_one_by_one(run, download_dir, odd_dir, tmp_path):
     staged, files, graph = (tmp_path / name for name in ("staged", "files", "graph"))
     assert "n_mentions" in run("annotate", "--input-dir", download_dir, "--output-dir", staged, "--data-dir", odd_dir)
     assert "patent_nodes" in run("build-graph", "--input-dir", staged, "--output-dir", files, "--data-dir", odd_dir)
+    assert run("show-import", "--input-dir", files).count(".tsv.gz") == len(list(files.glob("*/*/*.tsv.gz")))
     assert "|Patent|2|" in run("load-graph", "--input-dir", files, "--output-dir", graph)
     assert run("show-paths", "--input-dir", graph, "--limit", 3).count("|ResearchProject|") == 3
 
@@ -39,10 +42,22 @@ def test_a_job_publishes_its_result(spark, run, odd_dir, tmp_path):
     assert read_published(spark, f"{tmp_path}/result", "missing_export_files", "kind STRING").count() == 5
 
 
+def test_downloads_become_a_data_folder_that_jobs_can_read(spark, download_dir, odd_dir, tmp_path, capsys):
+    main(["load", "--input-dir", download_dir, "--output-dir", str(tmp_path / "out"), "--data-dir", odd_dir])
+    loaded, expected = capsys.readouterr().out.strip(), tables_of_exports(odd_dir, tmp_path / "expected")
+    for job in ("dataset_counts", "project_texts", "load_graph_nodes", "load_graph_edges", "patent_snapshot_changes"):
+        assert_rows(sql_result(loaded, job), sql_result(expected, job))
+
+
 def test_mistakes_end_with_a_message(run, odd_dir, tmp_path, capsys):
-    with pytest.raises(SystemExit):
-        run("find-publications", "--data-dir", odd_dir, "--criteria", '{"colours": ["teal"]}')
-    assert "Unknown criterion: colours" in capsys.readouterr().err
-    with pytest.raises(SystemExit):
-        run("show-paths", "--input-dir", tmp_path)
-    assert "No finished output" in capsys.readouterr().err
+    mistakes = {
+        "Unknown criterion: colours": ("find-publications", "--data-dir", odd_dir, "--criteria", '{"colours": [1]}'),
+        "invalid json_object": ("find-projects", "--data-dir", odd_dir, "--criteria", "[1]"),
+        "Unknown argument": ("run-job", "--job", "funding_rollup", "--data-dir", odd_dir, "--arguments", '{"a": 1}'),
+        "Path does not exist": ("catalog", "--input-dir", tmp_path / "nowhere"),
+        "No finished output": ("show-paths", "--input-dir", tmp_path),
+    }
+    for message, words in mistakes.items():
+        with pytest.raises(SystemExit):
+            run(*words)
+        assert message in capsys.readouterr().err

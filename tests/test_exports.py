@@ -1,36 +1,21 @@
 """Reading export files, and the stages that start from them."""
 
-from pathlib import Path
-
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from grantgraph import stages
 from grantgraph.ingest import loads
 from grantgraph.plans import annotation, graph, ingest, streams
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.schemas import PROJECT_COLUMNS
+from grantgraph.sources.decoding import decode_file
 from grantgraph.sources.downloads import KINDS, read_download_folder
 from grantgraph.sources.exports import validate_files
 from grantgraph.sources.folders import Versions
 from tests import brute_force, odd_tables
-from tests.compare import assert_rows, duckdb_over, rows_of, sql_result
-
-
-def tables_of_exports(data_dir: str, folder: Path) -> str:
-    """A data folder whose stored tables are what the export files hold, so that the graph's SQL applies."""
-    names = ("projects", "abstracts", "publinks", "patents", "trials")
-    tables = {}
-    for name, kind in zip(names, KINDS, strict=True):
-        records = (
-            row for row in brute_force.export_records(data_dir, kind) if row.get("application_id", 0) is not None
-        )
-        tables[name] = [
-            {"row_no": row_no, **{k: v.isoformat() if hasattr(v, "isoformat") else v for k, v in row.items()}}
-            for row_no, row in enumerate(records)
-        ]
-    for name in ("lexicon", "stopwords", "curie_prefixes"):
-        tables[name] = duckdb_over(data_dir).table(name).to_arrow_table().to_pylist()
-    return odd_tables.write_folder(folder, **tables)
+from tests.brute_force import tables_of_exports
+from tests.compare import assert_rows, rows_of, sql_result
 
 
 @pytest.mark.parametrize(
@@ -88,6 +73,22 @@ def test_unreadable_files_are_set_aside_with_a_reason(spark, odd_dir, tmp_path):
     ]
 
 
+@given(st.lists(st.tuples(st.integers(0, 120), st.integers(0, 255)), max_size=4), st.integers(0, 400))
+@settings(deadline=None, max_examples=500, database=None)
+def test_a_damaged_archive_gives_all_of_its_records_or_none(changes, length):
+    content = bytearray(odd_tables.zipped("PMID,X\n1,a\n2,b\n"))
+    # The damage is made up for the test.
+    for place, value in changes:
+        content[place] = value
+    records = [fields for _, _, fields in decode_file(bytes(content[:length]), True, ["pmid"])][1:]
+    assert records in ([], [["1"], ["2"]])
+
+
+def test_downloads_load_as_a_data_folder(spark, small_dir, tmp_path):
+    expected = sql_result(tables_of_exports(small_dir, tmp_path), "dataset_counts")
+    assert_rows(ingest.exports_to_tables(spark, small_dir), expected)
+
+
 def test_no_archive_gives_an_empty_typed_table(spark, empty_dir):
     table = ingest.ingest_project_archives(spark, empty_dir)
     assert table.isEmpty()

@@ -88,8 +88,9 @@ def test_all_labels_share_one_id_space(spark, tmp_path):
     assert not isinstance(loaded, model.DerivedGraph)
     assert dict(rows_of(loaded.labels()))["pubmed:11"] == "BioEntity"
     assert_matches_sql(model.degree_distribution(loaded), folder, "graph_degree_distribution")
-    expected = brute_force.pagerank(rows_of(sql_result(folder, "load_graph_edges"), "src", "dst"))
-    assert_rows(algorithms.node_pagerank(loaded).drop("label"), expected.items(), rel=1e-6)
+    edges = rows_of(sql_result(folder, "load_graph_edges"), "src", "dst")
+    assert_rows(algorithms.node_pagerank(loaded).drop("label"), brute_force.pagerank(edges).items(), rel=1e-6)
+    assert_rows(algorithms.hops_from(loaded, "pubmed:11").drop("label"), brute_force.shortest_paths(edges, "pubmed:11"))
 
 
 def test_a_record_of_an_unknown_application_gives_a_node_without_properties(spark, odd_dir):
@@ -143,16 +144,16 @@ def test_every_node_gets_an_embedding(spark, odd_dir):
     )
 
 
-def test_embeddings_predict_held_out_edges(spark, small_dir):
+def test_embeddings_predict_held_out_edges(spark, sample_dir):
     draw = random.Random(1)
-    links = [(f"p{key}", entity, "has") for key, entity in rows_of(sql_result(small_dir, "application_entities"))]
+    links = [(f"p{key}", entity, "has") for key, entity in rows_of(sql_result(sample_dir, "application_entities"))]
     held_out = draw.sample(links, 500)
     nodes = table(spark, "id, label", {(node, "Node") for link in links for node in link[:2]})
     learned = algorithms.node_embeddings(model.Graph(nodes, table(spark, "src, dst, type", set(links) - set(held_out))))
     vectors = dict(rows_of(learned, "id", "embedding"))
     true_pairs = [(True, np.dot(vectors[a], vectors[b])) for a, b, _ in held_out]
     mixed_up = [(False, np.dot(vectors[one[0]], vectors[other[1]])) for one, other in pairwise(held_out)]
-    assert brute_force.area_under_curve(true_pairs + mixed_up) > 0.7
+    assert brute_force.area_under_curve(true_pairs + mixed_up) > 0.85
 
 
 def test_research_components(spark, data_dir):

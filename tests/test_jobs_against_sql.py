@@ -1,4 +1,6 @@
-"""Every job with an exact result equals its plain SQL, on awkward tables and on realistic ones."""
+"""Every job with an exact result equals its plain SQL, on awkward, realistic and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +9,29 @@ from grantgraph.plans.sql import has_sql
 from tests.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", list(filter(has_sql, JOBS)))
-def test_job_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results of all selected cases. Small jobs mostly wait for planning, so several run at a time."""
+
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
+def test_job_equals_its_sql(request, results, name, folder):
+    assert_matches_sql(results[name, folder].result(), request.getfixturevalue(folder), name)
+
+
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in JOBS if not has_sql(name) and name != "exports_to_tables"])
+def test_job_without_sql_finds_nothing_in_empty_tables(results, name, folder):
+    assert results[name, folder].result().num_rows == 0

@@ -99,11 +99,11 @@ def test_suggestions_find_hidden_entities_more_often_than_the_commonest_do(spark
     assert sum(entity in suggested[key] for key, entity in hidden.items()) >= 1.2 * baseline
 
 
-def test_topics_follow_institutes_and_take_new_texts(spark, small_dir, tmp_path):
-    found = rows_of(learning.cluster_project_topics(spark, small_dir, str(tmp_path)))
-    assert len(found) == sql_result(small_dir, "project_nodes").num_rows
+def test_topics_follow_institutes_and_take_new_texts(spark, sample_dir, tmp_path):
+    found = rows_of(learning.cluster_project_topics(spark, sample_dir, str(tmp_path)))
+    assert len(found) == sql_result(sample_dir, "project_nodes").num_rows
     names = {(topic, words) for *_, topic, words in found}
-    stopwords = {word for (word,) in duckdb_over(small_dir).table("stopwords").fetchall()}
+    stopwords = {word for (word,) in duckdb_over(sample_dir).table("stopwords").fetchall()}
     assert len(names) == len(dict(names)) and set(dict(names)) <= set(range(20))
     assert all(len(set(words.split()) - stopwords) == 5 for _, words in names)
     assert max(Counter(row[2] for row in found).values()) <= len(found) / 2

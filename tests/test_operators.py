@@ -5,12 +5,14 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from grantgraph.operators.communities import find_communities
 from grantgraph.operators.components import connected_components, named_components
 from grantgraph.operators.coreness import core_numbers
+from grantgraph.operators.embeddings import node_vectors
 from grantgraph.operators.pagerank import pagerank
 from grantgraph.operators.pairs import frequent_pairs, triangle_counts
 from grantgraph.operators.ranking import top_rows, with_position, with_preceding_total
@@ -183,6 +185,13 @@ def test_shortest_paths_through_odd_cycles_and_a_tail(spark, broadcast_rows):
     assert_rows(shortest_paths(arcs, "91", broadcast_rows), brute_force.shortest_paths(edges, "91"))
 
 
+def test_a_split_hub_lies_among_its_own_neighbours(spark):
+    edges = [(f"p{n}", f"{kind}{n % 3}") for n in range(60) for kind in ("hub", "other")]
+    vectors = dict(rows_of(node_vectors(table(spark, "left, right", edges), dimensions=3, passes=10, hub_degree=8)))
+    nearest = [max(range(3), key=lambda hub: np.dot(vectors[f"p{n}"], vectors[f"hub{hub}"])) for n in range(60)]
+    assert nearest == [n % 3 for n in range(60)]
+
+
 def test_communities_of_a_ring_of_cliques(spark):
     cliques = [range(start, start + 6) for start in range(0, 36, 6)]
     edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]

@@ -57,6 +57,7 @@ def test_criteria(data, criteria, condition):
         {"colours": []},
         {"project_num_split": {"colour": "teal"}},
         {"date_added": {"since": "2020-01-01"}},
+        {"date_added": ["soon", None]},
         {"include": ["Colour"]},
         {"sort_field": "colour"},
         {"sort_order": "sideways"},
