@@ -1,7 +1,8 @@
 """Applications of different core projects that study nearly the same entities.
 
-Renewals repeat their texts, so equal entity sets are merged before they are compared, and applications
-come back in only at the end. ``sets`` are ``annotation.entities.entity_sets`` with ``core_project_num``.
+Renewals repeat their texts, so equal entity sets are merged into *profiles* before they are compared, and
+applications come back in only at the end. ``sets`` are ``annotation.entities.entity_sets`` with
+``core_project_num``.
 """
 
 from fractions import Fraction
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store
-from grantgraph.operators.ranking import top_rows
+from grantgraph.operators.ranking import Order, top_rows
 from grantgraph.operators.similarity import similar_sets
 from grantgraph.operators.skew import skew_join, tiled_join
 
 MIN_ENTITIES = 5
+# The similarities at which a search among many profiles looks first.
+_TIERS = (Fraction(4, 5), Fraction(3, 5))
 
 
 def similar_projects(
@@ -22,55 +25,73 @@ def similar_projects(
 ) -> DataFrame:
     """Every pair of applications of different core projects with a Jaccard similarity of at least ``threshold``.
 
-    Sets are paired with core projects before applications, so copies inside one project form no pairs.
+    Profiles are paired with core projects before applications, so copies inside one project form no pairs.
     """
-    applications, alike = _similar_profiles(sets, threshold, min_entities)
+    applications, profiles = _profiles(sets, min_entities)
+    alike = store(similar_sets(profiles, threshold).union(_with_itself(profiles)))
     holders = applications.select("profile", "core").distinct()
     one_side = skew_join(alike, holders.toDF("id_a", "core_a"), "id_a")
     both_sides = tiled_join(one_side, holders.toDF("id_b", "core_b"), "id_b")
     cores = both_sides.where("if(id_a = id_b, core_a < core_b, core_a != core_b)")
     halves = store(skew_join(cores, applications.toDF("x", "id_a", "core_a"), ["id_a", "core_a"]))
     return tiled_join(halves, applications.toDF("y", "id_b", "core_b"), ["id_b", "core_b"]).selectExpr(
-        "least(x, y) AS application_a", "greatest(x, y) AS application_b", "n_shared", "similarity"
+        "least(x, y) application_a", "greatest(x, y) application_b", "n_shared", "n_shared / n_either AS similarity"
     )
 
 
 def nearest_projects(
-    sets: DataFrame, k: int = 5, threshold: Fraction = Fraction(2, 5), min_entities: int = MIN_ENTITIES
+    sets: DataFrame,
+    k: int = 5,
+    threshold: Fraction = Fraction(2, 5),
+    min_entities: int = MIN_ENTITIES,
+    many_profiles: int = 200_000,
 ) -> DataFrame:
     """Each application's ``k`` most similar ones from other core projects, ties going to the smaller id.
 
-    Of the applications that share a set, only the first ``k`` of each core project and the first ``2k`` of
-    those can be anyone's neighbours, since a searcher rules out one core project. The same cut is made among
-    a set's candidates. So any number of copies costs the same, and the result is still exact.
+    Pairs above a low threshold grow with the square of the table. So among many profiles the search starts
+    at high similarities, and two profiles that both have enough neighbours are not compared again. The
+    denser the table, the fewer go on. The result is exact either way.
     """
-    applications, alike = _similar_profiles(sets, threshold, min_entities)
-
-    def contenders(rows: DataFrame, profile: str, order: list) -> DataFrame:
-        per_core = top_rows(rows, [profile, "neighbor_core"], order, k).drop("rank")
-        return top_rows(per_core, [profile], order, 2 * k).drop("rank")
-
-    directed = alike.selectExpr(
-        "inline(array_distinct(array(struct(id_a AS profile, id_b AS other), struct(id_b AS profile, id_a AS other))))",
-        "similarity",
-    )
-    offered = contenders(applications.toDF("neighbor_id", "other", "neighbor_core"), "other", ["neighbor_id"])
+    applications, profiles = _profiles(sets, min_entities)
+    offered = _contenders(applications.toDF("neighbor_id", "other", "neighbor_core"), "other", ["neighbor_id"], k)
     order = [F.desc("similarity"), "neighbor_id"]
-    shortlists = contenders(skew_join(directed, offered, "other"), "profile", order)
+    tiers = [tier for tier in _TIERS if tier > threshold] if profiles.count() > many_profiles else []
+
+    pairs = _with_itself(profiles)
+    for tier in [*tiers, threshold]:
+        pairs = store(pairs.union(similar_sets(profiles, tier)).distinct())
+        ends = "array_distinct(array(struct(id_a AS profile, id_b AS other), struct(id_b AS profile, id_a AS other)))"
+        directed = pairs.selectExpr(f"inline({ends})", "n_shared / n_either AS similarity")
+        shortlists = _contenders(skew_join(directed, offered, "other"), "profile", order, k)
+        # A full shortlist is final. Its profiles get one owner, and sets of one owner are not paired.
+        settled = shortlists.groupBy("profile").count().where(f"count = {2 * k}").toDF("id", "count")
+        profiles = profiles.join(settled, "id", "left").selectExpr("id", "items", "if(count > 0, '', owner) AS owner")
+
     candidates = skew_join(applications, shortlists, "profile").where("core != neighbor_core")
     return top_rows(candidates.select("application_id", "neighbor_id", "similarity"), ["application_id"], order, k)
 
 
-def _similar_profiles(sets: DataFrame, threshold: Fraction, min_entities: int) -> tuple[DataFrame, DataFrame]:
-    """The rows ``application_id, profile, core``, and the similar pairs of profiles, each also with itself.
+def _contenders(candidates: DataFrame, profile: str, order: Order, k: int) -> DataFrame:
+    """A profile's first ``k`` candidates of each core project, and the first ``2k`` of those.
+
+    A searcher rules out just its own core project, so no other candidate can be among anyone's first ``k``.
+    """
+    per_core = top_rows(candidates, [profile, "neighbor_core"], order, k).drop("rank")
+    return top_rows(per_core, [profile], order, 2 * k).drop("rank")
+
+
+def _profiles(sets: DataFrame, min_entities: int) -> tuple[DataFrame, DataFrame]:
+    """The rows ``application_id, profile, core``, and each profile's ``id, items, owner``.
 
-    A profile is a distinct entity set, named after its first application.
+    A profile is named after its first application, and has an owner if only one core project has it.
     """
-    eligible = store(sets.where(f"core_project_num IS NOT NULL AND size(entities) >= {min_entities}"))
-    sole_core = "if(min(core_project_num) = max(core_project_num), min(core_project_num), NULL) AS owner"
-    profiles = store(eligible.groupBy("entities").agg(F.expr("min(application_id) AS id"), F.expr(sole_core)))
-    applications = skew_join(eligible, profiles, "entities").select("application_id", "id", "core_project_num")
-    distinct = profiles.withColumnRenamed("entities", "items")
-    pairs = similar_sets(distinct, threshold).union(distinct.selectExpr("id", "id", "size(items)", "size(items)"))
-    alike = pairs.selectExpr("id_a", "id_b", "n_shared", "n_shared / n_either AS similarity")
-    return store(applications.toDF("application_id", "profile", "core")), store(alike)
+    eligible = sets.where(f"core_project_num IS NOT NULL AND size(entities) >= {min_entities}")
+    members = store(eligible.selectExpr("application_id", "entities AS items", "core_project_num AS core"))
+    owner = "if(min(core) = max(core), concat('core ', min(core)), NULL) AS owner"
+    profiles = store(members.groupBy("items").agg(F.expr("min(application_id) AS id"), F.expr(owner)))
+    applications = skew_join(members, profiles, "items").selectExpr("application_id", "id AS profile", "core")
+    return store(applications), profiles
+
+
+def _with_itself(profiles: DataFrame) -> DataFrame:
+    return profiles.selectExpr("id AS id_a", "id AS id_b", "size(items) AS n_shared", "size(items) AS n_either")

@@ -79,7 +79,10 @@ def ground_mentions(records: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def record_terms(annotations: DataFrame) -> DataFrame:
-    """Each record's distinct ``raw_curie`` values among the best matches, with the ``name`` at the last mention."""
+    """Each record's distinct ``raw_curie`` values among the best matches, with the ``name`` at the last mention.
+
+    A record without any gives one row of nulls, so the result also tells which records there are.
+    """
     terms = top_terms(all_mentions(F.col("title_annotations"), F.col("abstract_annotations")))
     placed = F.transform(
         terms,
@@ -105,4 +108,4 @@ def _last_of_each(records: DataFrame, placed_terms: Column) -> DataFrame:
     """Sort and thin out structs of identifier, place and name inside each row, so that nothing is shuffled."""
     last = "filter(terms, (term, i) -> NOT (term.raw_curie <=> get(terms, i + 1).raw_curie))"
     in_order = records.select(*RECORD_KEY, F.sort_array(placed_terms).alias("terms"))
-    return in_order.selectExpr(*RECORD_KEY, f"inline({last})").select(*RECORD_KEY, "raw_curie", "name")
+    return in_order.selectExpr(*RECORD_KEY, f"inline_outer({last})").select(*RECORD_KEY, "raw_curie", "name")

@@ -13,22 +13,23 @@ from grantgraph.graph.files import EDGE_FILES, PROJECT_PROPERTIES, RawGraph
 from grantgraph.operators.skew import skew_join, spread
 
 
-def project_nodes(projects: DataFrame, annotations: DataFrame | None = None) -> DataFrame:
-    """One node per application that has an annotation record, with null properties if it is unknown.
+def project_nodes(projects: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """One node per application of the annotation ``records``, with null properties if it is unknown.
 
-    Without ``annotations`` the nodes are the titled applications, which are the ones that get a record.
+    Without ``records`` the nodes are the titled applications, which are the ones that get a record.
     """
-    if annotations is None:
+    if records is None:
         annotated = projects.where("project_title IS NOT NULL")
     else:
-        annotated = annotations.select("application_id").distinct().join(projects, "application_id", "left")
+        annotated = records.select("application_id").distinct().join(projects, "application_id", "left")
     properties = annotated.withColumnsRenamed({"project_title": "title", "fy": "fiscal_year"})
     return _as_nodes(properties, PROJECT, "application_id").select("id", "label", *PROJECT_PROPERTIES.names)
 
 
 def entity_nodes(terms: DataFrame, prefixes: DataFrame) -> DataFrame:
     """One node per ``raw_curie`` of the record terms, named by the last record. Two spellings may share an id."""
-    named = terms.groupBy("raw_curie").agg(F.expr("max(struct(application_id, record_no, name)).name AS name"))
+    last_name = F.expr("max(struct(application_id, record_no, name)).name AS name")
+    named = terms.dropna(subset="raw_curie").groupBy("raw_curie").agg(last_name)
     normalized = normalize_curies(named, "raw_curie", prefixes)
     return normalized.selectExpr("raw_curie", "curie AS id", f"'{ENTITY}' AS label", "name")
 
@@ -55,7 +56,7 @@ def distinct_nodes(nodes: DataFrame) -> DataFrame:
 
 def term_edges(terms: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The record terms with the edge that each gives; ``dst`` is null for an unknown vocabulary."""
-    return normalize_curies(terms, "raw_curie", prefixes).select(
+    return normalize_curies(terms.dropna(subset="raw_curie"), "raw_curie", prefixes).select(
         *terms.columns,
         node_id(PROJECT, "application_id").alias("src"),
         F.expr("curie AS dst"),
@@ -102,7 +103,7 @@ def core_project_applications(projects: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class GraphSources:
-    """What a graph is built from. ``terms`` feeds several tables, so it should be cached or stored."""
+    """What a graph is built from. The ``record_terms`` feed three tables, so they should be cached or stored."""
 
     projects: DataFrame
     publinks: DataFrame
@@ -121,21 +122,21 @@ class GraphSources:
         """The raw edges from projects to entities."""
         return term_edges(self.terms, self.prefixes).select("src", "dst", "type")
 
-    def node_tables(self, annotations: DataFrame | None = None) -> RawGraph:
-        """The five node tables; see ``project_nodes`` for ``annotations``."""
+    def node_tables(self) -> RawGraph:
+        """The five node tables."""
         return {
             "bio_entity_nodes": entity_nodes(self.terms, self.prefixes).drop("raw_curie"),
-            "research_project_nodes": project_nodes(self.projects, annotations),
+            "research_project_nodes": project_nodes(self.projects, self.terms),
             "patent_nodes": patent_nodes(self.patents),
             "clinical_trial_nodes": trial_nodes(self.trials).withColumnRenamed("name", "study"),
             "publication_nodes": publication_nodes(self.publinks),
         }
 
 
-def build_graph(sources: GraphSources, annotations: DataFrame | None = None) -> RawGraph:
+def build_graph(sources: GraphSources) -> RawGraph:
     """The seven tables of the raw graph."""
     return {
-        **sources.node_tables(annotations),
+        **sources.node_tables(),
         "project_entity_edges": sources.entity_edges,
         "patent_trial_publink_project_edges": link_edges(sources.projects, sources.links),
     }

@@ -67,14 +67,15 @@ def write_graph(spark: SparkSession, graph: RawGraph, output_dir: str) -> None:
 
 
 def read_graph(spark: SparkSession, input_dir: str, names: Iterable[str] = tuple(GRAPH_FILES)) -> RawGraph:
-    """Read published graph files. An empty property is null, and nodes keep their order as ``load_order``."""
+    """Read published graph files. An empty property is null, and nodes with properties have a ``load_order``."""
     folder = Versions(spark, input_dir).current()
     plain_names = {header: name for name, header in IMPORT_HEADERS.items()}
     graph = {}
     for name in names:
         headed = record(**{IMPORT_HEADERS.get(field.name, field.name): field.dataType for field in GRAPH_FILES[name]})
         table = read_tsv(spark, f"{folder}/{name}", headed, keep_empty_text=False)
-        graph[name] = (with_line_order(table) if name in NODE_FILES else table).withColumnsRenamed(plain_names)
+        has_properties = name in NODE_FILES and len(headed) > 2
+        graph[name] = (with_line_order(table) if has_properties else table).withColumnsRenamed(plain_names)
     return graph
 
 

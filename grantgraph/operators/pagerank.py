@@ -100,21 +100,15 @@ class _Walk:
         for coefficient in reversed(higher):
             terms = self._step("from_right", _total(self._step("loaded", _total(terms), coefficient)))
         query = _total(f"{terms} UNION ALL SELECT node, value + {lowest!r}D * residual FROM state")
-        with cached(self.from_left.drop("extra").join(self._residuals(state), list(self.keys))) as loaded:
+        residuals = self._run(self._per_part("SELECT node, residual AS extra FROM state"), state=state)
+        with cached(self.from_left.drop("extra").join(residuals, list(self.keys))) as loaded:
             return store(self._run(query, state=state, loaded=loaded))
 
-    def _residuals(self, state: DataFrame) -> DataFrame:
-        return self._run(self._per_part("SELECT node, residual AS extra FROM state"), state=state)
-
     def _step(self, lists: str, values: str, extra: float = 0.0) -> str:
-        """What each node hands to each of its neighbours, not yet summed.
-
-        The factor of ``extra`` travels with the values, so that all steps share the generated code of the join.
-        """
+        """What each node hands to each of its neighbours, not yet summed, after adding a multiple of its ``extra``."""
         return f"""SELECT /*+ SHUFFLE_HASH(v) */ explode_outer(neighbours) AS node,
-                          {self.damping}D * share * (value + factor * extra) AS value
-                   FROM (SELECT *, if(isnull(node), 0, {extra!r}D) AS factor FROM ({self._per_part(values)})) v
-                   JOIN {lists} USING ({", ".join(self.keys)})"""
+                          {self.damping}D * share * (value + {extra!r}D * extra) AS value
+                   FROM ({self._per_part(values)}) v JOIN {lists} USING ({", ".join(self.keys)})"""
 
     def _per_part(self, values: str) -> str:
         if "part" not in self.keys:

@@ -26,8 +26,8 @@ def shortest_paths(arcs: DataFrame, source: str, broadcast_rows: int = BROADCAST
             return rows.join(F.broadcast(members), column, how)
         return skew_join(rows, members, column, how)
 
-    level, size = arcs.sparkSession.range(1).select(F.lit(source), F.lit(0), F.lit(None).cast("string")), 1
-    level = level.toDF("node", "hops", "via")
+    start = arcs.sparkSession.range(0, 1, 1, 1).select(F.lit(source), F.lit(0), F.lit(None).cast("string"))
+    level, size = store_counted(start.toDF("node", "hops", "via"))
     levels, recent, n_recent, hops = [level], level, size, 0
     while size:
         hops += 1

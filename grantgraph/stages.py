@@ -89,10 +89,8 @@ def read_staged(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
 def build_graph_files(spark: SparkSession, input_dir: str, output_dir: str, prefixes: DataFrame) -> None:
     """Turn the staged tables and annotation lines into the seven files of the raw graph."""
     staged = read_staged(spark, input_dir)
-    annotations = staged.pop("annotations")
-    with cached(record_terms(annotations)) as terms:
-        sources = GraphSources(**staged, terms=terms, prefixes=prefixes)
-        write_graph(spark, build_graph(sources, annotations), output_dir)
+    with cached(record_terms(staged.pop("annotations"))) as terms:
+        write_graph(spark, build_graph(GraphSources(**staged, terms=terms, prefixes=prefixes)), output_dir)
 
 
 def load_graph_files(spark: SparkSession, input_dir: str, output_dir: str) -> Graph:

@@ -63,7 +63,7 @@ def test_the_last_mention_names_a_term_and_mentions_without_matches_are_skipped(
     title = [mention(("MESH", "D1", "early"), ("HGNC", "2", "second best")), mention()]
     abstract = [mention(("Mesh", "D1", "late")), ("text", 5, 9, None), mention(("UP", "P1", "other"))]
     annotations = spark.createDataFrame([(1, 1, title, abstract), (2, 1, None, [])], ANNOTATION)
-    assert rows_of(record_terms(annotations)) == [(1, 1, "mesh:D1", "late"), (1, 1, "up:P1", "other")]
+    assert_rows(record_terms(annotations), [(1, 1, "mesh:D1", "late"), (1, 1, "up:P1", "other"), (2, 1, None, None)])
 
 
 def test_normalizing_identifiers(spark):

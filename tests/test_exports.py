@@ -1,5 +1,6 @@
 """Reading export files, and the stages that start from them."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from grantgraph.ingest import loads
 from grantgraph.plans import annotation, graph, ingest, streams
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.schemas import PROJECT_COLUMNS
-from grantgraph.sources.decoding import decode_file
+from grantgraph.sources.decoding import decode_batches, decode_file
 from grantgraph.sources.downloads import KINDS, read_download_folder
 from grantgraph.sources.exports import validate_files
 from grantgraph.sources.folders import Versions
@@ -84,6 +85,15 @@ def test_a_damaged_archive_gives_all_of_its_records_or_none(changes, length):
     assert records in ([], [["1"], ["2"]])
 
 
+def test_a_large_file_comes_in_several_batches():
+    content = odd_tables.zipped("PMID\n" + "".join(f"{n}\n\n" for n in range(1, 25_000)))
+    files = pa.record_batch({"file_path": ["a.zip"], "kind": ["publink"], "version": [1], "content": [content]})
+    batches = list(decode_batches([files], {"publink": ["absent", "pmid"]}))
+    assert len(batches) > 1
+    lines = rows_of(pa.Table.from_batches(batches), "line_no", "fields")
+    assert lines[1:] == [(n, ["", str(n)]) for n in range(1, 25_000)]
+
+
 def test_downloads_load_as_a_data_folder(spark, small_dir, tmp_path):
     expected = sql_result(tables_of_exports(small_dir, tmp_path), "dataset_counts")
     assert_rows(ingest.exports_to_tables(spark, small_dir), expected)
