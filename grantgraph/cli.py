@@ -14,17 +14,18 @@ from grantgraph import stages
 from grantgraph.graph.build import describe_graph
 from grantgraph.graph.files import import_arguments, read_graph
 from grantgraph.graph.model import Graph, paths
-from grantgraph.ingest.loads import load_data_folder
+from grantgraph.ingest import loads
 from grantgraph.plans import annotation, entities, graph, ingest, learning, portfolio, search, streams
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.search import extracts
 from grantgraph.search.paging import DEFAULT_PAGE_SIZE
 from grantgraph.search.projects import search_projects
 from grantgraph.search.publications import search_publications
-from grantgraph.session import get_session
+from grantgraph.session import LOCAL_SETTINGS, get_session
 from grantgraph.sources import downloads
 from grantgraph.sources.exports import validate_files
 from grantgraph.sources.folders import scratch_space
+from grantgraph.sources.responses import RESULT_SCHEMAS, read_response_folder
 from grantgraph.sources.tables import publish_tables
 from grantgraph.streaming.archives import ingest_incremental
 
@@ -50,6 +51,7 @@ _OPTIONS = {
     "data_dir": {"help": f"a folder of Parquet tables; the stages need only {', '.join(_VOCABULARY)}"},
     "job": {"choices": sorted(JOBS), "metavar": "JOB", "help": "see list-jobs"},
     "kind": {"choices": downloads.YEARLY_KINDS},
+    "endpoint": {"choices": list(RESULT_SCHEMAS)},
     "criteria": {"type": json_object, "help": 'a JSON object such as {"fiscal_years": [2024]}'},
     "arguments": {"type": json_object, "help": 'the job\'s own arguments, such as {"source": "mesh:D003920"}'},
     "include": {"nargs": "+", "metavar": "FIELD"},
@@ -79,7 +81,7 @@ def validate(spark: SparkSession, input_dir: str) -> DataFrame:
 def load(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str | None = None) -> str:
     """Load downloads as a data folder, with a copy of the vocabulary if one is given, and print its path."""
     vocabulary = {name: Warehouse(spark, data_dir)[name] for name in _VOCABULARY} if data_dir else {}
-    return load_data_folder(downloads.read_download_folder(spark, input_dir), output_dir, **vocabulary).path
+    return loads.load_data_folder(downloads.read_download_folder(spark, input_dir), output_dir, **vocabulary).path
 
 
 def load_new(spark: SparkSession, input_dir: str, output_dir: str, kind: str, force: bool = False) -> DataFrame:
@@ -87,6 +89,12 @@ def load_new(spark: SparkSession, input_dir: str, output_dir: str, kind: str, fo
     return ingest_incremental(spark, input_dir, kind, output_dir, force).groupBy("file_year").count()
 
 
+def load_responses(spark: SparkSession, input_dir: str, output_dir: str, endpoint: str) -> DataFrame:
+    """Flatten a folder of saved search responses into tables, and count the files that gave no results."""
+    tables = loads.load_responses(read_response_folder(spark, input_dir, endpoint), output_dir)
+    return tables["failed_calls"].groupBy("reason").count()
+
+
 def annotate(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str) -> DataFrame:
     """Stage 1: from a download folder to staged tables and annotation lines."""
     lines = stages.annotate_exports(spark, input_dir, output_dir, Warehouse(spark, data_dir).lexicon)
@@ -188,7 +196,7 @@ def run_job(
 
 
 COMMANDS: tuple[Callable[..., DataFrame | str], ...] = (
-    *(catalog, missing, validate, load, load_new),
+    *(catalog, missing, validate, load, load_new, load_responses),
     *(annotate, build_graph, load_graph, run_all, show_import, show_paths),
     *(find_projects, find_publications, extract_projects, extract_publications, run_job),
 )
@@ -198,6 +206,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     parser = argparse.ArgumentParser(prog="grantgraph", description="Research-grant exports as a property graph.")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows of the result to print")
+    parser.add_argument("--local", action="store_true", help="run on this machine, with settings for small data")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     subparsers.add_parser("list-jobs", help="Describe the ready-made jobs.").set_defaults(command=None)
     for command in COMMANDS:
@@ -209,11 +218,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             subparser.add_argument(flag, required=required, default=argparse.SUPPRESS, **_OPTIONS[parameter.name])
 
     options = vars(parser.parse_args(argv))
-    command, n_rows = options.pop("command"), options.pop("show")
+    command, n_rows, is_local = options.pop("command"), options.pop("show"), options.pop("local")
     if command is None:
         print("\n".join(f"{name:33}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
-    spark = SparkSession.getActiveSession() or get_session()
+    spark = get_session("local[*]", LOCAL_SETTINGS) if is_local else get_session()
     try:
         with scratch_space(spark):
             result = command(spark, **options)

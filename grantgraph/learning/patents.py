@@ -1,4 +1,4 @@
-"""How likely a core project is to lead to a patent, judged by its first award alone."""
+"""How likely a core project is to lead to a patent, going by its first award alone."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher

@@ -19,11 +19,12 @@ from grantgraph.operators.skew import TASK_ROWS, skew_join
 _DOWNHILL_PERCENT = 50
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """For distinct edges ``a, b, weight``: each ``node``, its ``strength``, its ``community`` and that one's ``size``.
 
     A community is connected by its own edges and named after its smallest node. The search ends when it
-    adds less modularity than ``min_gain``. The modularity is never negative.
+    raises the modularity by no more than the share ``min_gain``; in a dense graph the first moves promise
+    very little in absolute terms. The modularity is never negative.
     """
     spark = edges.sparkSession
     edges, measured = store_measured(edges, total="2 * sum(weight)", n_arcs="2 * count(*)")
@@ -37,7 +38,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
         moved, reached = _move_nodes(graph, measured["total"], min_gain)
         members = store(_relabel(members, moved, "community"))
         gain, quality = reached - quality, reached
-        if gain < min_gain:
+        if gain <= min_gain * abs(quality):
             break
         merged = _relabel(_relabel(graph, moved, "node"), moved, "neighbour")
         graph = store(merged.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")))
@@ -59,7 +60,8 @@ def _move_nodes(arcs: DataFrame, total: float, min_gain: float) -> tuple[DataFra
         gain = measured["quality"] - best_quality
         if gain > 0:
             best, best_quality = choices, measured["quality"]
-        if min(gain, measured["hope"]) < min_gain:
+        # The first moves are always tried: they pick up the nodes that the level before left stranded.
+        if min(gain, measured["hope"]) <= (min_gain * abs(best_quality) if sweep else 0):
             return best.select("node", "community"), best_quality
         by_chance = f"{sweep} > 0 AND pmod(xxhash64(node, {sweep}), 100) < {_DOWNHILL_PERCENT}"
         moves = f"(choice.mass, choice.target) > (home.mass, home.target) OR {by_chance}"
@@ -67,7 +69,7 @@ def _move_nodes(arcs: DataFrame, total: float, min_gain: float) -> tuple[DataFra
 
 
 def _choices(arcs: DataFrame, state: DataFrame, total: float) -> DataFrame:
-    """Each node's part of the present modularity, its best ``target`` community, and the ``gain`` of moving there."""
+    """Each node's part of the modularity, its ``home`` community, its best ``choice``, and the ``gain`` of moving."""
     sizes = state.groupBy("community").agg(F.expr("sum(strength) AS mass"))
     placed = skew_join(state, sizes, "community").selectExpr("node AS neighbour", "community AS target", "mass")
     # A weightless loop makes every node consider the community that it is in.

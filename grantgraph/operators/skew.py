@@ -35,7 +35,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_pairs: int = TASK_ROWS) -> DataFrame:
     """A many-to-many inner join that bounds the pairs which any one task has to form for a key.
 
-    Adaptive execution judges skew by input size, and so misses a key with a few thousand rows on each side.
+    Adaptive execution measures skew by input size, and so misses a key with a few thousand rows on each side.
     Here such a key's rows are hashed into a grid of tiles, and every tile is joined on its own.
     """
     keys = _as_list(on)

@@ -17,7 +17,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# A gzip part is read by one task, so parts are kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 2_000_000}
 # The reader turns an unquoted empty field into this marker and the marker into null, so "" stays text.
 _NO_VALUE = uuid.uuid4().hex
 
@@ -29,7 +30,7 @@ def write_tsv(df: DataFrame, path: str) -> None:
     """
     if "load_order" in df.columns:
         df = df.orderBy("load_order").drop("load_order")
-    df.write.options(**_DIALECT, **_FAST_GZIP, sep="\t", extension="tsv").csv(path)
+    df.write.options(**_DIALECT, **_GZIP, sep="\t", extension="tsv").csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = True) -> DataFrame:

@@ -16,7 +16,7 @@ from grantgraph.plans.sql import sql_for
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.schemas import ANNOTATION
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
+from tests.compare import assert_matches_sql, assert_rows, duckdb_over
 
 FIELDS = ["text", "start", "end", "surface_key"]
 WORDS = ["a", "B", "ab", "É", "β²", "𝛼", "İ", "ΟΣ", "試"]

@@ -71,12 +71,12 @@ def test_context_picks_the_curated_sense_more_often_than_weight_alone(spark, lar
     assert database.sql("SELECT min(score) >= 0 AND max(score) <= 1 FROM found").fetchall() == [(True,)]
 
     first = first_candidates(large_dir)
-    judged = database.sql(
+    labelled = database.sql(
         """SELECT surface, (l.db, l.id), (f.db, f.id) FROM sense_labels l JOIN found f USING (application_id)
            WHERE match_rank = 1 AND lower(mention_text) = lower(surface)"""
     ).fetchall()
-    by_weight = mean(true == first[key_of(surface)] for surface, true, _ in judged)
-    assert mean(true == guess for _, true, guess in judged) >= by_weight + 0.15
+    by_weight = mean(true == first[key_of(surface)] for surface, true, _ in labelled)
+    assert mean(true == guess for _, true, guess in labelled) >= by_weight + 0.15
 
 
 def test_suggestions_find_hidden_entities_more_often_than_the_commonest_do(spark, small_dir):

@@ -200,6 +200,12 @@ def test_communities_of_a_ring_of_cliques(spark):
     assert rows_of(found, "node", "community", "size") == [(node, node - node % 6, 6) for node in range(36)]
 
 
+def test_communities_so_dense_that_no_single_move_gains_much(spark):
+    edges = [(a, b, 1) for start in (0, 300) for a, b in combinations(range(start, start + 300), 2)] + [(0, 300, 1)]
+    found = find_communities(table(spark, "a, b, weight", edges))
+    assert set(rows_of(found, "community", "size")) == {(0, 300), (300, 300)}
+
+
 @pytest.mark.parametrize("pairs", [[(0, 1)], [(0, n) for n in range(1, 9)], list(combinations(range(7), 2))])
 def test_modularity_is_not_negative_where_there_is_no_structure(spark, pairs):
     edges = [(a, b, 5) for a, b in pairs]
