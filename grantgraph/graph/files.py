@@ -6,6 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantgraph.functions.parsing import parse_as
 from grantgraph.schemas import INT, LONG, TEXT, record, texts
 from grantgraph.session import run_together
 from grantgraph.sources.folders import Versions
@@ -67,15 +68,22 @@ def write_graph(spark: SparkSession, graph: RawGraph, output_dir: str) -> None:
 
 
 def read_graph(spark: SparkSession, input_dir: str, names: Iterable[str] = tuple(GRAPH_FILES)) -> RawGraph:
-    """Read published graph files. An empty property is null, and nodes with properties have a ``load_order``."""
-    folder = Versions(spark, input_dir).current()
+    """Read published graph files, or a plain folder with a file ``<name>.tsv.gz`` for each table.
+
+    An empty property is null, and nodes with properties get a ``load_order``.
+    """
+    folder = Versions(spark, input_dir).latest()
     plain_names = {header: name for name, header in IMPORT_HEADERS.items()}
     graph = {}
     for name in names:
-        headed = record(**{IMPORT_HEADERS.get(field.name, field.name): field.dataType for field in GRAPH_FILES[name]})
-        table = read_tsv(spark, f"{folder}/{name}", headed, keep_empty_text=False)
-        has_properties = name in NODE_FILES and len(headed) > 2
-        graph[name] = (with_line_order(table) if has_properties else table).withColumnsRenamed(plain_names)
+        path, columns = f"{folder}/{name}" if folder else f"{input_dir}/{name}.tsv.gz", GRAPH_FILES[name]
+        headers = texts(*(IMPORT_HEADERS.get(column, column) for column in columns.names))
+        table = read_tsv(spark, path, headers, keep_empty_text=False)
+        if name in NODE_FILES and len(columns) > 2:
+            table = with_line_order(table)
+        # Other tools write whole numbers as 2020.0, which Spark's reader refuses.
+        numbers = {f.name: parse_as(table[f.name], f.dataType) for f in columns if f.dataType != TEXT}
+        graph[name] = table.withColumns(numbers).withColumnsRenamed(plain_names)
     return graph
 
 

@@ -2,11 +2,12 @@
 
 A node's degree is a first upper bound on its core number. Nodes are cut into blocks of bounded size. Each
 block is peeled in one task, with its outside neighbours lasting as long as their current bounds say, and
-that gives lower bounds than before. When no bound moves, the bounds are the core numbers. Blocks follow
-connected components, so a chain unravels in one pass and not in one pass per link.
-"""
+that gives tighter bounds. When no bound moves, the bounds are the core numbers.
 
-from math import ceil
+A chain inside one block unravels in one pass, and not in one pass per link. So blocks follow connected
+components. If bounds keep falling in a component that had to be cut, the blocks are drawn again along the
+stretches of equal bounds, since those are what a fall runs through.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -15,40 +16,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.components import connected_components
-from grantgraph.operators.lineage import store, store_counted, store_measured
+from grantgraph.operators.lineage import store_counted, store_measured
 from grantgraph.operators.ranking import with_preceding_total
 from grantgraph.operators.skew import TASK_ROWS, skew_join
 from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_PASSES_PER_LAYOUT = 4
+
 
 def core_numbers(edges: DataFrame, block_arcs: int = TASK_ROWS) -> DataFrame:
     """For distinct undirected edges between integers ``a, b``: each ``node``, its ``degree`` and its ``core``."""
     edges, n_edges = store_counted(edges)
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    degrees = arcs.groupBy("node").agg(F.expr("count(*) AS degree")).join(connected_components(edges), "node")
+    degrees = arcs.groupBy("node").agg(F.expr("count(*) AS degree"))
+    n_blocks = max(edges.sparkSession.sparkContext.defaultParallelism, 2 * n_edges // block_arcs)
+
+    ties, bounds, total = edges, degrees.selectExpr("node", "int(degree) AS core"), None
+    while True:
+        placed = _in_blocks(arcs, degrees, ties, block_arcs, n_blocks)
+        placed, layout = store_measured(placed, is_cut="any(block != other)")
+        for _ in range(_PASSES_PER_LAYOUT):
+            bounds, measured = store_measured(_tightened(placed, bounds), total="sum(core)")
+            if not layout["is_cut"] or measured["total"] == total:
+                return degrees.join(bounds, "node")
+            total = measured["total"]
+        ends = skew_join(skew_join(edges, bounds.toDF("a", "of_a"), "a"), bounds.toDF("b", "of_b"), "b")
+        ties = ends.where("of_a = of_b")
+
+
+def _in_blocks(arcs: DataFrame, degrees: DataFrame, ties: DataFrame, block_arcs: int, n_blocks: int) -> DataFrame:
+    """The arcs with the ``block`` of their node and the ``other`` of their neighbour. Tied nodes stay together."""
+    tied = degrees.join(connected_components(ties), "node", "left")
+    nodes = tied.withColumn("component", F.coalesce("component", "node"))
     # A hub counts as one full block: no more of its arcs than that can end inside its own block.
-    placed = with_preceding_total(degrees, "before", F.least("degree", F.lit(block_arcs)), ["node"], ["component"])
-    n_bins = max(edges.sparkSession.sparkContext.defaultParallelism, ceil(2 * n_edges / block_arcs))
-    block = f"pmod(xxhash64(component, before DIV {block_arcs}), {n_bins}) AS block"
-    nodes = store(placed.selectExpr("node", "degree", block))
+    counted = with_preceding_total(nodes, "before", F.least("degree", F.lit(block_arcs)), ["node"], ["component"])
+    blocks = counted.selectExpr("node", f"pmod(xxhash64(component, before DIV {block_arcs}), {n_blocks}) AS block")
+    return skew_join(skew_join(arcs, blocks, "node"), blocks.toDF("neighbour", "other"), "neighbour")
 
-    blocks = nodes.select("node", "block")
-    located = skew_join(skew_join(arcs, blocks, "node"), blocks.toDF("neighbour", "other"), "neighbour")
-    arcs, layout = store_measured(located, is_cut="any(block != other)")
-    inner, outer = arcs.where("block = other").drop("other"), arcs.where("block != other")
 
-    bounds, total = nodes.selectExpr("node", "int(degree) AS core"), None
-    while True:
-        # Outside neighbours arrive as a count per bound, which stays small even for a hub.
-        outside = skew_join(outer, bounds.toDF("neighbour", "bound"), "neighbour").groupBy("block", "node", "bound")
-        rows = inner.unionByName(outside.count(), allowMissingColumns=True)
-        peeled = rows.groupBy("block").applyInArrow(_peel, "node BIGINT, core INT")
-        bounds, measured = store_measured(peeled, total="sum(core)")
-        if not layout["is_cut"] or measured["total"] == total:
-            return nodes.select("node", "degree").join(bounds, "node")
-        total = measured["total"]
+def _tightened(arcs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Peel every block. Outside neighbours arrive as a count per bound, which stays small even for a hub."""
+    leaving = skew_join(arcs.where("block != other"), bounds.toDF("neighbour", "bound"), "neighbour")
+    outside = leaving.groupBy("block", "node", "bound").count()
+    rows = arcs.where("block = other").drop("other").unionByName(outside, allowMissingColumns=True)
+    return rows.groupBy("block").applyInArrow(_peel, "node BIGINT, core INT")
 
 
 def _peel(block: pa.Table) -> pa.Table:

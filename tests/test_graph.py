@@ -1,5 +1,6 @@
 """A graph worked out by hand, the graph algorithms against brute force, and the tables that are kept up to date."""
 
+import gzip
 import random
 from collections import Counter
 from itertools import pairwise
@@ -9,6 +10,7 @@ import pytest
 
 from grantgraph import stages
 from grantgraph.graph import algorithms, build, model
+from grantgraph.graph.files import GRAPH_FILES, IMPORT_HEADERS
 from grantgraph.graph.refresh import PublicationEdges
 from grantgraph.ingest import history
 from grantgraph.plans import entities, graph, portfolio
@@ -80,6 +82,20 @@ def test_a_graph_worked_out_by_hand(spark, tmp_path):
     ]
 
 
+def test_importing_single_files_that_another_tool_wrote(spark, tmp_path):
+    lines = {
+        "research_project_nodes": 'p:1\tResearchProject\t\t\t\t"Two\nlines"\t2020.0' + "\t" * 8 + "\n",
+        "patent_nodes": "x:1\tPatent\t\nx:1\tPatent\tSecond\n",
+        "project_entity_edges": "p:1\tx:1\thas\np:1\tx:2\thas\n",
+    }
+    for name, columns in GRAPH_FILES.items():
+        header = "\t".join(IMPORT_HEADERS.get(column, column) for column in columns.names)
+        (tmp_path / f"{name}.tsv.gz").write_bytes(gzip.compress(f"{header}\n{lines.get(name, '')}".encode()))
+    loaded = stages.load_graph_files(spark, str(tmp_path), f"{tmp_path}/graph")
+    assert rows_of(loaded.nodes, "id", "name", "fiscal_year") == [("p:1", "Two\nlines", 2020), ("x:1", None, None)]
+    assert rows_of(loaded.edges) == [("p:1", "x:1", "has", 1)]
+
+
 def test_all_labels_share_one_id_space(spark, tmp_path):
     lexicon = [("widget", "PMID", "11", "A paper", 1.0), ("ring", "GRANT", "3", "A grant", 1.0)]
     prefixes = [("pmid", "pubmed", None), ("grant", "nihreporter.project", None)]

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grantgraph.operators import coreness
 from grantgraph.operators.communities import find_communities
 from grantgraph.operators.components import connected_components, named_components
 from grantgraph.operators.coreness import core_numbers
@@ -169,6 +171,16 @@ def test_core_numbers_with_hubs_cliques_and_chains(spark, block_arcs):
     assert_rows(core_numbers(table(spark, "a, b", edges), block_arcs), expected)
 
 
+def test_a_chain_scattered_over_the_blocks_of_a_large_component_takes_few_passes(spark, monkeypatch):
+    nodes = random.Random(8).sample(range(10_000), 500)
+    edges = [*combinations(nodes[:100], 2), *pairwise(nodes[99:])]
+    passes = Mock(wraps=coreness._tightened)
+    monkeypatch.setattr(coreness, "_tightened", passes)
+    found = core_numbers(table(spark, "a, b", edges), block_arcs=1000)
+    assert_rows(found.drop("degree"), brute_force.core_numbers(edges).items())
+    assert passes.call_count <= 8
+
+
 @pytest.mark.parametrize(("source", "hub_degree"), [(None, 4), ("left 3", 1000)])
 def test_pagerank_over_merged_twins(spark, source, hub_degree):
     edges = [(f"left {a % 25}", f"right {b}") for a, b in random_edges(8, 120, 200)] + [("left far", "right far")]
