@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantgraph.functions.parsing import parse_as
 from grantgraph.schemas import INT, LONG, TEXT, record, texts
 from grantgraph.session import run_together
-from grantgraph.sources.folders import Versions
+from grantgraph.sources.folders import Versions, input_files
 from grantgraph.sources.text_files import read_tsv, with_line_order, write_tsv
 
 # Tables by file name. Ids may repeat or be null, and edges may be parallel or dangle.
@@ -94,7 +94,7 @@ def import_arguments(spark: SparkSession, input_dir: str) -> list[str]:
     """
     arguments = list(IMPORT_OPTIONS)
     for name, table in read_graph(spark, input_dir).items():
-        parts = sorted(table.inputFiles(), key=lambda uri: (len(uri), uri))
+        parts = sorted(input_files(table), key=lambda uri: (len(uri), uri))
         role = "nodes" if name in NODE_FILES else "relationships"
         arguments += [f"--{role}={unquote(uri.removeprefix('file://'))}" for uri in parts]
     return arguments

@@ -13,6 +13,8 @@ Order = Sequence[Column | str]
 _GROUP_LIMIT = 1000
 # Up to this many rows of a whole table are picked with one bounded heap per task.
 _TABLE_LIMIT = 20_000
+# One task merges those heaps, so there are only as many as hold this number of rows together.
+_MERGED_ROWS = 10_000_000
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -24,7 +26,7 @@ def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFr
     if n > (_GROUP_LIMIT if keys else _TABLE_LIMIT):
         ranked = with_position(df, order, keys, "rank").withColumn("rank", F.expr("rank + 1"))
     else:
-        rows = df if keys else df.orderBy(*order).limit(n)
+        rows = df if keys else df.coalesce(_MERGED_ROWS // max(n, 1)).orderBy(*order).limit(n)
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(f"rank <= {n}")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store_counted
+from grantgraph.sources.folders import input_files
 
 # The most rows of one group, or pairs of one join key, that are left to a single task.
 TASK_ROWS = 1_000_000
@@ -72,7 +73,7 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     Input that comes from at least as many files as there are cores is left where it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and len(df.inputFiles()) >= cores:
+    if not df.isStreaming and len(input_files(df)) >= cores:
         return df
     # Hashed, because Spark drops a repartition by keys that an earlier, coalesced shuffle already used.
     return df.repartition(cores, F.xxhash64(*keys)) if keys else df.repartition(cores)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantgraph import schemas
+from grantgraph.sources.folders import input_files
 from grantgraph.sources.tables import FOREVER
 
 FIRST_EXPORT_YEAR = 1985
@@ -75,7 +76,7 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     files = scan.selectExpr(_DECODED.format("_metadata.file_path"), "modificationTime AS modified_at", "content")
     # A scan passes over files of no bytes, which a failed download leaves behind. Only its listing has them.
-    uris = pa.array([uri.replace(":///", ":/", 1) for uri in scan.inputFiles()], pa.string())
+    uris = pa.array([uri.replace(":///", ":/", 1) for uri in input_files(scan)], pa.string())
     listed = spark.createDataFrame(pa.table({"uri": uris})).selectExpr(_DECODED.format("uri"), "X'' AS content")
     return files.unionByName(listed.join(files, "file_path", "left_anti"), allowMissingColumns=True)
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SCRATCH_SETTING = "grantgraph.scratch.dir"
@@ -51,6 +51,11 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """The URIs of the files that ``df`` reads, in one call to the JVM; ``df.inputFiles()`` makes one per file."""
+    return df.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", df._jdf.inputFiles()).splitlines()
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered versions of one output, each in a folder of its own below ``root``."""
