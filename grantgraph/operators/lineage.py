@@ -4,12 +4,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.sources.folders import scratch_folder
 from grantgraph.sources.tables import write_table
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def store(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, and cut its lineage with a Parquet table in the shared folder.
@@ -32,6 +34,20 @@ def store_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step in a block as soon as the step is stored.
+
+    A chain of steps then needs the disk of its largest step, and not that of all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block. Lost partitions are computed again."""

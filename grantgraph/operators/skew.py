@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import store_counted
-from grantgraph.sources.folders import input_files
+from grantgraph.operators.lineage import store_counted, store_measured
 
 # The most rows of one group, or pairs of one join key, that are left to a single task.
 TASK_ROWS = 1_000_000
@@ -16,6 +15,8 @@ BROADCAST_ROWS = 2_000_000
 
 Keys = str | Sequence[str]
 
+_SCANS = ("LogicalRelation", "DataSourceV2Relation", "HiveTableRelation", "LogicalRDD", "Range")
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -33,6 +34,20 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     return left.selectExpr(*routed).join(right.selectExpr(*routed), [*keys, "_route"], how).drop("_route")
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Join wide ``rows`` to a slim ``table`` that is often small, but may be of any size.
+
+    The table is stored and measured. Within the broadcast limits the rows stay where they are read; beyond
+    them, both sides are shuffled and hot keys are split.
+    """
+    table, size = store_measured(table, n_rows="count(*)", n_bytes="sum(octet_length(to_json(struct(*))))")
+    if size["n_rows"] <= broadcast_rows and (size["n_bytes"] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), _as_list(on), how)
+    return skew_join(rows, table, on, how)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_pairs: int = TASK_ROWS) -> DataFrame:
     """A many-to-many inner join that bounds the pairs which any one task has to form for a key.
 
@@ -70,14 +85,32 @@ def has_hot_group(df: DataFrame, keys: Keys, limit: int = TASK_ROWS) -> bool:
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core a share of ``df`` before costly per-row work, by keys that are (nearly) unique.
 
-    Input that comes from at least as many files as there are cores is left where it is.
+    Input that has a partition for every core is left where it is, and so is a stream, whose size is unknown.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and len(input_files(df)) >= cores:
+    if df.isStreaming or input_partitions(df) >= cores:
         return df
     # Hashed, because Spark drops a repartition by keys that an earlier, coalesced shuffle already used.
     return df.repartition(cores, F.xxhash64(*keys)) if keys else df.repartition(cores)
 
 
+def input_partitions(df: DataFrame) -> int:
+    """How many partitions the scans and explicit repartitions below ``df`` have together. This runs no job."""
+    session = df.sparkSession._jsparkSession
+    frames = df.sparkSession._jvm.org.apache.spark.sql.classic.Dataset
+    total, pending = 0, [df._jdf.queryExecution().analyzed()]
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        if name in _SCANS:
+            total += frames.ofRows(session, node).queryExecution().toRdd().getNumPartitions()
+        elif name.startswith("Repartition"):
+            total += node.numPartitions()
+        else:
+            children = node.children()
+            pending += (children.apply(i) for i in range(children.size()))
+    return total
+
+
 def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
