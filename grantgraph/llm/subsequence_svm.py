@@ -31,6 +31,8 @@ GAPPED = tuple((0, *rest) for n in SUBSEQUENCE_LENGTHS for rest in combinations(
 _OPEN, _CLOSE = 2, 3
 # An odd multiplier for each place in a subsequence: the 32-bit primes of xxHash.
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
+# Keeps the few subsequences of a short string from weighing more than those of a six-letter one.
+_LEAST_NORM = 5.0
 _BATCH = 4096
 _NEWTON_STEPS = 50
 
@@ -54,7 +56,7 @@ class SubsequenceSvm:
 
 
 def fit_svm(
-    strings: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array, ridge: float = 0.02
+    strings: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array, ridge: float = 0.3
 ) -> SubsequenceSvm:
     """Minimize the squared hinge loss, weighted by ``costs``, of strings whose ``signs`` are 1 or -1."""
     spectrum, directions = np.linalg.eigh(kernel(landmarks, landmarks))
@@ -108,7 +110,7 @@ def sparse_features(strings: pa.Array, shapes: tuple[tuple[int, ...], ...] = GAP
 def _subsequences(strings: pa.Array, shapes: tuple[tuple[int, ...], ...]) -> Iterator[tuple[np.ndarray, ...]]:
     """Batches of equally long strings: their numbers, a column of features for each, and the value of each row.
 
-    Values are scaled so that a string in which no subsequence repeats has similarity 1 with itself.
+    Values are scaled so that a string in which no subsequence repeats has similarity 1 with itself, or less if short.
     """
     lengths = pc.utf8_length(strings).to_numpy()
     starts = offsets_of(lengths)
@@ -119,7 +121,7 @@ def _subsequences(strings: pa.Array, shapes: tuple[tuple[int, ...], ...]) -> Ite
             continue
         n_starts = [length + 2 - shape[-1] for shape in fitting]
         values = np.repeat([GAP_DECAY ** (shape[-1] + 1 - len(shape)) for shape in fitting], n_starts)
-        values = (values / np.linalg.norm(values)).astype(np.float32)
+        values = (values / max(np.linalg.norm(values), _LEAST_NORM)).astype(np.float32)
         of_length = np.flatnonzero(lengths == length)
         for rows in np.split(of_length, range(_BATCH, len(of_length), _BATCH)):
             marked = np.empty((length + 2, len(rows)), np.uint32)

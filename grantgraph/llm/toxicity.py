@@ -31,7 +31,13 @@ _BLAME = 0.6
 _CONTIGUOUS = ((0, 1, 2, 3), (0, 1, 2, 3, 4))
 # Each pass of training adds this many words of the clean sentences that look worst.
 _NEW_CLEAN_WORDS = 600
-_MAX_PASSES = 8
+_MAX_PASSES = 6
+# A false alarm on one word marks every text that has it, so it costs more than a miss. Every insult is also shown
+# in a few disguises, which cost less.
+_CLEAN_COST, _DISGUISES, _DISGUISE_COST = 10, 3, 0.07
+# A long text has more chances to hold a look-alike, so its worst word must be this far inside the margin. Half of
+# that is asked of a text with this many words.
+_LONG_TEXT_ALLOWANCE, _HALFWAY_WORDS = 0.5, 100
 _SLICE_BYTES = 6 * 1024 * 1024
 
 
@@ -71,7 +77,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_texts: int = 1500,
     max_chars: int = 3_000_000,
-    n_landmarks: int = 400,
+    n_landmarks: int = 800,
     seed: int = 0,
 ) -> SubsequenceSvm:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
@@ -93,7 +99,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: SubsequenceSvm) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, with the machine's boundary at 0.5. Only ``text`` is looked at, and all of it.
+    """Add ``toxicity``, from 0 to 1, where 0.5 or more means toxic. Only ``text`` is looked at, and all of it.
 
     A text without a letter or digit, null included, scores 0.
     """
@@ -101,7 +107,9 @@ def score_toxicity(docs: DataFrame, model: SubsequenceSvm) -> DataFrame:
     def scores(texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
         worst = group_max(model.margins(words.vocabulary)[words.entry], words.text, len(texts))
-        return 0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * worst)
+        n_words = np.bincount(words.text, minlength=len(texts))
+        margin = worst - _LONG_TEXT_ALLOWANCE * n_words / (n_words + _HALFWAY_WORDS)
+        return 0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * margin)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -115,7 +123,7 @@ def fit_sentences(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, seed: in
     """Label the sentences of a sample, and fit the machine to them.
 
     In each pass a sentence is stood for by the word that looks worst so far. The words of clean sentences add up
-    from pass to pass, until no other one is on the wrong side. Both kinds supply half of the landmarks.
+    from pass to pass, until none is near the boundary. The worst of them and the commonest insults are the landmarks.
     """
     distinct = _first_of_near_copies(texts, toxic)
     words, toxic = Words.of(texts.take(distinct)), toxic[distinct]
@@ -126,22 +134,26 @@ def fit_sentences(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, seed: in
     of_sentence = group_max(looks[words.entry], words.sentence, words.sentence[-1] + 1)[words.sentence]
     in_toxic = ~in_clean & (of_sentence >= _BLAME * group_max(of_sentence, words.text, len(toxic))[words.text])
 
-    random, clean = np.random.default_rng(seed), np.empty(0, np.int64)
+    n_clean = np.bincount(words.entry[in_clean], minlength=len(words.vocabulary))
+    random, clean, landmarks = np.random.default_rng(seed), np.empty(0, np.int64), np.empty(0, np.int64)
     for done in range(_MAX_PASSES):
-        suspects = np.setdiff1d(_worst_words(words, looks, in_clean), clean)
-        if done and not (looks[suspects] > -0.5).any():
+        suspects = np.unique(_worst_words(words, looks, in_clean))
+        suspects = suspects[np.argsort(-looks[suspects], kind="stable")]
+        if done and looks[suspects[0]] < -0.5:
             break
-        clean = np.append(clean, suspects[np.argsort(-looks[suspects], kind="stable")[:_NEW_CLEAN_WORDS]])
+        clean = np.append(clean, suspects[~np.isin(suspects, clean)][:_NEW_CLEAN_WORDS])
+        landmarks = np.append(landmarks, suspects[~np.isin(suspects, landmarks)][: n_landmarks // (_MAX_PASSES + 2)])
         insults, n_sentences = np.unique(_worst_words(words, looks, in_toxic), return_counts=True)
-        landmarks = np.union1d(
-            insults[np.argsort(-n_sentences, kind="stable")[: n_landmarks // 2]],
-            clean[np.argsort(-looks[clean], kind="stable")[: n_landmarks // 2]],
+        commonest = insults[np.argsort(-n_sentences, kind="stable")[: n_landmarks - len(landmarks)]]
+
+        plain, weights = words.vocabulary.take(insults), np.sqrt(n_sentences)
+        disguised = [_disguised(plain, random) for _ in range(_DISGUISES)]
+        model = fit_svm(
+            pa.concat_arrays([plain, *disguised, words.vocabulary.take(clean)]),
+            signs=np.repeat([1, -1], [(1 + _DISGUISES) * len(plain), len(clean)]),
+            costs=np.r_[weights, np.tile(_DISGUISE_COST * weights, _DISGUISES), _CLEAN_COST * np.sqrt(n_clean[clean])],
+            landmarks=words.vocabulary.take(np.union1d(commonest, landmarks)),
         )
-        plain = words.vocabulary.take(insults)
-        examples = pa.concat_arrays([plain, _disguised(plain, random), words.vocabulary.take(clean)])
-        signs = np.repeat([1, -1], [2 * len(insults), len(clean)])
-        costs = np.concatenate([np.sqrt(n_sentences), np.sqrt(n_sentences) / 4, np.ones(len(clean))])
-        model = fit_svm(examples, signs, costs, words.vocabulary.take(landmarks))
         looks = model.margins(words.vocabulary)
     return model
 
