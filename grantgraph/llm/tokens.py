@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from grantgraph.llm.arrays import bounded_ranges, byte_lengths, cut_bytes, flat_bytes, offsets_of, run_indices
 from grantgraph.session import ship_with_tasks
@@ -18,17 +19,23 @@ ID = np.dtype("<u4")
 # A task forgets its words when they have this many ids together.
 _REMEMBERED_IDS = 4_000_000
 _CALL_BYTES = 64 * 1024
+# The tokenizer spends as long on starting a string as on one word, so new words go to it in strings of this many.
+_JOINED_WORDS = 100
 
 
 def splits_at_spaces(definition: str) -> bool:
     """Whether a tokenizer starts afresh at the white space after every word, as plain byte-level BPE does."""
     spec = json.loads(definition)
-    before = spec.get("pre_tokenizer") or {}
+    before, model = spec.get("pre_tokenizer") or {}, spec["model"]
     return (
         before.get("type") == "ByteLevel"
         and before.get("use_regex", True)
-        and not (before.get("add_prefix_space") or spec.get("normalizer") or spec["model"].get("dropout"))
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in spec["added_tokens"])
+        and not (before.get("add_prefix_space") or spec.get("normalizer"))
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
+        and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
     )
 
 
@@ -39,16 +46,13 @@ class Encoder:
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._token_bytes = _token_bytes(self._tokenizer) if by_word else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each has. Null has none."""
         data, offsets = flat_bytes(texts.fill_null(""))
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            # Before a space or line feed that follows printable ASCII, or a character from U+00C0 to U+07FF.
-            after_word = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
-            is_cut[2:-1] = after_word & ((data[2:] == 0x20) | (data[2:] == 0x0A))
+        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -68,15 +72,44 @@ class Encoder:
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        ids, lengths = [self._ids], [self._lengths]
-        for rows in bounded_ranges(byte_lengths(new), _CALL_BYTES):
-            strings = new[rows].to_numpy(zero_copy_only=False).tolist()
-            found = [one.ids for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(found), ID))
-            lengths.append(np.fromiter(map(len, found), np.int64))
+        ids, lengths = self._tokenize_words(new) if self._by_word else self._tokenize(new)
         self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
         return entries
 
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Join words wherever the tokenizer parts them again, and tell their ids apart by the bytes that they cover."""
+        data, offsets = flat_bytes(words)
+        must_cut = ~_word_ends(data)[offsets]
+        must_cut[::_JOINED_WORDS] = True
+        ids, _ = self._tokenize(cut_bytes(data, offsets[must_cut]))
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _tokenize(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [], []
+        for rows in bounded_ranges(byte_lengths(strings), _CALL_BYTES):
+            found = self._tokenizer.encode_batch_fast(strings[rows].to_pylist(), add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(one.ids for one in found), ID))
+            lengths.append(np.fromiter(map(len, found), np.int64))
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def _forget(self) -> None:
         self._words, self._ids, self._lengths = pa.array([], pa.large_string()), np.empty(0, ID), np.empty(0, np.int64)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset: whether a space or line feed there follows printable ASCII, or U+00C0 to U+07FF."""
+    is_end = np.zeros(len(data) + 1, bool)
+    after_word = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
+    is_end[2:-1] = after_word & ((data[2:] == 0x20) | (data[2:] == 0x0A))
+    return is_end
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary writes every byte as one character."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(added.content.encode())
+    return sizes
