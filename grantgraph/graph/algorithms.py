@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.graph.model import Graph
-from grantgraph.operators.embeddings import DIMENSIONS, node_vectors
+from grantgraph.operators.embeddings import DIMENSIONS, PASSES, node_vectors
 from grantgraph.operators.lineage import store
 from grantgraph.operators.pagerank import pagerank
 from grantgraph.operators.traversal import shortest_paths
@@ -29,9 +29,9 @@ def hops_from(graph: Graph, source: str) -> DataFrame:
     return graph.labelled(twins.expand(shortest_paths(arcs, source)))
 
 
-def node_embeddings(graph: Graph, dimensions: int = DIMENSIONS) -> DataFrame:
+def node_embeddings(graph: Graph, dimensions: int = DIMENSIONS, passes: int = PASSES) -> DataFrame:
     """An ``embedding`` for every node: of length one, or all zeros if the node has no edge to learn from."""
     twins = graph.twins()
-    vectors = twins.expand(node_vectors(twins.edges, dimensions)).withColumnRenamed("node", "id")
+    vectors = twins.expand(node_vectors(twins.edges, dimensions, passes)).withColumnRenamed("node", "id")
     embedding = F.expr(f"coalesce(embedding, array_repeat(0F, {dimensions}))")
     return graph.labels().join(vectors, "id", "left").withColumn("embedding", embedding)

@@ -10,7 +10,7 @@ from grantgraph.annotation.lexicon import normalize_curies
 from grantgraph.functions.identifiers import EDGE_TYPES, ENTITY, PATENT, PROJECT, PUBLICATION, TRIAL, node_id
 from grantgraph.functions.text import flatten_newlines
 from grantgraph.graph.files import EDGE_FILES, PROJECT_PROPERTIES, RawGraph
-from grantgraph.operators.skew import skew_join, spread
+from grantgraph.operators.skew import fan_out_join, spread
 
 
 def project_nodes(projects: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def outcome_links(
 def link_edges(projects: DataFrame, links: DataFrame) -> DataFrame:
     """An edge from every application of a core project to each of that project's ``outcome_links``."""
     applications = projects.select("core_project_num", node_id(PROJECT, "application_id").alias("src"))
-    edges = skew_join(spread(links), applications, "core_project_num")
+    edges = fan_out_join(spread(links), applications, "core_project_num")
     return edges.select("src", *links.drop("core_project_num").columns)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.ingest.current import current_projects
-from grantgraph.operators.skew import skew_join, spread
+from grantgraph.operators.lineage import store
+from grantgraph.operators.skew import fan_out_join, spread
 from grantgraph.sources.batch_tables import MergedTable
 
 _CHANGES = "application_id BIGINT, pmid BIGINT, n_before BIGINT, n_after BIGINT, year INT"
@@ -18,16 +19,16 @@ def edge_changes(project_rows: DataFrame, publinks: DataFrame, year: int) -> Dat
     """
     old = _linkable(project_rows.where(f"file_year < {year}")).withColumnRenamed("project_number", "old_core")
     new = _linkable(project_rows).withColumnRenamed("project_number", "new_core")
-    applications = old.join(new, "application_id", "full")
+    applications = store(old.join(new, "application_id", "full"))
     links = _link_counts(publinks, f"count_if(file_year < {year}) AS n_before", "count(*) AS n_after")
 
     stayed = applications.where("old_core = new_core").selectExpr("application_id", "new_core AS project_number")
-    grown = skew_join(links.where("n_before != n_after"), stayed, "project_number")
+    grown = fan_out_join(links.where("n_before != n_after"), stayed, "project_number")
 
     sides = "stack(2, old_core, false, new_core, true) AS (project_number, is_new)"
     moved = applications.where("NOT (old_core <=> new_core)").selectExpr("application_id", sides)
     rebuilt = (
-        skew_join(links, moved, "project_number")
+        fan_out_join(links, moved, "project_number")
         .groupBy("application_id", "pmid")
         .agg(F.expr("sum(if(is_new, 0, n_before)) AS n_before"), F.expr("sum(if(is_new, n_after, 0)) AS n_after"))
     )
@@ -44,8 +45,8 @@ class PublicationEdges:
         """Build the table from the files up to ``last_year``."""
         known = f"file_year <= {last_year}"
         links = _link_counts(publinks.where(known), "0L AS n_before", "count(*) AS n_after")
-        edges = skew_join(spread(links), _linkable(project_rows.where(known)), "project_number").drop("project_number")
-        self.table.add_merged(edges.withColumn("year", F.lit(last_year)), last_year)
+        edges = fan_out_join(spread(links), _linkable(project_rows.where(known)), "project_number")
+        self.table.add_merged(edges.drop("project_number").withColumn("year", F.lit(last_year)), last_year)
 
     def refresh(self, project_rows: DataFrame, publinks: DataFrame, year: int) -> DataFrame:
         """Apply and return the ``edge_changes`` of ``year``. Doing so again changes nothing."""

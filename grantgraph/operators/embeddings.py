@@ -9,16 +9,28 @@ from grantgraph.operators.ranking import with_preceding_total
 from grantgraph.operators.skew import TASK_ROWS, skew_join
 
 DIMENSIONS = 32
+PASSES = 4
 _BLOCK_EDGES = 10 * TASK_ROWS
 
 
 def node_vectors(
-    edges: DataFrame, dimensions: int = DIMENSIONS, passes: int = 4, hub_degree: int = TASK_ROWS, seed: int = 0
+    edges: DataFrame, dimensions: int = DIMENSIONS, passes: int = PASSES, hub_degree: int = TASK_ROWS, seed: int = 0
 ) -> DataFrame:
     """Each ``node`` of the stored edges ``left, right`` with an ``embedding`` of length one.
 
-    The dot product is high for nodes that are linked, or linked to the same nodes. The solver holds all edges
-    of a node in one task, so a hub enters as several nodes, each with a part of its edges, and gets their mean.
+    The dot product is high for nodes that are linked, or linked to the same nodes.
+    """
+    solver = ALS(rank=dimensions, maxIter=passes, implicitPrefs=True, alpha=10, regParam=0.05, seed=seed)
+    length = "greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)), 1e-300)"
+    unit = f"zip_with(vector, array_repeat({length}, {dimensions}), (x, length) -> float(x / length))"
+    return factorize(edges, solver, hub_degree).selectExpr("node", f"{unit} AS embedding")
+
+
+def factorize(edges: DataFrame, solver: ALS, hub_degree: int = TASK_ROWS) -> DataFrame:
+    """A stored table of each ``node`` of the edges with the ``vector`` that the solver learns from all of them.
+
+    The solver holds all edges of a node in one task, so a hub enters as several nodes, each with a part of its
+    edges, and gets their sum.
     """
     degrees = edges.selectExpr("explode(array(`left`, `right`)) AS node").groupBy("node").count()
     parts = degrees.selectExpr("node", f"ceil(count / {hub_degree}) AS parts")
@@ -30,16 +42,13 @@ def node_vectors(
         numbered = numbered.withColumn(role, number).drop("first", "parts")
     ratings, n_edges = store_counted(numbered.selectExpr("user", "item", "1F AS rating"))
     if n_edges == 0:
-        return nodes.selectExpr("node", "array(0F) AS embedding")
+        return nodes.selectExpr("node", "array(0D) AS vector")
 
-    solver = ALS(rank=dimensions, maxIter=passes, implicitPrefs=True, alpha=10, regParam=0.05, seed=seed)
     n_blocks = max(edges.sparkSession.sparkContext.defaultParallelism, n_edges // _BLOCK_EDGES)
     model = solver.setNumBlocks(n_blocks).fit(ratings)
 
     ids = nodes.selectExpr("node", "explode(sequence(int(first), int(first + parts - 1))) AS id")
     factors = model.userFactors.union(model.itemFactors).join(ids, "id")
     add = "(total, part) -> zip_with(total, part, (x, y) -> x + y)"
-    summed = F.expr(f"aggregate(collect_list(features), array_repeat(0D, {dimensions}), {add}) AS vector")
-    length = "greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)), 1e-300)"
-    unit = f"zip_with(vector, array_repeat({length}, {dimensions}), (x, length) -> float(x / length))"
-    return store(factors.groupBy("node").agg(summed)).selectExpr("node", f"{unit} AS embedding")
+    summed = F.expr(f"aggregate(collect_list(features), array_repeat(0D, {model.rank}), {add}) AS vector")
+    return store(factors.groupBy("node").agg(summed))

@@ -13,12 +13,13 @@ from grantgraph.sources.tables import write_table
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` now, and cut its lineage with a Parquet table in the shared folder.
 
     Unlike a checkpoint, a table is computed only once, and later plans prune its columns and see its true size.
+    A filter on the columns of ``partition_by`` skips whole files.
     """
-    return write_table(df, scratch_folder(df.sparkSession, "step"))
+    return write_table(df, scratch_folder(df.sparkSession, "step"), *partition_by)
 
 
 def store_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,11 +1,13 @@
 """Picking and numbering rows without sending a whole group, or a whole table, to one task."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store
+from grantgraph.operators.skew import TASK_ROWS, input_partitions
 
 Order = Sequence[Column | str]
 
@@ -13,8 +15,8 @@ Order = Sequence[Column | str]
 _GROUP_LIMIT = 1000
 # Up to this many rows of a whole table are picked with one bounded heap per task.
 _TABLE_LIMIT = 20_000
-# One task merges those heaps, so there are only as many as hold this number of rows together.
-_MERGED_ROWS = 10_000_000
+# The part of a monotonically increasing id that counts the rows of a task.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -26,7 +28,7 @@ def top_rows(df: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFr
     if n > (_GROUP_LIMIT if keys else _TABLE_LIMIT):
         ranked = with_position(df, order, keys, "rank").withColumn("rank", F.expr("rank + 1"))
     else:
-        rows = df if keys else df.coalesce(_MERGED_ROWS // max(n, 1)).orderBy(*order).limit(n)
+        rows = df if keys else _head_of_table(df, order, n)
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(f"rank <= {n}")
 
@@ -65,3 +67,13 @@ def with_preceding_total(df: DataFrame, name: str, weight: Column, order: Order,
 def with_position(df: DataFrame, order: Order, keys: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Add each row's zero-based place in its group, or in the whole table if there are no ``keys``."""
     return with_preceding_total(df, name, F.lit(1), order, keys)
+
+
+def _head_of_table(df: DataFrame, order: Order, n: int) -> DataFrame:
+    """Every task keeps its first ``n`` rows. If those are too many for one task, they are merged in levels."""
+    n_tasks = max(input_partitions(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    while n_tasks * n > TASK_ROWS:
+        n_tasks = ceil(n_tasks * n / TASK_ROWS)
+        heads = df.sortWithinPartitions(*order).where(F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) < n)
+        df = heads.repartition(n_tasks)
+    return df.orderBy(*order).limit(n)

@@ -1,11 +1,12 @@
 """Keeping joins and row-by-row work evenly spread when the input is not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import store_counted, store_measured
+from grantgraph.operators.lineage import store_measured
 
 # The most rows of one group, or pairs of one join key, that are left to a single task.
 TASK_ROWS = 1_000_000
@@ -15,6 +16,8 @@ BROADCAST_ROWS = 2_000_000
 
 Keys = str | Sequence[str]
 
+# Up to this many partners per row, the size of a join's input says enough about the work.
+_MODEST_FAN_OUT = 100
 _SCANS = ("LogicalRelation", "DataSourceV2Relation", "HiveTableRelation", "LogicalRDD", "Range")
 
 
@@ -34,47 +37,52 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     return left.selectExpr(*routed).join(right.selectExpr(*routed), [*keys, "_route"], how).drop("_route")
 
 
+@dataclass(frozen=True)
+class SizedTable:
+    """A stored table that was measured while it was written. ``is_small`` says whether it may be broadcast."""
+
+    rows: DataFrame
+    n_rows: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> "SizedTable":
+        """Store and measure a table. Its length as JSON stands in for its bytes."""
+        rows, size = store_measured(table, n_rows="count(*)", n_bytes="sum(octet_length(to_json(struct(*))))")
+        return cls(rows, size["n_rows"], size["n_rows"] <= broadcast_rows and (size["n_bytes"] or 0) <= BROADCAST_BYTES)
+
+    def join_to(self, left: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+        """If this table is small, the rows of ``left`` stay where they are. If not, hot keys are split."""
+        if self.is_small:
+            return left.join(F.broadcast(self.rows), _as_list(on), how)
+        return skew_join(left, self.rows, on, how)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """Join wide ``rows`` to a slim ``table`` that is often small, but may be of any size.
-
-    The table is stored and measured. Within the broadcast limits the rows stay where they are read; beyond
-    them, both sides are shuffled and hot keys are split.
-    """
-    table, size = store_measured(table, n_rows="count(*)", n_bytes="sum(octet_length(to_json(struct(*))))")
-    if size["n_rows"] <= broadcast_rows and (size["n_bytes"] or 0) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), _as_list(on), how)
-    return skew_join(rows, table, on, how)
+    """Join wide ``rows`` to a slim ``table`` that is often small enough to broadcast, but may be of any size."""
+    return SizedTable.of(table, broadcast_rows).join_to(rows, on, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_pairs: int = TASK_ROWS) -> DataFrame:
     """A many-to-many inner join that bounds the pairs which any one task has to form for a key.
 
     Adaptive execution measures skew by input size, and so misses a key with a few thousand rows on each side.
-    Here such a key's rows are hashed into a grid of tiles, and every tile is joined on its own.
+    Here such a key's rows are dealt into a grid of tiles, and every tile is joined on its own.
     """
-    keys = _as_list(on)
-    sides = left.selectExpr(*keys, "1 AS l", "0 AS r").union(right.selectExpr(*keys, "0", "1"))
-    sizes = sides.groupBy(*keys).agg(F.expr("double(sum(l)) AS l"), F.expr("double(sum(r)) AS r"))
-    grids, n_grids = store_counted(
-        sizes.where(f"l * r > {tile_pairs}")
-        .withColumn("_rows", F.expr(f"ceil(least(l / sqrt({tile_pairs}), l * r / {tile_pairs}))"))
-        .selectExpr(*keys, "_rows", f"ceil(l * r / {tile_pairs} / _rows) AS _columns")
-    )
+    return _with_hot_keys_tiled(_even_join, left, right, _as_list(on), tile_pairs)
 
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        one = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{own}s", F.lit(1)))
-        every = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1))
-        return skew_join(side, grids, keys, "left").select(*side.columns, one.alias(own), every.alias(other))
 
-    if n_grids:
-        left, right, keys = tiles(left, "_row", "_column"), tiles(right, "_column", "_row"), [*keys, "_row", "_column"]
-    # The input says little about the work here, so partitions are not coalesced and neither side is broadcast.
-    spark = left.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    joined = left.repartition(n_tasks, *keys).hint("merge").join(right.repartition(n_tasks, *keys), keys)
-    return joined.drop("_row", "_column")
+def fan_out_join(left: DataFrame, right: DataFrame, on: Keys, tile_pairs: int = TASK_ROWS) -> DataFrame:
+    """An inner join in which a key normally has a modest number of rows on the ``right``, and any on the left.
+
+    Keys that are large on both sides are tiled as in ``tiled_join``, and all others take ``skew_join``. The left
+    side is counted only if the right one has a large key.
+    """
+    if not has_hot_group(right.dropna(subset=_as_list(on)), on, _MODEST_FAN_OUT):
+        return skew_join(left, right, on)
+    return _with_hot_keys_tiled(skew_join, left, right, _as_list(on), tile_pairs)
 
 
 def has_hot_group(df: DataFrame, keys: Keys, limit: int = TASK_ROWS) -> bool:
@@ -85,10 +93,10 @@ def has_hot_group(df: DataFrame, keys: Keys, limit: int = TASK_ROWS) -> bool:
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core a share of ``df`` before costly per-row work, by keys that are (nearly) unique.
 
-    Input that has a partition for every core is left where it is, and so is a stream, whose size is unknown.
+    Input that has a partition for most cores is left where it is, and so is a stream, whose size is unknown.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or input_partitions(df) >= cores:
+    if df.isStreaming or 2 * input_partitions(df) > cores:
         return df
     # Hashed, because Spark drops a repartition by keys that an earlier, coalesced shuffle already used.
     return df.repartition(cores, F.xxhash64(*keys)) if keys else df.repartition(cores)
@@ -112,5 +120,41 @@ def input_partitions(df: DataFrame) -> int:
     return total
 
 
+def _with_hot_keys_tiled(
+    plain_join: Callable[..., DataFrame], left: DataFrame, right: DataFrame, keys: list[str], tile_pairs: int
+) -> DataFrame:
+    sides = left.selectExpr(*keys, "1 AS l", "0 AS r").union(right.selectExpr(*keys, "0", "1")).dropna()
+    sizes = sides.groupBy(*keys).agg(F.expr("double(sum(l)) AS l"), F.expr("double(sum(r)) AS r"))
+    grids = SizedTable.of(
+        sizes.where(f"l * r > {tile_pairs}")
+        .withColumn("_rows", F.expr(f"ceil(least(l / sqrt({tile_pairs}), l * r / {tile_pairs}))"))
+        .selectExpr(*keys, "_rows", f"ceil(l * r / {tile_pairs} / _rows) AS _columns")
+    )
+    if not grids.n_rows:
+        return plain_join(left, right, keys)
+
+    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        """A row's values pick its tile. Equal rows are counted, and their copies dealt to the tiles that follow."""
+        counted = grids.join_to(side, keys).groupBy(*side.columns, "_rows", "_columns").agg(F.expr("count(*) AS _n"))
+        return counted.selectExpr("*", f"explode(sequence(0L, least(_n, {own}s) - 1)) AS _share").select(
+            *side.columns,
+            F.pmod(F.hash(*side.columns) + F.col("_share"), f"{own}s").alias(own),
+            F.expr(f"(_n - _share + {own}s - 1) DIV {own}s AS {own}_copies"),
+            F.expr(f"explode(sequence(0L, {other}s - 1)) AS {other}"),
+        )
+
+    plain = plain_join(grids.join_to(left, keys, "left_anti"), grids.join_to(right, keys, "left_anti"), keys)
+    tiled = _even_join(tiles(left, "_row", "_column"), tiles(right, "_column", "_row"), [*keys, "_row", "_column"])
+    copies = tiled.selectExpr("*", "explode(sequence(1L, _row_copies * _column_copies)) AS _copy")
+    return plain.union(copies.select(*plain.columns))
+
+
+def _even_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """For input that says little about the work: partitions are not coalesced, and neither side is broadcast."""
+    spark = left.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return left.repartition(n_tasks, *keys).hint("merge").join(right.repartition(n_tasks, *keys), keys)
+
+
 def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)

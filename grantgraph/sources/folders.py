@@ -56,6 +56,27 @@ def input_files(df: DataFrame) -> list[str]:
     return df.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", df._jdf.inputFiles()).splitlines()
 
 
+def input_file_table(df: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that ``df`` reads. The listing that Spark holds already does not leave the JVM."""
+    spark, jvm = df.sparkSession, df.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    path, file_system = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a folder that a job has just written its final name, which must be free."""
+    path, file_system = _locate(spark, location)
+    if exists(spark, new_location) or not file_system.rename(path, _locate(spark, new_location)[0]):
+        raise OSError(f"Cannot rename {location} to {new_location}")
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered versions of one output, each in a folder of its own below ``root``."""

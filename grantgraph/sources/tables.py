@@ -1,6 +1,6 @@
 """Parquet tables: those of a data folder, and those that jobs publish."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from grantgraph.schemas import TABLES
 from grantgraph.session import run_together
-from grantgraph.sources.folders import Versions
+from grantgraph.sources.folders import Versions, exists, rename
 
 # By default a file stream ignores files that are a week older than the newest one that it has seen.
 FOREVER = "36500d"
@@ -25,6 +25,9 @@ class DataFolder:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def __contains__(self, name: str) -> bool:
+        return exists(self.spark, f"{self.path}/{name}.parquet")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes each of its part files once."""
         reader = self.spark.readStream.schema(TABLES[name])
@@ -34,10 +37,22 @@ class DataFolder:
         return reader.option("maxFileAge", FOREVER).parquet(f"{self.path}/{{{name}.parquet}}")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return its stored rows."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
+
+
+def write_split(df: DataFrame, folder: str, names: Sequence[str]) -> None:
+    """In one pass, write each row to the new table in ``folder`` that its column ``table_name`` names."""
+    df.write.parquet(f"{folder}/_split", partitionBy="table_name")
+    for name in names:
+        written = f"{folder}/_split/table_name={name}"
+        if exists(df.sparkSession, written):
+            rename(df.sparkSession, written, f"{folder}/{name}")
+        else:
+            df.drop("table_name").limit(0).write.parquet(f"{folder}/{name}")
 
 
 def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -15,13 +15,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def small_dir(sample_root) -> str:
+    return os.path.join(sample_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(sample_root) -> str:
+    return os.path.join(sample_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
