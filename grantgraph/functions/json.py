@@ -1,40 +1,75 @@
-"""Reading JSON so that a broken document is noticed, while a single odd field only becomes null."""
+"""Reading JSON so that a broken document is noticed, while a single odd field only becomes null.
+
+A document is opened one level at a time, with every value as text, which no value can fail to be read as. Of a
+repeated key the last counts. Spark gives the string ``"[1]"`` and the array ``[1]`` as the same text, so all strings
+of a document are first made to start with a mark. The functions below take and give such marked values.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from grantgraph.functions.binding import let
 from grantgraph.functions.parsing import parse_as, parse_iso_date
-from grantgraph.schemas import DATE, TEXT, record
+from grantgraph.schemas import DATE, INT, LONG, TEXT, texts
+
+_MARK = "$"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_document(text: Column | str) -> Column:
-    """The text as a variant if it is exactly one complete JSON value, else null.
+    """The marked value of a text that is exactly one complete JSON value, else null.
 
-    Spark's parsers ignore whatever follows the first value. So the text is read as the first element of
-    an array whose closing marker the parser finds in second place only if nothing came in between.
+    Spark's parsers ignore whatever follows the first value. So the text is read as the first element of an array
+    whose second one must be a string without the mark, which the text cannot supply.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))).try_cast("array<variant>")
-    sound = F.filter(F.array(wrapped), lambda values: (F.size(values) == 2) & (F.get(values, 1).cast(TEXT) == "end"))
-    return F.get(F.get(sound, 0), 0)
 
+    def if_alone(values: Column) -> Column:
+        is_alone = (F.array_size(values) == 2) & (F.get(values, 1) == "end")
+        return F.when(is_alone, F.coalesce(F.get(values, 0), F.lit("null")))
+
+    marked = F.regexp_replace(text, _STRING, rf'"\{_MARK}$1')
+    return let(F.from_json(F.concat(F.lit("["), marked, F.lit(',"end"]')), ArrayType(TEXT), _STRICT), if_alone)
+
+
+def json_fields(value: Column, names: Sequence[str]) -> Column:
+    """A struct of an object's values under ``names``; null for anything but an object."""
+    marked_names = texts(*(_MARK + name for name in names))
+    return let(value, lambda it: F.when(it.startswith("{"), F.from_json(it, marked_names).cast(texts(*names))))
 
-def text_leaves(kind: DataType) -> DataType:
-    """The same nesting with every scalar as text, which any JSON value can be read as."""
-    if isinstance(kind, StructType):
-        return record(**{field.name: text_leaves(field.dataType) for field in kind})
-    if isinstance(kind, ArrayType):
-        return ArrayType(text_leaves(kind.elementType))
-    return TEXT
 
+def json_keys(value: Column) -> Column:
+    """The keys of an object; null for anything else."""
+    return F.transform(F.json_object_keys(value), _unmarked)
 
-def parse_leaves(value: Column, kind: DataType) -> Column:
-    """Give the scalars of a value read as ``text_leaves(kind)`` their types; unlike a cast, this never truncates."""
-    if text_leaves(kind) == kind:
-        return value
+
+def json_elements(value: Column) -> Column:
+    """The values of an array; null for anything else."""
+    return let(value, lambda it: F.when(it.startswith("["), F.from_json(it, ArrayType(TEXT))))
+
+
+def json_value(value: Column, kind: DataType) -> Column:
+    """A value as the given type, or null. Unlike a cast, this never truncates or turns a container into text."""
     if isinstance(kind, StructType):
-        fields = [parse_leaves(value[field.name], field.dataType).alias(field.name) for field in kind]
-        return F.when(value.isNotNull(), F.struct(*fields))
+
+        def typed(fields: Column) -> Column:
+            return F.when(fields.isNotNull(), F.struct(*(json_value(fields[f.name], f.dataType) for f in kind)))
+
+        return let(json_fields(value, kind.names), typed).cast(kind)
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda element: parse_leaves(element, kind.elementType))
-    return parse_iso_date(value) if kind == DATE else parse_as(value, kind)
+        return F.transform(json_elements(value), lambda element: json_value(element, kind.elementType))
+
+    string = F.when(value.startswith(_MARK), _unmarked(value))
+    if kind == DATE:
+        return parse_iso_date(string)
+    if kind in (INT, LONG):
+        number = value.try_cast("decimal(38, 18)")
+        return F.when(number % 1 == 0, number.try_cast(kind)).otherwise(parse_as(string, kind))
+    return parse_as(string.when(value.rlike(r"\A[^{\[]"), value), kind)
+
+
+def _unmarked(string: Column) -> Column:
+    return string.substr(2, 2**31 - 2)

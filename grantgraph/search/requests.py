@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.functions.json import json_document
+from grantgraph.functions.json import json_document, json_fields, json_keys
 from grantgraph.operators.lineage import store, store_measured
 from grantgraph.operators.ranking import top_rows
 from grantgraph.operators.skew import skew_join, spread
@@ -83,9 +83,8 @@ def read_requests(calls: DataFrame, endpoint: Endpoint) -> DataFrame:
         "call_id",
         "payload",
         F.from_json("payload", schema, {"columnNameOfCorruptRecord": "unreadable"}).alias("request"),
-        json_document("payload").try_cast("map<string, variant>").alias("document"),
-    )
-    named = "map_keys(try_cast(try_element_at(document, 'criteria') AS MAP<STRING, VARIANT>))"
+        json_fields(json_document("payload"), ["criteria"]).alias("document"),
+    ).withColumn("named", json_keys(F.col("document.criteria")))
     known = ", ".join(f"'{criterion.name}'" for criterion in endpoint.criteria)
     return parsed.selectExpr(
         "call_id",
@@ -94,7 +93,7 @@ def read_requests(calls: DataFrame, endpoint: Endpoint) -> DataFrame:
         "coalesce(request.offset, 0) AS offset",
         f"coalesce(request.limit, {DEFAULT_PAGE_SIZE}) AS limit",
         f"""CASE WHEN document IS NULL OR request.unreadable IS NOT NULL THEN 'malformed_payload'
-                 WHEN size(array_except({named}, array({known}))) > 0 THEN 'unknown_criterion'
+                 WHEN size(array_except(named, array({known}))) > 0 THEN 'unknown_criterion'
                  WHEN request.offset < 0 THEN 'negative_offset'
                  WHEN request.limit NOT BETWEEN 1 AND {MAX_PAGE_SIZE} THEN 'limit_out_of_range' END AS reason""",
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantgraph.functions.json import json_document, parse_leaves, text_leaves
+from grantgraph.functions.json import json_document, json_elements, json_fields, json_value
 from grantgraph.schemas import PROJECT_RESULT, PUBLICATION_RESULT
 
 PROJECT_ENDPOINT = "projects/search"
@@ -27,11 +27,11 @@ def read_response_folder(spark: SparkSession, folder: str, endpoint: str) -> Dat
 def answered_calls(calls: DataFrame) -> DataFrame:
     """The calls that are no longer waiting. A good one has ``results``; any other has a ``failure``."""
     parsed = calls.where("http_status IS NOT NULL").withColumn("document", json_document("body"))
-    results = "if(http_status < 400, try_variant_get(document, '$.results', 'array<variant>'), NULL) AS results"
+    results = F.when(F.expr("http_status < 400"), json_elements(json_fields(F.col("document"), ["results"])["results"]))
     failure = """CASE WHEN http_status >= 400 THEN 'http_error'
                       WHEN document IS NULL THEN 'incomplete_json'
                       WHEN results IS NULL THEN 'no_results' END AS failure"""
-    return parsed.selectExpr("*", results).selectExpr(*calls.columns, "results", failure)
+    return parsed.withColumn("results", results).selectExpr(*calls.columns, "results", failure)
 
 
 def failed_calls(answered: DataFrame) -> DataFrame:
@@ -43,8 +43,8 @@ def result_rows(answered: DataFrame, schema: StructType) -> DataFrame:
     """One row per result of a good call, with its zero-based ``position`` and the fields of ``schema``."""
     call = ("call_id", "called_at", "endpoint")
     elements = answered.select(*call, F.posexplode_outer("results").alias("position", "result"))
-    texts = elements.where("position IS NOT NULL").withColumn("result", F.col("result").try_cast(text_leaves(schema)))
-    fields = [parse_leaves(F.col(f"result.{field.name}"), field.dataType).alias(field.name) for field in schema]
+    texts = elements.where("position IS NOT NULL").withColumn("result", json_fields(F.col("result"), schema.names))
+    fields = [json_value(F.col(f"result.{field.name}"), field.dataType).alias(field.name) for field in schema]
     return texts.select(*call, "position", *fields)
 
 
