@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import Order, top_rows
 from grantgraph.operators.similarity import similar_sets
-from grantgraph.operators.skew import skew_join, tiled_join
+from grantgraph.operators.skew import lookup_join, skew_join, spread, tiled_join
 
 MIN_ENTITIES = 5
 # The similarities at which a search among many profiles looks first.
 _TIERS = (Fraction(4, 5), Fraction(3, 5))
+# The number of min-hashes in each band. Narrow bands find distant neighbours, and wide ones the nearest in a crowd.
+_BANDS = (2,) * 14 + (3,) * 8 + (5,) * 6 + (8,) * 4
+# A bucket offers this many profiles of any one core project, and twice as many in all.
+_OFFERS = 3
 
 
 def similar_projects(
@@ -50,7 +54,8 @@ def nearest_projects(
 
     Pairs above a low threshold grow with the square of the table. So among many profiles the search starts
     at high similarities, and two profiles that both have enough neighbours are not compared again. The
-    denser the table, the fewer go on. The result is exact either way.
+    denser the table, the fewer go on. The result is exact either way, at a cost that is quadratic in a crowd of
+    near copies from many core projects; ``approx_nearest_projects`` avoids that.
     """
     applications, profiles = _profiles(sets, min_entities)
     offered = _contenders(applications.toDF("neighbor_id", "other", "neighbor_core"), "other", ["neighbor_id"], k)
@@ -71,6 +76,45 @@ def nearest_projects(
     return top_rows(candidates.select("application_id", "neighbor_id", "similarity"), ["application_id"], order, k)
 
 
+def approx_nearest_projects(
+    sets: DataFrame, k: int = 5, threshold: Fraction = Fraction(2, 5), min_entities: int = MIN_ENTITIES
+) -> DataFrame:
+    """Like ``nearest_projects`` with a few misses, at a cost per application that no crowd can raise.
+
+    Candidates come from ``lsh_candidates``, and their similarity is exact.
+    """
+    applications, profiles = _profiles(sets, min_entities)
+    offered = _contenders(applications.toDF("neighbor_id", "other", "neighbor_core"), "other", ["neighbor_id"], k)
+    order = [F.desc("similarity"), "neighbor_id"]
+    close = lsh_candidates(profiles).where(F.col("similarity") >= float(threshold)).distinct()
+    close = close.union(profiles.selectExpr("id", "id", "1D"))
+    shortlists = _contenders(lookup_join(close, offered, "other"), "profile", order, k)
+    candidates = skew_join(applications, shortlists, "profile").where("core != neighbor_core")
+    return top_rows(candidates.select("application_id", "neighbor_id", "similarity"), ["application_id"], order, k)
+
+
+def lsh_candidates(profiles: DataFrame) -> DataFrame:
+    """Rows of ``profile``, ``other`` and their ``similarity``, a bounded number per profile, by MinHash banding.
+
+    A bucket's members are not paired with each other. Each is compared with a few that the bucket draws, and
+    every band draws anew. No core project can fill the draw, so its copies still see their other neighbours.
+    """
+    least = "array_min(transform(codes, code -> xxhash64(code, band, i)))"
+    buckets = f"transform(array{_BANDS}, (width, band) -> xxhash64(transform(sequence(1, width), i -> {least})))"
+    coded = spread(profiles, "id").selectExpr("id", "owner", "transform(items, item -> xxhash64(item)) AS codes")
+    hashed = store(coded.selectExpr("*", f"{buckets} AS buckets"))
+    members = hashed.selectExpr("id", "coalesce(owner, string(id)) AS neighbor_core", "explode(buckets) AS bucket")
+
+    drawn = _contenders(members, "bucket", [F.xxhash64("id", "bucket"), "id"], _OFFERS)
+    drawn = drawn.groupBy("bucket").agg(F.collect_list("id").alias("others")).where("size(others) > 1")
+    pairs = skew_join(members, drawn, "bucket").groupBy("id").agg(F.expr("flatten(collect_list(others)) AS others"))
+    pairs = pairs.join(hashed, "id").selectExpr("id AS profile", "codes", "explode(array_distinct(others)) AS other")
+    both = lookup_join(pairs.where("profile != other"), hashed.selectExpr("id AS other", "codes AS theirs"), "other")
+    # Exploded, so that a filter on the similarity does not compute the intersection again.
+    overlaps = both.selectExpr("*", "explode(array(size(array_intersect(codes, theirs)))) AS n_shared")
+    return overlaps.selectExpr("profile", "other", "n_shared / (size(codes) + size(theirs) - n_shared) AS similarity")
+
+
 def _contenders(candidates: DataFrame, profile: str, order: Order, k: int) -> DataFrame:
     """A profile's first ``k`` candidates of each core project, and the first ``2k`` of those.
 

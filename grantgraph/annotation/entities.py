@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.annotation.records import require_text, tag_records
+from grantgraph.annotation.lexicon import Lexicon, normalize_curies
+from grantgraph.annotation.records import Records, require_text
 from grantgraph.annotation.tagger import Tagger
-from grantgraph.functions.text import annotatable
+from grantgraph.functions.text import annotatable, surface_key
+from grantgraph.operators.skew import skew_join
 
 
 def entity_sets(projects: DataFrame, abstracts: DataFrame, tagger: Tagger, attributes: Sequence[str] = ()) -> DataFrame:
@@ -35,6 +37,12 @@ def entity_sets(projects: DataFrame, abstracts: DataFrame, tagger: Tagger, attri
     return gathered.where("is_titled AND size(entities) > 0").drop("is_titled")
 
 
+def entities_of_terms(terms: DataFrame, prefixes: DataFrame, *keys: str) -> DataFrame:
+    """The sorted ``entities`` among the record terms of each of ``keys`` that has any. This tags nothing."""
+    known = normalize_curies(terms, "raw_curie", prefixes).where("curie IS NOT NULL")
+    return known.groupBy(*keys).agg(F.expr("sort_array(collect_set(curie)) AS entities"))
+
+
 def entity_links(sets: DataFrame) -> DataFrame:
     """Entity sets as one row per application and ``entity_id``."""
     return sets.withColumn("entity_id", F.explode("entities")).drop("entities")
@@ -51,19 +59,44 @@ def entity_changes(old_sets: DataFrame, new_sets: DataFrame) -> DataFrame:
     )
 
 
-def annotation_coverage(projects: DataFrame, records: DataFrame, tagger: Tagger) -> DataFrame:
+def keyword_agreement(sets: DataFrame, keywords: DataFrame, lexicon: Lexicon, prefixes: DataFrame) -> DataFrame:
+    """For each entity, how well the tagged entity ``sets`` agree with the keywords of the same applications.
+
+    ``keywords`` has one row per application to compare, with ``pref_terms`` separated by semicolons. A keyword
+    stands for the first entity of the form that it equals as a whole.
+    """
+    pieces = keywords.selectExpr("application_id", "explode(split(pref_terms, ';')) AS piece")
+    pieces = pieces.select("application_id", surface_key("piece").alias("surface_key"))
+    named = skew_join(pieces, lexicon.entities(prefixes), "surface_key").where("entity_id IS NOT NULL")
+    tagged = entity_links(sets.join(keywords, "application_id", "left_semi"))
+    link = ("application_id", "entity_id")
+    return (
+        tagged.selectExpr(*link, "true AS by_tagger")
+        .union(named.selectExpr(*link, "false"))
+        .groupBy(*link)
+        .agg(F.expr("any(by_tagger) AS is_tagged"), F.expr("any(NOT by_tagger) AS is_keyword"))
+        .groupBy("entity_id")
+        .agg(
+            F.expr("count_if(is_tagged) AS n_tagged"),
+            F.expr("count_if(is_keyword) AS n_keyword"),
+            F.expr("count_if(is_tagged AND is_keyword) AS n_both"),
+        )
+        .selectExpr("*", "try_divide(n_both, n_tagged) AS precision", "try_divide(n_both, n_keyword) AS recall")
+    )
+
+
+def annotation_coverage(records: Records, tagger: Tagger) -> DataFrame:
     """By fiscal year, how many applications pass each step from having a title to having an entity."""
-    tagged = tag_records(
-        records, tagger, ["entity_id", "is_ambiguous"], "annotatable", "abstract_text IS NOT NULL AS has_abstract"
-    ).withColumn("mentions", F.concat("title_annotations", "abstract_annotations"))
+    tagged = records.tagged(tagger, ["entity_id", "is_ambiguous"])
+    tagged = tagged.withColumn("mentions", F.concat("title_annotations", "abstract_annotations"))
     per_application = tagged.groupBy("application_id").agg(
-        F.expr("any(has_abstract) AS has_abstract"),
+        F.expr("any(load_order IS NOT NULL) AS has_abstract"),
         F.expr("any(annotatable) AS annotatable"),
         F.expr("any(array_max(mentions.entity_id) IS NOT NULL) AS has_entity"),
         F.expr("sum(size(mentions)) AS n_mentions"),
         F.expr("sum(size(array_remove(mentions.is_ambiguous, false))) AS n_ambiguous"),
     )
-    every_application = projects.select("application_id", "fy").join(per_application, "application_id", "left")
+    every_application = records.projects.select("application_id", "fy").join(per_application, "application_id", "left")
     return every_application.groupBy("fy").agg(
         F.expr("count(*) AS n_applications"),
         F.expr("count(n_mentions) AS n_titled"),

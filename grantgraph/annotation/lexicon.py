@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.functions.identifiers import raw_curie
-from grantgraph.functions.text import surface_key
+from grantgraph.functions.text import TOKEN, surface_key
 from grantgraph.operators.skew import skew_join
 
 
@@ -15,10 +15,15 @@ class Lexicon:
     that are just one of the ``stopwords``, never match and are left out.
     """
 
-    def __init__(self, entries: DataFrame, stopwords: DataFrame):
-        never = stopwords.selectExpr("word AS surface_key")
-        keyed = entries.where(r"surface RLIKE r'[\p{L}\p{N}]'").withColumn("surface_key", surface_key("surface"))
-        self.entries = keyed.join(never, "surface_key", "left_anti")
+    def __init__(self, entries: DataFrame, stopwords: DataFrame | None = None):
+        self.entries = entries.where(F.col("surface").rlike(TOKEN)).withColumn("surface_key", surface_key("surface"))
+        if stopwords is not None:
+            self.entries = self.entries.join(stopwords.selectExpr("word AS surface_key"), "surface_key", "left_anti")
+
+    def fingerprint(self) -> int:
+        """A number that changes when the distinct entries do."""
+        entries = self.entries.select("surface_key", "db", "id", "entry_name", "weight").distinct()
+        return entries.selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()[0]
 
     def keys(self) -> DataFrame:
         """Nothing but the keys."""

@@ -1,6 +1,8 @@
 """Records, that is, titled applications paired with their abstracts, and the mentions in them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +12,10 @@ from grantgraph.annotation.tagger import Tagger
 from grantgraph.functions.identifiers import raw_curie
 from grantgraph.functions.mentions import all_mentions, top_terms
 from grantgraph.functions.text import annotatable
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import with_position
 from grantgraph.operators.skew import has_hot_group, skew_join
-from grantgraph.schemas import MENTION
+from grantgraph.schemas import ANNOTATION, MENTION
 
 RECORD_KEY = ("application_id", "record_no")
 # The most abstracts of one application that are left to a single task.
@@ -24,55 +27,89 @@ def require_text(df: DataFrame, column: str, *others: str) -> DataFrame:
     return df.where(f"{column} IS NOT NULL").select("application_id", column, *others)
 
 
-def project_texts(projects: DataFrame, abstracts: DataFrame, task_rows: int = _TASK_TEXTS) -> DataFrame:
+@dataclass(frozen=True)
+class Records:
     """One record per titled application and abstract, or one without an abstract if it has none.
 
-    ``record_no`` counts an application's abstracts from 1 by their ``load_order``. Numbering and joining
-    share one shuffle of the texts, unless an application has more abstracts than a task should sort.
-    """
-    titles = require_text(projects, "project_title")
-    texts = require_text(abstracts, "abstract_text", "load_order")
-    if has_hot_group(abstracts, "application_id", task_rows):
-        numbered = with_position(texts, ["load_order"], ["application_id"])
-        # Spark cannot split the optional side of an outer join, so the two kinds of record are made apart.
-        alone = titles.join(texts.select("application_id").distinct(), "application_id", "left_anti")
-        paired = skew_join(numbered, titles, "application_id").unionByName(alone, allowMissingColumns=True)
-    else:
-        position = F.row_number().over(Window.partitionBy("application_id").orderBy("load_order")) - 1
-        paired = titles.join(texts.withColumn("position", position), "application_id", "left")
-    record_no = F.expr("int(coalesce(position, 0) + 1) AS record_no")
-    worth_it = annotatable(F.col("abstract_text")).alias("annotatable")
-    return paired.select("application_id", record_no, "project_title", "abstract_text", worth_it)
-
-
-def tag_records(records: DataFrame, tagger: Tagger, fields: Sequence[str], *carried: str) -> DataFrame:
-    """Each record's ``title_annotations`` and, if the abstract is annotatable, its ``abstract_annotations``.
-
-    ``carried`` are SQL expressions for further columns to keep.
+    ``record_no`` counts an application's abstracts from 1 by their ``load_order``. Titles and abstracts are worked
+    on where they are read, and only what comes of that is shuffled to pair them.
     """
-    texts = records.selectExpr(
-        *RECORD_KEY,
-        *carried,
-        "project_title AS title_annotations",
-        "if(annotatable, abstract_text, NULL) AS abstract_annotations",
-    )
-    return tagger.tag(texts, ["title_annotations", "abstract_annotations"], fields)
+
+    projects: DataFrame
+    abstracts: DataFrame
+    task_rows: int = _TASK_TEXTS
+
+    def texts(self) -> DataFrame:
+        """Each record's title and abstract, and whether the abstract is ``annotatable``."""
+        worth_it = annotatable(F.col("abstract_text")).alias("annotatable")
+        return self._paired(self._titles, self._bodies).select(*RECORD_KEY, "project_title", "abstract_text", worth_it)
+
+    def tagged(self, tagger: Tagger, fields: Sequence[str], *attributes: str) -> DataFrame:
+        """Each record's ``title_annotations`` and, if the abstract is ``annotatable``, its ``abstract_annotations``.
+
+        It also has the project's ``attributes`` and the abstract's ``load_order``, which is null without one.
+        """
+        titled = self.projects.where("project_title IS NOT NULL")
+        titles = titled.selectExpr("application_id", *attributes, "project_title AS title_annotations")
+        bodies = self._bodies.withColumn("annotatable", annotatable(F.col("abstract_text"))).selectExpr(
+            "application_id", "load_order", "annotatable", "if(annotatable, abstract_text, NULL) abstract_annotations"
+        )
+        paired = self._paired(
+            tagger.tag(titles, ["title_annotations"], fields), tagger.tag(bodies, ["abstract_annotations"], fields)
+        )
+        defaults = {"annotatable": F.lit(False), "abstract_annotations": F.array()}
+        return paired.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
+
+    def digests(self) -> DataFrame:
+        """Each record's ``load_order`` and a ``digest`` that is the same exactly if title and abstract are."""
+        titles = self._titles.selectExpr("application_id", "sha2(project_title, 256) AS title")
+        bodies = self._bodies.selectExpr("application_id", "load_order", "sha2(abstract_text, 256) AS body")
+        return self._paired(titles, bodies).selectExpr(*RECORD_KEY, "load_order", "concat_ws('', title, body) digest")
+
+    @property
+    def _titles(self) -> DataFrame:
+        return require_text(self.projects, "project_title")
+
+    @property
+    def _bodies(self) -> DataFrame:
+        return require_text(self.abstracts, "abstract_text", "load_order")
+
+    @cached_property
+    def _has_hot_application(self) -> bool:
+        return has_hot_group(self.abstracts, "application_id", self.task_rows)
+
+    def _paired(self, titles: DataFrame, bodies: DataFrame) -> DataFrame:
+        """Numbering and joining share one shuffle, unless an application has more abstracts than a task should sort."""
+        if self._has_hot_application:
+            titles, numbered = store(titles), with_position(store(bodies), ["load_order"], ["application_id"])
+            # Spark cannot split the optional side of an outer join, so the two kinds of record are made apart.
+            alone = titles.join(self._bodies.select("application_id").distinct(), "application_id", "left_anti")
+            paired = skew_join(numbered, titles, "application_id").unionByName(alone, allowMissingColumns=True)
+        else:
+            position = F.row_number().over(Window.partitionBy("application_id").orderBy("load_order")) - 1
+            paired = titles.join(bodies.withColumn("position", position), "application_id", "left")
+        return paired.withColumn("record_no", F.expr("int(coalesce(position, 0) + 1)")).drop("position")
+
+
+def project_texts(projects: DataFrame, abstracts: DataFrame, task_rows: int = _TASK_TEXTS) -> DataFrame:
+    """The texts of the ``Records`` of two tables."""
+    return Records(projects, abstracts, task_rows).texts()
 
 
-def annotate_projects(records: DataFrame, lexicon: Lexicon) -> DataFrame:
+def annotate_projects(records: Records, lexicon: Lexicon) -> DataFrame:
     """One nested annotation row per record, with every mention and all of its ranked matches."""
-    return tag_records(records, Tagger(lexicon.matches()), MENTION.names)
+    return records.tagged(Tagger(lexicon.matches()), MENTION.names).select(*ANNOTATION.names)
 
 
-def find_mentions(records: DataFrame, lexicon: Lexicon) -> DataFrame:
+def find_mentions(records: Records, lexicon: Lexicon) -> DataFrame:
     """One row per mention: its record, its field, its place in the text and the key that it matched."""
-    tagged = tag_records(records, Tagger(lexicon.keys()), ["start", "end", "text", "surface_key"])
+    tagged = records.tagged(Tagger(lexicon.keys()), ["start", "end", "text", "surface_key"])
     return mention_rows(tagged).withColumnsRenamed({"start": "start_pos", "end": "end_pos", "text": "mention_text"})
 
 
-def ground_mentions(records: DataFrame, lexicon: Lexicon) -> DataFrame:
+def ground_mentions(records: Records, lexicon: Lexicon) -> DataFrame:
     """One row per mention and candidate lexicon entry, ranked from 1."""
-    mentions = mention_rows(tag_records(records, Tagger(lexicon.matches()), ["start", "matches"]))
+    mentions = mention_rows(records.tagged(Tagger(lexicon.matches()), ["start", "matches"]))
     return mentions.selectExpr("*", "posexplode(matches) AS (place, match)").selectExpr(
         *RECORD_KEY, "field", "start AS start_pos", "place + 1 AS match_rank", "match.term.*", "match.score"
     )
@@ -91,9 +128,9 @@ def record_terms(annotations: DataFrame) -> DataFrame:
     return _last_of_each(annotations, placed)
 
 
-def terms_of_records(records: DataFrame, lexicon: Lexicon) -> DataFrame:
+def terms_of_records(records: Records, lexicon: Lexicon) -> DataFrame:
     """The ``record_terms`` of records, without building the parts of their annotations that no term needs."""
-    tagged = tag_records(records, Tagger(lexicon.best_terms().drop("is_ambiguous")), ["raw_curie", "name"])
+    tagged = records.tagged(Tagger(lexicon.best_terms().drop("is_ambiguous")), ["raw_curie", "name"])
     placed = "transform(title_annotations || abstract_annotations, (term, i) -> struct(term.raw_curie, i, term.name))"
     return _last_of_each(tagged, F.expr(placed))
 

@@ -1,7 +1,8 @@
 """Dictionary tagging of text columns.
 
 A lexicon that is small enough is broadcast, and texts are tagged where they are read, without a shuffle.
-A larger one stays distributed and is joined to the texts' phrases. Both ways give the same mentions.
+A larger one stays distributed and is joined to the texts' phrases. Both ways use one table of letters and
+give the same mentions.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from grantgraph.annotation import scanner
 from grantgraph.annotation.phrase_join import tag_by_join
-from grantgraph.operators.skew import BROADCAST_BYTES, BROADCAST_ROWS, spread
+from grantgraph.operators.skew import BROADCAST_ROWS, SizedTable, spread
 from grantgraph.schemas import INT, TEXT, record
 from grantgraph.session import ship_with_tasks
 
@@ -27,10 +28,9 @@ class Tagger:
     """
 
     def __init__(self, forms: DataFrame, broadcast_rows: int = BROADCAST_ROWS):
-        self.forms = forms
-        head = forms.limit(broadcast_rows + 1).toArrow()
-        is_small = head.num_rows <= broadcast_rows and head.nbytes <= BROADCAST_BYTES
-        self.broadcast = forms.sparkSession.sparkContext.broadcast(head) if is_small else None
+        measured = SizedTable.of(forms, broadcast_rows)
+        self.forms = measured.rows
+        self.broadcast = forms.sparkSession.sparkContext.broadcast(self.forms.toArrow()) if measured.is_small else None
 
     def tag(self, rows: DataFrame, texts: Sequence[str], fields: Sequence[str]) -> DataFrame:
         """Replace each of the columns ``texts`` by its mentions. The other columns must identify a row.

@@ -11,10 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from grantgraph import stages
+from grantgraph.graph import subgraphs
 from grantgraph.graph.build import describe_graph
 from grantgraph.graph.files import import_arguments, read_graph
 from grantgraph.graph.model import Graph, paths
 from grantgraph.ingest import loads
+from grantgraph.ingest.source_columns import stage_all_columns
 from grantgraph.plans import annotation, entities, graph, ingest, learning, portfolio, search, streams
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.search import extracts
@@ -57,6 +59,8 @@ _OPTIONS = {
     "include": {"nargs": "+", "metavar": "FIELD"},
     "exclude": {"nargs": "+", "metavar": "FIELD"},
     "sort_field": {},
+    "entity": {"help": "take the projects with an edge to this node"},
+    "institute": {"help": "take the projects that this institute administers"},
     "restart": {"action": "store_true", "help": "do not resume a stopped run"},
     "force": {"action": "store_true", "help": "load all files again"},
     **{name: {"type": int} for name in ("offset", "limit", "pages", "run_year")},
@@ -95,6 +99,11 @@ def load_responses(spark: SparkSession, input_dir: str, output_dir: str, endpoin
     return tables["failed_calls"].groupBy("reason").count()
 
 
+def stage_columns(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Stage a download folder as gzip TSV with all of its columns, declared or not."""
+    return stage_all_columns(spark, input_dir, output_dir).orderBy("kind", "column_name")
+
+
 def annotate(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str) -> DataFrame:
     """Stage 1: from a download folder to staged tables and annotation lines."""
     lines = stages.annotate_exports(spark, input_dir, output_dir, Warehouse(spark, data_dir).lexicon)
@@ -103,7 +112,7 @@ def annotate(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str
 
 
 def build_graph(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str) -> DataFrame:
-    """Stage 2: from staged data to the seven graph files."""
+    """Stage 2: from staged data, or a plain folder of tables and annotation lines, to the seven graph files."""
     stages.build_graph_files(spark, input_dir, output_dir, Warehouse(spark, data_dir)["curie_prefixes"])
     return describe_graph(read_graph(spark, output_dir))
 
@@ -120,6 +129,17 @@ def run_all(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str,
     return _node_counts(loaded)
 
 
+def export_subgraph(
+    spark: SparkSession, input_dir: str, output_dir: str, entity: str | None = None, institute: str | None = None
+) -> DataFrame:
+    """Write one entity's or one institute's part of a loaded graph as graph files of its own."""
+    if (entity is None) == (institute is None):
+        raise ValueError("Give either --entity or --institute")
+    seeds = subgraphs.projects_linked_to(entity) if entity else subgraphs.projects_of_institute(institute)
+    stages.export_subgraph(spark, input_dir, seeds, output_dir)
+    return describe_graph(read_graph(spark, output_dir))
+
+
 def show_import(spark: SparkSession, input_dir: str) -> str:
     """Print the arguments that load the graph files into a graph database."""
     return shlex.join(import_arguments(spark, input_dir))
@@ -196,8 +216,8 @@ def run_job(
 
 
 COMMANDS: tuple[Callable[..., DataFrame | str], ...] = (
-    *(catalog, missing, validate, load, load_new, load_responses),
-    *(annotate, build_graph, load_graph, run_all, show_import, show_paths),
+    *(catalog, missing, validate, load, load_new, load_responses, stage_columns),
+    *(annotate, build_graph, load_graph, run_all, export_subgraph, show_import, show_paths),
     *(find_projects, find_publications, extract_projects, extract_publications, run_job),
 )
 

@@ -1,11 +1,32 @@
 """Tokens, matching keys and escapes."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def _token_characters() -> str:
+    """A Java character class of the letters and numbers that Python knows.
+
+    The two runtimes follow different versions of Unicode, and texts are cut into tokens in both. Ranges are
+    grouped under their common span, so that a character is tested against few of them.
+    """
+    is_member = np.char.isalnum(np.arange(0x110000, dtype="<u4").view("<U1"))
+    is_member[:0x80] = False
+    bounds = np.flatnonzero(np.diff(is_member, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+    def span(ranges: list[list[int]]) -> str:
+        return rf"\x{{{ranges[0][0]:x}}}-\x{{{ranges[-1][1] - 1:x}}}"
+
+    groups = (bounds[first : first + 32] for first in range(0, len(bounds), 32))
+    beyond_ascii = "".join(f"[{span(group)}&&[{''.join(span([one]) for one in group)}]]" for group in groups)
+    return f"[a-zA-Z0-9[{span(bounds)}&&[{beyond_ascii}]]]"
+
+
 # A token is a run of Unicode letters and numbers; a gap is whatever lies between two tokens.
-TOKEN = r"[\p{L}\p{N}]++"
-GAP = r"[^\p{L}\p{N}]*+"
+_TOKEN_CHARACTER = _token_characters()
+TOKEN = f"{_TOKEN_CHARACTER}++"
+GAP = f"[^{_TOKEN_CHARACTER}]*+"
 # Unicode white space and the four ASCII separator controls. Spark's trim() knows only U+0020.
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 

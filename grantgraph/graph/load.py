@@ -2,19 +2,20 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grantgraph.functions.identifiers import ENTITY
 from grantgraph.graph.files import EDGE_FILES, NODE_FILES, PROJECT_PROPERTIES, RawGraph
-from grantgraph.operators.lineage import cached
 from grantgraph.operators.ranking import first_rows
 from grantgraph.operators.skew import skew_join
 from grantgraph.schemas import TEXT, record, texts
-from grantgraph.sources.tables import write_tables
+from grantgraph.sources.tables import write_split, write_table
 
 # Whatever names a node in its file is its ``name`` in the loaded graph.
 _NAME_COLUMNS = {"title": "name", "study": "name"}
+# Of the rows of one id, the first in this order wins. Entities come in no natural order, and go by name.
+_PRECEDENCE = ("file_no", f"if(label = '{ENTITY}', name, NULL)", "load_order")
 
 NODES = record(texts("id", "label", "name"), **{f.name: f.dataType for f in PROJECT_PROPERTIES if f.name != "title"})
 EDGES = texts("src", "dst", "type")
@@ -37,24 +38,8 @@ def union_edges(graph: RawGraph) -> DataFrame:
 
 
 def unique_nodes(rows: DataFrame) -> DataFrame:
-    """The first of the ``union_nodes`` rows for each id, in one id space for all labels.
-
-    Entities come in no natural order, so among them the smallest name is first.
-    """
-    order = ["file_no", F.expr(f"if(label = '{ENTITY}', name, NULL)"), "load_order"]
-    return first_rows(rows.where("id IS NOT NULL"), ["id"], order).select(*NODES.names)
-
-
-def skipped_nodes(rows: DataFrame) -> DataFrame:
-    """How many of the ``union_nodes`` rows the import skips for each id, and in which files they lie."""
-    counted = rows.groupBy("id").agg(F.expr("count(*) AS n"), F.expr("bit_or(shiftleft(1, file_no)) AS file_bits"))
-    files = F.filter(F.lit(list(NODE_FILES)), lambda _, file_no: F.getbit("file_bits", file_no) == 1)
-    return counted.where("id IS NULL OR n > 1").select(
-        "id",
-        F.expr("if(id IS NULL, 'missing_id', 'duplicate_id') AS reason"),
-        F.expr("if(id IS NULL, n, n - 1) AS n_skipped"),
-        files.alias("files"),
-    )
+    """The first of the ``union_nodes`` rows for each id, in one id space for all labels."""
+    return first_rows(rows.where("id IS NOT NULL"), ["id"], list(map(F.expr, _PRECEDENCE))).select(*NODES.names)
 
 
 def check_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -72,17 +57,35 @@ def valid_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def load_nodes(graph: RawGraph, folder: str) -> DataFrame:
-    """Write the tables ``nodes`` and ``skipped_nodes`` into a folder, and return the nodes."""
-    rows = union_nodes(graph)
-    tables = {"nodes": unique_nodes(rows), "skipped_nodes": skipped_nodes(rows)}
-    return write_tables(rows.sparkSession, folder, tables)["nodes"]
+    """Write the tables ``nodes`` and ``skipped_nodes`` into a folder, and return the nodes.
+
+    One pass picks each id's row as ``unique_nodes`` does, and notes the ``n_rows`` that had the id and their ``files``.
+    """
+    files = F.filter(F.lit(list(NODE_FILES)), lambda _, file_no: F.getbit("file_bits", file_no) == 1)
+    by_id = (
+        union_nodes(graph)
+        .groupBy("id")
+        .agg(
+            F.expr(f"min_by(struct({', '.join(NODES.names[1:])}), struct({', '.join(_PRECEDENCE)})) AS first"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("bit_or(shiftleft(1, file_no)) AS file_bits"),
+        )
+        .select("id", "first.*", "n_rows", files.alias("files"))
+    )
+    without_id = Observation()
+    noted = ("max(if(id IS NULL, n_rows, NULL)) AS n_rows", "max(if(id IS NULL, array_join(files, ' '), NULL)) AS files")
+    nodes = write_table(by_id.observe(without_id, *map(F.expr, noted)).where("id IS NOT NULL"), f"{folder}/nodes")
+
+    skipped = nodes.where("n_rows > 1").selectExpr("id", "'duplicate_id' AS reason", "n_rows - 1 AS n_skipped", "files")
+    if without_id.get["n_rows"]:
+        missing = (None, "missing_id", without_id.get["n_rows"], without_id.get["files"].split())
+        skipped = skipped.union(nodes.sparkSession.range(1, numPartitions=1).select(*map(F.lit, missing)))
+    skipped.write.parquet(f"{folder}/skipped_nodes")
+    return nodes.select(*NODES.names)
 
 
 def load_edges(graph: RawGraph, nodes: DataFrame, folder: str) -> DataFrame:
-    """Write the tables ``edges`` and ``skipped_edges`` into a folder, and return the edges."""
-    with cached(check_edges(union_edges(graph), nodes)) as checked:
-        tables = {
-            "edges": checked.where("missing_end IS NULL").drop("missing_end"),
-            "skipped_edges": checked.where("missing_end IS NOT NULL"),
-        }
-        return write_tables(nodes.sparkSession, folder, tables)["edges"]
+    """Write the tables ``edges`` and ``skipped_edges`` into a folder in one pass, and return the edges."""
+    table_name = "if(missing_end IS NULL, 'edges', 'skipped_edges') AS table_name"
+    write_split(check_edges(union_edges(graph), nodes).selectExpr("*", table_name), folder, ["edges", "skipped_edges"])
+    return nodes.sparkSession.read.schema(EDGES).parquet(f"{folder}/edges")

@@ -23,6 +23,7 @@ class Graph:
     def __init__(self, nodes: DataFrame, edges: DataFrame):
         self.nodes = nodes
         self.edges = count_parallel(edges)
+        self._each_edge = edges
 
     def nodes_among(self, ids: DataFrame) -> DataFrame:
         """The nodes whose ``id`` is in ``ids``."""
@@ -38,8 +39,12 @@ class Graph:
 
     def hops(self, limit: int | None = None) -> DataFrame:
         """One row of ``src, type, dst`` per edge, parallel or not. Rows after the first ``limit`` may be left out."""
-        copies = "n_edges" if limit is None else f"least(n_edges, {limit})"
-        return self.edges.selectExpr(*_PATH_ORDER, f"explode(sequence(1L, {copies}))").select(*_PATH_ORDER)
+        return self._each_edge.select(*_PATH_ORDER)
+
+    def edge_counts(self) -> DataFrame:
+        """Every node with the ``n_edges`` that touch it, parallel ones included."""
+        ends = self.hops().selectExpr("explode(array_distinct(array(src, dst))) AS id")
+        return self.nodes.join(count_parallel(ends), "id", "left").fillna(0, "n_edges")
 
     def neighbours(self) -> DataFrame:
         """Every ``node`` with each distinct ``neighbour`` in either direction, and the ``n_edges`` between them."""

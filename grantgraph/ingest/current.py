@@ -28,8 +28,8 @@ def in_file_order(records: DataFrame) -> DataFrame:
     return records.withColumn("load_order", F.struct(version, "file_path", "line_no"))
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema``: text is parsed strictly, other types are cast, and absent columns are null."""
+def conform(df: DataFrame, schema: StructType, *carried: str) -> DataFrame:
+    """The columns of ``schema``, then ``carried``: text is parsed strictly, others are cast, absent ones are null."""
     columns = []
     for field in schema:
         if field.name not in df.columns:
@@ -39,7 +39,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         else:
             value = df[field.name].cast(field.dataType)
         columns.append(value.alias(field.name))
-    return df.select(*columns)
+    return df.select(*columns, *carried)
 
 
 def project_attributes(projects: DataFrame) -> DataFrame:

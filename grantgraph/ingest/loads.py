@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.ingest.current import conform, current_projects, in_file_order
-from grantgraph.operators.lineage import cached
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import with_preceding_total
 from grantgraph.operators.skew import skew_join, spread
 from grantgraph.schemas import INT, PROJECT_COLUMNS, RESULT_OVERVIEW, TABLES, record
 from grantgraph.sources import responses
 from grantgraph.sources.downloads import classify_files, current_files
-from grantgraph.sources.exports import decode_files, kept_records, rejected_lines
+from grantgraph.sources.exports import kept_records, rejected_lines, stored_lines
 from grantgraph.sources.folders import Versions
 from grantgraph.sources.tables import DataFolder, publish_tables, read_published, write_tables
 
@@ -29,9 +29,9 @@ STORED_PROJECTS = record(PROJECT_COLUMNS, file_year=INT)
 
 def load_exports(files: DataFrame, kinds: Sequence[str], output_dir: str) -> dict[str, DataFrame]:
     """Replace the tables of ``kinds`` with the current files, and list what was dropped in ``rejected``."""
-    with cached(decode_files(current_files(files, *kinds))) as lines:
-        tables = {kind: kept_records(lines, kind) for kind in kinds}
-        return publish_tables(files.sparkSession, output_dir, {**tables, "rejected": rejected_lines(lines)})
+    lines = stored_lines(current_files(files, *kinds))
+    tables = {kind: kept_records(lines, kind) for kind in kinds}
+    return publish_tables(files.sparkSession, output_dir, {**tables, "rejected": rejected_lines(lines)})
 
 
 def load_data_folder(files: DataFrame, output_dir: str, **other_tables: DataFrame) -> DataFolder:
@@ -39,8 +39,8 @@ def load_data_folder(files: DataFrame, output_dir: str, **other_tables: DataFram
 
     Rows are numbered by version, file and line. Only the line counts of the files are sorted for that.
     """
-    spark = files.sparkSession
-    with cached(decode_files(classify_files(files))) as lines, Versions(spark, output_dir).publish() as folder:
+    spark, lines = files.sparkSession, stored_lines(classify_files(files))
+    with Versions(spark, output_dir).publish() as folder:
         lengths = lines.groupBy("version", "file_path").agg(F.max("line_no").alias("n_lines"))
         starts = with_preceding_total(lengths, "lines_before", F.col("n_lines"), ["version", "file_path"])
         tables = dict(other_tables, rejected=rejected_lines(lines))
@@ -59,14 +59,14 @@ def load_responses(calls: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
     ``overview`` lists the main fields of every result, whatever endpoint it came from.
     """
-    with cached(responses.answered_calls(spread(calls, "call_id"))) as answered:
-        tables = {
-            "project_results": responses.endpoint_results(answered, responses.PROJECT_ENDPOINT),
-            "publication_results": responses.endpoint_results(answered, responses.PUBLICATION_ENDPOINT),
-            "overview": responses.result_rows(answered, RESULT_OVERVIEW),
-            "failed_calls": responses.failed_calls(answered),
-        }
-        return publish_tables(calls.sparkSession, output_dir, tables)
+    answered = store(responses.answered_calls(spread(calls, "call_id")))
+    tables = {
+        "project_results": responses.endpoint_results(answered, responses.PROJECT_ENDPOINT),
+        "publication_results": responses.endpoint_results(answered, responses.PUBLICATION_ENDPOINT),
+        "overview": responses.result_rows(answered, RESULT_OVERVIEW),
+        "failed_calls": responses.failed_calls(answered),
+    }
+    return publish_tables(calls.sparkSession, output_dir, tables)
 
 
 def create_project_table(projects: DataFrame, table_dir: str) -> DataFrame:
@@ -82,14 +82,14 @@ def upsert_projects(files: DataFrame, table_dir: str) -> DataFrame:
     """
     spark = files.sparkSession
     stored = read_published(spark, table_dir, "projects", STORED_PROJECTS)
-    with cached(decode_files(current_files(files, "project"))) as lines:
-        delivered = kept_records(lines, "project")
-        tables = {
-            "projects": merge_projects(stored, current_projects(in_file_order(delivered))),
-            "without_id": delivered.where("application_id IS NULL"),
-            "rejected": rejected_lines(lines),
-        }
-        return publish_tables(spark, table_dir, tables)["projects"]
+    lines = stored_lines(current_files(files, "project"))
+    delivered = kept_records(lines, "project")
+    tables = {
+        "projects": merge_projects(stored, current_projects(in_file_order(delivered))),
+        "without_id": delivered.where("application_id IS NULL"),
+        "rejected": rejected_lines(lines),
+    }
+    return publish_tables(spark, table_dir, tables)["projects"]
 
 
 def merge_projects(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantgraph.annotation.lexicon import Lexicon
-from grantgraph.annotation.records import RECORD_KEY, mention_rows, tag_records
+from grantgraph.annotation.records import RECORD_KEY, Records, mention_rows
 from grantgraph.annotation.tagger import Tagger
 from grantgraph.functions.identifiers import raw_curie
 from grantgraph.functions.text import surface_key
@@ -21,6 +21,8 @@ from grantgraph.operators.skew import skew_join
 SPELLING_SHARE = 0.25
 STATUS_SHARE = 0.25
 CONTEXT_SHARE = 0.5
+# How much each status of a written form speaks for its entry.
+STANDING = {"name": 1.0, "synonym": 0.5, "former_name": 0.0}
 
 _MENTION = (*RECORD_KEY, "field", "start")
 # Half of the closeness ignores case, so that a change of case costs less than a change of punctuation.
@@ -29,15 +31,19 @@ _SPELLING = """array_max(transform(surfaces, surface -> if(text = surface, 1D,
         / (2 * greatest(length(lower(text)), length(lower(surface)))))))"""
 
 
-def score_matches(records: DataFrame, lexicon: Lexicon, model_dir: str) -> DataFrame:
+def score_matches(records: Records, lexicon: Lexicon, model_dir: str, statuses: DataFrame | None = None) -> DataFrame:
     """One row per mention and entry that it may mean, ranked from 1 by a ``score`` made of three parts.
 
     ``spelling`` is the closeness to the entry's nearest written form. ``status`` grows with the entry's weight
     among the candidates, and with the form being its own name and not a synonym. ``context`` is the entry's
     probability given the record's words, and 1 for a sole candidate.
+
+    ``statuses`` may give the ``status`` of rows of ``surface, db, id``. A form that it does not rate counts as a name
+    if it spells the entry's name, and else as a synonym.
     """
-    mentions = store(mention_rows(tag_records(records, Tagger(_candidates(lexicon)), ["start", "text", "candidates"])))
-    documents = store(with_words(records.drop("annotatable"), *RECORD_KEY))
+    tagger = Tagger(_candidates(lexicon, statuses))
+    mentions = store(mention_rows(records.tagged(tagger, ["start", "text", "candidates"])))
+    documents = store(with_words(records.texts().drop("annotatable"), *RECORD_KEY))
 
     options = mentions.selectExpr(*_MENTION, "text", "size(candidates) > 1 AS in_doubt", "inline(candidates)")
     certain, doubtful = options.where("NOT in_doubt"), options.where("in_doubt")
@@ -71,7 +77,7 @@ def _scored(options: DataFrame, context: Column) -> DataFrame:
     return options.select(*_MENTION, "text", "db", "id", "entry_name", *parts).withColumn("score", score)
 
 
-def _candidates(lexicon: Lexicon) -> DataFrame:
+def _candidates(lexicon: Lexicon, statuses: DataFrame | None) -> DataFrame:
     """Each key's entries, with their ``label`` for the word model, their ``status`` and their written ``surfaces``."""
     entries = lexicon.entries.groupBy("surface_key", "db", "id").agg(
         F.expr("min(struct(-weight, entry_name)).entry_name AS entry_name"),
@@ -79,8 +85,13 @@ def _candidates(lexicon: Lexicon) -> DataFrame:
         F.bool_or(surface_key("entry_name") == F.col("surface_key")).alias("is_name"),
         F.expr("sort_array(collect_set(surface)) AS surfaces"),
     )
+    standing = F.when(F.col("is_name"), STANDING["name"]).otherwise(STANDING["synonym"])
+    if statuses is not None:
+        stated = F.max(F.coalesce(*(F.when(F.col("status") == name, value) for name, value in STANDING.items())))
+        ratings = statuses.groupBy(surface_key("surface").alias("surface_key"), "db", "id").agg(stated.alias("stated"))
+        entries, standing = entries.join(ratings, ["surface_key", "db", "id"], "left"), F.coalesce("stated", standing)
     relative_weight = F.try_divide("weight", F.max("weight").over(Window.partitionBy("surface_key")))
-    status = (F.coalesce(relative_weight, F.lit(1.0)) + F.col("is_name").cast("double")) / 2
+    status = (F.coalesce(relative_weight, F.lit(1.0)) + standing) / 2
     rated = entries.withColumns({"label": raw_curie(F.struct("db", "id")), "status": status})
     candidates = F.collect_list(F.struct("db", "id", "entry_name", "label", "status", "surfaces"))
     return rated.groupBy("surface_key").agg(candidates.alias("candidates"))

@@ -1,13 +1,15 @@
 """How likely a core project is to lead to a patent, going by its first award alone."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantgraph.functions.text import words
 from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import first_rows
+from grantgraph.operators.skew import lookup_join
 from grantgraph.sources.folders import Versions
 
 # What is known about an award when it is made, each as a category.
@@ -18,28 +20,42 @@ TRAITS = {
     "decade": "fy DIV 10",
 }
 REGULARIZATION = 0.002
-_FEATURES = 1 << 12
+# A trait counts as often as this, which makes it weigh about as much as all words of an abstract together.
+_TRAIT_WEIGHT = 16
+_FEATURES = 1 << 16
 
 
-def first_awards(projects: DataFrame, patents: DataFrame) -> DataFrame:
-    """Each core project with the ``TRAITS`` of its first application, and whether it ``has_patent``."""
+def first_awards(projects: DataFrame, abstracts: DataFrame, patents: DataFrame) -> DataFrame:
+    """Each core project with whether it ``has_patent``, and the ``traits`` and ``words`` of its first application.
+
+    The words are the distinct ones of the title and of all of that application's abstracts.
+    """
     first = first_rows(projects.dropna(subset="core_project_num"), ["core_project_num"], ["application_id"])
+    traits = F.array_compact(F.array(*(F.expr(f"concat('{name}=', {value})") for name, value in TRAITS.items())))
+    first = store(first.select("core_project_num", "application_id", "project_title", traits.alias("traits")))
+
+    own = lookup_join(abstracts, first.select("application_id"), "application_id", "left_semi")
+    texts = own.select("application_id", "abstract_text").union(first.select("application_id", "project_title"))
+    used = texts.select("application_id", F.explode(words("abstract_text")).alias("word"))
+    vocabularies = used.groupBy("application_id").agg(F.collect_set("word").alias("words"))
+
     patented = patents.where("patent_id IS NOT NULL").selectExpr("project_id AS core_project_num", "true AS has_patent")
-    labelled = first.join(patented.distinct(), "core_project_num", "left").fillna(False, "has_patent")
-    traits = (f"string({value}) AS {name}" for name, value in TRAITS.items())
-    return labelled.selectExpr("core_project_num", "has_patent", *traits)
+    return (
+        first.join(vocabularies, "application_id", "left")
+        .join(patented.distinct(), "core_project_num", "left")
+        .selectExpr("core_project_num", "nvl(has_patent, false) AS has_patent", "traits", "nvl(words, array()) AS words")
+    )
 
 
-def train_patent_model(awards: DataFrame, model_dir: str) -> None:
-    """Fit a logistic regression to ``first_awards`` and publish it.
+def train_patent_model(awards: DataFrame, model_dir: str, regularization: float = REGULARIZATION) -> None:
+    """Fit a logistic regression to the hashed traits and words of stored ``first_awards``, and publish it.
 
-    Awards with equal traits are one weighted example, so the solver's passes do not grow with the table.
-    One award of each outcome without traits is added, which gives a model even if an outcome never occurs.
+    One award of each outcome without either is added, which gives a model even if an outcome never occurs.
     """
-    prior = awards.sparkSession.range(2).selectExpr("boolean(id) AS has_patent")
-    counted = awards.unionByName(prior, allowMissingColumns=True).groupBy(*TRAITS, "has_patent").count()
-    regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, standardization=False, tol=1e-4)
-    model = regression.fit(_with_features(store(counted)).withColumn("label", F.expr("double(has_patent)")))
+    prior = awards.sparkSession.range(2, numPartitions=1).selectExpr("boolean(id)", "array()", "array()")
+    examples = _with_features(awards.select("has_patent", "traits", "words").union(prior))
+    regression = LogisticRegression(regParam=regularization * _TRAIT_WEIGHT**2, standardization=False, tol=1e-5)
+    model = regression.fit(examples.withColumn("label", F.expr("double(has_patent)")))
     with Versions(awards.sparkSession, model_dir).publish() as folder:
         model.save(f"{folder}/model")
 
@@ -52,4 +68,6 @@ def patent_probabilities(awards: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _with_features(awards: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=_FEATURES).transform(awards)
+    terms = F.concat(F.flatten(F.array_repeat("traits", _TRAIT_WEIGHT)), "words")
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)
+    return hashing.transform(awards.withColumn("terms", terms))

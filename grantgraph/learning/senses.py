@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.annotation.lexicon import Lexicon
-from grantgraph.annotation.records import RECORD_KEY, tag_records
+from grantgraph.annotation.records import RECORD_KEY, Records
 from grantgraph.annotation.tagger import Tagger
 from grantgraph.learning.word_model import WordModel
 from grantgraph.operators.skew import skew_join
@@ -36,9 +36,9 @@ def choose_senses(cases: DataFrame, senses: DataFrame, model_dir: str) -> DataFr
     return weighed.groupBy(*keys).agg(F.expr(best)).selectExpr(*keys, "best.db predicted_db", "best.id predicted_id")
 
 
-def records_mentioning(records: DataFrame, surfaces: DataFrame, lexicon: Lexicon) -> DataFrame:
+def records_mentioning(records: Records, surfaces: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each record with each ``surface_key`` of ``surfaces`` that it mentions."""
-    tagged = tag_records(records, Tagger(lexicon.keys()), ["surface_key"])
+    tagged = records.tagged(Tagger(lexicon.keys()), ["surface_key"])
     mentioned = "explode(array_union(title_annotations.surface_key, abstract_annotations.surface_key)) AS surface_key"
     return skew_join(tagged.selectExpr(*RECORD_KEY, mentioned), surfaces, "surface_key", "left_semi")
 

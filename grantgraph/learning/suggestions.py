@@ -1,44 +1,64 @@
-"""Entities that a project probably concerns but does not name, from association rules between entities."""
+"""Entities that a project probably concerns but does not name, by factorizing all project-entity links."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from grantgraph.annotation.entities import entity_links
-from grantgraph.operators.lineage import store
-from grantgraph.operators.pairs import frequent_pairs
+from grantgraph.operators.embeddings import factorize
+from grantgraph.operators.lineage import store_counted
 from grantgraph.operators.ranking import top_rows
-from grantgraph.operators.skew import skew_join, spread
+from grantgraph.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
+DIMENSIONS = 96
+PASSES = 6
 
-def association_rules(sets: DataFrame, min_projects: int = 2, min_confidence: float = 0.25) -> DataFrame:
-    """Rules that a project with ``entity_id`` also has ``suggestion``, with the smoothed share of cases that do."""
-    pairs = frequent_pairs(sets.selectExpr("application_id AS group", "explode(entities) AS item"), min_projects)
-    both_ways = pairs.selectExpr("stack(2, a, b, n_shared / (n_a + 1), b, a, n_shared / (n_b + 1))")
-    return both_ways.toDF("entity_id", "suggestion", "confidence").where(f"confidence >= {min_confidence}")
+# A task scores about this many projects against this many entities, in steps of a few projects.
+_TILE = (10_000, 50_000)
+_STEP = 256
 
 
-def suggest_entities(sets: DataFrame, asked: DataFrame, n: int = 10) -> DataFrame:
-    """Learn from the stored entity ``sets``, and rank ``n`` further entities for each of the sets in ``asked``.
+def suggest_entities(
+    sets: DataFrame,
+    asked: DataFrame,
+    n: int = 10,
+    dimensions: int = DIMENSIONS,
+    passes: int = PASSES,
+    tile: tuple[int, int] = _TILE,
+    seed: int = 0,
+) -> DataFrame:
+    """Learn from the stored entity ``sets``, and rank ``n`` further entities for those of them that are ``asked``.
 
-    An entity scores the summed squared confidence of the rules that lead to it. Where rules give too few,
-    the commonest entities fill the list.
+    Every link enters alternating least squares for implicit feedback (Hu et al. 2008), whose cost is linear in the
+    links. Every entity is then scored for every asked project, tile by tile, and only the best leave a tile.
     """
-    largest = asked.selectExpr("coalesce(max(size(entities)), 0)").first()[0]
-    asked = spread(asked.select("application_id", "entities"), "application_id")
-    by_rule = skew_join(entity_links(asked), store(association_rules(sets)), "entity_id").selectExpr(
-        "application_id", "suggestion AS entity_id", "confidence * confidence AS score"
+    # Entity ids have a colon, so no application number can be mistaken for one.
+    links = entity_links(sets).selectExpr("string(application_id) AS left", "entity_id AS right")
+    solver = ALS(rank=dimensions, maxIter=passes, implicitPrefs=True, alpha=30, regParam=0.1, seed=seed)
+    vectors = factorize(links, solver)
+    projects, n_projects = store_counted(
+        asked.selectExpr("application_id", "entities", "string(application_id) AS node").join(vectors, "node")
     )
+    entities, n_entities = store_counted(vectors.join(links.selectExpr("right AS node").distinct(), "node"))
 
-    # Among as many of the commonest entities as a project has, plus n, at least n are new to it.
-    counts = entity_links(sets).groupBy("entity_id").count()
-    commonest = top_rows(counts, [], [F.desc("count"), "entity_id"], largest + n)
-    places = asked.selectExpr("application_id", f"explode(sequence(1, size(entities) + {n})) AS rank")
-    by_frequency = skew_join(places, commonest.withColumn("rank", F.expr("int(rank)")), "rank")
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        counts = {"row": ceil(n_projects / tile[0]) or 1, "column": ceil(n_entities / tile[1]) or 1}
+        places = (f"pmod(hash(node), {counts[own]}) `{own}`", f"explode(sequence(0, {counts[other] - 1})) `{other}`")
+        return side.selectExpr("*", *places).groupBy("row", "column")
 
-    offers = by_rule.unionByName(by_frequency.drop("rank"), allowMissingColumns=True)
-    totals = offers.groupBy("application_id", "entity_id").agg(F.expr("sum(score) score"), F.expr("max(count) count"))
-    new = totals.join(entity_links(asked), ["application_id", "entity_id"], "left_anti")
-    best = top_rows(new, ["application_id"], [F.desc(F.round("score", 9)), F.desc("count"), "entity_id"], n)
+    best_of_tiles = (
+        tiles(projects, "row", "column")
+        .cogroup(tiles(entities, "column", "row"))
+        .applyInArrow(lambda left, right: _best(left, right, n), "application_id long, entity_id string, score double")
+    )
+    best = top_rows(best_of_tiles, ["application_id"], [F.desc("score"), "entity_id"], n)
     return best.select("application_id", "rank", "entity_id")
 
 
@@ -47,3 +67,20 @@ def hide_one_entity(sets: DataFrame, min_entities: int = 5) -> DataFrame:
     picked = "entities[int(pmod(application_id, size(entities)))]"
     hidden = f"if(size(entities) >= {min_entities}, {picked}, NULL) AS hidden"
     return sets.selectExpr("*", hidden).withColumn("entities", F.expr("array_except(entities, array(hidden))"))
+
+
+def _best(projects: pa.Table, entities: pa.Table, n: int) -> pa.Table:
+    """For each project of a tile, the ``n`` entities with the highest dot product that it does not have."""
+    entities, n = entities.sort_by("node"), min(n, len(entities))
+    schema = pa.schema({"application_id": pa.int64(), "entity_id": pa.string(), "score": pa.float64()})
+    found = [schema.empty_table()]
+    names, factors = entities["node"].combine_chunks(), pc.list_flatten(entities["vector"]).to_numpy()
+    for step in projects.combine_chunks().to_batches(_STEP) if n and len(projects) else ():
+        scores = step["vector"].flatten().to_numpy().reshape(len(step), -1) @ factors.reshape(len(names), -1).T
+        own = pc.index_in(step["entities"].flatten(), names).fill_null(-1).to_numpy()
+        owner = np.repeat(np.arange(len(step)), step["entities"].value_lengths())
+        scores[owner[own >= 0], own[own >= 0]] = -np.inf
+        row, column = np.repeat(np.arange(len(step)), n), np.argpartition(-scores, n - 1)[:, :n].ravel()
+        best = pa.table([step["application_id"].take(row), names.take(column), scores[row, column]], schema=schema)
+        found.append(best.filter(np.isfinite(scores[row, column])))
+    return pa.concat_tables(found)

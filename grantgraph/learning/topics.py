@@ -3,55 +3,70 @@
 Nearness is the cosine. By Euclidean distance, the vaguest centre is nearest to most sparse texts and swallows them.
 """
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantgraph.operators.lineage import store
+from grantgraph.operators.ranking import top_rows
+from grantgraph.operators.skew import skew_join
 from grantgraph.sources.folders import Versions
+from grantgraph.sources.tables import read_published
 
-VOCABULARY_SIZE = 4000
 WORDS_PER_TOPIC = 5
-# Every text gets the empty word with this weight, so that a text without known words still has a direction.
-_EMPTY_WORD = ("", 1e-3)
-
-
-def train_topics(documents: DataFrame, stopwords: DataFrame, model_dir: str, n_topics: int = 20, seed: int = 0) -> None:
-    """Learn at most ``n_topics`` topics from rows of distinct ``words``, and publish them."""
-    commonest = (
-        documents.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .join(stopwords, "word", "left_anti")
-        .withColumn("rarity", F.log1p(documents.select(F.count("*")).scalar() / F.col("count")))
-        .orderBy(F.desc("count"), "word")
-        .select("word", "rarity")
-        .take(VOCABULARY_SIZE)
-    )
-    vocabulary, rarity = zip(*commonest, _EMPTY_WORD, strict=True)
-    steps = [
-        CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="words", outputCol="counts"),
-        ElementwiseProduct(scalingVec=list(rarity), inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed, predictionCol="topic"),
-    ]
-    model = Pipeline(stages=steps).fit(_with_empty_word(documents))
+
+
+def train_topics(
+    documents: DataFrame,
+    stopwords: DataFrame,
+    model_dir: str,
+    n_topics: int = 20,
+    dimensions: int = 1 << 16,
+    tolerance: float = 1e-3,
+    seed: int = 0,
+) -> None:
+    """Learn at most ``n_topics`` topics from stored rows of distinct ``words``, and publish them.
+
+    All words count: they are hashed into ``dimensions``. K-means runs until no centre turns by more than
+    ``tolerance`` in cosine distance.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=dimensions, binary=True)
+    worded = documents.where("size(words) > 0")
+    hashed = hashing.transform(_with_terms(documents if worded.isEmpty() else worded))
+    # One more text without terms keeps the weight of a word that is in every text above zero.
+    blank = hashing.transform(documents.sparkSession.range(1).selectExpr("CAST(array() AS ARRAY<STRING>) AS terms"))
+    weighting = IDF(inputCol="counts", outputCol="features").fit(hashed.select("counts").union(blank.select("counts")))
+    k_means = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", seed=seed, predictionCol="topic")
+    centres = k_means.setTol(tolerance).setMaxIter(2**31 - 1).fit(weighting.transform(hashed))
+
+    model = PipelineModel([hashing, weighting, centres])
     with Versions(documents.sparkSession, model_dir).publish() as folder:
         model.save(f"{folder}/model")
+        _names(model.transform(_with_terms(documents)), stopwords).write.parquet(f"{folder}/names")
 
 
 def assign_topics(documents: DataFrame, model_dir: str) -> DataFrame:
     """Replace ``words`` by the nearest published ``topic`` and the ``topic_words`` that set it apart."""
-    model = PipelineModel.load(f"{Versions(documents.sparkSession, model_dir).current()}/model")
-    vocabulary, centres = np.array(model.stages[0].vocabulary), np.array(model.stages[-1].clusterCenters())
-    others = (centres.sum(axis=0) - centres) / max(len(centres) - 1, 1)
-    telling = np.argsort(others - centres, axis=1, kind="stable")[:, :WORDS_PER_TOPIC]
-    names = F.lit([" ".join(filter(None, words)) for words in vocabulary[telling]])
-    assigned = model.transform(_with_empty_word(documents)).withColumn("topic_words", F.get(names, "topic"))
-    return assigned.select(*documents.drop("words").columns, "topic", "topic_words")
+    spark = documents.sparkSession
+    model = PipelineModel.load(f"{Versions(spark, model_dir).current()}/model")
+    one_per_topic = read_published(spark, model_dir, "names", "topic INT, topic_words STRING")
+    assigned = model.transform(_with_terms(documents)).join(F.broadcast(one_per_topic), "topic", "left")
+    return assigned.select(*documents.drop("words").columns, "topic", "topic_words").fillna("", "topic_words")
+
+
+def _names(assigned: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Each topic's words that are both frequent in it and mostly found there."""
+    counts = store(assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count())
+    overall = counts.groupBy("word").agg(F.sum("count").alias("overall")).join(stopwords, "word", "left_anti")
+    telling = [F.desc(F.expr("count / overall * count")), "word"]
+    best = top_rows(skew_join(counts, overall, "word"), ["topic"], telling, WORDS_PER_TOPIC)
+    return best.groupBy("topic").agg(
+        F.expr("concat_ws(' ', sort_array(collect_list(struct(rank, word))).word) AS topic_words")
+    )
 
 
-def _with_empty_word(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("words", F.array_append("words", _EMPTY_WORD[0]))
+def _with_terms(documents: DataFrame) -> DataFrame:
+    """A text without words gets the empty one, since the cosine needs a direction."""
+    return documents.withColumn("terms", F.expr("if(size(words) > 0, words, array(''))"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.skew import lookup_join, skew_join
 from grantgraph.sources.tables import publish_tables, read_published
 
 # Every label starts out with this many words drawn from all documents.
@@ -21,6 +21,7 @@ SMOOTHING_WORDS = 2000
 
 # Weights are whole millionths, so that sums do not depend on their order and equal texts score the same.
 _UNIT = 1_000_000
+_EVIDENCE = f"weight / {_UNIT} + n_words * coalesce(dilution, 0) AS evidence"
 _WORDS = "label_code BIGINT, word_code BIGINT, weight BIGINT"
 _LABELS = "label_code BIGINT, label STRING, n_documents BIGINT, dilution DOUBLE"
 
@@ -61,9 +62,18 @@ class WordModel:
         return cls(words, read_published(spark, model_dir, "labels", _LABELS))
 
     def weigh_all(self, documents: DataFrame) -> DataFrame:
-        """The ``evidence`` of each document for every ``label``. Its columns other than ``words`` must identify it."""
-        labels = self.labels.select(F.collect_list("label")).scalar()
-        return self.weigh(documents.withColumn("label", labels).withColumn("label", F.explode("label")))
+        """The ``evidence`` of each document for every ``label``. Its columns other than ``words`` must identify it.
+
+        A document's words meet the model once, by word. The empty word, which every document is given and every
+        label has with no weight, brings in the labels that share no word with it.
+        """
+        keys = [*documents.drop("words").columns, "n_words"]
+        padded = documents.withColumn("n_words", F.size("words")).withColumn("words", F.array_append("words", ""))
+        weights = self.words.union(self.labels.selectExpr("label_code", "xxhash64('')", "0L"))
+        by_word = weights.groupBy("word_code").agg(F.expr("collect_list(struct(label_code, weight)) AS weights"))
+        hits = lookup_join(_word_rows(padded, *keys), by_word, "word_code").select(*keys, F.inline("weights"))
+        sums = hits.groupBy(*keys, "label_code").agg(F.expr("sum(weight) AS weight"))
+        return skew_join(sums, self.labels, "label_code").selectExpr(*keys, "label", "n_documents", _EVIDENCE)
 
     def weigh(self, candidates: DataFrame) -> DataFrame:
         """The ``evidence`` of each row's ``words`` for its own ``label``, which is 0 for an unknown label."""
@@ -72,9 +82,8 @@ class WordModel:
         hits = skew_join(_word_rows(coded, *keys), self.words, ["label_code", "word_code"], "left")
         sums = hits.groupBy(*keys).agg(F.expr("coalesce(sum(weight), 0) AS weight"))
         weighed = coded.selectExpr(*keys, "label", "size(words) AS n_words").join(sums, keys)
-        evidence = f"weight / {_UNIT} + n_words * coalesce(dilution, 0) AS evidence"
         return skew_join(weighed, self.labels.drop("label"), "label_code", "left").selectExpr(
-            *keys[:-1], "label", "coalesce(n_documents, 0) AS n_documents", "n_words", evidence
+            *keys[:-1], "label", "coalesce(n_documents, 0) AS n_documents", "n_words", _EVIDENCE
         )
 
 

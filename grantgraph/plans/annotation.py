@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from grantgraph import stages
 from grantgraph.annotation import entities, records
 from grantgraph.annotation.lexicon import Lexicon, curie_spellings
+from grantgraph.annotation.saved import SavedAnnotations, describe_refresh
 from grantgraph.annotation.tagger import Tagger
 from grantgraph.functions.mentions import all_mentions, top_terms
+from grantgraph.ingest.current import current_projects
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.sources.folders import Versions, scratch_folder
 from grantgraph.sources.text_files import read_annotations, write_annotations
@@ -15,7 +17,7 @@ from grantgraph.sources.text_files import read_annotations, write_annotations
 
 def project_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each titled application with each of its abstracts, and whether that abstract is worth annotating."""
-    return Warehouse(spark, data_dir).records
+    return Warehouse(spark, data_dir).records.texts()
 
 
 def find_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,24 @@ def annotate_exports(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def save_annotations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring saved annotations up to date, tagging only new and changed records, and count what was done."""
+    data, saved = Warehouse(spark, data_dir), SavedAnnotations(spark, output_dir or scratch_folder(spark, "annotations"))
+    return saved.refresh(data.records, data.lexicon).groupBy("action").agg(F.count("*").alias("n_records"))
+
+
+def refresh_annotations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2025
+) -> DataFrame:
+    """Save the annotations as they stood before ``year``, apply that year's files, and show each record's change."""
+    data, saved = Warehouse(spark, data_dir), SavedAnnotations(spark, output_dir or scratch_folder(spark, "annotations"))
+    projects, abstracts = (data.lines(name).where(F.col("file_year") < year) for name in ("projects", "abstracts"))
+    saved.refresh(records.Records(current_projects(projects), abstracts), data.lexicon)
+    before = saved.read()
+    actions = saved.refresh(data.records, data.lexicon)
+    return describe_refresh(actions, before, saved.read(), data["curie_prefixes"])
+
+
 def normalize_curies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical form of every identifier in the lexicon, which shows those that collide or have none."""
     data = Warehouse(spark, data_dir)
@@ -59,7 +79,15 @@ def normalize_curies(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """By fiscal year, how many applications get through each step of annotation."""
     data = Warehouse(spark, data_dir)
-    return entities.annotation_coverage(data.projects, data.records, data.entity_tagger)
+    return entities.annotation_coverage(data.records, data.entity_tagger)
+
+
+def evaluate_entity_tagging(spark: SparkSession, data_dir: str, annotations_dir: str | None = None) -> DataFrame:
+    """Each entity's precision and recall against the keywords that the search service gives the same applications."""
+    data = Warehouse(spark, data_dir, annotations_dir)
+    keywords = data["project_records"].selectExpr("appl_id AS application_id", "pref_terms").dropna()
+    compared = keywords.join(records.require_text(data.projects, "project_title"), "application_id", "left_semi")
+    return entities.keyword_agreement(data.entity_sets(), compared, Lexicon(data["lexicon"]), data["curie_prefixes"])
 
 
 def lexicon_update_impact(spark: SparkSession, data_dir: str, vocabulary: str = "prox") -> DataFrame:

@@ -1,4 +1,7 @@
-"""Reports on the entities that projects study."""
+"""Reports on the entities that projects study.
+
+Each tags the corpus, unless ``annotations_dir`` names annotations that an earlier job saved.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,68 +13,76 @@ from grantgraph.plans.graph import DEFAULT_ENTITY
 from grantgraph.plans.warehouse import Warehouse
 
 
-def entity_funding_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_funding_by_year(spark: SparkSession, data_dir: str, annotations_dir: str | None = None) -> DataFrame:
     """The money behind each entity in each fiscal year, in full and without double counting."""
-    return entities.entity_funding(Warehouse(spark, data_dir).entity_sets("fy", "total_cost"))
+    return entities.entity_funding(Warehouse(spark, data_dir, annotations_dir).entity_sets("fy", "total_cost"))
 
 
-def emerging_entities(spark: SparkSession, data_dir: str, last_fy: int = 2025) -> DataFrame:
+def emerging_entities(
+    spark: SparkSession, data_dir: str, last_fy: int = 2025, annotations_dir: str | None = None
+) -> DataFrame:
     """The hundred entities whose share of projects grew most in the five years up to ``last_fy``."""
-    return entities.emerging_entities(Warehouse(spark, data_dir).entity_sets("fy"), last_fy)
+    return entities.emerging_entities(Warehouse(spark, data_dir, annotations_dir).entity_sets("fy"), last_fy)
 
 
-def institute_entity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def institute_entity_profile(spark: SparkSession, data_dir: str, annotations_dir: str | None = None) -> DataFrame:
     """The ten entities that are most specific to each institute, under their names in the graph."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, data_dir, annotations_dir)
     terms, prefixes = store(data.terms), data["curie_prefixes"]
     links = term_edges(terms, prefixes).selectExpr("application_id", "dst AS entity_id").dropna().distinct()
     names = entity_nodes(terms, prefixes).groupBy("id").agg(F.expr("nullif(min(name), '')")).toDF("entity_id", "name")
     return entities.institute_profiles(links.join(data.projects, "application_id"), names)
 
 
-def entity_outcome_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_outcome_reach(spark: SparkSession, data_dir: str, annotations_dir: str | None = None) -> DataFrame:
     """The patents and trials that each entity leads to through the projects that study it."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, data_dir, annotations_dir)
     links = outcome_links(patents=data.patents, trials=data.trials)
     return entities.entity_outcome_reach(data.entity_sets("core_project_num"), links).drop("n_publications")
 
 
-def approx_entity_publication_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_entity_publication_reach(
+    spark: SparkSession, data_dir: str, annotations_dir: str | None = None
+) -> DataFrame:
     """An estimate of the distinct publications that each entity leads to."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, data_dir, annotations_dir)
     return entities.entity_publication_reach(data.entity_sets("core_project_num"), data["publinks"])
 
 
-def entity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_cooccurrence(spark: SparkSession, data_dir: str, annotations_dir: str | None = None) -> DataFrame:
     """The entities that projects study together, and how much more often than by chance."""
-    return associations.cooccurrence(Warehouse(spark, data_dir).entity_sets())
+    return associations.cooccurrence(Warehouse(spark, data_dir, annotations_dir).entity_sets())
 
 
-def approx_frequent_entity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_entity_pairs(spark: SparkSession, data_dir: str, annotations_dir: str | None = None) -> DataFrame:
     """The pairs of entities that at least half a percent of all projects study."""
-    return associations.frequent_entity_pairs(Warehouse(spark, data_dir).entity_sets())
+    return associations.frequent_entity_pairs(Warehouse(spark, data_dir, annotations_dir).entity_sets())
 
 
-def indirect_entity_links(spark: SparkSession, data_dir: str, source: str = DEFAULT_ENTITY) -> DataFrame:
+def indirect_entity_links(
+    spark: SparkSession, data_dir: str, source: str = DEFAULT_ENTITY, annotations_dir: str | None = None
+) -> DataFrame:
     """Little-studied connections: entities that share close partners with ``source`` but are not close to it."""
-    return associations.indirect_links(Warehouse(spark, data_dir).entity_sets(), source)
+    return associations.indirect_links(Warehouse(spark, data_dir, annotations_dir).entity_sets(), source)
 
 
-def related_entities(spark: SparkSession, data_dir: str, source: str = DEFAULT_ENTITY) -> DataFrame:
+def related_entities(
+    spark: SparkSession, data_dir: str, source: str = DEFAULT_ENTITY, annotations_dir: str | None = None
+) -> DataFrame:
     """Entities scored by their closeness to ``source`` through any chain of shared projects."""
-    return associations.related_entities(Warehouse(spark, data_dir).entity_sets(), source)
+    return associations.related_entities(Warehouse(spark, data_dir, annotations_dir).entity_sets(), source)
 
 
-def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_communities(spark: SparkSession, data_dir: str, annotations_dir: str | None = None) -> DataFrame:
     """The research themes of the entity co-occurrence network."""
-    return associations.entity_communities(Warehouse(spark, data_dir).entity_sets())
+    return associations.entity_communities(Warehouse(spark, data_dir, annotations_dir).entity_sets())
 
 
-def similar_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_projects(spark: SparkSession, data_dir: str, annotations_dir: str | None = None) -> DataFrame:
     """Possibly overlapping awards: applications of different core projects with nearly the same entities."""
-    return overlap.similar_projects(Warehouse(spark, data_dir).entity_sets("core_project_num"))
+    return overlap.similar_projects(Warehouse(spark, data_dir, annotations_dir).entity_sets("core_project_num"))
 
 
-def approx_nearest_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_nearest_projects(spark: SparkSession, data_dir: str, annotations_dir: str | None = None) -> DataFrame:
     """For every application, the five most similar ones from other core projects."""
-    return overlap.nearest_projects(Warehouse(spark, data_dir).entity_sets("core_project_num"))
+    return overlap.approx_nearest_projects(Warehouse(spark, data_dir, annotations_dir).entity_sets("core_project_num"))

@@ -1,12 +1,19 @@
-"""Jobs that build, load and query the property graph."""
+"""Jobs that build, load and query the property graph.
+
+The queries derive the graph from the data folder, unless ``graph_dir`` names one that an earlier job loaded.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantgraph import stages
-from grantgraph.graph import algorithms, build, load, model
+from grantgraph.graph import algorithms, build, load, model, subgraphs
 from grantgraph.graph.files import NODE_FILES, read_graph, write_graph
 from grantgraph.graph.refresh import PublicationEdges
+from grantgraph.operators.embeddings import PASSES
 from grantgraph.plans.warehouse import Warehouse
+from grantgraph.session import run_together
 from grantgraph.sources.folders import Versions, scratch_folder
 
 # The entity that searches through the graph start from, unless another is given.
@@ -88,26 +95,54 @@ def refresh_publication_edges(
     return edges.refresh(data.lines("projects"), data["publinks"], year)
 
 
-def one_hop_paths(spark: SparkSession, data_dir: str, limit: int = 25) -> DataFrame:
+def export_subgraphs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    entity: str = DEFAULT_ENTITY,
+    institute: str = "KA",
+    graph_dir: str | None = None,
+) -> DataFrame:
+    """Write the graph files of one topic and of one institute, and list their nodes with the edges kept and cut."""
+    root = output_dir or scratch_folder(spark, "subgraphs")
+    if graph_dir is None:
+        graph_dir = f"{root}/graph"
+        stages.save_graph(spark, build.build_graph(Warehouse(spark, data_dir).graph_sources()), graph_dir)
+    choices = {"topic": subgraphs.projects_linked_to(entity), "institute": subgraphs.projects_of_institute(institute)}
+
+    def export(name: str) -> DataFrame:
+        part = stages.export_subgraph(spark, graph_dir, choices[name], f"{root}/{name}")
+        return part.edge_counts().selectExpr(f"'{name}' AS part", "id", "label", "name", "n_edges")
+
+    parts = reduce(DataFrame.union, run_together(spark, (partial(export, name) for name in choices)))
+    whole = stages.read_loaded_graph(spark, graph_dir).edge_counts().selectExpr("id", "n_edges AS n_loaded")
+    return parts.join(whole, "id").selectExpr(*parts.columns, "n_loaded - n_edges AS n_cut")
+
+
+def one_hop_paths(spark: SparkSession, data_dir: str, limit: int = 25, graph_dir: str | None = None) -> DataFrame:
     """A first look at the loaded graph: its first edges with both of their nodes."""
-    return model.paths(Warehouse(spark, data_dir).graph(), limit)
+    return model.paths(Warehouse(spark, data_dir, graph_dir=graph_dir).graph(), limit)
 
 
-def graph_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_degree_distribution(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """How many nodes of each label have how many neighbours."""
-    return model.degree_distribution(Warehouse(spark, data_dir).graph())
+    return model.degree_distribution(Warehouse(spark, data_dir, graph_dir=graph_dir).graph())
 
 
-def graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_pagerank(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """How central each project, entity and outcome is in the whole graph."""
-    return algorithms.node_pagerank(Warehouse(spark, data_dir).graph())
+    return algorithms.node_pagerank(Warehouse(spark, data_dir, graph_dir=graph_dir).graph())
 
 
-def hops_from_entity(spark: SparkSession, data_dir: str, source: str = DEFAULT_ENTITY) -> DataFrame:
+def hops_from_entity(
+    spark: SparkSession, data_dir: str, source: str = DEFAULT_ENTITY, graph_dir: str | None = None
+) -> DataFrame:
     """A shortest path from ``source`` to every node that it reaches."""
-    return algorithms.hops_from(Warehouse(spark, data_dir).graph(), source)
+    return algorithms.hops_from(Warehouse(spark, data_dir, graph_dir=graph_dir).graph(), source)
 
 
-def graph_node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_node_embeddings(
+    spark: SparkSession, data_dir: str, passes: int = PASSES, graph_dir: str | None = None
+) -> DataFrame:
     """A vector for every node, for similarity search and as input to other models."""
-    return algorithms.node_embeddings(Warehouse(spark, data_dir).graph())
+    return algorithms.node_embeddings(Warehouse(spark, data_dir, graph_dir=graph_dir).graph(), passes=passes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantgraph.analytics import quality
 from grantgraph.functions.text import escape_newlines, escape_text
-from grantgraph.ingest import current, history, loads
+from grantgraph.ingest import current, history, loads, source_columns
 from grantgraph.operators.skew import spread
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.sources import downloads, exports
@@ -64,6 +64,12 @@ def ingest_latest_snapshots(spark: SparkSession, data_dir: str, output_dir: str
     return reduce(DataFrame.union, shaped).toDF(*names)
 
 
+def stage_source_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the downloads with every column that they bring, and show where each comes from and how full it is."""
+    files = Warehouse(spark, data_dir)["export_files"]
+    return source_columns.stage_all_columns(spark, files, output_dir or scratch_folder(spark, "source-columns"))
+
+
 def exports_to_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all downloads as a new data folder, and count the files, rows and ids of its tables."""
     files = Warehouse(spark, data_dir)["export_files"]

@@ -42,7 +42,7 @@ def predict_spending_categories(spark: SparkSession, data_dir: str, output_dir:
 def predict_patent_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The probability that each held-out core project leads to a patent, beside whether it did."""
     data, model_dir = Warehouse(spark, data_dir), output_dir or scratch_folder(spark, "patents")
-    awards = patents.first_awards(data.projects, data.patents)
+    awards = store(patents.first_awards(data.projects, data.abstracts, data.patents))
     patents.train_patent_model(awards.where(~is_held_out()), model_dir)
     scored = patents.patent_probabilities(awards.where(is_held_out()), model_dir)
     return scored.select("core_project_num", "has_patent", "probability")
@@ -55,7 +55,7 @@ def disambiguate_mentions(spark: SparkSession, data_dir: str, output_dir: str |
     """
     data, root = Warehouse(spark, data_dir), output_dir or scratch_folder(spark, "senses")
     model_dir = f"{root}/model"
-    documents = store(with_words(data.records.drop("annotatable"), *RECORD_KEY))
+    documents = store(with_words(data.records.texts().drop("annotatable"), *RECORD_KEY))
     labels = data["sense_labels"].withColumn("surface_key", surface_key("surface"))
     first = documents.where("record_no = 1").join(data.projects, "application_id")
     examples = skew_join(labels, first.select("application_id", "core_project_num", "words"), "application_id")
@@ -80,13 +80,20 @@ def disambiguate_mentions(spark: SparkSession, data_dir: str, output_dir: str |
 def score_matches_in_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank each mention's candidates by spelling, by the standing of the entry and by the surrounding text."""
     data = Warehouse(spark, data_dir)
-    return context.score_matches(data.records, data.lexicon, output_dir or scratch_folder(spark, "contexts"))
+    statuses = data["lexicon_status"] if "lexicon_status" in data else None
+    return context.score_matches(data.records, data.lexicon, output_dir or scratch_folder(spark, "contexts"), statuses)
 
 
-def suggest_project_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_project_entities(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: int = suggestions.DIMENSIONS,
+    passes: int = suggestions.PASSES,
+    annotations_dir: str | None = None,
+) -> DataFrame:
     """Suggest ten entities for each project from which one is held out, and mark the suggestion that finds it."""
-    sets = store(suggestions.hide_one_entity(Warehouse(spark, data_dir).entity_sets()))
-    suggested = suggestions.suggest_entities(sets, sets.where("hidden IS NOT NULL"))
+    sets = store(suggestions.hide_one_entity(Warehouse(spark, data_dir, annotations_dir).entity_sets()))
+    suggested = suggestions.suggest_entities(sets, sets.where("hidden IS NOT NULL"), 10, dimensions, passes)
     return suggested.join(sets, "application_id").selectExpr(*suggested.columns, "entity_id = hidden AS is_hidden")
 
 

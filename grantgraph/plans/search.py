@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantgraph.plans.warehouse import Warehouse
-from grantgraph.search import extracts, projects, publications, requests
+from grantgraph.search import criteria, extracts, projects, publications, requests
 from grantgraph.sources.folders import scratch_folder
 
 
@@ -29,6 +29,12 @@ def search_publications(spark: SparkSession, data_dir: str, core_project: str =
     return publications.search_publications(records, offset=59, limit=500, core_proj_nums=[core_project], pmids=[])
 
 
+def trace_cohort_publications(spark: SparkSession, data_dir: str, mechanism: str = "Research Grants") -> DataFrame:
+    """Follow the projects of a funding mechanism to all their publications, and on to every project those credit."""
+    cohort = criteria.matching_projects(_projects(spark, data_dir), {"funding_mechanism": [mechanism]})
+    return publications.trace_cohort(Warehouse(spark, data_dir).publications, cohort.select("core_project_num"))
+
+
 def search_by_award_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches by year, mechanism, award type, funding opportunity and parts of the project number."""
     searches = {

@@ -1,7 +1,2 @@
--- uses: normalize_curies
-SELECT *, (row_number() OVER (PARTITION BY surface_key ORDER BY weight DESC, db, id, entry_name))::INT AS match_rank
-FROM (SELECT DISTINCT lower(array_to_string(regexp_extract_all(surface, '[\pL\pN]+'), ' ')) AS surface_key,
-             db, id, entry_name, weight, lower(db) || ':' || id AS raw_curie
-      FROM lexicon)
-JOIN normalize_curies USING (raw_curie)
-WHERE surface_key <> '' AND surface_key NOT IN (SELECT word FROM stopwords)
+-- uses: ranked_entries
+SELECT * FROM ranked_entries WHERE surface_key NOT IN (SELECT word FROM stopwords)

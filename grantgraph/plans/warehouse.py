@@ -1,12 +1,14 @@
 """The tables of a data folder in the forms that most jobs start from."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from grantgraph.annotation.entities import entity_sets
+from grantgraph.annotation.entities import entities_of_terms, entity_sets
 from grantgraph.annotation.lexicon import Lexicon
-from grantgraph.annotation.records import project_texts, terms_of_records
+from grantgraph.annotation.records import Records, record_terms, terms_of_records
+from grantgraph.annotation.saved import read_saved_annotations
 from grantgraph.annotation.tagger import Tagger
 from grantgraph.graph.build import GraphSources, outcome_links
 from grantgraph.graph.model import Graph, graph_of
@@ -14,10 +16,19 @@ from grantgraph.ingest.current import current_projects, latest_snapshot
 from grantgraph.operators.lineage import store
 from grantgraph.search.publications import publication_records
 from grantgraph.sources.tables import DataFolder
+from grantgraph.stages import read_loaded_graph
 
 
+@dataclass(frozen=True)
 class Warehouse(DataFolder):
-    """``warehouse[name]`` is a table as stored; the attributes are derived from those."""
+    """``warehouse[name]`` is a table as stored; the attributes are derived from those.
+
+    With an ``annotations_dir``, terms and entities come from saved annotations, and with a ``graph_dir`` the graph
+    is a saved one. No text is tagged for them then.
+    """
+
+    annotations_dir: str | None = None
+    graph_dir: str | None = None
 
     def lines(self, name: str) -> DataFrame:
         """A table of export lines, with its ``row_no`` as ``load_order``."""
@@ -64,27 +75,34 @@ class Warehouse(DataFolder):
         return Tagger(self.lexicon.entities(self["curie_prefixes"]))
 
     @cached_property
-    def records(self) -> DataFrame:
+    def records(self) -> Records:
         """Titled applications paired with their abstracts."""
-        return project_texts(self.projects, self.abstracts)
+        return Records(self.projects, self.abstracts)
 
     @cached_property
     def terms(self) -> DataFrame:
         """The terms that each record is grounded to."""
+        if self.annotations_dir:
+            return record_terms(read_saved_annotations(self.spark, self.annotations_dir))
         return terms_of_records(self.records, self.lexicon)
 
     def entity_sets(self, *attributes: str) -> DataFrame:
         """Each application's entities, with the given project ``attributes``."""
-        return entity_sets(self.projects, self.abstracts, self.entity_tagger, attributes)
+        if not self.annotations_dir:
+            return entity_sets(self.projects, self.abstracts, self.entity_tagger, attributes)
+        sets = entities_of_terms(self.terms, self["curie_prefixes"], "application_id")
+        if attributes:
+            sets = sets.join(self.projects, "application_id", "left")
+        return sets.select("application_id", *attributes, "entities")
 
     def exports(self) -> dict[str, DataFrame]:
         """The four tables that the graph is built from, besides the annotations."""
         return {"projects": self.projects, "publinks": self["publinks"], "patents": self.patents, "trials": self.trials}
 
     def graph_sources(self) -> GraphSources:
-        """What the graph is built from. This annotates all records."""
+        """What the graph is built from. This annotates all records, unless annotations are saved."""
         return GraphSources(**self.exports(), terms=store(self.terms), prefixes=self["curie_prefixes"])
 
     def graph(self) -> Graph:
         """The loaded graph."""
-        return graph_of(self.graph_sources())
+        return read_loaded_graph(self.spark, self.graph_dir) if self.graph_dir else graph_of(self.graph_sources())

@@ -150,6 +150,7 @@ TABLES = {
     "search_calls": record(call_id=LONG, called_at=TIMESTAMP, endpoint=TEXT, payload=TEXT, http_status=INT, body=TEXT),
     "sense_labels": record(label_id=LONG, application_id=LONG, surface=TEXT, db=TEXT, id=TEXT),
     "lexicon": record(texts("surface", "db", "id", "entry_name"), weight=DOUBLE),
+    "lexicon_status": texts("surface", "db", "id", "status"),
     "curie_prefixes": texts("synonym", "prefix", "embedded_prefix"),
     "stopwords": texts("word"),
 }

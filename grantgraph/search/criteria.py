@@ -1,7 +1,8 @@
 """Search criteria as Spark predicates.
 
 Criteria combine with AND. A list matches any of its values. ``None`` and an empty list do not filter, a
-null in the data never matches, and an unknown criterion is an error.
+null in the data never matches, and an unknown criterion is an error. A list of exact values may be of any length,
+or a DataFrame of one column; ``matching_projects`` and ``matching_publications`` join such lists.
 """
 
 import operator
@@ -11,13 +12,18 @@ from datetime import date
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantgraph.operators.skew import skew_join
 from grantgraph.schemas import PROJECT_RESULT
 
 Criteria = Mapping[str, Any]
 
+# A longer list is joined, because building and planning a literal for each value would take longer.
+_LITERAL_VALUES = 500
+
 
 @dataclass(frozen=True)
 class ListCriterion:
@@ -38,6 +44,20 @@ class ListCriterion:
 
         return F.exists(F.expr(self.field), matches) if self.is_array else matches(F.expr(self.field))
 
+    @property
+    def is_exact(self) -> bool:
+        """Whether this is plain equality with one field."""
+        return not (self.is_array or self.ignore_case or self.substring)
+
+    def semi_join(self, records: DataFrame, requested: DataFrame | Iterable) -> DataFrame:
+        """The records that an exact criterion matches."""
+        if not isinstance(requested, DataFrame):
+            requested = records.sparkSession.createDataFrame(pa.table({"value": list(requested)}))
+        kind = records.selectExpr(self.field).union(requested).schema[0].dataType
+        wanted = requested.toDF("_value").select(F.col("_value").cast(kind)).distinct()
+        keyed = records.withColumn("_value", F.expr(self.field).cast(kind))
+        return skew_join(keyed, wanted, "_value", "left_semi").drop("_value")
+
     def n_matched(self, requested: Any) -> Column:
         """How many of the distinct values a record matches."""
         can_match_several = self.is_array or self.substring
@@ -133,21 +153,48 @@ PUBLICATION_FILTERS = {
 }
 
 
+def matching_projects(records: DataFrame, criteria: Criteria) -> DataFrame:
+    """The project records that meet all criteria."""
+    return _matching(records, _project_criteria(criteria))
+
+
+def matching_publications(records: DataFrame, criteria: Criteria) -> DataFrame:
+    """The publication records that meet all criteria."""
+    _require_known(criteria, PUBLICATION_FILTERS, "criterion")
+    given = [(PUBLICATION_FILTERS[name], value) for name, value in criteria.items() if _is_given(value)]
+    return _matching(records, given)
+
+
 def project_filter(criteria: Criteria) -> Column:
-    """Whether a project record meets all criteria."""
+    """Whether a project record meets all criteria, none of which may be a DataFrame."""
     return _all(criterion(value) for criterion, value in _project_criteria(criteria))
 
 
+def pushable_filter(criteria: Criteria) -> Column:
+    """The part of ``project_filter`` that only compares fields with values, and that a scan can therefore apply."""
+    given = _project_criteria({name: value for name, value in criteria.items() if name != "multi_pi_only"})
+    return _all(each(value) for each, value in given if not isinstance(each, ListCriterion) or each.is_exact)
+
+
 def project_relevance(criteria: Criteria) -> Column:
-    """How many of the values in the criteria's lists a project record matches."""
-    given = _project_criteria(criteria)
-    return sum((each.n_matched(value) for each, value in given if isinstance(each, ListCriterion)), F.lit(0))
+    """How many of the values in the criteria's lists a matching project record has."""
+    lists = [(each, value) for each, value in _project_criteria(criteria) if isinstance(each, ListCriterion)]
+    return sum((1 if _is_joined(each, value) else each.n_matched(value) for each, value in lists), F.lit(0))
 
 
-def publication_filter(criteria: Criteria) -> Column:
-    """Whether a publication record meets all criteria."""
-    _require_known(criteria, PUBLICATION_FILTERS, "criterion")
-    return _all(PUBLICATION_FILTERS[name](value) for name, value in criteria.items() if _is_given(value))
+def _matching(records: DataFrame, given: list[tuple[Callable[[Any], Column], Any]]) -> DataFrame:
+    matches = records.where(_all(each(value) for each, value in given if not _is_joined(each, value)))
+    for criterion, value in given:
+        if _is_joined(criterion, value):
+            matches = criterion.semi_join(matches, value)
+    return matches
+
+
+def _is_joined(criterion: Callable[[Any], Column], value: Any) -> bool:
+    is_exact = isinstance(criterion, ListCriterion) and criterion.is_exact
+    if isinstance(value, DataFrame) and not is_exact:
+        raise ValueError("Only a list of exact values may be a table")
+    return is_exact and (isinstance(value, DataFrame) or (_is_collection(value) and len(value) > _LITERAL_VALUES))
 
 
 def _project_criteria(criteria: Criteria) -> list[tuple[Callable[[Any], Column], Any]]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import Order
 from grantgraph.schemas import PROJECT_RESULT, PUBLICATION_RESULT
-from grantgraph.search.criteria import publication_filter
+from grantgraph.search.criteria import matching_publications
 from grantgraph.search.paging import MAX_PAGE_SIZE, first_positions, select_fields
 from grantgraph.search.projects import ordered_matches
 from grantgraph.search.publications import publication_order
@@ -52,7 +52,7 @@ def extract_publications(
 ) -> DataFrame:
     """Publish ``publication_data`` and return it as it reads back, with each record's ``page`` and ``position``."""
     fields = PUBLICATION_RESULT.names
-    matches = records.where(publication_filter(criteria))
+    matches = matching_publications(records, criteria)
     places = _places(matches, fields, publication_order(records, sort_field), pages, page_size)
     return _save(places.orderBy("position").select(*fields), f"{output_dir}/publication_data").join(places, fields)
 

@@ -1,15 +1,17 @@
 """Searching project records."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.annotation.records import tag_records
+from grantgraph.annotation.records import Records
 from grantgraph.annotation.tagger import Tagger
 from grantgraph.operators.ranking import Order, with_position
-from grantgraph.search.criteria import Criteria, project_filter, project_relevance
+from grantgraph.search.criteria import Criteria, matching_projects, project_filter, project_relevance, pushable_filter
 from grantgraph.search.paging import DEFAULT_PAGE_SIZE, page, select_fields, sort_key
 
 
@@ -36,7 +38,7 @@ def ordered_matches(
     records: DataFrame, criteria: Criteria, sort_field: str = "appl_id", sort_order: str = "asc"
 ) -> tuple[DataFrame, Order]:
     """The matching records and their total order: by ``score`` if relevance is used, the sort field, then the id."""
-    matches = records.where(project_filter(criteria))
+    matches = matching_projects(records, criteria)
     order = [sort_key(records.columns, sort_field, sort_order), "appl_id"]
     if criteria.get("use_relevance"):
         return matches.withColumn("score", project_relevance(criteria)), [F.desc("score"), *order]
@@ -52,21 +54,23 @@ def rank_by_relevance(records: DataFrame, **criteria: Any) -> DataFrame:
 def run_searches(records: DataFrame, searches: Mapping[str, Criteria], *columns: str) -> DataFrame:
     """Run named searches in one scan, without paging: the ``search``, ``appl_id`` and further SQL ``columns``."""
     hits = F.array(*(F.when(project_filter(criteria), name) for name, criteria in searches.items()))
-    rows = records.select(F.explode(hits).alias("search"), "appl_id", *map(F.expr, columns))
+    possible = records.where(reduce(operator.or_, map(pushable_filter, searches.values()), F.lit(False)))
+    rows = possible.select(F.explode(hits).alias("search"), "appl_id", *map(F.expr, columns))
     return rows.where("search IS NOT NULL")
 
 
-def search_by_entity(records: DataFrame, query: str, tagger: Tagger) -> DataFrame:
+def search_by_entity(records: Records, query: str, tagger: Tagger) -> DataFrame:
     """The applications that mention every entity of a free-text query, under any of its names.
 
-    ``records`` are project texts, and ``tagger`` holds ``Lexicon.entities``.
+    ``tagger`` holds ``Lexicon.entities``.
     """
-    question = tagger.tag(records.sparkSession.range(1).withColumn("query", F.lit(query)), ["query"], ["entity_id"])
+    spark = records.projects.sparkSession
+    question = tagger.tag(spark.range(1).withColumn("query", F.lit(query)), ["query"], ["entity_id"])
     wanted = question.selectExpr("array_distinct(array_compact(query.entity_id))").collect()[0][0]
 
     by_field = "stack(2, true, title_annotations, false, abstract_annotations) AS (in_title, mentions)"
     return (
-        tag_records(records, tagger, ["entity_id"], "project_title")
+        records.tagged(tagger, ["entity_id"], "project_title")
         .selectExpr("application_id", "project_title", by_field)
         .selectExpr("application_id", "project_title", "in_title", "inline(mentions)")
         .where(F.col("entity_id").isin(wanted))

@@ -5,9 +5,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import Order
 from grantgraph.operators.skew import skew_join
-from grantgraph.search.criteria import publication_filter
+from grantgraph.search.criteria import matching_publications
 from grantgraph.search.paging import DEFAULT_PAGE_SIZE, page, sort_key
 
 
@@ -31,6 +32,20 @@ def search_publications(
     sort_order: str = "asc",
     **criteria: Any,
 ) -> DataFrame:
-    """One page of the records that match ``application_ids``, ``pmids`` and ``core_proj_nums``."""
+    """One page of the records that match ``application_ids``, ``pmids`` and ``core_proj_nums``, lists or tables."""
     order = publication_order(records, sort_field, sort_order)
-    return page(records.where(publication_filter(criteria)), order, offset, limit)
+    return page(matching_publications(records, criteria), order, offset, limit)
+
+
+def trace_cohort(records: DataFrame, cohort: DataFrame) -> DataFrame:
+    """All records of the publications that credit a ``cohort``, a one-column table of core projects.
+
+    Each tells whether its project is ``in_cohort``, and how many of its publication's are and are not.
+    """
+    records, cohort = store(records), store(cohort.toDF("core_project_num").distinct())
+    found = matching_publications(records, {"core_proj_nums": cohort})
+    traced = matching_publications(records, {"pmids": found.select("pmid")})
+    marked = skew_join(traced, cohort.selectExpr("*", "true AS in_cohort"), "core_project_num", "left")
+    marked = store(marked.fillna(False, "in_cohort"))
+    counts = marked.groupBy("pmid").agg(F.expr("count_if(in_cohort) n_cohort"), F.expr("count_if(!in_cohort) n_outside"))
+    return skew_join(marked, counts, "pmid").select(*records.columns, "in_cohort", "n_cohort", "n_outside")

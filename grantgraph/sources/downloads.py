@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantgraph import schemas
-from grantgraph.sources.folders import input_files
+from grantgraph.sources.folders import input_file_table
 from grantgraph.sources.tables import FOREVER
 
 FIRST_EXPORT_YEAR = 1985
@@ -37,6 +37,10 @@ class ExportKind:
         """A regular expression for the paths of this kind's files."""
         return rf"(\A|/){self.file_prefix}[0-9]{{1,18}}\.{self.extension}\z"
 
+    def header(self, column: str) -> str:
+        """How files head a column, up to case."""
+        return self.headers.get(column, column)
+
     def file_name(self, version: int) -> str:
         """The name of the file of a year or an epoch."""
         return f"{self.file_prefix}{version}.{self.extension}"
@@ -68,21 +72,22 @@ _DECODED = "url_decode(replace({}, '+', '%2B')) AS file_path"
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder.
+    """All files below a folder, with their ``length`` in bytes.
 
     Content is read only by plans that use it. Paths come from the scan's metadata, where a filter on them
     prunes files before they are opened.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = scan.selectExpr(_DECODED.format("_metadata.file_path"), "modificationTime AS modified_at", "content")
+    path = _DECODED.format("_metadata.file_path")
+    files = scan.selectExpr(path, "modificationTime AS modified_at", "length", "content")
     # A scan passes over files of no bytes, which a failed download leaves behind. Only its listing has them.
-    uris = pa.array([uri.replace(":///", ":/", 1) for uri in input_files(scan)], pa.string())
-    listed = spark.createDataFrame(pa.table({"uri": uris})).selectExpr(_DECODED.format("uri"), "X'' AS content")
+    listed_path = _DECODED.format("regexp_replace(uri, '^([^:/]+):///', '$1:/')")
+    listed = input_file_table(scan).selectExpr(listed_path, "0L AS length", "X'' AS content")
     return files.unionByName(listed.join(files, "file_path", "left_anti"), allowMissingColumns=True)
 
 
 def watch_download_folder(spark: SparkSession, folder: str, kind: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of one kind below a folder, as a stream that takes each path once."""
+    """The files of one kind below a folder, as a stream that takes each path once, and passes over empty files."""
     options = {
         "recursiveFileLookup": True,
         "pathGlobFilter": f"{KINDS[kind].file_prefix}*.{KINDS[kind].extension}",

@@ -1,11 +1,13 @@
 """Export files as typed tables, with everything that a load drops accounted for."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.functions.parsing import null_if_missing, parse_as
+from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import spread
 from grantgraph.session import ship_with_tasks
 from grantgraph.sources import decoding
@@ -16,32 +18,36 @@ ship_with_tasks(decoding.__name__)
 
 REJECTED_LINES = "file_path STRING, kind STRING, line_no BIGINT, reason STRING, fields ARRAY<STRING>"
 _LINES = "file_path STRING, kind STRING, version BIGINT, line_no BIGINT, status STRING, fields ARRAY<STRING>"
-_IS_KEPT = f"status IN ('{COMPLETE}', '{PADDED}')"
+IS_KEPT = f"status IN ('{COMPLETE}', '{PADDED}')"
 
+_DECLARED = {name: [kind.header(column) for column in kind.columns.names] for name, kind in KINDS.items()}
 
-def decode_files(files: DataFrame, ids_only: bool = False) -> DataFrame:
+
+def decode_files(files: DataFrame, headers: Mapping[str, Sequence[str]] = _DECLARED) -> DataFrame:
     """The lines of classified files: one per record, and a line 0 per file. See ``sources.decoding``.
 
-    The ``fields`` of a kept record are the columns of its kind, matched to the file's header by name.
+    The ``fields`` of a kept record are those of its kind's ``headers``, matched to the file's by name. For a kind
+    that is not listed, they are the file's own.
     """
-    headers = {
-        name: [kind.headers.get(column, column) for column in kind.columns.names[: 1 if ids_only else None]]
-        for name, kind in KINDS.items()
-    }
     contents = spread(files.select("file_path", "kind", "version", "content"), "file_path")
     return contents.mapInArrow(partial(decoding.decode_batches, headers=headers), _LINES)
 
 
+def stored_lines(files: DataFrame, headers: Mapping[str, Sequence[str]] = _DECLARED) -> DataFrame:
+    """Decode files once into the shared folder, where each reader opens only the kind and status that it needs."""
+    return store(decode_files(files, headers), "kind", "status")
+
+
 def kept_records(lines: DataFrame, kind: str) -> DataFrame:
     """The typed table of one kind: ``file_path``, ``line_no``, ``file_year`` or ``snapshot_epoch``, and its columns."""
     version = "try_cast(version AS INT) AS file_year" if KINDS[kind].yearly else "version AS snapshot_epoch"
     columns = [_column(kind, place) for place in range(len(KINDS[kind].columns))]
-    return lines.where(f"kind = '{kind}' AND {_IS_KEPT}").select("file_path", "line_no", F.expr(version), *columns)
+    return lines.where(f"kind = '{kind}' AND {IS_KEPT}").select("file_path", "line_no", F.expr(version), *columns)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Unreadable files (line 0) and records with too many fields, each with its ``reason``."""
-    rejected = lines.where(f"NOT {_IS_KEPT} AND status != '{HEADER}'")
+    rejected = lines.where(f"NOT {IS_KEPT} AND status != '{HEADER}'")
     return rejected.selectExpr("file_path", "kind", "line_no", "status AS reason", "fields")
 
 
@@ -49,14 +55,14 @@ def validate_files(files: DataFrame) -> DataFrame:
     """For every recognized file, current or not: can it be read, and how many records would be lost or repaired."""
     lacks_id = F.coalesce(*(F.when(F.expr(f"kind = '{kind}'"), F.isnull(_column(kind, 0))) for kind in KINDS))
     return (
-        decode_files(classify_files(files), ids_only=True)
+        decode_files(classify_files(files), {kind: headers[:1] for kind, headers in _DECLARED.items()})
         .groupBy("file_path", "kind")
         .agg(
             F.expr(f"any(status = '{HEADER}') AS readable"),
             F.expr("count_if(line_no > 0) AS n_records"),
             F.expr(f"count_if(status = '{SKIPPED}') AS n_skipped"),
             F.expr(f"count_if(status = '{PADDED}') AS n_padded"),
-            F.count_if(F.expr(_IS_KEPT) & lacks_id).alias("n_without_id"),
+            F.count_if(F.expr(IS_KEPT) & lacks_id).alias("n_without_id"),
         )
     )
 

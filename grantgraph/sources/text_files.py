@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from grantgraph.schemas import ANNOTATION, TEXT, record
+from grantgraph.schemas import ANNOTATION, TEXT, record, texts
 
 # Quoting as in RFC 4180. By default Spark escapes with a backslash, trims what it writes, and guesses
 # the line ending, which rewrites CRLF inside fields.
@@ -38,6 +38,18 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType, keep_empty_text
     return _read(spark, path, schema, sep="\t", nullValue=_NO_VALUE if keep_empty_text else "")
 
 
+def read_any_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Read TSV from any tool, with every column of its header as text. Lines may end in LF or CRLF."""
+
+    def header(line_end: str) -> list[str]:
+        options = {**_DIALECT, "header": False, "lineSep": line_end, "sep": "\t", "multiLine": True}
+        return [name or "" for name in spark.read.options(**options).csv(path).first() or ()]
+
+    line_end = "\r\n" if "".join(names := header("\n")).endswith("\r") else "\n"
+    columns = texts(*(names if line_end == "\n" else header(line_end)))
+    return _read(spark, path, columns, sep="\t", nullValue=_NO_VALUE, lineSep=line_end)
+
+
 def with_line_order(text_table: DataFrame) -> DataFrame:
     """Add ``load_order`` to a table fresh from ``read_tsv``: its part file, then its place in that file.
 
@@ -66,12 +78,12 @@ def write_annotations(annotations: DataFrame, path: str) -> None:
 
 
 def read_annotations(spark: SparkSession, path: str) -> DataFrame:
-    """Read annotation lines. Fields that the schema does not declare are ignored."""
+    """Read annotation lines. Fields that the schema does not declare are ignored, and absent ones are null."""
     return spark.read.json(path, ANNOTATION, mode="FAILFAST")
 
 
 def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    reader = spark.read.options(**_DIALECT, **options, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT | options, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema)
 
 

@@ -3,26 +3,36 @@
 Each stage reads the version in force of the folder before it and publishes a new version of its own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantgraph import schemas
 from grantgraph.annotation.lexicon import Lexicon
-from grantgraph.annotation.records import annotate_projects, project_texts, record_terms
+from grantgraph.annotation.records import Records, annotate_projects, record_terms
+from grantgraph.functions.parsing import parse_integer
 from grantgraph.graph import load
 from grantgraph.graph.build import GraphSources, build_graph
-from grantgraph.graph.files import EDGE_FILES, NODE_FILES, read_graph, write_graph
+from grantgraph.graph.files import RawGraph, read_graph, write_graph
 from grantgraph.graph.model import Graph
-from grantgraph.ingest.current import current_projects, in_file_order
-from grantgraph.operators.lineage import cached
+from grantgraph.graph.subgraphs import as_raw_graph, cut_subgraph
+from grantgraph.ingest.current import conform, current_projects, in_file_order
+from grantgraph.operators.lineage import store
+from grantgraph.operators.ranking import last_rows
 from grantgraph.session import run_together
 from grantgraph.sources.downloads import KINDS, current_files, read_download_folder
-from grantgraph.sources.exports import decode_files, kept_records, rejected_lines
-from grantgraph.sources.folders import Versions
+from grantgraph.sources.exports import kept_records, rejected_lines, stored_lines
+from grantgraph.sources.folders import Versions, exists
 from grantgraph.sources.tables import read_published
-from grantgraph.sources.text_files import read_annotations, read_tsv, with_line_order, write_annotations, write_tsv
+from grantgraph.sources.text_files import (
+    read_annotations,
+    read_any_tsv,
+    read_tsv,
+    with_line_order,
+    write_annotations,
+    write_tsv,
+)
 
 STAGED_TABLES = {
     "projects": schemas.dates_as_text(schemas.PROJECT_COLUMNS),
@@ -33,6 +43,15 @@ STAGED_TABLES = {
 # The first line of a patent or trial names its node, so these tables are staged in order.
 _ORDERED_TABLES = ("patents", "trials")
 
+# In a plain folder: the file of each staged table with the kind of download whose headers it has, and the lines.
+PLAIN_FILES = {
+    "projects": ("temp_project_data.tsv.gz", "project"),
+    "publinks": ("publications_data.tsv.gz", "publink"),
+    "patents": ("patents_data.tsv.gz", "patent"),
+    "trials": ("clinical_trials_data.tsv.gz", "clinical_trial"),
+}
+PLAIN_ANNOTATIONS = "annotations.jsonl"
+
 
 def annotate_exports(spark: SparkSession, downloads: DataFrame | str, output_dir: str, lexicon: Lexicon) -> DataFrame:
     """Stage the current exports of a download folder, or of a table of files, and annotate their projects.
@@ -40,16 +59,16 @@ def annotate_exports(spark: SparkSession, downloads: DataFrame | str, output_dir
     Returns the annotation lines as written. Unreadable files and skipped records go to ``rejected``.
     """
     files = read_download_folder(spark, downloads) if isinstance(downloads, str) else downloads
-    with cached(decode_files(current_files(files))) as lines:
-        records = {kind: in_file_order(kept_records(lines, kind)) for kind in KINDS}
-        tables = {
-            "projects": current_projects(records["project"]),
-            "publinks": records["publink"],
-            "patents": records["patent"],
-            "trials": records["clinical_trial"],
-        }
-        abstracts = records["abstract"].where("application_id IS NOT NULL")
-        return stage_tables(tables, abstracts, lexicon, output_dir, rejected_lines(lines))
+    lines = stored_lines(current_files(files))
+    records = {kind: in_file_order(kept_records(lines, kind)) for kind in KINDS}
+    tables = {
+        "projects": current_projects(records["project"]),
+        "publinks": records["publink"],
+        "patents": records["patent"],
+        "trials": records["clinical_trial"],
+    }
+    abstracts = records["abstract"].where("application_id IS NOT NULL")
+    return stage_tables(tables, abstracts, lexicon, output_dir, rejected_lines(lines))
 
 
 def stage_tables(
@@ -63,7 +82,7 @@ def stage_tables(
     spark = abstracts.sparkSession
 
     def annotate(folder: str) -> None:
-        annotations = annotate_projects(project_texts(tables["projects"], abstracts), lexicon)
+        annotations = annotate_projects(Records(tables["projects"], abstracts), lexicon)
         write_annotations(annotations, f"{folder}/annotations")
 
     def stage(name: str, folder: str) -> None:
@@ -79,7 +98,14 @@ def stage_tables(
 
 
 def read_staged(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    """The ``STAGED_TABLES`` and the ``annotations`` that are in force."""
+    """The ``STAGED_TABLES`` and the ``annotations`` that are in force, or those of a plain folder.
+
+    A plain folder has the ``PLAIN_FILES``, and annotation lines from any tagger, which need no ``record_no``.
+    """
+    if exists(spark, f"{input_dir}/{PLAIN_ANNOTATIONS}"):
+        tables = run_together(spark, (partial(_read_plain, spark, input_dir, name) for name in PLAIN_FILES))
+        annotations = read_annotations(spark, f"{input_dir}/{PLAIN_ANNOTATIONS}")
+        return dict(zip(PLAIN_FILES, tables, strict=True), annotations=annotations)
     folder = Versions(spark, input_dir).current()
     tables = {name: read_tsv(spark, f"{folder}/{name}", schema) for name, schema in STAGED_TABLES.items()}
     ordered = {name: with_line_order(tables[name]) for name in _ORDERED_TABLES}
@@ -89,20 +115,39 @@ def read_staged(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
 def build_graph_files(spark: SparkSession, input_dir: str, output_dir: str, prefixes: DataFrame) -> None:
     """Turn the staged tables and annotation lines into the seven files of the raw graph."""
     staged = read_staged(spark, input_dir)
-    with cached(record_terms(staged.pop("annotations"))) as terms:
-        write_graph(spark, build_graph(GraphSources(**staged, terms=terms, prefixes=prefixes)), output_dir)
+    terms = store(record_terms(staged.pop("annotations")))
+    write_graph(spark, build_graph(GraphSources(**staged, terms=terms, prefixes=prefixes)), output_dir)
 
 
 def load_graph_files(spark: SparkSession, input_dir: str, output_dir: str) -> Graph:
     """Import the seven files into ``nodes`` and ``edges``, beside ``skipped_nodes`` and ``skipped_edges``."""
+    return save_graph(spark, read_graph(spark, input_dir), output_dir)
+
+
+def staged_to_graph(spark: SparkSession, input_dir: str, output_dir: str, prefixes: DataFrame) -> Graph:
+    """Build and load staged data or a plain folder, into ``graph_files`` and ``graph`` below ``output_dir``."""
+    build_graph_files(spark, input_dir, f"{output_dir}/graph_files", prefixes)
+    return load_graph_files(spark, f"{output_dir}/graph_files", f"{output_dir}/graph")
+
+
+def save_graph(spark: SparkSession, raw: RawGraph, output_dir: str) -> Graph:
+    """Load a raw graph and publish it, so that later jobs need neither its sources nor a tagger."""
     with Versions(spark, output_dir).publish() as folder:
-        nodes = load.load_nodes(read_graph(spark, input_dir, NODE_FILES), folder)
-        edges = load.load_edges(read_graph(spark, input_dir, EDGE_FILES), nodes, folder)
+        nodes = load.load_nodes(raw, folder)
+        edges = load.load_edges(raw, nodes, folder)
     return Graph(nodes, edges)
 
 
+def export_subgraph(spark: SparkSession, input_dir: str, seeds: Callable[[Graph], DataFrame], output_dir: str) -> Graph:
+    """Cut the projects that ``seeds`` chooses, with their edges, from a saved graph, and publish them as graph files."""
+    graph = read_loaded_graph(spark, input_dir)
+    part = cut_subgraph(graph, seeds(graph))
+    write_graph(spark, as_raw_graph(part), output_dir)
+    return part
+
+
 def read_loaded_graph(spark: SparkSession, input_dir: str) -> Graph:
-    """The graph that ``load_graph_files`` last published."""
+    """The graph that ``load_graph_files`` or ``save_graph`` last published."""
     nodes = read_published(spark, input_dir, "nodes", load.NODES)
     return Graph(nodes, read_published(spark, input_dir, "edges", load.EDGES))
 
@@ -135,3 +180,17 @@ def exports_to_graph(
         stage()
         progress.mark(mark)
     return read_loaded_graph(spark, graph)
+
+
+def _read_plain(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Columns are found by their header, in any case and order. Without a ``row_no``, the order of lines counts."""
+    file_name, kind = PLAIN_FILES[name]
+    table = with_line_order(read_any_tsv(spark, f"{folder}/{file_name}"))
+    columns = {KINDS[kind].header(column).lower(): column for column in STAGED_TABLES[name].names}
+    table = table.toDF(*(columns.get(header.lower(), header.lower()) for header in table.columns))
+    if "row_no" in table.columns:
+        table = table.withColumn("load_order", parse_integer(table["row_no"]))
+    table = conform(table, STAGED_TABLES[name], *([] if name == "publinks" else ["load_order"]))
+    if name == "projects":
+        return last_rows(table.where("application_id IS NOT NULL"), ["application_id"], ["load_order"])
+    return table

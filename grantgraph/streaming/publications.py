@@ -28,7 +28,7 @@ class PublicationGraph(StreamJob):
         super().__init__(spark, root)
         titled = projects.dropna(subset=["project_title", "core_project_num"])
         self.applications = store(titled.select("application_id", "core_project_num"))
-        self.nodes = BatchTable(spark, f"{root}/nodes", "id STRING, label STRING")
+        self.nodes = MergedTable(spark, f"{root}/nodes", "id STRING, label STRING", merge=lambda distinct: distinct)
         self.edges = BatchTable(spark, f"{root}/edges", EDGES)
         self.unlinked = BatchTable(spark, f"{root}/unlinked", record(TABLES["publinks"], reason=TEXT))
         self.link_counts = MergedTable(spark, f"{root}/link_counts", _LINK_COUNTS, _summed)

@@ -6,20 +6,22 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from grantgraph.annotation.lexicon import normalize_curies
 from grantgraph.annotation.records import project_texts, record_terms
 from grantgraph.annotation.scanner import FormScanner
 from grantgraph.annotation.tagger import Tagger
+from grantgraph.functions.text import GAP, TOKEN, surface_key
 from grantgraph.plans import annotation
 from grantgraph.plans.sql import sql_for
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.schemas import ANNOTATION
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, duckdb_over
+from tests.compare import assert_matches_sql, assert_rows, duckdb_over, table
 
 FIELDS = ["text", "start", "end", "surface_key"]
-WORDS = ["a", "B", "ab", "É", "β²", "𝛼", "İ", "ΟΣ", "試"]
+WORDS = ["a", "B", "ab", "É", "β²", "𝛼", "İ", "ΟΣ", "試", "a\u0870", "\u2c2f", "\U00010570", "\U00031350"]
 GAPS = [" ", "-", ". ", "\r\n", "🧬", "́", "\x00", "\xa0_"]
 
 phrases = st.lists(st.sampled_from(WORDS + GAPS), max_size=40).map("".join)
@@ -50,6 +52,15 @@ def test_both_ways_of_tagging_equal_a_plain_scan(spark, broadcast_rows):
     )
 
 
+def test_spark_and_the_scanner_agree_on_every_letter_and_its_lower_case(spark):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code <= 0xDFFF]
+    texts = [" ".join(characters[first : first + 4096]) for first in range(0, len(characters), 4096)]
+    after_gaps = F.concat_ws("", F.regexp_extract_all("text", F.lit(rf"\G{GAP}({TOKEN})")))
+    found = table(spark, "n, text", enumerate(texts)).select("n", surface_key("text"), after_gaps).toDF("n", "key", "bare")
+    letters = [[character for character in text if character.isalnum()] for text in texts]
+    assert_rows(found, [(n, " ".join(own).lower(), "".join(own)) for n, own in enumerate(letters)])
+
+
 def test_an_application_with_very_many_abstracts_is_numbered_in_ranges(spark, odd_dir, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     data = Warehouse(spark, odd_dir)

@@ -1,11 +1,13 @@
 """The models beat their baselines on held-out core projects, and never see the held-out answers."""
 
+import random
 from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
 
-from grantgraph.learning import topics
+from grantgraph.learning import suggestions, topics
+from grantgraph.operators.lineage import store
 from grantgraph.plans import learning
 from grantgraph.sources.tables import read_published
 from tests import odd_tables
@@ -117,6 +119,34 @@ def test_topics_follow_institutes_and_take_new_texts(spark, sample_dir, tmp_path
     assert mean(expected == topic for expected, topic in assigned) >= 0.7
 
 
+def test_topics_are_told_apart_by_words_outside_the_commonest_thousands(spark, tmp_path):
+    draw, common = random.Random(1), [f"common{n}" for n in range(4500)]
+    rows = [(n % 2, common + [f"theme{n % 2}x{k}" for k in draw.sample(range(40), 20)]) for n in range(200)]
+    documents = store(table(spark, "theme, words", rows))
+    topics.train_topics(documents, table(spark, "word", [("the",)]), str(tmp_path), n_topics=6)
+    found = set(rows_of(topics.assign_topics(documents, str(tmp_path))))
+    assert len({topic for _, topic, _ in found}) == len(found)
+    assert all(words.startswith(f"theme{theme}") for theme, _, words in found)
+
+
+def test_the_abstracts_of_the_first_application_predict_patents(spark, tmp_path):
+    cores = [(n, f"R01KA{n:08d}", n % 3 == 0) for n in range(300)]
+    projects = [dict(row_no=n, file_year=2020, application_id=n, core_project_num=core) for n, core, _ in cores]
+    abstracts = [(n, 2020, n, "a survey") for n, *_ in cores]
+    abstracts += [(1000 + n, 2020, n, "a prototype device") for n, _, patented in cores if patented]
+    patents = [(n, 1, "1", "Title", core, None) for n, core, patented in cores if patented]
+    data_dir = odd_tables.write_folder(tmp_path, projects=projects, abstracts=abstracts, patents=patents)
+    assert area_under_curve([row[1:] for row in rows_of(learning.predict_patent_outcome(spark, data_dir))]) == 1
+
+
+def test_suggestions_from_many_tiles_cover_all_entities_that_a_project_lacks(spark):
+    names = [f"v:{n}" for n in range(9)]
+    rows = [(key, sorted(random.Random(key).sample(names, 4))) for key in range(30)]
+    sets = store(table(spark, "application_id, entities", rows))
+    found = suggestions.suggest_entities(sets, sets, dimensions=4, passes=2, tile=(8, 2))
+    assert_rows(found.drop("rank"), [(key, name) for key, own in rows for name in names if name not in own])
+
+
 @pytest.mark.parametrize(
     ("job", "answers"),
     [

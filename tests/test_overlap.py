@@ -1,12 +1,14 @@
 """Similar and nearest projects among many copies and near copies."""
 
 import random
+from collections import defaultdict
 from itertools import permutations
 
 import pytest
 
-from grantgraph.analytics.overlap import nearest_projects, similar_projects
-from tests.compare import assert_rows, table
+from grantgraph.analytics.overlap import approx_nearest_projects, lsh_candidates, nearest_projects, similar_projects
+from grantgraph.cli import JOBS
+from tests.compare import assert_rows, rows_of, sql_result, table
 
 
 @pytest.fixture
@@ -46,3 +48,34 @@ def test_copies_inside_one_core_project_form_no_pairs(spark):
     entities = f"array_append(transform(sequence(1, 12), n -> concat('e', n)), {own_entity}) AS entities"
     sets = spark.range(100_000).selectExpr("id application_id", "if(id = 1, 'other', 'hot') core_project_num", entities)
     assert similar_projects(sets).count() == 99_999
+
+
+def assert_mostly_nearest(found, pairs: list[tuple]) -> None:
+    """Every row is a true candidate, ranks follow similarity, and 85% of the five nearest are matched."""
+    candidates, returned = defaultdict(dict), defaultdict(list)
+    for key, other, share in pairs:
+        candidates[key][other] = share
+    for key, rank, other, share in rows_of(found, "application_id", "rank", "neighbor_id", "similarity"):
+        returned[key].append((-share, other))
+        assert share == candidates[key][other] and rank == len(returned[key]) <= 5
+    assert all(rows == sorted(set(rows)) for rows in returned.values())
+    hits = sum(sum(s > -negated for s in candidates[key].values()) < 5 for key in returned for negated, _ in returned[key])
+    assert hits >= 0.85 * sum(min(5, len(own)) for own in candidates.values()) > 0
+
+
+def test_hashing_finds_most_of_the_nearest_projects_in_a_crowd(spark, applications):
+    found = approx_nearest_projects(table(spark, "application_id, core_project_num, entities", applications))
+    assert_mostly_nearest(found, [(a, b, share) for a, b, _, share in similarities(applications) if share >= 0.4])
+
+
+def test_hashing_finds_most_of_the_nearest_projects_of_a_data_folder(spark, data_dir):
+    pairs = [(a, b, n / n_either) for a, b, n, n_either in rows_of(sql_result(data_dir, "project_similarities"))]
+    assert_mostly_nearest(JOBS["approx_nearest_projects"](spark, data_dir), pairs)
+
+
+def test_near_copies_in_different_core_projects_get_a_bounded_number_of_candidates(spark):
+    items = "array_append(transform(sequence(1, 12), n -> concat('e', n)), string(id)) AS items"
+    profiles = spark.range(50_000).selectExpr("id", "concat('core ', id) AS owner", items)
+    counts = lsh_candidates(profiles).groupBy("profile").count()
+    n_profiles, fewest, most = counts.selectExpr("count(*)", "min(count)", "max(count)").first()
+    assert n_profiles == 50_000 and 5 <= fewest <= most <= 200

@@ -1,15 +1,23 @@
 """The core jobs read only what they need, and move no more than they must."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from grantgraph.annotation.tagger import Tagger
 from grantgraph.cli import JOBS
+from grantgraph.graph.build import link_edges, outcome_links
+from grantgraph.graph.refresh import edge_changes
 from grantgraph.ingest.loads import load_exports
+from grantgraph.operators.ranking import top_rows
+from grantgraph.operators.skew import lookup_join, spread
 from grantgraph.plans.warehouse import Warehouse
+from grantgraph.search.criteria import matching_projects, matching_publications
 from grantgraph.sources.downloads import read_download_folder
 from grantgraph.sources.tables import write_table
 from tests import odd_tables
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -46,3 +54,80 @@ def test_files_of_other_kinds_are_never_opened(spark, tmp_path, configure):
     configure({"spark.sql.sources.binaryFile.maxLength": 1000})
     tables = load_exports(read_download_folder(spark, str(tmp_path / "in")), ["publink"], str(tmp_path / "out"))
     assert rows_of(tables["publink"], "pmid") == [(1,)]
+
+
+def test_no_exchange_carries_abstracts_that_are_in_many_files(spark, tmp_path):
+    tables = odd_tables.awkward_tables()
+    data_dir, n_files = odd_tables.write_folder(tmp_path, **tables | {"abstracts": []}), spark.sparkContext.defaultParallelism
+    for part in range(n_files):
+        odd_tables.add_part(data_dir, "abstracts", tables["abstracts"][part::n_files])
+    plan = plan_of(JOBS["term_edges"](spark, data_dir))
+    from_scan_to_tagger = re.search(r"MapInArrow[^\n]*abstract_annotations.*?FileScan[^\n]*", plan, re.DOTALL)[0]
+    assert "Exchange" not in from_scan_to_tagger and "abstract_text" not in plan.replace(from_scan_to_tagger, "")
+
+
+def largest_share_of_a_task(df, n_rows: int) -> float:
+    per_task = [n for _, n in rows_of(df.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == n_rows
+    return max(per_task) / n_rows
+
+
+def crowded_core_project(spark, pmid: str) -> tuple:
+    """2,000 applications and 5,000 links of one core project, beside ten that have one of each."""
+    core = "if(id < 0, string(id), 'hot')"
+    columns = ("id application_id", f"{core} core_project_num", "'title' project_title", "2020 file_year", "id load_order")
+    links = spark.range(-10, 5000).selectExpr(f"{pmid} AS pmid", f"{core} AS project_number", "2025 AS file_year")
+    return spark.range(-10, 2000).selectExpr(*columns), links
+
+
+@pytest.mark.parametrize("pmid", ["id", "7L"], ids=["distinct_links", "identical_links"])
+def test_a_core_project_that_is_large_on_both_sides_is_spread(spark, configure, pmid):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 40})
+    projects, links = crowded_core_project(spark, pmid)
+    assert largest_share_of_a_task(link_edges(projects, outcome_links(links)), 10_000_010) < 0.3
+
+
+def test_a_refresh_spreads_such_a_core_project_too(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 40})
+    assert largest_share_of_a_task(edge_changes(*crowded_core_project(spark, "id"), 2025), 10_000_010) < 0.3
+
+
+def test_top_rows_keep_the_scan_parallel_and_merge_in_levels(spark):
+    top = top_rows(spark.range(0, 3_000_000, 1, 120), [], [F.desc("id")], 15_000)
+    plan = plan_of(top)
+    assert "Coalesce" not in plan and "splits=120" in plan and "RoundRobinPartitioning(2)" in plan
+    assert_rows(top, [(3_000_000 - rank, rank) for rank in range(1, 15_001)])
+
+
+def test_spreading_never_lowers_the_number_of_partitions(spark, tmp_path, configure):
+    cores = spark.sparkContext.defaultParallelism
+    one_file = write_table(spark.range(0, 100_000, 1, 1), str(tmp_path / "one"))
+    assert spread(one_file, "id").rdd.getNumPartitions() == cores
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    for wide in (one_file.where("id > 0"), spark.range(0, 9999, 1, 3 * cores), spark.range(9).repartition(3 * cores)):
+        assert spread(wide, "id").rdd.getNumPartitions() == wide.rdd.getNumPartitions() > cores
+
+
+@pytest.mark.parametrize("name", ["search_by_award_codes", "search_by_ranges_and_flags"])
+def test_several_searches_in_one_scan_push_their_filters(spark, odd_dir, name):
+    assert "PushedFilters: [Or(" in plan_of(JOBS[name](spark, odd_dir))
+
+
+def test_long_lists_and_tables_of_ids_are_joined(spark, odd_dir):
+    data, wanted = Warehouse(spark, odd_dir), [*range(0, 40_000, 2), 4, None]
+    for matching, records, name, field in (
+        (matching_publications, data.publications, "pmids", "pmid"),
+        (matching_projects, data["project_records"], "fiscal_years", "fiscal_year"),
+    ):
+        for values in (wanted, spark.range(0, 40_000, 2).selectExpr("int(id)")):
+            matches = matching(records, {name: values})
+            assert "LeftSemi" in plan_of(matches)
+            assert matches.count() == matches.where(f"{field} % 2 = 0").count() == records.where(f"{field} % 2 = 0").count()
+    assert matching_publications(data.publications, {"pmids": spark.range(0)}).isEmpty()
+
+
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    small, large = (lookup_join(spark.range(20), spark.range(5), "id", broadcast_rows=limit) for limit in (5, 4))
+    assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
+    assert_rows(small, large)

@@ -12,10 +12,11 @@ from grantgraph.sources.batch_tables import BatchTable
 from grantgraph.streaming.archives import ArchiveIngest, ingest_incremental
 from grantgraph.streaming.projects import ProjectUpserts
 from grantgraph.streaming.publications import PublicationGraph
-from tests import odd_tables
+from tests import brute_force, odd_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_result
 
 STREAMED_TABLES = {
+    "stream_ingest_archives": ["export_files"],
     "stream_project_upserts": ["projects"],
     "stream_match_abstracts": ["abstracts", "projects"],
     "stream_entity_counts": ["abstracts"],
@@ -46,7 +47,11 @@ def test_three_deliveries_with_a_stop_in_the_second(spark, tmp_path, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after a write"):
         patch.setattr(BatchTable, "add", add_then_stop)
         deliver_and_run(1)
-    assert_matches_sql(deliver_and_run(2), data_dir, name)
+    result = deliver_and_run(2)
+    if name == "stream_ingest_archives":
+        assert_rows(result, [tuple(record.values()) for record in brute_force.export_records(data_dir, "publink")])
+    else:
+        assert_matches_sql(result, data_dir, name)
 
 
 def test_publication_tables_equal_the_batch_graph(spark, tmp_path):
@@ -101,3 +106,25 @@ def test_a_folder_is_watched_for_new_archives(spark, tmp_path):
     rejected = ArchiveIngest(spark, str(tmp_path / "out"), "publink").rejected.read()
     assert rows_of(rejected, "reason") == [("unreadable_archive",)]
     assert loaded(force=True) == loaded() == [2, 3]
+
+
+def test_an_archive_that_is_first_seen_empty_is_reported_and_loaded_when_complete(spark, tmp_path, monkeypatch):
+    def run() -> tuple[list, list]:
+        records = ingest_incremental(spark, str(tmp_path / "in"), "publink", str(tmp_path / "out"))
+        rejected = ArchiveIngest(spark, str(tmp_path / "out"), "publink").rejected.read()
+        return rows_of(records, "pmid"), rows_of(rejected, "reason")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the load")
+
+    folder = tmp_path / "in" / "a b+c"
+    folder.mkdir(parents=True)
+    (folder / "RePORTER_PUBLINK_C_2020.zip").write_bytes(odd_tables.zipped("PMID\n1\n"))
+    (folder / "RePORTER_PUBLINK_C_2021.zip").touch()
+    assert run() == run() == ([(1,)], [("unreadable_archive",)])
+
+    (folder / "RePORTER_PUBLINK_C_2021.zip").write_bytes(odd_tables.zipped("PMID\n2\n"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped before the load"):
+        patch.setattr(ArchiveIngest, "process", stop)
+        run()
+    assert run() == run() == ([(1,), (2,)], [("unreadable_archive",)])
