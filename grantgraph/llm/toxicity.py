@@ -27,14 +27,16 @@ _WORD_CHARS = 24
 # The margins -1 and 1 become the scores 0.02 and 0.98.
 _STEEPNESS = 4.0
 # In a toxic text, a sentence is labelled toxic if it has this share of the evidence of the worst one.
-_BLAME = 0.6
+_BLAME = 0.7
+# Chance alone gives some word of a text about this much evidence, times the log of the text's length.
+_CHANCE = 1.25
 _CONTIGUOUS = ((0, 1, 2, 3), (0, 1, 2, 3, 4))
 # Each pass of training adds this many words of the clean sentences that look worst.
 _NEW_CLEAN_WORDS = 600
 _MAX_PASSES = 6
 # A false alarm on one word marks every text that has it, so it costs more than a miss. Every insult is also shown
 # in a few disguises, which cost less.
-_CLEAN_COST, _DISGUISES, _DISGUISE_COST = 10, 3, 0.07
+_CLEAN_COST, _DISGUISES, _DISGUISE_COST = 8, 3, 0.07
 # A long text has more chances to hold a look-alike, so its worst word must be this far inside the margin. Half of
 # that is asked of a text with this many words.
 _LONG_TEXT_ALLOWANCE, _HALFWAY_WORDS = 0.5, 100
@@ -83,9 +85,9 @@ def train_toxicity_model(
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
     A text may be one sentence or a whole document, whose label is then traced to its sentences. Of each class,
-    training sees a seeded sample of whole texts: at most ``max_texts``, with at most ``max_chars`` characters together.
-    Near copies among them count once. Null ids, labels and texts are passed over, and an id with both labels is
-    toxic. Without words of both classes, the model finds nothing toxic.
+    training sees a seeded sample of whole texts: at most ``max_texts``, with at most ``max_chars`` characters together
+    and a twentieth of that each. Near copies among them count once. Null ids, labels and texts are passed over, and
+    an id with both labels is toxic. Without words of both classes, the model finds nothing toxic.
     """
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -93,8 +95,8 @@ def train_toxicity_model(
     toxic, clean = (top_rows(labels.where(kind), [], order, max_texts) for kind in ("toxic", "NOT toxic"))
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id").distinct()
     so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("rank", "text"))
-    texts = texts.where(F.length("text") <= max_chars).withColumn("so_far", so_far).where(f"so_far <= {max_chars}")
-    sample = texts.toArrow().sort_by([("toxic", "ascending"), ("so_far", "ascending")])
+    texts = texts.where(F.length("text") <= max_chars // 20).withColumn("so_far", so_far)
+    sample = texts.where(f"so_far <= {max_chars}").toArrow().sort_by([("toxic", "ascending"), ("so_far", "ascending")])
     return fit_sentences(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), n_landmarks, seed)
 
 
@@ -130,9 +132,7 @@ def fit_sentences(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, seed: in
     if toxic[words.text].all() or not toxic[words.text].any():
         return SubsequenceSvm(np.empty(0, np.uint32), np.empty(0), -1.0)
     looks = _evidence(words, toxic)
-    in_clean = ~toxic[words.text]
-    of_sentence = group_max(looks[words.entry], words.sentence, words.sentence[-1] + 1)[words.sentence]
-    in_toxic = ~in_clean & (of_sentence >= _BLAME * group_max(of_sentence, words.text, len(toxic))[words.text])
+    in_toxic, in_clean = _in_toxic_sentences(words, toxic, looks), ~toxic[words.text]
 
     n_clean = np.bincount(words.entry[in_clean], minlength=len(words.vocabulary))
     random, clean, landmarks = np.random.default_rng(seed), np.empty(0, np.int64), np.empty(0, np.int64)
@@ -167,22 +167,35 @@ def _first_of_near_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
     """For each vocabulary entry, how surely one of its runs of characters marks a text as toxic.
 
-    This is the log-likelihood ratio of the run's share of toxic texts against the sample's, times that share.
+    This is the log-likelihood ratio of the run's share of toxic texts against the sample's, times that share. A
+    text counts for more if several of its words have the run, as they do with the stem of an insult.
     """
     entry, run, _ = sparse_features(words.vocabulary, _CONTIGUOUS)
     n_runs, runs_by_entry = np.bincount(entry, minlength=len(words.vocabulary)), run[np.argsort(entry, kind="stable")]
-    first_run, n_texts = offsets_of(n_runs), np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    first_run, n_texts = offsets_of(n_runs), np.zeros((2, 1 << FEATURE_BITS), np.float32)
     by_text = np.split(words.entry, np.searchsorted(words.text, np.arange(1, len(toxic))))
-    for label, entries in zip(toxic.astype(int), by_text, strict=True):
-        n_texts[label, runs_by_entry[run_indices(first_run[entries], n_runs[entries])]] += 1
+    for label, entries in zip(toxic.astype(int), map(np.unique, by_text), strict=True):
+        runs, n_words = np.unique(runs_by_entry[run_indices(first_run[entries], n_runs[entries])], return_counts=True)
+        n_texts[label, runs] += 1 + 2 * np.log(n_words)
 
     seen, slot = np.unique(run, return_inverse=True)
-    (n_clean, n_toxic), base = n_texts[:, seen], toxic.mean()
+    (n_clean, n_toxic), base = n_texts[:, seen].astype(np.float64), toxic.mean()
     share = np.clip(n_toxic / (n_clean + n_toxic), base, 1 - 1e-9)
     ratio = n_toxic * np.log(share / base) + n_clean * np.log((1 - share) / (1 - base))
     return np.maximum(group_max((share * ratio)[slot], entry, len(words.vocabulary)), 0)
 
 
+def _in_toxic_sentences(words: Words, toxic: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Which words are in a sentence that is to blame for its text's label.
+
+    A text in which nothing stands out above chance is probably mislabelled, and is used only if all are like that.
+    """
+    of_sentence = group_max(evidence[words.entry], words.sentence, words.sentence[-1] + 1)[words.sentence]
+    blamed = toxic[words.text] & (of_sentence >= _BLAME * group_max(of_sentence, words.text, len(toxic))[words.text])
+    convincing = blamed & (of_sentence > _CHANCE * np.log(np.bincount(words.text)[words.text]))
+    return convincing if convincing.any() else blamed
+
+
 def _worst_words(words: Words, looks: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The entry that looks worst in each sentence of the ``chosen`` words."""
     entry, sentence = words.entry[chosen], words.sentence[chosen]
@@ -194,4 +207,5 @@ def _disguised(words: pa.Array, random: np.random.Generator) -> pa.Array:
     """Each word with a random character put in, so that the margin leaves room for such spellings."""
     places = random.integers(1, np.maximum(pc.utf8_length(words).to_numpy(), 2))
     strays = random.choice(list(ascii_lowercase + digits), len(words))
-    return pa.array([w[:at] + c + w[at:] for w, at, c in zip(words.to_pylist(), places, strays, strict=True)], words.type)
+    edits = zip(words.to_pylist(), places, strays, strict=True)
+    return pa.array([word[:at] + stray + word[at:] for word, at, stray in edits], words.type)
