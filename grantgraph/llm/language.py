@@ -1,7 +1,8 @@
 """Language identification with a byte-level convolutional network.
 
 The network is trained on a bounded sample of labelled text. Each document is then cut into windows of fixed
-length that cover all of it, where it is read, and the windows' probabilities are averaged.
+length that cover all of it, where it is read, and the windows' probabilities are averaged. One more class is
+trained on random bytes, and takes the probability away from text that is like none of the languages.
 """
 
 from dataclasses import dataclass
@@ -24,11 +25,15 @@ UNDETERMINED = "und"
 EXCERPT_CHARS = 512
 
 _LETTER = r"\p{L}"
+_TINY = 1e-30
+# Noise is drawn from these ranges of bytes: printable ASCII, and all that longer characters are made of.
+_NOISE_RANGES = ((0x20, 0x7F), (0x80, 0xF5))
+_NOISE_BYTES = 100_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the language of each of its classes. Without training text there is neither."""
+    """A trained network and the languages of its classes but the last. Without training text there is neither."""
 
     languages: tuple[str, ...]
     network: ByteCnn | None
@@ -46,7 +51,7 @@ class LanguageModel:
         totals = np.zeros((len(texts), 1 + len(self.languages)))
         if self.network:
             probabilities = self.network.probabilities(cut_windows(data, offsets[text] + starts, sizes[text]))
-            totals[:, 1:] = np.stack([np.bincount(text, column, len(texts)) for column in probabilities.T], axis=1)
+            totals.T[1:] = [np.bincount(text, column, len(texts)) for column in probabilities.T[:-1] + _TINY]
         names = pa.array([UNDETERMINED, *self.languages]).take(totals.argmax(axis=1))
         scores = totals.max(axis=1) / np.maximum(n_windows, 1)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
@@ -79,7 +84,9 @@ def train_language_model(
     if not len(sample):
         return LanguageModel((), None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    network = train_cnn(*flat_bytes(sample["text"].combine_chunks()), classes, filters_per_width, steps, seed)
+    data, offsets = flat_bytes(sample["text"].combine_chunks())
+    data, classes = np.append(data, _noise(seed)), np.append(classes, len(languages))
+    network = train_cnn(data, np.append(offsets, len(data)), classes, filters_per_width, steps, seed)
     return LanguageModel(tuple(languages), network)
 
 
@@ -87,7 +94,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, its mean probability over the whole text. Only ``text`` is looked at.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model learned nothing.
-    Ties go to the first language by name. A text in two languages scores about the share of the larger one.
+    Ties go to the first language by name. A text in two languages scores about the share of the larger one, and
+    one in a script that the model has not seen scores near 0.
     """
 
     @F.arrow_udf("lang string, score double")
@@ -97,3 +105,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Marked so that a later filter on the prediction does not run the network a second time.
     rows = wrap(docs, found=predict.asNondeterministic()("text"))
     return unwrap(rows, lang_pred=F.col("found.lang"), lang_score=F.col("found.score"))
+
+
+def _noise(seed: int) -> np.ndarray:
+    """Random bytes, with spaces as often as in text."""
+    random = np.random.default_rng(seed)
+    noise = np.concatenate([random.integers(*bounds, _NOISE_BYTES, np.uint8) for bounds in _NOISE_RANGES])
+    noise[random.random(len(noise)) < 0.1] = ord(" ")
+    return noise

@@ -65,12 +65,18 @@ def test_the_whole_text_decides(spark, model):
     assert found[-1][2] == pytest.approx(0.75, abs=0.03)
 
 
+def test_text_in_none_of_the_languages_scores_low(spark, model):
+    texts = ["שלום עולם זהו משפט ארוך בשפה אחרת " * 5, "Zm9vYmFyQkFaMTIzNDU2Nzg5K1hZWg==" * 9]
+    assert max(rows_of(identify_languages(documents(spark, enumerate(texts)), model), "lang_score")) < (0.3,)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), (4, "x"), (None, "x")]))
     found = identify_languages(docs, model)
     assert found.columns == [*map(str.lower, docs.columns), "lang_score"]
     for text, lang, score in rows_of(found, "text", "lang_pred", "lang_score"):
-        assert lang in SYLLABLES and score > 0.3 if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert lang in SYLLABLES and 0 < score <= 1 if has_letter else (lang, score) == ("und", 0)
     assert found.count() == docs.count()
     assert plan_of(found.where("lang_score > 0.5")).count("ArrowEvalPython") == 1
 
