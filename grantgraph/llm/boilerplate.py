@@ -7,7 +7,8 @@ Only 64-bit hashes of lines are shuffled, and they are counted in each task firs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.llm.columns import WHITE_SPACE, let, unwrap, wrap
+from grantgraph.functions.binding import let
+from grantgraph.llm.columns import WHITE_SPACE, unwrap, wrap
 from grantgraph.operators.skew import lookup_join, skew_join
 
 BOILERPLATE_RATIO = 0.05
@@ -60,7 +61,10 @@ def _line_key(line: Column) -> Column:
 
 def _sorted_contains(ascending: Column, value: Column) -> Column:
     """Binary search, so that a long page on a site with much boilerplate does not cost the product of both."""
-    top_bit = F.log2(F.array_size(ascending)).cast("int")
-    steps = F.transform(F.sequence(top_bit, F.lit(0), F.lit(-1)), lambda bit: F.pow(2, bit).cast("int"))
-    at = F.aggregate(steps, F.lit(0), lambda i, step: F.when(F.get(ascending, i + step) <= value, i + step).otherwise(i))
-    return F.coalesce(F.get(ascending, at) == value, F.lit(False))
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.pow(2, bit).cast("int")
+        return F.when(F.get(ascending, further) <= value, further).otherwise(at)
+
+    bits = F.sequence(F.log2(F.array_size(ascending)).cast("int"), F.lit(0), F.lit(-1))
+    return F.coalesce(F.get(ascending, F.aggregate(bits, F.lit(0), advance)) == value, F.lit(False))

@@ -37,7 +37,8 @@ def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """One row per branch that ``best_branches`` chooses: ``conv_id``, ``branch``, ``score``, ``text``, ``loss_spans``.
 
     The spans cover what the assistant says, without markers. Each has a ``start`` from 0 and a ``length``, in code
-    points. A null role or text counts as empty.
+    points. A null role or text counts as empty. A tree may be of any size; only the turns of one chosen branch,
+    which become one string, meet in a task.
     """
     role = or_empty("role")
     turns = best_branches(messages, per_tree).withColumns(
@@ -53,12 +54,12 @@ def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     )
     earlier = Window.partitionBy("conv_id", "branch").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     start = len(BEGIN) + F.coalesce(F.sum(F.length("piece")).over(earlier), F.lit(0)) + F.col("lead")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "piece")))["piece"]
+    text = F.concat_ws("", F.lit(BEGIN), F.sort_array(F.collect_list(F.struct("turn", "piece")))["piece"])
     span = F.when(F.col("role") == "assistant", F.struct("start", "length"))
     return (
         pieces.withColumn("start", start)
         .groupBy("conv_id", "branch", "score")
-        .agg(F.concat_ws("", F.lit(BEGIN), in_order).alias("text"), F.sort_array(F.collect_list(span)).alias("loss_spans"))
+        .agg(text.alias("text"), F.sort_array(F.collect_list(span)).alias("loss_spans"))
     )
 
 

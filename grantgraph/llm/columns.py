@@ -1,7 +1,5 @@
 """Column expressions that the operators share, and a way to carry a caller's columns through them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +18,6 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row.
-
-    The optimizer may inline a named column into a lambda, where it would be computed again for every element.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def wrap(df: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns beside one struct ``row``, in which the caller's names cannot clash with them."""
     return df.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
@@ -35,5 +25,6 @@ def wrap(df: DataFrame, **working: Column) -> DataFrame:
 
 def unwrap(df: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, with ``results`` replacing their namesakes or following at the end."""
-    own = {name.lower() if name.lower() in results else name: df["row"][name] for name in df.schema["row"].dataType.names}
+    names = df.schema["row"].dataType.names
+    own = {name.lower() if name.lower() in results else name: df["row"][name] for name in names}
     return df.select(*(column.alias(name) for name, column in (own | results).items()))

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantgraph.llm.columns import let, or_empty
+from grantgraph.functions.binding import let
+from grantgraph.llm.columns import or_empty
 from grantgraph.llm.license_templates import TEMPLATES
 from grantgraph.operators.ranking import first_rows
 from grantgraph.operators.skew import skew_join
@@ -78,7 +79,7 @@ def word_bigrams(text: Column) -> Column:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> DataFrame:
-    """Each template's ``license``, its bigrams as ``wording``, and the ``fewest`` and ``most`` that a match can have."""
+    """Each template's ``license``, its bigrams as ``wording``, and the ``fewest`` and ``most`` of a match."""
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     listed = json.dumps(list(templates))

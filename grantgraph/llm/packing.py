@@ -80,7 +80,7 @@ def pack_examples(
 
 
 def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids``, and its ``segments`` with ``offset``, ``doc_id``, ``length`` and ``loss_tokens``.
+    """One row per sequence: its ``ids``, and its ``segments`` of ``offset, doc_id, length, loss_tokens``.
 
     The ids are padded to the limit, unless their number is a power of two and so can be batched as it is.
     """

@@ -28,10 +28,10 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
-    """The turns of each tree's best branches: ``conv_id``, ``branch`` (1 is best), ``score``, ``turn``, ``role``, ``text``.
+    """The turns of each tree's best branches, the best being branch 1: ``conv_id, branch, score, turn, role, text``.
 
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A branch scores the mean
-    of its non-null scores. Unscored branches come last, and ties go to the longer one, then to the smaller leaf id.
+    ``messages`` has ``conv_id, message_id, parent_id, role, text, score``. A branch scores the mean of its non-null
+    scores. Unscored branches come last, and ties go to the longer one, then to the smaller leaf id.
 
     A message whose parent is null or unknown is a root. Rows with a null ``conv_id`` or ``message_id`` are left out,
     and so are messages on or below a cycle. Of rows that share both, the first by parent, score, role and text counts.
@@ -48,7 +48,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 
 
 def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
-    """For distinct messages: a row of ``conv_id``, ``leaf_id``, ``turn`` (0 at the root) and ``message_id`` per step."""
+    """For distinct messages: a row of ``conv_id, leaf_id, turn, message_id`` per step, with turn 0 at the root."""
     known = nodes.selectExpr("conv_id", "message_id AS parent_id", "true AS has_parent")
     nodes = nodes.select(*_MESSAGE, F.col("parent_id").cast(nodes.schema["message_id"].dataType))
     answered = nodes.selectExpr("conv_id", "parent_id AS message_id", "true AS has_reply").distinct()

@@ -1,5 +1,7 @@
 """Sets of word shingles, as sorted 64-bit hashes."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,14 +25,14 @@ def shingle_sets(docs: DataFrame, width: int, listed_share: float = 1.0) -> Data
     """
     highest = np.uint64(min(int(listed_share * 2**64), 2**64 - 1))
 
-    def describe(batches):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_ranges(byte_lengths(batch["text"])):
                 sets = hashed_shingles(batch["text"][rows], width)
                 sizes = pa.array(map(len, sets), pa.int64())
                 digests = pa.array(map(xxh3_128_digest, sets), pa.binary())
                 listed = pa.array([one[one <= highest].view(np.int64) for one in sets], pa.list_(pa.int64()))
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "n": sizes, "digest": digests, "shingles": listed})
+                yield pa.record_batch(dict(doc_id=batch["doc_id"][rows], n=sizes, digest=digests, shingles=listed))
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     return texts.mapInArrow(describe, "doc_id long, n long, digest binary, shingles array<long>")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.llm.columns import WHITE_SPACE, WORD, let, or_empty, words_of
+from grantgraph.functions.binding import let
+from grantgraph.llm.columns import WHITE_SPACE, WORD, or_empty, words_of
 
 REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"

@@ -127,7 +127,7 @@ def _meeting_groups(members: DataFrame, threshold: Threshold) -> DataFrame:
     only the first few tokens of a set need be looked at, and each is listed once per group.
     """
     n, ahead = F.col("n"), F.col("ahead")
-    cells = members.select("group", "n", _length("tokens").alias("n_shared"), F.posexplode("tokens").alias("i", "token"))
+    cells = members.selectExpr("group", "n", "bigint(size(tokens)) AS n_shared", "posexplode(tokens) AS (i, token)")
     cells = cells.withColumn("ahead", F.expr("n_shared - i")).withColumn("surplus", threshold.surplus(ahead, n))
     larger = cells.where(threshold.within_reach(ahead, n)).groupBy("token", F.col("group").alias("asking"))
     larger = larger.agg(F.expr("min(n) AS least"), F.expr("max(n) AS most"), F.expr("max(surplus) AS spare"))

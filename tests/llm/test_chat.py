@@ -81,7 +81,8 @@ def test_every_row_of_a_table_of_turns_comes_back_in_order(spark):
     for key, turns in conversations.items():
         whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         loss = "".join(text for _, role, text in turns if role == "assistant")
-        expected.append((key, len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        expected.append((key, len(turns), digests[0], len(loss), digests[1]))
     rows = [(key, *turn) for key, turns in conversations.items() for turn in reversed(turns)]
     assert_rows(conversation_digests(with_clashes(frame(spark, TURNS, rows))).drop("formatted_chars"), expected)
 

@@ -2,8 +2,6 @@
 
 from collections import Counter, defaultdict
 
-import pytest
-
 from grantgraph.llm.jobs import mix_sources
 from grantgraph.llm.mixing import document_sizes, plan_mix, repeating_weights
 from tests.compare import assert_rows, rows_of

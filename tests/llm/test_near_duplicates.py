@@ -59,7 +59,8 @@ def tangled_corpus() -> list[tuple]:
         for _ in range(25):
             texts.append(edited(texts[-1], 1 + length // 60))
     texts += [passage + fresh(draw.randrange(14)) for _ in range(60)] + [fresh(draw.randrange(9)) for _ in range(20)]
-    texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["One Two", "one\ttwo", "É a", "é a", "a a a a a a a"]
+    texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2
+    texts += ["One Two", "one\ttwo", "É a", "é a", "a a a a a a a"]
     long = fresh(30_000)
     rows = list(zip(draw.sample(range(-50, 900), len(texts)), texts, strict=True))
     rows += [(1000, " ".join(long)), (1001, " ".join(long[:-900])), (1002, " ".join(long[:9000] + fresh(21_000)))]

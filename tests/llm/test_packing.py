@@ -75,7 +75,8 @@ def test_the_dot_product_pairs_items_that_complement_each_other():
 def test_instruction_data_keeps_all_three_limits_and_every_id(spark, ids_of):
     draw, limits = random.Random(1), Limits(tokens=48, segments=4, loss_tokens=20)
     rows = [(key, prose(draw, draw.randrange(8)), prose(draw, draw.randrange(5))) for key in range(300)]
-    rows += [(300 + key, text, text) for key, text in enumerate([*ODD_TEXTS, prose(draw, 4000)])] + [(None, "", "no id")]
+    rows += [(300 + key, text, text) for key, text in enumerate([*ODD_TEXTS, prose(draw, 4000)])]
+    rows.append((None, "", "no id"))
     examples = with_clashes(frame(spark, "doc_id long, question string, text string", rows)).coalesce(2)
     packed = pack_examples(examples, default_tokenizer(), limits, prompt="question", end_id=9, pool_pieces=100)
     pieces = packed.toArrow().sort_by("start").to_pylist()
