@@ -3,9 +3,11 @@
 Files are rows of ``file_path, modified_at, content``, whether they come from a folder or from a table.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +77,8 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files below a folder, with their ``length`` in bytes.
 
     Content is read only by plans that use it. Paths come from the scan's metadata, where a filter on them
-    prunes files before they are opened.
+    prunes files before they are opened. A CSV file that is too long for one value has null content, and is read
+    by ``long_file_lines``.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     path = _DECODED.format("_metadata.file_path")
@@ -83,7 +86,32 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     # A scan passes over files of no bytes, which a failed download leaves behind. Only its listing has them.
     listed_path = _DECODED.format("regexp_replace(uri, '^([^:/]+):///', '$1:/')")
     listed = input_file_table(scan).selectExpr(listed_path, "0L AS length", "X'' AS content")
-    return files.unionByName(listed.join(files, "file_path", "left_anti"), allowMissingColumns=True)
+    is_long = F.col("length") > _longest_value(spark)
+    whole = files.where(~is_long).union(files.where(is_long).where("file_path NOT LIKE '%.csv'"))
+    long = files.drop("content").where(is_long).where("file_path LIKE '%.csv'")
+    parts = (whole, long, listed.join(files, "file_path", "left_anti"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def long_file_lines(files: DataFrame) -> DataFrame | None:
+    """The classified files without content, if there are any, as a row of ``text`` per line feed.
+
+    Each file's rows are in order in one partition. A row that is not UTF-8 has null text, and comes first.
+    """
+    spark = files.sparkSession
+    long = files.where(F.col("length") > _longest_value(spark)).where("file_path LIKE '%.csv'")
+    # Each of these paths stands for gigabytes, so they are few.
+    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in long.select("file_path").collect()]
+    if not patterns:
+        return None
+    lines = spark.read.text(patterns, lineSep="\n").selectExpr(
+        _DECODED.format("_metadata.file_path"),
+        "try_validate_utf8(value) AS text",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+    )
+    in_order = classify_files(lines).repartition("file_path")
+    in_order = in_order.sortWithinPartitions("file_path", F.isnotnull("text"), "place")
+    return in_order.select("file_path", "kind", "version", "text")
 
 
 def watch_download_folder(spark: SparkSession, folder: str, kind: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -152,3 +180,7 @@ def missing_files(files: DataFrame, run_year: int, first_year: int = FIRST_EXPOR
     present = classify_files(files).select("kind", "version").distinct()
     wanted = files.sparkSession.createDataFrame(pa.Table.from_pylist(expected))
     return wanted.join(present, ["kind", "version"], "left_anti")
+
+
+def _longest_value(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))

@@ -12,7 +12,7 @@ from grantgraph.operators.skew import spread
 from grantgraph.session import ship_with_tasks
 from grantgraph.sources import decoding
 from grantgraph.sources.decoding import COMPLETE, HEADER, PADDED, SKIPPED
-from grantgraph.sources.downloads import KINDS, classify_files
+from grantgraph.sources.downloads import KINDS, classify_files, long_file_lines
 
 ship_with_tasks(decoding.__name__)
 
@@ -30,7 +30,11 @@ def decode_files(files: DataFrame, headers: Mapping[str, Sequence[str]] = _DECLA
     that is not listed, they are the file's own.
     """
     contents = spread(files.select("file_path", "kind", "version", "content"), "file_path")
-    return contents.mapInArrow(partial(decoding.decode_batches, headers=headers), _LINES)
+    lines = contents.where("content IS NOT NULL").mapInArrow(partial(decoding.decode_batches, headers=headers), _LINES)
+    streamed = long_file_lines(files) if "length" in files.columns else None
+    if streamed is None:
+        return lines
+    return lines.union(streamed.mapInArrow(partial(decoding.decode_streams, headers=headers), _LINES))
 
 
 def stored_lines(files: DataFrame, headers: Mapping[str, Sequence[str]] = _DECLARED) -> DataFrame:

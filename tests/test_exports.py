@@ -11,8 +11,8 @@ from grantgraph.plans import annotation, graph, ingest, streams
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.schemas import PROJECT_COLUMNS
 from grantgraph.sources.decoding import decode_batches, decode_file
-from grantgraph.sources.downloads import KINDS, read_download_folder
-from grantgraph.sources.exports import validate_files
+from grantgraph.sources.downloads import KINDS, classify_files, read_download_folder
+from grantgraph.sources.exports import decode_files, validate_files
 from grantgraph.sources.folders import Versions
 from tests import brute_force, odd_tables
 from tests.brute_force import tables_of_exports
@@ -176,3 +176,18 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, odd_dir, d
         with pytest.raises(KeyboardInterrupt):
             run(**options)
         assert finished_versions() == versions
+
+
+def test_snapshots_that_are_too_long_for_one_value_are_streamed(spark, tmp_path, configure):
+    rows = [[n, text, "A"] for n, text in enumerate(odd_tables.AWKWARD_TEXTS * 20)]
+    content = b"\xef\xbb\xbf" + odd_tables.as_csv([["PATENT_ID", "PATENT_TITLE", "PROJECT_ID"], *rows]).encode()
+    (tmp_path / "a [b]").mkdir()
+    for epoch, ending in enumerate([b"", b"\n\n1\r2,too,many,fields", b"\xff"]):
+        (tmp_path / "a [b]" / f"Patents_{epoch}.csv").write_bytes(content + ending)
+
+    def lines():
+        return decode_files(classify_files(read_download_folder(spark, str(tmp_path)))).toArrow()
+
+    whole = lines()
+    configure({"spark.sql.sources.binaryFile.maxLength": 100, "spark.sql.files.maxPartitionBytes": len(content) // 4})
+    assert_rows(lines(), whole)
