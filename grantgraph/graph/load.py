@@ -73,7 +73,7 @@ def load_nodes(graph: RawGraph, folder: str) -> DataFrame:
         .select("id", "first.*", "n_rows", files.alias("files"))
     )
     without_id = Observation()
-    noted = ("max(if(id IS NULL, n_rows, NULL)) AS n_rows", "max(if(id IS NULL, array_join(files, ' '), NULL)) AS files")
+    noted = ("max(if(id IS NULL, n_rows, NULL)) n_rows", "max(if(id IS NULL, array_join(files, ' '), NULL)) files")
     nodes = write_table(by_id.observe(without_id, *map(F.expr, noted)).where("id IS NOT NULL"), f"{folder}/nodes")
 
     skipped = nodes.where("n_rows > 1").selectExpr("id", "'duplicate_id' AS reason", "n_rows - 1 AS n_skipped", "files")

@@ -59,8 +59,8 @@ def stage_all_columns(spark: SparkSession, downloads: DataFrame | str, output_di
 
 def _header_places(lines: DataFrame) -> DataFrame:
     """The first ``place`` of each non-empty ``column_name`` in each readable file."""
-    names = lines.where(f"status = '{HEADER}'").selectExpr("*", "posexplode(fields) AS (place, name)").where("name != ''")
-    by_name = names.groupBy("file_path", "kind", "version", F.lower("name").alias("column_name"))
+    names = lines.where(f"status = '{HEADER}'").selectExpr("*", "posexplode(fields) AS (place, name)")
+    by_name = names.where("name != ''").groupBy("file_path", "kind", "version", F.lower("name").alias("column_name"))
     return by_name.agg(F.min("place").alias("place"))
 
 

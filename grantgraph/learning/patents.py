@@ -43,7 +43,7 @@ def first_awards(projects: DataFrame, abstracts: DataFrame, patents: DataFrame)
     return (
         first.join(vocabularies, "application_id", "left")
         .join(patented.distinct(), "core_project_num", "left")
-        .selectExpr("core_project_num", "nvl(has_patent, false) AS has_patent", "traits", "nvl(words, array()) AS words")
+        .selectExpr("core_project_num", "nvl(has_patent, false) has_patent", "traits", "nvl(words, array()) words")
     )
 
 

@@ -54,7 +54,8 @@ def annotate_exports(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def save_annotations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring saved annotations up to date, tagging only new and changed records, and count what was done."""
-    data, saved = Warehouse(spark, data_dir), SavedAnnotations(spark, output_dir or scratch_folder(spark, "annotations"))
+    data = Warehouse(spark, data_dir)
+    saved = SavedAnnotations(spark, output_dir or scratch_folder(spark, "annotations"))
     return saved.refresh(data.records, data.lexicon).groupBy("action").agg(F.count("*").alias("n_records"))
 
 
@@ -62,7 +63,8 @@ def refresh_annotations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2025
 ) -> DataFrame:
     """Save the annotations as they stood before ``year``, apply that year's files, and show each record's change."""
-    data, saved = Warehouse(spark, data_dir), SavedAnnotations(spark, output_dir or scratch_folder(spark, "annotations"))
+    data = Warehouse(spark, data_dir)
+    saved = SavedAnnotations(spark, output_dir or scratch_folder(spark, "annotations"))
     projects, abstracts = (data.lines(name).where(F.col("file_year") < year) for name in ("projects", "abstracts"))
     saved.refresh(records.Records(current_projects(projects), abstracts), data.lexicon)
     before = saved.read()

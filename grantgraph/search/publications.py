@@ -47,5 +47,7 @@ def trace_cohort(records: DataFrame, cohort: DataFrame) -> DataFrame:
     traced = matching_publications(records, {"pmids": found.select("pmid")})
     marked = skew_join(traced, cohort.selectExpr("*", "true AS in_cohort"), "core_project_num", "left")
     marked = store(marked.fillna(False, "in_cohort"))
-    counts = marked.groupBy("pmid").agg(F.expr("count_if(in_cohort) n_cohort"), F.expr("count_if(!in_cohort) n_outside"))
+    counts = marked.groupBy("pmid").agg(
+        F.expr("count_if(in_cohort) AS n_cohort"), F.expr("count_if(NOT in_cohort) AS n_outside")
+    )
     return skew_join(marked, counts, "pmid").select(*records.columns, "in_cohort", "n_cohort", "n_outside")

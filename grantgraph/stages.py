@@ -139,7 +139,7 @@ def save_graph(spark: SparkSession, raw: RawGraph, output_dir: str) -> Graph:
 
 
 def export_subgraph(spark: SparkSession, input_dir: str, seeds: Callable[[Graph], DataFrame], output_dir: str) -> Graph:
-    """Cut the projects that ``seeds`` chooses, with their edges, from a saved graph, and publish them as graph files."""
+    """Cut the projects that ``seeds`` chooses, with their edges, from a saved graph into new graph files."""
     graph = read_loaded_graph(spark, input_dir)
     part = cut_subgraph(graph, seeds(graph))
     write_graph(spark, as_raw_graph(part), output_dir)

@@ -56,9 +56,10 @@ def test_spark_and_the_scanner_agree_on_every_letter_and_its_lower_case(spark):
     characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code <= 0xDFFF]
     texts = [" ".join(characters[first : first + 4096]) for first in range(0, len(characters), 4096)]
     after_gaps = F.concat_ws("", F.regexp_extract_all("text", F.lit(rf"\G{GAP}({TOKEN})")))
-    found = table(spark, "n, text", enumerate(texts)).select("n", surface_key("text"), after_gaps).toDF("n", "key", "bare")
+    found = table(spark, "n, text", enumerate(texts)).select("n", surface_key("text"), after_gaps)
     letters = [[character for character in text if character.isalnum()] for text in texts]
-    assert_rows(found, [(n, " ".join(own).lower(), "".join(own)) for n, own in enumerate(letters)])
+    expected = [(n, " ".join(own).lower(), "".join(own)) for n, own in enumerate(letters)]
+    assert_rows(found.toDF("n", "key", "bare"), expected)
 
 
 def test_an_application_with_very_many_abstracts_is_numbered_in_ranges(spark, odd_dir, configure):

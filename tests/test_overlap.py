@@ -59,7 +59,8 @@ def assert_mostly_nearest(found, pairs: list[tuple]) -> None:
         returned[key].append((-share, other))
         assert share == candidates[key][other] and rank == len(returned[key]) <= 5
     assert all(rows == sorted(set(rows)) for rows in returned.values())
-    hits = sum(sum(s > -negated for s in candidates[key].values()) < 5 for key in returned for negated, _ in returned[key])
+    shares = [(key, -negated) for key, rows in returned.items() for negated, _ in rows]
+    hits = sum(sum(other > share for other in candidates[key].values()) < 5 for key, share in shares)
     assert hits >= 0.85 * sum(min(5, len(own)) for own in candidates.values()) > 0
 
 

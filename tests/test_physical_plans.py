@@ -57,8 +57,8 @@ def test_files_of_other_kinds_are_never_opened(spark, tmp_path, configure):
 
 
 def test_no_exchange_carries_abstracts_that_are_in_many_files(spark, tmp_path):
-    tables = odd_tables.awkward_tables()
-    data_dir, n_files = odd_tables.write_folder(tmp_path, **tables | {"abstracts": []}), spark.sparkContext.defaultParallelism
+    tables, n_files = odd_tables.awkward_tables(), spark.sparkContext.defaultParallelism
+    data_dir = odd_tables.write_folder(tmp_path, **tables | {"abstracts": []})
     for part in range(n_files):
         odd_tables.add_part(data_dir, "abstracts", tables["abstracts"][part::n_files])
     plan = plan_of(JOBS["term_edges"](spark, data_dir))
@@ -75,9 +75,9 @@ def largest_share_of_a_task(df, n_rows: int) -> float:
 def crowded_core_project(spark, pmid: str) -> tuple:
     """2,000 applications and 5,000 links of one core project, beside ten that have one of each."""
     core = "if(id < 0, string(id), 'hot')"
-    columns = ("id application_id", f"{core} core_project_num", "'title' project_title", "2020 file_year", "id load_order")
+    columns = ("id application_id", f"{core} core_project_num", "'title' project_title")
     links = spark.range(-10, 5000).selectExpr(f"{pmid} AS pmid", f"{core} AS project_number", "2025 AS file_year")
-    return spark.range(-10, 2000).selectExpr(*columns), links
+    return spark.range(-10, 2000).selectExpr(*columns, "2020 file_year", "id load_order"), links
 
 
 @pytest.mark.parametrize("pmid", ["id", "7L"], ids=["distinct_links", "identical_links"])
@@ -122,7 +122,7 @@ def test_long_lists_and_tables_of_ids_are_joined(spark, odd_dir):
         for values in (wanted, spark.range(0, 40_000, 2).selectExpr("int(id)")):
             matches = matching(records, {name: values})
             assert "LeftSemi" in plan_of(matches)
-            assert matches.count() == matches.where(f"{field} % 2 = 0").count() == records.where(f"{field} % 2 = 0").count()
+            assert_rows(matches.select("appl_id", field), records.where(f"{field} % 2 = 0").select("appl_id", field))
     assert matching_publications(data.publications, {"pmids": spark.range(0)}).isEmpty()
 
 

@@ -40,12 +40,12 @@ def test_funding_spells(run):
 
 
 def test_the_award_in_force_at_publication(run):
-    rows = projects("core_project_num, fy", ("A", 2010), ("A", 2012), ("A", 2012), ("A", 2015), ("A", None), ("B", None))
-    links = [(1, "A", 2016), (1, "A", 2013), (2, "A", 2008), (3, "A", 2015), (3, "B", 2015), (4, "a", 2015), (None, "A", 1)]
-    assert_rows(
-        run("publication_award_asof", projects=rows, publinks=links),
-        [(1, "A", 2013, 2, 2012, 3), (2, "A", 2008, None, None, -2), (3, "A", 2015, 4, 2015, 5), (3, "B", 2015, *[None] * 3)],
-    )
+    awards = [("A", 2010), ("A", 2012), ("A", 2012), ("A", 2015), ("A", None), ("B", None)]
+    links = [(1, "A", 2016), (1, "A", 2013), (2, "A", 2008), (3, "A", 2015), (3, "B", 2015)]
+    links += [(4, "a", 2015), (None, "A", 2015)]
+    found = run("publication_award_asof", projects=projects("core_project_num, fy", *awards), publinks=links)
+    expected = [(1, "A", 2013, 2, 2012, 3), (2, "A", 2008, None, None, -2), (3, "A", 2015, 4, 2015, 5)]
+    assert_rows(found, [*expected, (3, "B", 2015, None, None, None)])
 
 
 def test_emerging_entities(run):
@@ -64,8 +64,8 @@ def test_indirect_entity_links(run):
 
 
 def test_patent_snapshot_changes(run):
-    lines = [(99, "1", "Old"), (99, "2", None), (99, "3", "Back"), (100, "1", "New"), (100, "1", "Old"), (100, "2", None)]
-    lines += [(100, None, "No id"), (250, "1", "New"), (250, "2", "Named"), (250, "3", "Back")]
+    lines = [(99, "1", "Old"), (99, "2", None), (99, "3", "Back"), (100, "1", "New"), (100, "1", "Old")]
+    lines += [(100, "2", None), (100, None, "No id"), (250, "1", "New"), (250, "2", "Named"), (250, "3", "Back")]
     assert_rows(
         run("patent_snapshot_changes", patents=[(n, *line, "A", None) for n, line in enumerate(lines)]),
         [

@@ -11,7 +11,7 @@ BODIES = {
     3: '{"results": [{"appl_id": 3}]},"end',
     4: '{"results": [{"appl_id": 4, "award_amount": 1.5e6}, {"appl_id": 5, "award_amount": 1.5e7}]}',
     5: '{"results": [{"appl_id": 6, "award_amount": 1.5}, {"appl_id": 9223372036854775807, "award_amount": 1e30}]}',
-    6: '{"results": [{"appl_id": 7, "project_title": {"a": 1}, "core_project_num": [], "organization": {"name": [1]}}]}',
+    6: '{"results": [{"appl_id": 7, "project_title": {}, "core_project_num": [], "organization": {"name": [1]}}]}',
     7: r'{"results": [{"appl_id": 8, "project_title": "{\"a\": 1}\\", "organization": {"name": "[1]"}}]}',
     8: '{"results": [], "results": [{"appl_id": 0, "appl_id": 9, "project_title": ""}]}',
 }
@@ -30,7 +30,8 @@ RECORDS = [
 
 def test_repeated_keys_forged_ends_exponents_and_containers(spark, tmp_path):
     calls = [(key, odd_tables.START, "projects/search", "{}", 200, body) for key, body in BODIES.items()]
-    data_dir, fields = odd_tables.write_folder(tmp_path, search_calls=calls), ("project_title", "award_amount", "org_name")
+    data_dir = odd_tables.write_folder(tmp_path, search_calls=calls)
+    fields = ("project_title", "award_amount", "org_name")
 
     results = JOBS["ingest_search_responses"](spark, data_dir, str(tmp_path / "out"))
     assert_rows(results.select("appl_id", *fields), RECORDS)

@@ -76,8 +76,8 @@ def test_a_saved_graph_serves_reports_and_its_parts_load_whole(spark, odd_dir, t
 
 def test_a_plain_folder_with_lines_from_another_tagger(spark, tmp_path, monkeypatch):
     files = {
-        "temp_project_data": 'FY\tOTHER\tPROJECT_TITLE\tCORE_PROJECT_NUM\tAPPLICATION_ID\n2020.0\tx\t"Two\nlines"\tA\t1\n'
-        "\t\t\tA\t2\n2021\t\tNo line\tA\t3\n",
+        "temp_project_data": "FY\tOTHER\tPROJECT_TITLE\tCORE_PROJECT_NUM\tAPPLICATION_ID\n"
+        '2020.0\tx\t"Two\nlines"\tA\t1\n\t\t\tA\t2\n2021\t\tNo line\tA\t3\n',
         "publications_data": "PROJECT_NUMBER\tPMID\r\nA\t70.0\r\nA\t70\r\n",
         "patents_data": "PATENT_TITLE\tPATENT_ID\tPROJECT_ID\nZ first\t5\tA\nA second\t5\tB\n",
         "clinical_trials_data": "row_no\tStudy\tClinicalTrials.gov ID\n10\tLater\tN1\n9\tEarlier\tN1\n",
@@ -86,7 +86,7 @@ def test_a_plain_folder_with_lines_from_another_tagger(spark, tmp_path, monkeypa
         (tmp_path / f"{name}.tsv.gz").write_bytes(gzip.compress(text.encode()))
     match = {"term": {"db": "MESH", "id": "D1", "entry_name": "Ring", "status": "name"}, "score": 1, "url": None}
     mentions = [{"text": "x", "matches": []}, {"text": "ring", "start": 0, "end": 4, "matches": [match]}]
-    lines = [{"application_id": key, "title_annotations": [], "abstract_annotations": mentions[:key]} for key in (1, 2, 9)]
+    lines = [{"application_id": n, "title_annotations": [], "abstract_annotations": mentions[:n]} for n in (1, 2, 9)]
     (tmp_path / "annotations.jsonl").write_text("\n".join(map(json.dumps, lines)))
 
     forbid_tagging(monkeypatch)
@@ -136,4 +136,5 @@ def test_staging_keeps_every_source_column(spark, tmp_path):
         with gzip.open(part, "rt", encoding="utf-8", newline="") as text:
             staged += [row["odd.`name"] for row in csv.DictReader(text, delimiter="\t")]
     assert sorted(staged) == ["", "", awkward]
-    assert rows_of(spark.read.parquet(f"{folder}/rejected"), "reason") == [("too_many_fields",), ("unreadable_archive",)]
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    assert rows_of(rejected, "reason") == [("too_many_fields",), ("unreadable_archive",)]
