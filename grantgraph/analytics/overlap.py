@@ -19,9 +19,10 @@ MIN_ENTITIES = 5
 # The similarities at which a search among many profiles looks first.
 _TIERS = (Fraction(4, 5), Fraction(3, 5))
 # The number of min-hashes in each band. Narrow bands find distant neighbours, and wide ones the nearest in a crowd.
-_BANDS = (2,) * 14 + (3,) * 8 + (5,) * 6 + (8,) * 4
+_BANDS = (2,) * 20 + (3,) * 16 + (4,) * 6 + (6,) * 4 + (9,) * 2
 # A bucket offers this many profiles of any one core project, and twice as many in all.
 _OFFERS = 3
+MAX_CANDIDATES = 2 * _OFFERS * len(_BANDS)
 
 
 def similar_projects(
@@ -86,15 +87,16 @@ def approx_nearest_projects(
     applications, profiles = _profiles(sets, min_entities)
     offered = _contenders(applications.toDF("neighbor_id", "other", "neighbor_core"), "other", ["neighbor_id"], k)
     order = [F.desc("similarity"), "neighbor_id"]
-    close = lsh_candidates(profiles).where(F.col("similarity") >= float(threshold)).distinct()
-    close = close.union(profiles.selectExpr("id", "id", "1D"))
+    close = lsh_candidates(profiles).where(F.col("similarity") >= float(threshold))
+    both_ways = close.selectExpr("stack(2, profile, other, other, profile) AS (profile, other)", "similarity")
+    close = both_ways.distinct().union(profiles.selectExpr("id", "id", "1D"))
     shortlists = _contenders(lookup_join(close, offered, "other"), "profile", order, k)
     candidates = skew_join(applications, shortlists, "profile").where("core != neighbor_core")
     return top_rows(candidates.select("application_id", "neighbor_id", "similarity"), ["application_id"], order, k)
 
 
 def lsh_candidates(profiles: DataFrame) -> DataFrame:
-    """Rows of ``profile``, ``other`` and their ``similarity``, a bounded number per profile, by MinHash banding.
+    """Rows of ``profile``, ``other`` and their ``similarity``, at most ``MAX_CANDIDATES`` per profile, by MinHash.
 
     A bucket's members are not paired with each other. Each is compared with a few that the bucket draws, and
     every band draws anew. No core project can fill the draw, so its copies still see their other neighbours.

@@ -19,7 +19,7 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store ``rows`` unless the batch is there already, and return the batch as stored."""
-        folder = self._batches.finished().get(batch_no)
+        folder = self._batches.finished([batch_no]).get(batch_no)
         if folder is None:
             with self._batches.publish(batch_no) as folder:
                 rows.write.parquet(folder)
@@ -74,11 +74,11 @@ class MergedTable(BatchTable):
         return Versions(self.spark, f"{self.root}/snapshots")
 
     def _live_folders(self, before: int | None) -> list[str]:
-        snapshots, batches = (
-            {number: folder for number, folder in versions.finished().items() if before is None or number < before}
-            for versions in (self._snapshots, self._batches)
-        )
+        snapshots = {n: folder for n, folder in self._snapshots.finished().items() if before is None or n < before}
         if not snapshots:
-            return list(batches.values())
+            return [folder for n, folder in self._batches.finished().items() if before is None or n < before]
         newest = max(snapshots)
-        return [snapshots[newest], *(folder for number, folder in batches.items() if number > newest)]
+        # A stream numbers its batches without gaps, so it never has to open those behind the snapshot.
+        is_recent = before is not None and before - newest <= 2 * self.compact_every
+        batches = self._batches.finished(range(newest + 1, before) if is_recent else None)
+        return [snapshots[newest], *(f for n, f in batches.items() if newest < n and (before is None or n < before))]

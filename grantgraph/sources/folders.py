@@ -6,7 +6,7 @@ leaves the earlier output in force, a rerun picks up no leftovers, and no output
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -84,9 +84,10 @@ class Versions:
     spark: SparkSession
     root: str
 
-    def finished(self) -> dict[int, str]:
-        """The folders of all completely written versions, by ascending number."""
-        pattern, file_system = _locate(self.spark, f"{self.root}/v*_*/{_MARKER}")
+    def finished(self, among: Iterable[int] | None = None) -> dict[int, str]:
+        """The folders of the completely written versions, by ascending number. No folder not ``among`` is opened."""
+        numbers = "*" if among is None else "{" + ",".join(f"{number:06d}" for number in among) + "}"
+        pattern, file_system = _locate(self.spark, f"{self.root}/v{numbers}_*/{_MARKER}")
         folders = [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()]
         return dict(sorted((int(name[1:].split("_")[0]), f"{self.root}/{name}") for name in folders))
 

@@ -6,7 +6,13 @@ from itertools import permutations
 
 import pytest
 
-from grantgraph.analytics.overlap import approx_nearest_projects, lsh_candidates, nearest_projects, similar_projects
+from grantgraph.analytics.overlap import (
+    MAX_CANDIDATES,
+    approx_nearest_projects,
+    lsh_candidates,
+    nearest_projects,
+    similar_projects,
+)
 from grantgraph.cli import JOBS
 from tests.compare import assert_rows, rows_of, sql_result, table
 
@@ -79,4 +85,4 @@ def test_near_copies_in_different_core_projects_get_a_bounded_number_of_candidat
     profiles = spark.range(50_000).selectExpr("id", "concat('core ', id) AS owner", items)
     counts = lsh_candidates(profiles).groupBy("profile").count()
     n_profiles, fewest, most = counts.selectExpr("count(*)", "min(count)", "max(count)").first()
-    assert n_profiles == 50_000 and 5 <= fewest <= most <= 200
+    assert n_profiles == 50_000 and 5 <= fewest <= most <= MAX_CANDIDATES
