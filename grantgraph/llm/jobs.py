@@ -17,6 +17,7 @@ from grantgraph.llm.quality import score_quality
 from grantgraph.llm.reply_trees import chain_turns
 from grantgraph.llm.toxicity import score_toxicity, train_toxicity_model
 from grantgraph.llm.web_pages import host_of, visible_text
+from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -103,9 +104,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each web page without the lines that its site repeats."""
     pages = read_table(spark, data_dir, "pages")
-    return remove_boilerplate(
-        pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
-    )
+    texts = pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
+    # The texts are read twice, to count lines and to remove them, and extracting them costs more than either.
+    return remove_boilerplate(store(texts))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
