@@ -2,8 +2,12 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns that they were given. Nulls, repeated rows and empty tables are treated as by the stage's operator.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from grantgraph.llm.near_duplicates import drop_near_duplicates
 from grantgraph.llm.packing import pack_examples
 from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import spread
+from grantgraph.session import get_session
+from grantgraph.sources.folders import scratch_space
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -70,7 +76,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline, and write the packed pieces as a new Parquet table."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where to write the pieces; it must not exist yet")
+    options, spark = parser.parse_args(), get_session()
+    with scratch_space(spark):
+        run(spark, options.data_dir).write.parquet(options.output_dir)
+
+
 def _updated(rows: DataFrame, **values: Column) -> DataFrame:
     """The wrapped documents, with new values in those of the columns that they have."""
     names = rows.schema["row"].dataType.names
     return unwrap(rows, **{name: value for name, value in values.items() if name in names})
+
+
+if __name__ == "__main__":
+    main()
