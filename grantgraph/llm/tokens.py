@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` definition, computed once for each distinct word of a task."""
 
 import json
+import re
 from itertools import chain
 
 import numpy as np
@@ -24,7 +25,7 @@ _JOINED_WORDS = 100
 
 
 def splits_at_spaces(definition: str) -> bool:
-    """Whether a tokenizer starts afresh at the white space after every word, as plain byte-level BPE does."""
+    """Whether a tokenizer starts afresh after every word, as plain byte-level BPE does."""
     spec = json.loads(definition)
     before, model = spec.get("pre_tokenizer") or {}, spec["model"]
     return (
@@ -35,7 +36,7 @@ def splits_at_spaces(definition: str) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
-        and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
+        and not any(re.search(r"[\s.,]", token["content"]) for token in spec["added_tokens"])
     )
 
 
@@ -52,6 +53,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each has. Null has none."""
         data, offsets = flat_bytes(texts.fill_null(""))
+        if not len(data):
+            return np.empty(0, ID), np.zeros(len(texts), np.int64)
         is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -98,10 +101,14 @@ class Encoder:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset: whether a space or line feed there follows printable ASCII, or U+00C0 to U+07FF."""
-    is_end = np.zeros(len(data) + 1, bool)
-    after_word = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
-    is_end[2:-1] = after_word & ((data[2:] == 0x20) | (data[2:] == 0x0A))
+    """For each offset, whether a word surely ends there.
+
+    That is at a space or line feed after printable ASCII or U+00C0 to U+07FF, and at a stop or comma after a to z.
+    """
+    is_end, before, here = np.zeros(len(data) + 1, bool), data[1:-1], data[2:]
+    after_word = ((before > 0x20) & (before < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
+    is_end[2:-1] = after_word & ((here == ord(" ")) | (here == ord("\n")))
+    is_end[2:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((here == ord(".")) | (here == ord(",")))
     return is_end
 
 

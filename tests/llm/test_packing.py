@@ -19,7 +19,7 @@ from grantgraph.llm.tokens import ID, Encoder, splits_at_spaces
 from tests.compare import plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, sample_database, with_clashes
 
-FRAGMENTS = [*" \n\t\r\xa0\x85　\x1c.é試🧬7", " ", "\n\n", "word", "'s", "'", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\x85　\x1c.,é試🧬7", " ", "\n\n", "word", "'s", "'", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
