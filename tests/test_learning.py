@@ -132,7 +132,7 @@ def test_topics_are_told_apart_by_words_outside_the_commonest_thousands(spark, t
 def test_the_abstracts_of_the_first_application_predict_patents(spark, tmp_path):
     cores = [(n, f"R01KA{n:08d}", n % 3 == 0) for n in range(300)]
     projects = [dict(row_no=n, file_year=2020, application_id=n, core_project_num=core) for n, core, _ in cores]
-    abstracts = [(n, 2020, n, "a survey") for n, *_ in cores]
+    abstracts = [(n, 2020, n, "a field study") for n, *_ in cores]
     abstracts += [(1000 + n, 2020, n, "a prototype device") for n, _, patented in cores if patented]
     patents = [(n, 1, "1", "Title", core, None) for n, core, patented in cores if patented]
     data_dir = odd_tables.write_folder(tmp_path, projects=projects, abstracts=abstracts, patents=patents)

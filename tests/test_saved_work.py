@@ -2,7 +2,12 @@
 
 import csv
 import gzip
+import io
 import json
+import zipfile
+import zlib
+from collections import defaultdict
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -15,7 +20,7 @@ from grantgraph.ingest.source_columns import stage_all_columns
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.sources.folders import Versions
 from tests import odd_tables
-from tests.compare import assert_matches_sql, assert_rows, rows_of, table
+from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of, sql_result, table
 
 
 def forbid_tagging(monkeypatch) -> None:
@@ -138,3 +143,29 @@ def test_staging_keeps_every_source_column(spark, tmp_path):
     assert sorted(staged) == ["", "", awkward]
     rejected = spark.read.parquet(f"{folder}/rejected")
     assert rows_of(rejected, "reason") == [("too_many_fields",), ("unreadable_archive",)]
+
+
+def test_staged_columns_equal_reading_every_file_in_turn(spark, data_dir):
+    contents = dict(duckdb_over(data_dir).sql("SELECT file_path, content FROM export_files").fetchall())
+    versions, records, expected = defaultdict(list), defaultdict(list), []
+    csv.field_size_limit(2**31 - 1)
+    for path, kind, version, is_current, _ in rows_of(sql_result(data_dir, "catalog_export_files")):
+        text = ""
+        with suppress(zipfile.BadZipFile, zlib.error, IndexError, UnicodeDecodeError):
+            if is_current and path.endswith(".csv"):
+                text = contents[path].decode("utf-8-sig")
+            elif is_current and kind != "abstract":
+                archive = zipfile.ZipFile(io.BytesIO(contents[path]))
+                text = archive.read(archive.infolist()[0]).decode("latin-1")
+        rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+        names = [name.lower() for name in next(rows, [])]
+        for name in set(names) - {""}:
+            versions[kind, name].append(version)
+        padded = (row + [""] * len(names) for row in rows if len(row) <= len(names))
+        records[kind] += [{name: row[names.index(name)] for name in names} for row in padded]
+
+    for (kind, name), seen in versions.items():
+        values = [row[name] for row in records[kind] if row.get(name, "") not in ("", "NA", "N/A", "NULL", "None")]
+        fill = (len(records[kind]), len(values), len(set(values)), sum(map(len, values)))
+        expected.append((kind, name, len(seen), min(seen), max(seen), *fill))
+    assert_rows(JOBS["stage_source_columns"](spark, data_dir), expected)
