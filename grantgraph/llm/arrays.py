@@ -5,12 +5,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send ``BATCH_BYTES`` to Python at a time from now on, unless its user has chosen a size.
+
+    Every task holds several copies of a batch outside the heap, and texts fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.llm.arrays import bounded_slices, flat_bytes, run_indices
+from grantgraph.llm.arrays import bounded_slices, flat_bytes, prefer_small_batches, run_indices
 from grantgraph.llm.byte_cnn import WINDOW_BYTES, ByteCnn, cut_windows, train_cnn
 from grantgraph.llm.columns import unwrap, wrap
 from grantgraph.operators.lineage import store_counted
@@ -102,6 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.predict(part) for part in bounded_slices(texts)])
 
+    prefer_small_batches(docs.sparkSession)
     # Marked so that a later filter on the prediction does not run the network a second time.
     rows = wrap(docs, found=predict.asNondeterministic()("text"))
     return unwrap(rows, lang_pred=F.col("found.lang"), lang_score=F.col("found.score"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.llm.arrays import bounded_ranges, byte_lengths, cut_bytes, offsets_of, run_indices
+from grantgraph.llm.arrays import bounded_ranges, byte_lengths, cut_bytes, offsets_of, prefer_small_batches, run_indices
 from grantgraph.llm.tokens import ID, Encoder, splits_at_spaces
 from grantgraph.session import ship_with_tasks
 
@@ -70,6 +70,7 @@ def pack_examples(
         if packer:
             yield from packer.flush()
 
+    prefer_small_batches(examples.sparkSession)
     rows = examples.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         (examples[prompt] if prompt else F.lit(None)).cast("string").alias("prompt"),

@@ -8,7 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from grantgraph.llm.arrays import bounded_ranges, byte_lengths, flat_words, offsets_of, run_indices
+from grantgraph.llm.arrays import (
+    bounded_ranges,
+    byte_lengths,
+    flat_words,
+    offsets_of,
+    prefer_small_batches,
+    run_indices,
+)
 from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,6 +41,7 @@ def shingle_sets(docs: DataFrame, width: int, listed_share: float = 1.0) -> Data
                 listed = pa.array([one[one <= highest].view(np.int64) for one in sets], pa.list_(pa.int64()))
                 yield pa.record_batch(dict(doc_id=batch["doc_id"][rows], n=sizes, digest=digests, shingles=listed))
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     return texts.mapInArrow(describe, "doc_id long, n long, digest binary, shingles array<long>")
 

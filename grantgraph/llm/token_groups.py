@@ -57,11 +57,14 @@ class Threshold:
 
 
 def spanning_links(sets: DataFrame, threshold: Threshold, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """For stored rows of a non-negative ``set_id``, ``n`` and ``tokens``: edges ``a, b`` with the join's components."""
+    """For stored rows of a non-negative ``set_id``, ``n`` and ``tokens``: edges ``a, b`` with the join's components.
+
+    The edges are stored, so that a Python step which reads them does not need a second worker in every task.
+    """
     members = store(_in_blocks(_in_groups(_shared_tokens(sets, threshold), threshold, block_sets), block_sets))
     meetings = store(_with_leader_links(_meeting_groups(members, threshold), members, threshold))
     qualifying = store(_qualifying_blocks(meetings.where("NOT linked"), members, threshold))
-    return (
+    return store(
         members.selectExpr("set_id AS a", "family AS b")
         .union(meetings.where("linked").select("asking", "group"))
         .union(_open_blocks(qualifying, members, threshold, block_sets))

@@ -18,7 +18,7 @@ ship_with_tasks(__name__)
 ID = np.dtype("<u4")
 
 # A task forgets its words when they have this many ids together.
-_REMEMBERED_IDS = 4_000_000
+_REMEMBERED_IDS = 2_000_000
 _CALL_BYTES = 64 * 1024
 # The tokenizer spends as long on starting a string as on one word, so new words go to it in strings of this many.
 _JOINED_WORDS = 100

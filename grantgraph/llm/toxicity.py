@@ -14,7 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantgraph.llm.arrays import bounded_slices, cut_bytes, flat_bytes, flat_words, group_max, offsets_of, run_indices
+from grantgraph.llm.arrays import (
+    BATCH_BYTES,
+    bounded_slices,
+    cut_bytes,
+    flat_bytes,
+    flat_words,
+    group_max,
+    offsets_of,
+    prefer_small_batches,
+    run_indices,
+)
 from grantgraph.llm.shingles import hashed_shingles
 from grantgraph.llm.subsequence_svm import FEATURE_BITS, SubsequenceSvm, fit_svm, sparse_features
 from grantgraph.operators.ranking import top_rows
@@ -40,7 +50,6 @@ _CLEAN_COST, _DISGUISES, _DISGUISE_COST = 8, 3, 0.07
 # A long text has more chances to hold a look-alike, so its worst word must be this far inside the margin. Half of
 # that is asked of a text with this many words.
 _LONG_TEXT_ALLOWANCE, _HALFWAY_WORDS = 0.5, 100
-_SLICE_BYTES = 6 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -115,8 +124,9 @@ def score_toxicity(docs: DataFrame, model: SubsequenceSvm) -> DataFrame:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([scores(part) for part in bounded_slices(texts, _SLICE_BYTES)]))
+        return pa.array(np.concatenate([scores(part) for part in bounded_slices(texts, BATCH_BYTES)]))
 
+    prefer_small_batches(docs.sparkSession)
     # Marked so that a later filter on the score does not compute it a second time.
     return docs.withColumn("toxicity", toxicity.asNondeterministic()("text"))
 

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from grantgraph.llm import tokens
+from grantgraph.llm.arrays import BATCH_BYTES, prefer_small_batches
 from grantgraph.llm.jobs import default_tokenizer, packed_documents
 from grantgraph.llm.packing import Limits, assemble_sequences, dot_product_bins, pack_examples
 from grantgraph.llm.tokens import ID, Encoder, splits_at_spaces
@@ -113,3 +114,13 @@ def test_repeated_rows_and_an_empty_table(spark):
     twice = pack_examples(documents(spark, [(1, "a"), (1, "a")]).coalesce(1), default_tokenizer())
     assert rows_of(twice, "doc_id", "start", "length", "sequence_id", "offset") == [(1, 0, 2, 0, 0), (1, 0, 2, 0, 2)]
     assert pack_examples(documents(spark, []), default_tokenizer()).count() == 0
+
+
+def test_batches_are_made_small_unless_a_size_was_chosen(spark, configure):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: 12345})
+    prefer_small_batches(spark)
+    assert spark.conf.get(setting) == "12345"
+    spark.conf.unset(setting)
+    prefer_small_batches(spark)
+    assert spark.conf.get(setting) == str(BATCH_BYTES)
