@@ -1,33 +1,37 @@
 """Turning trees of replies into conversations: every path from a root to a leaf is one branch.
 
 Paths are enumerated by self-joins that double their reach in each pass, so a thread of a thousand replies takes
-ten passes. They run on ids alone, and texts are fetched for the chosen branches only.
+ten passes. They run on ids alone, and the texts are shuffled once, to their tree.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store, store_measured
-from grantgraph.operators.ranking import first_rows, top_rows, with_position
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.ranking import first_rows, top_rows
+from grantgraph.operators.skew import SizedTable, skew_join
 
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "leaf_id"]
+# The most messages of one tree that are left to a single task.
+_TASK_MESSAGES = 100_000
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as unscored messages, each replying to the one before.
 
-    Every row is a message, repeated ones too. Rows of one turn go by role and text, and null turns come last.
+    Every row is a message, repeated ones too. Rows of one turn go by role and text, and null turns come last. A
+    conversation is numbered in one task, as it will end up in one row.
     """
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    numbered = with_position(turns.select("conv_id", "turn", "role", "text"), order, ["conv_id"], "message_id")
-    return numbered.selectExpr(*_MESSAGE, "nullif(message_id, 0) - 1 parent_id", "role", "text", "double(NULL) score")
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    numbered = store(turns.select("conv_id", "role", "text", number.alias("message_id")).dropna(subset="conv_id"))
+    return numbered.selectExpr(*_MESSAGE, "nullif(message_id - 1, 0) parent_id", "role", "text", "double(NULL) score")
 
 
-def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
+def best_branches(messages: DataFrame, per_tree: int = 1, task_messages: int = _TASK_MESSAGES) -> DataFrame:
     """The turns of each tree's best branches, the best being branch 1: ``conv_id, branch, score, turn, role, text``.
 
     ``messages`` has ``conv_id, message_id, parent_id, role, text, score``. A branch scores the mean of its non-null
@@ -35,6 +39,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 
     A message whose parent is null or unknown is a root. Rows with a null ``conv_id`` or ``message_id`` are left out,
     and so are messages on or below a cycle. Of rows that share both, the first by parent, score, role and text counts.
+    A tree of more than ``task_messages`` rows is cut down to its chosen branches before its texts meet.
     """
     messages = messages.select(*_MESSAGE, "parent_id", "score", "role", "text").dropna(subset=_MESSAGE)
     nodes = store(first_rows(messages.drop("role", "text"), _MESSAGE, ["parent_id", "score"]))
@@ -42,9 +47,19 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 
     scored = skew_join(paths, nodes, _MESSAGE).groupBy(*_BRANCH).agg(F.expr("avg(score) score"), F.expr("count(*) n"))
     best = top_rows(scored, ["conv_id"], [F.desc_nulls_last("score"), F.desc("n"), "leaf_id"], per_tree)
-    texts = first_rows(messages, _MESSAGE, ["parent_id", "score", "role", "text"]).drop("score")
-    turns = skew_join(paths, best, _BRANCH).join(texts, _MESSAGE)
-    return turns.selectExpr("conv_id", "rank AS branch", "score", "turn", "role", "text")
+    chosen = skew_join(paths, best, _BRANCH).selectExpr(*_MESSAGE, "rank AS branch", "score", "turn")
+
+    precedence = ["parent_id", "score", "role", "text"]
+    large = SizedTable.of(messages.groupBy("conv_id").count().where(F.col("count") > task_messages))
+    if large.n_rows:
+        needed = first_rows(large.join_to(messages, "conv_id", "left_semi"), _MESSAGE, precedence)
+        messages = large.join_to(messages, "conv_id", "left_anti").union(needed.join(chosen, _MESSAGE, "left_semi"))
+
+    # A window instead of a join, so that the rows stay partitioned by tree for whoever formats them.
+    rows = messages.unionByName(chosen, allowMissingColumns=True).repartition("conv_id")
+    message_first = Window.partitionBy(*_MESSAGE).orderBy(F.asc_nulls_first("branch"), *precedence)
+    content = (F.first(name).over(message_first).alias(name) for name in ("role", "text"))
+    return rows.select("conv_id", "branch", "score", "turn", *content).where("branch IS NOT NULL")
 
 
 def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:

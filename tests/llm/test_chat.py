@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantgraph.llm.chat import CONTROL_STRINGS, escape, format_conversations, read_loss_texts, read_turns, unescape
@@ -31,7 +32,8 @@ def walked_branches(messages: list[tuple], per_tree: int) -> list[tuple]:
     return rows
 
 
-def test_the_best_branches_equal_those_of_a_walk(spark):
+@pytest.mark.parametrize("task_messages", [1000, 20], ids=["small_trees", "large_trees"])
+def test_the_best_branches_equal_those_of_a_walk(spark, task_messages):
     draw, messages = random.Random(1), []
     for tree, size in enumerate([1, 2, 5, 9, 40, 40, 120]):
         for key in range(size):
@@ -40,7 +42,8 @@ def test_the_best_branches_equal_those_of_a_walk(spark):
             messages.append((tree, key, parent, draw.choice(["user", "assistant"]), f"{tree}/{key}", score))
     cycles = [(50, 1, 2), (50, 2, 1), (50, 3, 2), (50, 4, 4), (None, 1, None), (51, None, None)]
     rows = [*messages, *messages[::7], *((*ids, "user", "left out", 9.0) for ids in cycles)]
-    assert_rows(best_branches(with_clashes(frame(spark, MESSAGES, rows)), 3), walked_branches(messages, 3))
+    found = best_branches(with_clashes(frame(spark, MESSAGES, rows)), 3, task_messages)
+    assert_rows(found, walked_branches(messages, 3))
 
 
 def test_the_template_and_the_loss_mask(spark):
