@@ -31,17 +31,21 @@ def text_signals(docs: DataFrame) -> DataFrame:
     parts = docs.select("doc_id", or_empty("text").alias("text")).withColumns(
         {"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
     )
-    parts = parts.withColumn("word_chars", F.length(F.concat_ws("", words)))
+    # Plain lower-case letters and spaces are most of a text, and none of the character counts needs them.
+    rest = F.col("rest")
+    parts = parts.withColumns(
+        {"word_chars": F.length(F.concat_ws("", words)), "rest": F.regexp_replace(text, "[a-z ]+", "")}
+    )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.col("word_chars"),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_symbols": F.regexp_count(rest, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_function_words": F.size(F.array_intersect(words, F.lit(list(FUNCTION_WORDS)))),
-        "n_letters": F.col("word_chars") - F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_letters": F.col("word_chars") - F.regexp_count(rest, F.lit(r"[^\p{L}\s\p{M}]")),
+        "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
         "n_ended_lines": F.size(F.filter(lines, _ends_like_a_sentence)),
     }
@@ -54,8 +58,10 @@ def _ends_like_a_sentence(line: Column) -> Column:
 
 def _words_in_repeats(words: Column) -> Column:
     """Windows are compared by 64-bit hashes. Most texts repeat none, and are spared the sort."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    windows = F.transform(first_words, lambda _, i: F.xxhash64(*(words[i + k] for k in range(REPEAT_WINDOW))))
+    windows, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < REPEAT_WINDOW:
+        shift = min(width, REPEAT_WINDOW - width)
+        windows, width = _widened(windows, shift), width + shift
 
     def count(hashes: Column) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
@@ -64,6 +70,15 @@ def _words_in_repeats(words: Column) -> Column:
     return let(windows, count)
 
 
+def _widened(windows: Column, shift: int) -> Column:
+    """The hash of each window together with the one that starts ``shift`` words later."""
+
+    def paired(hashes: Column) -> Column:
+        return F.transform(F.slice(hashes, shift + 1, F.size(hashes)), lambda later, i: F.xxhash64(hashes[i], later))
+
+    return let(windows, paired)
+
+
 def _repeated_positions(values: Column) -> Column:
     """The positions, in ascending order, of the values that occur more than once."""
 
