@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantgraph.llm.columns import unwrap, wrap
 from grantgraph.llm.shingles import shingle_sets
-from grantgraph.llm.token_groups import BLOCK_SETS, Threshold, spanning_links
+from grantgraph.llm.token_groups import BLOCK_SETS, Threshold, link_counts, spanning_links
 from grantgraph.operators.components import connected_components
 from grantgraph.operators.lineage import short_lived_shuffles, store
 from grantgraph.operators.skew import lookup_join, skew_join
@@ -19,7 +19,11 @@ _SCREEN_MARGIN = 1.5
 
 
 def near_duplicate_components(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    block_sets: int = BLOCK_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -27,27 +31,34 @@ def near_duplicate_components(
     lower case, and a text of fewer than ``shingle_words`` words is one shingle. A text without words, null
     included, links with nothing. So does a row with a null ``doc_id``, whose component is null. Rows that share an
     id are each judged by their own text.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links to, its copies included. No pairs
+    are listed for that, but a crowd of different near copies then costs time by the square of its size.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
     threshold, docs = Threshold.of(similarity), docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     with short_lived_shuffles(docs.sparkSession):
         rows = store(shingle_sets(docs, shingle_words, _SCREEN_MARGIN * (1 - similarity)))
-        sets = rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest", "n").agg(F.min("doc_id").alias("doc_id"))
+        sets = rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest", "n")
+        sets = sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"))
         sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
         contenders = _contenders(rows, sets, threshold).select("doc_id")
         whole = shingle_sets(lookup_join(docs, contenders, "doc_id", "left_semi"), shingle_words)
         whole = whole.join(sets, ["doc_id", "digest", "n"]).dropDuplicates(["doc_id", "digest", "n"])
-        links = spanning_links(store(whole.selectExpr("set_id", "n", "shingles AS tokens")), threshold, block_sets)
+        whole = store(whole.selectExpr("set_id", "n", "shingles AS tokens", "weight"))
+        links = spanning_links(whole, threshold, block_sets)
 
         linked = sets.join(connected_components(links).toDF("set_id", "component"), "set_id")
         smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
         names = sets.join(skew_join(linked, smallest, "component").select("set_id", "smallest"), "set_id", "left")
-    names = names.selectExpr("digest", "coalesce(smallest, doc_id) AS name")
-    return skew_join(rows, names, "digest", "left").selectExpr(
-        "doc_id", "n AS n_shingles", "if(doc_id IS NULL, NULL, coalesce(name, doc_id)) AS component_id"
-    )
+        names = names.selectExpr("digest", "set_id", "weight", "coalesce(smallest, doc_id) AS name")
+        results = ["doc_id", "n AS n_shingles", "if(doc_id IS NULL, NULL, coalesce(name, doc_id)) AS component_id"]
+        if count_links:
+            names = names.join(link_counts(whole, threshold, block_sets), "set_id", "left")
+            results.append("if(doc_id IS NULL OR n = 0, 0, weight - 1 + zeroifnull(n_links)) AS n_links")
+    return skew_join(rows, names, "digest", "left").selectExpr(*results)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -6,8 +6,9 @@
    is sparse, so this bound is only worked out for groups that meet in the row of a rare token.
 4. Only blocks whose bound reaches the threshold are opened, and their members compared exactly.
 
-The join yields enough links to connect everything that all links connect, and not all links. In a *settled*
-group every member links to the leader, so a crowd of near copies costs one comparison per copy.
+``spanning_links`` yields enough links to connect everything that all links connect. In a *settled* group every
+member links to the leader, so a crowd of near copies costs one comparison per copy. ``link_counts`` finds every
+link, and adds them up inside each opened block instead of listing them.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store, store_measured
@@ -61,17 +62,32 @@ def spanning_links(sets: DataFrame, threshold: Threshold, block_sets: int = BLOC
 
     The edges are stored, so that a Python step which reads them does not need a second worker in every task.
     """
-    members = store(_in_blocks(_in_groups(_shared_tokens(sets, threshold), threshold, block_sets), block_sets))
-    meetings = store(_with_leader_links(_meeting_groups(members, threshold), members, threshold))
+    members = store(_members(sets, threshold, block_sets))
+    undecided = _meeting_groups(members, threshold).where("asking != group OR group < 0")
+    meetings = store(_with_leader_links(undecided, members, threshold))
     qualifying = store(_qualifying_blocks(meetings.where("NOT linked"), members, threshold))
+    tiles = _open_blocks(qualifying, members, "family", block_sets)
     return store(
         members.selectExpr("set_id AS a", "family AS b")
         .union(meetings.where("linked").select("asking", "group"))
-        .union(_open_blocks(qualifying, members, threshold, block_sets))
+        .union(tiles.applyInArrow(lambda left, right: _tile_links(left, right, threshold), "a long, b long"))
         .where("a != b")
     )
 
 
+def link_counts(sets: DataFrame, threshold: Threshold, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """For sets that also have a ``weight``: each linked ``set_id`` and ``n_links``, the weight of all its partners."""
+    members = store(_members(sets, threshold, block_sets).join(sets.select("set_id", "weight"), "set_id"))
+    qualifying = store(_qualifying_blocks(store(_meeting_groups(members, threshold)), members, threshold))
+    tiles = _open_blocks(qualifying, members, "weight", block_sets)
+    counts = tiles.applyInArrow(lambda left, right: _tile_counts(left, right, threshold), "set_id long, n_links long")
+    return store(counts.groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
+
+
+def _members(sets: DataFrame, threshold: Threshold, block_sets: int) -> DataFrame:
+    return _in_blocks(_in_groups(_shared_tokens(sets, threshold), threshold, block_sets), block_sets)
+
+
 def _shared_tokens(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Keep the ``tokens`` that another set has too, the rarest first, and the sets that have enough of them.
 
@@ -138,7 +154,7 @@ def _meeting_groups(members: DataFrame, threshold: Threshold) -> DataFrame:
     smaller = smaller.agg(F.expr("min(n) AS n"), F.expr("max(surplus) AS surplus"))
     return (
         skew_join(larger, smaller, "token")
-        .where("(asking != group OR group < 0) AND n <= most")
+        .where("n <= most")
         .where(f"spare >= n * {threshold.top} AND surplus >= least * {threshold.top}")
         .select("asking", "group")
         .distinct()
@@ -175,23 +191,35 @@ def _qualifying_blocks(meetings: DataFrame, members: DataFrame, threshold: Thres
     )
 
 
-def _open_blocks(qualifying: DataFrame, members: DataFrame, threshold: Threshold, block_sets: int) -> DataFrame:
-    """Compare sets with the members of their qualifying blocks. A block in demand is copied to several tasks."""
-    block, content = ["group", "block"], ["family", "n", "tokens"]
+def _open_blocks(qualifying: DataFrame, members: DataFrame, carried: str, block_sets: int) -> PandasCogroupedOps:
+    """Tiles of asking sets and the members of a qualifying block. A block in demand is copied to several tasks."""
+    block, content = ["group", "block"], ["set_id", "n", "tokens", carried]
     demand = qualifying.groupBy(*block).agg(F.ceil(F.sum("load") / block_sets).alias("n_copies"))
-    queries = skew_join(skew_join(qualifying, demand, block), members.select("set_id", *content), "set_id")
+    queries = skew_join(skew_join(qualifying, demand, block), members.select(*content), "set_id")
     queries = queries.selectExpr(*block, "pmod(xxhash64(set_id, block), n_copies) AS copy", *content)
     copies = skew_join(members, demand, block).selectExpr(*block, "explode(sequence(0L, n_copies - 1)) copy", *content)
-    tiles = queries.groupBy(*block, "copy").cogroup(copies.toDF(*copies.columns).groupBy(*block, "copy"))
-    return tiles.applyInArrow(lambda left, right: _tile_links(left, right, threshold), "a long, b long")
+    return queries.groupBy(*block, "copy").cogroup(copies.toDF(*copies.columns).groupBy(*block, "copy"))
 
 
-def _tile_links(queries: pa.Table, members: pa.Table, threshold: Threshold) -> pa.Table:
-    """All overlaps of a tile by one matrix product, reduced to at most one edge per set."""
+def _linked(queries: pa.Table, members: pa.Table, threshold: Threshold) -> np.ndarray:
+    """Whether each query links to each member. One matrix product gives all overlaps."""
     union = pc.unique(pc.list_flatten(members["tokens"]))
     overlaps = (_incidence(queries["tokens"], union) @ _incidence(members["tokens"], union).T).astype(np.int64)
-    query, member = np.nonzero(threshold.surplus(overlaps, np.add.outer(queries["n"], members["n"])) >= 0)
+    return threshold.surplus(overlaps, np.add.outer(queries["n"], members["n"])) >= 0
 
+
+def _tile_counts(queries: pa.Table, members: pa.Table, threshold: Threshold) -> pa.Table:
+    """Count a link for both its ends, in the tile where the later of them by size and id asks."""
+    longer_by, later_by = (np.subtract.outer(queries[name], members[name]) for name in ("n", "set_id"))
+    linked = _linked(queries, members, threshold) & (np.where(longer_by, longer_by, later_by) > 0)
+    ids = np.concatenate([queries["set_id"], members["set_id"]])
+    n_links = np.concatenate([linked @ members["weight"].to_numpy(), queries["weight"].to_numpy() @ linked])
+    return pa.table({"set_id": ids, "n_links": n_links}).filter(n_links > 0)
+
+
+def _tile_links(queries: pa.Table, members: pa.Table, threshold: Threshold) -> pa.Table:
+    """The links of a tile, reduced to at most one edge per set."""
+    query, member = np.nonzero(_linked(queries, members, threshold))
     families, node = np.unique(np.concatenate([queries["family"], members["family"]]), return_inverse=True)
     a, b, root = node[query], node[len(queries) + member], np.arange(len(families))
     while (root[a] != root[b]).any():

@@ -1,8 +1,9 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import pyarrow as pa
 import pytest
@@ -34,7 +35,8 @@ def all_pairs(rows: list[tuple], width: int, similarity: str) -> list[tuple]:
         if len(sets[a] & sets[b]) >= Fraction(similarity) * len(sets[a] | sets[b])
     ]
     names = {i: min(rows[member][0] for member in component) for component in components(links) for i in component}
-    return [(key, len(sets[i]), names.get(i, key)) for i, (key, _) in enumerate(rows)]
+    n_links = Counter(chain.from_iterable(links))
+    return [(key, len(sets[i]), names.get(i, key), n_links[i]) for i, (key, _) in enumerate(rows)]
 
 
 def tangled_corpus() -> list[tuple]:
@@ -79,7 +81,13 @@ def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
 def test_components_equal_those_of_all_pairs(spark, width, similarity, block_sets):
     rows = tangled_corpus()
     found = near_duplicate_components(with_clashes(documents(spark, rows)), width, float(similarity), block_sets)
-    assert_rows(found, all_pairs(rows, width, similarity))
+    assert_rows(found, [row[:3] for row in all_pairs(rows, width, similarity)])
+
+
+def test_link_counts_equal_those_of_all_pairs(spark):
+    rows = tangled_corpus()
+    found = near_duplicate_components(with_clashes(documents(spark, rows)), 3, 0.7, block_sets=8, count_links=True)
+    assert_rows(found, all_pairs(rows, 3, "0.7"))
 
 
 def test_the_sample_corpus_equals_its_sql(spark, small_dir):
@@ -108,3 +116,4 @@ def test_a_crowd_of_near_copies_needs_few_links(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+    assert near_duplicate_components(documents(spark, []), count_links=True).count() == 0
