@@ -1,6 +1,7 @@
 """Working on the texts of an Arrow batch as flat NumPy arrays, inside a task."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,22 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+@contextmanager
+def one_heap() -> Iterator[None]:
+    """Inside a task, let Arrow allocate where NumPy does, and hand what is free back to the system afterwards.
+
+    Separate allocators each keep their own peak, and a Python worker lives on through all later stages.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows, each of which exceeds ``limit`` by no more than its last row."""
     part = (np.cumsum(sizes) - sizes) // limit

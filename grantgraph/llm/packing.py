@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.llm.arrays import bounded_ranges, byte_lengths, cut_bytes, offsets_of, prefer_small_batches, run_indices
+from grantgraph.llm.arrays import (
+    bounded_ranges,
+    byte_lengths,
+    cut_bytes,
+    offsets_of,
+    one_heap,
+    prefer_small_batches,
+    run_indices,
+)
 from grantgraph.llm.tokens import ID, Encoder, splits_at_spaces
 from grantgraph.session import ship_with_tasks
 
@@ -63,12 +71,13 @@ def pack_examples(
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, packer = Encoder(definition, by_word), None
-        for batch in batches:
-            packer = packer or _Packer(limits, pool_pieces, first_id=batch["task"][0].as_py() << 32)
-            for rows in bounded_ranges(byte_lengths(batch["prompt"]) + byte_lengths(batch["text"])):
-                yield from packer.add(_pieces(batch[rows], encoder, limits, end_id))
-        if packer:
-            yield from packer.flush()
+        with one_heap():
+            for batch in batches:
+                packer = packer or _Packer(limits, pool_pieces, first_id=batch["task"][0].as_py() << 32)
+                for rows in bounded_ranges(byte_lengths(batch["prompt"]) + byte_lengths(batch["text"])):
+                    yield from packer.add(_pieces(batch[rows], encoder, limits, end_id))
+            if packer:
+                yield from packer.flush()
 
     prefer_small_batches(examples.sparkSession)
     rows = examples.select(

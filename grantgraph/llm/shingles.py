@@ -13,6 +13,7 @@ from grantgraph.llm.arrays import (
     byte_lengths,
     flat_words,
     offsets_of,
+    one_heap,
     prefer_small_batches,
     run_indices,
 )
@@ -32,14 +33,17 @@ def shingle_sets(docs: DataFrame, width: int, listed_share: float = 1.0) -> Data
     """
     highest = np.uint64(min(int(listed_share * 2**64), 2**64 - 1))
 
+    def describe_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+        sets = hashed_shingles(rows["text"], width)
+        sizes = pa.array(map(len, sets), pa.int64())
+        digests = pa.array(map(xxh3_128_digest, sets), pa.binary())
+        listed = pa.array([one[one <= highest].view(np.int64) for one in sets], pa.list_(pa.int64()))
+        return pa.record_batch(dict(doc_id=rows["doc_id"], n=sizes, digest=digests, shingles=listed))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in bounded_ranges(byte_lengths(batch["text"])):
-                sets = hashed_shingles(batch["text"][rows], width)
-                sizes = pa.array(map(len, sets), pa.int64())
-                digests = pa.array(map(xxh3_128_digest, sets), pa.binary())
-                listed = pa.array([one[one <= highest].view(np.int64) for one in sets], pa.list_(pa.int64()))
-                yield pa.record_batch(dict(doc_id=batch["doc_id"][rows], n=sizes, digest=digests, shingles=listed))
+        with one_heap():
+            for batch in batches:
+                yield from (describe_rows(batch[rows]) for rows in bounded_ranges(byte_lengths(batch["text"])))
 
     prefer_small_batches(docs.sparkSession)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
