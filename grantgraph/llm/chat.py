@@ -36,12 +36,19 @@ _TURN = "(?s)({}|{}(.*?){})(.*?)(?:{})".format(
 def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """One row per branch that ``best_branches`` chooses: ``conv_id``, ``branch``, ``score``, ``text``, ``loss_spans``.
 
+    A tree may be of any size; only the turns of its chosen branches, which each become one string, meet in a task.
+    """
+    return format_branches(best_branches(messages, per_tree))
+
+
+def format_branches(branches: DataFrame) -> DataFrame:
+    """Write the turns of each branch, as ``reply_trees`` lists them, as one ``text`` with its ``loss_spans``.
+
     The spans cover what the assistant says, without markers. Each has a ``start`` from 0 and a ``length``, in code
-    points. A null role or text counts as empty. A tree may be of any size; only the turns of one chosen branch,
-    which become one string, meet in a task.
+    points. A null role or text counts as empty.
     """
     role = or_empty("role")
-    turns = best_branches(messages, per_tree).withColumns(
+    turns = branches.withColumns(
         {
             "opening": F.coalesce(_look_up(_OPENING, role), F.concat(F.lit(ROLE), escape(role), F.lit(TEXT))),
             "body": escape(or_empty("text")),

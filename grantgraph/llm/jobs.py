@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.llm.boilerplate import remove_boilerplate
-from grantgraph.llm.chat import format_conversations, read_loss_texts, read_turns
+from grantgraph.llm.chat import format_branches, read_loss_texts, read_turns
 from grantgraph.llm.exact_duplicates import mark_exact_duplicates
 from grantgraph.llm.language import identify_languages, train_language_model
 from grantgraph.llm.licenses import scan_licenses
@@ -14,7 +14,7 @@ from grantgraph.llm.mixing import document_sizes, plan_mix, repeating_weights
 from grantgraph.llm.near_duplicates import near_duplicate_components
 from grantgraph.llm.packing import pack_examples
 from grantgraph.llm.quality import score_quality
-from grantgraph.llm.reply_trees import chain_turns
+from grantgraph.llm.reply_trees import chained_branches
 from grantgraph.llm.toxicity import score_toxicity, train_toxicity_model
 from grantgraph.llm.web_pages import host_of, visible_text
 from grantgraph.operators.lineage import store
@@ -76,7 +76,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format a table of turns, and digest what the formatted text and its loss mask give back."""
     text = F.col("text")
-    read_back = format_conversations(chain_turns(turns)).select(
+    read_back = format_branches(chained_branches(turns)).select(
         "conv_id",
         read_turns(text).alias("turns"),
         F.concat_ws("", read_loss_texts(text, F.col("loss_spans"))).alias("loss"),

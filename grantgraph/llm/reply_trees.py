@@ -4,12 +4,13 @@ Paths are enumerated by self-joins that double their reach in each pass, so a th
 ten passes. They run on ids alone, and the texts are shuffled once, to their tree.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import store, store_measured
+from grantgraph.operators.lineage import short_lived_shuffles, store, store_measured
 from grantgraph.operators.ranking import first_rows, top_rows
 from grantgraph.operators.skew import SizedTable, skew_join
 
@@ -19,18 +20,6 @@ _BRANCH = ["conv_id", "leaf_id"]
 _TASK_MESSAGES = 100_000
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as unscored messages, each replying to the one before.
-
-    Every row is a message, repeated ones too. Rows of one turn go by role and text, and null turns come last. A
-    conversation is numbered in one task, as it will end up in one row.
-    """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = store(turns.select("conv_id", "role", "text", number.alias("message_id")).dropna(subset="conv_id"))
-    return numbered.selectExpr(*_MESSAGE, "nullif(message_id - 1, 0) parent_id", "role", "text", "double(NULL) score")
-
-
 def best_branches(messages: DataFrame, per_tree: int = 1, task_messages: int = _TASK_MESSAGES) -> DataFrame:
     """The turns of each tree's best branches, the best being branch 1: ``conv_id, branch, score, turn, role, text``.
 
@@ -42,12 +31,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1, task_messages: int = _
     A tree of more than ``task_messages`` rows is cut down to its chosen branches before its texts meet.
     """
     messages = messages.select(*_MESSAGE, "parent_id", "score", "role", "text").dropna(subset=_MESSAGE)
-    nodes = store(first_rows(messages.drop("role", "text"), _MESSAGE, ["parent_id", "score"]))
-    paths = root_to_leaf_paths(nodes)
-
-    scored = skew_join(paths, nodes, _MESSAGE).groupBy(*_BRANCH).agg(F.expr("avg(score) score"), F.expr("count(*) n"))
-    best = top_rows(scored, ["conv_id"], [F.desc_nulls_last("score"), F.desc("n"), "leaf_id"], per_tree)
-    chosen = skew_join(paths, best, _BRANCH).selectExpr(*_MESSAGE, "rank AS branch", "score", "turn")
+    chosen = _choose_branches(first_rows(messages.drop("role", "text"), _MESSAGE, ["parent_id", "score"]), per_tree)
 
     precedence = ["parent_id", "score", "role", "text"]
     large = SizedTable.of(messages.groupBy("conv_id").count().where(F.col("count") > task_messages))
@@ -55,11 +39,22 @@ def best_branches(messages: DataFrame, per_tree: int = 1, task_messages: int = _
         needed = first_rows(large.join_to(messages, "conv_id", "left_semi"), _MESSAGE, precedence)
         messages = large.join_to(messages, "conv_id", "left_anti").union(needed.join(chosen, _MESSAGE, "left_semi"))
 
-    # A window instead of a join, so that the rows stay partitioned by tree for whoever formats them.
-    rows = messages.unionByName(chosen, allowMissingColumns=True).repartition("conv_id")
-    message_first = Window.partitionBy(*_MESSAGE).orderBy(F.asc_nulls_first("branch"), *precedence)
-    content = (F.first(name).over(message_first).alias(name) for name in ("role", "text"))
-    return rows.select("conv_id", "branch", "score", "turn", *content).where("branch IS NOT NULL")
+    return _fill_turns(_by_tree(messages, chosen), precedence)
+
+
+def chained_branches(turns: DataFrame) -> DataFrame:
+    """Like ``best_branches`` for rows of ``conv_id, turn, role, text``, each an unscored reply to the one before.
+
+    Every row with a ``conv_id`` is a message, repeated ones too. Rows of one turn go by role and text, and null turns
+    come last. A conversation is numbered in one task, as it will end up in one row.
+    """
+    turns = turns.select("conv_id", F.col("turn").alias("place"), "role", "text").dropna(subset="conv_id")
+    # The shape of a chain follows from its length, so texts need no ids until they have reached their tree.
+    ids = turns.groupBy("conv_id").count().selectExpr("conv_id", "explode(sequence(1L, count)) AS message_id")
+    nodes = ids.selectExpr(*_MESSAGE, "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score")
+    order = [F.asc_nulls_first("branch"), *map(F.asc_nulls_last, ("place", "role", "text"))]
+    message_id = F.coalesce("message_id", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+    return _fill_turns(_by_tree(turns, _choose_branches(nodes, per_tree=1)).withColumn("message_id", message_id))
 
 
 def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
@@ -95,3 +90,26 @@ def root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
     roots = nodes.where("has_parent IS NULL").select(*_MESSAGE)
     depths = skew_join(steps, roots, _MESSAGE, "left_semi").selectExpr(*_BRANCH, "steps AS depth")
     return store(skew_join(steps, depths, _BRANCH).selectExpr(*_BRANCH, "depth - steps AS turn", "message_id"))
+
+
+def _choose_branches(nodes: DataFrame, per_tree: int) -> DataFrame:
+    """A stored row of ``conv_id, message_id, branch, score, turn`` for each step of each tree's best branches."""
+    with short_lived_shuffles(nodes.sparkSession):
+        nodes = store(nodes)
+        paths = root_to_leaf_paths(nodes)
+        steps = skew_join(paths, nodes, _MESSAGE)
+        scored = steps.groupBy(*_BRANCH).agg(F.expr("avg(score) AS score"), F.expr("count(*) AS n"))
+        best = top_rows(scored, ["conv_id"], [F.desc_nulls_last("score"), F.desc("n"), "leaf_id"], per_tree)
+        return store(skew_join(paths, best, _BRANCH).selectExpr(*_MESSAGE, "rank AS branch", "score", "turn"))
+
+
+def _by_tree(messages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Messages, which have a null ``branch``, and chosen steps in one table that is partitioned by tree."""
+    return messages.unionByName(chosen, allowMissingColumns=True).repartition("conv_id")
+
+
+def _fill_turns(rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+    """Give each step its message. A window, unlike a join, leaves the rows partitioned for whoever formats them."""
+    message_first = Window.partitionBy(*_MESSAGE).orderBy(F.asc_nulls_first("branch"), *precedence)
+    content = (F.first(name).over(message_first).alias(name) for name in ("role", "text"))
+    return rows.select("conv_id", "branch", "score", "turn", *content).where("branch IS NOT NULL")

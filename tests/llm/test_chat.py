@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantgraph.llm.chat import CONTROL_STRINGS, escape, format_conversations, read_loss_texts, read_turns, unescape
-from grantgraph.llm.jobs import conversation_digests
+from grantgraph.llm.jobs import conversation_digests, read_table
 from grantgraph.llm.reply_trees import best_branches
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpora import frame, with_clashes
@@ -90,5 +90,12 @@ def test_every_row_of_a_table_of_turns_comes_back_in_order(spark):
     assert_rows(conversation_digests(with_clashes(frame(spark, TURNS, rows))).drop("formatted_chars"), expected)
 
 
+def test_the_texts_of_a_table_of_turns_go_from_their_file_through_one_shuffle(spark, small_dir):
+    turns = read_table(spark, small_dir, "conversations")
+    digests = conversation_digests(turns)
+    assert set(turns.inputFiles()) <= set(digests.inputFiles())
+    assert plan_of(digests).count("hashpartitioning") == 1
+
+
 def test_an_empty_table(spark):
     assert conversation_digests(frame(spark, TURNS, [])).count() == 0
