@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import Order, top_rows
 from grantgraph.operators.similarity import similar_sets
-from grantgraph.operators.skew import lookup_join, skew_join, spread, tiled_join
+from grantgraph.operators.skew import skew_join, tiled_join
 
 MIN_ENTITIES = 5
 # The similarities at which a search among many profiles looks first.
 _TIERS = (Fraction(4, 5), Fraction(3, 5))
-# The number of min-hashes in each band. Narrow bands find distant neighbours, and wide ones the nearest in a crowd.
-_BANDS = (2,) * 20 + (3,) * 16 + (4,) * 6 + (6,) * 4 + (9,) * 2
-# A bucket offers this many profiles of any one core project, and twice as many in all.
-_OFFERS = 3
-MAX_CANDIDATES = 2 * _OFFERS * len(_BANDS)
+# More profiles than this can hold a crowd with more pairs than one task should form.
+_CROWD = 1000
 
 
 def similar_projects(
@@ -56,16 +53,23 @@ def nearest_projects(
     Pairs above a low threshold grow with the square of the table. So among many profiles the search starts
     at high similarities, and two profiles that both have enough neighbours are not compared again. The
     denser the table, the fewer go on. The result is exact either way, at a cost that is quadratic in a crowd of
-    near copies from many core projects; ``approx_nearest_projects`` avoids that.
+    near copies from many core projects, unless they differ only in entities that no other core project names.
     """
-    applications, profiles = _profiles(sets, min_entities)
+    applications, profiles = _profiles(_blank_private_entities(sets, min_entities), min_entities)
     offered = _contenders(applications.toDF("neighbor_id", "other", "neighbor_core"), "other", ["neighbor_id"], k)
     order = [F.desc("similarity"), "neighbor_id"]
     tiers = [tier for tier in _TIERS if tier > threshold] if profiles.count() > many_profiles else []
 
-    pairs = _with_itself(profiles)
+    # A blank matches nothing, neither in another profile nor in another application of its own.
+    twins = profiles.selectExpr("id AS id_a", "id AS id_b", "size(array_compact(items)) AS n_shared", "items")
+    twins = twins.selectExpr("id_a", "id_b", "n_shared", "2 * size(items) - n_shared AS n_either")
+    filled = "transform(items, (item, i) -> nvl(concat('entity ', item), concat('blank ', id, ' ', i)))"
+    profiles = profiles.withColumn("items", F.expr(filled))
+
+    pairs = twins.limit(0)
     for tier in [*tiers, threshold]:
-        pairs = store(pairs.union(similar_sets(profiles, tier)).distinct())
+        close_twins = twins.where(f"n_shared * {tier.denominator}L >= n_either * {tier.numerator}L")
+        pairs = store(pairs.union(close_twins).union(similar_sets(profiles, tier)).distinct())
         ends = "array_distinct(array(struct(id_a AS profile, id_b AS other), struct(id_b AS profile, id_a AS other)))"
         directed = pairs.selectExpr(f"inline({ends})", "n_shared / n_either AS similarity")
         shortlists = _contenders(skew_join(directed, offered, "other"), "profile", order, k)
@@ -80,41 +84,28 @@ def nearest_projects(
 def approx_nearest_projects(
     sets: DataFrame, k: int = 5, threshold: Fraction = Fraction(2, 5), min_entities: int = MIN_ENTITIES
 ) -> DataFrame:
-    """Like ``nearest_projects`` with a few misses, at a cost per application that no crowd can raise.
+    """``nearest_projects``, searching in tiers as soon as the table could hold a crowd.
 
-    Candidates come from ``lsh_candidates``, and their similarity is exact.
+    No neighbour is missed. Hash buckets of bounded size would lose more of them the denser the table is.
     """
-    applications, profiles = _profiles(sets, min_entities)
-    offered = _contenders(applications.toDF("neighbor_id", "other", "neighbor_core"), "other", ["neighbor_id"], k)
-    order = [F.desc("similarity"), "neighbor_id"]
-    close = lsh_candidates(profiles).where(F.col("similarity") >= float(threshold))
-    both_ways = close.selectExpr("stack(2, profile, other, other, profile) AS (profile, other)", "similarity")
-    close = both_ways.distinct().union(profiles.selectExpr("id", "id", "1D"))
-    shortlists = _contenders(lookup_join(close, offered, "other"), "profile", order, k)
-    candidates = skew_join(applications, shortlists, "profile").where("core != neighbor_core")
-    return top_rows(candidates.select("application_id", "neighbor_id", "similarity"), ["application_id"], order, k)
+    return nearest_projects(sets, k, threshold, min_entities, many_profiles=_CROWD)
 
 
-def lsh_candidates(profiles: DataFrame) -> DataFrame:
-    """Rows of ``profile``, ``other`` and their ``similarity``, at most ``MAX_CANDIDATES`` per profile, by MinHash.
+def _blank_private_entities(sets: DataFrame, min_entities: int) -> DataFrame:
+    """The sets with null for each entity that only one core project names, and without those that have no other.
 
-    A bucket's members are not paired with each other. Each is compared with a few that the bucket draws, and
-    every band draws anew. No core project can fill the draw, so its copies still see their other neighbours.
+    Neighbours never share such an entity, so only their number matters, and sets that differ in no other way
+    become one profile.
     """
-    least = "array_min(transform(codes, code -> xxhash64(code, band, i)))"
-    buckets = f"transform(array{_BANDS}, (width, band) -> xxhash64(transform(sequence(1, width), i -> {least})))"
-    coded = spread(profiles, "id").selectExpr("id", "owner", "transform(items, item -> xxhash64(item)) AS codes")
-    hashed = store(coded.selectExpr("*", f"{buckets} AS buckets"))
-    members = hashed.selectExpr("id", "coalesce(owner, string(id)) AS neighbor_core", "explode(buckets) AS bucket")
-
-    drawn = _contenders(members, "bucket", [F.xxhash64("id", "bucket"), "id"], _OFFERS)
-    drawn = drawn.groupBy("bucket").agg(F.collect_list("id").alias("others")).where("size(others) > 1")
-    pairs = skew_join(members, drawn, "bucket").groupBy("id").agg(F.expr("flatten(collect_list(others)) AS others"))
-    pairs = pairs.join(hashed, "id").selectExpr("id AS profile", "codes", "explode(array_distinct(others)) AS other")
-    both = lookup_join(pairs.where("profile != other"), hashed.selectExpr("id AS other", "codes AS theirs"), "other")
-    # Exploded, so that a filter on the similarity does not compute the intersection again.
-    overlaps = both.selectExpr("*", "explode(array(size(array_intersect(codes, theirs)))) AS n_shared")
-    return overlaps.selectExpr("profile", "other", "n_shared / (size(codes) + size(theirs) - n_shared) AS similarity")
+    members = store(_eligible(sets, min_entities).select("application_id", "core_project_num", "entities"))
+    named = members.selectExpr("application_id", "core_project_num", "size(entities) AS n", "explode(entities) AS item")
+    shared = named.groupBy("item").agg(F.expr("min(core_project_num) != max(core_project_num) AS is_shared"))
+    kept = skew_join(named, shared.where("is_shared"), "item").groupBy("application_id", "core_project_num", "n")
+    return kept.agg(F.expr("concat(sort_array(collect_list(item)), array_repeat(NULL, int(n - count(*)))) AS entities"))
+
+
+def _eligible(sets: DataFrame, min_entities: int) -> DataFrame:
+    return sets.where(f"core_project_num IS NOT NULL AND size(entities) >= {min_entities}")
 
 
 def _contenders(candidates: DataFrame, profile: str, order: Order, k: int) -> DataFrame:
@@ -131,7 +122,7 @@ def _profiles(sets: DataFrame, min_entities: int) -> tuple[DataFrame, DataFrame]
 
     A profile is named after its first application, and has an owner if only one core project has it.
     """
-    eligible = sets.where(f"core_project_num IS NOT NULL AND size(entities) >= {min_entities}")
+    eligible = _eligible(sets, min_entities)
     members = store(eligible.selectExpr("application_id", "entities AS items", "core_project_num AS core"))
     owner = "if(min(core) = max(core), concat('core ', min(core)), NULL) AS owner"
     profiles = store(members.groupBy("items").agg(F.expr("min(application_id) AS id"), F.expr(owner)))

@@ -6,13 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from grantgraph.analytics.overlap import (
-    MAX_CANDIDATES,
-    approx_nearest_projects,
-    lsh_candidates,
-    nearest_projects,
-    similar_projects,
-)
+from grantgraph.analytics.overlap import approx_nearest_projects, nearest_projects, similar_projects
 from grantgraph.cli import JOBS
 from tests.compare import assert_rows, rows_of, sql_result, table
 
@@ -80,9 +74,25 @@ def test_hashing_finds_most_of_the_nearest_projects_of_a_data_folder(spark, data
     assert_mostly_nearest(JOBS["approx_nearest_projects"](spark, data_dir), pairs)
 
 
-def test_near_copies_in_different_core_projects_get_a_bounded_number_of_candidates(spark):
-    items = "array_append(transform(sequence(1, 12), n -> concat('e', n)), string(id)) AS items"
-    profiles = spark.range(50_000).selectExpr("id", "concat('core ', id) AS owner", items)
-    counts = lsh_candidates(profiles).groupBy("profile").count()
-    n_profiles, fewest, most = counts.selectExpr("count(*)", "min(count)", "max(count)").first()
-    assert n_profiles == 50_000 and 5 <= fewest <= most <= MAX_CANDIDATES
+def test_no_neighbour_is_lost_in_a_crowd_of_graded_near_copies(spark):
+    draw, rows, candidates = random.Random(2), [], defaultdict(list)
+    for key in range(1200):
+        core = str(key % 500)
+        numbers = draw.sample(range(12), draw.randint(8, 12)) + draw.sample(range(12, 200), draw.randint(0, 3))
+        private = [f"only {core} {n}" for n in range(draw.choice([0, 0, 1, 2, 9]))]
+        rows.append((key, core, sorted([f"e{n}" for n in numbers] + private)))
+    for key, other, _, share in similarities(rows):
+        if share >= 0.4:
+            candidates[key].append((-share, other))
+    nearest = ((key, enumerate(sorted(own)[:5], 1)) for key, own in candidates.items())
+    expected = [(key, other, -negated, rank) for key, ranked in nearest for rank, (negated, other) in ranked]
+    assert_rows(approx_nearest_projects(table(spark, "application_id, core_project_num, entities", rows)), expected)
+
+
+def test_near_copies_in_different_core_projects_get_their_neighbours_without_being_paired(spark):
+    """Pairing them would not end."""
+    entities = "array_append(transform(sequence(1, 12), n -> concat('e', n)), string(id)) AS entities"
+    sets = spark.range(50_000).selectExpr("id AS application_id", "string(id) AS core_project_num", entities)
+    is_right = "similarity = 12D / 14 AND neighbor_id = rank - int(rank <= application_id)"
+    found = approx_nearest_projects(sets).selectExpr("count(*)", f"count_if({is_right})")
+    assert tuple(found.first()) == (250_000, 250_000)
