@@ -1,8 +1,8 @@
 """License scanning: passages are compared with templates by the Dice coefficient of their word bigrams.
 
-A notice is a small part of a document, so every sentence, line and paragraph is a passage, and so is the whole
-text. Sets of sizes ``a <= b`` cannot have a coefficient above ``2a / (a + b)``, which leaves each passage only
-the templates of about its size.
+A notice is a small part of a document, so every sentence, line, paragraph and run of paragraphs is a passage, and so
+is the whole text. Sets of sizes ``a <= b`` cannot have a coefficient above ``2a / (a + b)``, which leaves each passage
+only the templates of about its size.
 """
 
 import json
@@ -21,7 +21,8 @@ MIN_DICE = 0.8
 MAX_TEMPLATE_CHARS = 8_000_000
 
 # What ends a sentence, a line and a paragraph. A line of nothing but comment marks ends a paragraph too.
-_BREAKS = (r"\n|(?<=[.!?])\s", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_BREAKS = (r"\n|(?<=[.!?])\s", r"\n", _PARAGRAPH_BREAK)
 # Sizes within this factor of each other share a class.
 _SIZE_STEP = 1.2
 # Widens the size bounds by more than rounding can narrow them.
@@ -47,7 +48,8 @@ def scan_licenses(
     def with_bigrams(passage: Column) -> Column:
         return F.struct(passage.alias("passage"), F.array_distinct(word_bigrams(passage)).alias("bigrams"))
 
-    pieces = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS)))
+    runs = _matching_runs(F.col("text"), known, min_dice)
+    pieces = F.array_distinct(F.concat(F.array("text"), runs, *(F.split("text", pattern) for pattern in _BREAKS)))
     passages = suspects.select("doc", F.inline(F.transform(pieces, with_bigrams)))
     by_size = known.withColumn("size_class", F.explode(F.sequence(_size_class("fewest"), _size_class("most"))))
     matches = (
@@ -70,12 +72,107 @@ def scan_licenses(
 
 def word_bigrams(text: Column) -> Column:
     """Each pair of neighbouring words, after dropping case, punctuation and the British spelling of "license"."""
+    return let(_words(text), _pairs)
+
+
+def _words(text: Column) -> Column:
     normalized = F.replace(F.lower(or_empty(text)), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.concat(words[i], F.lit(" "), word))
+
+
+def _matching_runs(text: Column, known: DataFrame, min_dice: float) -> Column:
+    """The runs of two or more consecutive paragraphs that reach ``min_dice`` with some template.
+
+    A template is tried only if the whole text has enough of its bigrams.
+    """
+    rows = [row.asDict() for row in known.collect()]
+    templates = F.from_json(F.lit(json.dumps(rows)), "array<struct<wording: array<string>, fewest: long, most: long>>")
+    vocabulary = sorted({bigram for row in rows for bigram in row["wording"]})
+
+    def within_reach(own: Column) -> Column:
+        return F.filter(templates, lambda one: F.size(F.array_intersect(one.wording, own)) >= one.fewest)
+
+    def runs(parts: Column) -> Column:
+        def passage(span: Column) -> Column:
+            joined = F.array_join(F.slice(parts, span.start, span.end - span.start + 1), "")
+            return F.regexp_replace(joined, rf"\A{_PARAGRAPH_BREAK}", "")
+
+        def spans(paragraphs: Column) -> Column:
+            bigrams = F.flatten(paragraphs.continued)
+            tried = let(F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))), within_reach)
+            return F.flatten(F.transform(tried, lambda template: _matching_spans(paragraphs, template, min_dice)))
+
+        found = F.transform(F.array_distinct(let(_paragraphs(parts), spans)), passage)
+        # The only run of two parts is the whole text.
+        return F.when(F.size(parts) > 2, found).otherwise(F.array())
+
+    return let(F.split(text, f"(?={_PARAGRAPH_BREAK})"), runs)
+
+
+def _paragraphs(parts: Column) -> Column:
+    """Each part with words: its ``place`` from 1, its ``bigrams``, and as ``continued`` also the one leading in."""
+
+    def with_bigrams(worded: Column) -> Column:
+        def paragraph(part: Column, i: Column) -> Column:
+            last_word = F.coalesce(F.slice(F.get(worded, i - 1).words, -1, 1), F.array())
+            lead = let(F.concat(last_word, F.slice(part.words, 1, 1)), _pairs)
+            return let(
+                F.array_distinct(_pairs(part.words)),
+                lambda own: F.struct(
+                    part.place.alias("place"), own.alias("bigrams"), F.concat(lead, own).alias("continued")
+                ),
+            )
+
+        return F.transform(worded, paragraph)
+
+    numbered = F.transform(parts, lambda part, i: F.struct((i + 1).alias("place"), _words(part).alias("words")))
+    return let(F.filter(numbered, lambda part: F.size(part.words) > 0), with_bigrams)
+
+
+def _matching_spans(paragraphs: Column, template: Column, min_dice: float) -> Column:
+    """The ``start`` and ``end`` of the runs that match a template, in one pass over the paragraphs.
+
+    A run stays open until it has too many bigrams to match. Open runs contain one another, so those of one size are
+    equal and the shortest stands for them. That leaves no more of them than a match can have bigrams.
+    """
+
+    def run_of(start: Column, bigrams: Column, size_before: Column) -> Column:
+        return F.struct(start.alias("start"), bigrams.alias("bigrams"), size_before.alias("size_before"))
+
+    def is_new_match(run: Column) -> Column:
+        size, n_shared = F.size(run.bigrams), F.size(F.array_intersect(run.bigrams, template.wording))
+        fits = (size > run.size_before) & size.between(template.fewest, template.most)
+        return fits & (2 * n_shared / (size + F.size(template.wording)) >= min_dice)
+
+    def still_open(runs: Column) -> Column:
+        def stays(run: Column, i: Column) -> Column:
+            size = F.size(run.bigrams)
+            return (size <= template.most) & ~size.eqNullSafe(F.array_size(F.get(runs, i + 1).bigrams))
+
+        return F.filter(runs, stays)
+
+    def step(state: Column, paragraph: Column) -> Column:
+        def grow(run: Column) -> Column:
+            return run_of(run.start, F.array_union(run.bigrams, paragraph.continued), F.size(run.bigrams))
+
+        def span(run: Column) -> Column:
+            return F.struct(run.start.alias("start"), paragraph.place.alias("end"))
+
+        def next_state(grown: Column) -> Column:
+            runs = let(F.array_append(grown, run_of(paragraph.place, paragraph.bigrams, F.lit(0))), still_open)
+            found = F.concat(state.found, F.transform(F.filter(grown, is_new_match), span))
+            return F.struct(runs.alias("open"), found.alias("found"))
 
-    def pairs(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.concat(words[i], F.lit(" "), word))
+        growing = F.filter(state.open, lambda _: F.size(paragraph.bigrams) <= template.most)
+        return let(F.transform(growing, grow), next_state)
 
-    return let(F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+    no_runs = F.array().cast("array<struct<start: int, bigrams: array<string>, size_before: int>>").alias("open")
+    no_spans = F.array().cast("array<struct<start: int, end: int>>").alias("found")
+    return F.aggregate(paragraphs, F.struct(no_runs, no_spans), step).found
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> DataFrame:

@@ -50,6 +50,22 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert not any(word in plan_of(found) for word in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
 
+def test_a_license_of_several_paragraphs_is_found_inside_a_long_file(spark):
+    def header(name: str) -> str:
+        wording = max((text for license, text in TEMPLATES if license == name), key=len)
+        paragraphs = re.split(r"\s(?=[123]\. |THIS SOFTWARE IS)", wording)
+        return "\n#\n".join(textwrap.indent(textwrap.fill(paragraph, 70), "# ") for paragraph in paragraphs)
+
+    filler, two, three = prose(random.Random(3), 500), header("BSD-2-Clause"), header("BSD-3-Clause")
+    scattered = "\n\n\n".join(textwrap.wrap(" ".join(two.replace("#", "").split()), 40))
+    cases = [(filler, two), (filler, three), ("\n\n".join(["karo mite"] * 1000), scattered)]
+    texts = [f"{around}\n\n{passage}\n\n{around}" for around, passage in cases]
+    found = scan_licenses(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(findings)")
+    # The third clause is a template of its own, and of two equally good passages the shorter one is given.
+    expected = [("BSD-2-Clause", two), ("BSD-3-Clause", three.split("\n#\n")[3]), ("BSD-2-Clause", scattered)]
+    assert_rows(found, [(key, name, 1.0, passage) for key, (name, passage) in enumerate(expected)])
+
+
 def test_the_sample_corpus_has_licenses_exactly_where_it_has_notices(spark, small_dir):
     notices = {
         "MIT License": "MIT",
