@@ -47,9 +47,6 @@ _MAX_PASSES = 6
 # A false alarm on one word marks every text that has it, so it costs more than a miss. Every insult is also shown
 # in a few disguises, which cost less.
 _CLEAN_COST, _DISGUISES, _DISGUISE_COST = 8, 3, 0.07
-# A long text has more chances to hold a look-alike, so its worst word must be this far inside the margin. Half of
-# that is asked of a text with this many words.
-_LONG_TEXT_ALLOWANCE, _HALFWAY_WORDS = 0.5, 100
 
 
 @dataclass(frozen=True)
@@ -112,15 +109,13 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: SubsequenceSvm) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, where 0.5 or more means toxic. Only ``text`` is looked at, and all of it.
 
-    A text without a letter or digit, null included, scores 0.
+    An insult scores the same in a text of any length. A text without a letter or digit, null included, scores 0.
     """
 
     def scores(texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
         worst = group_max(model.margins(words.vocabulary)[words.entry], words.text, len(texts))
-        n_words = np.bincount(words.text, minlength=len(texts))
-        margin = worst - _LONG_TEXT_ALLOWANCE * n_words / (n_words + _HALFWAY_WORDS)
-        return 0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * margin)
+        return 0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * worst)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

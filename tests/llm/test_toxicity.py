@@ -68,6 +68,15 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert max(scores(spark, model, [prose(random.Random(seed), 10 + seed**2) for seed in range(60)])) < 0.5
 
 
+def test_a_disguised_insult_scores_the_same_in_a_long_text(spark, model):
+    # The misspellings are made up for the test.
+    disguises = ["b.l.o.c.k.h.e.a.d", "b l o c k h e a d", "blockxhead", "nin7compoop", "dunnderpatte"]
+    filler, short = prose(random.Random(6), 2500), [f"Karo mite {insult} luven." for insult in disguises]
+    found = scores(spark, model, short + [f"{filler}. {sentence} {filler}" for sentence in short])
+    assert found[len(short) :] == pytest.approx(found[: len(short)], abs=1e-5)
+    assert min(found) >= 0.5
+
+
 def test_odd_texts_and_the_end_of_a_very_long_one(spark, model):
     long = prose(random.Random(5), 300_000)
     found = scores(spark, model, [*ODD_TEXTS, "x" * 100_000, long, f"{long} nincompoop"])
