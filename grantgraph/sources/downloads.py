@@ -96,7 +96,8 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
 def long_file_lines(files: DataFrame) -> DataFrame | None:
     """The classified files without content, if there are any, as a row of ``text`` per line feed.
 
-    Each file's rows are in order in one partition. A row that is not UTF-8 has null text, and comes first.
+    A file's rows are ordered by ``block``, the offset of their split, and then ``place``. Text that is not UTF-8
+    is null.
     """
     spark = files.sparkSession
     long = files.where(F.col("length") > _longest_value(spark)).where("file_path LIKE '%.csv'")
@@ -107,11 +108,10 @@ def long_file_lines(files: DataFrame) -> DataFrame | None:
     lines = spark.read.text(patterns, lineSep="\n").selectExpr(
         _DECODED.format("_metadata.file_path"),
         "try_validate_utf8(value) AS text",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
     )
-    in_order = classify_files(lines).repartition("file_path")
-    in_order = in_order.sortWithinPartitions("file_path", F.isnotnull("text"), "place")
-    return in_order.select("file_path", "kind", "version", "text")
+    return classify_files(lines)
 
 
 def watch_download_folder(spark: SparkSession, folder: str, kind: str, files_per_batch: int = 10_000) -> DataFrame:

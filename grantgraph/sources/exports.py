@@ -2,16 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from grantgraph.functions.parsing import null_if_missing, parse_as
 from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import spread
 from grantgraph.session import ship_with_tasks
 from grantgraph.sources import decoding
-from grantgraph.sources.decoding import COMPLETE, HEADER, PADDED, SKIPPED
+from grantgraph.sources.decoding import BROKEN_TEXT, COMPLETE, HEADER, PADDED, SKIPPED
 from grantgraph.sources.downloads import KINDS, classify_files, long_file_lines
 
 ship_with_tasks(decoding.__name__)
@@ -34,7 +37,7 @@ def decode_files(files: DataFrame, headers: Mapping[str, Sequence[str]] = _DECLA
     streamed = long_file_lines(files) if "length" in files.columns else None
     if streamed is None:
         return lines
-    return lines.union(streamed.mapInArrow(partial(decoding.decode_streams, headers=headers), _LINES))
+    return lines.union(_decode_long_files(streamed, headers))
 
 
 def stored_lines(files: DataFrame, headers: Mapping[str, Sequence[str]] = _DECLARED) -> DataFrame:
@@ -71,6 +74,48 @@ def validate_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _decode_long_files(rows: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The lines of ``long_file_lines``, parsed in pieces: the records that begin in one block of the scan."""
+    # Stored because every pass must see the same blocks and places.
+    rows, file = store(rows), ["file_path", "kind", "version"]
+    broken = store(rows.where("text IS NULL").select(*file).distinct())
+    rows = rows.join(F.broadcast(broken), "file_path", "left_anti")
+    cuts = _record_boundaries(rows)
+    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), ["file_path", "block"])
+    rows = rows.withColumn("first_no", F.expr("if(place >= first_place, own_no, earlier_no)"))
+
+    def decoded(pieces: DataFrame, file_headers: Mapping[str, list[str]]) -> DataFrame:
+        pieces = pieces.repartition(max(len(cuts), 1), "file_path", "first_no")
+        texts = pieces.sortWithinPartitions("file_path", "first_no", "block", "place").select(*file, "first_no", "text")
+        return texts.mapInArrow(partial(decoding.decode_pieces, headers=headers, file_headers=file_headers), _LINES)
+
+    first_lines = store(decoded(rows.where("first_no = 0"), {}))
+    records = decoded(rows, dict(first_lines.select("file_path", "fields").collect()))
+    return records.union(first_lines).union(broken.selectExpr(*file, "0L", f"'{BROKEN_TEXT}'", "array()"))
+
+
+def _record_boundaries(rows: DataFrame) -> pa.Table:
+    """For each block: the ``first_place`` of its piece, if any, and the first line number of it and of the one before.
+
+    Only one row per block leaves the executors.
+    """
+    keys = ["file_path", "block"]
+    blocks = rows.select(*keys, "place", "text").repartition(*keys).sortWithinPartitions(*keys, "place")
+    outlines = blocks.mapInArrow(decoding.outline_blocks, from_arrow_schema(decoding.BLOCKS)).collect()
+    cuts = []
+    for path, of_file in groupby(sorted(outlines), key=lambda outline: outline.file_path):
+        in_quotes, n_so_far, earlier_no = False, 0, 0
+        for _, block, from_outside, from_inside in of_file:
+            in_quotes, first_place, n_before_first, n_records = from_inside if in_quotes else from_outside
+            own_no = n_so_far + n_before_first
+            cuts.append((path, block, first_place, own_no, earlier_no))
+            if first_place is not None:
+                earlier_no = own_no
+            n_so_far += n_records
+    numbers = [(name, pa.int64()) for name in ("block", "first_place", "own_no", "earlier_no")]
+    return pa.Table.from_struct_array(pa.array(cuts, pa.struct([("file_path", pa.string()), *numbers])))
+
+
 def _column(kind: str, place: int) -> Column:
     field = KINDS[kind].columns[place]
     return parse_as(null_if_missing(F.get("fields", place)), field.dataType).alias(field.name)

@@ -1,5 +1,7 @@
 """Reading export files, and the stages that start from them."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -191,3 +193,15 @@ def test_snapshots_that_are_too_long_for_one_value_are_streamed(spark, tmp_path,
     whole = lines()
     configure({"spark.sql.sources.binaryFile.maxLength": 100, "spark.sql.files.maxPartitionBytes": len(content) // 4})
     assert_rows(lines(), whole)
+
+
+def test_one_long_snapshot_is_parsed_by_many_tasks(spark, tmp_path, configure):
+    # Made up for the test: stray quotes, bare carriage returns and a field that spans several splits.
+    noise = "".join(random.Random(1).choices(['"', '""', ",", "\n", "\r", "\r\n", "a", "é"], k=8000))
+    text = "\n" * 600 + 'PATENT_ID,"two\nlines",PATENT_TITLE\n1,2,"' + "long\n" * 400 + f'"\n{noise}\n'
+    (tmp_path / "Patents_1.csv").write_bytes(text.encode())
+    configure({"spark.sql.sources.binaryFile.maxLength": 100, "spark.sql.files.maxPartitionBytes": 500})
+    lines = decode_files(classify_files(read_download_folder(spark, str(tmp_path))), {})
+    found = lines.selectExpr("line_no", "status", "fields", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in found) == list(decode_file(text.encode(), False, None))
+    assert len({row.task for row in found}) > 5
