@@ -63,11 +63,16 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets at which they start and the last one ends."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The code points of all texts, end to end."""
+    return np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.large_string()) -> pa.Array:
     """The values between consecutive byte ``offsets``, without a copy."""
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

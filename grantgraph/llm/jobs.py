@@ -5,6 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantgraph.llm.alignment import align_tokens, score_links
+from grantgraph.llm.arrays import prefer_small_batches
 from grantgraph.llm.boilerplate import remove_boilerplate
 from grantgraph.llm.chat import format_branches, read_loss_texts, read_turns
 from grantgraph.llm.exact_duplicates import mark_exact_duplicates
@@ -15,6 +17,8 @@ from grantgraph.llm.near_duplicates import near_duplicate_components
 from grantgraph.llm.packing import pack_examples
 from grantgraph.llm.quality import score_quality
 from grantgraph.llm.reply_trees import chained_branches
+from grantgraph.llm.secret_scan import PATTERNS, scan_secrets
+from grantgraph.llm.spelling import group_spelling_variants, word_occurrences
 from grantgraph.llm.toxicity import score_toxicity, train_toxicity_model
 from grantgraph.llm.web_pages import host_of, visible_text
 from grantgraph.operators.lineage import store
@@ -22,18 +26,21 @@ from grantgraph.operators.skew import spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a corpus folder."""
+    """The table ``<name>.parquet`` of a corpus folder. Every job starts here, so this readies the session for texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
-    """The byte-level BPE definition in the folder that ``TOKENIZER_DIR`` names."""
+def default_tokenizer(name: str = BYTE_TOKENIZER) -> str:
+    """A tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError("Set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +130,40 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, with the counts and a digest of those that a pattern alone finds."""
+
+    def written(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda finding: finding["kind"].isin(*kinds))
+
+    return scan_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(written(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up, and how usual that is in the corpus."""
+    files = a_file or default_tokenizer(BYTE_TOKENIZER), b_file or default_tokenizer(PIECE_TOKENIZER)
+    aligned = align_tokens(_documents(spark, data_dir), *files, details=["groups", "id_pairs"])
+    digested = aligned.withColumn("groups", F.expr("if(groups = '', '', sha2(groups, 256))"))
+    return score_links(digested).selectExpr(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups AS groups_sha256"
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's longer words, each with the much more frequent spelling that it is a variant of, if any."""
+    return group_spelling_variants(word_occurrences(_documents(spark, data_dir)))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 

@@ -36,3 +36,30 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents)
+    GROUP BY word
+    HAVING length(word) >= 6 AND n >= 5
+), shortened AS MATERIALIZED (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), near AS (
+    SELECT x.word, y.word AS other FROM shortened x JOIN shortened y USING (place, rest) WHERE x.word != y.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened
+), forms AS MATERIALIZED (
+    SELECT w.word, w.n, count(o.word) AS n_near,
+           if(max(o.n) >= 5 * w.n, first(o.word ORDER BY o.n DESC NULLS LAST, o.word), NULL) AS form,
+           if(max(o.n) >= 5 * w.n, max(o.n), NULL) AS form_n
+    FROM words w LEFT JOIN near ON near.word = w.word LEFT JOIN words o ON o.word = near.other
+    GROUP BY w.word, w.n
+), chains AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL
+    SELECT forms.word, root FROM forms JOIN chains ON chains.word = forms.form
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word)
+"""

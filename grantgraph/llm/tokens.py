@@ -1,13 +1,18 @@
-"""Token ids from a ``tokenizers`` definition, computed once for each distinct word of a task."""
+"""Token ids from a ``tokenizers`` definition or a SentencePiece model, computed once per distinct word of a task."""
 
 import json
 import re
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, decoders
 from tokenizers.pre_tokenizers import ByteLevel
 
 from grantgraph.llm.arrays import bounded_ranges, byte_lengths, cut_bytes, flat_bytes, offsets_of, run_indices
@@ -22,6 +27,8 @@ _REMEMBERED_IDS = 2_000_000
 _CALL_BYTES = 64 * 1024
 # The tokenizer spends as long on starting a string as on one word, so new words go to it in strings of this many.
 _JOINED_WORDS = 100
+# A byte-level vocabulary writes the bytes that do not print, in their order, as the characters from U+0100 on.
+_STAND_INS = dict(enumerate((byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()), 0x100))
 
 
 def splits_at_spaces(definition: str) -> bool:
@@ -29,7 +36,7 @@ def splits_at_spaces(definition: str) -> bool:
     spec = json.loads(definition)
     before, model = spec.get("pre_tokenizer") or {}, spec["model"]
     return (
-        before.get("type") == "ByteLevel"
+        before.get("type") == (spec.get("decoder") or {}).get("type") == "ByteLevel"
         and before.get("use_regex", True)
         and not (before.get("add_prefix_space") or spec.get("normalizer"))
         and model.get("type") == "BPE"
@@ -40,14 +47,10 @@ def splits_at_spaces(definition: str) -> bool:
     )
 
 
-class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, without special tokens, truncation or padding."""
+class WordwiseEncoder(ABC):
+    """Cuts texts where the tokenizer starts afresh anyway, and remembers the ids of the words that this gives."""
 
-    def __init__(self, definition: str, by_word: bool) -> None:
-        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(self._tokenizer) if by_word else None
+    def __init__(self) -> None:
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +58,7 @@ class Encoder:
         data, offsets = flat_bytes(texts.fill_null(""))
         if not len(data):
             return np.empty(0, ID), np.zeros(len(texts), np.int64)
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = self._safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -65,6 +68,18 @@ class Encoder:
         ids = self._ids[run_indices(offsets_of(self._lengths)[entries], lengths)]
         return ids, np.diff(offsets_of(lengths)[np.searchsorted(cuts, offsets)])
 
+    @abstractmethod
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for."""
+
+    @abstractmethod
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each offset of the bytes, whether cutting there surely changes no id."""
+
+    @abstractmethod
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, end to end, and how many each has."""
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of the distinct words is remembered, after tokenizing the new ones."""
         if len(self._ids) > _REMEMBERED_IDS:
@@ -75,29 +90,98 @@ class Encoder:
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        ids, lengths = self._tokenize_words(new) if self._by_word else self._tokenize(new)
+        ids, lengths = self._tokenize_words(new)
         self._words = pa.concat_arrays([self._words, new])
         self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
         return entries
 
+    def _forget(self) -> None:
+        self._words, self._ids, self._lengths = pa.array([], pa.large_string()), np.empty(0, ID), np.empty(0, np.int64)
+
+
+class Encoder(WordwiseEncoder):
+    """The ids that a ``tokenizers`` definition gives for whole texts, without added tokens, truncation or padding.
+
+    With ``plain_specials``, the string of a special token inside a text is text like any other.
+    """
+
+    def __init__(self, definition: str, by_word: bool, plain_specials: bool = False) -> None:
+        super().__init__()
+        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
+        self._token_bytes = byte_lengths(self.spellings()) if by_word else None
+
+    def spellings(self) -> pa.Array:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        if not isinstance(self._tokenizer.decoder, decoders.ByteLevel):
+            raise ValueError("Only the entries of a byte-level vocabulary stand for bytes")
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        spellings = {key: entry.translate(_STAND_INS).encode("latin-1") for entry, key in vocabulary.items()}
+        spellings |= {key: added.content.encode() for key, added in self._tokenizer.get_added_tokens_decoder().items()}
+        return pa.array([spellings.get(key, b"") for key in range(max(spellings) + 1)], pa.large_binary())
+
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        return _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+
     def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Join words wherever the tokenizer parts them again, and tell their ids apart by the bytes that they cover."""
+        if not self._by_word:
+            return _in_calls(self._tokenize, words)
         data, offsets = flat_bytes(words)
         must_cut = ~_word_ends(data)[offsets]
         must_cut[::_JOINED_WORDS] = True
-        ids, _ = self._tokenize(cut_bytes(data, offsets[must_cut]))
+        ids, _ = _in_calls(self._tokenize, cut_bytes(data, offsets[must_cut]))
         return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
-    def _tokenize(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for rows in bounded_ranges(byte_lengths(strings), _CALL_BYTES):
-            found = self._tokenizer.encode_batch_fast(strings[rows].to_pylist(), add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(one.ids for one in found), ID))
-            lengths.append(np.fromiter(map(len, found), np.int64))
-        return np.concatenate(ids), np.concatenate(lengths)
+    def _tokenize(self, strings: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    def _forget(self) -> None:
-        self._words, self._ids, self._lengths = pa.array([], pa.large_string()), np.empty(0, ID), np.empty(0, np.int64)
+
+class PieceEncoder(WordwiseEncoder):
+    """The ids that a SentencePiece model gives. It puts a space before each text, so texts must come with that one."""
+
+    def __init__(self, model: bytes) -> None:
+        super().__init__()
+        self._processor = SentencePieceProcessor(model_proto=model)
+        self._by_word = not any(b" " in piece.lstrip(b" ") for piece in self.spellings().to_pylist())
+
+    def spellings(self) -> pa.Array:
+        def spelling(key: int) -> bytes:
+            piece = self._processor.id_to_piece(key)
+            return bytes.fromhex(piece[3:5]) if self._processor.is_byte(key) else piece.replace("\u2581", " ").encode()
+
+        return pa.array(map(spelling, range(len(self._processor))), pa.large_binary())
+
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Before a space that stands alone, unless some piece reaches across words."""
+        is_cut, is_space = np.zeros(len(data) + 1, bool), data == ord(" ")
+        is_cut[1:-2] = self._by_word & is_space[1:-1] & ~is_space[:-2] & ~is_space[2:]
+        return is_cut
+
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _in_calls(partial(self._processor.encode, num_threads=1), pc.utf8_slice_codeunits(words, 1))
+
+
+def encoder_factory(tokenizer_file: str) -> Callable[[], WordwiseEncoder]:
+    """Read a ``.json`` definition or a SentencePiece model now, for tasks that cannot see the file to load later.
+
+    The strings of special tokens are plain text to the encoder.
+    """
+    content = Path(tokenizer_file).read_bytes()
+    if tokenizer_file.endswith(".json"):
+        return partial(Encoder, content.decode(), splits_at_spaces(content.decode()), plain_specials=True)
+    return partial(PieceEncoder, content)
+
+
+def _in_calls(tokenize: Callable[[list[str]], list[list[int]]], strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
+    for rows in bounded_ranges(byte_lengths(strings), _CALL_BYTES):
+        found = tokenize(strings[rows].to_pylist())
+        ids.append(np.fromiter(chain.from_iterable(found), ID))
+        lengths.append(np.fromiter(map(len, found), np.int64))
+    return np.concatenate(ids), np.concatenate(lengths)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -110,13 +194,3 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     is_end[2:-1] = after_word & ((here == ord(" ")) | (here == ord("\n")))
     is_end[2:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((here == ord(".")) | (here == ord(",")))
     return is_end
-
-
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
-    """How many bytes of text each id stands for. A byte-level vocabulary writes every byte as one character."""
-    vocabulary = tokenizer.get_vocab()
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-    for token_id, added in tokenizer.get_added_tokens_decoder().items():
-        sizes[token_id] = len(added.content.encode())
-    return sizes
