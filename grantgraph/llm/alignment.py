@@ -203,7 +203,7 @@ class _Aligner:
             spelled = cut_bytes(data, offsets[offsets_of(lengths)], pa.large_binary())
             is_spelled &= pc.equal(spelled, texts.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
 
-        a, b = (_Tokens(ids[np.repeat(is_spelled, n)].astype(np.int32), offsets_of(n * is_spelled)) for ids, n in encoded)
+        a, b = (_Tokens(ids[is_spelled.repeat(n)].astype(np.int32), offsets_of(n * is_spelled)) for ids, n in encoded)
         a_sizes, b_sizes = map(byte_lengths, self._spellings)
         return _Aligned(a, b, coalesce_intervals(offsets_of(a_sizes[a.ids]), offsets_of(b_sizes[b.ids])), self._labels)
 

@@ -40,9 +40,9 @@ _FOUND = "word string, n_near long, nearest struct<minus_n: long, word: string>"
 def near_words(vocabulary: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
     """The words that have near words: ``word``, their number ``n_near``, and the top ``near_word`` with its ``near_n``.
 
-    ``vocabulary`` has distinct non-null values of ``word``, each with its count ``n``. The top near word has the largest
-    count, and of those the smallest code points. Pairs never leave the task that finds them, and no result depends on
-    ``tile_words``.
+    ``vocabulary`` has distinct non-null values of ``word``, each with its count ``n``. The top near word has the
+    largest count, and of those the smallest code points. Pairs never leave the task that finds them, and no result
+    depends on ``tile_words``.
     """
     if tile_words < 1:
         raise ValueError("A tile needs at least one word")
@@ -84,8 +84,8 @@ def _tiles(members: DataFrame, capacity: str) -> DataFrame:
     Nearly every block is one tile against itself. One that overflows although its words differ in a single place, as
     they can in a large alphabet, is dealt into shares, and each pair of shares is a tile.
     """
-    n_shares = f"ceil(size / {capacity})"
-    shares = members.selectExpr("*", f"pmod(hash(word), {n_shares}) own", f"explode(sequence(0L, {n_shares} - 1)) other")
+    shares = members.withColumn("n_shares", F.expr(f"ceil(size / {capacity})"))
+    shares = shares.selectExpr("*", "pmod(hash(word), n_shares) AS own", "explode(sequence(0L, n_shares - 1)) AS other")
     places = shares.selectExpr("*", "explode(array_distinct(array(array(own, other), array(other, own)))) AS tile")
     tiles = places.groupBy(*_BLOCK, "tile").agg(
         F.expr("collect_list(if(own = tile[0], word, NULL)) AS left"),

@@ -41,7 +41,7 @@ def encoders(files) -> list:
 
 def overlaps(a_offsets: list[int], b_offsets: list[int]) -> list[tuple[int, int]]:
     """The pairs of tokens that have some byte in common."""
-    owners = ([n for n, (start, end) in enumerate(pairwise(at)) for _ in range(start, end)] for at in (a_offsets, b_offsets))
+    owners = ([n for n, span in enumerate(pairwise(at)) for _ in range(*span)] for at in (a_offsets, b_offsets))
     return sorted(set(zip(*owners, strict=True)))
 
 

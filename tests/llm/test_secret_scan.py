@@ -57,6 +57,7 @@ HARMLESS = [
     "The key: nobody knows. It's the secret: they don't.",
     'part = "Zq7!made~up#9"\npart = load()\npwd = part',
 ]
+HOSTILE = ["a=", '\\"', "'", "(", "<a ", "{", "${", "x = x + x\n", '"a" ', "://a:", " ", "K", "token"]
 
 
 def literals(text: str) -> list[tuple[str, str]]:
@@ -132,7 +133,7 @@ def test_propagation_equals_running_the_program():
         assert [(one.name, one.value.length, one.value.n_spaces, one.value.alphabet) for one in found] == expected
 
 
-@pytest.mark.parametrize("piece", ["a=", '\\"', "'", "(", "<a ", "{", "${", "x = x + x\n", '"a" ', "://a:", " ", "K", "token"])
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_texts_take_linear_time(piece):
     start = time.process_time()
     found = literals(f'x = "{SECRET}"\n' + piece * 30_000 + "\npwd = x")
@@ -141,7 +142,8 @@ def test_hostile_texts_take_linear_time(piece):
 
 def test_base_spans_of_random_texts_equal_trying_every_place(spark, tmp_path):
     draw = random.Random(2)
-    pieces = [*" \"':=é🧬\n", "token", "TOKEN", "toKen", "ſecret", "api_key", "ApiKey", "abc", "AKIA", "MADEUP00", "0f" * 6]
+    pieces = [*" \"':=é🧬\n", "token", "TOKEN", "toKen", "ſecret", "api_key", "ApiKey"]
+    pieces += ["abc", "AKIA", "MADEUP00", "0f" * 6]
     rows = [*enumerate(ODD_TEXTS), *((n, "".join(draw.choices(pieces, k=60))) for n in range(100, 700))]
     rows.append((99, "secret: token : abcdefgh"))
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
