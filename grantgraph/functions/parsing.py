@@ -11,6 +11,9 @@ from grantgraph.schemas import DATE, FLAG, INT, LONG, TEXT
 # The ways in which export files write a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NULL", "None")
 
+INTEGER_PATTERN = r"\A-?[0-9]+(\.0+)?\z"
+ISO_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 
 def null_if_missing(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
     """Null where the whole text is one of the missing-value ``markers``."""
@@ -20,12 +23,12 @@ def null_if_missing(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Colu
 def parse_integer(text: Column, kind: DataType = LONG) -> Column:
     """ASCII digits with an optional minus and an optional all-zero fraction, as in ``12.0``."""
     digits = F.substring_index(text, ".", 1)
-    return F.when(text.rlike(r"\A-?[0-9]+(\.0+)?\z"), digits.try_cast(kind))
+    return F.when(text.rlike(INTEGER_PATTERN), digits.try_cast(kind))
 
 
 def parse_iso_date(text: Column) -> Column:
     """A real calendar day written YYYY-MM-DD."""
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast(DATE))
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast(DATE))
 
 
 def parse_date(text: Column) -> Column:
@@ -55,6 +58,14 @@ def investigator_ids(pi_ids: Column | str) -> Column:
     return F.array_distinct(ids.cast(ArrayType(LONG)))
 
 
+def investigator_names(pi_names: Column | str) -> Column:
+    """The names in a list such as ``DOE, JO (contact); ROE, AL``, first name first. Other pieces are ignored."""
+    pieces = F.split(F.replace(pi_names, F.lit("(contact)"), F.lit("")), ";")
+    sides = F.transform(pieces, lambda piece: F.transform(F.split(piece, ","), lambda side: F.trim(side)))
+    whole = F.filter(sides, lambda name: (F.size(name) == 2) & ~F.array_contains(name, ""))
+    return F.transform(whole, lambda name: F.concat_ws(" ", name[1], name[0]))
+
+
 def utc_date(moment: Column | str) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast(INT))

@@ -1,15 +1,24 @@
 """Saved responses of the search service."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantgraph.functions.json import json_document, json_elements, json_fields, json_value
-from grantgraph.schemas import PROJECT_RESULT, PUBLICATION_RESULT
+from grantgraph.functions.variants import is_sealed, opened, sealed_variant, typed
+from grantgraph.operators.lineage import store, store_measured
+from grantgraph.operators.skew import spread
+from grantgraph.schemas import PROJECT_RESULT, PUBLICATION_RESULT, record
 
 PROJECT_ENDPOINT = "projects/search"
 PUBLICATION_ENDPOINT = "publications/search"
 RESULT_SCHEMAS = {PROJECT_ENDPOINT: PROJECT_RESULT, PUBLICATION_ENDPOINT: PUBLICATION_RESULT}
+RESULT_ORIGIN = ("call_id", "called_at", "endpoint", "position")
+
+_CALL = RESULT_ORIGIN[:-1]
+_GOOD_BODY = "if(http_status < 400, body, NULL)"
 
 
 def read_response_folder(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
@@ -24,30 +33,63 @@ def read_response_folder(spark: SparkSession, folder: str, endpoint: str) -> Dat
     )
 
 
-def answered_calls(calls: DataFrame) -> DataFrame:
-    """The calls that are no longer waiting. A good one has ``results``; any other has a ``failure``."""
-    parsed = calls.where("http_status IS NOT NULL").withColumn("document", json_document("body"))
-    results = F.when(F.expr("http_status < 400"), json_elements(json_fields(F.col("document"), ["results"])["results"]))
-    failure = """CASE WHEN http_status >= 400 THEN 'http_error'
-                      WHEN document IS NULL THEN 'incomplete_json'
-                      WHEN results IS NULL THEN 'no_results' END AS failure"""
-    return parsed.withColumn("results", results).selectExpr(*calls.columns, "results", failure)
+@dataclass(frozen=True)
+class Responses:
+    """The ``results`` of good calls, each with its ``position`` from 0, and the ``failed`` calls with a ``reason``."""
 
+    results: DataFrame
+    failed: DataFrame
 
-def failed_calls(answered: DataFrame) -> DataFrame:
-    """The answered calls that gave no results, with their ``reason``."""
-    return answered.where("failure IS NOT NULL").drop("results").withColumnRenamed("failure", "reason")
+    def of_endpoint(self, endpoint: str) -> DataFrame:
+        """The results of one endpoint, with its own fields."""
+        return self.results.where(F.col("endpoint") == endpoint).select(*RESULT_ORIGIN, *RESULT_SCHEMAS[endpoint].names)
 
 
-def result_rows(answered: DataFrame, schema: StructType) -> DataFrame:
-    """One row per result of a good call, with its zero-based ``position`` and the fields of ``schema``."""
-    call = ("call_id", "called_at", "endpoint")
-    elements = answered.select(*call, F.posexplode_outer("results").alias("position", "result"))
-    texts = elements.where("position IS NOT NULL").withColumn("result", json_fields(F.col("result"), schema.names))
-    fields = [json_value(F.col(f"result.{field.name}"), field.dataType).alias(field.name) for field in schema]
-    return texts.select(*call, "position", *fields)
+def read_responses(calls: DataFrame) -> Responses:
+    """Parse every answered call once, and store its results with the fields of all endpoints.
+
+    A field that is absent, null or unreadable as its type is null, and of a repeated key the last counts.
+    """
+    schema = record(**{field.name: field.dataType for fields in RESULT_SCHEMAS.values() for field in fields})
+    whole_call = f"if(failure IS NULL, NULL, struct({', '.join(calls.columns)}, failure AS reason)) AS failed"
+    rows, measured = store_measured(
+        answered_calls(spread(calls, "call_id"))
+        .selectExpr(*_CALL, "results", "marked_results", whole_call)
+        .selectExpr(*_CALL, "marked_results", "failed", "posexplode_outer(results) AS (position, result)")
+        .withColumn("result", F.expr(opened("result", schema)))
+        .selectExpr("* EXCEPT (result)", *(f"{typed(f'result.{f.name}', f.dataType)} AS {f.name}" for f in schema)),
+        n_refused="count(marked_results)",
+    )
+    results = rows.where("position IS NOT NULL").select(*RESULT_ORIGIN, *schema.names)
+    if measured["n_refused"]:
+        results = results.union(store(_marked_result_rows(rows, schema)))
+    return Responses(results, rows.where("failed IS NOT NULL").select("failed.*"))
 
 
-def endpoint_results(answered: DataFrame, endpoint: str) -> DataFrame:
-    """The ``result_rows`` of one endpoint, with all of its fields."""
-    return result_rows(answered.where(F.col("endpoint") == endpoint), RESULT_SCHEMAS[endpoint])
+def answered_calls(calls: DataFrame) -> DataFrame:
+    """The calls that are no longer waiting. A good one has ``n_results``; any other has a ``failure``.
+
+    The ``results`` are VARIANT values. A body that the VARIANT parser refuses is read again by ``functions.json``, and
+    if it is good after all, it has ``marked_results`` instead.
+    """
+    parsed = calls.where("http_status IS NOT NULL").withColumn("sealed", F.expr(sealed_variant(_GOOD_BODY)))
+    parsed = parsed.withColumn("is_parsed", F.expr(is_sealed("sealed"))).withColumns(
+        {
+            "results": F.expr("if(is_parsed, try_variant_get(sealed, '$[0].results', 'array<variant>'), NULL)"),
+            "document": json_document(F.expr(f"if(is_parsed, NULL, {_GOOD_BODY})")),
+        }
+    )
+    marked_results = json_elements(json_fields(F.col("document"), ["results"])["results"])
+    failure = """CASE WHEN http_status >= 400 THEN 'http_error'
+                      WHEN NOT is_parsed AND document IS NULL THEN 'incomplete_json'
+                      WHEN results IS NULL AND marked_results IS NULL THEN 'no_results' END AS failure"""
+    n_results = "coalesce(array_size(results), array_size(marked_results)) AS n_results"
+    answered = parsed.withColumn("marked_results", marked_results)
+    return answered.selectExpr(*calls.columns, "results", "marked_results", n_results, failure)
+
+
+def _marked_result_rows(answered: DataFrame, schema: StructType) -> DataFrame:
+    elements = answered.select(*_CALL, F.posexplode("marked_results").alias("position", "result"))
+    texts = elements.withColumn("result", json_fields(F.col("result"), schema.names))
+    fields = [json_value(F.col(f"result.{field.name}"), field.dataType).alias(field.name) for field in schema]
+    return texts.select(*RESULT_ORIGIN, *fields)

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from grantgraph.functions.parsing import utc_date
 from grantgraph.ingest.current import conform
-from grantgraph.operators.lineage import cached
-from grantgraph.operators.skew import spread
 from grantgraph.schemas import INT, LONG, PROJECT_RESULT, PROJECT_SEARCH_ONLY, TABLES, TEXT, TIMESTAMP, record
 from grantgraph.session import run_together
 from grantgraph.sources.batch_tables import BatchTable, MergedTable
-from grantgraph.sources.responses import PROJECT_ENDPOINT, answered_calls, endpoint_results, failed_calls
+from grantgraph.sources.responses import PROJECT_ENDPOINT, answered_calls, read_responses
 from grantgraph.streaming.jobs import StreamJob
 
 _HEALTH_COUNTS = ("n_calls", "n_failed", "n_empty", "n_records")
@@ -29,7 +27,7 @@ class ExtractionHealth(StreamJob):
         self.days = MergedTable(spark, f"{root}/days", _HEALTH, _daily_totals)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        calls = answered_calls(batch).withColumns({"call_day": utc_date("called_at"), "n": F.array_size("results")})
+        calls = answered_calls(batch).withColumns({"call_day": utc_date("called_at"), "n": F.col("n_results")})
         counts = ("1 AS n_calls", "int(n IS NULL) n_failed", "int(n <=> 0) n_empty", "coalesce(n, 0) n_records")
         self.days.add(calls.selectExpr("call_day", "endpoint", *counts), batch_no)
 
@@ -51,11 +49,10 @@ class SearchRecordUpserts(StreamJob):
         self.records.add_merged(initial, -1)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        calls = batch.where(F.col("endpoint") == PROJECT_ENDPOINT)
-        with cached(answered_calls(spread(calls, "call_id"))) as answered:
-            results = endpoint_results(answered, PROJECT_ENDPOINT).where("appl_id IS NOT NULL")
-            additions = [(self.records, conform(results, self.records.schema)), (self.failed, failed_calls(answered))]
-            run_together(self.spark, (partial(table.add, rows, batch_no) for table, rows in additions))
+        read = read_responses(batch.where(F.col("endpoint") == PROJECT_ENDPOINT))
+        results = read.of_endpoint(PROJECT_ENDPOINT).where("appl_id IS NOT NULL")
+        additions = [(self.records, conform(results, self.records.schema)), (self.failed, read.failed)]
+        run_together(self.spark, (partial(table.add, rows, batch_no) for table, rows in additions))
 
     def result(self) -> DataFrame:
         """All records, each with the ``last_call_id`` that changed it."""
