@@ -1,15 +1,17 @@
 """The seven files of the raw graph, in the layout that graph databases import in bulk."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantgraph.functions.parsing import parse_as
-from grantgraph.schemas import INT, LONG, TEXT, record, texts
+from grantgraph.schemas import INT, LONG, SOURCE_COLUMNS, TEXT, record, texts
 from grantgraph.session import run_together
-from grantgraph.sources.folders import Versions, input_files
+from grantgraph.sources.folders import Versions, create_marker, exists, input_files
+from grantgraph.sources.text_blocks import read_split_tsv
 from grantgraph.sources.text_files import read_tsv, with_line_order, write_tsv
 
 # Tables by file name. Ids may repeat or be null, and edges may be parallel or dangle.
@@ -44,6 +46,9 @@ EDGE_FILES = {
     "patent_trial_publink_project_edges": texts("src", "dst", "type"),
 }
 GRAPH_FILES = NODE_FILES | EDGE_FILES
+# The nodes that come from one export record, and the file that marks a folder in which they keep its columns.
+SOURCED_FILES = ("research_project_nodes", "patent_nodes", "clinical_trial_nodes")
+SOURCES_MARKER = "_WITH_SOURCE_COLUMNS"
 
 # The headers that tell an importer the role of a column.
 IMPORT_HEADERS = {"id": "id:ID", "label": ":LABEL", "src": ":START_ID", "dst": ":END_ID", "type": ":TYPE"}
@@ -56,35 +61,42 @@ IMPORT_OPTIONS = (
 )
 
 
+def carried_sources(table: DataFrame) -> list[str]:
+    """The name of the table's ``source_columns`` as a list, which is empty if it has none."""
+    return [name for name in table.columns if name == "source_columns"]
+
+
 def write_graph(spark: SparkSession, graph: RawGraph, output_dir: str) -> None:
-    """Publish the tables of a raw graph as gzip TSV, each a folder of part files with headers."""
+    """Publish the tables of a raw graph as gzip TSV, each a folder of part files with headers.
+
+    Nodes with a ``load_order`` are written in that order. Their ``source_columns``, if they have any, become one more
+    property that holds a JSON object, so that no source header can be taken for one of the importer's.
+    """
+    has_sources = any(carried_sources(graph[name]) for name in SOURCED_FILES if name in graph)
 
     def write(name: str, folder: str) -> None:
-        columns = [column for column in (*GRAPH_FILES[name].names, "load_order") if column in graph[name].columns]
-        write_tsv(graph[name].select(*columns).withColumnsRenamed(IMPORT_HEADERS), f"{folder}/{name}")
+        order = [column for column in graph[name].columns if column == "load_order"]
+        sources = ["to_json(map_from_entries(source_columns)) source_columns"] * (has_sources and name in SOURCED_FILES)
+        table = graph[name].selectExpr(*GRAPH_FILES[name].names, *sources, *order)
+        write_tsv(table.withColumnsRenamed(IMPORT_HEADERS), f"{folder}/{name}", order)
 
     with Versions(spark, output_dir).publish() as folder:
         run_together(spark, (partial(write, name, folder) for name in graph))
+        if has_sources:
+            create_marker(spark, f"{folder}/{SOURCES_MARKER}")
 
 
-def read_graph(spark: SparkSession, input_dir: str, names: Iterable[str] = tuple(GRAPH_FILES)) -> RawGraph:
-    """Read published graph files, or a plain folder with a file ``<name>.tsv.gz`` for each table.
+def read_graph(spark: SparkSession, input_dir: str, names: Sequence[str] = tuple(GRAPH_FILES)) -> RawGraph:
+    """Read published graph files, or a plain folder with a file ``<name>.tsv.gz`` of any size for each table.
 
     An empty property is null, and nodes with properties get a ``load_order``.
     """
-    folder = Versions(spark, input_dir).latest()
-    plain_names = {header: name for name, header in IMPORT_HEADERS.items()}
-    graph = {}
-    for name in names:
-        path, columns = f"{folder}/{name}" if folder else f"{input_dir}/{name}.tsv.gz", GRAPH_FILES[name]
-        headers = texts(*(IMPORT_HEADERS.get(column, column) for column in columns.names))
-        table = read_tsv(spark, path, headers, keep_empty_text=False)
-        if name in NODE_FILES and len(columns) > 2:
-            table = with_line_order(table)
-        # Other tools write whole numbers as 2020.0, which Spark's reader refuses.
-        numbers = {f.name: parse_as(table[f.name], f.dataType) for f in columns if f.dataType != TEXT}
-        graph[name] = table.withColumns(numbers).withColumnsRenamed(plain_names)
-    return graph
+    if folder := Versions(spark, input_dir).latest():
+        has_sources = exists(spark, f"{folder}/{SOURCES_MARKER}")
+        tables = [_read_published(spark, f"{folder}/{name}", name, has_sources) for name in names]
+    else:
+        tables = run_together(spark, (partial(_read_plain, spark, f"{input_dir}/{n}.tsv.gz", n) for n in names))
+    return {name: _typed(table, name) for name, table in zip(names, tables, strict=True)}
 
 
 def import_arguments(spark: SparkSession, input_dir: str) -> list[str]:
@@ -98,3 +110,33 @@ def import_arguments(spark: SparkSession, input_dir: str) -> list[str]:
         role = "nodes" if name in NODE_FILES else "relationships"
         arguments += [f"--{role}={unquote(uri.removeprefix('file://'))}" for uri in parts]
     return arguments
+
+
+def _headers(name: str, has_sources: bool) -> dict[str, str]:
+    """The header of each column of a file."""
+    columns = GRAPH_FILES[name].names + ["source_columns"] * (has_sources and name in SOURCED_FILES)
+    return {column: IMPORT_HEADERS.get(column, column) for column in columns}
+
+
+def _read_published(spark: SparkSession, path: str, name: str, has_sources: bool) -> DataFrame:
+    headers = _headers(name, has_sources)
+    table = read_tsv(spark, path, texts(*headers.values()), keep_empty_text=False)
+    return with_line_order(table).toDF(*headers, "load_order")
+
+
+def _read_plain(spark: SparkSession, path: str, name: str) -> DataFrame:
+    found, table = read_split_tsv(spark, path)
+    headers = _headers(name, "source_columns" in found)
+    if found != list(headers.values()):
+        raise ValueError(f"{path} must have the header {', '.join(headers.values())}")
+    return table.selectExpr(*(f"nullif(c{n}, '') AS {column}" for n, column in enumerate(headers)), "load_order")
+
+
+def _typed(table: DataFrame, name: str) -> DataFrame:
+    # Other tools write whole numbers as 2020.0, which Spark's reader refuses.
+    values = {f.name: parse_as(table[f.name], f.dataType) for f in GRAPH_FILES[name] if f.dataType != TEXT}
+    if "source_columns" in table.columns:
+        by_name = F.from_json("source_columns", "map<string, string>")
+        values["source_columns"] = F.map_entries(by_name).cast(SOURCE_COLUMNS)
+    has_properties = name in NODE_FILES and len(NODE_FILES[name]) > 2
+    return table.withColumns(values) if has_properties else table.drop("load_order")

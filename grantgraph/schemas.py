@@ -69,6 +69,8 @@ ABSTRACT_COLUMNS = record(application_id=LONG, abstract_text=TEXT)
 PUBLINK_COLUMNS = record(pmid=LONG, project_number=TEXT)
 PATENT_COLUMNS = texts("patent_id", "patent_title", "project_id", "patent_org_name")
 TRIAL_COLUMNS = texts("nct_id", "study", "core_project_number", "study_status")
+# All values of an export record, whatever its file calls them.
+SOURCE_COLUMNS = ArrayType(texts("column_name", "value"))
 
 # The records of the search service.
 _INSTITUTE = texts("code", "name")

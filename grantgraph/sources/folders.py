@@ -70,6 +70,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and its whole path."""
+    path, file_system = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Make a new, empty file."""
+    path, file_system = _locate(spark, location)
+    file_system.create(path, False).close()
+
+
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a folder that a job has just written its final name, which must be free."""
     path, file_system = _locate(spark, location)
@@ -109,8 +121,7 @@ class Versions:
             number = max(self.finished(), default=0) + 1
         folder = f"{self.root}/v{number:06d}_{uuid.uuid4().hex[:8]}"
         yield folder
-        marker, file_system = _locate(self.spark, f"{folder}/{_MARKER}")
-        file_system.create(marker, False).close()
+        create_marker(self.spark, f"{folder}/{_MARKER}")
 
     def mark(self, number: int | None = None) -> str:
         """Publish an empty version, and return its folder."""

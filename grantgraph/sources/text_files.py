@@ -1,12 +1,13 @@
 """Tables as text: gzip TSV, CSV and JSON lines. Each is a new folder of part files."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from grantgraph.schemas import ANNOTATION, TEXT, record, texts
+from grantgraph.schemas import ANNOTATION, TEXT, record
 
 # Quoting as in RFC 4180. By default Spark escapes with a backslash, trims what it writes, and guesses
 # the line ending, which rewrites CRLF inside fields.
@@ -23,31 +24,22 @@ _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecords
 _NO_VALUE = uuid.uuid4().hex
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
+def write_tsv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Write gzip TSV with headers. Null is an empty field, and empty text is a pair of quotes.
 
-    A ``load_order`` column is not written, but decides the order of the lines.
+    The columns of ``order_by`` decide the order of the lines, and are not written.
     """
-    if "load_order" in df.columns:
-        df = df.orderBy("load_order").drop("load_order")
+    if order_by:
+        df = df.orderBy(*order_by).drop(*order_by)
     df.write.options(**_DIALECT, **_GZIP, sep="\t", extension="tsv").csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = True) -> DataFrame:
-    """Read what ``write_tsv`` wrote. A wrong header or a malformed line fails the job."""
-    return _read(spark, path, schema, sep="\t", nullValue=_NO_VALUE if keep_empty_text else "")
-
-
-def read_any_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read TSV from any tool, with every column of its header as text. Lines may end in LF or CRLF."""
+    """Read the short parts that ``write_tsv`` wrote, a task each. A wrong header or a malformed line fails the job.
 
-    def header(line_end: str) -> list[str]:
-        options = {**_DIALECT, "header": False, "lineSep": line_end, "sep": "\t", "multiLine": True}
-        return [name or "" for name in spark.read.options(**options).csv(path).first() or ()]
-
-    line_end = "\r\n" if "".join(names := header("\n")).endswith("\r") else "\n"
-    columns = texts(*(names if line_end == "\n" else header(line_end)))
-    return _read(spark, path, columns, sep="\t", nullValue=_NO_VALUE, lineSep=line_end)
+    Files from other tools, which may be of any size, are read by ``text_blocks.read_split_tsv``.
+    """
+    return _read(spark, path, schema, sep="\t", nullValue=_NO_VALUE if keep_empty_text else "")
 
 
 def with_line_order(text_table: DataFrame) -> DataFrame:
@@ -83,7 +75,7 @@ def read_annotations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    reader = spark.read.options(**_DIALECT | options, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, **options, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema)
 
 

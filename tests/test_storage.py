@@ -34,7 +34,7 @@ def test_tsv_keeps_every_text_and_the_order_of_lines(spark, tmp_path, configure)
     shuffled = spark.createDataFrame(
         [(*row, place) for place, row in enumerate(rows)][::-1], record(NOTES, load_order=INT)
     )
-    text_files.write_tsv(shuffled, str(tmp_path / "notes"))
+    text_files.write_tsv(shuffled, str(tmp_path / "notes"), order_by=["load_order"])
     read = text_files.with_line_order(text_files.read_tsv(spark, str(tmp_path / "notes"), NOTES))
     assert [tuple(row) for row in read.orderBy("load_order").drop("load_order").collect()] == rows
 
