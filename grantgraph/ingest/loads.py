@@ -1,20 +1,21 @@
 """Batch loads. Each publishes its tables, with what it set aside, as one new version below a folder."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.ingest.current import conform, current_projects, in_file_order
-from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import with_preceding_total
-from grantgraph.operators.skew import skew_join, spread
+from grantgraph.operators.skew import skew_join
 from grantgraph.schemas import INT, PROJECT_COLUMNS, RESULT_OVERVIEW, TABLES, record
 from grantgraph.sources import responses
-from grantgraph.sources.downloads import classify_files, current_files
-from grantgraph.sources.exports import kept_records, rejected_lines, stored_lines
+from grantgraph.sources.downloads import KINDS, classify_files, current_files
+from grantgraph.sources.exports import DECLARED, kept_records, rejected_lines, settled_lines, stored_lines
 from grantgraph.sources.folders import Versions
 from grantgraph.sources.tables import DataFolder, publish_tables, read_published, write_tables
+from grantgraph.sources.zipped_csv import read_zipped_csv
 
 # The table of a data folder that each kind of export file fills.
 EXPORT_TABLES = {
@@ -29,9 +30,18 @@ STORED_PROJECTS = record(PROJECT_COLUMNS, file_year=INT)
 
 def load_exports(files: DataFrame, kinds: Sequence[str], output_dir: str) -> dict[str, DataFrame]:
     """Replace the tables of ``kinds`` with the current files, and list what was dropped in ``rejected``."""
-    lines = stored_lines(current_files(files, *kinds))
-    tables = {kind: kept_records(lines, kind) for kind in kinds}
-    return publish_tables(files.sparkSession, output_dir, {**tables, "rejected": rejected_lines(lines)})
+    return _publish_records(stored_lines(current_files(files, *kinds)), kinds, output_dir)
+
+
+def load_archive_folder(
+    spark: SparkSession, folder: str, kinds: Sequence[str], output_dir: str
+) -> dict[str, DataFrame]:
+    """Like ``load_exports`` for the yearly ``kinds`` of a folder, but every archive is streamed and none held whole."""
+    by_kind = (
+        classify_files(read_zipped_csv(spark, folder, DECLARED[kind], f"{KINDS[kind].file_prefix}*.zip"), kind)
+        for kind in kinds
+    )
+    return _publish_records(settled_lines(reduce(DataFrame.union, by_kind)), kinds, output_dir)
 
 
 def load_data_folder(files: DataFrame, output_dir: str, **other_tables: DataFrame) -> DataFolder:
@@ -59,12 +69,13 @@ def load_responses(calls: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
     ``overview`` lists the main fields of every result, whatever endpoint it came from.
     """
-    answered = store(responses.answered_calls(spread(calls, "call_id")))
+    read = responses.read_responses(calls)
+    named = read.results.withColumn("organization", F.expr("if(organization IS NULL, NULL, struct(organization.name))"))
     tables = {
-        "project_results": responses.endpoint_results(answered, responses.PROJECT_ENDPOINT),
-        "publication_results": responses.endpoint_results(answered, responses.PUBLICATION_ENDPOINT),
-        "overview": responses.result_rows(answered, RESULT_OVERVIEW),
-        "failed_calls": responses.failed_calls(answered),
+        "project_results": read.of_endpoint(responses.PROJECT_ENDPOINT),
+        "publication_results": read.of_endpoint(responses.PUBLICATION_ENDPOINT),
+        "overview": named.select(*responses.RESULT_ORIGIN, *RESULT_OVERVIEW.names),
+        "failed_calls": read.failed,
     }
     return publish_tables(calls.sparkSession, output_dir, tables)
 
@@ -105,3 +116,8 @@ def merge_projects(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .selectExpr("application_id", "action", "if(action IN ('inserted', 'updated'), new, old) AS winner")
         .select("application_id", "action", "winner.*")
     )
+
+
+def _publish_records(lines: DataFrame, kinds: Sequence[str], output_dir: str) -> dict[str, DataFrame]:
+    tables = {kind: kept_records(lines, kind) for kind in kinds}
+    return publish_tables(lines.sparkSession, output_dir, {**tables, "rejected": rejected_lines(lines)})

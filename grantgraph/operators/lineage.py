@@ -22,11 +22,11 @@ def store(df: DataFrame, *partition_by: str) -> DataFrame:
     return write_table(df, scratch_folder(df.sparkSession, "step"), *partition_by)
 
 
-def store_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def store_measured(df: DataFrame, *partition_by: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``store``, and evaluate SQL ``aggregates`` over all rows in the same pass."""
     observation = Observation()
-    stored = store(df.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())))
-    return stored, observation.get
+    observed = df.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    return store(observed, *partition_by), observation.get
 
 
 def store_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -4,7 +4,7 @@ Files are rows of ``file_path, modified_at, content``, whether they come from a
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from grantgraph import schemas
 from grantgraph.sources.folders import input_file_table
-from grantgraph.sources.tables import FOREVER
 
 FIRST_EXPORT_YEAR = 1985
 
@@ -69,7 +68,6 @@ KINDS = {
 YEARLY_KINDS = tuple(name for name, kind in KINDS.items() if kind.yearly)
 SNAPSHOT_KINDS = tuple(name for name, kind in KINDS.items() if not kind.yearly)
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _DECODED = "url_decode(replace({}, '+', '%2B')) AS file_path"
 
 
@@ -77,8 +75,8 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files below a folder, with their ``length`` in bytes.
 
     Content is read only by plans that use it. Paths come from the scan's metadata, where a filter on them
-    prunes files before they are opened. A CSV file that is too long for one value has null content, and is read
-    by ``long_file_lines``.
+    prunes files before they are opened. A file that is too long for one value has null content, and is streamed
+    when it is decoded. ``spark.sql.sources.binaryFile.maxLength`` says how long that is.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     path = _DECODED.format("_metadata.file_path")
@@ -87,24 +85,26 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     listed_path = _DECODED.format("regexp_replace(uri, '^([^:/]+):///', '$1:/')")
     listed = input_file_table(scan).selectExpr(listed_path, "0L AS length", "X'' AS content")
     is_long = F.col("length") > _longest_value(spark)
-    whole = files.where(~is_long).union(files.where(is_long).where("file_path NOT LIKE '%.csv'"))
-    long = files.drop("content").where(is_long).where("file_path LIKE '%.csv'")
-    parts = (whole, long, listed.join(files, "file_path", "left_anti"))
+    parts = (files.where(~is_long), files.drop("content").where(is_long), listed.join(files, "file_path", "left_anti"))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def long_file_lines(files: DataFrame) -> DataFrame | None:
-    """The classified files without content, if there are any, as a row of ``text`` per line feed.
+def long_files(files: DataFrame) -> dict[str, list[str]]:
+    """By kind, the paths of the classified files that are too long to have their content in the table."""
+    if "length" not in files.columns:
+        return {}
+    # Spark holds the whole listing already, and these are the few largest files of it.
+    long = files.where(F.col("length") > _longest_value(files.sparkSession))
+    return dict(long.groupBy("kind").agg(F.collect_list("file_path")).collect())
+
+
+def text_file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Classified text files as a row of ``text`` per line feed.
 
     A file's rows are ordered by ``block``, the offset of their split, and then ``place``. Text that is not UTF-8
     is null.
     """
-    spark = files.sparkSession
-    long = files.where(F.col("length") > _longest_value(spark)).where("file_path LIKE '%.csv'")
-    # Each of these paths stands for gigabytes, so they are few.
-    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in long.select("file_path").collect()]
-    if not patterns:
-        return None
+    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
     lines = spark.read.text(patterns, lineSep="\n").selectExpr(
         _DECODED.format("_metadata.file_path"),
         "try_validate_utf8(value) AS text",
@@ -114,18 +114,6 @@ def long_file_lines(files: DataFrame) -> DataFrame | None:
     return classify_files(lines)
 
 
-def watch_download_folder(spark: SparkSession, folder: str, kind: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of one kind below a folder, as a stream that takes each path once, and passes over empty files."""
-    options = {
-        "recursiveFileLookup": True,
-        "pathGlobFilter": f"{KINDS[kind].file_prefix}*.{KINDS[kind].extension}",
-        "maxFilesPerTrigger": files_per_batch,
-        "maxFileAge": FOREVER,
-    }
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
-    return files.selectExpr("path AS file_path", "modificationTime AS modified_at", "content")
-
-
 def classify_files(files: DataFrame, *kinds: str) -> DataFrame:
     """The files whose whole name is that of one of ``kinds`` (default: any), with their ``kind`` and ``version``."""
     cases = " ".join(f"WHEN file_path RLIKE r'{KINDS[name].pattern}' THEN '{name}'" for name in kinds or KINDS)

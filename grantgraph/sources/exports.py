@@ -2,118 +2,129 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import groupby
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from grantgraph.functions.parsing import null_if_missing, parse_as
-from grantgraph.operators.lineage import store
-from grantgraph.operators.skew import spread
-from grantgraph.session import ship_with_tasks
+from grantgraph.operators.lineage import store, store_measured
+from grantgraph.operators.skew import SizedTable, lookup_join, spread
 from grantgraph.sources import decoding
-from grantgraph.sources.decoding import BROKEN_TEXT, COMPLETE, HEADER, PADDED, SKIPPED
-from grantgraph.sources.downloads import KINDS, classify_files, long_file_lines
-
-ship_with_tasks(decoding.__name__)
+from grantgraph.sources.decoding import BROKEN_TEXT, COMPLETE, HEADER, PADDED, SKIPPED, WITHDRAWN
+from grantgraph.sources.downloads import KINDS, classify_files, long_files, text_file_lines
+from grantgraph.sources.text_blocks import with_running_quoting
+from grantgraph.sources.zipped_csv import read_zipped_csv
 
 REJECTED_LINES = "file_path STRING, kind STRING, line_no BIGINT, reason STRING, fields ARRAY<STRING>"
 _LINES = "file_path STRING, kind STRING, version BIGINT, line_no BIGINT, status STRING, fields ARRAY<STRING>"
 IS_KEPT = f"status IN ('{COMPLETE}', '{PADDED}')"
 
-_DECLARED = {name: [kind.header(column) for column in kind.columns.names] for name, kind in KINDS.items()}
+DECLARED = {name: [kind.header(column) for column in kind.columns.names] for name, kind in KINDS.items()}
 
 
-def decode_files(files: DataFrame, headers: Mapping[str, Sequence[str]] = _DECLARED) -> DataFrame:
+def decode_files(files: DataFrame, headers: Mapping[str, Sequence[str]] = DECLARED) -> DataFrame:
     """The lines of classified files: one per record, and a line 0 per file. See ``sources.decoding``.
 
     The ``fields`` of a kept record are those of its kind's ``headers``, matched to the file's by name. For a kind
-    that is not listed, they are the file's own.
+    that is not listed, they are the file's own. Files of a folder may be of any size.
     """
     contents = spread(files.select("file_path", "kind", "version", "content"), "file_path")
     lines = contents.where("content IS NOT NULL").mapInArrow(partial(decoding.decode_batches, headers=headers), _LINES)
-    streamed = long_file_lines(files) if "length" in files.columns else None
-    if streamed is None:
-        return lines
-    return lines.union(_decode_long_files(streamed, headers))
+    for kind, paths in long_files(files).items():
+        if KINDS[kind].yearly:
+            streamed = classify_files(read_zipped_csv(files.sparkSession, paths, headers.get(kind)), kind)
+        else:
+            streamed = _decode_long_texts(text_file_lines(files.sparkSession, paths), headers)
+        lines = lines.unionByName(streamed)
+    return lines
+
 
+def stored_lines(files: DataFrame, headers: Mapping[str, Sequence[str]] = DECLARED) -> DataFrame:
+    """The ``settled_lines`` of classified files."""
+    return settled_lines(decode_files(files, headers))
 
-def stored_lines(files: DataFrame, headers: Mapping[str, Sequence[str]] = _DECLARED) -> DataFrame:
-    """Decode files once into the shared folder, where each reader opens only the kind and status that it needs."""
-    return store(decode_files(files, headers), "kind", "status")
 
+def settled_lines(lines: DataFrame) -> DataFrame:
+    """Store decoded lines, so that each reader opens only the kind and status that it needs.
+
+    A long file may prove damaged after some of its records were stored. Only its reason is then left.
+    """
+    lines, measured = store_measured(lines, "kind", "status", n_withdrawn=f"count_if(status = '{WITHDRAWN}')")
+    if not measured["n_withdrawn"]:
+        return lines
+    damaged = lines.where(f"status = '{WITHDRAWN}'").selectExpr("file_path", "true AS is_damaged")
+    marked = lookup_join(lines.where(f"status != '{WITHDRAWN}'"), damaged, "file_path", "left")
+    return marked.where("line_no = 0 OR is_damaged IS NULL").drop("is_damaged")
 
-def kept_records(lines: DataFrame, kind: str) -> DataFrame:
+
+def kept_records(lines: DataFrame, kind: str, *carried: str) -> DataFrame:
     """The typed table of one kind: ``file_path``, ``line_no``, ``file_year`` or ``snapshot_epoch``, and its columns."""
-    version = "try_cast(version AS INT) AS file_year" if KINDS[kind].yearly else "version AS snapshot_epoch"
     columns = [_column(kind, place) for place in range(len(KINDS[kind].columns))]
-    return lines.where(f"kind = '{kind}' AND {IS_KEPT}").select("file_path", "line_no", F.expr(version), *columns)
+    kept = lines.where(f"kind = '{kind}' AND {IS_KEPT}")
+    return kept.select("file_path", "line_no", version_column(kind), *columns, *carried)
+
+
+def version_column(kind: str) -> Column:
+    """A file's ``version`` as the ``file_year`` or ``snapshot_epoch`` of its records."""
+    return F.expr("try_cast(version AS INT) AS file_year" if KINDS[kind].yearly else "version AS snapshot_epoch")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Unreadable files (line 0) and records with too many fields, each with its ``reason``."""
     rejected = lines.where(f"NOT {IS_KEPT} AND status != '{HEADER}'")
-    return rejected.selectExpr("file_path", "kind", "line_no", "status AS reason", "fields")
+    return rejected.selectExpr("file_path", "kind", "line_no", "status AS reason", "fields", *carried)
 
 
 def validate_files(files: DataFrame) -> DataFrame:
     """For every recognized file, current or not: can it be read, and how many records would be lost or repaired."""
     lacks_id = F.coalesce(*(F.when(F.expr(f"kind = '{kind}'"), F.isnull(_column(kind, 0))) for kind in KINDS))
-    return (
-        decode_files(classify_files(files), {kind: headers[:1] for kind, headers in _DECLARED.items()})
-        .groupBy("file_path", "kind")
-        .agg(
-            F.expr(f"any(status = '{HEADER}') AS readable"),
-            F.expr("count_if(line_no > 0) AS n_records"),
-            F.expr(f"count_if(status = '{SKIPPED}') AS n_skipped"),
-            F.expr(f"count_if(status = '{PADDED}') AS n_padded"),
-            F.count_if(F.expr(IS_KEPT) & lacks_id).alias("n_without_id"),
-        )
-    )
-
-
-def _decode_long_files(rows: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The lines of ``long_file_lines``, parsed in pieces: the records that begin in one block of the scan."""
+    conditions = {
+        "n_records": F.expr("line_no > 0"),
+        "n_skipped": F.col("status") == SKIPPED,
+        "n_padded": F.col("status") == PADDED,
+        "n_without_id": F.expr(IS_KEPT) & lacks_id,
+    }
+    readable = F.bool_or(F.col("status") == HEADER)
+    counts = (F.when(readable, F.count_if(holds)).otherwise(0).alias(name) for name, holds in conditions.items())
+    lines = decode_files(classify_files(files), {kind: headers[:1] for kind, headers in DECLARED.items()})
+    return lines.groupBy("file_path", "kind").agg(readable.alias("readable"), *counts)
+
+
+def _decode_long_texts(rows: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The lines of ``text_file_lines``, parsed in pieces: the records that begin in one block of the scan."""
     # Stored because every pass must see the same blocks and places.
     rows, file = store(rows), ["file_path", "kind", "version"]
-    broken = store(rows.where("text IS NULL").select(*file).distinct())
-    rows = rows.join(F.broadcast(broken), "file_path", "left_anti")
-    cuts = _record_boundaries(rows)
-    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), ["file_path", "block"])
+    broken = SizedTable.of(rows.where("text IS NULL").select(*file).distinct())
+    rows = broken.join_to(rows, "file_path", "left_anti")
+    cuts = SizedTable.of(_record_boundaries(rows))
+    rows = cuts.join_to(rows, ["file_path", "block"])
     rows = rows.withColumn("first_no", F.expr("if(place >= first_place, own_no, earlier_no)"))
 
     def decoded(pieces: DataFrame, file_headers: Mapping[str, list[str]]) -> DataFrame:
-        pieces = pieces.repartition(max(len(cuts), 1), "file_path", "first_no")
+        pieces = pieces.repartition(max(cuts.n_rows, 1), "file_path", "first_no")
         texts = pieces.sortWithinPartitions("file_path", "first_no", "block", "place").select(*file, "first_no", "text")
         return texts.mapInArrow(partial(decoding.decode_pieces, headers=headers, file_headers=file_headers), _LINES)
 
     first_lines = store(decoded(rows.where("first_no = 0"), {}))
     records = decoded(rows, dict(first_lines.select("file_path", "fields").collect()))
-    return records.union(first_lines).union(broken.selectExpr(*file, "0L", f"'{BROKEN_TEXT}'", "array()"))
+    return records.union(first_lines).union(broken.rows.selectExpr(*file, "0L", f"'{BROKEN_TEXT}'", "array()"))
 
 
-def _record_boundaries(rows: DataFrame) -> pa.Table:
-    """For each block: the ``first_place`` of its piece, if any, and the first line number of it and of the one before.
-
-    Only one row per block leaves the executors.
-    """
-    keys = ["file_path", "block"]
+def _record_boundaries(rows: DataFrame) -> DataFrame:
+    """For each block: the ``first_place`` of its piece, if any, and the first line number of it and the one before."""
+    keys, in_file = ["file_path", "block"], Window.partitionBy("file_path").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.select(*keys, "place", "text").repartition(*keys).sortWithinPartitions(*keys, "place")
-    outlines = blocks.mapInArrow(decoding.outline_blocks, from_arrow_schema(decoding.BLOCKS)).collect()
-    cuts = []
-    for path, of_file in groupby(sorted(outlines), key=lambda outline: outline.file_path):
-        in_quotes, n_so_far, earlier_no = False, 0, 0
-        for _, block, from_outside, from_inside in of_file:
-            in_quotes, first_place, n_before_first, n_records = from_inside if in_quotes else from_outside
-            own_no = n_so_far + n_before_first
-            cuts.append((path, block, first_place, own_no, earlier_no))
-            if first_place is not None:
-                earlier_no = own_no
-            n_so_far += n_records
-    numbers = [(name, pa.int64()) for name in ("block", "first_place", "own_no", "earlier_no")]
-    return pa.Table.from_struct_array(pa.array(cuts, pa.struct([("file_path", pa.string()), *numbers])))
+    outlines = blocks.mapInArrow(decoding.outline_blocks, from_arrow_schema(decoding.BLOCKS))
+    steps = outlines.selectExpr("*", "outside.in_quotes AS from_outside", "inside.in_quotes AS from_inside")
+
+    reading = F.when(F.lag("from_outside").over(in_file), F.col("inside")).otherwise(F.col("outside"))
+    read = with_running_quoting(steps, in_file).select(*keys, reading.alias("reading")).select(*keys, "reading.*")
+    n_earlier = F.coalesce(F.sum("n_records").over(earlier), F.lit(0))
+    numbered = read.withColumn("own_no", n_earlier + F.col("n_before_first"))
+    earlier_no = F.max(F.expr("if(first_place IS NULL, NULL, own_no)")).over(earlier)
+    return numbered.select(*keys, "first_place", "own_no", F.coalesce(earlier_no, F.lit(0)).alias("earlier_no"))
 
 
 def _column(kind: str, place: int) -> Column:

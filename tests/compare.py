@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantgraph.plans.sql import sql_for
 from grantgraph.schemas import TABLES
+from grantgraph.sources.decoding import WITHDRAWN, decode_batches
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -34,6 +35,14 @@ def table(spark: SparkSession, names: str, rows: Iterable) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(names.split(", "), map(list, columns), strict=True))))
 
 
+def decode_file(content: bytes, zipped: bool, wanted: list[str] | None) -> list[tuple]:
+    """The number, status and fields of the lines that one file leaves, decoded without Spark."""
+    file = {"file_path": ["a.zip" if zipped else "a.csv"], "kind": ["any"], "version": [1], "content": [content]}
+    decoded = pa.Table.from_batches(decode_batches([pa.record_batch(file)], {"any": wanted}))
+    lines = rows_of(decoded, "line_no", "status", "fields")
+    return lines[:1] if (0, WITHDRAWN, []) in lines else lines
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain()

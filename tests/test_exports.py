@@ -12,13 +12,13 @@ from grantgraph.ingest import loads
 from grantgraph.plans import annotation, graph, ingest, streams
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.schemas import PROJECT_COLUMNS
-from grantgraph.sources.decoding import decode_batches, decode_file
+from grantgraph.sources.decoding import decode_batches
 from grantgraph.sources.downloads import KINDS, classify_files, read_download_folder
 from grantgraph.sources.exports import decode_files, validate_files
 from grantgraph.sources.folders import Versions
 from tests import brute_force, odd_tables
 from tests.brute_force import tables_of_exports
-from tests.compare import assert_rows, rows_of, sql_result
+from tests.compare import assert_rows, decode_file, rows_of, sql_result
 
 
 @pytest.mark.parametrize(
@@ -203,5 +203,5 @@ def test_one_long_snapshot_is_parsed_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.sources.binaryFile.maxLength": 100, "spark.sql.files.maxPartitionBytes": 500})
     lines = decode_files(classify_files(read_download_folder(spark, str(tmp_path))), {})
     found = lines.selectExpr("line_no", "status", "fields", "spark_partition_id() AS task").collect()
-    assert sorted(row[:3] for row in found) == list(decode_file(text.encode(), False, None))
+    assert sorted(row[:3] for row in found) == decode_file(text.encode(), False, None)
     assert len({row.task for row in found}) > 5
