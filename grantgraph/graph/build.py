@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantgraph.annotation.lexicon import normalize_curies
 from grantgraph.functions.identifiers import EDGE_TYPES, ENTITY, PATENT, PROJECT, PUBLICATION, TRIAL, node_id
 from grantgraph.functions.text import flatten_newlines
-from grantgraph.graph.files import EDGE_FILES, PROJECT_PROPERTIES, RawGraph
+from grantgraph.graph.files import EDGE_FILES, PROJECT_PROPERTIES, RawGraph, carried_sources
 from grantgraph.operators.skew import fan_out_join, spread
 
 
@@ -23,7 +23,8 @@ def project_nodes(projects: DataFrame, records: DataFrame | None = None) -> Data
     else:
         annotated = records.select("application_id").distinct().join(projects, "application_id", "left")
     properties = annotated.withColumnsRenamed({"project_title": "title", "fy": "fiscal_year"})
-    return _as_nodes(properties, PROJECT, "application_id").select("id", "label", *PROJECT_PROPERTIES.names)
+    nodes = _as_nodes(properties, PROJECT, "application_id")
+    return nodes.select("id", "label", *PROJECT_PROPERTIES.names, *carried_sources(projects))
 
 
 def entity_nodes(terms: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -50,8 +51,9 @@ def publication_nodes(publinks: DataFrame) -> DataFrame:
 
 
 def distinct_nodes(nodes: DataFrame) -> DataFrame:
-    """Merge nodes that agree in id, label and name. Each keeps the ``load_order`` of its first row."""
-    return nodes.groupBy("id", "label", "name").agg(F.min("load_order").alias("load_order"))
+    """Merge nodes that agree in id, label and name. Each keeps the ``load_order`` and sources of its first row."""
+    sources = (F.min_by(name, "load_order").alias(name) for name in carried_sources(nodes))
+    return nodes.groupBy("id", "label", "name").agg(F.min("load_order").alias("load_order"), *sources)
 
 
 def term_edges(terms: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -81,10 +83,13 @@ def outcome_links(
     return reduce(DataFrame.union, shaped)
 
 
-def link_edges(projects: DataFrame, links: DataFrame) -> DataFrame:
-    """An edge from every application of a core project to each of that project's ``outcome_links``."""
+def link_edges(projects: DataFrame, links: DataFrame, most_projects: int | None = None) -> DataFrame:
+    """An edge from every application of a core project to each of that project's ``outcome_links``.
+
+    A known bound on the rows of ``projects`` can save a pass over them.
+    """
     applications = projects.select("core_project_num", node_id(PROJECT, "application_id").alias("src"))
-    edges = fan_out_join(spread(links), applications, "core_project_num")
+    edges = fan_out_join(spread(links), applications, "core_project_num", most_right=most_projects)
     return edges.select("src", *links.drop("core_project_num").columns)
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grantgraph.functions.identifiers import ENTITY
-from grantgraph.graph.files import EDGE_FILES, NODE_FILES, PROJECT_PROPERTIES, RawGraph
+from grantgraph.graph.files import EDGE_FILES, NODE_FILES, PROJECT_PROPERTIES, RawGraph, carried_sources
+from grantgraph.operators.membership import mark_members
 from grantgraph.operators.ranking import first_rows
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.skew import BROADCAST_ROWS
 from grantgraph.schemas import TEXT, record, texts
 from grantgraph.sources.tables import write_split, write_table
 
@@ -22,14 +23,19 @@ EDGES = texts("src", "dst", "type")
 
 
 def union_nodes(graph: RawGraph) -> DataFrame:
-    """All rows of the node tables, each with the ``file_no`` of its table. Empty properties become null."""
+    """All rows of the node tables, each with the ``file_no`` of its table and the ``n_rows`` that it stands for.
+
+    Empty properties become null. If some nodes have ``source_columns``, the others get an empty list.
+    """
     tables = (
         graph[name].withColumnsRenamed(_NAME_COLUMNS).withColumn("file_no", F.lit(file_no))
         for file_no, name in enumerate(NODE_FILES)
     )
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
     values = [f"nullif({f.name}, '') AS {f.name}" if f.dataType == TEXT else f.name for f in NODES.fields[2:]]
-    return rows.selectExpr("id", "label", *values, "file_no", "load_order")
+    values += [f"coalesce({name}, array()) AS {name}" for name in carried_sources(rows)]
+    n_rows = "coalesce(n_rows, 1) AS n_rows" if "n_rows" in rows.columns else "1L AS n_rows"
+    return rows.selectExpr("id", "label", *values, "file_no", "load_order", n_rows)
 
 
 def union_edges(graph: RawGraph) -> DataFrame:
@@ -39,16 +45,22 @@ def union_edges(graph: RawGraph) -> DataFrame:
 
 def unique_nodes(rows: DataFrame) -> DataFrame:
     """The first of the ``union_nodes`` rows for each id, in one id space for all labels."""
-    return first_rows(rows.where("id IS NOT NULL"), ["id"], list(map(F.expr, _PRECEDENCE))).select(*NODES.names)
+    first = first_rows(rows.where("id IS NOT NULL"), ["id"], list(map(F.expr, _PRECEDENCE)))
+    return first.select(*NODES.names, *carried_sources(rows))
 
 
-def check_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add ``missing_end``: null for an edge between two nodes, else ``src``, ``dst`` or ``both``."""
-    checked = edges
-    for end in ("src", "dst"):
-        checked = skew_join(checked, nodes.selectExpr(f"id AS {end}", f"true AS has_{end}"), end, "left")
-    missing = "CASE WHEN has_src AND has_dst THEN NULL WHEN has_dst THEN 'src' WHEN has_src THEN 'dst' ELSE 'both' END"
-    return checked.selectExpr(*edges.columns, f"{missing} AS missing_end")
+def check_edges(edges: DataFrame, nodes: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Add ``missing_end``: null for an edge between two nodes, else ``src``, ``dst`` or ``both``.
+
+    Edges far outnumber their distinct ends, and few of those are missing. So only the ends are compared with the
+    nodes, and the edges are marked where they are read.
+    """
+    ends = edges.selectExpr("explode(array(src, dst)) AS id").dropna().distinct()
+    missing = ends.join(nodes, "id", "left_anti")
+    marked = mark_members(edges, missing, {"lacks_src": "src", "lacks_dst": "dst"}, broadcast_rows)
+    found = marked.selectExpr("*", *(f"{end} IS NOT NULL AND NOT lacks_{end} AS has_{end}" for end in ("src", "dst")))
+    which = "CASE WHEN has_src AND has_dst THEN NULL WHEN has_dst THEN 'src' WHEN has_src THEN 'dst' ELSE 'both' END"
+    return found.selectExpr(*edges.columns, f"{which} AS missing_end")
 
 
 def valid_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -62,12 +74,15 @@ def load_nodes(graph: RawGraph, folder: str) -> DataFrame:
     One pass picks each id's row as ``unique_nodes`` does, and notes the ``n_rows`` that had the id and their ``files``.
     """
     files = F.filter(F.lit(list(NODE_FILES)), lambda _, file_no: F.getbit("file_bits", file_no) == 1)
+    # There is a row per link, so they are counted before they are sorted with the properties of all nodes.
+    publications = graph["publication_nodes"].groupBy("id", "label").agg(F.expr("count(*) AS n_rows"))
+    rows = union_nodes({**graph, "publication_nodes": publications})
+    columns = [*NODES.names, *carried_sources(rows)]
     by_id = (
-        union_nodes(graph)
-        .groupBy("id")
+        rows.groupBy("id")
         .agg(
-            F.expr(f"min_by(struct({', '.join(NODES.names[1:])}), struct({', '.join(_PRECEDENCE)})) AS first"),
-            F.expr("count(*) AS n_rows"),
+            F.expr(f"min_by(struct({', '.join(columns[1:])}), struct({', '.join(_PRECEDENCE)})) AS first"),
+            F.expr("sum(n_rows) AS n_rows"),
             F.expr("bit_or(shiftleft(1, file_no)) AS file_bits"),
         )
         .select("id", "first.*", "n_rows", files.alias("files"))
@@ -81,7 +96,7 @@ def load_nodes(graph: RawGraph, folder: str) -> DataFrame:
         missing = (None, "missing_id", without_id.get["n_rows"], without_id.get["files"].split())
         skipped = skipped.union(nodes.sparkSession.range(1, numPartitions=1).select(*map(F.lit, missing)))
     skipped.write.parquet(f"{folder}/skipped_nodes")
-    return nodes.select(*NODES.names)
+    return nodes.select(*columns)
 
 
 def load_edges(graph: RawGraph, nodes: DataFrame, folder: str) -> DataFrame:

@@ -110,7 +110,8 @@ class DerivedGraph(Graph):
             with_links = skew_join(projects, links.select(_CORE).distinct(), _CORE, "left_semi")
             projects = store(top_rows(with_links, [], [node_id(PROJECT, "application_id")], limit))
             links = links.join(projects, _CORE, "left_semi")
-        return self.sources.entity_edges.dropna().unionByName(build.link_edges(projects, links)).select(*_PATH_ORDER)
+        outcome_edges = build.link_edges(projects, links, most_projects=limit)
+        return self.sources.entity_edges.dropna().unionByName(outcome_edges).select(*_PATH_ORDER)
 
     def degrees(self) -> DataFrame:
         per_core = self.outcome_links.groupBy(_CORE).agg(F.expr("count(*) AS n"), F.expr("sum(n_edges) AS n_edges"))
@@ -137,7 +138,7 @@ def count_parallel(rows: DataFrame) -> DataFrame:
 
 
 def load_graph(raw: RawGraph) -> Graph:
-    """Import a raw graph without writing anything: keep the first node of each id, and the edges between nodes."""
+    """Import a raw graph without publishing it: keep the first node of each id, and the edges between nodes."""
     nodes = load.unique_nodes(load.union_nodes(raw))
     return Graph(nodes, load.valid_edges(load.union_edges(raw), nodes))
 

@@ -1,35 +1,95 @@
 """Staging downloads with every column that their files bring, whether the library declares it or not."""
 
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantgraph.functions.parsing import null_if_missing
+from grantgraph.ingest.current import conform, in_file_order
 from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import SizedTable
+from grantgraph.schemas import SOURCE_COLUMNS
 from grantgraph.session import run_together
 from grantgraph.sources.decoding import HEADER
-from grantgraph.sources.downloads import current_files, read_download_folder
-from grantgraph.sources.exports import IS_KEPT, rejected_lines, stored_lines
+from grantgraph.sources.downloads import KINDS, classify_files, current_files, read_download_folder
+from grantgraph.sources.exports import IS_KEPT, rejected_lines, stored_lines, version_column
 from grantgraph.sources.folders import Versions
+from grantgraph.sources.text_blocks import read_split_tsv
 from grantgraph.sources.text_files import read_tsv, write_tsv
 
 STAGED_KINDS = ("project", "publink", "patent", "clinical_trial")
 # The names become a schema. So many can only come from files that lack their header line.
 MAX_COLUMNS = 10_000
 
+_ORIGIN = ("file_path", "line_no")
+_TEXTS = "array<string>"
 
-def stage_all_columns(spark: SparkSession, downloads: DataFrame | str, output_dir: str) -> DataFrame:
-    """Publish a gzip TSV table per kind from the current files of a download folder, or of a table of files.
 
-    Columns are matched by their lower-cased header, and values stay text. Each line starts with the file and line
-    that it came from. Unreadable files and skipped records go to ``rejected``. Returns, for each kind and column,
-    the files that have it and how well it is filled in the table as written.
+@dataclass(frozen=True)
+class SourceTable:
+    """The records of one kind of download as text, under their lower-cased ``headers``.
+
+    ``rows`` has the ``file_path`` and ``line_no`` that a record came from, and then ``c0``, ``c1`` and so on. Headers
+    are column names only in the staged files, so none is reserved.
     """
-    files = read_download_folder(spark, downloads) if isinstance(downloads, str) else downloads
-    lines = stored_lines(current_files(files, *STAGED_KINDS), headers={})
-    places = _header_places(lines)
+
+    kind: str
+    headers: list[str]
+    rows: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, kind: str) -> "SourceTable":
+        """The table that ``write`` staged in a folder."""
+        header, records = read_split_tsv(spark, f"{folder}/{kind}")
+        headers = header[len(_ORIGIN) :]
+        rows = records.drop("load_order").toDF(*_ORIGIN, *_numbered(headers))
+        return cls(kind, headers, rows.withColumn("line_no", F.col("line_no").cast("long")))
+
+    def write(self, folder: str) -> "SourceTable":
+        """Stage the table as gzip TSV, and return it as it reads back. Underscores set the origin's headers apart."""
+        prefix = "_"
+        while any(header.startswith(prefix) for header in self.headers):
+            prefix += "_"
+        headed = self.rows.toDF(*(prefix + name for name in _ORIGIN), *self.headers)
+        write_tsv(headed, f"{folder}/{self.kind}")
+        staged = read_tsv(headed.sparkSession, f"{folder}/{self.kind}", headed.schema)
+        return SourceTable(self.kind, self.headers, staged.toDF(*self.rows.columns))
+
+    def declared(self, schema: StructType) -> DataFrame:
+        """The columns of ``schema`` with each record's version, its ``load_order`` and its ``source_columns``.
+
+        Those list every value of the record that is not null, unchanged, by ascending ``column_name``.
+        """
+        cells = F.expr("sort_array(filter(map_entries(cells), cell -> cell.value IS NOT NULL))").cast(SOURCE_COLUMNS)
+        rows = classify_files(self._with_cells(), self.kind).select("*", version_column(self.kind))
+        carried = (rows.columns[-1], "load_order", "source_columns")
+        rows = in_file_order(rows).withColumn("source_columns", cells)
+        return conform(with_declared_names(rows, self.headers, self.kind), schema, *carried)
+
+    def fill(self) -> DataFrame:
+        """How well each column is filled."""
+        cells = self._with_cells().selectExpr(f"'{self.kind}' AS kind", "explode(cells) AS (column_name, value)")
+        return cells.groupBy("kind", "column_name").agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(value) AS n_filled"),
+            F.expr("count(DISTINCT value) AS n_distinct"),
+            F.expr("sum(length(value)) AS n_chars"),
+        )
+
+    def _with_cells(self) -> DataFrame:
+        names, values = F.lit(self.headers), F.array(*_numbered(self.headers))
+        return self.rows.withColumn("cells", F.map_from_arrays(names.cast(_TEXTS), values.cast(_TEXTS)))
+
+
+def source_tables(lines: DataFrame) -> tuple[DataFrame, list[SourceTable]]:
+    """The files that name each column, and a table of each staged kind, from lines decoded with their own columns.
+
+    Columns are matched by their lower-cased header. An empty header is ignored, and of a repeated one the first counts.
+    """
+    places = _header_places(lines.where(F.col("kind").isin(*STAGED_KINDS)))
     columns = store(
         places.groupBy("kind", "column_name").agg(
             F.expr("count(*) AS n_files"),
@@ -45,16 +105,36 @@ def stage_all_columns(spark: SparkSession, downloads: DataFrame | str, output_di
     by_name = F.expr("map_from_entries(collect_list(struct(column_name, place))) AS places")
     records = SizedTable.of(places.groupBy("file_path").agg(by_name)).join_to(lines.where(IS_KEPT), "file_path", "left")
 
-    def stage(kind: str, folder: str) -> DataFrame:
-        names = [column["column_name"] for column in listed if column["kind"] == kind]
-        table = _with_columns(records.where(F.col("kind") == kind), names)
-        write_tsv(table, f"{folder}/{kind}")
-        return _fill(read_tsv(spark, f"{folder}/{kind}", table.schema), names).withColumn("kind", F.lit(kind))
+    def table(kind: str) -> SourceTable:
+        headers = [column["column_name"] for column in listed if column["kind"] == kind]
+        values = (null_if_missing(F.get("fields", F.try_element_at("places", F.lit(name)))) for name in headers)
+        rows = records.where(F.col("kind") == kind).select(*_ORIGIN, *values)
+        return SourceTable(kind, headers, rows.toDF(*_ORIGIN, *_numbered(headers)))
+
+    return columns.drop("place"), [table(kind) for kind in STAGED_KINDS]
 
+
+def stage_all_columns(spark: SparkSession, downloads: DataFrame | str, output_dir: str) -> DataFrame:
+    """Publish the ``source_tables`` of the current files of a download folder, or of a table of files, as gzip TSV.
+
+    Unreadable files and skipped records go to ``rejected``. Returns, for each kind and column, the files that have it
+    and how well it is filled in the table as written.
+    """
+    files = read_download_folder(spark, downloads) if isinstance(downloads, str) else downloads
+    lines = stored_lines(current_files(files, *STAGED_KINDS), headers={})
+    columns, tables = source_tables(lines)
     with Versions(spark, output_dir).publish() as folder:
-        fills = run_together(spark, (partial(stage, kind, folder) for kind in STAGED_KINDS))
+        staged = run_together(spark, (partial(table.write, folder) for table in tables))
         rejected_lines(lines).write.parquet(f"{folder}/rejected")
-    return columns.drop("place").join(reduce(DataFrame.union, fills), ["kind", "column_name"], "left").fillna(0)
+    fills = reduce(DataFrame.union, (table.fill() for table in staged))
+    return columns.join(fills, ["kind", "column_name"], "left").fillna(0)
+
+
+def with_declared_names(rows: DataFrame, headers: list[str], kind: str) -> DataFrame:
+    """Rename those of the columns ``c0``, ``c1``, ... whose ``headers`` stand for a declared column, in any case."""
+    lowered = [header.lower() for header in headers]
+    declared = {column: KINDS[kind].header(column).lower() for column in KINDS[kind].columns.names}
+    return rows.withColumnsRenamed({f"c{lowered.index(own)}": name for name, own in declared.items() if own in lowered})
 
 
 def _header_places(lines: DataFrame) -> DataFrame:
@@ -64,25 +144,5 @@ def _header_places(lines: DataFrame) -> DataFrame:
     return by_name.agg(F.min("place").alias("place"))
 
 
-def _with_columns(records: DataFrame, names: list[str]) -> DataFrame:
-    prefix = "_"
-    while any(name.startswith(prefix) for name in names):
-        prefix += "_"
-    values = (null_if_missing(F.get("fields", F.try_element_at("places", F.lit(name)))) for name in names)
-    return records.select("file_path", "line_no", *values).toDF(f"{prefix}file_path", f"{prefix}line_no", *names)
-
-
-def _fill(table: DataFrame, names: list[str]) -> DataFrame:
-    """How well each of the named columns, which follow the two of origin, is filled."""
-    numbered = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
-    cells = F.map_from_arrays(F.lit(names).cast("array<string>"), F.array(*numbered.columns[2:]).cast("array<string>"))
-    return (
-        numbered.select(F.explode(cells).alias("column_name", "value"))
-        .groupBy("column_name")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(value) AS n_filled"),
-            F.expr("count(DISTINCT value) AS n_distinct"),
-            F.expr("sum(length(value)) AS n_chars"),
-        )
-    )
+def _numbered(headers: list[str]) -> list[str]:
+    return [f"c{place}" for place in range(len(headers))]

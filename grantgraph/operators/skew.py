@@ -74,13 +74,16 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_pairs: int = TA
     return _with_hot_keys_tiled(_even_join, left, right, _as_list(on), tile_pairs)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: Keys, tile_pairs: int = TASK_ROWS) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, on: Keys, tile_pairs: int = TASK_ROWS, most_right: int | None = None
+) -> DataFrame:
     """An inner join in which a key normally has a modest number of rows on the ``right``, and any on the left.
 
     Keys that are large on both sides are tiled as in ``tiled_join``, and all others take ``skew_join``. The left
-    side is counted only if the right one has a large key.
+    side is counted only if the right one has a large key, and the right one only if its ``most_right`` rows allow one.
     """
-    if not has_hot_group(right.dropna(subset=_as_list(on)), on, _MODEST_FAN_OUT):
+    is_modest = most_right is not None and most_right <= _MODEST_FAN_OUT
+    if is_modest or not has_hot_group(right.dropna(subset=_as_list(on)), on, _MODEST_FAN_OUT):
         return skew_join(left, right, on)
     return _with_hot_keys_tiled(skew_join, left, right, _as_list(on), tile_pairs)
 

@@ -68,7 +68,7 @@ def load_graph_nodes(spark: SparkSession, data_dir: str, output_dir: str | None
     root = output_dir or scratch_folder(spark, "graph")
     write_graph(spark, Warehouse(spark, data_dir).graph_sources().node_tables(), f"{root}/node_files")
     with Versions(spark, f"{root}/nodes").publish() as folder:
-        nodes = load.load_nodes(read_graph(spark, f"{root}/node_files", NODE_FILES), folder)
+        nodes = load.load_nodes(read_graph(spark, f"{root}/node_files", list(NODE_FILES)), folder)
     return nodes.select("id", "label", "name", "fiscal_year", "total_cost")
 
 
@@ -85,6 +85,14 @@ def exports_to_graph(spark: SparkSession, data_dir: str, output_dir: str | None
     return stages.exports_to_graph(spark, data["export_files"], root, data.lexicon, data["curie_prefixes"]).edges
 
 
+def graph_with_source_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every stage without losing a column, and list the loaded nodes with all values of their source records."""
+    data, root = Warehouse(spark, data_dir), output_dir or scratch_folder(spark, "graph")
+    vocabulary = data.lexicon, data["curie_prefixes"]
+    loaded = stages.exports_to_graph(spark, data["export_files"], root, *vocabulary, all_columns=True)
+    return loaded.edge_counts().select("id", "label", "name", "source_columns", "n_edges")
+
+
 def refresh_publication_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2025
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 Each stage reads the version in force of the folder before it and publishes a new version of its own.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +14,21 @@ from grantgraph.annotation.records import Records, annotate_projects, record_ter
 from grantgraph.functions.parsing import parse_integer
 from grantgraph.graph import load
 from grantgraph.graph.build import GraphSources, build_graph
-from grantgraph.graph.files import RawGraph, read_graph, write_graph
+from grantgraph.graph.files import SOURCES_MARKER, RawGraph, carried_sources, read_graph, write_graph
 from grantgraph.graph.model import Graph
 from grantgraph.graph.subgraphs import as_raw_graph, cut_subgraph
 from grantgraph.ingest.current import conform, current_projects, in_file_order
+from grantgraph.ingest.loads import EXPORT_TABLES
+from grantgraph.ingest.source_columns import SourceTable, source_tables, with_declared_names
 from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import last_rows
 from grantgraph.session import run_together
-from grantgraph.sources.downloads import KINDS, current_files, read_download_folder
-from grantgraph.sources.exports import kept_records, rejected_lines, stored_lines
-from grantgraph.sources.folders import Versions, exists
+from grantgraph.sources.downloads import current_files, read_download_folder
+from grantgraph.sources.exports import DECLARED, kept_records, rejected_lines, stored_lines
+from grantgraph.sources.folders import Versions, create_marker, exists
 from grantgraph.sources.tables import read_published
-from grantgraph.sources.text_files import (
-    read_annotations,
-    read_any_tsv,
-    read_tsv,
-    with_line_order,
-    write_annotations,
-    write_tsv,
-)
+from grantgraph.sources.text_blocks import read_split_tsv
+from grantgraph.sources.text_files import read_annotations, read_tsv, with_line_order, write_annotations, write_tsv
 
 STAGED_TABLES = {
     "projects": schemas.dates_as_text(schemas.PROJECT_COLUMNS),
@@ -40,61 +36,50 @@ STAGED_TABLES = {
     "patents": schemas.PATENT_COLUMNS,
     "trials": schemas.TRIAL_COLUMNS,
 }
+# The kind of download that fills each staged table.
+_STAGED_KINDS = {name: kind for kind, name in EXPORT_TABLES.items() if name in STAGED_TABLES}
 # The first line of a patent or trial names its node, so these tables are staged in order.
 _ORDERED_TABLES = ("patents", "trials")
+_LARGE_TABLES = ("projects", "publinks")
 
-# In a plain folder: the file of each staged table with the kind of download whose headers it has, and the lines.
+# In a plain folder: the file of each staged table, and that of the annotation lines.
 PLAIN_FILES = {
-    "projects": ("temp_project_data.tsv.gz", "project"),
-    "publinks": ("publications_data.tsv.gz", "publink"),
-    "patents": ("patents_data.tsv.gz", "patent"),
-    "trials": ("clinical_trials_data.tsv.gz", "clinical_trial"),
+    "projects": "temp_project_data.tsv.gz",
+    "publinks": "publications_data.tsv.gz",
+    "patents": "patents_data.tsv.gz",
+    "trials": "clinical_trials_data.tsv.gz",
 }
 PLAIN_ANNOTATIONS = "annotations.jsonl"
 
 
-def annotate_exports(spark: SparkSession, downloads: DataFrame | str, output_dir: str, lexicon: Lexicon) -> DataFrame:
+def annotate_exports(
+    spark: SparkSession, downloads: DataFrame | str, output_dir: str, lexicon: Lexicon, all_columns: bool = False
+) -> DataFrame:
     """Stage the current exports of a download folder, or of a table of files, and annotate their projects.
 
-    Returns the annotation lines as written. Unreadable files and skipped records go to ``rejected``.
+    Returns the annotation lines as written. Unreadable files and skipped records go to ``rejected``. With
+    ``all_columns``, the tables keep every record and every column of the files as text, and the nodes of a graph that
+    is built from them keep those as ``source_columns``. Either way, each file is decoded once.
     """
-    files = read_download_folder(spark, downloads) if isinstance(downloads, str) else downloads
-    lines = stored_lines(current_files(files))
-    records = {kind: in_file_order(kept_records(lines, kind)) for kind in KINDS}
-    tables = {
-        "projects": current_projects(records["project"]),
-        "publinks": records["publink"],
-        "patents": records["patent"],
-        "trials": records["clinical_trial"],
-    }
-    abstracts = records["abstract"].where("application_id IS NOT NULL")
-    return stage_tables(tables, abstracts, lexicon, output_dir, rejected_lines(lines))
-
-
-def stage_tables(
-    tables: Mapping[str, DataFrame],
-    abstracts: DataFrame,
-    lexicon: Lexicon,
-    output_dir: str,
-    rejected: DataFrame | None = None,
-) -> DataFrame:
+    files = current_files(read_download_folder(spark, downloads) if isinstance(downloads, str) else downloads)
+    lines = stored_lines(files, {"abstract": DECLARED["abstract"]} if all_columns else DECLARED)
+    abstracts = in_file_order(kept_records(lines, "abstract")).where("application_id IS NOT NULL")
+    if all_columns:
+        sources = {table.kind: table for table in source_tables(lines)[1]}
+        projects = current_projects(sources["project"].declared(STAGED_TABLES["projects"]))
+        writes = [table.write for table in sources.values()]
+    else:
+        tables = {name: in_file_order(kept_records(lines, kind)) for name, kind in _STAGED_KINDS.items()}
+        projects = tables["projects"] = current_projects(tables["projects"])
+        writes = [partial(_stage, table, name) for name, table in tables.items()]
+    writes.append(lambda folder: rejected_lines(lines).write.parquet(f"{folder}/rejected"))
+    return _publish_annotated(Records(projects, abstracts), lexicon, output_dir, writes)
+
+
+def stage_tables(tables: Mapping[str, DataFrame], abstracts: DataFrame, lexicon: Lexicon, output_dir: str) -> DataFrame:
     """Publish the four ``STAGED_TABLES`` as gzip TSV, and the projects' ``annotations`` as JSON lines."""
-    spark = abstracts.sparkSession
-
-    def annotate(folder: str) -> None:
-        annotations = annotate_projects(Records(tables["projects"], abstracts), lexicon)
-        write_annotations(annotations, f"{folder}/annotations")
-
-    def stage(name: str, folder: str) -> None:
-        order = ["load_order"] if name in _ORDERED_TABLES else []
-        write_tsv(tables[name].select(*STAGED_TABLES[name].names, *order), f"{folder}/{name}")
-
-    with Versions(spark, output_dir).publish() as folder:
-        writes = [partial(annotate, folder), *(partial(stage, name, folder) for name in STAGED_TABLES)]
-        if rejected is not None:
-            writes.append(partial(rejected.write.parquet, f"{folder}/rejected"))
-        run_together(spark, writes)
-    return read_annotations(spark, f"{folder}/annotations")
+    writes = [partial(_stage, tables[name], name) for name in STAGED_TABLES]
+    return _publish_annotated(Records(tables["projects"], abstracts), lexicon, output_dir, writes)
 
 
 def read_staged(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
@@ -103,20 +88,21 @@ def read_staged(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     A plain folder has the ``PLAIN_FILES``, and annotation lines from any tagger, which need no ``record_no``.
     """
     if exists(spark, f"{input_dir}/{PLAIN_ANNOTATIONS}"):
-        tables = run_together(spark, (partial(_read_plain, spark, input_dir, name) for name in PLAIN_FILES))
-        annotations = read_annotations(spark, f"{input_dir}/{PLAIN_ANNOTATIONS}")
-        return dict(zip(PLAIN_FILES, tables, strict=True), annotations=annotations)
-    folder = Versions(spark, input_dir).current()
-    tables = {name: read_tsv(spark, f"{folder}/{name}", schema) for name, schema in STAGED_TABLES.items()}
-    ordered = {name: with_line_order(tables[name]) for name in _ORDERED_TABLES}
-    return {**tables, **ordered, "annotations": read_annotations(spark, f"{folder}/annotations")}
+        folder, lines, read = input_dir, PLAIN_ANNOTATIONS, _read_plain
+    else:
+        folder, lines = Versions(spark, input_dir).current(), "annotations"
+        read = _read_declared if exists(spark, f"{folder}/projects") else _read_all_columns
+    tables = run_together(spark, (partial(read, spark, folder, name) for name in STAGED_TABLES))
+    return dict(zip(STAGED_TABLES, tables, strict=True), annotations=read_annotations(spark, f"{folder}/{lines}"))
 
 
 def build_graph_files(spark: SparkSession, input_dir: str, output_dir: str, prefixes: DataFrame) -> None:
     """Turn the staged tables and annotation lines into the seven files of the raw graph."""
     staged = read_staged(spark, input_dir)
-    terms = store(record_terms(staged.pop("annotations")))
-    write_graph(spark, build_graph(GraphSources(**staged, terms=terms, prefixes=prefixes)), output_dir)
+    # These feed several files each, and are parsed only once.
+    shared = {"terms": record_terms(staged.pop("annotations")), **{name: staged[name] for name in _LARGE_TABLES}}
+    staged.update(zip(shared, run_together(spark, (partial(store, table) for table in shared.values())), strict=True))
+    write_graph(spark, build_graph(GraphSources(**staged, prefixes=prefixes)), output_dir)
 
 
 def load_graph_files(spark: SparkSession, input_dir: str, output_dir: str) -> Graph:
@@ -135,6 +121,8 @@ def save_graph(spark: SparkSession, raw: RawGraph, output_dir: str) -> Graph:
     with Versions(spark, output_dir).publish() as folder:
         nodes = load.load_nodes(raw, folder)
         edges = load.load_edges(raw, nodes, folder)
+        if carried_sources(nodes):
+            create_marker(spark, f"{folder}/{SOURCES_MARKER}")
     return Graph(nodes, edges)
 
 
@@ -148,7 +136,9 @@ def export_subgraph(spark: SparkSession, input_dir: str, seeds: Callable[[Graph]
 
 def read_loaded_graph(spark: SparkSession, input_dir: str) -> Graph:
     """The graph that ``load_graph_files`` or ``save_graph`` last published."""
-    nodes = read_published(spark, input_dir, "nodes", load.NODES)
+    has_sources = exists(spark, f"{Versions(spark, input_dir).current()}/{SOURCES_MARKER}")
+    columns = schemas.record(load.NODES, source_columns=schemas.SOURCE_COLUMNS) if has_sources else load.NODES
+    nodes = read_published(spark, input_dir, "nodes", columns)
     return Graph(nodes, read_published(spark, input_dir, "edges", load.EDGES))
 
 
@@ -159,6 +149,7 @@ def exports_to_graph(
     lexicon: Lexicon,
     prefixes: DataFrame,
     resume: bool = True,
+    all_columns: bool = False,
 ) -> Graph:
     """Run all three stages, into the folders ``staged``, ``graph_files`` and ``graph`` below ``output_dir``.
 
@@ -167,7 +158,7 @@ def exports_to_graph(
     """
     staged, files, graph = (f"{output_dir}/{name}" for name in ("staged", "graph_files", "graph"))
     stages = (
-        partial(annotate_exports, spark, downloads, staged, lexicon),
+        partial(annotate_exports, spark, downloads, staged, lexicon, all_columns),
         partial(build_graph_files, spark, staged, files, prefixes),
         partial(load_graph_files, spark, files, graph),
     )
@@ -182,14 +173,43 @@ def exports_to_graph(
     return read_loaded_graph(spark, graph)
 
 
+def _publish_annotated(
+    records: Records, lexicon: Lexicon, output_dir: str, writes: Iterable[Callable[[str], object]]
+) -> DataFrame:
+    """Publish the records' annotation lines in one folder with what the ``writes`` put there, and return the lines."""
+    spark = records.projects.sparkSession
+
+    def annotate(folder: str) -> None:
+        write_annotations(annotate_projects(records, lexicon), f"{folder}/annotations")
+
+    with Versions(spark, output_dir).publish() as folder:
+        run_together(spark, (partial(write, folder) for write in (annotate, *writes)))
+    return read_annotations(spark, f"{folder}/annotations")
+
+
+def _stage(table: DataFrame, name: str, folder: str) -> None:
+    order = ["load_order"] if name in _ORDERED_TABLES else []
+    write_tsv(table.select(*STAGED_TABLES[name].names, *order), f"{folder}/{name}", order)
+
+
+def _read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    table = read_tsv(spark, f"{folder}/{name}", STAGED_TABLES[name])
+    return with_line_order(table) if name in _ORDERED_TABLES else table
+
+
+def _read_all_columns(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    table = SourceTable.read(spark, folder, _STAGED_KINDS[name]).declared(STAGED_TABLES[name])
+    if name == "publinks":
+        return table.select(*STAGED_TABLES[name].names)
+    return current_projects(table) if name == "projects" else table
+
+
 def _read_plain(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Columns are found by their header, in any case and order. Without a ``row_no``, the order of lines counts."""
-    file_name, kind = PLAIN_FILES[name]
-    table = with_line_order(read_any_tsv(spark, f"{folder}/{file_name}"))
-    columns = {KINDS[kind].header(column).lower(): column for column in STAGED_TABLES[name].names}
-    table = table.toDF(*(columns.get(header.lower(), header.lower()) for header in table.columns))
-    if "row_no" in table.columns:
-        table = table.withColumn("load_order", parse_integer(table["row_no"]))
+    headers, table = read_split_tsv(spark, f"{folder}/{PLAIN_FILES[name]}")
+    if "row_no" in (lowered := [header.lower() for header in headers]):
+        table = table.withColumn("load_order", parse_integer(table[lowered.index("row_no")]))
+    table = with_declared_names(table, headers, _STAGED_KINDS[name])
     table = conform(table, STAGED_TABLES[name], *([] if name == "publinks" else ["load_order"]))
     if name == "projects":
         return last_rows(table.where("application_id IS NOT NULL"), ["application_id"], ["load_order"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grantgraph.annotation.tagger import Tagger
 from grantgraph.cli import JOBS
 from grantgraph.graph.build import link_edges, outcome_links
+from grantgraph.graph.load import check_edges
 from grantgraph.graph.refresh import edge_changes
 from grantgraph.ingest.loads import load_exports
 from grantgraph.operators.ranking import top_rows
@@ -131,3 +132,20 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, configure):
     small, large = (lookup_join(spark.range(20), spark.range(5), "id", broadcast_rows=limit) for limit in (5, 4))
     assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
     assert_rows(small, large)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 20], ids=["few_missing_ids", "too_many_to_broadcast"])
+def test_edges_are_checked_where_they_are_read(spark, configure, broadcast_rows):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ends = ("string(nullif(id % 1030, 0)) AS src", "string(nullif(id % 1019, 5)) AS dst", "'type' AS type")
+    edges, nodes = spark.range(0, 10_000, 1, 2).selectExpr(*ends), spark.range(1000).selectExpr("string(id) AS id")
+    checked = check_edges(edges, nodes, broadcast_rows)
+    found = rows_of(checked.selectExpr("*", "spark_partition_id() < 2 AS stayed"))
+
+    known, verdicts = set(map(str, range(1000))), {(1, 1): None, (0, 1): "src", (1, 0): "dst", (0, 0): "both"}
+    assert_rows(edges, [row[:3] for row in found])
+    assert all(missing == verdicts[src in known, dst in known] for src, dst, _, missing, _ in found)
+    if broadcast_rows == 1000:
+        assert "Exchange hashpartitioning" not in plan_of(checked)
+    else:
+        assert 9000 < sum(stayed for *_, stayed in found) < 10_000
