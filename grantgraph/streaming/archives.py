@@ -3,85 +3,60 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grantgraph.schemas import INT, LONG, TEXT, record
 from grantgraph.session import run_together
 from grantgraph.sources.batch_tables import BatchTable
-from grantgraph.sources.downloads import (
-    KINDS,
-    YEARLY_KINDS,
-    classify_files,
-    read_download_folder,
-    watch_download_folder,
-)
+from grantgraph.sources.downloads import KINDS, YEARLY_KINDS, classify_files
 from grantgraph.sources.exports import REJECTED_LINES, kept_records, rejected_lines, stored_lines
 from grantgraph.sources.folders import Versions
+from grantgraph.streaming.editions import ArchiveEditions
 from grantgraph.streaming.jobs import StreamJob
 
-_LATE_FILES_PER_BATCH = 1000
-
 
 class ArchiveIngest(StreamJob):
     """Appends the records of one yearly ``kind`` to ``records``, and what cannot be read to ``rejected``.
 
-    With ``force``, the job starts over in a new folder, and so takes every file again.
+    This is for a stream that delivers each file once and whole. With ``force``, the job starts over in a new folder,
+    and so takes every file again.
     """
 
     def __init__(self, spark: SparkSession, root: str, kind: str, force: bool = False):
         if kind not in YEARLY_KINDS:
             raise ValueError(f"Only yearly archives can be appended: {', '.join(YEARLY_KINDS)}")
-        loads = Versions(spark, f"{root}/{kind}")
-        if force or loads.latest() is None:
-            loads.mark()
-        super().__init__(spark, loads.current())
+        super().__init__(spark, _load_folder(spark, f"{root}/{kind}", force))
         self.kind = kind
         columns = record(record(file_path=TEXT, line_no=LONG, file_year=INT), KINDS[kind].columns)
         self.records = BatchTable(spark, f"{self.root}/records", columns)
         self.rejected = BatchTable(spark, f"{self.root}/rejected", REJECTED_LINES)
-        self.files = BatchTable(spark, f"{self.root}/files", "file_path STRING, has_bytes BOOLEAN")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         lines = stored_lines(classify_files(batch, self.kind))
-        additions = [
-            (self.records, kept_records(lines, self.kind)),
-            (self.rejected, rejected_lines(lines)),
-            (self.files, lines.where("line_no = 0").selectExpr("file_path", "true AS has_bytes")),
-        ]
+        additions = [(self.records, kept_records(lines, self.kind)), (self.rejected, rejected_lines(lines))]
         run_together(self.spark, (partial(table.add, rows, batch_no) for table, rows in additions))
 
-    def take_passed_over(self, listed: DataFrame) -> None:
-        """Account for the files that a folder's stream has seen without bytes, and so will never deliver.
-
-        ``listed`` is the folder as it was read before the stream caught up. An empty file is set aside once, and
-        loaded when it has bytes. Such batches count down from -1, and their files are noted before they are read.
-        """
-
-        def load(noted: DataFrame, batch_no: int) -> None:
-            has_bytes = dict(noted.collect())
-            filled = listed.where(F.col("file_path").isin([path for path in has_bytes if has_bytes[path]]))
-            empty = noted.where("NOT has_bytes").selectExpr("file_path", "X'' AS content")
-            self.process(empty.union(filled.select(*empty.columns)), batch_no)
-
-        states = classify_files(listed, self.kind).selectExpr("file_path", "length > 0 AS has_bytes")
-        batch_no = min([0, *self.files.batch_numbers()])
-        if batch_no and not all(batch_no in table.batch_numbers() for table in (self.records, self.rejected)):
-            load(self.files.add(states, batch_no), batch_no)
-        while True:
-            known = self.files.read().groupBy("file_path").agg(F.max("has_bytes").alias("had_bytes"))
-            news = states.join(known, "file_path", "left").where("had_bytes IS NULL OR has_bytes > had_bytes")
-            if news.isEmpty():
-                return
-            batch_no -= 1
-            load(self.files.add(news.drop("had_bytes").limit(_LATE_FILES_PER_BATCH), batch_no), batch_no)
-
     def result(self) -> DataFrame:
         return self.records.read()
 
 
-def ingest_incremental(spark: SparkSession, folder: str, kind: str, output_dir: str, force: bool = False) -> DataFrame:
-    """Load the archives of ``kind`` that are new in ``folder`` since the last run, and return the whole table."""
-    job, listed = ArchiveIngest(spark, output_dir, kind, force), read_download_folder(spark, folder)
-    job.catch_up(watch_download_folder(spark, folder, kind))
-    job.take_passed_over(listed)
-    return job.result()
+def incremental_load(spark: SparkSession, kind: str, output_dir: str, force: bool = False) -> ArchiveEditions:
+    """The state that ``ingest_incremental`` keeps of one kind, with its ledger and what it has set aside."""
+    return ArchiveEditions(spark, _load_folder(spark, f"{output_dir}/{kind}", force), [kind])
+
+
+def ingest_incremental(
+    spark: SparkSession, folder: str, kind: str, output_dir: str, force: bool = False, replace: bool = False
+) -> DataFrame:
+    """Load the archives of ``kind`` that are new in ``folder`` since the last run, and return the whole table.
+
+    An archive that is first seen empty or half-written is set aside, and loaded once when it is complete. With
+    ``replace``, a loaded archive that was overwritten replaces its own rows. With ``force``, the load starts over.
+    """
+    load = incremental_load(spark, kind, output_dir, force)
+    load.poll(folder, replace)
+    return load.table(kind).drop("edition")
+
+
+def _load_folder(spark: SparkSession, root: str, start_over: bool) -> str:
+    loads = Versions(spark, root)
+    return loads.mark() if start_over else loads.latest() or loads.mark()

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from grantgraph.cli import JOBS
 from grantgraph.plans.warehouse import Warehouse
 from grantgraph.sources.batch_tables import BatchTable
-from grantgraph.streaming.archives import ArchiveIngest, ingest_incremental
+from grantgraph.streaming.archives import incremental_load, ingest_incremental
+from grantgraph.streaming.editions import ArchiveEditions
 from grantgraph.streaming.projects import ProjectUpserts
 from grantgraph.streaming.publications import PublicationGraph
 from tests import brute_force, odd_tables
@@ -103,7 +104,7 @@ def test_a_folder_is_watched_for_new_archives(spark, tmp_path):
     # A damaged archive, made up for the test.
     deliver("b/RePORTER_PUBLINK_C_2021.zip", b"PK broken")
     assert loaded() == [1, 2]
-    rejected = ArchiveIngest(spark, str(tmp_path / "out"), "publink").rejected.read()
+    rejected = incremental_load(spark, "publink", str(tmp_path / "out")).rejected()
     assert rows_of(rejected, "reason") == [("unreadable_archive",)]
     assert loaded(force=True) == loaded() == [2, 3]
 
@@ -111,7 +112,7 @@ def test_a_folder_is_watched_for_new_archives(spark, tmp_path):
 def test_an_archive_that_is_first_seen_empty_is_reported_and_loaded_when_complete(spark, tmp_path, monkeypatch):
     def run() -> tuple[list, list]:
         records = ingest_incremental(spark, str(tmp_path / "in"), "publink", str(tmp_path / "out"))
-        rejected = ArchiveIngest(spark, str(tmp_path / "out"), "publink").rejected.read()
+        rejected = incremental_load(spark, "publink", str(tmp_path / "out")).rejected()
         return rows_of(records, "pmid"), rows_of(rejected, "reason")
 
     def stop(*_):
@@ -125,6 +126,6 @@ def test_an_archive_that_is_first_seen_empty_is_reported_and_loaded_when_complet
 
     (folder / "RePORTER_PUBLINK_C_2021.zip").write_bytes(odd_tables.zipped("PMID\n2\n"))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped before the load"):
-        patch.setattr(ArchiveIngest, "process", stop)
+        patch.setattr(ArchiveEditions, "_load", stop)
         run()
     assert run() == run() == ([(1,), (2,)], [("unreadable_archive",)])
