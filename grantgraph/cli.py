@@ -59,10 +59,14 @@ _OPTIONS = {
     "include": {"nargs": "+", "metavar": "FIELD"},
     "exclude": {"nargs": "+", "metavar": "FIELD"},
     "sort_field": {},
+    "cursor": {"help": "* to get a cursor with every row, or that of a row to go on after it"},
+    "lists": {"type": json_object, "help": 'long lists as text files, a value per line: {"pi_names": "names.txt"}'},
     "entity": {"help": "take the projects with an edge to this node"},
     "institute": {"help": "take the projects that this institute administers"},
     "restart": {"action": "store_true", "help": "do not resume a stopped run"},
     "force": {"action": "store_true", "help": "load all files again"},
+    "replace": {"action": "store_true", "help": "let an overwritten archive replace its own rows"},
+    "all_columns": {"action": "store_true", "help": "keep every column of the downloads, also on the graph's nodes"},
     **{name: {"type": int} for name in ("offset", "limit", "pages", "run_year")},
 }
 
@@ -88,9 +92,11 @@ def load(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str | N
     return loads.load_data_folder(downloads.read_download_folder(spark, input_dir), output_dir, **vocabulary).path
 
 
-def load_new(spark: SparkSession, input_dir: str, output_dir: str, kind: str, force: bool = False) -> DataFrame:
-    """Append the yearly archives that have arrived since the last run."""
-    return ingest_incremental(spark, input_dir, kind, output_dir, force).groupBy("file_year").count()
+def load_new(
+    spark: SparkSession, input_dir: str, output_dir: str, kind: str, force: bool = False, replace: bool = False
+) -> DataFrame:
+    """Append the yearly archives that have arrived, or become complete, since the last run."""
+    return ingest_incremental(spark, input_dir, kind, output_dir, force, replace).groupBy("file_year").count()
 
 
 def load_responses(spark: SparkSession, input_dir: str, output_dir: str, endpoint: str) -> DataFrame:
@@ -104,9 +110,11 @@ def stage_columns(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     return stage_all_columns(spark, input_dir, output_dir).orderBy("kind", "column_name")
 
 
-def annotate(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str) -> DataFrame:
+def annotate(
+    spark: SparkSession, input_dir: str, output_dir: str, data_dir: str, all_columns: bool = False
+) -> DataFrame:
     """Stage 1: from a download folder to staged tables and annotation lines."""
-    lines = stages.annotate_exports(spark, input_dir, output_dir, Warehouse(spark, data_dir).lexicon)
+    lines = stages.annotate_exports(spark, input_dir, output_dir, Warehouse(spark, data_dir).lexicon, all_columns)
     n_mentions = "sum(size(title_annotations) + size(abstract_annotations))"
     return lines.selectExpr("count(*) AS n_records", f"{n_mentions} AS n_mentions")
 
@@ -122,11 +130,18 @@ def load_graph(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
     return _node_counts(stages.load_graph_files(spark, input_dir, output_dir))
 
 
-def run_all(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str, restart: bool = False) -> DataFrame:
+def run_all(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    data_dir: str,
+    restart: bool = False,
+    all_columns: bool = False,
+) -> DataFrame:
     """Run or resume all three stages."""
     data = Warehouse(spark, data_dir)
-    loaded = stages.exports_to_graph(spark, input_dir, output_dir, data.lexicon, data["curie_prefixes"], not restart)
-    return _node_counts(loaded)
+    vocabulary = data.lexicon, data["curie_prefixes"]
+    return _node_counts(stages.exports_to_graph(spark, input_dir, output_dir, *vocabulary, not restart, all_columns))
 
 
 def export_subgraph(
@@ -159,10 +174,12 @@ def find_projects(
     offset: int = 0,
     limit: int = DEFAULT_PAGE_SIZE,
     sort_field: str = "appl_id",
+    cursor: str | None = None,
+    lists: dict | None = None,
 ) -> DataFrame:
     """Show one page of a project search."""
-    records = Warehouse(spark, data_dir)["project_records"]
-    return search_projects(records, include, exclude, offset, limit, sort_field, **criteria or {})
+    records, criteria = Warehouse(spark, data_dir)["project_records"], _with_lists(spark, criteria, lists)
+    return search_projects(records, include, exclude, offset, limit, sort_field, cursor=cursor, **criteria)
 
 
 def find_publications(
@@ -172,9 +189,12 @@ def find_publications(
     offset: int = 0,
     limit: int = DEFAULT_PAGE_SIZE,
     sort_field: str = "appl_id",
+    cursor: str | None = None,
+    lists: dict | None = None,
 ) -> DataFrame:
     """Show one page of a publication search."""
-    return search_publications(Warehouse(spark, data_dir).publications, offset, limit, sort_field, **criteria or {})
+    records, criteria = Warehouse(spark, data_dir).publications, _with_lists(spark, criteria, lists)
+    return search_publications(records, offset, limit, sort_field, cursor=cursor, **criteria)
 
 
 def extract_projects(
@@ -247,13 +267,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         with scratch_space(spark):
             result = command(spark, **options)
             if isinstance(result, DataFrame):
-                result.show(n_rows, truncate=80)
+                result.show(n_rows, truncate=0 if "cursor" in result.columns else 80)
             else:
                 print(result)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"grantgraph: {error}\n")
 
 
+def _with_lists(spark: SparkSession, criteria: dict | None, lists: dict | None) -> dict:
+    return (criteria or {}) | {name: spark.read.text(path).where("value != ''") for name, path in (lists or {}).items()}
+
+
 def _node_counts(loaded: Graph) -> DataFrame:
     return loaded.labels().groupBy("label").count().orderBy("label")
 

@@ -1,9 +1,13 @@
 """Saved searches, extracts, and answers to waiting requests. For other criteria, call ``grantgraph.search``."""
 
+from functools import partial, reduce
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
+from grantgraph.operators.lineage import store_counted
 from grantgraph.plans.warehouse import Warehouse
-from grantgraph.search import criteria, extracts, projects, publications, requests
+from grantgraph.search import criteria, extracts, paging, projects, publications, requests, rosters
 from grantgraph.sources.folders import scratch_folder
 
 
@@ -29,6 +33,22 @@ def search_publications(spark: SparkSession, data_dir: str, core_project: str =
     return publications.search_publications(records, offset=59, limit=500, core_proj_nums=[core_project], pmids=[])
 
 
+def page_publications_by_cursor(spark: SparkSession, data_dir: str, pages: int = 3, start: float = 0.5) -> DataFrame:
+    """Jump to the share ``start`` of all publication records, newest first, and go on by cursor for ``pages``."""
+    records, n_records = store_counted(Warehouse(spark, data_dir).publications)
+    search = partial(
+        publications.search_publications, records, limit=paging.MAX_PAGE_SIZE, sort_field="pmid", sort_order="desc"
+    )
+    return reduce(DataFrame.union, islice(paging.pages(search, int(start * n_records)), pages))
+
+
+def search_by_roster(spark: SparkSession, data_dir: str, activity: str = "R01") -> DataFrame:
+    """Every award that is tied to a person, an organization or a city of one kind of grant, and what ties it."""
+    data = Warehouse(spark, data_dir)
+    roster = rosters.roster_lists(data.projects.where(data.projects["activity"] == activity))
+    return rosters.matches_by_value(data["project_records"], roster)
+
+
 def trace_cohort_publications(spark: SparkSession, data_dir: str, mechanism: str = "Research Grants") -> DataFrame:
     """Follow the projects of a funding mechanism to all their publications, and on to every project those credit."""
     cohort = criteria.matching_projects(_projects(spark, data_dir), {"funding_mechanism": [mechanism]})

@@ -1,8 +1,9 @@
 """Search criteria as Spark predicates.
 
 Criteria combine with AND. A list matches any of its values. ``None`` and an empty list do not filter, a
-null in the data never matches, and an unknown criterion is an error. A list of exact values may be of any length,
-or a DataFrame of one column; ``matching_projects`` and ``matching_publications`` join such lists.
+null in the data never matches, and an unknown criterion is an error. Every list may be of any length, or a DataFrame
+of one column, which matches nothing if it is empty. ``matching_projects`` and ``matching_publications`` join such
+lists, and look up parts of names in an index of n-grams.
 """
 
 import operator
@@ -16,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.skew import lookup_join, skew_join
+from grantgraph.operators.substrings import substring_join
 from grantgraph.schemas import PROJECT_RESULT
 
 Criteria = Mapping[str, Any]
 
 # A longer list is joined, because building and planning a literal for each value would take longer.
 _LITERAL_VALUES = 500
+# Unlike exact values, each part of a name is compared with every record.
+_LITERAL_SUBSTRINGS = 50
 
 
 @dataclass(frozen=True)
@@ -49,20 +53,49 @@ class ListCriterion:
         """Whether this is plain equality with one field."""
         return not (self.is_array or self.ignore_case or self.substring)
 
-    def semi_join(self, records: DataFrame, requested: DataFrame | Iterable) -> DataFrame:
-        """The records that an exact criterion matches."""
-        if not isinstance(requested, DataFrame):
-            requested = records.sparkSession.createDataFrame(pa.table({"value": list(requested)}))
-        kind = records.selectExpr(self.field).union(requested).schema[0].dataType
-        wanted = requested.toDF("_value").select(F.col("_value").cast(kind)).distinct()
-        keyed = records.withColumn("_value", F.expr(self.field).cast(kind))
-        return skew_join(keyed, wanted, "_value", "left_semi").drop("_value")
+    @property
+    def can_match_several(self) -> bool:
+        """Whether one record can match more than one of the values."""
+        return self.is_array or self.substring
+
+    def needs_join(self, requested: Any) -> bool:
+        """Whether the values are a table, or too many to write into the plan."""
+        most = _LITERAL_SUBSTRINGS if self.substring else _LITERAL_VALUES
+        return isinstance(requested, DataFrame) or (_is_collection(requested) and len(requested) > most)
+
+    def joined(self, records: DataFrame, requested: DataFrame | Iterable) -> DataFrame:
+        """The records that match any of the values, each with ``_n_matched``, the number of distinct ones it matches.
+
+        Names and arrays are matched once per distinct content of the field, and the records only look that up.
+        """
+        if not self.can_match_several:
+            keyed, wanted = self._comparable(records.withColumn("_value", F.expr(self.field)), requested)
+            return skew_join(keyed, wanted, "_value", "left_semi").selectExpr(*records.columns, "1 AS _n_matched")
+        found = self.matched_values(records, requested, self.field).groupBy(F.col("owner").alias("_field"))
+        counts = found.agg(F.expr("int(count(*)) AS _n_matched"))
+        return lookup_join(records.withColumn("_field", F.expr(self.field)), counts, "_field").drop("_field")
+
+    def matched_values(self, records: DataFrame, requested: DataFrame | Iterable, owner: str) -> DataFrame:
+        """The distinct pairs of a record's ``owner``, a SQL expression, and a ``list_value`` that it matches."""
+        value = f"explode({self.field})" if self.is_array else self.field
+        values, wanted = self._comparable(records.selectExpr(f"{owner} AS owner", f"{value} AS _value"), requested)
+        pairs = substring_join(values.select("_value"), wanted) if self.substring else wanted.select("_value", "_value")
+        found = skew_join(values.dropna().distinct(), pairs.toDF("_value", "list_value"), "_value").drop("_value")
+        return found.distinct() if self.is_array else found
 
     def n_matched(self, requested: Any) -> Column:
-        """How many of the distinct values a record matches."""
-        can_match_several = self.is_array or self.substring
-        parts = [[value] for value in self._distinct(requested)] if can_match_several else [requested]
-        return reduce(operator.add, (F.when(self(part), 1).otherwise(0) for part in parts))
+        """How many of the distinct values a matching record matches."""
+        if not self.can_match_several:
+            return F.lit(1)
+        return F.size(F.filter(F.array(*(self([value]) for value in self._distinct(requested))), lambda found: found))
+
+    def _comparable(self, rows: DataFrame, requested: DataFrame | Iterable) -> tuple[DataFrame, DataFrame]:
+        """The rows and the distinct requested values, with a ``_value`` of one type and case on both sides."""
+        if not isinstance(requested, DataFrame):
+            requested = rows.sparkSession.createDataFrame(pa.table({"value": list(requested)}))
+        value = F.col("_value").cast(rows.select("_value").union(requested).schema[0].dataType)
+        value = F.lower(value) if self.ignore_case else value
+        return rows.withColumn("_value", value), requested.toDF("_value").select(value.alias("_value")).distinct()
 
     def _distinct(self, requested: Any) -> list:
         values = requested if _is_collection(requested) else [requested]
@@ -155,14 +188,22 @@ PUBLICATION_FILTERS = {
 
 def matching_projects(records: DataFrame, criteria: Criteria) -> DataFrame:
     """The project records that meet all criteria."""
-    return _matching(records, _project_criteria(criteria))
+    return _matching(records, _project_criteria(criteria)).drop("_score")
+
+
+def scored_projects(records: DataFrame, criteria: Criteria) -> DataFrame:
+    """The matching project records, each with its ``score``: how many of the values in the lists it has."""
+    given = _project_criteria(criteria)
+    lists = [(each, value) for each, value in given if isinstance(each, ListCriterion) and not each.needs_join(value)]
+    score = sum((each.n_matched(value) for each, value in lists), F.col("_score"))
+    return _matching(records, given).withColumn("score", score).drop("_score")
 
 
 def matching_publications(records: DataFrame, criteria: Criteria) -> DataFrame:
     """The publication records that meet all criteria."""
     _require_known(criteria, PUBLICATION_FILTERS, "criterion")
     given = [(PUBLICATION_FILTERS[name], value) for name, value in criteria.items() if _is_given(value)]
-    return _matching(records, given)
+    return _matching(records, given).drop("_score")
 
 
 def project_filter(criteria: Criteria) -> Column:
@@ -176,25 +217,18 @@ def pushable_filter(criteria: Criteria) -> Column:
     return _all(each(value) for each, value in given if not isinstance(each, ListCriterion) or each.is_exact)
 
 
-def project_relevance(criteria: Criteria) -> Column:
-    """How many of the values in the criteria's lists a matching project record has."""
-    lists = [(each, value) for each, value in _project_criteria(criteria) if isinstance(each, ListCriterion)]
-    return sum((1 if _is_joined(each, value) else each.n_matched(value) for each, value in lists), F.lit(0))
-
-
 def _matching(records: DataFrame, given: list[tuple[Callable[[Any], Column], Any]]) -> DataFrame:
+    """The matches, with the ``_score`` of the joined lists, which meet only the records that pass the filters."""
     matches = records.where(_all(each(value) for each, value in given if not _is_joined(each, value)))
+    matches = matches.withColumn("_score", F.lit(0))
     for criterion, value in given:
         if _is_joined(criterion, value):
-            matches = criterion.semi_join(matches, value)
+            matches = criterion.joined(matches, value).selectExpr(*records.columns, "_score + _n_matched AS _score")
     return matches
 
 
 def _is_joined(criterion: Callable[[Any], Column], value: Any) -> bool:
-    is_exact = isinstance(criterion, ListCriterion) and criterion.is_exact
-    if isinstance(value, DataFrame) and not is_exact:
-        raise ValueError("Only a list of exact values may be a table")
-    return is_exact and (isinstance(value, DataFrame) or (_is_collection(value) and len(value) > _LITERAL_VALUES))
+    return isinstance(criterion, ListCriterion) and criterion.needs_join(value)
 
 
 def _project_criteria(criteria: Criteria) -> list[tuple[Callable[[Any], Column], Any]]:

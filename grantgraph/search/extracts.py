@@ -6,9 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from grantgraph.operators.lineage import store
-from grantgraph.operators.ranking import Order
 from grantgraph.schemas import PROJECT_RESULT, PUBLICATION_RESULT
 from grantgraph.search.criteria import matching_publications
+from grantgraph.search.cursors import SortKey
 from grantgraph.search.paging import MAX_PAGE_SIZE, first_positions, select_fields
 from grantgraph.search.projects import ordered_matches
 from grantgraph.search.publications import publication_order
@@ -57,7 +57,7 @@ def extract_publications(
     return _save(places.orderBy("position").select(*fields), f"{output_dir}/publication_data").join(places, fields)
 
 
-def _places(matches: DataFrame, key: Sequence[str], order: Order, pages: int, page_size: int) -> DataFrame:
+def _places(matches: DataFrame, key: Sequence[str], order: Sequence[SortKey], pages: int, page_size: int) -> DataFrame:
     if pages < 1 or page_size < 1:
         raise ValueError("An extract needs at least one page of at least one record")
     first = first_positions(matches, order, pages * page_size)

@@ -1,11 +1,12 @@
 """Field lists, sort orders and pages."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from grantgraph.operators.ranking import Order, top_rows
+from grantgraph.operators.lineage import store_measured
+from grantgraph.operators.ranking import top_rows
+from grantgraph.search.cursors import NEAR_ROWS, START, Cursor, SortKey, cursor_text, sort_columns
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 500
@@ -28,21 +29,49 @@ def select_fields(columns: Sequence[str], include: Sequence[str] = (), exclude:
     return [column for column in included if column not in excluded]
 
 
-def sort_key(columns: Sequence[str], sort_field: str, sort_order: str = "asc") -> Column:
+def sort_key(columns: Sequence[str], sort_field: str, sort_order: str = "asc") -> SortKey:
     """The order by one field, with nulls last in both directions."""
-    directions = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
-    if sort_order not in directions:
+    if sort_order not in ("asc", "desc"):
         raise ValueError(f"Unknown sort order: {sort_order}")
-    return directions[sort_order](field_name(columns, sort_field))
+    return SortKey(field_name(columns, sort_field), sort_order == "desc")
 
 
-def first_positions(df: DataFrame, order: Order, n: int) -> DataFrame:
-    """The first ``n`` rows with their zero-based ``position``. ``order`` must leave no ties."""
-    return top_rows(df, [], order, n).selectExpr("bigint(rank - 1) AS position", *df.columns)
+def first_positions(df: DataFrame, order: Sequence[SortKey], n: int, start: int = 0) -> DataFrame:
+    """The first ``n`` rows with their ``position``, counted from ``start``. ``order`` must leave no ties."""
+    return top_rows(df, [], sort_columns(order), n).selectExpr(f"rank - 1 + {start}L AS position", *df.columns)
 
 
-def page(df: DataFrame, order: Order, offset: int = 0, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """The ``limit`` rows after the first ``offset``, in order, each with its ``position`` among all rows."""
+def page(
+    df: DataFrame,
+    order: Sequence[SortKey],
+    offset: int = 0,
+    limit: int = DEFAULT_PAGE_SIZE,
+    cursor: str | None = None,
+    near_rows: int = NEAR_ROWS,
+) -> DataFrame:
+    """The ``limit`` rows after the first ``offset``, in order, each with its ``position`` among all rows.
+
+    With a ``cursor``, the offset counts from there, and each row gets the ``cursor`` that continues after it. The first
+    one is ``cursors.START``. However far in a page lies, no more than ``near_rows`` rows before it are sorted.
+    """
     if offset < 0 or not 1 <= limit <= MAX_PAGE_SIZE:
         raise ValueError(f"A page needs an offset of 0 or more and a limit from 1 to {MAX_PAGE_SIZE}")
-    return first_positions(df, order, offset + limit).where(f"position >= {offset}").orderBy("position")
+    given = Cursor.parse(cursor or START, order)
+    first = given.n_passed + offset
+    if near := given.moved_towards(df, first, near_rows):
+        rows = first_positions(df.where(near.ahead(df)), order, first + limit - near.n_passed, near.n_passed)
+    else:
+        rows = first_positions(df.limit(0), order, limit)
+    rows = rows.where(f"position >= {first}").orderBy("position")
+    return rows.withColumn("cursor", cursor_text(order)) if cursor else rows
+
+
+def pages(search: Callable[..., DataFrame], offset: int = 0) -> Iterator[DataFrame]:
+    """The stored pages of a ``search``, which takes an ``offset`` and a ``cursor``, up to the first empty one."""
+    cursor = START
+    while True:
+        rows, measured = store_measured(search(offset=offset, cursor=cursor), last="max_by(cursor, position)")
+        offset, cursor = 0, measured["last"]
+        yield rows.drop("cursor")
+        if cursor is None:
+            return

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from grantgraph.annotation.records import Records
 from grantgraph.annotation.tagger import Tagger
-from grantgraph.operators.ranking import Order, with_position
-from grantgraph.search.criteria import Criteria, matching_projects, project_filter, project_relevance, pushable_filter
+from grantgraph.operators.ranking import with_position
+from grantgraph.search.criteria import Criteria, matching_projects, project_filter, pushable_filter, scored_projects
+from grantgraph.search.cursors import SortKey, sort_columns
 from grantgraph.search.paging import DEFAULT_PAGE_SIZE, page, select_fields, sort_key
 
 
@@ -23,32 +24,33 @@ def search_projects(
     limit: int = DEFAULT_PAGE_SIZE,
     sort_field: str = "appl_id",
     sort_order: str = "asc",
+    cursor: str | None = None,
     **criteria: Any,
 ) -> DataFrame:
     """One page of the records that meet ``criteria``: their ``position`` and the chosen fields.
 
-    The criteria are those of ``search.criteria.PROJECT_FILTERS`` and ``PROJECT_OPTIONS``.
+    The criteria are those of ``search.criteria.PROJECT_FILTERS`` and ``PROJECT_OPTIONS``. See ``paging.page`` for the
+    ``cursor``.
     """
     fields = select_fields(records.columns, include, exclude)
     matches, order = ordered_matches(records, criteria, sort_field, sort_order)
-    return page(matches, order, offset, limit).select("position", *fields)
+    return page(matches, order, offset, limit, cursor).select("position", *fields, *(["cursor"] if cursor else []))
 
 
 def ordered_matches(
     records: DataFrame, criteria: Criteria, sort_field: str = "appl_id", sort_order: str = "asc"
-) -> tuple[DataFrame, Order]:
+) -> tuple[DataFrame, list[SortKey]]:
     """The matching records and their total order: by ``score`` if relevance is used, the sort field, then the id."""
-    matches = matching_projects(records, criteria)
-    order = [sort_key(records.columns, sort_field, sort_order), "appl_id"]
+    order = [sort_key(records.columns, sort_field, sort_order), SortKey("appl_id")]
     if criteria.get("use_relevance"):
-        return matches.withColumn("score", project_relevance(criteria)), [F.desc("score"), *order]
-    return matches, order
+        return scored_projects(records, criteria), [SortKey("score", descending=True), *order]
+    return matching_projects(records, criteria), order
 
 
 def rank_by_relevance(records: DataFrame, **criteria: Any) -> DataFrame:
     """All matches with their ``score``, the number of requested values that they match, and their ``position``."""
     matches, order = ordered_matches(records, {**criteria, "use_relevance": True})
-    return with_position(matches.select("appl_id", "score"), order)
+    return with_position(matches.select("appl_id", "score"), sort_columns(order))
 
 
 def run_searches(records: DataFrame, searches: Mapping[str, Criteria], *columns: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store
-from grantgraph.operators.ranking import Order
 from grantgraph.operators.skew import skew_join
 from grantgraph.search.criteria import matching_publications
+from grantgraph.search.cursors import SortKey
 from grantgraph.search.paging import DEFAULT_PAGE_SIZE, page, sort_key
 
 
@@ -19,9 +19,9 @@ def publication_records(publinks: DataFrame, projects: DataFrame) -> DataFrame:
     return skew_join(links, latest, "core_project_num")
 
 
-def publication_order(records: DataFrame, sort_field: str = "appl_id", sort_order: str = "asc") -> Order:
+def publication_order(records: DataFrame, sort_field: str = "appl_id", sort_order: str = "asc") -> list[SortKey]:
     """A total order of publication records that starts with the sort field."""
-    return [sort_key(records.columns, sort_field, sort_order), "appl_id", "pmid"]
+    return [sort_key(records.columns, sort_field, sort_order), SortKey("appl_id"), SortKey("pmid")]
 
 
 def search_publications(
@@ -30,11 +30,12 @@ def search_publications(
     limit: int = DEFAULT_PAGE_SIZE,
     sort_field: str = "appl_id",
     sort_order: str = "asc",
+    cursor: str | None = None,
     **criteria: Any,
 ) -> DataFrame:
     """One page of the records that match ``application_ids``, ``pmids`` and ``core_proj_nums``, lists or tables."""
     order = publication_order(records, sort_field, sort_order)
-    return page(matching_publications(records, criteria), order, offset, limit)
+    return page(matching_publications(records, criteria), order, offset, limit, cursor)
 
 
 def trace_cohort(records: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """The command line."""
 
+import json
+import re
+
 import pytest
 
 from grantgraph.cli import main
@@ -36,6 +39,15 @@ def test_searching(run, odd_dir):
     assert "|0|61|\n|1|70|" in printed
 
 
+def test_searching_with_a_list_in_a_file_and_a_cursor(run, odd_dir, tmp_path, capsys):
+    (tmp_path / "ids.txt").write_text("70\n\n61\n")
+    search = ["find-projects", "--data-dir", odd_dir, "--include", "ApplId", "--limit", "1"]
+    search += ["--lists", json.dumps({"appl_ids": str(tmp_path / "ids.txt")})]
+    main([*search, "--cursor", "*"])
+    cursor = re.search(r"\{.*\}", capsys.readouterr().out)[0]
+    assert "|1|70|" in run(*search, "--cursor", cursor)
+
+
 def test_a_job_publishes_its_result(spark, run, odd_dir, tmp_path):
     folders = ("--data-dir", odd_dir, "--output-dir", tmp_path)
     run("run-job", "--job", "missing_export_files", "--arguments", '{"run_year": 1986}', *folders)
