@@ -19,7 +19,7 @@ from grantgraph.schemas import ANNOTATION, MENTION
 
 RECORD_KEY = ("application_id", "record_no")
 # The most abstracts of one application that are left to a single task.
-_TASK_TEXTS = 10_000
+TASK_TEXTS = 10_000
 
 
 def require_text(df: DataFrame, column: str, *others: str) -> DataFrame:
@@ -32,12 +32,14 @@ class Records:
     """One record per titled application and abstract, or one without an abstract if it has none.
 
     ``record_no`` counts an application's abstracts from 1 by their ``load_order``. Titles and abstracts are worked
-    on where they are read, and only what comes of that is shuffled to pair them.
+    on where they are read, and only what comes of that is shuffled to pair them. ``is_bucketed`` says that both tables
+    are stored in the same buckets, none of them overfull, so that pairing needs no shuffle at all.
     """
 
     projects: DataFrame
     abstracts: DataFrame
-    task_rows: int = _TASK_TEXTS
+    task_rows: int = TASK_TEXTS
+    is_bucketed: bool = False
 
     def texts(self) -> DataFrame:
         """Each record's title and abstract, and whether the abstract is ``annotatable``."""
@@ -54,6 +56,10 @@ class Records:
         bodies = self._bodies.withColumn("annotatable", annotatable(F.col("abstract_text"))).selectExpr(
             "application_id", "load_order", "annotatable", "if(annotatable, abstract_text, NULL) abstract_annotations"
         )
+        # Tagging would lose the buckets, and mentions with all their matches are several times the size of their text.
+        if self.is_bucketed or "matches" in fields:
+            paired = self._paired(titles, bodies).fillna(False, "annotatable")
+            return tagger.tag(paired, ["title_annotations", "abstract_annotations"], fields)
         paired = self._paired(
             tagger.tag(titles, ["title_annotations"], fields), tagger.tag(bodies, ["abstract_annotations"], fields)
         )
@@ -76,7 +82,7 @@ class Records:
 
     @cached_property
     def _has_hot_application(self) -> bool:
-        return has_hot_group(self.abstracts, "application_id", self.task_rows)
+        return not self.is_bucketed and has_hot_group(self.abstracts, "application_id", self.task_rows)
 
     def _paired(self, titles: DataFrame, bodies: DataFrame) -> DataFrame:
         """Numbering and joining share one shuffle, unless an application has more abstracts than a task should sort."""
@@ -91,7 +97,7 @@ class Records:
         return paired.withColumn("record_no", F.expr("int(coalesce(position, 0) + 1)")).drop("position")
 
 
-def project_texts(projects: DataFrame, abstracts: DataFrame, task_rows: int = _TASK_TEXTS) -> DataFrame:
+def project_texts(projects: DataFrame, abstracts: DataFrame, task_rows: int = TASK_TEXTS) -> DataFrame:
     """The texts of the ``Records`` of two tables."""
     return Records(projects, abstracts, task_rows).texts()
 

@@ -37,12 +37,8 @@ class SavedAnnotations:
         lexicon, every record has changed. A refresh that keeps everything writes nothing.
         """
         fingerprint = F.sha2(F.concat_ws(" ", "digest", F.lit(str(lexicon.fingerprint()))), 256)
-        saved = self._live_rows().selectExpr(*RECORD_KEY, "fingerprint AS saved")
-        action = """CASE WHEN saved IS NULL THEN 'added' WHEN fingerprint IS NULL THEN 'removed'
-                         WHEN saved = fingerprint THEN 'kept' ELSE 'changed' END AS action"""
-        compared = records.digests().withColumn("fingerprint", fingerprint).join(saved, list(RECORD_KEY), "full")
         actions, counts = store_measured(
-            compared.selectExpr(*RECORD_KEY, "load_order", "fingerprint", action),
+            self._actions(records.digests().withColumn("fingerprint", fingerprint).drop("digest")),
             stale="count_if(action IN ('added', 'changed'))",
             removed="count_if(action = 'removed')",
         )
@@ -57,6 +53,22 @@ class SavedAnnotations:
             self.table.add_merged(changes.withColumn("batch_no", F.lit(batch_no).cast(LONG)), batch_no)
         return actions.select(*RECORD_KEY, "action")
 
+    def start_from(self, other: "SavedAnnotations") -> None:
+        """If nothing is saved here yet, copy what another table has, so that a refresh tags only the difference."""
+        if other.table.batch_numbers() and not self.table.batch_numbers():
+            self.table.add_merged(other._live_rows().withColumn("batch_no", F.lit(0).cast(LONG)), 0)
+
+    def actions_since(self, earlier: "SavedAnnotations") -> DataFrame:
+        """The ``action`` that takes each record from an earlier table to this one."""
+        return earlier._actions(self._live_rows().select(*RECORD_KEY, "fingerprint")).drop("fingerprint")
+
+    def _actions(self, wanted: DataFrame) -> DataFrame:
+        """The records that are saved or ``wanted``, each with the ``action`` that gives it its wanted fingerprint."""
+        saved = self._live_rows().selectExpr(*RECORD_KEY, "fingerprint AS saved")
+        action = """CASE WHEN saved IS NULL THEN 'added' WHEN fingerprint IS NULL THEN 'removed'
+                         WHEN saved = fingerprint THEN 'kept' ELSE 'changed' END AS action"""
+        return wanted.join(saved, list(RECORD_KEY), "full").selectExpr(*wanted.columns, action)
+
     def _live_rows(self) -> DataFrame:
         return self.table.read().where("fingerprint IS NOT NULL")
 

@@ -1,10 +1,14 @@
-"""Jobs that find and ground entities in project texts."""
+"""Jobs that find and ground entities in project texts.
+
+A ``records_dir`` names the output of ``bucket_project_texts``, from which titles and abstracts pair without a shuffle.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph import stages
 from grantgraph.annotation import entities, records
+from grantgraph.annotation.bucketed import save_bucketed
 from grantgraph.annotation.lexicon import Lexicon, curie_spellings
 from grantgraph.annotation.saved import SavedAnnotations, describe_refresh
 from grantgraph.annotation.tagger import Tagger
@@ -15,26 +19,36 @@ from grantgraph.sources.folders import Versions, scratch_folder
 from grantgraph.sources.text_files import read_annotations, write_annotations
 
 
-def project_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_project_texts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Store projects and abstracts in matching buckets, and pair them from there without a shuffle."""
+    data = Warehouse(spark, data_dir)
+    return save_bucketed(data.projects, data.abstracts, output_dir or scratch_folder(spark, "texts"), n_buckets).texts()
+
+
+def project_texts(spark: SparkSession, data_dir: str, records_dir: str | None = None) -> DataFrame:
     """Each titled application with each of its abstracts, and whether that abstract is worth annotating."""
-    return Warehouse(spark, data_dir).records.texts()
+    return Warehouse(spark, data_dir, records_dir=records_dir).records.texts()
 
 
-def find_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_mentions(spark: SparkSession, data_dir: str, records_dir: str | None = None) -> DataFrame:
     """The spans of all titles and abstracts that name a lexicon entity."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, data_dir, records_dir=records_dir)
     return records.find_mentions(data.records, data.lexicon)
 
 
-def ground_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ground_mentions(spark: SparkSession, data_dir: str, records_dir: str | None = None) -> DataFrame:
     """The ranked lexicon entries that each mention may mean."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, data_dir, records_dir=records_dir)
     return records.ground_mentions(data.records, data.lexicon)
 
 
-def annotate_projects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def annotate_projects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, records_dir: str | None = None
+) -> DataFrame:
     """Annotate the stored projects, publish the result as JSON lines, and return those lines."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, data_dir, records_dir=records_dir)
     with Versions(spark, output_dir or scratch_folder(spark, "annotations")).publish() as folder:
         write_annotations(records.annotate_projects(data.records, data.lexicon), folder)
     return read_annotations(spark, folder)
@@ -52,9 +66,11 @@ def annotate_exports(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def save_annotations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def save_annotations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, records_dir: str | None = None
+) -> DataFrame:
     """Bring saved annotations up to date, tagging only new and changed records, and count what was done."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, data_dir, records_dir=records_dir)
     saved = SavedAnnotations(spark, output_dir or scratch_folder(spark, "annotations"))
     return saved.refresh(data.records, data.lexicon).groupBy("action").agg(F.count("*").alias("n_records"))
 
@@ -62,14 +78,18 @@ def save_annotations(spark: SparkSession, data_dir: str, output_dir: str | None
 def refresh_annotations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2025
 ) -> DataFrame:
-    """Save the annotations as they stood before ``year``, apply that year's files, and show each record's change."""
-    data = Warehouse(spark, data_dir)
-    saved = SavedAnnotations(spark, output_dir or scratch_folder(spark, "annotations"))
+    """Save the annotations as they stood before ``year``, apply that year's files, and show each record's change.
+
+    The earlier state is a table of its own, so a second run gives the same rows, and tags and writes nothing.
+    """
+    data, root = Warehouse(spark, data_dir), output_dir or scratch_folder(spark, "annotations")
+    saved, before = SavedAnnotations(spark, root), SavedAnnotations(spark, f"{root}/before_{year}")
     projects, abstracts = (data.lines(name).where(F.col("file_year") < year) for name in ("projects", "abstracts"))
-    saved.refresh(records.Records(current_projects(projects), abstracts), data.lexicon)
-    before = saved.read()
-    actions = saved.refresh(data.records, data.lexicon)
-    return describe_refresh(actions, before, saved.read(), data["curie_prefixes"])
+    before.start_from(saved)
+    before.refresh(records.Records(current_projects(projects), abstracts), data.lexicon)
+    saved.start_from(before)
+    saved.refresh(data.records, data.lexicon)
+    return describe_refresh(saved.actions_since(before), before.read(), saved.read(), data["curie_prefixes"])
 
 
 def normalize_curies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from grantgraph.annotation.bucketed import read_bucketed
 from grantgraph.annotation.entities import entities_of_terms, entity_sets
 from grantgraph.annotation.lexicon import Lexicon
 from grantgraph.annotation.records import Records, record_terms, terms_of_records
@@ -24,11 +25,12 @@ class Warehouse(DataFolder):
     """``warehouse[name]`` is a table as stored; the attributes are derived from those.
 
     With an ``annotations_dir``, terms and entities come from saved annotations, and with a ``graph_dir`` the graph
-    is a saved one. No text is tagged for them then.
+    is a saved one. No text is tagged for them then. With a ``records_dir``, records come from bucketed tables.
     """
 
     annotations_dir: str | None = None
     graph_dir: str | None = None
+    records_dir: str | None = None
 
     def lines(self, name: str) -> DataFrame:
         """A table of export lines, with its ``row_no`` as ``load_order``."""
@@ -77,6 +79,8 @@ class Warehouse(DataFolder):
     @cached_property
     def records(self) -> Records:
         """Titled applications paired with their abstracts."""
+        if self.records_dir:
+            return read_bucketed(self.spark, self.records_dir)
         return Records(self.projects, self.abstracts)
 
     @cached_property

@@ -34,7 +34,10 @@ def test_refreshed_annotations_equal_a_full_annotation_and_serve_reports(spark,
     assert_matches_sql(SavedAnnotations(spark, saved).read(), odd_dir, "annotate_projects")
 
     forbid_tagging(monkeypatch)
+    written = set(tmp_path.rglob("*"))
+    assert_rows(JOBS["refresh_annotations"](spark, odd_dir, saved), actions)
     assert rows_of(JOBS["save_annotations"](spark, odd_dir, saved), "action") == [("kept",)]
+    assert set(tmp_path.rglob("*")) == written
     assert SavedAnnotations(spark, saved).table.batch_numbers() == [0, 1]
     for name in ("entity_cooccurrence", "entity_funding_by_year", "institute_entity_profile"):
         assert_matches_sql(JOBS[name](spark, odd_dir, annotations_dir=saved), odd_dir, name)
@@ -119,7 +122,7 @@ def test_staging_keeps_every_source_column(spark, tmp_path):
         ),
         "RePORTER_PRJ_C_FY2021.zip": odd_tables.zipped("_line_no,Id\né,1\n"),
         "RePORTER_PRJ_C_FY2022.zip": b"",
-        "RePORTER_PUBLINK_C_2020.zip": odd_tables.zipped("PMID\nNULL\n"),
+        "RePORTER_PUBLINK_C_2020.zip": odd_tables.zipped("PMID,LOAD_ORDER\nNULL,7\n"),
         "Patents_1.csv": b"OLD\n1\n",
         "Patents_2.csv": b"NO_RECORDS\n",
     }
@@ -133,6 +136,7 @@ def test_staging_keeps_every_source_column(spark, tmp_path):
             ("project", "odd.`name", 1, 2020, 2020, 3, 1, 1, len(awkward)),
             ("project", "_line_no", 1, 2021, 2021, 3, 1, 1, 1),
             ("publink", "pmid", 1, 2020, 2020, 1, 0, 0, 0),
+            ("publink", "load_order", 1, 2020, 2020, 1, 1, 1, 1),
             ("patent", "no_records", 1, 2, 2, 0, 0, 0, 0),
         ],
     )
