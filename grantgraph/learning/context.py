@@ -19,12 +19,13 @@ from grantgraph.operators.skew import skew_join
 
 # How much each part adds to a score of at most 1.
 SPELLING_SHARE = 0.25
-STATUS_SHARE = 0.25
+STANDING_SHARE = 0.25
 CONTEXT_SHARE = 0.5
-# How much each status of a written form speaks for its entry.
-STANDING = {"name": 1.0, "synonym": 0.5, "former_name": 0.0}
+# How much each status of a written form speaks for its entry, from the best to the worst. Without one, nothing does.
+STANDING = {"name": 1.0, "synonym": 0.55, "former_name": 0.1}
 
 _MENTION = (*RECORD_KEY, "field", "start")
+_CANDIDATE = ("db", "id", "entry_name", "weight")
 # Half of the closeness ignores case, so that a change of case costs less than a change of punctuation.
 _SPELLING = """array_max(transform(surfaces, surface -> if(text = surface, 1D,
     1 - (levenshtein(text, surface) + levenshtein(lower(text), lower(surface)))
@@ -32,33 +33,45 @@ _SPELLING = """array_max(transform(surfaces, surface -> if(text = surface, 1D,
 
 
 def score_matches(records: Records, lexicon: Lexicon, model_dir: str, statuses: DataFrame | None = None) -> DataFrame:
-    """One row per mention and entry that it may mean, ranked from 1 by a ``score`` made of three parts.
+    """One row per mention and candidate, with its ``match_rank`` from 1 by a ``score`` made of three parts.
 
-    ``spelling`` is the closeness to the entry's nearest written form. ``status`` grows with the entry's weight
-    among the candidates, and with the form being its own name and not a synonym. ``context`` is the entry's
-    probability given the record's words, and 1 for a sole candidate.
-
-    ``statuses`` may give the ``status`` of rows of ``surface, db, id``. A form that it does not rate counts as a name
-    if it spells the entry's name, and else as a synonym.
+    ``spelling`` is the closeness to the candidate's nearest written form, and 1 only with ``exact_spelling``.
+    ``standing`` grows with its weight among the candidates and with its ``status``, the best that ``statuses`` (rows of
+    ``surface, db, id, status``) gives the entry for the mention's key. ``context`` is the entry's probability given the
+    record's words. Ties go by ``weight_rank``, the candidate's place among the mention's matches.
     """
     tagger = Tagger(_candidates(lexicon, statuses))
-    mentions = store(mention_rows(records.tagged(tagger, ["start", "text", "candidates"])))
+    mentions = store(mention_rows(records.tagged(tagger, ["start", "text", "surface_key", "in_doubt", "candidates"])))
     documents = store(with_words(records.texts().drop("annotatable"), *RECORD_KEY))
 
-    options = mentions.selectExpr(*_MENTION, "text", "size(candidates) > 1 AS in_doubt", "inline(candidates)")
-    certain, doubtful = options.where("NOT in_doubt"), options.where("in_doubt")
-    fits = _fits(certain, doubtful, documents, model_dir)
+    options = mentions.selectExpr("* EXCEPT (candidates)", "size(candidates) = 1 AS is_sole", "inline(candidates)")
+    fits = _fits(options.where("NOT in_doubt"), options.where("in_doubt"), documents, model_dir)
 
     # A window holds the candidates of one mention.
     one_mention = Window.partitionBy(*_MENTION)
-    odds = F.exp(F.col("fit") - F.max("fit").over(one_mention))
-    weighed = doubtful.join(fits, [*RECORD_KEY, "label"]).withColumn("odds", odds)
-    ranked = _scored(weighed, F.col("odds") / F.sum("odds").over(one_mention)).withColumn(
-        "match_rank", F.row_number().over(one_mention.orderBy(F.desc("score"), "db", "id"))
-    )
-    return ranked.union(_scored(certain, F.lit(1.0)).withColumn("match_rank", F.lit(1))).withColumnsRenamed(
-        {"start": "start_pos", "text": "mention_text"}
+    odds = F.coalesce(F.exp(F.col("fit") - F.max("fit").over(one_mention)), F.lit(1.0))
+    weighed = options.where("NOT is_sole").join(fits, [*RECORD_KEY, "label"], "left").withColumn("odds", odds)
+    # Added up in a fixed order, so that equal texts get equal scores to the last digit.
+    in_order = one_mention.orderBy("weight_rank").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = _scored(weighed, F.col("odds") / F.sum(F.expr("odds / n_of_label")).over(in_order)).withColumn(
+        "match_rank", F.row_number().over(one_mention.orderBy(F.desc("score"), "weight_rank"))
     )
+    sole = _scored(options.where("is_sole"), F.lit(1.0)).withColumn("match_rank", F.lit(1))
+    return ranked.union(sole).withColumnsRenamed({"start": "start_pos", "text": "mention_text"})
+
+
+def ranking_accuracy(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row: the ``n_judged`` curated labels, and the shares of them that rank first ``by_score`` and ``by_weight``.
+
+    A label, repeated or not, is judged at the first mention of its surface in its application's first abstract.
+    """
+    place = ["application_id", "surface_key"]
+    winners = {"by_score": "match_rank", "by_weight": "weight_rank"}
+    firsts = (F.expr(f"min(if({rank} = 1, struct(start_pos, db, id), NULL)) {name}") for name, rank in winners.items())
+    guesses = scored.where("record_no = 1 AND field = 'abstract'").groupBy(*place).agg(*firsts)
+    judged = skew_join(labels.withColumn("surface_key", surface_key("surface")), guesses, place)
+    shares = (f"avg(int({name}.db = db AND {name}.id = id)) AS {name}" for name in winners)
+    return judged.selectExpr("count(*) AS n_judged", *shares)
 
 
 def _fits(certain: DataFrame, doubtful: DataFrame, documents: DataFrame, model_dir: str) -> DataFrame:
@@ -72,26 +85,31 @@ def _fits(certain: DataFrame, doubtful: DataFrame, documents: DataFrame, model_d
 
 
 def _scored(options: DataFrame, context: Column) -> DataFrame:
-    parts = (F.expr(_SPELLING).alias("spelling"), "status", context.alias("context"))
-    score = F.expr(f"{SPELLING_SHARE}D * spelling + {STATUS_SHARE}D * status + {CONTEXT_SHARE}D * context")
-    return options.select(*_MENTION, "text", "db", "id", "entry_name", *parts).withColumn("score", score)
+    facts = (F.expr("array_contains(surfaces, text) AS exact_spelling"), "status", "weight_rank")
+    parts = (F.expr(_SPELLING).alias("spelling"), "standing", F.least(context, F.lit(1.0)).alias("context"))
+    score = F.expr(f"{SPELLING_SHARE}D * spelling + {STANDING_SHARE}D * standing + {CONTEXT_SHARE}D * context")
+    return options.select(*_MENTION, "text", "surface_key", *_CANDIDATE, *facts, *parts).withColumn("score", score)
 
 
 def _candidates(lexicon: Lexicon, statuses: DataFrame | None) -> DataFrame:
-    """Each key's entries, with their ``label`` for the word model, their ``status`` and their written ``surfaces``."""
-    entries = lexicon.entries.groupBy("surface_key", "db", "id").agg(
-        F.expr("min(struct(-weight, entry_name)).entry_name AS entry_name"),
-        F.expr("greatest(max(weight), 0) AS weight"),
-        F.bool_or(surface_key("entry_name") == F.col("surface_key")).alias("is_name"),
-        F.expr("sort_array(collect_set(surface)) AS surfaces"),
-    )
-    standing = F.when(F.col("is_name"), STANDING["name"]).otherwise(STANDING["synonym"])
-    if statuses is not None:
-        stated = F.max(F.coalesce(*(F.when(F.col("status") == name, value) for name, value in STANDING.items())))
-        ratings = statuses.groupBy(surface_key("surface").alias("surface_key"), "db", "id").agg(stated.alias("stated"))
-        entries, standing = entries.join(ratings, ["surface_key", "db", "id"], "left"), F.coalesce("stated", standing)
-    relative_weight = F.try_divide("weight", F.max("weight").over(Window.partitionBy("surface_key")))
-    status = (F.coalesce(relative_weight, F.lit(1.0)) + standing) / 2
-    rated = entries.withColumns({"label": raw_curie(F.struct("db", "id")), "status": status})
-    candidates = F.collect_list(F.struct("db", "id", "entry_name", "label", "status", "surfaces"))
-    return rated.groupBy("surface_key").agg(candidates.alias("candidates"))
+    """Each key's candidates with their ``label`` for the word model, and whether they leave the entry ``in_doubt``."""
+    entry = ["surface_key", "db", "id"]
+    candidates = lexicon.entries.groupBy("surface_key", *_CANDIDATE).agg(F.collect_set("surface").alias("surfaces"))
+    if statuses is None:
+        candidates = candidates.withColumn("status", F.lit(None).cast("string"))
+    else:
+        best = F.coalesce(*(F.when(F.bool_or(F.col("status") == name), name) for name in STANDING))
+        stated = statuses.withColumn("surface_key", surface_key("surface")).groupBy(*entry).agg(best.alias("status"))
+        candidates = candidates.join(stated, entry, "left")
+
+    of_key, weight = Window.partitionBy("surface_key"), F.greatest("weight", F.lit(0))
+    by_status = F.coalesce(*(F.when(F.col("status") == name, value) for name, value in STANDING.items()), F.lit(0))
+    label = raw_curie(F.struct("db", "id"))
+    rated = {
+        "label": label,
+        "n_of_label": F.count("*").over(Window.partitionBy("surface_key", label)),
+        "weight_rank": F.row_number().over(of_key.orderBy(F.desc("weight"), "db", "id", "entry_name")),
+        "standing": (F.coalesce(F.try_divide(weight, F.max(weight).over(of_key)), F.lit(1.0)) + by_status) / 2,
+    }
+    listed = F.collect_list(F.struct(*_CANDIDATE, "status", "surfaces", *rated)).alias("candidates")
+    return candidates.withColumns(rated).groupBy("surface_key").agg(listed, F.expr("min(label) != max(label) in_doubt"))

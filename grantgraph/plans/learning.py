@@ -13,6 +13,7 @@ from grantgraph.plans.warehouse import Warehouse
 from grantgraph.session import run_together
 from grantgraph.sources.folders import scratch_folder
 from grantgraph.sources.tables import publish_tables
+from grantgraph.sources.tables import publish_tables
 
 
 def predict_institute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,10 +79,20 @@ def disambiguate_mentions(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def score_matches_in_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank each mention's candidates by spelling, by the standing of the entry and by the surrounding text."""
-    data = Warehouse(spark, data_dir)
+    """Rank each mention's candidates by spelling, by the standing of the entry and by the surrounding text.
+
+    The table ``accuracy`` in the folder ``report`` tells how often the curators' reading comes first. Their labels have
+    no part in the scores.
+    """
+    data, root = Warehouse(spark, data_dir), output_dir or scratch_folder(spark, "contexts")
     statuses = data["lexicon_status"] if "lexicon_status" in data else None
-    return context.score_matches(data.records, data.lexicon, output_dir or scratch_folder(spark, "contexts"), statuses)
+    scored = store(context.score_matches(data.records, data.lexicon, f"{root}/model", statuses))
+    if "sense_labels" in data:
+        publish_tables(spark, f"{root}/report", {"accuracy": context.ranking_accuracy(scored, data["sense_labels"])})
+    return scored.select(
+        *("application_id", "record_no", "field", "start_pos", "db", "id", "entry_name", "weight"),
+        *("exact_spelling", "status", "score", "match_rank"),
+    )
 
 
 def suggest_project_entities(

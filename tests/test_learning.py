@@ -10,6 +10,7 @@ from grantgraph.learning import suggestions, topics
 from grantgraph.operators.lineage import store
 from grantgraph.plans import learning
 from grantgraph.sources.tables import read_published
+from grantgraph.sources.tables import read_published
 from tests import odd_tables
 from tests.brute_force import area_under_curve, key_of
 from tests.compare import assert_rows, duckdb_over, rows_of, sql_result, table
@@ -64,21 +65,45 @@ def test_acronym_senses(spark, small_dir, tmp_path):
     assert_rows(choices, {mention for mention in mentions if mention[2] in set(keys.values())})
 
 
-def test_context_picks_the_curated_sense_more_often_than_weight_alone(spark, large_dir):
-    found = learning.score_matches_in_context(spark, large_dir).toArrow()
-    database = duckdb_over(large_dir)
+def test_context_picks_the_curated_sense_more_often_than_weight_alone(spark, large_dir, tmp_path):
+    found = learning.score_matches_in_context(spark, large_dir, str(tmp_path)).toArrow()
+    database, mention = duckdb_over(large_dir), "application_id, record_no, field, start_pos"
     database.register("found", found)
-    best = database.sql("SELECT application_id, record_no, field, start_pos FROM found WHERE match_rank = 1")
-    assert_rows(best.to_arrow_table(), sql_result(large_dir, "find_mentions").select(best.columns))
-    assert database.sql("SELECT min(score) >= 0 AND max(score) <= 1 FROM found").fetchall() == [(True,)]
-
-    first = first_candidates(large_dir)
-    labelled = database.sql(
-        """SELECT surface, (l.db, l.id), (f.db, f.id) FROM sense_labels l JOIN found f USING (application_id)
-           WHERE match_rank = 1 AND lower(mention_text) = lower(surface)"""
-    ).fetchall()
-    by_weight = mean(true == first[key_of(surface)] for surface, true, _ in labelled)
-    assert mean(true == guess for _, true, guess in labelled) >= by_weight + 0.15
+    for name in ("find_mentions", "ground_mentions"):
+        database.register(name, sql_result(large_dir, name))
+    database.sql(
+        f"""CREATE TABLE checked AS
+            SELECT f.*, mention_text, surface_key, g.match_rank AS weight_rank
+            FROM found f JOIN find_mentions USING ({mention})
+            JOIN (SELECT *, score AS weight FROM ground_mentions) g USING ({mention}, db, id, entry_name, weight)"""
+    )
+    assert len(database.table("checked")) == len(found) == len(database.table("ground_mentions"))
+    wrong = database.sql(
+        f"""FROM checked
+            QUALIFY match_rank != row_number() OVER (PARTITION BY {mention} ORDER BY score DESC, weight_rank)
+                OR (score BETWEEN 0 AND 1) IS NOT TRUE
+                OR exact_spelling != ((mention_text, db, id, entry_name, weight) IN (FROM lexicon))"""
+    )
+    assert wrong.fetchall() == []
+
+    stated = defaultdict(set)
+    for surface, *entry, status in database.table("lexicon_status").fetchall():
+        stated[key_of(surface), *entry].add(status)
+    for *form, status in database.sql("SELECT DISTINCT surface_key, db, id, status FROM checked").fetchall():
+        assert status == next((name for name in ("name", "synonym", "former_name") if name in stated[*form]), None)
+
+    guesses = database.sql(
+        """SELECT (application_id, surface_key), [arg_min((db, id), start_pos) FILTER (match_rank = 1),
+                                                  arg_min((db, id), start_pos) FILTER (weight_rank = 1)]
+           FROM checked WHERE record_no = 1 AND field = 'abstract' GROUP BY application_id, surface_key"""
+    )
+    guesses = dict(guesses.fetchall())
+    labels = database.sql("SELECT application_id, surface, (db, id) FROM sense_labels").fetchall()
+    judged = [(guesses.get((key, key_of(surface))), true) for key, surface, true in labels]
+    by_score, by_weight = ([guess[n] == true for guess, true in judged if guess] for n in (0, 1))
+    report = read_published(spark, f"{tmp_path}/report", "accuracy", "n_judged LONG, by_score DOUBLE, by_weight DOUBLE")
+    assert_rows(report, [(len(by_score), mean(by_score), mean(by_weight))])
+    assert mean(by_score) >= mean(by_weight) + 0.3
 
 
 def test_suggestions_find_hidden_entities_more_often_than_the_commonest_do(spark, small_dir):
