@@ -9,40 +9,61 @@ from pyspark.sql import functions as F
 
 from grantgraph.functions.binding import let
 from grantgraph.llm.columns import WHITE_SPACE, unwrap, wrap
+from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import lookup_join, skew_join
 
 BOILERPLATE_RATIO = 0.05
 MIN_PAGES = 3
 
+# A page is a copy if this share of a sample of its three-word phrases is common on its host.
+_COPIED_SHARE, _SAMPLED_PHRASES = 0.6, 32
+
 
 def boilerplate_lines(
-    pages: DataFrame, host: str = "host", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: str = "host",
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """The lines that more than ``ratio`` of a host's pages have: ``host``, ``line_key``, ``n_pages``, ``host_pages``.
 
     A line also needs ``min_pages`` pages, or the only page of a host would be all boilerplate. Lines are compared
     without their outer white space, count once per page, and are never boilerplate if blank. Every row is a page,
     whether it is repeated, empty or null. Rows with a null host belong to no site.
+
+    A much-copied text would be all boilerplate too. With ``spare_copies``, the lines of a page that has little of its
+    own do not count, which covers exact and near copies. Such a page loses only what the other pages repeat.
     """
     if not 0 < ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1")
     pages = pages.select(pages[host].alias("host"), "text").where("host IS NOT NULL")
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
-    lines = pages.select("host", F.explode_outer(keys).alias("line_key")).where("line_key IS NOT NULL")
-    repeated = lines.groupBy("host", "line_key").agg(F.count("*").alias("n_pages")).where(f"n_pages >= {min_pages}")
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    return skew_join(repeated, totals, "host").where(F.col("n_pages") / F.col("host_pages") > ratio)
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+    if spare_copies:
+        pages, keys = store(pages.select("host", keys.alias("keys"), _phrase_sample().alias("phrases"))), F.col("keys")
+        # Half the ratio, because every edit of a near copy takes some phrases away.
+        common = _frequent(pages, F.col("phrases"), totals, ratio / 2, min(min_pages, 2)).groupBy("host")
+        pages = lookup_join(pages, common.agg(F.collect_list("key").alias("common")), "host", "left").where(
+            f"zeroifnull(array_size(array_intersect(common, phrases))) < {_COPIED_SHARE} * size(phrases)"
+        )
+    return _frequent(pages, keys, totals, ratio, min_pages).withColumnRenamed("key", "line_key")
 
 
 def remove_boilerplate(
-    pages: DataFrame, host: str = "host", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: str = "host",
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """All rows, with the lines of ``boilerplate_lines`` taken out of ``text``.
 
     ``n_lines`` counts the lines that a page had and ``n_removed`` those that went. The others keep their order and
-    spelling. A page that is all boilerplate becomes empty, and a null text stays null, with no lines.
+    spelling, in a text of any length. A page that is all boilerplate becomes empty, and a null text stays null, with
+    no lines.
     """
-    by_host = boilerplate_lines(pages, host, ratio, min_pages).groupBy("host")
+    by_host = boilerplate_lines(pages, host, ratio, min_pages, spare_copies).groupBy("host")
     lists = by_host.agg(F.sort_array(F.collect_list("line_key")).alias("keys"))
     rows = lookup_join(wrap(pages, host=pages[host]), lists, "host", "left")
 
@@ -54,6 +75,23 @@ def remove_boilerplate(
     return unwrap(rows, text=F.array_join("content", "\n"), n_lines=n_lines, n_removed=n_lines - n_kept)
 
 
+def _frequent(pages: DataFrame, keys: Column, totals: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """Each ``key`` that enough of a host's pages have among their distinct ``keys``."""
+    held = pages.select("host", F.explode_outer(keys).alias("key")).where("key IS NOT NULL")
+    repeated = held.groupBy("host", "key").agg(F.count("*").alias("n_pages")).where(f"n_pages >= {min_pages}")
+    return skew_join(repeated, totals, "host").where(F.col("n_pages") / F.col("host_pages") > ratio)
+
+
+def _phrase_sample() -> Column:
+    """The smallest hashes of the text's three-word phrases. Similar texts mostly agree on them (Broder 1997)."""
+
+    def hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+
+    words = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
+    return F.array_distinct(F.slice(F.sort_array(let(words, hashes)), 1, _SAMPLED_PHRASES))
+
+
 def _line_key(line: Column) -> Column:
     bare = F.btrim(line, F.lit(WHITE_SPACE))
     return F.when(bare != "", F.xxhash64(bare))
