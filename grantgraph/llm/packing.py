@@ -15,15 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.llm.arrays import (
-    bounded_ranges,
-    byte_lengths,
-    cut_bytes,
-    offsets_of,
-    one_heap,
-    prefer_small_batches,
-    run_indices,
-)
+from grantgraph.llm.arrays import bounded_ranges, byte_lengths, cut_bytes, offsets_of, one_heap, run_indices
 from grantgraph.llm.tokens import ID, Encoder, splits_at_spaces
 from grantgraph.session import ship_with_tasks
 
@@ -31,7 +23,7 @@ ship_with_tasks(__name__)
 
 POOL_PIECES = 2048
 
-_PIECES = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
+_PIECES = "doc_id long, epoch long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -54,6 +46,7 @@ def pack_examples(
     prompt: str | None = None,
     end_id: int = 0,
     pool_pieces: int = POOL_PIECES,
+    epoch: str | None = None,
 ) -> DataFrame:
     """One row per piece of an example, with its place: ``offset`` in the sequence ``sequence_id``.
 
@@ -64,6 +57,9 @@ def pack_examples(
     Null counts as empty, so such an example is ``end_id`` alone. Every row is packed, repeated ones too, and ``doc_id``
     is only passed on. Pieces are placed from pools of about ``pool_pieces``, and ties go to the smaller id. A task
     sorts its rows first, so it gives the same sequences when it is run again. Sequence ids have gaps.
+
+    If an ``epoch`` column is named, the pieces keep it, with 0 for null, and a sequence holds only one epoch. So the
+    repeats of an example never share a sequence.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     by_word = splits_at_spaces(definition)
@@ -79,14 +75,15 @@ def pack_examples(
             if packer:
                 yield from packer.flush()
 
-    prefer_small_batches(examples.sparkSession)
     rows = examples.select(
         F.col("doc_id").cast("long").alias("doc_id"),
+        F.zeroifnull(examples[epoch] if epoch else F.lit(0)).cast("long").alias("epoch"),
         (examples[prompt] if prompt else F.lit(None)).cast("string").alias("prompt"),
         F.col("text").cast("string").alias("text"),
     )
-    rows = rows.sortWithinPartitions("doc_id", "prompt", "text").withColumn("task", F.spark_partition_id())
-    return rows.mapInArrow(pack_task, f"{_PIECES}, sequence_id long, offset long")
+    rows = rows.sortWithinPartitions("epoch", "doc_id", "prompt", "text").withColumn("task", F.spark_partition_id())
+    pieces = rows.mapInArrow(pack_task, f"{_PIECES}, sequence_id long, offset long")
+    return pieces if epoch else pieces.drop("epoch")
 
 
 def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -137,6 +134,7 @@ def _pieces(rows: pa.RecordBatch, encoder: Encoder, limits: Limits, end_id: int)
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"].take(example),
+            "epoch": rows["epoch"].take(example),
             "start": start,
             "length": length,
             "loss_tokens": np.clip(start + length - n_prompt[example], 0, length),
@@ -163,8 +161,11 @@ class _Packer:
             yield from self.flush()
 
     def flush(self) -> Iterator[pa.RecordBatch]:
-        if self._pool:
-            pieces, self._pool = pa.concat_batches(self._pool), []
+        if not self._pool:
+            return
+        pool, self._pool = pa.concat_batches(self._pool), []
+        for epoch in np.unique(pool["epoch"]):
+            pieces = pool.filter(pool["epoch"].to_numpy() == epoch)
             demands = np.stack([pieces["length"], np.ones(len(pieces)), pieces["loss_tokens"]])
             capacity = np.array([self._limits.tokens, self._limits.segments, self._limits.loss_tokens])
             bins = dot_product_bins(demands, capacity)

@@ -1,5 +1,6 @@
 """Tokenizing by word against the tokenizer itself, and packing as an exact round trip."""
 
+import operator
 import random
 import zlib
 from collections import defaultdict
@@ -73,6 +74,19 @@ def test_the_dot_product_pairs_items_that_complement_each_other():
     assert bins.tolist() == [0, 1, 0, 1]
 
 
+@given(st.lists(st.tuples(st.integers(1, 64), st.just(1), st.integers(0, 32)), min_size=1, max_size=40))
+@settings(deadline=None, database=None)
+def test_placement_equals_trying_every_item_at_every_step(items):
+    capacity, waiting, expected = (64, 4, 32), dict(enumerate(items)), {}
+    while waiting:
+        room, number = capacity, len(set(expected.values()))
+        while fitting := [key for key, item in waiting.items() if all(map(operator.le, item, room))]:
+            products = [sum(a * b / c**2 for a, b, c in zip(items[n], room, capacity, strict=True)) for n in fitting]
+            best = fitting[products.index(max(products))]
+            room, expected[best] = tuple(map(operator.sub, room, waiting.pop(best))), number
+    assert dict(enumerate(dot_product_bins(np.array(items).T, np.array(capacity)))) == expected
+
+
 def test_instruction_data_keeps_all_three_limits_and_every_id(spark, ids_of):
     draw, limits = random.Random(1), Limits(tokens=48, segments=4, loss_tokens=20)
     rows = [(key, prose(draw, draw.randrange(8)), prose(draw, draw.randrange(5))) for key in range(300)]
