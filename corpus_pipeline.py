@@ -2,15 +2,17 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns that they were given. Nulls, repeated rows and empty tables are treated as by the stage's operator.
+Every stage reads texts of any length whole.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grantgraph.llm.arrays import prefer_small_batches
 from grantgraph.llm.boilerplate import remove_boilerplate
 from grantgraph.llm.columns import unwrap, wrap
 from grantgraph.llm.jobs import MAX_EPOCHS, SOURCE_WEIGHTS, default_tokenizer, read_table
@@ -31,19 +33,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts that are null or have no letter go. So does everything if no document has a label to learn from.
     """
+    prefer_small_batches(spark)
     rows = wrap(spread(docs, "doc_id"), text=F.col("text"))
     rows = identify_languages(rows, train_language_model(docs))
     return _updated(rows.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE), lang=F.col("lang_pred"))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its texts, and count ``n_chars`` anew. No document goes."""
-    rows = remove_boilerplate(wrap(docs, text=F.col("text"), host=F.col("source")))
+    """Take each source's boilerplate lines out of its texts, and count ``n_chars`` anew. No document goes.
+
+    The exact and near copies of a text do not make its lines boilerplate, so the next stage can keep one of them whole.
+    """
+    rows = remove_boilerplate(wrap(docs, text=F.col("text"), host=F.col("source")), spare_copies=True)
     return _updated(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are linked by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
@@ -55,8 +62,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, as pieces placed in sequences of 1,024 tokens."""
-    return pack_examples(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
+    """The token ids of every row, as pieces placed in sequences of 1,024 tokens.
+
+    ``epoch`` counts the repeats of a document from 0, and no two of them share a sequence.
+    """
+    prefer_small_batches(spark)
+    # Mixing leaves a document at most MAX_EPOCHS rows.
+    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    examples = docs.select("doc_id", "text", (F.row_number().over(repeats) - 1).alias("epoch"))
+    return pack_examples(examples, default_tokenizer(), epoch="epoch").withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
