@@ -65,6 +65,33 @@ def test_every_repeat_is_packed(outputs):
     assert Counter(firsts) == ids(outputs["mixing"])
 
 
+def test_repeats_are_numbered_and_never_share_a_sequence(outputs):
+    pieces = rows_of(outputs["packing"], "doc_id", "start", "sequence_id", "epoch")
+    assert len({piece[:3] for piece in pieces}) == len(pieces)
+    assert sorted(epoch for key, start, _, epoch in pieces if (key, start) == (0, 0)) == [0, 1, 2]
+
+
+def test_one_whole_text_of_each_crowd_survives_and_the_footer_still_goes(spark):
+    draw, rows = random.Random(2), []
+
+    def text() -> str:
+        return "\n".join(prose(draw, 40) for _ in range(5))
+
+    def edited(original: str, n: int) -> str:
+        words = original.split(" ")
+        return " ".join([*words[: n * 5], f"edit{n}", *words[n * 5 :]]) if n else original
+
+    originals = {source: text() for source in ("six", "exact", "near")}
+    for source, n_copies in zip(originals, (6, 33, 33), strict=True):
+        copies = [edited(originals[source], n * (source == "near")) for n in range(n_copies)]
+        rows += [(own, source) for own in [*copies, *(text() for _ in range(100 - n_copies))]]
+    footed = ((key, f"{own}\n{FOOTER}", "aa", source, 0) for key, (own, source) in enumerate(rows))
+    docs = frame(spark, DOCUMENTS, footed)
+    for _, stage in STAGES[1:3]:
+        docs = store(stage(spark, docs, "unused"))
+    assert sorted(rows_of(docs, "text", "source")) == sorted({row for row in rows if "edit" not in row[0]})
+
+
 def test_an_empty_corpus(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).count() == 0
