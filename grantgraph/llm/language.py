@@ -13,16 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.llm.arrays import bounded_slices, flat_bytes, prefer_small_batches, run_indices
+from grantgraph.llm.arrays import bounded_slices, flat_bytes, run_indices
 from grantgraph.llm.byte_cnn import WINDOW_BYTES, ByteCnn, cut_windows, train_cnn
 from grantgraph.llm.columns import unwrap, wrap
-from grantgraph.operators.lineage import store_counted
+from grantgraph.operators.lineage import store
+from grantgraph.operators.ranking import top_rows
 from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-EXCERPT_CHARS = 512
 
 _LETTER = r"\p{L}"
 _TINY = 1e-30
@@ -58,29 +58,32 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, max_examples: int = 8000, filters_per_width: int = 16, steps: int = 500, seed: int = 0
+    labelled: DataFrame,
+    max_examples: int = 8000,
+    filters_per_width: int = 16,
+    steps: int = 500,
+    seed: int = 0,
+    excerpt_chars: int = 512,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone. Rows with a null language or without a letter are passed over.
 
-    Training sees at most ``max_examples`` excerpts of ``EXCERPT_CHARS`` characters, about equally many for each
-    language, from random places of random documents. Copies count once, and the order of the rows does not matter.
-    Dozens of languages call for more examples, filters and steps than the defaults.
+    Training sees at most ``max_examples`` excerpts of ``excerpt_chars`` characters, from random places. Each language
+    has an equal share of them, drawn from its distinct texts, so no number of copies or empty rows can crowd it out.
+    The order of the rows does not matter. Dozens of languages call for more examples, filters and steps.
     """
-    labelled = labelled.select("text", "lang").where("lang IS NOT NULL")
-    counts, n_languages = store_counted(labelled.groupBy("lang").count())
+    labelled = labelled.select("text", "lang", F.xxhash64("text", F.lit(seed)).alias("draw")).where("lang IS NOT NULL")
+    draws = store(labelled.where(F.col("text").rlike(_LETTER)).drop("text").distinct())
+    n_languages = draws.select("lang").distinct().count()
     if n_languages > max_examples:
         raise ValueError(f"{n_languages} languages cannot be learned from {max_examples} examples")
-
-    draw = F.xxhash64("text", F.lit(seed))
-    expected_rank = F.shiftrightunsigned(draw, 11) / 2.0**53 * F.col("count")
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpts = (
-        labelled.join(F.broadcast(counts), "lang")
-        .where(expected_rank * n_languages < max_examples)
-        .select(expected_rank.alias("rank"), "lang", F.substring("text", start, EXCERPT_CHARS).alias("text"))
-    )
-    sample = excerpts.distinct().orderBy("rank", "lang", "text").limit(max_examples).toArrow()
-    sample = sample.filter(pc.match_substring_regex(sample["text"], _LETTER))
+    drawn = top_rows(draws, ["lang"], ["draw"], max_examples // max(n_languages, 1))
+
+    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
+    anywhere = F.substring("text", start, excerpt_chars)
+    from_first_letter = F.regexp_extract("text", f"(?s){_LETTER}.{{0,{excerpt_chars - 1}}}", 0)
+    excerpt = F.when(anywhere.rlike(_LETTER), anywhere).otherwise(from_first_letter)
+    excerpts = labelled.join(F.broadcast(drawn), ["lang", "draw"]).select("rank", "lang", excerpt.alias("text"))
+    sample = excerpts.distinct().toArrow().sort_by([(name, "ascending") for name in excerpts.columns])
     if not len(sample):
         return LanguageModel((), None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -102,7 +105,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.predict(part) for part in bounded_slices(texts)])
 
-    prefer_small_batches(docs.sparkSession)
     # Marked so that a later filter on the prediction does not run the network a second time.
     rows = wrap(docs, found=predict.asNondeterministic()("text"))
     return unwrap(rows, lang_pred=F.col("found.lang"), lang_score=F.col("found.score"))

@@ -5,9 +5,10 @@ import zlib
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from grantgraph.llm.byte_cnn import ByteCnn, cut_windows, train_cnn
+from grantgraph.llm.byte_cnn import FILTER_WIDTHS, WINDOW_BYTES, ByteCnn, cut_windows, train_cnn
 from grantgraph.llm.jobs import document_languages
 from grantgraph.llm.language import identify_languages, train_language_model
 from tests.compare import assert_rows, plan_of, rows_of
@@ -86,6 +87,33 @@ def test_the_order_of_the_training_rows_does_not_matter(spark, examples, model):
     assert np.array_equal(again.network.filters, model.network.filters)
 
 
+@pytest.mark.parametrize("filler", ["", "ak or im et"], ids=["empty_rows", "copies"])
+def test_no_number_of_useless_rows_crowds_out_a_language(spark, examples, filler):
+    few, crowd = frame(spark, LABELLED, [*examples, ("bb", filler)]), spark.range(500_000)
+    crowded = few.union(crowd.selectExpr("'bb'", f"'{filler}'"))
+    models = [train_language_model(rows, max_examples=30, steps=2, excerpt_chars=80) for rows in (few, crowded)]
+    assert models[1].languages == ("aa", "bb", "cc")
+    assert np.array_equal(*(model.network.filters for model in models))
+
+
+def test_predictions_equal_a_plain_loop_over_windows_and_filters(model):
+    network, draw = model.network, random.Random(3)
+
+    def probabilities(window: bytes) -> np.ndarray:
+        embedded = [network.embedding[byte] for byte in window.ljust(WINDOW_BYTES + max(FILTER_WIDTHS), b"\0")]
+        patches = (np.concatenate(embedded[start : start + max(FILTER_WIDTHS)]) for start in range(WINDOW_BYTES))
+        pooled = np.max([patch @ network.filters for patch in patches], axis=0).astype(np.float64)
+        odds = np.exp(np.maximum(pooled + network.filter_bias, 0) @ network.output + network.output_bias)
+        return (odds / odds.sum())[:-1]
+
+    texts = [prose(draw, n_words, " ".join(SYLLABLES.values())) for n_words in (1, 3, 12, 40)] + ["k" * WINDOW_BYTES]
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist(), strict=True):
+        data = text.encode()
+        ends = range(WINDOW_BYTES, len(data) + WINDOW_BYTES, WINDOW_BYTES)
+        means = np.mean([probabilities(data[:end][-WINDOW_BYTES:]) for end in ends], axis=0)
+        assert found == {"lang": model.languages[means.argmax()], "score": pytest.approx(means.max(), abs=1e-4)}
+
+
 def test_empty_tables(spark, model):
     untrained = train_language_model(frame(spark, LABELLED, []))
     assert_rows(identify_languages(documents(spark, [(1, "text")]), untrained), [(1, "text", "und", 0.0)])
