@@ -1,31 +1,41 @@
 """The wording of common licenses and of the notices that point to them, by SPDX identifier."""
 
+# The conditions of the Creative Commons licenses, and what each version calls its scope.
+_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS_KINDS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+# The kind and the version of each GNU license.
+_GNU = {
+    "GPL-1.0": ("General", "1"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+
 # The ways in which a one-line notice names each license.
 _NAMES = {
     "MIT": ("the MIT License",),
     "ISC": ("the ISC License",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPL v2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPL v3"),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    **{f"Apache-{n}": (f"the Apache License, Version {n}", f"the Apache {n} License") for n in ("1.1", "2.0")},
+    **{f"MPL-{n}": (f"the Mozilla Public License, version {n}",) for n in ("1.1", "2.0")},
+    **{
+        spdx: (f"the GNU {kind} Public License, version {n}", f"the GNU {spdx.split('-')[0]} v{n}")
+        for spdx, (kind, n) in _GNU.items()
+    },
     "CC0-1.0": ("CC0 1.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
+    **{
+        f"CC-{kind}-{n}": (
+            f"CC {kind} {n}",
+            f"a Creative Commons {'-'.join(map(_COMMONS_TERMS.get, kind.split('-')))} {n} {scope} License",
+        )
+        for kind in _COMMONS_KINDS
+        for n, scope in _COMMONS_VERSIONS.items()
+    },
 }
 _NOTICES = ("Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.")
 
@@ -74,11 +84,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     ("Apache-2.0", _APACHE_HEADER),
     ("MPL-2.0", _MOZILLA_HEADER),
-    ("GPL-2.0", _GNU_HEADER.format("General", "2")),
-    ("GPL-3.0", _GNU_HEADER.format("General", "3")),
-    ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
-    ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
-    ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
+    *((spdx, _GNU_HEADER.format(*edition)) for spdx, edition in _GNU.items()),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )

@@ -1,8 +1,9 @@
-"""License scanning: passages are compared with templates by the Dice coefficient of their word bigrams.
+"""License scanning: windows of words are compared with templates by the Dice coefficient of their bigrams.
 
-A notice is a small part of a document, so every sentence, line, paragraph and run of paragraphs is a passage, and so
-is the whole text. Sets of sizes ``a <= b`` cannot have a coefficient above ``2a / (a + b)``, which leaves each passage
-only the templates of about its size.
+A notice is a small part of a document, and may be wrapped or run into other text. So layout is ignored, and a template
+is compared with every run of as many words as it has. Sets of sizes ``a <= b`` cannot have a coefficient above
+``2a / (a + b)``. That gives each template the fewest of its bigrams that a match needs, which rules out most templates
+for a document, and most windows for a template.
 """
 
 import json
@@ -14,18 +15,17 @@ from pyspark.sql import functions as F
 from grantgraph.functions.binding import let
 from grantgraph.llm.columns import or_empty
 from grantgraph.llm.license_templates import TEMPLATES
+from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import first_rows
 from grantgraph.operators.skew import skew_join
 
 MIN_DICE = 0.8
 MAX_TEMPLATE_CHARS = 8_000_000
 
-# What ends a sentence, a line and a paragraph. A line of nothing but comment marks ends a paragraph too.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
-_BREAKS = (r"\n|(?<=[.!?])\s", r"\n", _PARAGRAPH_BREAK)
-# Sizes within this factor of each other share a class.
-_SIZE_STEP = 1.2
-# Widens the size bounds by more than rounding can narrow them.
+_IN_WORD = r"\p{L}\p{M}\p{N}"
+# ``span`` counts a template's bigrams with their repeats, and ``wording`` has the distinct ones, the longest first.
+_TEMPLATES = "array<struct<license: string, span: int, wording: array<string>, fewest: int, version: string>>"
+# Widens the size bound by more than rounding can narrow it.
 _SLACK = 1e-9
 
 
@@ -34,35 +34,24 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its best ``license`` with its ``dice``, and all ``findings``.
 
-    ``templates`` are pairs of a license and a wording. Each passage takes its best template, if that reaches
-    ``min_dice``. A finding is a ``license`` with its best ``dice`` and ``passage``; the best comes first, and ties go
-    by name. Without any, as for a null or empty text, the list is empty and the other two are null. Rows that share
-    a ``doc_id``, null included, are scanned as one document.
+    ``templates`` are pairs of a license and a wording. A window, which is the whole text if that is shorter, matches
+    if it reaches ``min_dice``. If the license's name ends in a version, it also needs the wording's first numbers.
+    A match yields to one that covers its middle and is better: by coefficient, then length, then name.
+
+    A finding is a ``license`` with its best ``dice`` and ``passage``; the best comes first, and ties go by name.
+    Without any, as for a null or empty text, the list is empty and the other two are null. Texts of any length are
+    scanned whole, in linear time. Rows that share a ``doc_id``, null included, share their findings.
     """
-    known = _template_table(docs.sparkSession, templates, min_dice)
-    cues = _cues(known)
+    known = _prepared(docs.sparkSession, templates, min_dice)
+    # A match cannot lack all but ``fewest - 1`` of a template's bigrams. The longest are the least likely elsewhere.
+    cues = sorted({cue for one in known for cue in one["wording"][: len(one["wording"]) - one["fewest"] + 1]})
     suspects = docs.select(F.struct("doc_id").alias("doc"), "text").where(
         F.exists(word_bigrams(F.col("text")), lambda bigram: bigram.isin(cues))
     )
+    matches = suspects.select("doc", F.xxhash64("text").alias("text_key"), F.inline_outer(_matches(known, min_dice)))
+    unbeaten = _unbeaten(store(matches.where("dice > 0")), max((one["span"] for one in known), default=1))
 
-    def with_bigrams(passage: Column) -> Column:
-        return F.struct(passage.alias("passage"), F.array_distinct(word_bigrams(passage)).alias("bigrams"))
-
-    runs = _matching_runs(F.col("text"), known, min_dice)
-    pieces = F.array_distinct(F.concat(F.array("text"), runs, *(F.split("text", pattern) for pattern in _BREAKS)))
-    passages = suspects.select("doc", F.inline(F.transform(pieces, with_bigrams)))
-    by_size = known.withColumn("size_class", F.explode(F.sequence(_size_class("fewest"), _size_class("most"))))
-    matches = (
-        passages.withColumn("size_class", _size_class(F.size("bigrams")))
-        .join(F.broadcast(by_size), "size_class")
-        .where("size(bigrams) BETWEEN fewest AND most")
-        .withColumn("dice", F.expr("2 * size(array_intersect(bigrams, wording)) / (size(bigrams) + size(wording))"))
-        .where(F.col("dice") >= min_dice)
-        .select("doc", "license", "dice", "passage")
-    )
-
-    best_first = [F.desc("dice"), "license", F.length("passage"), "passage"]
-    findings = first_rows(first_rows(matches, ["doc", "passage"], best_first), ["doc", "license"], best_first)
+    findings = first_rows(unbeaten, ["doc", "license"], [F.desc("dice"), F.desc("span"), "passage"])
     ordered = F.expr("sort_array(collect_list(struct(-dice, struct(license, dice, passage) AS finding))).finding")
     found = findings.groupBy("doc").agg(ordered.alias("findings"))
     return skew_join(docs.select(F.struct("doc_id").alias("doc")), found, "doc", "left").selectExpr(
@@ -77,127 +66,96 @@ def word_bigrams(text: Column) -> Column:
 
 def _words(text: Column) -> Column:
     normalized = F.replace(F.lower(or_empty(text)), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(normalized, F.lit(f"[{_IN_WORD}]+"), 0)
 
 
 def _pairs(words: Column) -> Column:
     return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.concat(words[i], F.lit(" "), word))
 
 
-def _matching_runs(text: Column, known: DataFrame, min_dice: float) -> Column:
-    """The runs of two or more consecutive paragraphs that reach ``min_dice`` with some template.
-
-    A template is tried only if the whole text has enough of its bigrams.
-    """
-    rows = [row.asDict() for row in known.collect()]
-    templates = F.from_json(F.lit(json.dumps(rows)), "array<struct<wording: array<string>, fewest: long, most: long>>")
-    vocabulary = sorted({bigram for row in rows for bigram in row["wording"]})
-
-    def within_reach(own: Column) -> Column:
-        return F.filter(templates, lambda one: F.size(F.array_intersect(one.wording, own)) >= one.fewest)
-
-    def runs(parts: Column) -> Column:
-        def passage(span: Column) -> Column:
-            joined = F.array_join(F.slice(parts, span.start, span.end - span.start + 1), "")
-            return F.regexp_replace(joined, rf"\A{_PARAGRAPH_BREAK}", "")
-
-        def spans(paragraphs: Column) -> Column:
-            bigrams = F.flatten(paragraphs.continued)
-            tried = let(F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))), within_reach)
-            return F.flatten(F.transform(tried, lambda template: _matching_spans(paragraphs, template, min_dice)))
-
-        found = F.transform(F.array_distinct(let(_paragraphs(parts), spans)), passage)
-        # The only run of two parts is the whole text.
-        return F.when(F.size(parts) > 2, found).otherwise(F.array())
-
-    return let(F.split(text, f"(?={_PARAGRAPH_BREAK})"), runs)
-
-
-def _paragraphs(parts: Column) -> Column:
-    """Each part with words: its ``place`` from 1, its ``bigrams``, and as ``continued`` also the one leading in."""
-
-    def with_bigrams(worded: Column) -> Column:
-        def paragraph(part: Column, i: Column) -> Column:
-            last_word = F.coalesce(F.slice(F.get(worded, i - 1).words, -1, 1), F.array())
-            lead = let(F.concat(last_word, F.slice(part.words, 1, 1)), _pairs)
-            return let(
-                F.array_distinct(_pairs(part.words)),
-                lambda own: F.struct(
-                    part.place.alias("place"), own.alias("bigrams"), F.concat(lead, own).alias("continued")
-                ),
-            )
-
-        return F.transform(worded, paragraph)
+def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> list[dict]:
+    """The templates that have a bigram, normalized by the same expressions as the texts."""
+    if not 0 < min_dice <= 1:
+        raise ValueError("min_dice must be above 0 and at most 1")
+    listed = json.dumps(list(templates))
+    if len(listed) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"Templates are part of the plan, and may have {MAX_TEMPLATE_CHARS} characters together")
+    pairs = spark.range(1, numPartitions=1).select(F.explode(F.from_json(F.lit(listed), "array<array<string>>")))
+    name, text = pairs.col[0], pairs.col[1]
+    numbers = F.regexp_extract(F.concat(F.lit(" "), F.array_join(_words(text), " ")), r"( v?\d+\b)+", 0)
+    version = F.concat(F.when(name.rlike(r"\d\z"), numbers).otherwise(""), F.lit(" "))
+    table = pairs.select(name.alias("license"), word_bigrams(text).alias("bigrams"), version.alias("version"))
+    by_length = "transform(array_distinct(bigrams), bigram -> struct(length(bigram), bigram AS text))"
+    table = table.selectExpr("license", "version", "size(bigrams) span", f"sort_array({by_length}, false).text wording")
+    fewest = F.ceil(F.size("wording") * (min_dice / (2 - min_dice) - _SLACK))
+    return [row.asDict() for row in table.withColumn("fewest", fewest).where("span > 0").collect()]
 
-    numbered = F.transform(parts, lambda part, i: F.struct((i + 1).alias("place"), _words(part).alias("words")))
-    return let(F.filter(numbered, lambda part: F.size(part.words) > 0), with_bigrams)
 
+def _matches(known: list[dict], min_dice: float) -> Column:
+    """The ``license``, ``start``, ``span``, ``dice`` and ``passage`` of every matching window of the ``text``."""
+    templates = F.from_json(F.lit(json.dumps(known)), _TEMPLATES)
+    vocabulary = sorted({bigram for one in known for bigram in one["wording"]})
 
-def _matching_spans(paragraphs: Column, template: Column, min_dice: float) -> Column:
-    """The ``start`` and ``end`` of the runs that match a template, in one pass over the paragraphs.
+    def within_reach(present: Column) -> Column:
+        return F.filter(templates, lambda one: F.size(F.array_intersect(present, one.wording)) >= one.fewest)
 
-    A run stays open until it has too many bigrams to match. Open runs contain one another, so those of one size are
-    equal and the shortest stands for them. That leaves no more of them than a match can have bigrams.
-    """
+    def of_bigrams(bigrams: Column) -> Column:
+        def of_places(places: Column) -> Column:
+            def of_template(template: Column) -> Column:
+                hits = F.filter(places, lambda place: F.array_contains(template.wording, bigrams[place]))
+                return let(hits, lambda hits: _matching_windows(bigrams, hits, template, min_dice))
 
-    def run_of(start: Column, bigrams: Column, size_before: Column) -> Column:
-        return F.struct(start.alias("start"), bigrams.alias("bigrams"), size_before.alias("size_before"))
+            tried = let(F.array_distinct(F.transform(places, lambda place: bigrams[place])), within_reach)
+            return F.flatten(F.transform(tried, of_template))
 
-    def is_new_match(run: Column) -> Column:
-        size, n_shared = F.size(run.bigrams), F.size(F.array_intersect(run.bigrams, template.wording))
-        fits = (size > run.size_before) & size.between(template.fewest, template.most)
-        return fits & (2 * n_shared / (size + F.size(template.wording)) >= min_dice)
+        return let(F.array_compact(F.transform(bigrams, lambda one, i: F.when(one.isin(vocabulary), i))), of_places)
 
-    def still_open(runs: Column) -> Column:
-        def stays(run: Column, i: Column) -> Column:
-            size = F.size(run.bigrams)
-            return (size <= template.most) & ~size.eqNullSafe(F.array_size(F.get(runs, i + 1).bigrams))
+    def with_passages(written: Column) -> Column:
+        def with_passage(match: Column) -> Column:
+            passage = F.array_join(_run(written, match.start, match.span + 1), "")
+            return match.withField("passage", F.regexp_replace(passage, rf"(?<=[{_IN_WORD}])[^{_IN_WORD}]++\z", ""))
 
-        return F.filter(runs, stays)
+        return F.transform(let(word_bigrams(F.col("text")), of_bigrams), with_passage)
 
-    def step(state: Column, paragraph: Column) -> Column:
-        def grow(run: Column) -> Column:
-            return run_of(run.start, F.array_union(run.bigrams, paragraph.continued), F.size(run.bigrams))
+    return let(F.regexp_extract_all("text", F.lit(f"[{_IN_WORD}]+[^{_IN_WORD}]*"), 0), with_passages)
 
-        def span(run: Column) -> Column:
-            return F.struct(run.start.alias("start"), paragraph.place.alias("end"))
 
-        def next_state(grown: Column) -> Column:
-            runs = let(F.array_append(grown, run_of(paragraph.place, paragraph.bigrams, F.lit(0))), still_open)
-            found = F.concat(state.found, F.transform(F.filter(grown, is_new_match), span))
-            return F.struct(runs.alias("open"), found.alias("found"))
+def _matching_windows(bigrams: Column, hits: Column, template: Column, min_dice: float) -> Column:
+    """Score the windows that hold enough of the ``hits``, the places of a template's bigrams in a text."""
+    span = F.least(template.span, F.size(bigrams))
 
-        growing = F.filter(state.open, lambda _: F.size(paragraph.bigrams) <= template.most)
-        return let(F.transform(growing, grow), next_state)
+    def starts_up_to(hit: Column, i: Column) -> Column:
+        last_needed = F.get(hits, i + template.fewest - 1)
+        earliest = F.greatest(F.lit(0), F.get(hits, i - 1) + 1, last_needed - span + 1)
+        latest = F.least(hit, F.size(bigrams) - span)
+        return F.when(last_needed.isNotNull() & (earliest <= latest), F.sequence(earliest, latest))
 
-    no_runs = F.array().cast("array<struct<start: int, bigrams: array<string>, size_before: int>>").alias("open")
-    no_spans = F.array().cast("array<struct<start: int, end: int>>").alias("found")
-    return F.aggregate(paragraphs, F.struct(no_runs, no_spans), step).found
+    def scored(start: Column) -> Column:
+        def of_window(window: Column) -> Column:
+            n_both = F.size(F.array_distinct(window)) + F.size(template.wording)
+            dice = 2 * F.size(F.array_intersect(window, template.wording)) / n_both
+            later_words = F.transform(window, lambda bigram: F.substring_index(bigram, " ", -1))
+            words = F.concat_ws(" ", F.lit(""), F.substring_index(window[0], " ", 1), later_words, F.lit(""))
+            fields = {"license": template.license, "start": start, "span": span, "dice": dice}
+            match = F.struct(*(value.alias(name) for name, value in fields.items()))
+            return F.when((dice >= min_dice) & words.contains(template.version), match)
 
+        return let(_run(bigrams, start, span), of_window)
 
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> DataFrame:
-    """Each template's ``license``, its bigrams as ``wording``, and the ``fewest`` and ``most`` of a match."""
-    if not 0 < min_dice <= 1:
-        raise ValueError("min_dice must be above 0 and at most 1")
-    listed = json.dumps(list(templates))
-    if len(listed) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"Templates are broadcast, and may have {MAX_TEMPLATE_CHARS} characters together")
-    pairs = spark.range(1, numPartitions=1).select(F.explode(F.from_json(F.lit(listed), "array<array<string>>")))
-    table = pairs.select(pairs.col[0].alias("license"), F.array_distinct(word_bigrams(pairs.col[1])).alias("wording"))
-    size, factor = F.size("wording"), min_dice / (2 - min_dice) - _SLACK
-    return table.where(size > 0).withColumns({"fewest": F.ceil(size * factor), "most": F.floor(size / factor)})
-
+    return F.array_compact(F.transform(F.flatten(F.array_compact(F.transform(hits, starts_up_to))), scored))
 
-def _cues(known: DataFrame) -> list[str]:
-    """Bigrams of which every match has one, so that most documents need not be cut into passages.
 
-    A match shares at least ``fewest`` bigrams with its template, so it cannot lack all but ``fewest - 1`` of them.
-    The longest are taken, as the least likely in other text.
-    """
-    longest_first = "sort_array(transform(wording, bigram -> struct(length(bigram), bigram AS text)), false).text"
-    cues = known.selectExpr(f"explode(slice({longest_first}, 1, int(size(wording) - fewest + 1)))")
-    return sorted({cue for (cue,) in cues.collect()})
+def _run(elements: Column, start: Column, n: Column) -> Column:
+    """Inside a lambda, ``slice`` would copy the whole array for every run."""
+    return F.transform(F.sequence(start, start + n - 1), lambda place: elements[place])
 
 
-def _size_class(size: Column | str) -> Column:
-    return F.floor(F.log(_SIZE_STEP, size))
+def _unbeaten(matches: DataFrame, longest: int) -> DataFrame:
+    """The matches whose middle no better one covers. They meet by stretches of text as long as the longest template."""
+    ranked = matches.withColumn("rank", F.expr("struct(-dice, -span, license)"))
+    stretches = f"explode(sequence(start DIV {longest}, (start + span - 1) DIV {longest})) AS stretch"
+    rivals = ranked.selectExpr("doc", "text_key", stretches, "struct(start, span, rank) AS rival").alias("rivals")
+    own = ranked.selectExpr("*", "start + span DIV 2 AS middle").alias("own")
+    beats = f"""own.doc = rivals.doc AND own.text_key = rivals.text_key AND middle DIV {longest} = stretch
+                AND middle - rival.start BETWEEN 0 AND rival.span - 1 AND rival.rank < rank"""
+    return own.join(rivals, F.expr(beats), "left_anti")

@@ -1,4 +1,4 @@
-"""License scanning against comparing every passage with every template. The documents are made up."""
+"""License scanning against comparing every window with every template. The documents are made up."""
 
 import random
 import re
@@ -14,23 +14,59 @@ from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_database, with_clashes
 
 
-def bigrams(text: str) -> set:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
+def findings_of_all_windows(text: str, templates: list[tuple], min_dice: float) -> list[tuple[float, str]]:
+    words, matches, best = words_of(text), [], {}
+    for name, wording in templates:
+        theirs, span = set(pairwise(words_of(wording))), min(len(words_of(wording)), len(words)) - 1
+        version = re.search(r"( v?\d+\b)+", " ".join(words_of(wording)))[0] if name[-1].isdigit() else ""
+        for start in range(len(words) - span):
+            window = words[start : start + span + 1]
+            dice = 2 * len(theirs.intersection(pairwise(window))) / (len(set(pairwise(window))) + len(theirs))
+            if dice >= min_dice and f"{version} " in f" {' '.join(window)} ":
+                matches.append(((-dice, -span, name), range(start, start + span)))
+    for rank, places in sorted(matches, key=lambda match: match[0]):
+        if not any(other < rank and places[len(places) // 2] in covered for other, covered in matches):
+            best.setdefault(rank[2], rank[0])
+    return sorted((negated, name) for name, negated in best.items())
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, min_dice):
-    draw, known, texts, expected = random.Random(1), [(name, bigrams(text)) for name, text in TEMPLATES], [], []
-    for key, (_, wording) in enumerate(TEMPLATES * 2):
+    draw, templates = random.Random(1), [*TEMPLATES[:-20:5], *TEMPLATES[-20:]]
+
+    def edited(wording: str) -> str:
         words = re.findall(r"[^\W_]+", wording)
         for _ in range(draw.randrange(3)):
             at, reach = draw.randrange(len(words) + 1), 2 + len(words) // 4
             words[at : at + draw.randrange(reach)] = [f"w{n}" for n in range(draw.randrange(reach))]
-        texts.append(" ".join(words))
-        own = bigrams(texts[-1])
-        negated, name = min((-2 * len(own & theirs) / (len(own) + len(theirs)), name) for name, theirs in known)
-        expected.append((key, name, -negated) if -negated >= min_dice else (key, None, None))
-    assert_rows(scan_licenses(documents(spark, enumerate(texts)), min_dice=min_dice).drop("findings"), expected)
+        return " ".join(words)
+
+    neighbours = ["", "", "karo mite lu", *(wording for _, wording in templates[:3])]
+    texts = [f"{draw.choice(neighbours)} {edited(wording)} {draw.choice(neighbours)}" for _, wording in templates * 2]
+    found = scan_licenses(documents(spark, enumerate(texts)), templates, min_dice)
+    for key, findings in rows_of(found, "doc_id", "findings"):
+        expected = findings_of_all_windows(texts[key], templates, min_dice)
+        assert [(-finding["dice"], finding["license"]) for finding in findings] == expected
+
+
+def test_layout_does_not_matter_and_versions_must_agree(spark):
+    filler, clauses = prose(random.Random(4), 200), max((t for name, t in TEMPLATES if name == "BSD-2-Clause"), key=len)
+    commons = "This work is licensed under a Creative Commons\nAttribution-NonCommercial-ShareAlike {} License"
+    cases = {
+        f"{filler}\n{clauses}\n{filler}": ["BSD-2-Clause"],
+        f"{filler} {commons.format('4.0 International')} {filler}": ["CC-BY-NC-SA-4.0"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        commons.format("3.0 International"): ["CC-BY-NC-SA-3.0"],
+        "Released under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "Released under the GNU General Public License, version 9.": [],
+        "Licensed under CC BY 4.0. Released under the ISC License. " * 500: ["CC-BY-4.0", "ISC"],
+    }
+    found = scan_licenses(documents(spark, enumerate(cases)))
+    assert_rows(found.select("doc_id", "findings.license"), enumerate(cases.values()))
 
 
 def test_notices_are_found_wherever_they_stand(spark):
@@ -61,9 +97,8 @@ def test_a_license_of_several_paragraphs_is_found_inside_a_long_file(spark):
     cases = [(filler, two), (filler, three), ("\n\n".join(["karo mite"] * 1000), scattered)]
     texts = [f"{around}\n\n{passage}\n\n{around}" for around, passage in cases]
     found = scan_licenses(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(findings)")
-    # The third clause is a template of its own, and of two equally good passages the shorter one is given.
-    expected = [("BSD-2-Clause", two), ("BSD-3-Clause", three.split("\n#\n")[3]), ("BSD-2-Clause", scattered)]
-    assert_rows(found, [(key, name, 1.0, passage) for key, (name, passage) in enumerate(expected)])
+    expected = [("BSD-2-Clause", two), ("BSD-3-Clause", three), ("BSD-2-Clause", scattered)]
+    assert_rows(found, [(key, name, 1.0, passage.strip("# .")) for key, (name, passage) in enumerate(expected)])
 
 
 def test_the_sample_corpus_has_licenses_exactly_where_it_has_notices(spark, small_dir):
