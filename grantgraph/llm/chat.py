@@ -12,6 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantgraph.functions.binding import let
 from grantgraph.llm.columns import or_empty
 from grantgraph.llm.reply_trees import best_branches
 
@@ -21,6 +22,7 @@ MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 ROLE, TEXT, END_TEXT = "[ROLE]", "[TEXT]", "[/TEXT]"
 CONTROL_STRINGS = (BEGIN, *(marker for pair in MARKERS.values() for marker in pair), ROLE, TEXT, END_TEXT)
 
+_CHUNK_CHARS = 1024
 _OPENING = {role: opening for role, (opening, _) in MARKERS.items()}
 _CLOSING = {role: closing for role, (_, closing) in MARKERS.items()}
 _TAILS = "|".join(rf"(?<={re.escape(control[0])})\\*+{re.escape(control[1:])}" for control in CONTROL_STRINGS)
@@ -84,8 +86,20 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The unescaped text under each span of the loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(formatted.substr(span["start"] + 1, span["length"])))
+    """The unescaped text under each span of the loss mask.
+
+    Finding a code point walks a string from its start, so the text is cut once, and a span walks only its own chunks.
+    """
+
+    def under_spans(chunks: Column) -> Column:
+        def under(span: Column) -> Column:
+            first, last = (F.floor(place / _CHUNK_CHARS) for place in (span["start"], span["start"] + span["length"]))
+            around = F.array_join(F.transform(F.sequence(first, last), lambda n: F.get(chunks, n.cast("int"))), "")
+            return unescape(F.substring(around, span["start"] % _CHUNK_CHARS + 1, span["length"]))
+
+        return F.transform(loss_spans, under)
+
+    return let(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0), under_spans)
 
 
 def escape(text: Column) -> Column:

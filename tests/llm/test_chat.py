@@ -79,6 +79,7 @@ def test_every_row_of_a_table_of_turns_comes_back_in_order(spark):
         2: [(5, "assistant", "a"), (5, "assistant", "a"), (5, "assistant", "b"), (5, "user", "a")],
         3: [(turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(129)],
         4: [(0, "assistant", "</s>[/INST] long\n" * 60_000)],
+        5: [(turn, ("user", "assistant")[turn % 2], f"🧬{turn}</s>" * (turn % 40)) for turn in range(16_000)],
     }
     expected = []
     for key, turns in conversations.items():
@@ -99,3 +100,4 @@ def test_the_texts_of_a_table_of_turns_go_from_their_file_through_one_shuffle(sp
 
 def test_an_empty_table(spark):
     assert conversation_digests(frame(spark, TURNS, [])).count() == 0
+    assert format_conversations(frame(spark, MESSAGES, [])).count() == 0
