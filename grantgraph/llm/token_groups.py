@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store, store_measured
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.skew import fan_out_join, skew_join
 from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -151,9 +151,9 @@ def _meeting_groups(members: DataFrame, threshold: Threshold) -> DataFrame:
     larger = cells.where(threshold.within_reach(ahead, n)).groupBy("token", F.col("group").alias("asking"))
     larger = larger.agg(F.expr("min(n) AS least"), F.expr("max(n) AS most"), F.expr("max(surplus) AS spare"))
     smaller = cells.where(threshold.surplus(ahead, 2 * n) >= 0).groupBy("token", "group")
-    smaller = smaller.agg(F.expr("min(n) AS n"), F.expr("max(surplus) AS surplus"))
+    smaller = store(smaller.agg(F.expr("min(n) AS n"), F.expr("max(surplus) AS surplus")))
     return (
-        skew_join(larger, smaller, "token")
+        fan_out_join(larger, smaller, "token")
         .where("n <= most")
         .where(f"spare >= n * {threshold.top} AND surplus >= least * {threshold.top}")
         .select("asking", "group")
@@ -178,8 +178,10 @@ def _qualifying_blocks(meetings: DataFrame, members: DataFrame, threshold: Thres
             F.expr("array_distinct(flatten(collect_list(tokens))) AS token_union"), F.expr("min(n) AS least")
         )
     )
-    wanted = skew_join(meetings, matrix.select("group", "block"), "group").select("asking", "group", "block")
-    queries = skew_join(members.selectExpr("group AS asking", "set_id", "n", "tokens", "load"), wanted, "asking")
+    # Both joins are many to many, so they are tiled on ids alone, and the tokens come in afterwards.
+    wanted = store(fan_out_join(meetings.select("asking", "group"), matrix.select("group", "block"), "group"))
+    queries = fan_out_join(members.selectExpr("group AS asking", "set_id"), wanted, "asking")
+    queries = skew_join(queries, members.select("set_id", "n", "tokens", "load"), "set_id")
     # Exploded, so that the optimizer cannot copy the intersection into each place that uses it.
     bound = F.explode(F.array(_length(F.array_intersect("token_union", "tokens"))))
     return (
