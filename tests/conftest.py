@@ -1,4 +1,5 @@
 import os
+from threading import Event, Thread
 
 import pytest
 
@@ -78,3 +79,24 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def losses(spark, configure):
+    """Lose everything that executors hold, three times, which is as often as Spark retries a stage."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose_repeatedly() -> None:
+        for _ in range(3):
+            if finished.wait(0.8):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd, False)
+
+    thread = Thread(target=lose_repeatedly)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -1,34 +1,11 @@
 """Jobs give the same rows when shuffle output and cached blocks vanish under them, as they do with an executor."""
 
-from threading import Event, Thread
-
 import pytest
 
 from grantgraph.cli import JOBS
 from tests.compare import assert_matches_sql
 
 
-@pytest.fixture
-def losses(spark, configure):
-    """Lose everything that executors hold, three times, which is as often as Spark retries a stage."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
-
-    def lose_repeatedly() -> None:
-        for _ in range(3):
-            if finished.wait(0.8):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd in list(spark._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd, False)
-
-    thread = Thread(target=lose_repeatedly)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("name", ["rank_by_relevance", "cofunded_project_pairs", "stream_publication_graph"])
 def test_results_survive_losses(spark, small_dir, losses, name):
     assert_matches_sql(JOBS[name](spark, small_dir), small_dir, name)
