@@ -21,7 +21,8 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have the session send ``BATCH_BYTES`` to Python at a time from now on, unless its user has chosen a size.
 
-    Every task holds several copies of a batch outside the heap, and texts fill Spark's default of 64 MB.
+    Every task holds several copies of a batch outside the heap, and texts fill Spark's default of 64 MB. Entry points
+    call this; operators leave the session as it is.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

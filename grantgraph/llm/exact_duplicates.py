@@ -29,7 +29,8 @@ _MERGERS = 256
 def mark_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Repeated rows all count in ``group_size`` and, being one document, share their verdict.
+    Repeated rows all count in ``group_size`` and, being one document, share their verdict. A text of any length is
+    digested whole, and only its digest is shuffled.
     """
     digests, heavy = _digests_and_heavy_hitters(docs, heavy_share)
     light = digests.join(heavy, "digest", "left_anti")

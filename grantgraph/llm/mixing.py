@@ -37,7 +37,8 @@ class Mix:
     def sample(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each document once per ``epoch`` in which it is taken, counted from 0.
 
-        Documents without a word, null texts included, add nothing to any target and are left out.
+        Documents without a word, null texts included, add nothing to any target and are left out. A document of
+        any length is taken whole or not at all.
         """
         rows = wrap(docs.where(F.col("text").rlike(WORD)), doc_id=F.col("doc_id"), source=F.col("source"))
         taken = self.with_repeats(rows).where("repeats > 0")

@@ -30,7 +30,7 @@ def near_duplicate_components(
     Two documents link when the Jaccard similarity of their shingle sets is ``similarity`` or more. A to Z count as
     lower case, and a text of fewer than ``shingle_words`` words is one shingle. A text without words, null
     included, links with nothing. So does a row with a null ``doc_id``, whose component is null. Rows that share an
-    id are each judged by their own text.
+    id are each judged by their own text. A text of any length is compared by all of its shingles.
 
     ``count_links`` adds ``n_links``, the exact number of other rows that a row links to, its copies included. No pairs
     are listed for that, but a crowd of different near copies then costs time by the square of its size.

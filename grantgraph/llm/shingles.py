@@ -8,15 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from grantgraph.llm.arrays import (
-    bounded_ranges,
-    byte_lengths,
-    flat_words,
-    offsets_of,
-    one_heap,
-    prefer_small_batches,
-    run_indices,
-)
+from grantgraph.llm.arrays import bounded_ranges, byte_lengths, flat_words, offsets_of, one_heap, run_indices
 from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,7 +37,6 @@ def shingle_sets(docs: DataFrame, width: int, listed_share: float = 1.0) -> Data
             for batch in batches:
                 yield from (describe_rows(batch[rows]) for rows in bounded_ranges(byte_lengths(batch["text"])))
 
-    prefer_small_batches(docs.sparkSession)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     return texts.mapInArrow(describe, "doc_id long, n long, digest binary, shingles array<long>")
 

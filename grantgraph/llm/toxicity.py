@@ -22,7 +22,6 @@ from grantgraph.llm.arrays import (
     flat_words,
     group_max,
     offsets_of,
-    prefer_small_batches,
     run_indices,
 )
 from grantgraph.llm.shingles import hashed_shingles
@@ -121,7 +120,6 @@ def score_toxicity(docs: DataFrame, model: SubsequenceSvm) -> DataFrame:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([scores(part) for part in bounded_slices(texts, BATCH_BYTES)]))
 
-    prefer_small_batches(docs.sparkSession)
     # Marked so that a later filter on the score does not compute it a second time.
     return docs.withColumn("toxicity", toxicity.asNondeterministic()("text"))
 
