@@ -66,13 +66,15 @@ def nearest_projects(
     filled = "transform(items, (item, i) -> nvl(concat('entity ', item), concat('blank ', id, ' ', i)))"
     profiles = profiles.withColumn("items", F.expr(filled))
 
-    pairs = twins.limit(0)
+    shortlists, is_new = None, "true"
     for tier in [*tiers, threshold]:
-        close_twins = twins.where(f"n_shared * {tier.denominator}L >= n_either * {tier.numerator}L")
-        pairs = store(pairs.union(close_twins).union(similar_sets(profiles, tier)).distinct())
+        reaches_tier = f"n_shared * {tier.denominator}L >= n_either * {tier.numerator}L"
+        pairs = twins.where(reaches_tier).union(similar_sets(profiles, tier)).where(is_new)
         ends = "array_distinct(array(struct(id_a AS profile, id_b AS other), struct(id_b AS profile, id_a AS other)))"
-        directed = pairs.selectExpr(f"inline({ends})", "n_shared / n_either AS similarity")
-        shortlists = _contenders(skew_join(directed, offered, "other"), "profile", order, k)
+        found = skew_join(pairs.selectExpr(f"inline({ends})", "n_shared / n_either AS similarity"), offered, "other")
+        # Only the contenders are stored, so what a tier leaves is in proportion to the profiles and not to their pairs.
+        found = found if shortlists is None else found.unionByName(shortlists)
+        shortlists, is_new = store(_contenders(found, "profile", order, k)), f"NOT ({reaches_tier})"
         # A full shortlist is final. Its profiles get one owner, and sets of one owner are not paired.
         settled = shortlists.groupBy("profile").count().where(f"count = {2 * k}").toDF("id", "count")
         profiles = profiles.join(settled, "id", "left").selectExpr("id", "items", "if(count > 0, '', owner) AS owner")

@@ -64,12 +64,12 @@ def assert_mostly_nearest(found, pairs: list[tuple]) -> None:
     assert hits >= 0.85 * sum(min(5, len(own)) for own in candidates.values()) > 0
 
 
-def test_hashing_finds_most_of_the_nearest_projects_in_a_crowd(spark, applications):
+def test_most_of_the_nearest_projects_in_a_crowd_are_found(spark, applications):
     found = approx_nearest_projects(table(spark, "application_id, core_project_num, entities", applications))
     assert_mostly_nearest(found, [(a, b, share) for a, b, _, share in similarities(applications) if share >= 0.4])
 
 
-def test_hashing_finds_most_of_the_nearest_projects_of_a_data_folder(spark, data_dir):
+def test_most_of_the_nearest_projects_of_a_data_folder_are_found(spark, data_dir):
     pairs = [(a, b, n / n_either) for a, b, n, n_either in rows_of(sql_result(data_dir, "project_similarities"))]
     assert_mostly_nearest(JOBS["approx_nearest_projects"](spark, data_dir), pairs)
 
