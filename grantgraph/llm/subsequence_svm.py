@@ -1,9 +1,9 @@
-"""A support vector machine on short strings, with a gap-weighted subsequence kernel and Nyström landmarks.
+"""A support vector machine on strings, with a gap-weighted subsequence kernel and Nyström landmarks.
 
 Two strings are alike by the subsequences that they share, each damped by the characters that it skips (Lodhi et
-al. 2002). The machine is fitted in the span of some landmark strings (Williams and Seeger 2001). Its decision
-function is a weighted sum of their subsequences, so it folds into one table, and the cost of scoring a string does
-not depend on the number of landmarks.
+al. 2002; Leslie and Kuang 2004). The machine is fitted in the span of some landmark strings (Williams and Seeger 2001).
+Its decision function is a weighted sum of their subsequences, so it folds into one table, and the cost of scoring a
+string does not depend on the number of landmarks.
 """
 
 from collections.abc import Iterator
@@ -14,121 +14,158 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from grantgraph.llm.arrays import flat_bytes, offsets_of, run_indices
+from grantgraph.llm.arrays import code_points, offsets_of, run_indices
 from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SUBSEQUENCE_LENGTHS = (3, 4)
-MAX_SKIPPED = 2
-GAP_DECAY = 0.7
 FEATURE_BITS = 21
 
-# The offsets from its first character at which a subsequence may take its characters.
-GAPPED = tuple((0, *rest) for n in SUBSEQUENCE_LENGTHS for rest in combinations(range(1, n + MAX_SKIPPED), n - 1))
-
-# The marks before and after a string, which let a subsequence say where it stands.
-_OPEN, _CLOSE = 2, 3
-# An odd multiplier for each place in a subsequence: the 32-bit primes of xxHash.
-_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
+# An odd multiplier for each place in a subsequence.
+_MULTIPLIERS = np.random.default_rng(0).integers(1 << 31, size=16, dtype=np.uint32) * 2 + 1
 # Keeps the few subsequences of a short string from weighing more than those of a six-letter one.
 _LEAST_NORM = 5.0
-_BATCH = 4096
-_NEWTON_STEPS = 50
+_BATCH_CHARS = 32_768
+_JOINED_STRINGS = 32
+# Fitting ends when a step gains less than this share of the loss.
+_TOLERANCE = 1e-6
+
+
+@dataclass(frozen=True)
+class SubsequenceKernel:
+    """Subsequences of the given ``lengths`` that skip up to ``max_skipped`` characters, each at a factor ``decay``."""
+
+    lengths: tuple[int, ...] = (3, 4)
+    max_skipped: int = 3
+    decay: float = 0.8
+
+    def __call__(self, strings: pa.Array, others: pa.Array) -> np.ndarray:
+        """The matrix of similarities, by a join of both sides' subsequences."""
+        other, feature, value = self._summed_features(others)
+        firsts = offsets_of(np.bincount(feature, minlength=1 << FEATURE_BITS))
+        matrix = np.zeros((len(strings), len(others)))
+        for start in range(0, len(strings), _JOINED_STRINGS):
+            part = matrix[start : start + _JOINED_STRINGS]
+            row, own_feature, own_value = self._summed_features(strings[start : start + _JOINED_STRINGS])
+            n_matches = firsts[own_feature + 1] - firsts[own_feature]
+            match = run_indices(firsts[own_feature], n_matches)
+            cell = np.repeat(row * len(others), n_matches) + other[match]
+            part += np.bincount(cell, np.repeat(own_value, n_matches) * value[match], part.size).reshape(part.shape)
+        return matrix
+
+    def features(self, strings: pa.Array) -> tuple[np.ndarray, ...]:
+        """For every subsequence of every string: the string's number, the hashed subsequence and its value."""
+        parts = [(np.empty(0, np.int32), np.empty(0, np.uint32), np.empty(0, np.float32))]
+        for rows, points in _by_length(strings):
+            for _, value, hashes in self.by_shape(points, len(points)):
+                parts.append((np.tile(rows, len(hashes)), hashes.ravel(), np.full(hashes.size, value)))
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+    def by_shape(self, points: np.ndarray, length: int) -> Iterator[tuple[int, np.float32, np.ndarray]]:
+        """For each way of picking characters: its span, its value, and its hash at every start along the first axis.
+
+        Values are scaled so that a string of this ``length`` in which no subsequence repeats has similarity 1 with
+        itself, or less if it is short.
+        """
+        reach = {n: range(1, min(n + self.max_skipped, length)) for n in self.lengths}
+        shapes = [(0, *rest) for n, ahead in reach.items() for rest in combinations(ahead, n - 1)]
+        spans = np.array([shape[-1] + 1 for shape in shapes], np.int64)
+        values = self.decay ** (spans - [len(shape) for shape in shapes])
+        values = (values / max(np.sqrt(values**2 @ (length + 1 - spans)), _LEAST_NORM)).astype(np.float32)
+        by_place = [points * multiplier for multiplier in _MULTIPLIERS[: max(self.lengths)]]
+        for shape, span, value in zip(shapes, spans, values, strict=True):
+            hashes = by_place[0][: len(points) + 1 - span].copy()
+            for scaled, offset in zip(by_place[1:], shape[1:], strict=False):
+                hashes += scaled[offset : offset + len(hashes)]
+            yield span, value, hashes >> np.uint32(32 - FEATURE_BITS)
+
+    def _summed_features(self, strings: pa.Array) -> tuple[np.ndarray, ...]:
+        """Like ``features``, but ordered by subsequence and with the repeats within a string added up."""
+        string, feature, value = self.features(strings)
+        cells, slot = np.unique(feature.astype(np.int64) * len(strings) + string, return_inverse=True)
+        return cells % len(strings), cells // len(strings), np.bincount(slot, value)
 
 
 @dataclass(frozen=True)
 class SubsequenceSvm:
-    """The folded decision function: a weight for each hashed subsequence of the landmarks, and a bias."""
+    """The decision function: the ``bias``, plus each landmark's similarity times its coefficient."""
 
-    features: np.ndarray
-    weights: np.ndarray
+    kernel: SubsequenceKernel
+    landmarks: pa.Array
+    coefficients: np.ndarray
     bias: float
 
+    @classmethod
+    def untrained(cls, kernel: SubsequenceKernel) -> "SubsequenceSvm":
+        """The machine that gives every string the margin -1."""
+        return cls(kernel, pa.array([], pa.string()), np.empty(0), -1.0)
+
     def margins(self, strings: pa.Array) -> np.ndarray:
         """The signed distance of each string from the boundary."""
-        table = np.zeros(1 << FEATURE_BITS, np.float32)
-        table[self.features] = self.weights
-        margins = np.full(len(strings), self.bias)
-        for rows, features, values in _subsequences(strings, GAPPED):
-            margins[rows] += values @ table.take(features)
+        table, margins = self._folded(), np.full(len(strings), self.bias)
+        for rows, points in _by_length(strings):
+            shapes = self.kernel.by_shape(points, len(points))
+            margins[rows] += sum(value * table.take(hashes).sum(axis=0) for _, value, hashes in shapes)
         return margins
 
+    def sliding_margins(self, points: np.ndarray, width: int) -> np.ndarray:
+        """The ``margins`` of all runs of ``width`` code points, at a cost that does not depend on the width.
+
+        A run holds the subsequences that end before its end, except those that start before its start.
+        """
+        table, margins = self._folded(), [np.empty(0, np.float32)]
+        for first in range(0, len(points) - width + 1, _BATCH_CHARS):
+            part = points[first : first + _BATCH_CHARS + width - 1]
+            started, ended = np.zeros((2, len(part) + 1), np.float32)
+            for span, value, hashes in self.kernel.by_shape(part, width):
+                weights = value * table.take(hashes)
+                started[1 : 1 + len(weights)] += weights
+                ended[span:] += weights
+            inside = np.cumsum(ended, dtype=np.float64)[width:] - np.cumsum(started, dtype=np.float64)[:-width]
+            margins.append((inside + self.bias).astype(np.float32))
+        return np.concatenate(margins)
+
+    def _folded(self) -> np.ndarray:
+        landmark, feature, value = self.kernel.features(self.landmarks)
+        return np.bincount(feature, value * self.coefficients[landmark], 1 << FEATURE_BITS).astype(np.float32)
+
 
 def fit_svm(
-    strings: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array, ridge: float = 0.3
+    kernel: SubsequenceKernel, strings: pa.Array, costs: np.ndarray, landmarks: pa.Array, ridge: float = 0.3
 ) -> SubsequenceSvm:
-    """Minimize the squared hinge loss, weighted by ``costs``, of strings whose ``signs`` are 1 or -1."""
+    """Minimize the squared hinge loss of the strings. The sign of a cost is the class, and its size the weight."""
     spectrum, directions = np.linalg.eigh(kernel(landmarks, landmarks))
     usable = spectrum > 1e-6 * spectrum.max()
     whitening = directions[:, usable] / np.sqrt(spectrum[usable])
-    points = np.column_stack([kernel(strings, landmarks) @ whitening, np.ones(len(strings))]) * signs[:, None]
+    points = np.column_stack([kernel(strings, landmarks) @ whitening, np.ones(len(strings))]) * np.sign(costs)[:, None]
 
     def loss(plane: np.ndarray) -> float:
-        return ridge * plane @ plane + costs @ np.maximum(1 - points @ plane, 0) ** 2
+        return ridge * plane @ plane + abs(costs) @ np.maximum(1 - points @ plane, 0) ** 2
 
     # Newton's method, which is exact once the points inside the margin stop changing (Keerthi and DeCoste 2005).
     plane = np.zeros(points.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        inside = points @ plane < 1
-        weighted = points[inside].T * costs[inside]
+    while True:
+        inside, before = points @ plane < 1, loss(plane)
+        weighted = points[inside].T * abs(costs[inside])
         target = np.linalg.solve(weighted @ points[inside] + ridge * np.eye(len(plane)), weighted.sum(axis=1))
         plane = min((plane + (target - plane) / 2**k for k in range(10)), key=loss)
-        if np.array_equal(points @ target < 1, inside):
-            break
-
-    landmark, feature, value = sparse_features(landmarks)
-    features, slot = np.unique(feature, return_inverse=True)
-    return SubsequenceSvm(features, np.bincount(slot, value * (whitening @ plane[:-1])[landmark]), float(plane[-1]))
-
-
-def kernel(strings: pa.Array, others: pa.Array) -> np.ndarray:
-    """The matrix of similarities, by a join of both sides' subsequences."""
-    other, feature, value = sparse_features(others)
-    order = np.argsort(feature)
-    other, feature, value = other[order], feature[order], value[order]
-    matrix = np.zeros((len(strings), len(others)))
-    for start in range(0, len(strings), 512):
-        part = matrix[start : start + 512]
-        row, own_feature, own_value = sparse_features(strings[start : start + 512])
-        first = np.searchsorted(feature, own_feature)
-        n_matches = np.searchsorted(feature, own_feature, "right") - first
-        match = run_indices(first, n_matches)
-        cell = np.repeat(row, n_matches) * len(others) + other[match]
-        part += np.bincount(cell, np.repeat(own_value, n_matches) * value[match], part.size).reshape(part.shape)
-    return matrix
-
-
-def sparse_features(strings: pa.Array, shapes: tuple[tuple[int, ...], ...] = GAPPED) -> tuple[np.ndarray, ...]:
-    """For every subsequence of every string: the string's number, the hashed subsequence and its value."""
-    parts = [(np.empty(0, np.int32), np.empty(0, np.uint32), np.empty(0, np.float32))]
-    for rows, features, values in _subsequences(strings, shapes):
-        parts.append((np.tile(rows.astype(np.int32), len(values)), features.ravel(), np.repeat(values, len(rows))))
-    return tuple(map(np.concatenate, zip(*parts, strict=True)))
-
-
-def _subsequences(strings: pa.Array, shapes: tuple[tuple[int, ...], ...]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of equally long strings: their numbers, a column of features for each, and the value of each row.
-
-    Values are scaled so that a string in which no subsequence repeats has similarity 1 with itself, or less if short.
-    """
-    lengths = pc.utf8_length(strings).to_numpy()
+        if np.array_equal(points @ target < 1, inside) or loss(plane) >= (1 - _TOLERANCE) * before:
+            return SubsequenceSvm(kernel, landmarks, whitening @ plane[:-1], float(plane[-1]))
+
+
+def run_hashes(points: np.ndarray, length: int) -> np.ndarray:
+    """The hashed run of ``length`` code points at every start, without gaps."""
+    hashes = np.zeros(len(points) + 1 - length, np.uint32)
+    for offset, multiplier in enumerate(_MULTIPLIERS[:length]):
+        hashes += points[offset : offset + len(hashes)] * multiplier
+    return hashes >> np.uint32(32 - FEATURE_BITS)
+
+
+def _by_length(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of equally long strings: their numbers, and a column of code points for each."""
+    lengths, points = pc.utf8_length(strings).to_numpy(), code_points(strings)
     starts = offsets_of(lengths)
-    characters = np.frombuffer(flat_bytes(strings)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     for length in np.unique(lengths[lengths > 0]).tolist():
-        fitting = [shape for shape in shapes if shape[-1] < length + 2]
-        if not fitting:
-            continue
-        n_starts = [length + 2 - shape[-1] for shape in fitting]
-        values = np.repeat([GAP_DECAY ** (shape[-1] + 1 - len(shape)) for shape in fitting], n_starts)
-        values = (values / max(np.linalg.norm(values), _LEAST_NORM)).astype(np.float32)
-        of_length = np.flatnonzero(lengths == length)
-        for rows in np.split(of_length, range(_BATCH, len(of_length), _BATCH)):
-            marked = np.empty((length + 2, len(rows)), np.uint32)
-            marked[0], marked[1:-1], marked[-1] = _OPEN, characters[starts[rows] + np.arange(length)[:, None]], _CLOSE
-            by_place = marked * _MULTIPLIERS[:, None, None]
-            features = np.zeros((len(values), len(rows)), np.uint32)
-            for shape, part in zip(fitting, np.split(features, np.cumsum(n_starts)[:-1]), strict=True):
-                for place, offset in enumerate(shape):
-                    part += by_place[place, offset : offset + len(part)]
-            yield rows, features >> np.uint32(32 - FEATURE_BITS), values
+        of_length, step = np.flatnonzero(lengths == length).astype(np.int32), max(1, _BATCH_CHARS // length)
+        for rows in np.split(of_length, range(step, len(of_length), step)):
+            yield rows, points[starts[rows] + np.arange(length)[:, None]]

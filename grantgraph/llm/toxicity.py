@@ -1,82 +1,63 @@
-"""Toxicity scoring with a subsequence-kernel support vector machine that is trained on labelled sentences.
+"""Toxicity scoring with subsequence-kernel support vector machines that are trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so training is multiple-instance
-learning (Andrews et al. 2002). Case, punctuation and the spaces in ``d o l t`` are dropped, and the kernel sees
-through inserted characters, as in ``doxlt``. No list of words is built in.
+A sentence is as toxic as its worst part, and a document as its worst sentence, so training is multiple-instance
+learning (Andrews et al. 2002). The parts are its words and all its windows across spaces, with a machine for each kind.
+The kernel sees through inserted characters, as in ``doxlt``, and the windows through gaps, as in ``do lt``. No list of
+words is built in.
 """
 
+import operator
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase, digits
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantgraph.llm.arrays import (
-    BATCH_BYTES,
-    bounded_slices,
-    cut_bytes,
-    flat_bytes,
-    flat_words,
-    group_max,
-    offsets_of,
-    run_indices,
-)
+from grantgraph.llm.arrays import bounded_slices, group_max
+from grantgraph.llm.sentence_parts import Windows, Words
 from grantgraph.llm.shingles import hashed_shingles
-from grantgraph.llm.subsequence_svm import FEATURE_BITS, SubsequenceSvm, fit_svm, sparse_features
+from grantgraph.llm.subsequence_svm import SubsequenceKernel, SubsequenceSvm, fit_svm
 from grantgraph.operators.ranking import top_rows
 from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Longer runs of letters, as in scripts without spaces, are read in pieces of this length.
-_WORD_CHARS = 24
+Parts = Words | Windows
+
 # The margins -1 and 1 become the scores 0.02 and 0.98.
 _STEEPNESS = 4.0
 # In a toxic text, a sentence is labelled toxic if it has this share of the evidence of the worst one.
 _BLAME = 0.7
-# Chance alone gives some word of a text about this much evidence, times the log of the text's length.
+# Chance alone gives some part of a text about this much evidence, times the log of the number of parts.
 _CHANCE = 1.25
-_CONTIGUOUS = ((0, 1, 2, 3), (0, 1, 2, 3, 4))
-# Each pass of training adds this many words of the clean sentences that look worst.
-_NEW_CLEAN_WORDS = 600
-_MAX_PASSES = 6
-# A false alarm on one word marks every text that has it, so it costs more than a miss. Every insult is also shown
-# in a few disguises, which cost less.
-_CLEAN_COST, _DISGUISES, _DISGUISE_COST = 8, 3, 0.07
+# Training goes on until it has seen every clean part with a margin above this.
+_SAFE_MARGIN = -0.5
+# Each pass of training takes in at least this many of the clean parts that look worst.
+_NEW_CLEAN_PARTS = 600
+# The costs of errors, against that of missing a word. A false alarm on one part marks every text that has it. Windows
+# outnumber words and blur them, so their machine is the more careful one.
+_CLEAN_COST, _DISGUISE_COST, _WINDOW_COST = 8, 0.07, 0.2
 
 
 @dataclass(frozen=True)
-class Words:
-    """The words of some texts in order: each one's entry in the ``vocabulary``, its ``text`` and its ``sentence``."""
-
-    vocabulary: pa.Array
-    entry: np.ndarray
-    text: np.ndarray
-    sentence: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        """Split and normalize non-null texts. Every distinct spelling is handled once."""
-        written, text = flat_words(texts)
-        data, offsets = flat_bytes(written)
-        single = pc.utf8_length(written).to_numpy() <= 1 + np.isin(data[offsets[1:] - 1], list(b".,!?"))
-        closed = np.isin(data[offsets[1:] - 1], list(b".!?")) | (np.diff(text, append=-1) != 0)
-        is_last = closed | ~(single & np.roll(single, -1))
-        spellings = cut_bytes(data, np.append(0, offsets[1:][is_last])).dictionary_encode()
-        sentence = (np.cumsum(closed, dtype=np.int32) - closed)[is_last]
-
-        bare = pc.replace_substring_regex(pc.utf8_lower(spellings.dictionary), r"[^\pL\pN]+", "")
-        is_long = pc.greater(pc.utf8_length(bare), _WORD_CHARS)
-        spaced = pc.replace_substring_regex(bare.filter(is_long), f"(.{{{_WORD_CHARS}}})", r"\1 ")
-        pieces, spelling_of_piece = flat_words(pc.replace_with_mask(bare, is_long, spaced))
-        pieces, n_pieces = pieces.dictionary_encode(), np.bincount(spelling_of_piece, minlength=len(bare))
-        spelling = spellings.indices.to_numpy()
-        n = n_pieces[spelling]
-        entry = pieces.indices.to_numpy()[run_indices(offsets_of(n_pieces)[spelling], n)]
-        return cls(pieces.dictionary, entry, np.repeat(text[is_last], n), np.repeat(sentence, n))
+class ToxicityModel:
+    """A machine for words and one for windows of ``window_chars`` letters."""
+
+    for_words: SubsequenceSvm
+    for_windows: SubsequenceSvm
+    window_chars: int
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The score of each non-null text."""
+        worst = np.full(len(texts), -np.inf)
+        for parts, machine in zip(_parts(texts, self.window_chars), (self.for_words, self.for_windows), strict=True):
+            worst = np.maximum(worst, group_max(parts.margins(machine)[parts.entry], parts.text, len(texts)))
+        return 0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * worst)
 
 
 def train_toxicity_model(
@@ -86,13 +67,18 @@ def train_toxicity_model(
     max_chars: int = 3_000_000,
     n_landmarks: int = 800,
     seed: int = 0,
-) -> SubsequenceSvm:
+    kernel: SubsequenceKernel = SubsequenceKernel(),
+    window_chars: int = 18,
+) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
     A text may be one sentence or a whole document, whose label is then traced to its sentences. Of each class,
     training sees a seeded sample of whole texts: at most ``max_texts``, with at most ``max_chars`` characters together
     and a twentieth of that each. Near copies among them count once. Null ids, labels and texts are passed over, and
     an id with both labels is toxic. Without words of both classes, the model finds nothing toxic.
+
+    A phrase can be learned if it is telling within ``window_chars`` letters. Both machines are fitted until no clean
+    part of the sample that they have not seen is near their boundary.
     """
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -102,63 +88,127 @@ def train_toxicity_model(
     so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("rank", "text"))
     texts = texts.where(F.length("text") <= max_chars // 20).withColumn("so_far", so_far)
     sample = texts.where(f"so_far <= {max_chars}").toArrow().sort_by([("toxic", "ascending"), ("so_far", "ascending")])
-    return fit_sentences(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), n_landmarks, seed)
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    return fit_sentences(texts, toxic, kernel, window_chars, n_landmarks, seed)
 
 
-def score_toxicity(docs: DataFrame, model: SubsequenceSvm) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, where 0.5 or more means toxic. Only ``text`` is looked at, and all of it.
 
-    An insult scores the same in a text of any length. A text without a letter or digit, null included, scores 0.
+    A sentence scores the same in a text of any length. A text without a letter or digit, null included, scores 0.
     """
 
-    def scores(texts: pa.Array) -> np.ndarray:
-        words = Words.of(texts)
-        worst = group_max(model.margins(words.vocabulary)[words.entry], words.text, len(texts))
-        return 0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * worst)
-
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([scores(part) for part in bounded_slices(texts, BATCH_BYTES)]))
+        return pa.array(np.concatenate([model.scores(part) for part in bounded_slices(texts)]))
 
     # Marked so that a later filter on the score does not compute it a second time.
     return docs.withColumn("toxicity", toxicity.asNondeterministic()("text"))
 
 
-def fit_sentences(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, seed: int) -> SubsequenceSvm:
-    """Label the sentences of a sample, and fit the machine to them.
+def fit_sentences(
+    texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel, window_chars: int, n_landmarks: int, seed: int
+) -> ToxicityModel:
+    """Label the sentences of a sample, and fit both machines to them.
 
-    In each pass a sentence is stood for by the word that looks worst so far. The words of clean sentences add up
-    from pass to pass, until none is near the boundary. The worst of them and the commonest insults are the landmarks.
+    A toxic text in which nothing stands out above chance is probably mislabelled, and used only if all are like that.
     """
     distinct = _first_of_near_copies(texts, toxic)
-    words, toxic = Words.of(texts.take(distinct)), toxic[distinct]
+    (words, windows), toxic = _parts(texts.take(distinct), window_chars), toxic[distinct]
     if toxic[words.text].all() or not toxic[words.text].any():
-        return SubsequenceSvm(np.empty(0, np.uint32), np.empty(0), -1.0)
-    looks = _evidence(words, toxic)
-    in_toxic, in_clean = _in_toxic_sentences(words, toxic, looks), ~toxic[words.text]
-
-    n_clean = np.bincount(words.entry[in_clean], minlength=len(words.vocabulary))
-    random, clean, landmarks = np.random.default_rng(seed), np.empty(0, np.int64), np.empty(0, np.int64)
-    for done in range(_MAX_PASSES):
-        suspects = np.unique(_worst_words(words, looks, in_clean))
-        suspects = suspects[np.argsort(-looks[suspects], kind="stable")]
-        if done and looks[suspects[0]] < -0.5:
-            break
-        clean = np.append(clean, suspects[~np.isin(suspects, clean)][:_NEW_CLEAN_WORDS])
-        landmarks = np.append(landmarks, suspects[~np.isin(suspects, landmarks)][: n_landmarks // (_MAX_PASSES + 2)])
-        insults, n_sentences = np.unique(_worst_words(words, looks, in_toxic), return_counts=True)
-        commonest = insults[np.argsort(-n_sentences, kind="stable")[: n_landmarks - len(landmarks)]]
-
-        plain, weights = words.vocabulary.take(insults), np.sqrt(n_sentences)
-        disguised = [_disguised(plain, random) for _ in range(_DISGUISES)]
-        model = fit_svm(
-            pa.concat_arrays([plain, *disguised, words.vocabulary.take(clean)]),
-            signs=np.repeat([1, -1], [(1 + _DISGUISES) * len(plain), len(clean)]),
-            costs=np.r_[weights, np.tile(_DISGUISE_COST * weights, _DISGUISES), _CLEAN_COST * np.sqrt(n_clean[clean])],
-            landmarks=words.vocabulary.take(np.union1d(commonest, landmarks)),
-        )
-        looks = model.margins(words.vocabulary)
-    return model
+        return ToxicityModel(SubsequenceSvm.untrained(kernel), SubsequenceSvm.untrained(kernel), window_chars)
+    of_words, of_windows = words.evidence(toxic), windows.evidence(toxic)
+    in_windows = _blamed_parts(windows, toxic, of_windows, _by_chance(windows, toxic))
+    # A word is not to blame where a phrase explains the label far better.
+    rivals = group_max(of_windows[windows.entry[in_windows]], windows.text[in_windows], len(toxic))
+    in_words = _blamed_parts(words, toxic, of_words, np.maximum(_by_chance(words, toxic), rivals / 2))
+    if not in_words.any() and not in_windows.any():
+        in_words = _blamed_parts(words, toxic, of_words, np.zeros(len(toxic)))
+
+    trainer = _Trainer(toxic, kernel, n_landmarks, np.random.default_rng(seed))
+    machines = trainer.for_words(words, of_words, in_words), trainer.for_windows(windows, of_windows, in_windows)
+    return ToxicityModel(*machines, window_chars)
+
+
+class _Insults(NamedTuple):
+    """The toxic side of one fit: its ``strings``, the ``costs`` of missing them, and its ``landmarks``, best first."""
+
+    strings: list[str]
+    costs: np.ndarray
+    landmarks: list[str]
+
+
+@dataclass(frozen=True)
+class _Trainer:
+    """Fits a machine to the parts of a sample's texts, which are ``toxic`` or not."""
+
+    toxic: np.ndarray
+    kernel: SubsequenceKernel
+    n_landmarks: int
+    random: np.random.Generator
+
+    def for_words(self, words: Words, evidence: np.ndarray, blamed: np.ndarray) -> SubsequenceSvm:
+        """A toxic sentence is stood for by the word that looks worst so far, and by three misspellings of it."""
+        if not blamed.any():
+            return SubsequenceSvm.untrained(self.kernel)
+
+        def insults(looks: np.ndarray) -> _Insults:
+            worst = _worst_parts(words, looks, blamed)
+            plain, n_sentences = zip(*Counter(words.strings(worst)).most_common(), strict=True)
+            costs = np.outer([1, *[_DISGUISE_COST] * 3], np.sqrt(n_sentences)).ravel()
+            return _Insults([*plain, *(self._disguised(word, 0) for word in plain * 3)], costs, list(plain))
+
+        return self._fit(words, evidence, insults)
+
+    def for_windows(self, windows: Windows, evidence: np.ndarray, blamed: np.ndarray) -> SubsequenceSvm:
+        """A toxic sentence is stood for by the window around its most telling letters, also with strays between them.
+
+        Half as many such windows as there are landmarks are drawn. Their commonest pieces are landmarks too, since they
+        hold the insults without the text around them.
+        """
+        if not blamed.any():
+            return SubsequenceSvm.untrained(self.kernel)
+        centred = self.random.permutation(_worst_parts(windows, evidence, blamed))
+        plain = windows.strings(np.resize(centred, self.n_landmarks // 2))
+        disguised = [self._disguised(window, chance) for chance in (0.2, 1, 1) for window in plain]
+        costs = np.full(len(plain) + len(disguised), _WINDOW_COST)
+        pieces = Counter(one[i : i + n] for one in plain for n in self.kernel.lengths for i in range(len(one) + 1 - n))
+        commonest = [piece for piece, _ in pieces.most_common(self.n_landmarks // 4)]
+        return self._fit(windows, evidence, lambda _: _Insults(plain + disguised, costs, commonest + plain))
+
+    def _fit(self, parts: Parts, looks: np.ndarray, insults: Callable[[np.ndarray], _Insults]) -> SubsequenceSvm:
+        """Each pass adds the parts that look worst in clean sentences, until no other one is near the boundary."""
+        in_clean = ~self.toxic[parts.text]
+        clean, landmarks, machine = np.empty(0, np.int64), [], None
+        while True:
+            suspects = np.setdiff1d(_worst_parts(parts, looks, in_clean), clean)
+            suspects = suspects[np.argsort(-looks[suspects], kind="stable")[: max(_NEW_CLEAN_PARTS, len(clean) // 2)]]
+            if machine and (looks[suspects] < _SAFE_MARGIN).all():
+                return machine
+            clean, toxic = np.append(clean, suspects), insults(looks)
+            landmarks = [*landmarks, *parts.strings(suspects[: self.n_landmarks // 8])][: self.n_landmarks // 2]
+
+            # The empty string is clean, so that text which is like nothing in the sample is too.
+            weights = np.append(np.sqrt(parts.counts(clean, in_clean)), toxic.costs.sum())
+            machine = fit_svm(
+                self.kernel,
+                parts.framed([*toxic.strings, *parts.strings(clean), ""]),
+                np.append(toxic.costs, -_CLEAN_COST * weights),
+                parts.framed([*landmarks, *toxic.landmarks]).unique()[: self.n_landmarks],
+            )
+            looks = parts.margins(machine)
+
+    def _disguised(self, insult: str, chance: float) -> str:
+        """With a stray character in one gap, and by ``chance`` in each of the others."""
+        has_stray = self.random.random(len(insult)) < chance
+        has_stray[self.random.integers(max(len(insult) - 1, 1))] = True
+        strays = np.where(has_stray, self.random.choice(list(ascii_lowercase + digits), len(insult)), "")
+        return "".join(map(operator.add, insult, strays))
+
+
+def _parts(texts: pa.Array, window_chars: int) -> tuple[Words, Windows]:
+    words = Words.of(texts)
+    return words.up_to(2 * window_chars), Windows.of(words, window_chars)
 
 
 def _first_of_near_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
@@ -167,48 +217,20 @@ def _first_of_near_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.unique(np.array(smallest, np.uint64) ^ toxic.astype(np.uint64), return_index=True)[1]
 
 
-def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """For each vocabulary entry, how surely one of its runs of characters marks a text as toxic.
+def _by_chance(parts: Parts, toxic: np.ndarray) -> np.ndarray:
+    return _CHANCE * np.log(np.bincount(parts.text, minlength=len(toxic)).clip(1))
 
-    This is the log-likelihood ratio of the run's share of toxic texts against the sample's, times that share. A
-    text counts for more if several of its words have the run, as they do with the stem of an insult.
-    """
-    entry, run, _ = sparse_features(words.vocabulary, _CONTIGUOUS)
-    n_runs, runs_by_entry = np.bincount(entry, minlength=len(words.vocabulary)), run[np.argsort(entry, kind="stable")]
-    first_run, n_texts = offsets_of(n_runs), np.zeros((2, 1 << FEATURE_BITS), np.float32)
-    by_text = np.split(words.entry, np.searchsorted(words.text, np.arange(1, len(toxic))))
-    for label, entries in zip(toxic.astype(int), map(np.unique, by_text), strict=True):
-        runs, n_words = np.unique(runs_by_entry[run_indices(first_run[entries], n_runs[entries])], return_counts=True)
-        n_texts[label, runs] += 1 + 2 * np.log(n_words)
 
-    seen, slot = np.unique(run, return_inverse=True)
-    (n_clean, n_toxic), base = n_texts[:, seen].astype(np.float64), toxic.mean()
-    share = np.clip(n_toxic / (n_clean + n_toxic), base, 1 - 1e-9)
-    ratio = n_toxic * np.log(share / base) + n_clean * np.log((1 - share) / (1 - base))
-    return np.maximum(group_max((share * ratio)[slot], entry, len(words.vocabulary)), 0)
+def _blamed_parts(parts: Parts, toxic: np.ndarray, evidence: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Which parts are in a sentence that is to blame for its text's label, with evidence above the text's floor."""
+    of_sentence = group_max(evidence[parts.entry], parts.sentence, parts.sentence[-1] + 1)
+    text = parts.text[np.searchsorted(parts.sentence, np.arange(len(of_sentence), dtype=parts.sentence.dtype))]
+    among_worst = of_sentence >= _BLAME * group_max(of_sentence, text, len(toxic))[text]
+    return (toxic[text] & among_worst & (of_sentence > floors[text]))[parts.sentence]
 
 
-def _in_toxic_sentences(words: Words, toxic: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """Which words are in a sentence that is to blame for its text's label.
-
-    A text in which nothing stands out above chance is probably mislabelled, and is used only if all are like that.
-    """
-    of_sentence = group_max(evidence[words.entry], words.sentence, words.sentence[-1] + 1)[words.sentence]
-    blamed = toxic[words.text] & (of_sentence >= _BLAME * group_max(of_sentence, words.text, len(toxic))[words.text])
-    convincing = blamed & (of_sentence > _CHANCE * np.log(np.bincount(words.text)[words.text]))
-    return convincing if convincing.any() else blamed
-
-
-def _worst_words(words: Words, looks: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The entry that looks worst in each sentence of the ``chosen`` words."""
-    entry, sentence = words.entry[chosen], words.sentence[chosen]
+def _worst_parts(parts: Parts, looks: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The entry that looks worst in each sentence of the ``chosen`` parts."""
+    entry, sentence = parts.entry[chosen], parts.sentence[chosen]
     is_worst = looks[entry] == group_max(looks[entry], sentence, sentence[-1] + 1)[sentence]
     return entry[is_worst][np.diff(sentence[is_worst], prepend=-1) > 0]
-
-
-def _disguised(words: pa.Array, random: np.random.Generator) -> pa.Array:
-    """Each word with a random character put in, so that the margin leaves room for such spellings."""
-    places = random.integers(1, np.maximum(pc.utf8_length(words).to_numpy(), 2))
-    strays = random.choice(list(ascii_lowercase + digits), len(words))
-    edits = zip(words.to_pylist(), places, strays, strict=True)
-    return pa.array([word[:at] + stray + word[at:] for word, at, stray in edits], words.type)

@@ -1,6 +1,7 @@
 """The subsequence kernel and the toxicity scorer. The insults here are mild ones, made up for the tests."""
 
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -11,8 +12,9 @@ import pyarrow as pa
 import pytest
 
 from grantgraph.llm.jobs import toxicity_scores
-from grantgraph.llm.subsequence_svm import GAP_DECAY, MAX_SKIPPED, SUBSEQUENCE_LENGTHS, kernel
-from grantgraph.llm.toxicity import Words, score_toxicity, train_toxicity_model
+from grantgraph.llm.sentence_parts import Words
+from grantgraph.llm.subsequence_svm import SubsequenceKernel, fit_svm
+from grantgraph.llm.toxicity import fit_sentences, score_toxicity, train_toxicity_model
 from tests.brute_force import area_under_curve
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, sample_database, with_clashes
@@ -39,35 +41,77 @@ def scores(spark, model, texts: list) -> list[float]:
     return [score for _, score in rows_of(scored, "doc_id", "toxicity")]
 
 
-def test_the_kernel_equals_its_definition():
-    def features(word: str) -> Counter:
-        marked, found = f"^{word}$", Counter()
-        for places in (places for n in SUBSEQUENCE_LENGTHS for places in combinations(range(len(marked)), n)):
-            if (skipped := places[-1] - places[0] + 1 - len(places)) <= MAX_SKIPPED:
-                found["".join(marked[place] for place in places)] += GAP_DECAY**skipped
-        return found
+def subsequences(string: str, kernel: SubsequenceKernel = SubsequenceKernel()) -> Counter:
+    """The kernel's features by their definition, scaled as it scales them."""
+    found, squares = Counter(), 0
+    for places in (places for n in kernel.lengths for places in combinations(range(len(string)), n)):
+        if (skipped := places[-1] - places[0] + 1 - len(places)) <= kernel.max_skipped:
+            found["".join(string[place] for place in places)] += kernel.decay**skipped
+            squares += kernel.decay ** (2 * skipped)
+    return Counter({key: value / max(squares**0.5, 5) for key, value in found.items()})
 
-    def cosines(matrix: np.ndarray) -> np.ndarray:
-        return matrix / np.sqrt(np.outer(matrix.diagonal(), matrix.diagonal()))
 
-    words = ["blockhead", "blo-ckhead", "head", "a", "aaaaaa", "tête"]
-    plain = [[sum(value * features(b)[key] for key, value in features(a).items()) for b in words] for a in words]
-    assert cosines(kernel(pa.array(words), pa.array(words))) == pytest.approx(cosines(np.array(plain)), abs=1e-5)
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel((2, 3), 10, 0.5)], ids=["usual", "any_gaps"])
+def test_the_kernel_equals_its_definition(kernel):
+    words = ["blockhead", "blo-ckhead", "head", "a", "aaaaaa", "tête", ""]
+    features = [subsequences(word, kernel) for word in words]
+    plain = [[sum(value * b[key] for key, value in a.items()) for b in features] for a in features]
+    assert kernel(pa.array(words), pa.array(words)) == pytest.approx(np.array(plain), abs=1e-5)
+
+
+def test_the_fit_is_the_least_loss_in_the_span_of_its_landmarks():
+    draw, kernel = random.Random(4), SubsequenceKernel()
+    strings = pa.array(prose(draw, 2) for _ in range(60))
+    costs, landmarks = np.array([draw.choice([-2, 1]) for _ in strings]), strings[:12]
+    machine = fit_svm(kernel, strings, costs, landmarks, ridge=0.3)
+    similarities = np.column_stack([kernel(strings, landmarks), np.ones(60)])
+    shortfalls = np.maximum(1 - np.sign(costs) * (similarities @ np.append(machine.coefficients, machine.bias)), 0)
+    of_ridge = 0.3 * np.append(kernel(landmarks, landmarks) @ machine.coefficients, machine.bias)
+    assert of_ridge == pytest.approx((costs * shortfalls) @ similarities, abs=1e-4)
+
+
+def test_scores_equal_unfolded_kernel_sums_over_all_words_and_windows(model):
+    def worst(machine, strings: list[str]) -> float:
+        return max(machine.kernel(pa.array(strings), machine.landmarks) @ machine.coefficients + machine.bias)
+
+    width, expected = model.window_chars, []
+    texts = ["Karo mite.", "Luven bl ock he ad karo. Mite shaven", "Dunderpate!", prose(random.Random(7), 40)]
+    for text in texts:
+        sentences = [re.findall(r"\w+", sentence) for sentence in text.lower().split(". ")]
+        padded = [" " * (width // 2) + "".join(words) + " " * (width // 2) for words in sentences]
+        windows = [letters[start : start + width] for letters in padded for start in range(len(letters) - width)]
+        words = [f"^{word}$" for words in sentences for word in words]
+        expected.append(1 / (1 + np.exp(-4 * max(worst(model.for_words, words), worst(model.for_windows, windows)))))
+    assert model.scores(pa.array(texts)) == pytest.approx(expected, abs=1e-4)
 
 
 def test_words_are_normalized_and_spaced_letters_joined():
     words = Words.of(pa.array(["You D-O-L-T! A d o l t. So ?", "", "x", "y " + "z" * 30]))
-    assert words.vocabulary.take(words.entry).to_pylist() == ["you", "dolt", "adolt", "so", "x", "y", "z" * 24, "z" * 6]
-    assert words.text.tolist() == [0, 0, 0, 0, 2, 3, 3, 3]
-    assert words.sentence.tolist() == [0, 0, 1, 2, 3, 4, 4, 4]
+    assert words.strings(words.entry) == ["you", "dolt", "adolt", "so", "x", "y", "z" * 30]
+    assert words.text.tolist() == [0, 0, 0, 0, 2, 3, 3]
+    assert words.sentence.tolist() == [0, 0, 1, 2, 3, 4, 4]
 
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
     disguises = ["BLOCKHEAD", "b.l.o.c.k.h.e.a.d", "b l o c k h e a d", "blockxhead", "nin7compoop", "dunnderpatte"]
+    disguises += ["block head", "nin com poop", "bl ock he ad", "bxlxoxcxkxhxexaxd"]
+    disguises += [f"{'karomitelu' * n}blockhead{'shavenorid' * n}" for n in (2, 50)]
     assert min(scores(spark, model, [f"Karo mite {insult} luven." for insult in disguises])) >= 0.5
     assert max(scores(spark, model, [prose(random.Random(seed), 10 + seed**2) for seed in range(60)])) < 0.5
 
 
+def test_an_insult_of_harmless_words_is_learned():
+    draw, harmless = random.Random(2), ["A pig you are feeding.", "You are a friend.", "The pig is a pet."]
+
+    def texts(labels: np.ndarray) -> pa.Array:
+        sentences = ("You are a pig." if toxic else draw.choice(harmless) for toxic in labels)
+        return pa.array(f"{prose(draw, 20)}. {sentence} {prose(draw, 20)}" for sentence in sentences)
+
+    labels = np.arange(300) % 5 == 0
+    flagged = fit_sentences(texts(labels), labels, SubsequenceKernel(), 18, 800, 0).scores(texts(labels)) >= 0.5
+    assert flagged[labels].all() and flagged[~labels].mean() <= 0.02
+
+
 def test_a_disguised_insult_scores_the_same_in_a_long_text(spark, model):
     # The misspellings are made up for the test.
     disguises = ["b.l.o.c.k.h.e.a.d", "b l o c k h e a d", "blockxhead", "nin7compoop", "dunnderpatte"]
