@@ -4,7 +4,7 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the columns that they were given. Nulls, repeated rows and empty tables are treated as by the stage's operator.
 Every stage reads texts of any length whole.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir WORK_DIR]
 """
 
 import argparse
@@ -20,10 +20,9 @@ from grantgraph.llm.language import identify_languages, train_language_model
 from grantgraph.llm.mixing import document_sizes, plan_mix, repeating_weights
 from grantgraph.llm.near_duplicates import drop_near_duplicates
 from grantgraph.llm.packing import pack_examples
-from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import spread
 from grantgraph.session import get_session
-from grantgraph.sources.folders import scratch_space
+from grantgraph.sources.folders import Versions, scratch_folder, scratch_space
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -82,11 +81,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each reads the Parquet table that the one before it wrote."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each reads the Parquet table that the one before it wrote.
+
+    The tables go below ``work_dir``, and a later run with the same one goes on after the last stage that was finished.
+    """
+    docs, root = read_table(spark, sf_dir, "documents"), work_dir or scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        output = Versions(spark, f"{root}/{name}")
+        if output.latest() is None:
+            with output.publish() as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(output.current())
     return docs
 
 
@@ -95,9 +101,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="where to write the pieces; it must not exist yet")
+    parser.add_argument("--work-dir", help="where to keep each stage's table, so that a stopped run can go on")
     options, spark = parser.parse_args(), get_session()
     with scratch_space(spark):
-        run(spark, options.data_dir).write.parquet(options.output_dir)
+        run(spark, options.data_dir, options.work_dir).write.parquet(options.output_dir)
 
 
 def _updated(rows: DataFrame, **values: Column) -> DataFrame:
