@@ -92,6 +92,8 @@ def test_one_whole_text_of_each_crowd_survives_and_the_footer_still_goes(spark):
     assert sorted(rows_of(docs, "text", "source")) == sorted({row for row in rows if "edit" not in row[0]})
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_and_a_second_run_that_repeats_no_stage(spark, tmp_path, monkeypatch):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
-    assert run(spark, str(tmp_path)).count() == 0
+    assert run(spark, str(tmp_path), f"{tmp_path}/work").count() == 0
+    monkeypatch.setattr("corpus_pipeline.STAGES", [(name, None) for name, _ in STAGES])
+    assert "sequence_id" in run(spark, str(tmp_path), f"{tmp_path}/work").columns
