@@ -7,7 +7,6 @@ nothing before it is sorted. A far offset is reached by the same means, after fi
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ NEAR_ROWS = 10_000
 
 # A landmark is expected at this share of the way, so that chance hardly ever puts it beyond the goal.
 _AIM = 0.95
+_MOST_MISSES = 30
 _JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -48,10 +48,11 @@ class Cursor:
         """Read ``START``, or what ``cursor_text`` gave for the same order."""
         if text == START:
             return cls(order)
-        given = json.loads(text)
-        if not isinstance(given, dict) or given.get("order") != list(map(str, order)):
-            raise ValueError("The cursor is not from a search with this order")
-        return cls(order, given["n_passed"], json.dumps(given["keys"]))
+        match json.loads(text):
+            case {"order": its_order, "n_passed": int(n_passed), "keys": dict(keys)}:
+                if its_order == list(map(str, order)) and list(keys) == _names(order):
+                    return cls(order, n_passed, json.dumps(keys))
+        raise ValueError("The cursor is not from a search with this order")
 
     def ahead(self, rows: DataFrame) -> Column:
         """Whether a row comes after this place. It may be null where it does not."""
@@ -74,17 +75,19 @@ class Cursor:
         This is selection by sampling (Floyd and Rivest 1975). A sample of the rows ahead gives a landmark shortly
         before the goal, and the rows up to it are counted. A step reads only the sort keys, and covers most of the way.
         """
-        cursor, draws = self, count()
+        cursor, n_misses = self, 0
         while (gap := position - cursor.n_passed) > near_rows:
             rest = rows.where(cursor.ahead(rows)).select(*_names(self.order))
-            sample = rest.where(F.pmod(F.xxhash64(F.lit(next(draws)), *rest.columns), gap) < near_rows)
+            sample = rest.where(F.pmod(F.xxhash64(F.lit(gap + n_misses), *rest.columns), gap) < near_rows)
             ranked = top_rows(sample, [], sort_columns(self.order), max(1, int(_AIM * near_rows)))
             (keys,) = ranked.select(F.to_json(F.max_by(_keys(self.order), "rank"), _JSON)).first()
             n_rest, n_beyond = rest.select(F.count("*"), F.count_if(Cursor(self.order, keys=keys).ahead(rest))).first()
             if n_rest <= gap:
                 return None
             if 0 < n_rest - n_beyond <= gap:
-                cursor = Cursor(self.order, cursor.n_passed + n_rest - n_beyond, keys)
+                cursor, n_misses = Cursor(self.order, cursor.n_passed + n_rest - n_beyond, keys), 0
+            elif (n_misses := n_misses + 1) > _MOST_MISSES:
+                raise ValueError("The order leaves too many ties to page through")
         return cursor
 
 

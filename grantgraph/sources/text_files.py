@@ -76,7 +76,7 @@ def read_annotations(spark: SparkSession, path: str) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     reader = spark.read.options(**_DIALECT, **options, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema)
+    return reader.csv(path, schema, columnNameOfCorruptRecord=_NO_VALUE)
 
 
 def _nested(field: StructField) -> bool:

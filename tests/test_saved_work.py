@@ -45,7 +45,7 @@ def test_refreshed_annotations_equal_a_full_annotation_and_serve_reports(spark,
 
 def test_only_new_texts_are_tagged_unless_the_lexicon_changes(spark, tmp_path, monkeypatch):
     def tag_and_note(tagger, rows, texts, fields, tag=Tagger.tag):
-        tagged.extend(text for (text,) in rows_of(rows, *texts))
+        tagged.extend(text for row in rows_of(rows, *texts) for text in row)
         return tag(tagger, rows, texts, fields)
 
     def refresh() -> list[tuple]:
@@ -122,7 +122,7 @@ def test_staging_keeps_every_source_column(spark, tmp_path):
         ),
         "RePORTER_PRJ_C_FY2021.zip": odd_tables.zipped("_line_no,Id\né,1\n"),
         "RePORTER_PRJ_C_FY2022.zip": b"",
-        "RePORTER_PUBLINK_C_2020.zip": odd_tables.zipped("PMID,LOAD_ORDER\nNULL,7\n"),
+        "RePORTER_PUBLINK_C_2020.zip": odd_tables.zipped("PMID,LOAD_ORDER,_corrupt_record\nNULL,7,x\n"),
         "Patents_1.csv": b"OLD\n1\n",
         "Patents_2.csv": b"NO_RECORDS\n",
     }
@@ -137,6 +137,7 @@ def test_staging_keeps_every_source_column(spark, tmp_path):
             ("project", "_line_no", 1, 2021, 2021, 3, 1, 1, 1),
             ("publink", "pmid", 1, 2020, 2020, 1, 0, 0, 0),
             ("publink", "load_order", 1, 2020, 2020, 1, 1, 1, 1),
+            ("publink", "_corrupt_record", 1, 2020, 2020, 1, 1, 1, 1),
             ("patent", "no_records", 1, 2, 2, 0, 0, 0, 0),
         ],
     )
