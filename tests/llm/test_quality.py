@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from math import prod
 from statistics import mean
 
 import pytest
 
+from grantgraph.llm import quality as quality_rules
 from grantgraph.llm.jobs import quality_verdicts
 from grantgraph.llm.quality import ABSTAIN, BAD, GOOD, RULES, Rule, fit_label_model, score_quality
 from grantgraph.llm.text_signals import text_signals
@@ -65,6 +67,31 @@ def test_an_unreliable_rule_is_found_out_and_rejects_nothing(spark, small_dir):
     assert mean(quality >= 0.5 for (quality,) in rows_of(scored.where(f"votes.coin = {BAD}"), "quality")) > 0.75
 
 
+def test_the_posterior_is_bayes_rule_and_one_more_step_over_all_rows_changes_nothing(spark, small_dir):
+    scored, model = score_quality(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    rows = [(list(votes.values()), good) for votes, good in rows_of(scored.where("n_words > 0"), "votes", "quality")]
+
+    def likelihood(votes: list[int], truth: int, accuracies: tuple) -> float:
+        cast = ((vote, right) for vote, right in zip(votes, accuracies, strict=True) if vote != ABSTAIN)
+        return prod(right if vote == truth else 1 - right for vote, right in cast)
+
+    def smoothed(hits: float, total: float, prior: float) -> float:
+        return (hits + prior * quality_rules._PRIOR_WEIGHT) / (total + quality_rules._PRIOR_WEIGHT)
+
+    for votes, found in rows:
+        good = model.good_share * likelihood(votes, GOOD, model.accuracy_on_good)
+        bad = (1 - model.good_share) * likelihood(votes, BAD, model.accuracy_on_bad)
+        assert found == pytest.approx(good / (good + bad))
+    for truth, accuracies, prior in (
+        (GOOD, model.accuracy_on_good, quality_rules._PRIOR_ON_GOOD),
+        (BAD, model.accuracy_on_bad, quality_rules._PRIOR_ON_BAD),
+    ):
+        for rule, accuracy in enumerate(accuracies):
+            cast = [(own[rule], good if truth == GOOD else 1 - good) for own, good in rows if own[rule] != ABSTAIN]
+            hits, total = sum(share for vote, share in cast if vote == truth), sum(share for _, share in cast)
+            assert accuracy == pytest.approx(smoothed(hits, total, prior), abs=1e-4)
+
+
 def test_texts_without_words_and_an_empty_table(spark):
     scored, _ = score_quality(with_clashes(documents(spark, enumerate(ODD_TEXTS))))
     qualities = [quality for _, quality in rows_of(scored, "doc_id", "quality")]
