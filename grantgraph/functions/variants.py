@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from grantgraph.functions.parsing import INTEGER_PATTERN, ISO_DATE_PATTERN
-from grantgraph.schemas import DATE, FLAG, INT, LONG
+from grantgraph.schemas import DATE, FLAG, INT, LONG, TEXT
 
 _END = uuid.uuid4().hex
 
@@ -30,30 +30,37 @@ def is_sealed(variant: str) -> str:
     return f"try_variant_get({variant}, '$[1]', 'string') <=> '{_END}'"
 
 
-def opened(variant: str, kind: DataType) -> str:
-    """A VARIANT in the shape of ``kind``, with a VARIANT for each scalar. A part of another shape is null."""
-    return f"try_variant_get({variant}, '$', '{_shape(kind)}')"
+def scalar_fields(variant: str) -> str:
+    """A map from the keys of an object to its values as text, with null for containers. Anything else gives null."""
+    fields = f"try_variant_get({variant}, '$', 'map<string, variant>')"
+    return f"transform_values({fields}, (key, value) -> {_scalar('value')})"
 
 
-def typed(value: str, kind: DataType) -> str:
-    """An ``opened`` value as its type, or null. Unlike a cast, this never truncates or turns a container into text."""
-    if isinstance(kind, StructType):
-        fields = (f"{typed(f'{value}.`{field.name}`', field.dataType)} AS `{field.name}`" for field in kind)
-        return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
-    if isinstance(kind, ArrayType):
-        return f"transform({value}, element -> {typed('element', kind.elementType)})"
+def typed_fields(variant: str, scalars: str, schema: StructType) -> list[str]:
+    """Each field of an object as its type, or null, given the object's ``scalar_fields``.
 
-    text, json_type, name = f"string({value})", f"schema_of_variant({value})", kind.simpleString()
-    if kind in (INT, LONG):
-        number = f"try_cast({text} AS DECIMAL(38, 18))"
-        is_whole = f"if({json_type} = 'STRING', {text} RLIKE r'{INTEGER_PATTERN}', {number} % 1 = 0)"
-        return f"if({is_whole}, try_cast({number} AS {name}), NULL)"
-    conditions = {DATE: f"{text} RLIKE r'{ISO_DATE_PATTERN}'", FLAG: f"{text} IN ('true', 'false')"}
-    is_scalar = f"left({json_type}, 6) NOT IN ('OBJECT', 'ARRAY<')"
-    return f"if({conditions.get(kind, is_scalar)}, try_cast({text} AS {name}), NULL)"
+    Unlike a cast, this never truncates a number or turns a container into text.
+    """
+    fields = ((f"variant_get({variant}, '$.{field.name}')", f"{scalars}['{field.name}']", field) for field in schema)
+    return [f"{_typed(value, text, field.dataType)} AS {field.name}" for value, text, field in fields]
 
 
-def _shape(kind: DataType) -> str:
+def _scalar(variant: str) -> str:
+    return f"if(left(schema_of_variant({variant}), 6) IN ('OBJECT', 'ARRAY<'), NULL, string({variant}))"
+
+
+def _typed(variant: str, text: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        return "struct<" + ", ".join(f"`{field.name}`: {_shape(field.dataType)}" for field in kind) + ">"
-    return f"array<{_shape(kind.elementType)}>" if isinstance(kind, ArrayType) else "variant"
+        fields = ", ".join(typed_fields(variant, "own", kind))
+        return f"transform(array({scalar_fields(variant)}), own -> if(own IS NULL, NULL, struct({fields})))[0]"
+    if isinstance(kind, ArrayType):
+        element = _typed("element", _scalar("element"), kind.elementType)
+        return f"transform(try_variant_get({variant}, '$', 'array<variant>'), element -> {element})"
+    if kind in (INT, LONG):
+        number, is_string = f"try_cast({text} AS DECIMAL(38, 18))", f"schema_of_variant({variant}) = 'STRING'"
+        is_whole = f"{text} RLIKE r'{INTEGER_PATTERN}' OR NOT {is_string} AND {number} % 1 = 0"
+        return f"if({is_whole}, try_cast({number} AS {kind.simpleString()}), NULL)"
+    if kind == TEXT:
+        return text
+    conditions = {DATE: f"{text} RLIKE r'{ISO_DATE_PATTERN}'", FLAG: f"{text} IN ('true', 'false')"}
+    return f"if({conditions.get(kind, 'true')}, try_cast({text} AS {kind.simpleString()}), NULL)"

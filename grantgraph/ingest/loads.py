@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantgraph.ingest.current import conform, current_projects, in_file_order
 from grantgraph.operators.ranking import with_preceding_total
 from grantgraph.operators.skew import skew_join
-from grantgraph.schemas import INT, PROJECT_COLUMNS, RESULT_OVERVIEW, TABLES, record
+from grantgraph.schemas import INT, PROJECT_COLUMNS, TABLES, record
 from grantgraph.sources import responses
 from grantgraph.sources.downloads import KINDS, classify_files, current_files
 from grantgraph.sources.exports import DECLARED, kept_records, rejected_lines, settled_lines, stored_lines
@@ -67,17 +67,13 @@ def load_data_folder(files: DataFrame, output_dir: str, **other_tables: DataFram
 def load_responses(calls: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Flatten saved responses into ``project_results`` and ``publication_results``, beside ``failed_calls``.
 
-    ``overview`` lists the main fields of every result, whatever endpoint it came from.
+    Also returns ``all_results``, a view of the results of every endpoint with the fields of all of them.
     """
-    read = responses.read_responses(calls)
-    named = read.results.withColumn("organization", F.expr("if(organization IS NULL, NULL, struct(organization.name))"))
-    tables = {
-        "project_results": read.of_endpoint(responses.PROJECT_ENDPOINT),
-        "publication_results": read.of_endpoint(responses.PUBLICATION_ENDPOINT),
-        "overview": named.select(*responses.RESULT_ORIGIN, *RESULT_OVERVIEW.names),
-        "failed_calls": read.failed,
-    }
-    return publish_tables(calls.sparkSession, output_dir, tables)
+    with Versions(calls.sparkSession, output_dir).publish() as folder:
+        read = responses.read_responses(calls, folder)
+        tables = {"publication_results": read.of_endpoint(responses.PUBLICATION_ENDPOINT), "failed_calls": read.failed}
+        tables = write_tables(calls.sparkSession, folder, tables)
+    return {**tables, "project_results": read.of_endpoint(responses.PROJECT_ENDPOINT), "all_results": read.results}
 
 
 def create_project_table(projects: DataFrame, table_dir: str) -> DataFrame:

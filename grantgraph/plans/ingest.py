@@ -90,7 +90,7 @@ def ingest_search_responses(spark: SparkSession, data_dir: str, output_dir: str
     """Flatten the saved responses into typed tables, and list the main fields of all their results."""
     calls = Warehouse(spark, data_dir)["search_calls"]
     tables = loads.load_responses(calls, output_dir or scratch_folder(spark, "responses"))
-    return tables["overview"].selectExpr(
+    return tables["all_results"].selectExpr(
         *("call_id", "position", "endpoint", "appl_id", "core_project_num", "pmid"),
         *("project_title", "award_amount", "budget_start"),
         "organization.name AS org_name",

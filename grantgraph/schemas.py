@@ -119,16 +119,6 @@ PROJECT_SEARCH_ONLY = record(
     covid_response=ArrayType(TEXT),
 )
 PUBLICATION_RESULT = record(core_project_num=TEXT, pmid=LONG, appl_id=LONG)
-RESULT_OVERVIEW = record(
-    appl_id=LONG,
-    core_project_num=TEXT,
-    pmid=LONG,
-    project_title=TEXT,
-    award_amount=LONG,
-    budget_start=DATE,
-    organization=texts("name"),
-    agency_ic_fundings=ArrayType(_INSTITUTE),
-)
 
 # One line of an annotation file.
 MATCH = record(term=texts("db", "id", "entry_name"), score=DOUBLE)

@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantgraph.functions.json import json_document, json_elements, json_fields, json_value
-from grantgraph.functions.variants import is_sealed, opened, sealed_variant, typed
-from grantgraph.operators.lineage import store, store_measured
+from grantgraph.functions.variants import is_sealed, scalar_fields, sealed_variant, typed_fields
+from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import spread
 from grantgraph.schemas import PROJECT_RESULT, PUBLICATION_RESULT, record
+from grantgraph.sources.folders import scratch_folder
+from grantgraph.sources.tables import write_split
 
 PROJECT_ENDPOINT = "projects/search"
 PUBLICATION_ENDPOINT = "publications/search"
@@ -19,6 +21,8 @@ RESULT_ORIGIN = ("call_id", "called_at", "endpoint", "position")
 
 _CALL = RESULT_ORIGIN[:-1]
 _GOOD_BODY = "if(http_status < 400, body, NULL)"
+_TABLES = ("project_results", "other_answers")
+_TABLE_NAME = f"if(endpoint = '{PROJECT_ENDPOINT}' AND position IS NOT NULL, '{_TABLES[0]}', '{_TABLES[1]}')"
 
 
 def read_response_folder(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
@@ -45,25 +49,34 @@ class Responses:
         return self.results.where(F.col("endpoint") == endpoint).select(*RESULT_ORIGIN, *RESULT_SCHEMAS[endpoint].names)
 
 
-def read_responses(calls: DataFrame) -> Responses:
+def read_responses(calls: DataFrame, folder: str | None = None) -> Responses:
     """Parse every answered call once, and store its results with the fields of all endpoints.
 
-    A field that is absent, null or unreadable as its type is null, and of a repeated key the last counts.
+    A field that is absent, null or unreadable as its type is null, and of a repeated key the last counts. The bulk goes
+    straight to the table ``project_results`` in a new ``folder``, and everything else to ``other_answers``.
     """
+    spark, folder, refused = calls.sparkSession, folder or scratch_folder(calls.sparkSession, "answers"), Observation()
     schema = record(**{field.name: field.dataType for fields in RESULT_SCHEMAS.values() for field in fields})
     whole_call = f"if(failure IS NULL, NULL, struct({', '.join(calls.columns)}, failure AS reason)) AS failed"
-    rows, measured = store_measured(
+    rows = (
         answered_calls(spread(calls, "call_id"))
         .selectExpr(*_CALL, "results", "marked_results", whole_call)
         .selectExpr(*_CALL, "marked_results", "failed", "posexplode_outer(results) AS (position, result)")
-        .withColumn("result", F.expr(opened("result", schema)))
-        .selectExpr("* EXCEPT (result)", *(f"{typed(f'result.{f.name}', f.dataType)} AS {f.name}" for f in schema)),
-        n_refused="count(marked_results)",
+        .withColumn("scalars", F.expr(scalar_fields("result")))
+        .selectExpr(*RESULT_ORIGIN, *typed_fields("result", "scalars", schema), "failed", "marked_results")
     )
-    results = rows.where("position IS NOT NULL").select(*RESULT_ORIGIN, *schema.names)
-    if measured["n_refused"]:
-        results = results.union(store(_marked_result_rows(rows, schema)))
-    return Responses(results, rows.where("failed IS NOT NULL").select("failed.*"))
+    tables = rows.observe(refused, F.expr("count(marked_results) AS n")).selectExpr("*", f"{_TABLE_NAME} AS table_name")
+    write_split(tables, folder, _TABLES)
+
+    def stored(*names: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(*(f"{folder}/{name}" for name in names))
+
+    if refused.get["n"]:
+        late = store(_marked_result_rows(stored(_TABLES[1]), schema))
+        for name in _TABLES:
+            late.where(f"{_TABLE_NAME} = '{name}'").write.parquet(f"{folder}/{name}", mode="append")
+    results = stored(*_TABLES).where("position IS NOT NULL").select(*RESULT_ORIGIN, *schema.names)
+    return Responses(results, stored(_TABLES[1]).where("failed IS NOT NULL").select("failed.*"))
 
 
 def answered_calls(calls: DataFrame) -> DataFrame:
