@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from grantgraph import stages
+from grantgraph.annotation.bucketed import save_bucketed
 from grantgraph.graph import subgraphs
 from grantgraph.graph.build import describe_graph
 from grantgraph.graph.files import import_arguments, read_graph
@@ -18,7 +19,7 @@ from grantgraph.graph.model import Graph, paths
 from grantgraph.ingest import loads
 from grantgraph.ingest.source_columns import stage_all_columns
 from grantgraph.plans import annotation, entities, graph, ingest, learning, portfolio, search, streams
-from grantgraph.plans.warehouse import Warehouse
+from grantgraph.plans.warehouse import BUCKETED_RECORDS, Warehouse
 from grantgraph.search import extracts
 from grantgraph.search.paging import DEFAULT_PAGE_SIZE
 from grantgraph.search.projects import search_projects
@@ -67,6 +68,7 @@ _OPTIONS = {
     "force": {"action": "store_true", "help": "load all files again"},
     "replace": {"action": "store_true", "help": "let an overwritten archive replace its own rows"},
     "all_columns": {"action": "store_true", "help": "keep every column of the downloads, also on the graph's nodes"},
+    "buckets": {"type": int, "help": "also store projects and abstracts in this many buckets, to pair them in place"},
     **{name: {"type": int} for name in ("offset", "limit", "pages", "run_year")},
 }
 
@@ -86,10 +88,14 @@ def validate(spark: SparkSession, input_dir: str) -> DataFrame:
     return validate_files(downloads.read_download_folder(spark, input_dir))
 
 
-def load(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str | None = None) -> str:
+def load(spark: SparkSession, input_dir: str, output_dir: str, data_dir: str | None = None, buckets: int = 0) -> str:
     """Load downloads as a data folder, with a copy of the vocabulary if one is given, and print its path."""
     vocabulary = {name: Warehouse(spark, data_dir)[name] for name in _VOCABULARY} if data_dir else {}
-    return loads.load_data_folder(downloads.read_download_folder(spark, input_dir), output_dir, **vocabulary).path
+    path = loads.load_data_folder(downloads.read_download_folder(spark, input_dir), output_dir, **vocabulary).path
+    if buckets:
+        loaded = Warehouse(spark, path)
+        save_bucketed(loaded.projects, loaded.abstracts, f"{path}/{BUCKETED_RECORDS}", buckets)
+    return path
 
 
 def load_new(

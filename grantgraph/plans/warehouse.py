@@ -16,16 +16,20 @@ from grantgraph.graph.model import Graph, graph_of
 from grantgraph.ingest.current import current_projects, latest_snapshot
 from grantgraph.operators.lineage import store
 from grantgraph.search.publications import publication_records
+from grantgraph.sources.folders import Versions
 from grantgraph.sources.tables import DataFolder
 from grantgraph.stages import read_loaded_graph
 
+BUCKETED_RECORDS = "bucketed_records"
+
 
 @dataclass(frozen=True)
 class Warehouse(DataFolder):
     """``warehouse[name]`` is a table as stored; the attributes are derived from those.
 
     With an ``annotations_dir``, terms and entities come from saved annotations, and with a ``graph_dir`` the graph
-    is a saved one. No text is tagged for them then. With a ``records_dir``, records come from bucketed tables.
+    is a saved one. No text is tagged for them then. Records come from the bucketed tables in ``records_dir``, or in
+    the data folder's own ``BUCKETED_RECORDS`` if it was loaded with them.
     """
 
     annotations_dir: str | None = None
@@ -79,8 +83,9 @@ class Warehouse(DataFolder):
     @cached_property
     def records(self) -> Records:
         """Titled applications paired with their abstracts."""
-        if self.records_dir:
-            return read_bucketed(self.spark, self.records_dir)
+        folder = self.records_dir or f"{self.path}/{BUCKETED_RECORDS}"
+        if self.records_dir or Versions(self.spark, folder).latest():
+            return read_bucketed(self.spark, folder)
         return Records(self.projects, self.abstracts)
 
     @cached_property

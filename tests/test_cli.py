@@ -5,10 +5,10 @@ import re
 
 import pytest
 
-from grantgraph.cli import main
+from grantgraph.cli import JOBS, main
 from grantgraph.sources.tables import read_published
 from tests.brute_force import tables_of_exports
-from tests.compare import assert_rows, sql_result
+from tests.compare import assert_rows, plan_of, sql_result
 
 
 @pytest.fixture
@@ -55,10 +55,14 @@ def test_a_job_publishes_its_result(spark, run, odd_dir, tmp_path):
 
 
 def test_downloads_become_a_data_folder_that_jobs_can_read(spark, download_dir, odd_dir, tmp_path, capsys):
-    main(["load", "--input-dir", download_dir, "--output-dir", str(tmp_path / "out"), "--data-dir", odd_dir])
+    folders = ["--input-dir", download_dir, "--output-dir", str(tmp_path / "out"), "--data-dir", odd_dir]
+    main(["load", *folders, "--buckets", "2"])
     loaded, expected = capsys.readouterr().out.strip(), tables_of_exports(odd_dir, tmp_path / "expected")
     for job in ("dataset_counts", "project_texts", "load_graph_nodes", "load_graph_edges", "patent_snapshot_changes"):
         assert_rows(sql_result(loaded, job), sql_result(expected, job))
+    texts = JOBS["project_texts"](spark, loaded)
+    assert "hashpartitioning" not in plan_of(texts)
+    assert_rows(texts, sql_result(expected, "project_texts"))
 
 
 def test_mistakes_end_with_a_message(run, odd_dir, tmp_path, capsys):
