@@ -77,8 +77,8 @@ def train_toxicity_model(
     and a twentieth of that each. Near copies among them count once. Null ids, labels and texts are passed over, and
     an id with both labels is toxic. Without words of both classes, the model finds nothing toxic.
 
-    A phrase can be learned if it is telling within ``window_chars`` letters. Both machines are fitted until no clean
-    part of the sample that they have not seen is near their boundary.
+    A phrase can be learned if it is telling within ``window_chars`` letters, from ``n_landmarks`` / 2 toxic sentences.
+    Both machines are fitted until no clean part of the sample that they have not seen is near their boundary.
     """
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")

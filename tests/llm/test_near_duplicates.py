@@ -15,6 +15,7 @@ from grantgraph.llm.near_duplicates import drop_near_duplicates, near_duplicate_
 from grantgraph.llm.shingles import hashed_shingles
 from grantgraph.llm.sql import NEAR_DUPLICATES
 from grantgraph.llm.token_groups import Threshold, spanning_links
+from grantgraph.operators import skew
 from grantgraph.operators.lineage import store
 from tests.brute_force import components
 from tests.compare import assert_rows, rows_of
@@ -117,3 +118,20 @@ def test_a_crowd_of_near_copies_needs_few_links(spark):
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
     assert near_duplicate_components(documents(spark, []), count_links=True).count() == 0
+
+
+def test_a_crowd_just_below_the_threshold_is_joined_in_tiles(spark, configure, monkeypatch):
+    def tiled(left, right, on):
+        joined = skew.fan_out_join(left, right, on, tile_pairs=40)
+        tasks[on] = len(set(rows_of(joined.selectExpr("spark_partition_id()"))))
+        return joined
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(skew, "_MODEST_FAN_OUT", 1)
+    monkeypatch.setattr("grantgraph.llm.token_groups.fan_out_join", tiled)
+    draw, tasks = random.Random(5), {}
+    rows = [(key, " ".join(f"w{n}" for n in draw.sample(range(41), 35))) for key in range(120)]
+    expected = [row[:3] for row in all_pairs(rows, 1, "0.85")]
+    assert 10 < len({component for *_, component in expected}) < len(rows)
+    assert_rows(near_duplicate_components(documents(spark, rows), 1, 0.85, block_sets=4), expected)
+    assert tasks["asking"] >= 8
