@@ -68,6 +68,8 @@ _EMBEDDED = [
         r"(?P<name>Bearer) (?P<value>[\w.+/=~-]++)",
     )
 ]
+# All these count as one letter, which keeps the alphabet of a value small.
+_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]+")
 # A name put into a literal: ${name}, {name}, {{ name }}, $name and %(name)s.
 _REFERENCE = re.compile(r"\$?\{\{? *+([\w.]++)[^{}\n]*+\}\}?|\$(?P<unbraced>[A-Za-z_]\w*+)|%\((\w++)\)s")
 
@@ -126,7 +128,7 @@ def read_assignments(text: str) -> list[Assignment]:
             names += (reference[reference.lastindex] for reference in _REFERENCE.finditer(written))
             if own := _REFERENCE.sub(unless_reference, written):
                 literals.append((start, end))
-                value += Constant(len(own), own.count(" "), frozenset(own), is_quoted)
+                value += Constant(len(own), own.count(" "), frozenset(_BEYOND_ASCII.sub("é", own)), is_quoted)
 
         uses = tuple(latest[variable] for variable in map(_variable, names) if variable in latest)
         if name.lower() == "value" and assignments and assignments[-1].name.lower() in ("name", "key"):

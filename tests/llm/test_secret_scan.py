@@ -53,6 +53,7 @@ HARMLESS = [
     "db_pwd: {{ vault_pwd_2 }}",
     'db_pwd = "changeme123"',
     '"passphrase": "Must be at least 8 characters"',
+    '"passphrase": "密码不能为空"',
     'if pwd == "Zq7!made~up#9": pass',
     "The key: nobody knows. It's the secret: they don't.",
     'part = "Zq7!made~up#9"\npart = load()\npwd = part',
