@@ -30,37 +30,40 @@ def is_sealed(variant: str) -> str:
     return f"try_variant_get({variant}, '$[1]', 'string') <=> '{_END}'"
 
 
-def scalar_fields(variant: str) -> str:
-    """A map from the keys of an object to its values as text, with null for containers. Anything else gives null."""
-    fields = f"try_variant_get({variant}, '$', 'map<string, variant>')"
-    return f"transform_values({fields}, (key, value) -> {_scalar('value')})"
+def opened(variant: str, kind: DataType) -> str:
+    """A VARIANT in the shape of ``kind``, with text for each scalar and VARIANT elements. What does not fit is null."""
+    return f"try_variant_get({variant}, '$', '{_shape(kind)}')"
 
 
-def typed_fields(variant: str, scalars: str, schema: StructType) -> list[str]:
-    """Each field of an object as its type, or null, given the object's ``scalar_fields``.
+def typed_fields(variant: str, fields: str, schema: StructType) -> list[str]:
+    """Each field of an object as its type, or null, given the object and its ``opened`` fields.
 
     Unlike a cast, this never truncates a number or turns a container into text.
     """
-    fields = ((f"variant_get({variant}, '$.{field.name}')", f"{scalars}['{field.name}']", field) for field in schema)
-    return [f"{_typed(value, text, field.dataType)} AS {field.name}" for value, text, field in fields]
+    parts = ((f"variant_get({variant}, '$.{field.name}')", f"{fields}.{field.name}", field) for field in schema)
+    return [f"{_typed(own, value, field.dataType)} AS {field.name}" for own, value, field in parts]
 
 
-def _scalar(variant: str) -> str:
-    return f"if(left(schema_of_variant({variant}), 6) IN ('OBJECT', 'ARRAY<'), NULL, string({variant}))"
-
-
-def _typed(variant: str, text: str, kind: DataType) -> str:
+def _typed(variant: str, value: str, kind: DataType) -> str:
+    """The VARIANT is asked for its JSON type only where the ``opened`` value leaves a doubt, since that is slow."""
     if isinstance(kind, StructType):
-        fields = ", ".join(typed_fields(variant, "own", kind))
-        return f"transform(array({scalar_fields(variant)}), own -> if(own IS NULL, NULL, struct({fields})))[0]"
+        return f"if({value} IS NULL, NULL, struct({', '.join(typed_fields(variant, value, kind))}))"
     if isinstance(kind, ArrayType):
-        element = _typed("element", _scalar("element"), kind.elementType)
-        return f"transform(try_variant_get({variant}, '$', 'array<variant>'), element -> {element})"
-    if kind in (INT, LONG):
-        number, is_string = f"try_cast({text} AS DECIMAL(38, 18))", f"schema_of_variant({variant}) = 'STRING'"
-        is_whole = f"{text} RLIKE r'{INTEGER_PATTERN}' OR NOT {is_string} AND {number} % 1 = 0"
-        return f"if({is_whole}, try_cast({number} AS {kind.simpleString()}), NULL)"
+        elements = f"transform({value}, element -> {opened('element', kind.elementType)})"
+        return f"zip_with({value}, {elements}, (element, value) -> {_typed('element', 'value', kind.elementType)})"
+
+    is_string, name = f"schema_of_variant({variant}) = 'STRING'", kind.simpleString()
     if kind == TEXT:
-        return text
-    conditions = {DATE: f"{text} RLIKE r'{ISO_DATE_PATTERN}'", FLAG: f"{text} IN ('true', 'false')"}
-    return f"if({conditions.get(kind, 'true')}, try_cast({text} AS {kind.simpleString()}), NULL)"
+        return f"if((startswith({value}, '{{') OR startswith({value}, '[')) AND NOT {is_string}, NULL, {value})"
+    if kind in (INT, LONG):
+        number = f"try_cast({value} AS DECIMAL(38, 18))"
+        is_whole = f"{value} RLIKE r'{INTEGER_PATTERN}' OR {number} % 1 <=> 0 AND NOT {is_string}"
+        return f"if({is_whole}, try_cast({number} AS {name}), NULL)"
+    conditions = {DATE: f"{value} RLIKE r'{ISO_DATE_PATTERN}'", FLAG: f"{value} IN ('true', 'false')"}
+    return f"if({conditions.get(kind, 'true')}, try_cast({value} AS {name}), NULL)"
+
+
+def _shape(kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return "struct<" + ", ".join(f"{field.name}: {_shape(field.dataType)}" for field in kind) + ">"
+    return "array<variant>" if isinstance(kind, ArrayType) else "string"

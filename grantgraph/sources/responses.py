@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantgraph.functions.json import json_document, json_elements, json_fields, json_value
-from grantgraph.functions.variants import is_sealed, scalar_fields, sealed_variant, typed_fields
+from grantgraph.functions.variants import is_sealed, opened, sealed_variant, typed_fields
 from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import spread
 from grantgraph.schemas import PROJECT_RESULT, PUBLICATION_RESULT, record
@@ -62,8 +62,8 @@ def read_responses(calls: DataFrame, folder: str | None = None) -> Responses:
         answered_calls(spread(calls, "call_id"))
         .selectExpr(*_CALL, "results", "marked_results", whole_call)
         .selectExpr(*_CALL, "marked_results", "failed", "posexplode_outer(results) AS (position, result)")
-        .withColumn("scalars", F.expr(scalar_fields("result")))
-        .selectExpr(*RESULT_ORIGIN, *typed_fields("result", "scalars", schema), "failed", "marked_results")
+        .withColumn("fields", F.expr(opened("result", schema)))
+        .selectExpr(*RESULT_ORIGIN, *typed_fields("result", "fields", schema), "failed", "marked_results")
     )
     tables = rows.observe(refused, F.expr("count(marked_results) AS n")).selectExpr("*", f"{_TABLE_NAME} AS table_name")
     write_split(tables, folder, _TABLES)
