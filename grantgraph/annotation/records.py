@@ -14,7 +14,7 @@ from grantgraph.functions.mentions import all_mentions, top_terms
 from grantgraph.functions.text import annotatable
 from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import with_position
-from grantgraph.operators.skew import has_hot_group, skew_join
+from grantgraph.operators.skew import has_hot_group, is_spread, skew_join
 from grantgraph.schemas import ANNOTATION, MENTION
 
 RECORD_KEY = ("application_id", "record_no")
@@ -56,8 +56,9 @@ class Records:
         bodies = self._bodies.withColumn("annotatable", annotatable(F.col("abstract_text"))).selectExpr(
             "application_id", "load_order", "annotatable", "if(annotatable, abstract_text, NULL) abstract_annotations"
         )
-        # Tagging would lose the buckets, and mentions with all their matches are several times the size of their text.
-        if self.is_bucketed or "matches" in fields:
+        # Tagging first saves nothing if it loses the buckets, if the mentions carry all their matches and so outgrow
+        # their text, or if the texts are in so few files that they must be shuffled to the cores anyway.
+        if self.is_bucketed or "matches" in fields or not is_spread(self.abstracts):
             paired = self._paired(titles, bodies).fillna(False, "annotatable")
             return tagger.tag(paired, ["title_annotations", "abstract_annotations"], fields)
         paired = self._paired(

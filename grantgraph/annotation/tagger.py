@@ -13,7 +13,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from grantgraph.annotation import scanner
 from grantgraph.annotation.phrase_join import tag_by_join
-from grantgraph.operators.skew import BROADCAST_ROWS, SizedTable, spread
+from grantgraph.operators.lineage import cached, store
+from grantgraph.operators.skew import BROADCAST_ROWS, may_broadcast, spread
 from grantgraph.schemas import INT, TEXT, record
 from grantgraph.session import ship_with_tasks
 
@@ -28,9 +29,11 @@ class Tagger:
     """
 
     def __init__(self, forms: DataFrame, broadcast_rows: int = BROADCAST_ROWS):
-        measured = SizedTable.of(forms, broadcast_rows)
-        self.forms = measured.rows
-        self.broadcast = forms.sparkSession.sparkContext.broadcast(self.forms.toArrow()) if measured.is_small else None
+        with cached(forms):
+            if may_broadcast(forms, broadcast_rows):
+                self.forms, self.broadcast = forms, forms.sparkSession.sparkContext.broadcast(forms.toArrow())
+            else:
+                self.forms, self.broadcast = store(forms), None
 
     def tag(self, rows: DataFrame, texts: Sequence[str], fields: Sequence[str]) -> DataFrame:
         """Replace each of the columns ``texts`` by its mentions. The other columns must identify a row.

@@ -18,6 +18,7 @@ Keys = str | Sequence[str]
 
 # Up to this many partners per row, the size of a join's input says enough about the work.
 _MODEST_FAN_OUT = 100
+_SIZE = {"n_rows": "count(*)", "n_bytes": "sum(octet_length(to_json(struct(*))))"}
 _SCANS = ("LogicalRelation", "DataSourceV2Relation", "HiveTableRelation", "LogicalRDD", "Range")
 
 
@@ -48,8 +49,8 @@ class SizedTable:
     @classmethod
     def of(cls, table: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> "SizedTable":
         """Store and measure a table. Its length as JSON stands in for its bytes."""
-        rows, size = store_measured(table, n_rows="count(*)", n_bytes="sum(octet_length(to_json(struct(*))))")
-        return cls(rows, size["n_rows"], size["n_rows"] <= broadcast_rows and (size["n_bytes"] or 0) <= BROADCAST_BYTES)
+        rows, size = store_measured(table, **_SIZE)
+        return cls(rows, size["n_rows"], _fits(size["n_rows"], size["n_bytes"], broadcast_rows))
 
     def join_to(self, left: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """If this table is small, the rows of ``left`` stay where they are. If not, hot keys are split."""
@@ -58,6 +59,11 @@ class SizedTable:
         return skew_join(left, self.rows, on, how)
 
 
+def may_broadcast(table: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> bool:
+    """Measure a table as ``SizedTable`` does, without storing it."""
+    return _fits(*table.selectExpr(*_SIZE.values()).first(), broadcast_rows)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
@@ -98,13 +104,18 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
 
     Input that has a partition for most cores is left where it is, and so is a stream, whose size is unknown.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or 2 * input_partitions(df) > cores:
+    if is_spread(df):
         return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
     # Hashed, because Spark drops a repartition by keys that an earlier, coalesced shuffle already used.
     return df.repartition(cores, F.xxhash64(*keys)) if keys else df.repartition(cores)
 
 
+def is_spread(df: DataFrame) -> bool:
+    """Whether ``spread`` would leave ``df`` where it is."""
+    return df.isStreaming or 2 * input_partitions(df) > df.sparkSession.sparkContext.defaultParallelism
+
+
 def input_partitions(df: DataFrame) -> int:
     """How many partitions the scans and explicit repartitions below ``df`` have together. This runs no job."""
     session = df.sparkSession._jsparkSession
@@ -159,5 +170,9 @@ def _even_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return left.repartition(n_tasks, *keys).hint("merge").join(right.repartition(n_tasks, *keys), keys)
 
 
+def _fits(n_rows: int, n_bytes: int | None, broadcast_rows: int) -> bool:
+    return n_rows <= broadcast_rows and (n_bytes or 0) <= BROADCAST_BYTES
+
+
 def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
