@@ -7,6 +7,7 @@ over a string of such letters. Comments are read like code, and anything else, s
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 
 from grantgraph.session import ship_with_tasks
@@ -14,9 +15,12 @@ from grantgraph.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 Span = tuple[int, int]
+Token = tuple[str, Span]
 
 # A quote opens a string unless it follows a letter, as in "don't", or is escaped.
 _OPENING = r"(?<![\w\\])[rbfuRBFU@]{0,2}"
+# A continued line and the keyword before a constructor are no tokens.
+_FILLER = r"\\\r?\n|new[ ](?=[\w.]++\()"
 _TOKEN = re.compile(
     rf"""
       {_OPENING} (?P<fence>"{{3}}|'{{3}}) (?P<block>.*?) (?P=fence)
@@ -26,27 +30,42 @@ _TOKEN = re.compile(
     | (?P<stop>[=!<>]==?|::|[;&{{}}\#]|//)
     | (?P<append>\+=)
     | (?P<assign>:=|=>|<-|\?=|=)
-    | (?<=\w\ )string(?=\ *=)
-    | (?P<word>[^\s"'`=:+,;&(){{}}\[\]<>]++)
+    | (?<=\w\ )string(?=\ *=) | {_FILLER}
+    | (?P<word>\$\{{[^\s{{}}]*+\}}|[^\s"'`=:+,;&(){{}}\[\]<>]++)
     | (?P<mark>[\S\n])
     """,
     re.VERBOSE | re.DOTALL,
 )
 # After an operator, an unquoted value may hold the characters that elsewhere are operators.
 _BARE_VALUE = re.compile(
-    rf"""[ \t]*+(?!\#|{_OPENING}["'`])((?:\$\{{[^\s{{}}]*+\}}|(?![+=][ \t]*+["'])[^\s"'`,;&(){{}}\[\]<>])++)"""
+    rf"""[ \t]*+(?!\#|{_FILLER}|{_OPENING}["'`])"""
+    r"""((?:\$\{[^\s{}]*+\}|(?![+=][ \t]*+["'])[^\s"'`,;&(){}\[\]<>])++)"""
 )
 _SETTER = re.compile(r"(?:set|with)[A-Z_]")
-# The letter of each kind of token. A mark stands for itself, and M is the name of a setter method.
-_LETTERS = {"block": "S", "string": "S", "word": "W", "directive": "D", "flag": "F", "stop": ";", "append": "P"}
-
-_OPERAND = r"(?:S|W(?![(\[]))"
-_VALUE = rf"(?P<value>\(\n?S(?:\n?\+?\n?{_OPERAND})*+\n?\)|{_OPERAND}(?:\n?\+\n?{_OPERAND}|(?<=S)S)*+)"
+_GETTER = re.compile(r"(?i)(?:.*\.)?(?:env|getenv|getProperty|environ\.get|env\.fetch)")
+# Functions whose result is as secret as their arguments, and methods whose result is as secret as their object.
+_CONVERTERS = frozenset("atob b64decode byte bytes from fromhex join of SecretStr str String".split())
+_CONVERTING_METHODS = frozenset("decode encode getBytes strip toCharArray toString trim".split())
+# The letter of each kind of token. A mark stands for itself. Of words, M names a setter, G a getter of settings,
+# C a converter and K the object of a converting method, and any other is W.
+_LETTERS = {"block": "S", "string": "S", "directive": "D", "flag": "F", "stop": ";", "append": "P", "assign": "="}
+# Words that are operators. O comes before another value that a name may get, and I before a condition.
+_OPERATOR_WORDS = {"or": "O", "||": "O", "??": "O", "else": "O", "if": "I", "?": "?", ".": "+"}
+
+_CALL = r"[WMG](?:\((?:[^()]|\([^()]*+\))*+\)|\[[^\[\]]*+\])++"
+_CONDITION = r"I[^\nIO]*+"
+_OPERAND = rf"(?:{_CALL}|[SK]|W(?![(\[]))"
+_CHAIN = rf"{_OPERAND}(?:(?:{_CONDITION})?\n?[+O]\n?{_OPERAND}|(?<=S)S)*+"
+_TEST = rf"{_OPERAND}(?:;{_OPERAND})?\?"
+_GROUP = rf"(?:S?C)?[(\[]{{1,2}}\n?{_CHAIN}(?:[,\n]++{_CHAIN})*+[,\n]*+[)\]]"
+_VALUE = rf"(?:\n(?=S(?![:=])))?(?P<value>{_GROUP}|{_TEST}{_CHAIN}:{_CHAIN}|{_CHAIN})"
+# The parts of a value. Only those with a group count: a key that is looked up, a string and a name.
+_PART = re.compile(rf"{_TEST}|{_CONDITION}|W\[(S)\](?![(\[])|G\((S)[^()]*+\)|{_CALL}|(?P<string>S)|([WK])")
 _STATEMENTS = [
     re.compile(f"(?={form})")
     for form in (
         # name = value, table["name"] = value, name[] = value, name: Type = value and name += value
-        rf"(?P<name>[SWF])(?:\]|\[W?\])?(?::W(?:\[W\])?)?(?:=|(?P<append>P)){_VALUE}?",
+        rf"(?P<name>[SWF])(?:\]|\[W?\])?(?::W(?:\[W\])?)?(?:=|(?P<append>P))(?:{_VALUE}(?!=))?",
         # name: value
         rf"(?P<name>[SW]):{_VALUE}(?!=)",
         # define("name", value)
@@ -54,11 +73,14 @@ _STATEMENTS = [
         # setName(value)
         rf"(?P<name>M)\({_VALUE}\)",
         # #define name value and --name value
-        rf"(?P<name>(?<=D)W|F){_VALUE}",
+        rf"(?P<name>(?<=D)W|F)(?!\n){_VALUE}",
     )
 ]
+# first = second = value, and a whole statement of the form first, second = one, other
+_SHARED_VALUE = re.compile(rf"(?P<names>(?:W=){{2,}}+){_VALUE}?")
+_UNPACKING = re.compile(rf"(?<![^\n;])(?P<names>W(?:,W)++)=(?P<values>{_OPERAND}(?:,{_OPERAND})++)(?![^\n;])")
 # Pairs that sit inside other tokens: XML elements, parameters of URLs and connection strings, the password of a URL,
-# and bearer tokens.
+# bearer tokens, the default of a variable, and a YAML value under its anchor and under its key.
 _EMBEDDED = [
     re.compile(form)
     for form in (
@@ -66,8 +88,16 @@ _EMBEDDED = [
         r"""[?&;"'](?P<name>\w[\w.-]*+)=(?P<value>[^\s"'`&;<>]++)""",
         r"://[^\s:/@]*+:(?P<value>[^\s/@]++)@",
         r"(?P<name>Bearer) (?P<value>[\w.+/=~-]++)",
+        r"\$\{(?P<name>[\w.]++):(?:[-=]|(?![\d?+]))(?P<value>[^\s{}]++)\}",
+        r""": &(?P<name>\w++) ++["']?(?P<value>[^\s"']++)""",
+        r"""(?<![\w.-])(?P<name>[\w.-]++): &\w++ ++["']?(?P<value>[^\s"']++)""",
     )
 ]
+# A YAML key with a block of text or a list of plain values below it, and the text of one such line.
+_INDENTED = re.compile(
+    r"(?m)^(?P<indent> *+)(?P<name>[\w.-]++): *+(?:[|>][+-]?\r?(?:\n(?P=indent) .*+)++|\r?(?:\n *+- [^\s:]++\r?$)++)"
+)
+_INDENTED_LINE = re.compile(r"""\n *+(?:- )?+["']?([^\r\n]*[^\s"'])""")
 # All these count as one letter, which keeps the alphabet of a value small.
 _BEYOND_ASCII = re.compile(r"[^\x00-\x7f]+")
 # A name put into a literal: ${name}, {name}, {{ name }}, $name and %(name)s.
@@ -99,9 +129,11 @@ class Assignment:
 
 
 class _Statement(NamedTuple):
-    start: int
+    """An operand is a quoted ``string``, unquoted ``text``, the ``key`` of a value, or a ``word``: text or a name."""
+
+    end: int
     name: str
-    operands: list[tuple[Span, bool]]
+    operands: list[tuple[str, Span]]
     appends: bool = False
 
 
@@ -109,7 +141,8 @@ def read_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order, with constants propagated through names, ``+`` and interpolation.
 
     A name means its latest assignment. The value of a call or of an unknown name is empty, but an unknown name that
-    stands alone is a literal, as in configuration files. This takes time in proportion to the text.
+    stands alone is a literal, as in configuration files. A conversion, a list and a choice between values are made of
+    all their parts. This takes time in proportion to the text.
     """
     assignments: list[Assignment] = []
     latest: dict[str, int] = {}
@@ -118,11 +151,11 @@ def read_assignments(text: str) -> list[Assignment]:
         """A dollar sign in the middle of a literal, as in ``pa$word``, is text unless a known name follows it."""
         return found[0] if found["unbraced"] and found.start() and found["unbraced"] not in latest else ""
 
-    for _, name, operands, appends in sorted([*_statements(text), *_embedded_statements(text)]):
+    for _, name, operands, appends in sorted([*_embedded_statements(text), *_statements(text)], key=attrgetter("end")):
         literals, names, value = [], [name] if appends else [], Constant()
-        for (start, end), is_quoted in operands:
-            written = text[start:end]
-            if not is_quoted and all(_variable(part) in latest for part in written.split("+")):
+        for kind, (start, end) in operands:
+            written, is_quoted = text[start:end], kind == "string"
+            if kind == "key" or kind == "word" and all(_variable(part) in latest for part in written.split("+")):
                 names += written.split("+")
                 continue
             names += (reference[reference.lastindex] for reference in _REFERENCE.finditer(written))
@@ -138,36 +171,76 @@ def read_assignments(text: str) -> list[Assignment]:
     return assignments
 
 
-def _tokens(text: str) -> Iterator[tuple[str, Span]]:
+def _tokens(text: str) -> Iterator[Token]:
     """The letter and the span of each token. The span of a string leaves out its quotes."""
     position = 0
     while token := _TOKEN.search(text, position):
         kind, position = token.lastgroup, token.end()
         if kind is None:
             continue
-        letter = "=" if kind == "assign" else _LETTERS.get(kind, token[kind])
-        if kind == "word" and text.startswith("(", position) and _SETTER.match(_variable(token[kind])):
-            letter = "M"
+        if kind == "word":
+            yield from _word_tokens(text, *token.span())
+            continue
+        letter = _LETTERS.get(kind, token[kind])
         yield letter, token.span(kind)
         if letter in "=:P" and (bare := _BARE_VALUE.match(text, position)):
             position = bare.end()
-            yield "W", bare.span(1)
+            yield from _word_tokens(text, *bare.span(1))
+
+
+def _word_tokens(text: str, start: int, end: int) -> list[Token]:
+    """A word as an operator, as the name of what is called, or as a plain word."""
+    owner, _, called = text[start:end].rpartition(".") if text.startswith("(", end) else ("", "", "")
+    if owner and called in _CONVERTING_METHODS:
+        return [("K", (start, start + len(owner))), (";", (end, end))]
+    letter = "C" if called in _CONVERTERS else "M" if _SETTER.match(called) else "W"
+    letter = "G" if called and _GETTER.fullmatch(text, start, end) else letter
+    return [(_OPERATOR_WORDS.get(text[start:end], letter), (start, end))]
+
+
+def _unpacked(tokens: list[Token]) -> list[Token]:
+    """The tokens with ``a, b = x, y`` put in the order ``a = x; b = y``."""
+    result, done, letters = [], 0, "".join(letter for letter, _ in tokens)
+    for found in _UNPACKING.finditer(letters):
+        names = tokens[found.start() : found.end("names") : 2]
+        values = [tokens[slice(*value.span())] for value in _PART.finditer(letters, *found.span("values"))]
+        if len(names) == len(values):
+            result += tokens[done : found.start()]
+            for name, value in zip(names, values, strict=True):
+                result += [name, tokens[found.end("names")], *value, (";", value[-1][1])]
+            done = found.end()
+    return result + tokens[done:]
 
 
 def _statements(text: str) -> Iterator[_Statement]:
-    tokens = list(_tokens(text))
-    letters = "".join(letter for letter, _ in tokens)
+    tokens = _unpacked(list(_tokens(text)))
+    letters, spans = "".join(letter for letter, _ in tokens), [span for _, span in tokens]
     for found in (found for form in _STATEMENTS for found in form.finditer(letters)):
-        start, end = tokens[found.start("name")][1]
-        operands = [(span, letter == "S") for letter, span in tokens[slice(*found.span("value"))] if letter in "SW"]
-        yield _Statement(start, text[start:end], operands, bool(found.groupdict().get("append")))
+        operands = _operands(found["value"] or "", spans[slice(*found.span("value"))])
+        end, name = spans[max(found.end("name"), found.end("value")) - 1][1], text[slice(*spans[found.start("name")])]
+        yield _Statement(end, name, operands, bool(found.groupdict().get("append")))
+    for found in _SHARED_VALUE.finditer(letters):
+        *outer, inner = spans[found.start() : found.end("names") : 2]
+        yield from (_Statement(spans[found.end() - 1][1], text[slice(*name)], [("key", inner)]) for name in outer)
+
+
+def _operands(letters: str, spans: list[Span]) -> list[tuple[str, Span]]:
+    """The operands among the tokens of a value. Only a word that is the whole value can be text."""
+    if letters == "W":
+        return [("word", spans[0])]
+    parts = (part for part in _PART.finditer(letters) if part.lastindex)
+    return [(part.lastgroup or "key", spans[part.start(part.lastindex)]) for part in parts]
 
 
 def _embedded_statements(text: str) -> Iterator[_Statement]:
     for found in (found for form in _EMBEDDED for found in form.finditer(text)):
-        yield _Statement(found.start(), found.groupdict().get("name", "password"), [(found.span("value"), True)])
+        name = found.groupdict().get("name", "password")
+        yield _Statement(found.end("value"), name, [("string", found.span("value"))])
+    for found in _INDENTED.finditer(text):
+        lines = _INDENTED_LINE.finditer(text, *found.span())
+        yield _Statement(found.end(), found["name"], [("text", line.span(1)) for line in lines])
 
 
 def _variable(name: str) -> str:
-    """``$key``, ``self.key`` and ``Settings.key`` all mean ``key``."""
-    return name.rpartition(".")[2].lstrip("$@")
+    """``$key``, ``*key``, ``self.key`` and ``Settings.key`` all mean ``key``."""
+    return name.rpartition(".")[2].lstrip("$@*")

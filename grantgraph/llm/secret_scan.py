@@ -33,7 +33,7 @@ MIN_SCORE = 0.5
 
 # How surely a name holds a secret, by the words that it is made of.
 SENSITIVE_NAMES = {
-    r"pass ?(?:word|wd|phrase)|\bpwd|secret|(?:api|access|private|signing|encryption|master|auth) ?key": 1.0,
+    r"pass ?(?:word|wd|phrase)s?|\bpwd|secrets?|(?:api|access|private|signing|encryption|master|auth) ?keys?": 1.0,
     r"\b(?:pass|pw|credentials?|bearer|authorization)|token": 0.8,
     r"\b(?:key|salt|auth)": 0.55,
 }

@@ -39,6 +39,24 @@ SYNTAXES = [
     "postgres://ann:{}@db.example/shop",
     "// don't keep: pwd = '{}'",
     'master_key = """{}"""',
+    'user, pwd = "admin", "{}"',
+    'pwd, port, user = "{}", read(1, 2), "admin"',
+    'pwd = os.getenv("DB") or "{}"',
+    'pwd = cast(os.environ.get("DB_PWD", "{}"))',
+    'const pwd = process.env.DB1 || "{}";',
+    'pwd = settings["db1"] ?? "{}"',
+    'pwd = "{}" if stage == "prod1" else ask()',
+    'pwd = stage == "prod1" ? "{}" : other1;',
+    'pwd = unknown1 + "{}"',
+    'pwd = base64.b64decode("{}")',
+    'String pwd = new String("{}");',
+    'pwd = \\\n    "{}"',
+    'String pwd =\n    "{}";',
+    'api_keys = [\n    "{}",\n]',
+    "passwords:\n  - {}\nhost: db1.example",
+    "tls:\n  private_key: |\n    {}\n  host: db1.example",
+    "pwd: &shared {}",
+    "run ${{DB_PASS:-{}}}",
 ]
 HARMLESS = [
     'password_file = "/run/keys/db1.txt"',
@@ -57,8 +75,15 @@ HARMLESS = [
     'if pwd == "Zq7!made~up#9": pass',
     "The key: nobody knows. It's the secret: they don't.",
     'part = "Zq7!made~up#9"\npart = load()\npwd = part',
+    'pwd, user = ask(), "admin1"',
+    'pwd = str(request.form["pass1"])',
+    "pwd = line1.strip()",
+    'pwd = config.get("database", "db_pwd1")',
+    '"credentials":\n    "user1": "ann"',
+    "secrets:\n  - db_password\n  - name: db1",
 ]
 HOSTILE = ["a=", '\\"', "'", "(", "<a ", "{", "${", "x = x + x\n", '"a" ', "://a:", " ", "K", "token"]
+HOSTILE += ["a = ", "a, ", "a = f(", "a = [", "a = b if ", "a = b or ", "a: |\n ", "f(a)", "a = b ? "]
 
 
 def literals(text: str) -> list[tuple[str, str]]:
@@ -107,6 +132,14 @@ def test_settings_references_placeholders_and_prose_are_passed_over(text):
         "A=Zq7!\nB=up#9\nDB_PASS=${A}${B}",
         'a = "old1!"\na = "Zq7!"\na += "up#9"\nlogin(user, passphrase=a)',
         '$a = "Zq7!"; $b = "up#9"; $pwd = "$a$b";',
+        '$a = "Zq7!"; $b = "up#9"; $pwd = $a . $b;',
+        'a, b = "Zq7!", "up#9"\npwd = "".join([a, b])',
+        'pwd = a = "Zq7!" + "up#9"',
+        'pwd = os.environ.get("A", "Zq7!") + System.getProperty("b", "up#9")',
+        'a = "Zq7!" if live else "up#9"\npwd = a.encode()',
+        'parts = {"a": "Zq7!", "b": "up#9"}\npwd = parts["a"] + parts["b"]',
+        "DB_PASS=${A:-Zq7!}${B:-up#9}",
+        "one: &a Zq7!\ntwo: *a\nb: up#9\npwd: ${two}${b}",
         'HEAD, x = 1\nHEAD = "Zq7!"\nTAIL = "up#9"\nheaders = {"Authorization": f"{Keys.HEAD}{TAIL}"}',
     ],
 )
@@ -119,6 +152,12 @@ def test_parts_are_judged_by_the_value_that_they_make_together():
     assert literals('pwd = "Z7"') == []
 
 
+def test_a_block_of_text_is_found_line_by_line_however_deep_it_is_indented():
+    lines = ["bWFkZSB1cCBmb3IgYSB0ZXN0", "bm90IGEga2V5IGF0IGFsbA=="]
+    text = "        signing_key: |-\r\n" + "".join(f"            {line}\r\n" for line in lines) + "        port: 8443"
+    assert literals(text) == [("literal", line) for line in lines]
+
+
 def test_propagation_equals_running_the_program():
     draw = random.Random(1)
     for _ in range(200):
