@@ -10,9 +10,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantgraph.operators.crowds import nearest_in_crowds
 from grantgraph.operators.lineage import store
 from grantgraph.operators.ranking import Order, top_rows
-from grantgraph.operators.similarity import similar_sets
+from grantgraph.operators.similarity import CROWD_SETS, similar_sets, similar_sets_and_crowds
 from grantgraph.operators.skew import skew_join, tiled_join
 
 MIN_ENTITIES = 5
@@ -20,6 +21,7 @@ MIN_ENTITIES = 5
 _TIERS = (Fraction(4, 5), Fraction(3, 5))
 # More profiles than this can hold a crowd with more pairs than one task should form.
 _CROWD = 1000
+_SETTLED = "settled"
 
 
 def similar_projects(
@@ -47,13 +49,14 @@ def nearest_projects(
     threshold: Fraction = Fraction(2, 5),
     min_entities: int = MIN_ENTITIES,
     many_profiles: int = 200_000,
+    crowd_sets: int = CROWD_SETS,
 ) -> DataFrame:
     """Each application's ``k`` most similar ones from other core projects, ties going to the smaller id.
 
     Pairs above a low threshold grow with the square of the table. So among many profiles the search starts
     at high similarities, and two profiles that both have enough neighbours are not compared again. The
-    denser the table, the fewer go on. The result is exact either way, at a cost that is quadratic in a crowd of
-    near copies from many core projects, unless they differ only in entities that no other core project names.
+    denser the table, the fewer go on. Where over ``crowd_sets`` profiles would meet as many others, they are
+    compared as matrices, and only each one's best become rows. The result is exact either way.
     """
     applications, profiles = _profiles(_blank_private_entities(sets, min_entities), min_entities)
     offered = _contenders(applications.toDF("neighbor_id", "other", "neighbor_core"), "other", ["neighbor_id"], k)
@@ -64,20 +67,24 @@ def nearest_projects(
     twins = profiles.selectExpr("id AS id_a", "id AS id_b", "size(array_compact(items)) AS n_shared", "items")
     twins = twins.selectExpr("id_a", "id_b", "n_shared", "2 * size(items) - n_shared AS n_either")
     filled = "transform(items, (item, i) -> nvl(concat('entity ', item), concat('blank ', id, ' ', i)))"
-    profiles = profiles.withColumn("items", F.expr(filled))
+    profiles = profiles.selectExpr("id", f"{filled} AS items", "items AS entities", "owner")
 
     shortlists, is_new = None, "true"
     for tier in [*tiers, threshold]:
         reaches_tier = f"n_shared * {tier.denominator}L >= n_either * {tier.numerator}L"
-        pairs = twins.where(reaches_tier).union(similar_sets(profiles, tier)).where(is_new)
+        pairs, crowds = similar_sets_and_crowds(profiles, tier, crowd_sets=crowd_sets)
+        pairs = twins.where(reaches_tier).union(pairs).where(is_new)
         ends = "array_distinct(array(struct(id_a AS profile, id_b AS other), struct(id_b AS profile, id_a AS other)))"
         found = skew_join(pairs.selectExpr(f"inline({ends})", "n_shared / n_either AS similarity"), offered, "other")
+        found = found.drop("other") if shortlists is None else found.drop("other").unionByName(shortlists)
+        if crowds is not None:
+            found = found.unionByName(_found_in_crowds(crowds, profiles, offered, tier, k)).distinct()
         # Only the contenders are stored, so what a tier leaves is in proportion to the profiles and not to their pairs.
-        found = found if shortlists is None else found.unionByName(shortlists)
         shortlists, is_new = store(_contenders(found, "profile", order, k)), f"NOT ({reaches_tier})"
         # A full shortlist is final. Its profiles get one owner, and sets of one owner are not paired.
         settled = shortlists.groupBy("profile").count().where(f"count = {2 * k}").toDF("id", "count")
-        profiles = profiles.join(settled, "id", "left").selectExpr("id", "items", "if(count > 0, '', owner) AS owner")
+        owner = F.expr(f"if(count > 0, '{_SETTLED}', owner)")
+        profiles = profiles.join(settled, "id", "left").withColumn("owner", owner).drop("count")
 
     candidates = skew_join(applications, shortlists, "profile").where("core != neighbor_core")
     return top_rows(candidates.select("application_id", "neighbor_id", "similarity"), ["application_id"], order, k)
@@ -93,6 +100,17 @@ def approx_nearest_projects(
     return nearest_projects(sets, k, threshold, min_entities, many_profiles=_CROWD)
 
 
+def _found_in_crowds(crowds: DataFrame, profiles: DataFrame, offered: DataFrame, tier: Fraction, k: int) -> DataFrame:
+    """The contenders of each profile that still searches, among the applications on the other side of its crowds."""
+    members = skew_join(crowds, profiles.selectExpr("id", "entities AS items", "owner"), "id")
+    searchers = members.where(f"NOT owner <=> '{_SETTLED}'").withColumn("crowd", F.xxhash64("crowd", "side"))
+    targets = skew_join(members.withColumnRenamed("id", "other"), offered, "other").selectExpr(
+        "xxhash64(crowd, NOT side) AS crowd", "neighbor_id AS id", "items", "neighbor_core AS owner"
+    )
+    found = nearest_in_crowds(searchers, targets, tier, n=2 * k, per_owner=k)
+    return found.toDF("profile", "neighbor_id", "neighbor_core", "similarity")
+
+
 def _blank_private_entities(sets: DataFrame, min_entities: int) -> DataFrame:
     """The sets with null for each entity that only one core project names, and without those that have no other.
 

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store
-from grantgraph.operators.skew import skew_join, spread, tiled_join
+from grantgraph.operators.skew import SizedTable, even_tasks, skew_join, tiled_join
+
+# A subset that more sets than this have on both sides of the join is a crowd.
+CROWD_SETS = 32
 
 _MAX_SUBSET = 3
 _SUBSETS_PER_SET = 64
@@ -27,30 +30,70 @@ def similar_sets(sets: DataFrame, threshold: Fraction, many_sets: int = 1000) ->
     ``many_sets`` sets may hold near copies only, so the largest such owner's sets never even meet. ``sets`` is
     read several times, and equal sets are best merged beforehand.
     """
+    return _similar_pairs(sets, tiled_join(*_join_sides(sets, threshold, many_sets), "key"), threshold)
+
+
+def similar_sets_and_crowds(
+    sets: DataFrame, threshold: Fraction, many_sets: int = 1000, crowd_sets: int = CROWD_SETS
+) -> tuple[DataFrame, DataFrame | None]:
+    """``similar_sets`` with a number of pairs that is linear in the sets, and the crowds that hold all other pairs.
+
+    The crowds are rows of ``crowd, side, id``, or None if there are none. A similar pair that is not listed has its two
+    sets on opposite sides of some crowd.
+    """
+    smaller, larger = _join_sides(sets, threshold, many_sets)
+    members = smaller.selectExpr("key", "lead", "true AS side", "id_a AS id")
+    members = members.union(larger.selectExpr("key", "lead", "false", "id_b"))
+    n_pairs, n_fewer = "double(count_if(side)) * count_if(NOT side)", "least(count_if(side), count_if(NOT side))"
+    sizes = members.groupBy("key", "lead").agg(F.expr(f"{n_pairs} AS n_pairs"), F.expr(f"{n_fewer} AS n_fewer"))
+    crowded = SizedTable.of(sizes.where(f"n_fewer > {crowd_sets}"))
+    if not crowded.n_rows:
+        return _similar_pairs(sets, skew_join(smaller, larger, "key"), threshold), None
+    uncrowded = (crowded.join_to(side, "key", "left_anti") for side in (smaller, larger))
+    pairs = _similar_pairs(sets, skew_join(*uncrowded, "key"), threshold)
+
+    # Near copies meet under many subsets. Those with the same first item become one crowd where that saves pairs.
+    members = store(crowded.join_to(members, "key", "left_semi"))
+    apart = crowded.rows.groupBy("lead").agg(F.sum("n_pairs").alias("n_apart"))
+    together = members.drop("key").distinct().groupBy("lead").agg(F.expr(f"{n_pairs} AS n_together"))
+    merges = together.join(apart, "lead").selectExpr("lead", "n_together < n_apart AS merges")
+    crowds = skew_join(members, merges, "lead").selectExpr("if(merges, lead, key) AS crowd", "side", "id")
+    return pairs, store(crowds.distinct())
+
+
+def _join_sides(sets: DataFrame, threshold: Fraction, many_sets: int) -> tuple[DataFrame, DataFrame]:
+    """Each set's subsets as the smaller and as the larger one of a pair. Similar sets agree in some ``key``."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     # Similar sets overlap in this share of their added sizes.
     share = threshold / (1 + threshold)
-    ordered = store(spread(_rare_first(sets), "id"))
+    ordered = store(_rare_first(sets))
 
     # The smaller set of a pair decides k, so a set offers every k that a smaller partner may use.
     own_overlap, least_size = _ceiling("size", 2 * share), _ceiling("size", threshold)
     own_k = f"least({own_overlap}, {_affordable_k('size', 2 * share)})"
     lowest_k = f"least({_ceiling(least_size, 2 * share)}, {own_k})"
     highest_k = f"least({own_overlap}, {_affordable_k(least_size, 2 * share)})"
-    smaller = _subsets(ordered, f"array({own_k})", own_overlap).toDF("key", "id_a", "owner_a", "size_a", "most_a")
+    smaller = _subsets(ordered, f"array({own_k})", own_overlap)
+    smaller = smaller.toDF("key", "lead", "id_a", "owner_a", "size_a", "most_a")
     larger = _subsets(ordered, f"sequence({lowest_k}, {highest_k})", least_size)
-    larger = larger.toDF("key", "id_b", "owner_b", "size_b", "most_b")
+    larger = larger.toDF("key", "lead", "id_b", "owner_b", "size_b", "most_b")
 
     largest = ordered.dropna().groupBy("owner").count().orderBy(F.desc("count"), "owner").first()
     if largest and largest["count"] > many_sets:
-        smaller = smaller.withColumn("key", F.xxhash64("key", F.col("owner_a").eqNullSafe(largest["owner"])))
+        kept_apart = {name: F.xxhash64(name, "of_largest") for name in ("key", "lead")}
+        smaller = smaller.withColumn("of_largest", F.col("owner_a").eqNullSafe(largest["owner"]))
         may_meet = F.when(F.col("owner_b") == largest["owner"], F.lit([False])).otherwise(F.lit([False, True]))
-        larger = larger.withColumn("side", F.explode(may_meet)).withColumn("key", F.xxhash64("key", "side"))
+        larger = larger.withColumn("of_largest", F.explode(may_meet))
+        return smaller.withColumns(kept_apart), larger.withColumns(kept_apart)
+    return smaller, larger
 
+
+def _similar_pairs(sets: DataFrame, joined: DataFrame, threshold: Fraction) -> DataFrame:
+    """Verify each pair of the ``joined`` sides once."""
+    share = threshold / (1 + threshold)
     candidates = (
-        tiled_join(smaller, larger, "key")
-        .where("(size_a < size_b OR size_a = size_b AND id_a < id_b) AND (owner_a = owner_b) IS NOT TRUE")
+        joined.where("(size_a < size_b OR size_a = size_b AND id_a < id_b) AND (owner_a = owner_b) IS NOT TRUE")
         .where(f"least(most_a, most_b) >= {_ceiling('size_a + size_b', share)}")
         .select("id_a", "id_b")
         .distinct()
@@ -69,18 +112,24 @@ def _rare_first(sets: DataFrame) -> DataFrame:
     members = sets.selectExpr("id", "owner", "explode(items) AS item")
     counted = skew_join(members, members.groupBy("item").count(), "item")
     codes = "sort_array(collect_list(struct(count, xxhash64(item) AS code))).code AS codes"
+    # Each set later turns into many subsets, so a small table must not be coalesced into one file.
+    counted = counted.repartition(even_tasks(sets.sparkSession), "id")
     return counted.groupBy("id", "owner").agg(F.expr("int(count(*)) AS size"), F.expr(codes))
 
 
 def _subsets(ordered: DataFrame, subset_sizes: str, overlap: str) -> DataFrame:
-    """The hashed ``k``-subsets of each set's prefix, with the most that can overlap if these are the first to."""
+    """The hashed ``k``-subsets of each set's prefix, with the most that can overlap if these are the first to.
+
+    ``lead`` is the first item of a subset.
+    """
     slack = f"int(size - greatest({overlap}, k)) AS slack"
     rows = ordered.selectExpr("*", f"explode({subset_sizes}) AS k").selectExpr("*", slack, "k AS key", "-1 AS last")
     for picked in range(_MAX_SUBSET):
         choices = f"if(k > {picked}, sequence(last + 1, slack + {picked}), array(last))"
         rows = rows.withColumn("last", F.expr(f"explode({choices})"))
-        rows = rows.withColumn("key", F.expr("xxhash64(key, codes[last])"))
-    return rows.selectExpr("key", "id", "owner", "size", "k + size - last - 1")
+        lead = F.col("lead") if picked else F.expr("codes[last]")
+        rows = rows.withColumns({"key": F.expr("xxhash64(key, codes[last])"), "lead": lead})
+    return rows.selectExpr("key", "lead", "id", "owner", "size", "k + size - last - 1")
 
 
 def _affordable_k(size: str, overlap_share: Fraction) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store_measured
@@ -116,6 +116,11 @@ def is_spread(df: DataFrame) -> bool:
     return df.isStreaming or 2 * input_partitions(df) > df.sparkSession.sparkContext.defaultParallelism
 
 
+def even_tasks(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that is not to be coalesced: the session's, and one for every core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def input_partitions(df: DataFrame) -> int:
     """How many partitions the scans and explicit repartitions below ``df`` have together. This runs no job."""
     session = df.sparkSession._jsparkSession
@@ -165,8 +170,7 @@ def _with_hot_keys_tiled(
 
 def _even_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """For input that says little about the work: partitions are not coalesced, and neither side is broadcast."""
-    spark = left.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = even_tasks(left.sparkSession)
     return left.repartition(n_tasks, *keys).hint("merge").join(right.repartition(n_tasks, *keys), keys)
 
 

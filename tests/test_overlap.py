@@ -33,13 +33,14 @@ def test_similar_projects(spark, applications):
     assert_rows(found, [pair for pair in similarities(applications) if pair[0] < pair[1] and pair[3] >= 0.7])
 
 
-def test_a_search_in_tiers_finds_the_exact_nearest_projects(spark, applications):
+@pytest.mark.parametrize("crowd_sets", [3, 1000])
+def test_a_search_in_tiers_finds_the_exact_nearest_projects(spark, applications, crowd_sets):
     pairs, expected = similarities(applications), []
     for key, *_ in applications:
         nearest = sorted((-share, other) for own, other, _, share in pairs if own == key and share >= 0.4)
         expected += [(key, other, -negated, rank) for rank, (negated, other) in enumerate(nearest[:5], 1)]
     sets = table(spark, "application_id, core_project_num, entities", applications)
-    assert_rows(nearest_projects(sets, many_profiles=0), expected)
+    assert_rows(nearest_projects(sets, many_profiles=0, crowd_sets=crowd_sets), expected)
 
 
 def test_copies_inside_one_core_project_form_no_pairs(spark):
