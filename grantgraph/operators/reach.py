@@ -5,22 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.skew import skew_join, spread
+from grantgraph.operators.lineage import store
+from grantgraph.operators.skew import TASK_ROWS, in_bounded_tasks, skew_join
 
 
-def distinct_reach(owners: DataFrame, links: DataFrame, via: str, item: str, kinds: Sequence[str] = ()) -> DataFrame:
+def distinct_reach(
+    owners: DataFrame, links: DataFrame, via: str, item: str, kinds: Sequence[str] = (), task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Count as ``n_items`` the distinct ``item`` values linked to any of an owner's ``via`` values.
 
     ``owners`` has distinct rows of ``via`` and the columns that name an owner. Counts are split by the
     ``kinds`` columns of ``links``, and owners that reach nothing get no row.
 
     An item with a single link cannot be reached twice. Such items are counted before the join, and only
-    the others fan out to owners and are made distinct there.
+    the others fan out to owners and are made distinct there. The fan-out is measured beforehand, so that no task
+    has to tell more than about ``task_rows`` rows apart.
     """
-    links = spread(links.select(via, item, *kinds).dropna())
+    links = links.select(via, item, *kinds).dropna()
+    links = in_bounded_tasks(links, links.count(), via, item, task_rows=task_rows).distinct()
     shared = links.groupBy(item, *kinds).count().where("count > 1").selectExpr(item, *kinds, f"{item} AS shared_item")
-    per_via = skew_join(links, shared, [item, *kinds], "left").groupBy(via, *kinds, "shared_item").count()
-
-    groups = [*owners.drop(via).columns, *kinds]
-    per_item = skew_join(per_via, owners, via).groupBy(*groups, "shared_item").agg(F.sum("count").alias("n"))
+    marked = store(skew_join(links, shared, [item, *kinds], "left").select(via, *kinds, "shared_item"))
+    single = marked.where("shared_item IS NULL").groupBy(*marked.columns).count()
+    per_via = single.union(marked.where("shared_item IS NOT NULL").selectExpr("*", "1L"))
+
+    owners, groups = store(owners), [*owners.drop(via).columns, *kinds]
+    n_reached = skew_join(owners, per_via.groupBy(via).count(), via).select(F.sum("count")).first()[0] or 0
+    reached = in_bounded_tasks(skew_join(per_via, owners, via), n_reached, *groups, "shared_item", task_rows=task_rows)
+    per_item = reached.groupBy(*groups, "shared_item").agg(F.sum("count").alias("n"))
     return per_item.groupBy(*groups).agg(F.expr("sum(if(shared_item IS NULL, n, 1)) AS n_items"))
