@@ -5,12 +5,12 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from grantgraph.annotation.entities import entity_links
 from grantgraph.operators.embeddings import factorize
+from grantgraph.operators.least_squares import Solver
 from grantgraph.operators.lineage import store_counted
 from grantgraph.operators.ranking import top_rows
 from grantgraph.session import ship_with_tasks
@@ -23,6 +23,7 @@ PASSES = 6
 # A task scores about this many projects against this many entities, in steps of a few projects.
 _TILE = (10_000, 50_000)
 _STEP = 256
+_GROUP_COLUMNS = 32
 
 
 def suggest_entities(
@@ -41,7 +42,7 @@ def suggest_entities(
     """
     # Entity ids have a colon, so no application number can be mistaken for one.
     links = entity_links(sets).selectExpr("string(application_id) AS left", "entity_id AS right")
-    solver = ALS(rank=dimensions, maxIter=passes, implicitPrefs=True, alpha=30, regParam=0.1, seed=seed)
+    solver = Solver(dimensions, passes, alpha=30, penalty=0.1, seed=seed)
     vectors = factorize(links, solver)
     projects, n_projects = store_counted(
         asked.selectExpr("application_id", "entities", "string(application_id) AS node").join(vectors, "node")
@@ -56,7 +57,7 @@ def suggest_entities(
     best_of_tiles = (
         tiles(projects, "row", "column")
         .cogroup(tiles(entities, "column", "row"))
-        .applyInArrow(lambda left, right: _best(left, right, n), "application_id long, entity_id string, score double")
+        .applyInArrow(lambda left, right: _best(left, right, n), "application_id long, entity_id string, score float")
     )
     best = top_rows(best_of_tiles, ["application_id"], [F.desc("score"), "entity_id"], n)
     return best.select("application_id", "rank", "entity_id")
@@ -72,7 +73,7 @@ def hide_one_entity(sets: DataFrame, min_entities: int = 5) -> DataFrame:
 def _best(projects: pa.Table, entities: pa.Table, n: int) -> pa.Table:
     """For each project of a tile, the ``n`` entities with the highest dot product that it does not have."""
     entities, n = entities.sort_by("node"), min(n, len(entities))
-    schema = pa.schema({"application_id": pa.int64(), "entity_id": pa.string(), "score": pa.float64()})
+    schema = pa.schema({"application_id": pa.int64(), "entity_id": pa.string(), "score": pa.float32()})
     found = [schema.empty_table()]
     names, factors = entities["node"].combine_chunks(), pc.list_flatten(entities["vector"]).to_numpy()
     for step in projects.combine_chunks().to_batches(_STEP) if n and len(projects) else ():
@@ -80,7 +81,20 @@ def _best(projects: pa.Table, entities: pa.Table, n: int) -> pa.Table:
         own = pc.index_in(step["entities"].flatten(), names).fill_null(-1).to_numpy()
         owner = np.repeat(np.arange(len(step)), step["entities"].value_lengths())
         scores[owner[own >= 0], own[own >= 0]] = -np.inf
-        row, column = np.repeat(np.arange(len(step)), n), np.argpartition(-scores, n - 1)[:, :n].ravel()
+        row, column = np.repeat(np.arange(len(step)), n), _highest(scores, n).ravel()
         best = pa.table([step["application_id"].take(row), names.take(column), scores[row, column]], schema=schema)
         found.append(best.filter(np.isfinite(scores[row, column])))
     return pa.concat_tables(found)
+
+
+def _highest(scores: np.ndarray, n: int) -> np.ndarray:
+    """The columns of each row's ``n`` highest scores. They lie in the ``n`` groups with the highest maximum."""
+    n_rows, n_columns = scores.shape
+    n_groups = n_columns // _GROUP_COLUMNS
+    if n_groups <= n:
+        return np.argpartition(-scores, n - 1)[:, :n]
+    n_grouped = n_groups * _GROUP_COLUMNS
+    groups = _highest(scores[:, :n_grouped].reshape(n_rows, _GROUP_COLUMNS, n_groups).max(axis=1), n)
+    columns = (groups[:, :, None] + np.arange(0, n_grouped, n_groups)).reshape(n_rows, -1)
+    columns = np.hstack([columns, np.tile(np.arange(n_grouped, n_columns), (n_rows, 1))])
+    return np.take_along_axis(columns, np.argpartition(-np.take_along_axis(scores, columns, 1), n - 1)[:, :n], 1)

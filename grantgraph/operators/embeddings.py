@@ -1,16 +1,19 @@
 """Node vectors from factorizing the adjacency matrix by alternating least squares (Hu et al. 2008)."""
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import store, store_counted
-from grantgraph.operators.ranking import with_preceding_total
-from grantgraph.operators.skew import TASK_ROWS, skew_join
+from grantgraph.operators.blocks import LOCALITY, Blocks
+from grantgraph.operators.least_squares import Solver, broadcast_factors, exchanged_factors
+from grantgraph.operators.lineage import store
+from grantgraph.operators.skew import TASK_ROWS
 
 DIMENSIONS = 32
 PASSES = 4
-_BLOCK_EDGES = 10 * TASK_ROWS
+# The most edges of a block, times the dimensions. This bounds the vectors that a task holds.
+_BLOCK_VALUES = 100 * TASK_ROWS
+# A right side is broadcast if its vectors have at most so many values, and the left side so many times its nodes.
+_BROADCAST_VALUES, _LOPSIDED = 16 * TASK_ROWS, 4
 
 
 def node_vectors(
@@ -20,35 +23,36 @@ def node_vectors(
 
     The dot product is high for nodes that are linked, or linked to the same nodes.
     """
-    solver = ALS(rank=dimensions, maxIter=passes, implicitPrefs=True, alpha=10, regParam=0.05, seed=seed)
-    length = "greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)), 1e-300)"
+    solver = Solver(dimensions, passes, alpha=10, penalty=0.05, seed=seed)
+    length = "greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)), 1e-300)"
     unit = f"zip_with(vector, array_repeat({length}, {dimensions}), (x, length) -> float(x / length))"
     return factorize(edges, solver, hub_degree).selectExpr("node", f"{unit} AS embedding")
 
 
-def factorize(edges: DataFrame, solver: ALS, hub_degree: int = TASK_ROWS) -> DataFrame:
+def factorize(edges: DataFrame, solver: Solver, hub_degree: int = TASK_ROWS) -> DataFrame:
     """A stored table of each ``node`` of the edges with the ``vector`` that the solver learns from all of them.
 
     The solver holds all edges of a node in one task, so a hub enters as several nodes, each with a part of its
     edges, and gets their sum.
     """
-    degrees = edges.selectExpr("explode(array(`left`, `right`)) AS node").groupBy("node").count()
-    parts = degrees.selectExpr("node", f"ceil(count / {hub_degree}) AS parts")
-    nodes = store(with_preceding_total(parts, "first", F.col("parts"), ["node"]))
-
-    numbered, number = edges, F.expr("int(first + pmod(xxhash64(`left`, `right`), parts))")
-    for end, role in (("left", "user"), ("right", "item")):
-        numbered = skew_join(numbered, nodes.withColumnRenamed("node", end), end)
-        numbered = numbered.withColumn(role, number).drop("first", "parts")
-    ratings, n_edges = store_counted(numbered.selectExpr("user", "item", "1F AS rating"))
-    if n_edges == 0:
-        return nodes.selectExpr("node", "array(0D) AS vector")
-
-    n_blocks = max(edges.sparkSession.sparkContext.defaultParallelism, n_edges // _BLOCK_EDGES)
-    model = solver.setNumBlocks(n_blocks).fit(ratings)
-
-    ids = nodes.selectExpr("node", "explode(sequence(int(first), int(first + parts - 1))) AS id")
-    factors = model.userFactors.union(model.itemFactors).join(ids, "id")
+    blocks = Blocks.of(edges, _nodes(edges), hub_degree, _BLOCK_VALUES // solver.dimensions)
+    if not blocks.n_blocks:
+        return blocks.parts.selectExpr("node", "array(0F) AS vector")
+
+    n_left, n_right = blocks.parts.selectExpr("count_if(is_left)", "count_if(NOT is_left)").first()
+    is_small = n_right <= min(_BROADCAST_VALUES / solver.dimensions, n_left / _LOPSIDED)
+    factors = (broadcast_factors if is_small else exchanged_factors)(blocks, solver)
+    named = store(factors.selectExpr("node", "degree = n_ends AND n_parts = 1 AS is_whole", "vector"))
     add = "(total, part) -> zip_with(total, part, (x, y) -> x + y)"
-    summed = F.expr(f"aggregate(collect_list(features), array_repeat(0D, {model.rank}), {add}) AS vector")
-    return store(factors.groupBy("node").agg(summed))
+    summed = f"aggregate(sort_array(collect_list(vector)), array_repeat(0F, {solver.dimensions}), {add}) AS vector"
+    split = named.where("NOT is_whole").groupBy("node").agg(F.expr(summed))
+    return named.where("is_whole").drop("is_whole").union(split)
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each side's nodes, with their ``degree`` there and the ``n_ends`` of edges that they have on both sides."""
+    ends = edges.selectExpr("stack(2, true, `left`, xxhash64(`right`), false, `right`, xxhash64(`left`))")
+    measures = map(F.expr, ("count_if(is_left) AS n_left", "count(*) AS n_ends", *LOCALITY))
+    counted = ends.toDF("is_left", "node", "other").groupBy("node").agg(*measures)
+    sides = "stack(2, true, n_left, false, n_ends - n_left) AS (is_left, degree)"
+    return counted.selectExpr("* EXCEPT (n_left)", sides).where("degree > 0")
