@@ -15,7 +15,7 @@ from grantgraph.functions.text import surface_key
 from grantgraph.learning.features import with_words
 from grantgraph.learning.word_model import WordModel
 from grantgraph.operators.lineage import store
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.skew import SizedTable, skew_join
 
 # How much each part adds to a score of at most 1.
 SPELLING_SHARE = 0.25
@@ -40,12 +40,14 @@ def score_matches(records: Records, lexicon: Lexicon, model_dir: str, statuses:
     ``surface, db, id, status``) gives the entry for the mention's key. ``context`` is the entry's probability given the
     record's words. Ties go by ``weight_rank``, the candidate's place among the mention's matches.
     """
-    tagger = Tagger(_candidates(lexicon, statuses))
-    mentions = store(mention_rows(records.tagged(tagger, ["start", "text", "surface_key", "in_doubt", "candidates"])))
-    documents = store(with_words(records.texts().drop("annotatable"), *RECORD_KEY))
+    # Mentions are paired and stored without their candidates, which are several times their size.
+    forms = SizedTable.of(_candidates(lexicon, statuses))
+    tagged = records.tagged(Tagger(forms.rows.select("surface_key")), ["start", "text", "surface_key"])
+    mentions = forms.join_to(store(mention_rows(tagged)), "surface_key")
 
     options = mentions.selectExpr("* EXCEPT (candidates)", "size(candidates) = 1 AS is_sole", "inline(candidates)")
-    fits = _fits(options.where("NOT in_doubt"), options.where("in_doubt"), documents, model_dir)
+    texts = records.texts().drop("annotatable")
+    fits = _fits(options.where("NOT in_doubt"), options.where("in_doubt"), texts, model_dir)
 
     # A window holds the candidates of one mention.
     one_mention = Window.partitionBy(*_MENTION)
@@ -74,13 +76,18 @@ def ranking_accuracy(scored: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.selectExpr("count(*) AS n_judged", *shares)
 
 
-def _fits(certain: DataFrame, doubtful: DataFrame, documents: DataFrame, model_dir: str) -> DataFrame:
+def _fits(certain: DataFrame, doubtful: DataFrame, texts: DataFrame, model_dir: str) -> DataFrame:
     """How well each record's words ``fit`` each entry that is in doubt there, learned from the certain mentions."""
     cases = store(doubtful.select(*RECORD_KEY, "label").distinct())
     telling = skew_join(certain, cases.select("label").distinct(), "label", "left_semi")
-    labelled = telling.groupBy(*RECORD_KEY).agg(F.collect_set("label").alias("labels"))
-    WordModel.train(documents.join(labelled, list(RECORD_KEY), "left"), model_dir)
-    weighed = WordModel.load(documents.sparkSession, model_dir).weigh(documents.join(cases, list(RECORD_KEY)))
+    named = telling.selectExpr(*RECORD_KEY, "label", "string(NULL) AS doubt")
+    named = named.union(cases.selectExpr(*RECORD_KEY, "NULL", "label")).groupBy(*RECORD_KEY)
+    labelled = named.agg(F.collect_set("label").alias("labels"), F.collect_set("doubt").alias("doubts"))
+    # The texts meet both kinds of label in one join, and are not joined again.
+    documents = store(with_words(texts.join(labelled, list(RECORD_KEY), "left"), *RECORD_KEY))
+    WordModel.train(documents, model_dir)
+    asked = documents.selectExpr(*RECORD_KEY, "words", "explode(doubts) AS label")
+    weighed = WordModel.load(documents.sparkSession, model_dir).weigh(asked)
     return weighed.selectExpr(*RECORD_KEY, "label", "evidence / sqrt(n_words + 1) AS fit")
 
 

@@ -9,15 +9,23 @@ A label's word frequencies are smoothed towards those of all documents (Zhai and
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store
-from grantgraph.operators.skew import lookup_join, skew_join
+from grantgraph.operators.skew import TASK_ROWS, SizedTable, even_tasks, lookup_join, skew_join
+from grantgraph.session import ship_with_tasks
 from grantgraph.sources.tables import publish_tables, read_published
 
+ship_with_tasks(__name__)
+
 # Every label starts out with this many words drawn from all documents.
 SMOOTHING_WORDS = 2000
+# About this many words of documents meet the weights of a label at a time.
+TILE_WORDS = 2 * TASK_ROWS
 
 # Weights are whole millionths, so that sums do not depend on their order and equal texts score the same.
 _UNIT = 1_000_000
@@ -75,11 +83,26 @@ class WordModel:
         sums = hits.groupBy(*keys, "label_code").agg(F.expr("sum(weight) AS weight"))
         return skew_join(sums, self.labels, "label_code").selectExpr(*keys, "label", "n_documents", _EVIDENCE)
 
-    def weigh(self, candidates: DataFrame) -> DataFrame:
-        """The ``evidence`` of each row's ``words`` for its own ``label``, which is 0 for an unknown label."""
+    def weigh(self, candidates: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
+        """The ``evidence`` of each row's ``words`` for its own ``label``, which is 0 for an unknown label.
+
+        A row goes to its label's weights whole, so no word becomes a row. A common label's rows are dealt into tiles.
+        """
         keys = [*candidates.drop("words", "label").columns, "label_code"]
         coded = candidates.withColumn("label_code", F.xxhash64("label"))
-        hits = skew_join(_word_rows(coded, *keys), self.words, ["label_code", "word_code"], "left")
+        n_tiles = F.expr(f"ceil(sum(greatest(size(words), 1)) / {tile_words}) AS n_tiles")
+        tiles = SizedTable.of(coded.groupBy("label_code").agg(n_tiles))
+        codes = "transform(if(size(words) > 0, words, array(NULL)), word -> xxhash64(word)) AS codes"
+        asked = tiles.join_to(coded, "label_code").withColumn("tile", F.pmod(F.xxhash64(*keys), "n_tiles"))
+        known = tiles.join_to(self.words, "label_code").selectExpr(
+            "label_code AS known_code", "word_code", "weight", "explode(sequence(0L, n_tiles - 1)) AS tile"
+        )
+        n_tasks = even_tasks(candidates.sparkSession)
+        asked, known = (
+            side.repartition(n_tasks, label, "tile").groupBy(label, "tile")
+            for side, label in ((asked.selectExpr(*keys, "tile", codes), "label_code"), (known, "known_code"))
+        )
+        hits = asked.cogroup(known).applyInArrow(_summed_weights, coded.selectExpr(*keys, "0L AS weight").schema)
         sums = hits.groupBy(*keys).agg(F.expr("coalesce(sum(weight), 0) AS weight"))
         weighed = coded.selectExpr(*keys, "label", "size(words) AS n_words").join(sums, keys)
         return skew_join(weighed, self.labels.drop("label"), "label_code", "left").selectExpr(
@@ -87,6 +110,14 @@ class WordModel:
         )
 
 
+def _summed_weights(rows: pa.Table, weights: pa.Table) -> pa.Table:
+    """Replace each row's word ``codes`` by the sum of their weights."""
+    codes = rows["codes"].combine_chunks()
+    found = weights["weight"].take(pc.index_in(codes.flatten(), weights["word_code"].combine_chunks())).fill_null(0)
+    running, ends = np.append(0, np.cumsum(found.to_numpy())), np.cumsum(codes.value_lengths().to_numpy())
+    return rows.drop_columns(["tile", "codes"]).append_column("weight", pa.array(np.diff(running[ends], prepend=0)))
+
+
 def _word_rows(documents: DataFrame, *carried: str) -> DataFrame:
     exploded = documents.select(*carried, F.explode_outer("words").alias("word"))
     return exploded.select(*carried, F.xxhash64("word").alias("word_code"))
