@@ -7,6 +7,7 @@ from grantgraph.graph.model import Graph
 from grantgraph.operators.embeddings import DIMENSIONS, PASSES, node_vectors
 from grantgraph.operators.lineage import store
 from grantgraph.operators.pagerank import pagerank
+from grantgraph.operators.skew import skew_join
 from grantgraph.operators.traversal import shortest_paths
 
 
@@ -32,6 +33,8 @@ def hops_from(graph: Graph, source: str) -> DataFrame:
 def node_embeddings(graph: Graph, dimensions: int = DIMENSIONS, passes: int = PASSES) -> DataFrame:
     """An ``embedding`` for every node: of length one, or all zeros if the node has no edge to learn from."""
     twins = graph.twins()
-    vectors = twins.expand(node_vectors(twins.edges, dimensions, passes)).withColumnRenamed("node", "id")
-    embedding = F.expr(f"coalesce(embedding, array_repeat(0F, {dimensions}))")
-    return graph.labels().join(vectors, "id", "left").withColumn("embedding", embedding)
+    vectors = node_vectors(twins.edges, dimensions, passes).withColumnRenamed("node", "stand_in")
+    # Nodes find their stand-ins first, so that no copy of a vector is shuffled.
+    nodes = graph.labels().join(twins.members.withColumnRenamed("node", "id"), "id", "left")
+    placed = skew_join(nodes.withColumn("stand_in", F.coalesce("stand_in", "id")), vectors, "stand_in", "left")
+    return placed.selectExpr("id", "label", f"coalesce(embedding, array_repeat(0F, {dimensions})) AS embedding")
