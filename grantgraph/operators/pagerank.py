@@ -1,31 +1,34 @@
 """PageRank of an undirected graph with two sides.
 
-Two steps of the walk lead from the left side back to it, so the left scores solve ``x = c + Kx`` for an
-operator ``K`` with eigenvalues between 0 and the squared damping. Knowing that range, a Chebyshev
-polynomial in ``K`` gains a digit every two applications, where plain iteration needs seven. The polynomial
-is applied to the residual until the residual, measured at every node, is within the tolerance.
+The sides take turns to work out their scores from those of the other. The eigenvalues of such a step are at most the
+damping in size. Knowing that, each step can overshoot by just so much that four of them gain a digit, where plain
+iteration needs fourteen (cyclic Chebyshev iteration; Golub and Varga 1961). Steps go on until the residual, measured
+at every node, is within the tolerance.
 
-Neighbour lists stay cached and partitioned by node, so a step shuffles only partly summed scores. The
-list of a hub is cut into parts that lie in different tasks.
+The edges lie in ``Blocks``, so a step shuffles only arrays of scores. The parts of a hub each hold a part of its score.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
+from itertools import cycle, islice
 from math import ceil, log, sqrt
 
-from numpy.polynomial import Chebyshev, Polynomial
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.lineage import cached, store, store_measured
-from grantgraph.operators.loops import fixed_session, in_session
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.blocks import LOCALITY, Blocks, Lists
+from grantgraph.operators.lineage import store
+from grantgraph.operators.skew import TASK_ROWS
+from grantgraph.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-# The most applications of K between two stored states. Higher powers would lose digits to cancellation.
-_MAX_DEGREE = 16
 _MAX_REFINEMENTS = 20
-# The last five bits of a node's number are the logarithm of the number of parts of its list.
-_LAST_PART = "shiftleft(1L, int({} % 32)) - 1"
-_STATE = "SELECT node, value FROM state"
+# The most steps between two looks at the residual.
+_MAX_STEPS = 50
 
 
 def pagerank(
@@ -34,6 +37,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 2e-7,
     hub_degree: int = 250_000,
+    block_edges: int = 4 * TASK_ROWS,
 ) -> DataFrame:
     """For distinct stored edges ``left, right, copies``: each ``node``, whether it ``is_left``, and its ``score``.
 
@@ -41,109 +45,108 @@ def pagerank(
     walk restarts anywhere, or only at the left node ``source``. The ``tolerance`` is relative to a node's
     score, or to the mean score if that is larger.
     """
-    nodes, size = store_measured(
-        _numbered_nodes(edges, hub_degree), n_nodes="sum(copies)", n_edges="sum(n_edges) DIV 2", most="max(n_edges)"
+    blocks = Blocks.of(edges, _nodes(edges), hub_degree, block_edges)
+    if not blocks.n_blocks:
+        return blocks.parts.selectExpr("node", "is_left", "0D AS score")
+    mean = 1 / blocks.parts.where("number = first").select(F.sum("copies")).first()[0]
+    chance = F.lit(mean) if source is None else (F.col("is_left") & (F.col("node") == source)).cast("double")
+    parts = blocks.parts.withColumns(
+        {
+            "block": F.expr(f"number DIV {blocks.width}"),
+            "share": damping * F.col("share"),
+            "restart": (1 - damping) * chance / F.col("degree"),
+        }
     )
-    if not size["n_nodes"]:
-        return nodes.selectExpr("name AS node", "is_left", "0D AS score")
-    mean = 1 / size["n_nodes"]
-    chance = F.lit(mean) if source is None else (F.col("is_left") & (F.col("name") == source)).cast("double")
-    nodes = nodes.withColumn("extra", (1 - damping) * chance)
-
-    session = fixed_session(edges.sparkSession, size["n_edges"])
-    pairs = in_session(store(_numbered_edges(edges, nodes)), session)
-    keys = ("node", "part") if size["most"] > hub_degree else ("node",)
-    with cached(_lists(pairs, "l", "r", keys)) as from_left, cached(_lists(pairs, "r", "l", keys)) as from_right:
-        walk = _Walk(in_session(nodes, session), from_left, from_right, keys, damping)
-        scores = store(walk.solve(f"abs(residual) / ({tolerance} * greatest(value, {mean}))"))
-    named = nodes.join(in_session(scores, edges.sparkSession), "node")
-    return named.selectExpr("name AS node", "is_left", "greatest(value, 0D) AS score")
-
-
-@dataclass(frozen=True)
-class _Walk:
-    """Chains steps as SQL over rows of ``node, value``, which Spark analyses once and not once per step.
-
-    Nodes and lists carry an ``extra`` value, at first the restart, that a step can add without another join.
-    """
-
-    nodes: DataFrame
-    from_left: DataFrame
-    from_right: DataFrame
-    keys: tuple[str, ...]
-    damping: float
-
-    def solve(self, excess: str) -> DataFrame:
-        """The scores of both sides, refined until no left node has an ``excess`` of residual above one."""
-        # The factor by which each degree of the polynomial shrinks the residual.
-        gain = ((1 + sqrt(1 - self.damping**2)) / self.damping) ** 2
-        left = self.nodes.where("is_left").selectExpr("node", "0D AS value")
-        for _ in range(_MAX_REFINEMENTS):
-            state, measured = store_measured(self._with_residual(left), worst=f"max({excess})")
-            if measured["worst"] <= 1:
-                right = f"{self._step('from_left', _STATE)} UNION ALL SELECT node, extra FROM nodes WHERE NOT is_left"
-                return self._run(f"{_total(right)} UNION ALL SELECT node, value + residual FROM state", state=state)
-            left = self._improved(state, min(ceil(log(measured["worst"], gain)) + 2, _MAX_DEGREE))
-        raise ArithmeticError("The tolerance is finer than floating point can reach")
-
-    def _with_residual(self, left: DataFrame) -> DataFrame:
-        incoming = _total(self._step("from_right", _total(self._step("from_left", _STATE)), 1.0))
-        query = f"""SELECT node, s.value, extra + i.value - s.value AS residual
-                    FROM ({incoming}) i JOIN state s USING (node) JOIN nodes USING (node)"""
-        return self._run(query, state=left)
-
-    def _improved(self, state: DataFrame, degree: int) -> DataFrame:
-        """Add the polynomial nearest to ``1 / (1 - K)``, applied to the residual by Horner's rule."""
-        error = Chebyshev.basis(degree, domain=[0, self.damping**2]).convert(kind=Polynomial)
-        lowest, *higher = ((1 - error / error(1)) // Polynomial([1, -1])).coef.tolist()
-        terms = "SELECT node, 0D AS value FROM state"
-        for coefficient in reversed(higher):
-            terms = self._step("from_right", _total(self._step("loaded", _total(terms), coefficient)))
-        query = _total(f"{terms} UNION ALL SELECT node, value + {lowest!r}D * residual FROM state")
-        residuals = self._run(self._per_part("SELECT node, residual AS extra FROM state"), state=state)
-        with cached(self.from_left.drop("extra").join(residuals, list(self.keys))) as loaded:
-            return store(self._run(query, state=state, loaded=loaded))
-
-    def _step(self, lists: str, values: str, extra: float = 0.0) -> str:
-        """What each node hands to each of its neighbours, not yet summed, after adding a multiple of its ``extra``."""
-        return f"""SELECT /*+ SHUFFLE_HASH(v) */ explode_outer(neighbours) AS node,
-                          {self.damping}D * share * (value + {extra!r}D * extra) AS value
-                   FROM ({self._per_part(values)}) v JOIN {lists} USING ({", ".join(self.keys)})"""
-
-    def _per_part(self, values: str) -> str:
-        if "part" not in self.keys:
-            return values
-        return f"SELECT *, explode_outer(sequence(0L, {_LAST_PART.format('node')})) AS part FROM ({values})"
-
-    def _run(self, query: str, **tables: DataFrame) -> DataFrame:
-        # Named views in the walk's own session. Tables passed to sql() as arguments lose their cache.
-        own = {"nodes": self.nodes, "from_left": self.from_left, "from_right": self.from_right}
-        for name, table in (own | tables).items():
-            table.createOrReplaceTempView(name)
-        return self.nodes.sparkSession.sql(query)
-
-
-def _total(terms: str) -> str:
-    return f"SELECT node, sum(value) AS value FROM ({terms}) GROUP BY node"
-
-
-def _numbered_nodes(edges: DataFrame, hub_degree: int) -> DataFrame:
-    """Each node's number, and the ``share`` of its value that a neighbour gets."""
-    ends = edges.selectExpr("stack(2, true, `left`, 1L, copies, false, `right`, copies, 1L)")
-    grouped = ends.toDF("is_left", "name", "copies", "n_neighbours").groupBy("is_left", "name", "copies")
-    counted = grouped.agg(F.expr("count(*) AS n_edges"), F.expr("copies / sum(n_neighbours) AS share"))
-    part_bits = f"greatest(ceil(log2(n_edges / {hub_degree})), 0)"
-    return counted.selectExpr("*", f"32 * monotonically_increasing_id() + {part_bits} AS node")
-
-
-def _numbered_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges whose ends ``l`` and ``r`` are numbered nodes."""
-    ends = nodes.select("name", F.struct("node", "share", "extra"))
-    from_left = skew_join(edges, ends.where("is_left").toDF("left", "l"), "left")
-    return skew_join(from_left, ends.where("NOT is_left").toDF("right", "r"), "right").select("l", "r")
-
-
-def _lists(pairs: DataFrame, own: str, other: str, keys: tuple[str, ...]) -> DataFrame:
-    part = f"xxhash64({other}.node) & ({_LAST_PART.format(f'{own}.node')}) AS part"
-    arcs = pairs.selectExpr(f"{own}.*", part, f"{other}.node AS neighbour").repartition(*keys)
-    return arcs.groupBy(*keys, "share", "extra").agg(F.expr("collect_list(neighbour) AS neighbours"))
+    sides = {is_left: _side(blocks, parts, is_left).persist(StorageLevel.MEMORY_AND_DISK) for is_left in (True, False)}
+
+    def scores(is_left: bool, mail: RDD) -> RDD:
+        both = sides[is_left].join(mail.filter(lambda letter: "scores" in letter[1]), blocks.n_blocks).values()
+        return both.map(lambda pair: (is_left, Lists(*pair[0][0]).nodes, pair[1]["scores"][is_left]))
+
+    try:
+        # An error is about the sum of the residuals along the walk, and the least score is that of the restart alone.
+        mail = _walk(sides, blocks.n_blocks, damping, tolerance * (1 - damping) ** 2, mean)
+        named = blocks.named(scores(True, mail).union(scores(False, mail)), "double")
+        return store(named.groupBy("node", "is_left").agg(F.expr("greatest(sum(vector[0]), 0D) AS score")))
+    finally:
+        for side in sides.values():
+            side.unpersist()
+
+
+def _walk(sides: dict[bool, RDD], n_blocks: int, damping: float, tolerance: float, mean: float) -> RDD:
+    """The mail after a step that leaves neither side with a relative residual above the ``tolerance``."""
+    # The factor by which each step shrinks the residual.
+    gain = (1 + sqrt(1 - damping**2)) / damping
+    turns, worst = zip(cycle(sides), _overshoots(damping)), gain**2
+    blank = sides[True].context.range(n_blocks, numSlices=1).map(lambda block: (block, {"scores": {}, "residuals": {}}))
+    mail = blank.partitionBy(n_blocks)
+    for _ in range(_MAX_REFINEMENTS):
+        for is_left, overshoot in islice(turns, min(ceil(log(worst / tolerance, gain)) + 2, _MAX_STEPS)):
+            step = partial(_step, is_left=is_left, overshoot=overshoot, mean=mean)
+            mail = sides[is_left].cogroup(mail, n_blocks).flatMap(step).partitionBy(n_blocks)
+        worst = mail.flatMap(lambda letter: letter[1].get("residuals", {}).values()).max()
+        if worst <= tolerance:
+            return mail
+    raise ArithmeticError("The tolerance is finer than floating point can reach")
+
+
+def _overshoots(damping: float) -> Iterator[float]:
+    """The multiple of its residual that each step adds. The first two only fill in the sides."""
+    yield from (1.0, 1.0)
+    overshoot = 2.0
+    while True:
+        yield (overshoot := 1 / (1 - damping**2 * overshoot / 4))
+
+
+def _step(inbox: tuple[int, tuple], is_left: bool, overshoot: float, mean: float) -> Iterator[tuple]:
+    """Improve one side of a block. It mails its state to itself, and what its nodes hand on to every block."""
+    block, (own, letters) = inbox
+    state = next(letter for letter in letters if "scores" in letter)
+    parcels = sorted((letter for letter in letters if "sender" in letter), key=lambda letter: letter["sender"])
+    for fields, (shares, restarts, hubs) in own:
+        lists, before = Lists(*fields), state["scores"].get(is_left, 0)
+        wanted = restarts + _received(lists, parcels) if parcels else restarts
+        scores = state["scores"][is_left] = before + overshoot * (wanted - before)
+        state["residuals"][is_left] = float((abs(wanted - before) / np.maximum(wanted, mean)).max())
+        handed, is_hub = shares * scores, hubs >= 0
+        of_hubs = lists.nodes[is_hub], hubs[is_hub], handed[is_hub]
+        for target, values in lists.routed(handed):
+            yield target, {"sender": block, "values": values, "of_hubs": of_hubs}
+    yield block, state
+
+
+def _received(lists: Lists, parcels: list[dict]) -> np.ndarray:
+    """What each node gets from all its neighbours. Every part of a hub hands on the sum of the parts."""
+    values = np.concatenate([parcel["values"] for parcel in parcels])
+    numbers, hubs, handed = map(np.concatenate, zip(*(parcel["of_hubs"] for parcel in parcels), strict=True))
+    hubs = np.unique(hubs, return_inverse=True)[1]
+    places = np.searchsorted(lists.neighbours, numbers).clip(max=len(values) - 1)
+    is_near = lists.neighbours[places] == numbers
+    values[places[is_near]] = np.bincount(hubs, handed)[hubs[is_near]]
+    return np.add.reduceat(values[lists.places], np.cumsum(lists.degrees) - lists.degrees)
+
+
+def _side(blocks: Blocks, parts: DataFrame, is_left: bool) -> RDD:
+    """Each block's lists, and for their nodes the share, the restart, and the first number of their hub or -1."""
+
+    def columns(rows: pa.Table) -> list[np.ndarray]:
+        return [column.to_numpy() for column in rows.drop_columns("block").sort_by("number").columns]
+
+    def aligned(both: tuple[list, list]) -> tuple[list, tuple]:
+        fields, (numbers, shares, restarts, hubs) = both
+        lists = Lists(*fields)
+        own = np.searchsorted(numbers, lists.nodes)
+        return fields, (shares[own], restarts[own] * lists.degrees, hubs[own])
+
+    own = parts.where(F.col("is_left") == is_left)
+    attributes = own.selectExpr("block", "number", "share", "restart", "if(n_parts > 1, first, -1) AS hub")
+    return blocks.side(is_left).join(blocks.gathered(attributes, columns), blocks.n_blocks).mapValues(aligned)
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each side's nodes, and the ``share`` of a node's value that a neighbour gets."""
+    ends = edges.selectExpr(
+        "stack(2, true, `left`, 1L, copies, xxhash64(`right`), false, `right`, copies, 1L, xxhash64(`left`))"
+    )
+    grouped = ends.toDF("is_left", "node", "copies", "n_neighbours", "other").groupBy("is_left", "node", "copies")
+    return grouped.agg(*map(F.expr, ("count(*) AS degree", "copies / sum(n_neighbours) AS share", *LOCALITY)))
