@@ -114,8 +114,8 @@ def export_subgraphs(
     """Write the graph files of one topic and of one institute, and list their nodes with the edges kept and cut."""
     root = output_dir or scratch_folder(spark, "subgraphs")
     if graph_dir is None:
-        graph_dir = f"{root}/graph"
-        stages.save_graph(spark, build.build_graph(Warehouse(spark, data_dir).graph_sources()), graph_dir)
+        graph_dir, sources = f"{root}/graph", Warehouse(spark, data_dir).graph_sources()
+        stages.save_graph(spark, build.build_graph(sources), graph_dir, sources.possible_ends)
     choices = {"topic": subgraphs.projects_linked_to(entity), "institute": subgraphs.projects_of_institute(institute)}
 
     def export(name: str) -> DataFrame:
@@ -123,8 +123,8 @@ def export_subgraphs(
         return part.edge_counts().selectExpr(f"'{name}' AS part", "id", "label", "name", "n_edges")
 
     parts = reduce(DataFrame.union, run_together(spark, (partial(export, name) for name in choices)))
-    whole = stages.read_loaded_graph(spark, graph_dir).edge_counts().selectExpr("id", "n_edges AS n_loaded")
-    return parts.join(whole, "id").selectExpr(*parts.columns, "n_loaded - n_edges AS n_cut")
+    whole = stages.read_loaded_graph(spark, graph_dir).end_counts().selectExpr("id", "n_edges AS n_loaded")
+    return parts.join(whole, "id", "left").selectExpr(*parts.columns, "coalesce(n_loaded, 0) - n_edges AS n_cut")
 
 
 def one_hop_paths(spark: SparkSession, data_dir: str, limit: int = 25, graph_dir: str | None = None) -> DataFrame:
