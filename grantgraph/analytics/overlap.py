@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from grantgraph.operators.crowds import nearest_in_crowds
 from grantgraph.operators.lineage import store
-from grantgraph.operators.ranking import Order, top_rows
+from grantgraph.operators.ranking import Order, top_rows, with_position
 from grantgraph.operators.similarity import CROWD_SETS, similar_sets, similar_sets_and_crowds
-from grantgraph.operators.skew import skew_join, tiled_join
+from grantgraph.operators.skew import even_tasks, lookup_join, skew_join, spread, tiled_join
 
 MIN_ENTITIES = 5
-# The similarities at which a search among many profiles looks first.
-_TIERS = (Fraction(4, 5), Fraction(3, 5))
+# The similarities at which a search among many profiles looks first. This one settles the near copies.
+_TIERS = (Fraction(4, 5),)
 # More profiles than this can hold a crowd with more pairs than one task should form.
 _CROWD = 1000
 _SETTLED = "settled"
+_SIDES = ("true", "false")
 
 
 def similar_projects(
@@ -55,7 +56,7 @@ def nearest_projects(
 
     Pairs above a low threshold grow with the square of the table. So among many profiles the search starts
     at high similarities, and two profiles that both have enough neighbours are not compared again. The
-    denser the table, the fewer go on. Where over ``crowd_sets`` profiles would meet as many others, they are
+    denser the table, the fewer go on. Where over ``crowd_sets`` profiles would meet under one entity, they are
     compared as matrices, and only each one's best become rows. The result is exact either way.
     """
     applications, profiles = _profiles(_blank_private_entities(sets, min_entities), min_entities)
@@ -102,10 +103,20 @@ def approx_nearest_projects(
 
 def _found_in_crowds(crowds: DataFrame, profiles: DataFrame, offered: DataFrame, tier: Fraction, k: int) -> DataFrame:
     """The contenders of each profile that still searches, among the applications on the other side of its crowds."""
-    members = skew_join(crowds, profiles.selectExpr("id", "entities AS items", "owner"), "id")
-    searchers = members.where(f"NOT owner <=> '{_SETTLED}'").withColumn("crowd", F.xxhash64("crowd", "side"))
-    targets = skew_join(members.withColumnRenamed("id", "other"), offered, "other").selectExpr(
-        "xxhash64(crowd, NOT side) AS crowd", "neighbor_id AS id", "items", "neighbor_core AS owner"
+    # A set is copied to its crowds only after the joins, so that the copies are shuffled just once.
+    places = crowds.repartition(even_tasks(crowds.sparkSession), "id").groupBy("id")
+    places = places.agg(*(F.expr(f"collect_list(if(side = {side}, crowd, NULL)) AS on_{side}") for side in _SIDES))
+    members = store(places.join(profiles.selectExpr("id", "entities AS items", "owner"), "id"))
+
+    def in_crowds(on_true: str, on_false: str) -> str:
+        keyed = (f"transform({own}, c -> xxhash64(c, {side}))" for own, side in zip((on_true, on_false), _SIDES))
+        return f"explode({' || '.join(keyed)}) AS crowd"
+
+    # A searcher on both sides of a crowd sees all of it from the true one.
+    searching = in_crowds("on_true", "array_except(on_false, on_true)")
+    searchers = members.where(f"NOT owner <=> '{_SETTLED}'").selectExpr(searching, "id", "items")
+    targets = spread(store(skew_join(members.withColumnRenamed("id", "other"), offered, "other"))).selectExpr(
+        in_crowds("on_false", "on_true"), "neighbor_id AS id", "items", "neighbor_core AS owner"
     )
     found = nearest_in_crowds(searchers, targets, tier, n=2 * k, per_owner=k)
     return found.toDF("profile", "neighbor_id", "neighbor_core", "similarity")
@@ -115,13 +126,14 @@ def _blank_private_entities(sets: DataFrame, min_entities: int) -> DataFrame:
     """The sets with null for each entity that only one core project names, and without those that have no other.
 
     Neighbours never share such an entity, so only their number matters, and sets that differ in no other way
-    become one profile.
+    become one profile. The other entities become numbers, which are cheaper to move and to compare.
     """
     members = store(_eligible(sets, min_entities).select("application_id", "core_project_num", "entities"))
     named = members.selectExpr("application_id", "core_project_num", "size(entities) AS n", "explode(entities) AS item")
     shared = named.groupBy("item").agg(F.expr("min(core_project_num) != max(core_project_num) AS is_shared"))
-    kept = skew_join(named, shared.where("is_shared"), "item").groupBy("application_id", "core_project_num", "n")
-    return kept.agg(F.expr("concat(sort_array(collect_list(item)), array_repeat(NULL, int(n - count(*)))) AS entities"))
+    codes = with_position(store(shared.where("is_shared")), ["item"]).selectExpr("item", "int(position) AS code")
+    kept = lookup_join(named, codes, "item").groupBy("application_id", "core_project_num", "n")
+    return kept.agg(F.expr("concat(sort_array(collect_list(code)), array_repeat(NULL, int(n - count(*)))) AS entities"))
 
 
 def _eligible(sets: DataFrame, min_entities: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """The nearest sets within crowds, found without listing their pairs.
 
 In a crowd of near copies almost every pair is similar, so no filter helps, and only a few pairs are wanted. The
-searchers and the targets of a crowd are dealt into tiles. A tile counts all its overlaps by multiplying 0/1 matrices,
+searchers and the targets of a crowd are dealt into tiles. A tile counts its overlaps by adding up rows of 0/1 bytes,
 and gives back only each searcher's contenders. The work is still one cell per pair, but no pair becomes a row.
 """
 
@@ -20,10 +20,14 @@ from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TILE_SETS = 8192
+TILE_SETS = 32_768
 
-# A tile is worked through in steps of this many searchers and items, which bounds its matrices.
-_STEP_SEARCHERS, _STEP_ITEMS = 64, 256
+# A tile is worked through in steps of about this many pairs, which bounds its matrices.
+_STEP_PAIRS = 1 << 20
+# An item gets a row of its own if one in so many targets holds it.
+_COMMON = 64
+# If one in so many pairs may be similar, the best are taken from the matrix. Fewer are listed and sorted.
+_DENSE = 8
 _FOUND = "id long, target_id long, owner string, similarity double"
 
 
@@ -55,49 +59,72 @@ def nearest_in_crowds(
 
 @dataclass(frozen=True)
 class _Postings:
-    """For each of the ``items`` of a tile's targets, the places of those that hold it, from its offset to the next."""
+    """For each of the ``items`` of a tile's targets, the places of those that hold it, from its offset to the next.
+
+    A common item also has a row of ``flags``, one per target. The others point to the first row, which is all zeros.
+    """
 
     items: pa.Array
     offsets: np.ndarray
     holders: np.ndarray
-    n_sets: int
+    flag_rows: np.ndarray
+    flags: np.ndarray
 
     @classmethod
     def of(cls, sets: pa.ListArray) -> "_Postings":
         items = sets.flatten().drop_null().unique()
         holders, codes = _members(sets, items)
-        offsets = np.append(0, np.cumsum(np.bincount(codes, minlength=len(items))))
-        return cls(items, offsets, holders[np.argsort(codes)], len(sets))
+        counts = np.bincount(codes, minlength=len(items))
+        is_common = counts * _COMMON >= len(sets)
+        flag_rows, flags = np.cumsum(is_common) * is_common, np.zeros((is_common.sum() + 1, len(sets)), np.uint8)
+        flags[flag_rows[codes], holders] = is_common[codes]
+        return cls(items, np.append(0, np.cumsum(counts)), holders[np.argsort(codes)], flag_rows, flags)
 
-    def overlaps(self, rows: np.ndarray, codes: np.ndarray, n_rows: int) -> np.ndarray:
+    def overlaps(self, rows: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """How many items each of some sets, given as ``_members``, shares with each target."""
-        wanted, columns = np.unique(codes, return_inverse=True)
-        ours, shared = np.zeros((n_rows, len(wanted)), np.float32), np.zeros((n_rows, self.n_sets))
-        ours[rows, columns] = 1
-        for first in range(0, len(wanted), _STEP_ITEMS):
-            step = wanted[first : first + _STEP_ITEMS]
-            theirs = np.zeros((len(step), self.n_sets), np.float32)
-            for row, start, end in zip(theirs, self.offsets[step], self.offsets[step + 1], strict=True):
-                row[self.holders[start:end]] = 1
-            shared += ours[:, first : first + _STEP_ITEMS] @ theirs
+        shared = np.zeros((len(sizes), self.flags.shape[1]), np.min_scalar_type(sizes.max()))
+        is_common = self.flag_rows[codes] > 0
+        turns = _places_in_runs(rows[is_common])
+        added = np.zeros((turns.max(initial=-1) + 1, len(sizes)), np.intp)
+        added[turns, rows[is_common]] = self.flag_rows[codes[is_common]]
+        for flag_rows in added:
+            shared += self.flags[flag_rows]
+
+        rows, codes = rows[~is_common], codes[~is_common]
+        counts = self.offsets[codes + 1] - self.offsets[codes]
+        places = np.arange(counts.sum()) + np.repeat(self.offsets[codes + 1] - np.cumsum(counts), counts)
+        cells = np.repeat(rows * shared.shape[1], counts) + self.holders[places]
+        np.add.at(shared.reshape(-1), cells, shared.dtype.type(1))
         return shared
 
 
 def _search_tile(tile: pa.Table, threshold: Fraction, n: int, per_owner: int) -> pa.Table:
     searchers, targets = tile.filter(tile["searches"]), tile.filter(pc.invert(tile["searches"])).sort_by("id")
+    searchers = searchers.take(pc.sort_indices(pc.list_value_length(searchers["items"])))
     ours, theirs = searchers["items"].combine_chunks(), targets["items"].combine_chunks()
     our_sizes, their_sizes = ours.value_lengths().to_numpy(), theirs.value_lengths().to_numpy()
     owners = targets["owner"].combine_chunks().dictionary_encode().indices.to_numpy()
     postings, found = _Postings.of(theirs), []
     holders, codes = _members(ours, postings.items)
-
-    for first in range(0, len(ours), _STEP_SEARCHERS):
-        sizes = our_sizes[first : first + _STEP_SEARCHERS]
-        step = slice(*np.searchsorted(holders, [first, first + _STEP_SEARCHERS]))
-        shared = postings.overlaps(holders[step] - first, codes[step], len(sizes))
-        either = np.maximum(sizes[:, None] + their_sizes, 1) - shared
-        for rows, columns, values in _contenders(shared / either, owners, float(threshold), n, per_owner):
-            found.append((rows + first, columns, values))
+    step_sets, least = max(_STEP_PAIRS // max(len(theirs), 1), 1), float(threshold)
+
+    for first in range(0, len(ours), step_sets):
+        sizes = our_sizes[first : first + step_sets]
+        step = slice(*np.searchsorted(holders, [first, first + step_sets]))
+        shared = postings.overlaps(holders[step] - first, codes[step], sizes)
+        # What the step's smallest searcher must share with each target. Rounding errs towards less.
+        needed = np.ceil((sizes[0] + their_sizes) * (least / (1 + least)) - 1e-6)
+        may_do = shared >= np.minimum(needed, np.iinfo(shared.dtype).max).astype(shared.dtype)
+        if np.count_nonzero(may_do) > max(shared.size // _DENSE, n * len(sizes)):
+            either = np.maximum(sizes[:, None] + their_sizes, 1) - shared
+            best = _contenders(shared / either, owners, least, n, per_owner)
+        else:
+            rows, columns = np.divmod(np.flatnonzero(may_do), len(theirs))
+            n_shared = shared[rows, columns]
+            values = n_shared / (np.maximum(sizes[rows] + their_sizes[columns], 1) - n_shared)
+            kept = _listed_contenders(rows, owners[columns], values, least, n, per_owner)
+            best = [(rows[kept], columns[kept], values[kept])]
+        found += [(rows + first, columns, values) for rows, columns, values in best]
 
     rows, columns, values = map(np.concatenate, zip(*found, (holders[:0], holders[:0], np.empty(0)), strict=True))
     chosen = targets.select(["id", "owner"]).take(columns)
@@ -121,6 +148,23 @@ def _contenders(
             similarities[row, owners == owners[columns[row]]] = -1
 
 
+def _listed_contenders(
+    rows: np.ndarray, owners: np.ndarray, values: np.ndarray, least: float, n: int, per_owner: int
+) -> np.ndarray:
+    """The places of the contenders among cells that are listed by row and then by column."""
+    best = np.flatnonzero(values >= least)
+    best = best[np.lexsort((-values[best], rows[best]))]
+    groups = rows[best] << 32 | owners[best]
+    by_owner = np.argsort(groups, kind="stable")
+    best = best[np.sort(by_owner[_places_in_runs(groups[by_owner]) < per_owner])]
+    return best[_places_in_runs(rows[best]) < n]
+
+
+def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones come before it."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
 def _members(sets: pa.ListArray, items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each member of the sets that is among ``items``: the place of its set, ascending, and that of its item."""
     codes = pc.index_in(sets.flatten(), items).fill_null(-1).to_numpy()

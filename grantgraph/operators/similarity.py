@@ -6,6 +6,7 @@ joined on the ``k``-subsets of those prefixes. Over a fixed vocabulary the sets
 the table, while subsets keep the groups small. Larger sets use a smaller ``k`` to bound their subsets.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import count
 from math import comb
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store
-from grantgraph.operators.skew import SizedTable, even_tasks, skew_join, tiled_join
+from grantgraph.operators.skew import SizedTable, even_tasks, lookup_join, skew_join, tiled_join
 
-# A subset that more sets than this have on both sides of the join is a crowd.
+# An item that leads subsets of more sets than this on one side of the join makes a crowd.
 CROWD_SETS = 32
 
 _MAX_SUBSET = 3
@@ -30,7 +31,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, many_sets: int = 1000) ->
     ``many_sets`` sets may hold near copies only, so the largest such owner's sets never even meet. ``sets`` is
     read several times, and equal sets are best merged beforehand.
     """
-    return _similar_pairs(sets, tiled_join(*_join_sides(sets, threshold, many_sets), "key"), threshold)
+    return _similar_pairs(sets, tiled_join(*_join_sides(sets, threshold, many_sets)(_MAX_SUBSET), "key"), threshold)
 
 
 def similar_sets_and_crowds(
@@ -39,30 +40,27 @@ def similar_sets_and_crowds(
     """``similar_sets`` with a number of pairs that is linear in the sets, and the crowds that hold all other pairs.
 
     The crowds are rows of ``crowd, side, id``, or None if there are none. A similar pair that is not listed has its two
-    sets on opposite sides of some crowd.
+    sets on opposite sides of some crowd. Where a set is on both sides, all of the true side are on the false one too.
+
+    Crowds go by the first item of a subset. So a set's crowds grow only with its items, and need no subsets.
     """
-    smaller, larger = _join_sides(sets, threshold, many_sets)
-    members = smaller.selectExpr("key", "lead", "true AS side", "id_a AS id")
-    members = members.union(larger.selectExpr("key", "lead", "false", "id_b"))
-    n_pairs, n_fewer = "double(count_if(side)) * count_if(NOT side)", "least(count_if(side), count_if(NOT side))"
-    sizes = members.groupBy("key", "lead").agg(F.expr(f"{n_pairs} AS n_pairs"), F.expr(f"{n_fewer} AS n_fewer"))
-    crowded = SizedTable.of(sizes.where(f"n_fewer > {crowd_sets}"))
+    sides = _join_sides(sets, threshold, many_sets)
+    smaller, larger = sides(1)
+    members = smaller.selectExpr("lead", "true AS side", "id_a AS id").union(larger.selectExpr("lead", "false", "id_b"))
+    sizes = members.groupBy("lead").agg(F.expr("greatest(count_if(side), count_if(NOT side)) AS n_sets"))
+    crowded = SizedTable.of(sizes.where(f"n_sets > {crowd_sets}").select("lead"))
     if not crowded.n_rows:
-        return _similar_pairs(sets, skew_join(smaller, larger, "key"), threshold), None
-    uncrowded = (crowded.join_to(side, "key", "left_anti") for side in (smaller, larger))
-    pairs = _similar_pairs(sets, skew_join(*uncrowded, "key"), threshold)
+        return _similar_pairs(sets, skew_join(*sides(_MAX_SUBSET), "key"), threshold), None
+    uncrowded = (crowded.join_to(side, "lead", "left_anti") for side in sides(_MAX_SUBSET))
+    crowds = crowded.join_to(members, "lead", "left_semi").withColumnRenamed("lead", "crowd")
+    return _similar_pairs(sets, skew_join(*uncrowded, "key"), threshold), crowds
 
-    # Near copies meet under many subsets. Those with the same first item become one crowd where that saves pairs.
-    members = store(crowded.join_to(members, "key", "left_semi"))
-    apart = crowded.rows.groupBy("lead").agg(F.sum("n_pairs").alias("n_apart"))
-    together = members.drop("key").distinct().groupBy("lead").agg(F.expr(f"{n_pairs} AS n_together"))
-    merges = together.join(apart, "lead").selectExpr("lead", "n_together < n_apart AS merges")
-    crowds = skew_join(members, merges, "lead").selectExpr("if(merges, lead, key) AS crowd", "side", "id")
-    return pairs, store(crowds.distinct())
 
+def _join_sides(sets: DataFrame, threshold: Fraction, many_sets: int) -> Callable[[int], tuple[DataFrame, DataFrame]]:
+    """Gives each set's subsets as the smaller and as the larger one of a pair, cut off after a number of items.
 
-def _join_sides(sets: DataFrame, threshold: Fraction, many_sets: int) -> tuple[DataFrame, DataFrame]:
-    """Each set's subsets as the smaller and as the larger one of a pair. Similar sets agree in some ``key``."""
+    Similar sets agree in the ``key`` of some whole subset. Cut off after one item, a set has each ``lead`` once.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     # Similar sets overlap in this share of their added sizes.
@@ -74,19 +72,22 @@ def _join_sides(sets: DataFrame, threshold: Fraction, many_sets: int) -> tuple[D
     own_k = f"least({own_overlap}, {_affordable_k('size', 2 * share)})"
     lowest_k = f"least({_ceiling(least_size, 2 * share)}, {own_k})"
     highest_k = f"least({own_overlap}, {_affordable_k(least_size, 2 * share)})"
-    smaller = _subsets(ordered, f"array({own_k})", own_overlap)
-    smaller = smaller.toDF("key", "lead", "id_a", "owner_a", "size_a", "most_a")
-    larger = _subsets(ordered, f"sequence({lowest_k}, {highest_k})", least_size)
-    larger = larger.toDF("key", "lead", "id_b", "owner_b", "size_b", "most_b")
-
     largest = ordered.dropna().groupBy("owner").count().orderBy(F.desc("count"), "owner").first()
-    if largest and largest["count"] > many_sets:
-        kept_apart = {name: F.xxhash64(name, "of_largest") for name in ("key", "lead")}
-        smaller = smaller.withColumn("of_largest", F.col("owner_a").eqNullSafe(largest["owner"]))
-        may_meet = F.when(F.col("owner_b") == largest["owner"], F.lit([False])).otherwise(F.lit([False, True]))
-        larger = larger.withColumn("of_largest", F.explode(may_meet))
-        return smaller.withColumns(kept_apart), larger.withColumns(kept_apart)
-    return smaller, larger
+
+    def sides(depth: int) -> tuple[DataFrame, DataFrame]:
+        smaller = _subsets(ordered, f"array({own_k})", own_overlap, depth)
+        smaller = smaller.toDF("key", "lead", "id_a", "owner_a", "size_a", "most_a")
+        larger = _subsets(ordered, f"sequence({lowest_k}, {highest_k if depth > 1 else lowest_k})", least_size, depth)
+        larger = larger.toDF("key", "lead", "id_b", "owner_b", "size_b", "most_b")
+        if largest and largest["count"] > many_sets:
+            kept_apart = {name: F.xxhash64(name, "of_largest") for name in ("key", "lead")}
+            smaller = smaller.withColumn("of_largest", F.col("owner_a").eqNullSafe(largest["owner"]))
+            may_meet = F.when(F.col("owner_b") == largest["owner"], F.lit([False])).otherwise(F.lit([False, True]))
+            larger = larger.withColumn("of_largest", F.explode(may_meet))
+            return smaller.withColumns(kept_apart), larger.withColumns(kept_apart)
+        return smaller, larger
+
+    return sides
 
 
 def _similar_pairs(sets: DataFrame, joined: DataFrame, threshold: Fraction) -> DataFrame:
@@ -110,21 +111,21 @@ def _similar_pairs(sets: DataFrame, joined: DataFrame, threshold: Fraction) -> D
 def _rare_first(sets: DataFrame) -> DataFrame:
     """Each set's ``size`` and the hashes of its items as ``codes``, the rarest item first."""
     members = sets.selectExpr("id", "owner", "explode(items) AS item")
-    counted = skew_join(members, members.groupBy("item").count(), "item")
+    counted = lookup_join(members, members.groupBy("item").count(), "item")
     codes = "sort_array(collect_list(struct(count, xxhash64(item) AS code))).code AS codes"
     # Each set later turns into many subsets, so a small table must not be coalesced into one file.
     counted = counted.repartition(even_tasks(sets.sparkSession), "id")
     return counted.groupBy("id", "owner").agg(F.expr("int(count(*)) AS size"), F.expr(codes))
 
 
-def _subsets(ordered: DataFrame, subset_sizes: str, overlap: str) -> DataFrame:
+def _subsets(ordered: DataFrame, subset_sizes: str, overlap: str, depth: int) -> DataFrame:
     """The hashed ``k``-subsets of each set's prefix, with the most that can overlap if these are the first to.
 
-    ``lead`` is the first item of a subset.
+    ``lead`` is the first item of a subset, of which only ``depth`` items are picked.
     """
     slack = f"int(size - greatest({overlap}, k)) AS slack"
     rows = ordered.selectExpr("*", f"explode({subset_sizes}) AS k").selectExpr("*", slack, "k AS key", "-1 AS last")
-    for picked in range(_MAX_SUBSET):
+    for picked in range(depth):
         choices = f"if(k > {picked}, sequence(last + 1, slack + {picked}), array(last))"
         rows = rows.withColumn("last", F.expr(f"explode({choices})"))
         lead = F.col("lead") if picked else F.expr("codes[last]")

@@ -67,3 +67,21 @@ def test_every_similar_pair_is_listed_or_faces_each_other_in_a_crowd(spark):
     similar = {(a, b) for a, b in different if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
     assert listed <= similar and len(listed) < len(similar) / 10
     assert all(any((crowd, not side) in places[b] for crowd, side in places[a]) for a, b in similar - listed)
+
+
+def test_sets_over_a_fixed_vocabulary_meet_in_a_few_crowds_and_not_as_pairs(spark):
+    draw = random.Random(5)
+    given = table(spark, "id, items, owner", [(key, draw.sample(range(40), 7), str(key)) for key in range(3000)])
+    pairs, crowds = similar_sets_and_crowds(given, Fraction(2, 5))
+    assert pairs.count() < 3000
+    places = rows_of(crowds)
+    assert len(places) == len(set(places)) and max(Counter(key for *_, key in places).values()) <= 2 * 7
+
+
+def test_a_tile_with_few_similar_pairs_and_rare_items_gives_just_the_contenders(spark):
+    draw, rows = random.Random(6), []
+    for key in range(500):
+        items = [f"common{n}" for n in draw.sample(range(6), 2)] + [f"{key % 50} {n}" for n in draw.sample(range(6), 4)]
+        rows.append((0, key, items + [None] * draw.choice([0, 0, 1]), draw.choice(["hot", "hot", str(key)])))
+    sets = table(spark, COLUMNS, rows)
+    assert_rows(nearest_in_crowds(sets, sets, Fraction(2, 5), n=3, per_owner=2), contenders(rows, 3, 2))
