@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grantgraph.annotation.entities import entity_links
 from grantgraph.operators.embeddings import factorize
 from grantgraph.operators.least_squares import Solver
-from grantgraph.operators.lineage import store_counted
+from grantgraph.operators.lineage import store, store_counted
 from grantgraph.operators.ranking import top_rows
 from grantgraph.session import ship_with_tasks
 
@@ -43,7 +43,7 @@ def suggest_entities(
     # Entity ids have a colon, so no application number can be mistaken for one.
     links = entity_links(sets).selectExpr("string(application_id) AS left", "entity_id AS right")
     solver = Solver(dimensions, passes, alpha=30, penalty=0.1, seed=seed)
-    vectors = factorize(links, solver)
+    vectors = store(factorize(links, solver))
     projects, n_projects = store_counted(
         asked.selectExpr("application_id", "entities", "string(application_id) AS node").join(vectors, "node")
     )

@@ -5,6 +5,7 @@ has several numbers, each with a part of its edges. The edges are shuffled into
 only the values of nodes, each once to every block that has one of its neighbours.
 """
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from grantgraph.operators.lineage import store, store_measured
 from grantgraph.operators.ranking import with_preceding_total
-from grantgraph.operators.skew import skew_join
+from grantgraph.operators.skew import TASK_ROWS, skew_join
 from grantgraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,6 +28,8 @@ LOCALITY = ("min(other) AS lowest", "bit_xor(other) AS mixed")
 
 _MIN_BLOCK_EDGES = 50_000
 _ROW_NODES = 4096
+# The numbers of right nodes with over this many edges are broadcast, but never those of more than so many nodes.
+_BUSY_DEGREE, _BUSY_NODES = 1000, 200_000
 
 
 @dataclass(frozen=True)
@@ -64,20 +67,33 @@ class Blocks:
         nodes, size = store_measured(nodes, n_edges="coalesce(sum(degree) DIV 2, 0)")
         nodes = with_preceding_total(nodes, "first", F.col("degree"), ["lowest", "mixed", "node"], ["is_left"])
         nodes = store(nodes.selectExpr("* EXCEPT (lowest, mixed)", f"ceil(degree / {hub_degree}) AS n_parts"))
-        for end, own, other, side in (("right", "r", "left", "NOT is_left"), ("left", "l", "r", "is_left")):
-            ends = nodes.where(side).selectExpr(f"node AS `{end}`", "first", "n_parts")
-            number = f"first + pmod(xxhash64(first, `{other}`), n_parts) * {hub_degree} AS {own}"
-            edges = skew_join(edges, ends, end).selectExpr(f"`{other}`", number)
-
         n_edges, cores = size["n_edges"], edges.sparkSession.sparkContext.defaultParallelism
+
+        def number(other: str) -> str:
+            return f"first + pmod(xxhash64(first, `{other}`), n_parts) * {hub_degree}"
+
+        lefts = nodes.where("is_left").selectExpr("node AS `left`", "first", "n_parts")
+        rights = nodes.where("NOT is_left").selectExpr("node AS `right`", "first", "n_parts", "degree")
+        busy = F.broadcast(rights.where(F.col("degree") > max(_BUSY_DEGREE, n_edges // _BUSY_NODES)))
+        edges = skew_join(edges.join(busy, "right", "left_anti"), rights, "right").union(edges.join(busy, "right"))
+        edges = skew_join(edges.selectExpr("`left`", f"{number('left')} AS r"), lefts, "left")
+        edges = edges.selectExpr("r", f"{number('r')} AS l")
+
         n_blocks = max(min(cores, ceil(n_edges / _MIN_BLOCK_EDGES)), ceil(n_edges / block_edges))
         parts = nodes.selectExpr("*", f"explode(sequence(first, first + degree - 1, {hub_degree})) AS number")
         return cls(parts, store(edges), n_blocks, ceil(n_edges / max(n_blocks, 1)))
 
     def side(self, is_left: bool) -> RDD:
-        """The ``lists`` of one side's nodes."""
-        own, other = "lr" if is_left else "rl"
-        return self.lists(self.edges.selectExpr(f"{own} DIV {self.width} block", f"{own} node", f"{other} neighbour"))
+        """The ``lists`` of one side's nodes. The edges travel to their blocks in packed bundles."""
+        n_blocks, width = self.n_blocks, self.width
+
+        def unbundle(rows: pa.Table) -> tuple[np.ndarray, ...]:
+            own, other = np.hstack([unpacked(steps).cumsum(axis=1) for steps in rows["steps"].to_pylist()])
+            return _as_lists(pa.table({"node": own, "neighbour": other}), n_blocks, width)
+
+        arcs = self.edges.select(*("lr" if is_left else "rl"))
+        bundles = arcs.mapInArrow(lambda batches: _bundles(batches, width), "block long, steps binary")
+        return self.gathered(bundles, unbundle)
 
     def lists(self, arcs: DataFrame) -> RDD:
         """The fields of ``Lists`` for each ``block`` of rows with a ``node`` and one ``neighbour`` or an array."""
@@ -88,34 +104,74 @@ class Blocks:
         """Each ``block`` with the arrays made from its rows, in a partition of its own."""
 
         def pack(own: pa.Table) -> pa.Table:
-            kinds, contents = zip(*((array.dtype.str, array.tobytes()) for array in to_arrays(own)), strict=True)
-            return pa.table({"block": own["block"][:1], "kinds": [kinds], "contents": [contents]})
+            return pa.table({"block": own["block"][:1], "arrays": [list(map(packed, to_arrays(own)))]})
 
         grouped = rows.repartition(2 * self.n_blocks, "block").groupBy("block")
-        packed = grouped.applyInArrow(pack, "block long, kinds array<string>, contents array<binary>").rdd
-        unpacked = packed.map(lambda row: (row.block, list(map(np.frombuffer, row.contents, row.kinds))))
-        return unpacked.partitionBy(self.n_blocks)
+        pairs = grouped.applyInArrow(pack, "block long, arrays array<binary>").rdd.map(tuple)
+        return pairs.partitionBy(self.n_blocks).mapValues(lambda arrays: list(map(unpacked, arrays)))
+
+    def named(self, left: RDD, right: RDD, kind: str) -> DataFrame:
+        """The ``parts`` with their ``vector``, from each side's blocks with their numbers and a matrix of a ``kind``.
 
-    def named(self, results: RDD, kind: str) -> DataFrame:
-        """The ``parts`` with their ``vector``, from triples of ``is_left``, numbers and a matrix of a ``kind``."""
+        The parts are brought to the blocks, so that the vectors stay where they were computed.
+        """
 
-        def pieces(is_left: bool, numbers: np.ndarray, matrix: np.ndarray) -> Iterator[tuple]:
+        def pieces(result: tuple[np.ndarray, np.ndarray], names: list[np.ndarray]) -> Iterator[tuple[bytes]]:
+            (numbers, matrix), parts = result, pa.ipc.open_stream(pa.py_buffer(names[0])).read_all()
+            places = np.searchsorted(parts["number"].to_numpy(), numbers)
             for first in range(0, len(numbers), _ROW_NODES):
                 rows = slice(first, first + _ROW_NODES)
-                yield is_left, numbers[rows].tobytes(), matrix[rows].tobytes(), matrix.dtype.str
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in (piece for batch in batches for piece in batch.to_pylist()):
-                numbers = np.frombuffer(piece["numbers"], np.int64)
-                values = np.frombuffer(piece["matrix"], piece["kind"])
-                offsets = np.arange(0, len(values) + 1, len(values) // len(numbers), np.int32)
-                columns = [np.full(len(numbers), piece["is_left"]), numbers, pa.ListArray.from_arrays(offsets, values)]
-                yield pa.record_batch(columns, ["is_left", "number", "vector"])
-
-        columns = "is_left boolean, numbers binary, matrix binary, kind string"
-        packed = self.edges.sparkSession.createDataFrame(results.flatMap(lambda result: pieces(*result)), columns)
-        vectors = packed.mapInArrow(unpack, f"is_left boolean, number long, vector array<{kind}>")
-        return vectors.join(self.parts, ["is_left", "number"])
+                offsets = np.arange(0, matrix[rows].size + 1, matrix.shape[1], np.int32)
+                vectors = pa.ListArray.from_arrays(offsets, matrix[rows].ravel())
+                yield (_as_stream(parts.take(places[rows]).append_column("vector", vectors)).tobytes(),)
+
+        def with_parts(results: RDD, side: str) -> RDD:
+            own = self.parts.where(side).selectExpr("*", f"number DIV {self.width} AS block")
+            names = self.gathered(own, lambda rows: [_as_stream(rows.drop_columns("block").sort_by("number"))])
+            return results.join(names, self.n_blocks).values().flatMap(lambda both: pieces(*both))
+
+        def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in (piece for batch in batches for piece in batch["piece"].to_pylist()):
+                yield from pa.ipc.open_stream(piece)
+
+        both = with_parts(left, "is_left").union(with_parts(right, "NOT is_left"))
+        columns = self.parts.selectExpr("*", f"CAST(NULL AS array<{kind}>) AS vector").schema
+        return self.edges.sparkSession.createDataFrame(both, "piece binary").mapInArrow(as_rows, columns)
+
+
+def packed(array: np.ndarray) -> bytes:
+    """An array compressed without loss. The values' first bytes come first, and so on, since those are alike."""
+    planes = array.ravel().view(np.uint8).reshape(-1, array.itemsize).T
+    return pickle.dumps((array.dtype.str, array.shape, [pa.compress(row.tobytes(), "zstd", True) for row in planes]))
+
+
+def unpacked(content: bytes) -> np.ndarray:
+    """The array that was ``packed``."""
+    kind, shape, planes = pickle.loads(content)
+    size = int(np.prod(shape))
+    planes = [np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8) for plane in planes]
+    return np.stack(planes, axis=1).view(kind).reshape(shape)
+
+
+def _as_stream(rows: pa.Table) -> np.ndarray:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write_table(rows)
+    return np.frombuffer(sink.getvalue(), np.uint8)
+
+
+def _bundles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """For a bounded number of arcs at a time, each ``block`` with the ``steps`` between its sorted arcs."""
+    for first in batches:
+        held, n_held = [first], len(first)
+        while n_held < TASK_ROWS and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            n_held += len(batch)
+        arcs = np.stack([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+        arcs = arcs[:, np.lexsort(arcs[::-1])]
+        blocks, starts = np.unique(arcs[0] // width, return_index=True)
+        steps = [packed(np.diff(own, prepend=0)) for own in np.split(arcs, starts, axis=1)[1:]]
+        yield pa.record_batch([blocks, pa.array(steps, pa.binary())], ["block", "steps"])
 
 
 def _as_lists(rows: pa.Table, n_blocks: int, width: int) -> tuple[np.ndarray, ...]:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from grantgraph.operators.blocks import LOCALITY, Blocks
 from grantgraph.operators.least_squares import Solver, broadcast_factors, exchanged_factors
-from grantgraph.operators.lineage import store
 from grantgraph.operators.skew import TASK_ROWS
 
 DIMENSIONS = 32
@@ -30,10 +29,10 @@ def node_vectors(
 
 
 def factorize(edges: DataFrame, solver: Solver, hub_degree: int = TASK_ROWS) -> DataFrame:
-    """A stored table of each ``node`` of the edges with the ``vector`` that the solver learns from all of them.
+    """Each ``node`` of the edges with the ``vector`` that the solver learns from all of them.
 
     The solver holds all edges of a node in one task, so a hub enters as several nodes, each with a part of its
-    edges, and gets their sum.
+    edges, and gets their sum. Every use of the result solves the last step again, so store it to use it twice.
     """
     blocks = Blocks.of(edges, _nodes(edges), hub_degree, _BLOCK_VALUES // solver.dimensions)
     if not blocks.n_blocks:
@@ -42,7 +41,7 @@ def factorize(edges: DataFrame, solver: Solver, hub_degree: int = TASK_ROWS) ->
     n_left, n_right = blocks.parts.selectExpr("count_if(is_left)", "count_if(NOT is_left)").first()
     is_small = n_right <= min(_BROADCAST_VALUES / solver.dimensions, n_left / _LOPSIDED)
     factors = (broadcast_factors if is_small else exchanged_factors)(blocks, solver)
-    named = store(factors.selectExpr("node", "degree = n_ends AND n_parts = 1 AS is_whole", "vector"))
+    named = factors.selectExpr("node", "degree = n_ends AND n_parts = 1 AS is_whole", "vector")
     add = "(total, part) -> zip_with(total, part, (x, y) -> x + y)"
     summed = f"aggregate(sort_array(collect_list(vector)), array_repeat(0F, {solver.dimensions}), {add}) AS vector"
     split = named.where("NOT is_whole").groupBy("node").agg(F.expr(summed))

@@ -1,8 +1,9 @@
 """Alternating least squares for implicit feedback (Hu et al. 2008), on edges that Spark deals into blocks.
 
 A node with fewer neighbours than dimensions solves a system the size of its neighbours, by the Woodbury identity.
-Between blocks, vectors travel in half precision. If the right side is small, it is broadcast, and the left vectors do
-not travel at all: each block of right nodes derives those that it needs from their neighbour lists.
+Between blocks, vectors travel in half precision. A node with many neighbours in a block gets their sums instead, so
+that popular nodes do not draw a copy of every vector into every block. If the right side is small, it is broadcast, and
+the left vectors do not travel at all: each block of right nodes derives those that it needs from their neighbour lists.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +14,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantgraph.operators.blocks import Blocks, Lists
+from grantgraph.operators.blocks import Blocks, Lists, packed, unpacked
 from grantgraph.operators.lineage import store
 from grantgraph.session import ship_with_tasks
 
@@ -25,6 +26,8 @@ _STEP_EDGES = 4096
 _STEP_NODES = 4096
 # Vectors are scaled to this before they are rounded, so that small values keep their digits.
 _LARGEST_HALF = 2**14
+# Each neighbour that gets sums leaves fewer to share the cost of a vector, so the choice is made this many times.
+_CHOICES = 3
 
 
 @dataclass(frozen=True)
@@ -66,32 +69,53 @@ class Solver:
                 vectors[nodes] = (1 + self.alpha) * solved @ axes.T
         return vectors
 
+    def solve_summed(self, degrees: np.ndarray, sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        """``solve`` for nodes of which only the ``_sums`` over their neighbours are known."""
+        vectors, upper = np.empty((len(degrees), self.dimensions), np.float32), np.triu_indices(self.dimensions)
+        step = max(_STEP_EDGES // self.dimensions, 1)
+        for nodes in np.split(np.arange(len(degrees)), range(step, len(degrees), step)):
+            products = np.empty((len(nodes), *gram.shape))
+            products[:, *upper] = products.mT[:, *upper] = sums[nodes, self.dimensions :]
+            system = gram + self.alpha * products + self.penalty * degrees[nodes, None, None] * np.eye(self.dimensions)
+            vectors[nodes] = (1 + self.alpha) * np.linalg.solve(system, sums[nodes, : self.dimensions, None])[..., 0]
+        return vectors
+
+
+@dataclass(frozen=True)
+class _Parcel:
+    """What a block tells another: the ``sums`` for the ``summed`` nodes there, and the vectors that the others need.
+
+    ``is_sent`` marks those vectors along the sender's route. They are ``halves`` times the ``scale``.
+    """
+
+    sender: int
+    gram: np.ndarray
+    scale: np.float32
+    is_sent: bytes
+    halves: bytes
+    summed: np.ndarray
+    sums: bytes
+
 
 def exchanged_factors(blocks: Blocks, solver: Solver) -> DataFrame:
     """The ``parts`` of the blocks, each with its ``vector``."""
-
-    def send(block: int, lists: Lists, vectors: np.ndarray) -> Iterator[tuple]:
-        scale = np.abs(vectors).max() / _LARGEST_HALF or np.float32(1)
-        halves = (vectors / scale).astype(np.float16)
-        gram = _gram(halves * scale)
-        return ((target, (block, wanted, scale, gram)) for target, wanted in lists.routed(halves))
+    width = blocks.width
 
     def receive(own: Iterable[list], parcels: Iterable[tuple]) -> Iterator[tuple[Lists, np.ndarray]]:
         for fields in own:
             lists, parcels = Lists(*fields), sorted(parcels, key=lambda parcel: parcel[0])
-            fixed = np.concatenate([halves * scale for _, halves, scale, _ in parcels])
-            yield lists, solver.solve(lists.degrees, lists.places, fixed, sum(gram for *_, gram in parcels))
+            yield lists, _solved_from([_Parcel(*parcel) for parcel in parcels], lists, width, solver)
 
     def solved(side: RDD, other: RDD) -> RDD:
-        parcels = other.flatMap(lambda pair: send(pair[0], *pair[1])).partitionBy(blocks.n_blocks)
+        parcels = other.flatMap(lambda pair: _parcels(pair[0], *pair[1], width)).partitionBy(blocks.n_blocks)
         return side.cogroup(parcels, blocks.n_blocks).flatMapValues(lambda both: receive(*both))
 
     left_side, right_side = blocks.side(is_left=True), blocks.side(is_left=False)
     right = _as_lists(right_side).map(lambda pair: (pair[0], (pair[1], solver.start(len(pair[1].nodes), pair[0]))))
     for _ in range(solver.passes):
         right = solved(right_side, solved(left_side, right))
-    left = solved(left_side, right).values().map(lambda pair: (True, pair[0].nodes, pair[1]))
-    return blocks.named(left.union(right.values().map(lambda pair: (False, pair[0].nodes, pair[1]))), "float")
+    sides = (side.mapValues(lambda pair: (pair[0].nodes, pair[1])) for side in (solved(left_side, right), right))
+    return blocks.named(*sides, "float")
 
 
 def broadcast_factors(blocks: Blocks, solver: Solver) -> DataFrame:
@@ -126,8 +150,83 @@ def broadcast_factors(blocks: Blocks, solver: Solver) -> DataFrame:
     for _ in range(solver.passes):
         vectors = improved(numbers, vectors)
     final = context.broadcast((numbers, vectors, _gram(vectors)))
-    left = left_side.values().map(lambda own: (True, own.nodes, left_vectors(own, *final.value)))
-    return blocks.named(left.union(context.range(1, numSlices=1).map(lambda _: (False, *final.value[:2]))), "float")
+
+    def of_block(block: int) -> tuple[int, tuple]:
+        return block, tuple(values[final.value[0] // width == block] for values in final.value[:2])
+
+    left = left_side.mapValues(lambda own: (own.nodes, left_vectors(own, *final.value)))
+    right = context.range(blocks.n_blocks, numSlices=1).map(of_block).partitionBy(blocks.n_blocks)
+    return blocks.named(left, right, "float")
+
+
+def _parcels(block: int, lists: Lists, vectors: np.ndarray, width: int) -> Iterator[tuple[int, tuple]]:
+    """Every block of the other side with the fields of its ``_Parcel`` of this block's ``vectors``."""
+    scale = np.abs(vectors).max() / _LARGEST_HALF or np.float32(1)
+    halves = (vectors / scale).astype(np.float16)
+    rounded, owners = halves * scale, np.repeat(np.arange(len(vectors)), lists.degrees)
+    gram, targets = _gram(rounded), lists.neighbours // width
+    is_summed = _worth_summing(lists, owners, targets, vectors.shape[1])
+
+    degrees, sources = np.bincount(lists.places), np.sort(lists.places * np.int64(len(vectors)) + owners) % len(vectors)
+    cuts = np.searchsorted(targets, np.arange(1, len(lists.cuts) + 1))
+    sources = np.split(sources, np.append(0, np.cumsum(degrees))[cuts])
+    neighbours = np.split(np.arange(len(targets)), cuts)
+    for target, route in lists.routed(np.arange(len(vectors))):
+        near, own = neighbours[target], sources[target]
+        summed, in_sum = near[is_summed[near]], np.repeat(is_summed[near], degrees[near])
+        is_sent = np.isin(route, own[~in_sum], kind="table")
+        sent, sums = packed(halves[route[is_sent]]), packed(_sums(degrees[summed], own[in_sum], rounded))
+        yield target, (block, gram, scale, packed(is_sent), sent, lists.neighbours[summed], sums)
+
+
+def _worth_summing(lists: Lists, owners: np.ndarray, targets: np.ndarray, dimensions: int) -> np.ndarray:
+    """Which neighbours get sums. A vector's trip to a block serves all its edges there, so they share its cost."""
+    is_summed, n_blocks = np.zeros(len(targets), bool), len(lists.cuts) + 1
+    if n_blocks == 1:
+        return is_summed
+    # A node's sums take as many bytes as this many vectors.
+    price = dimensions + 3
+    is_first = np.diff(owners * n_blocks + targets[lists.places], prepend=-1) > 0
+    places, trips, destinations = lists.places, np.cumsum(is_first) - 1, targets[lists.places[is_first]]
+    for _ in range(_CHOICES):
+        is_summed |= np.bincount(places, 1 / np.bincount(trips)[trips], len(targets)) > price
+        places, trips = (values[~is_summed[places]] for values in (places, trips))
+    saved = np.bincount(np.delete(destinations, trips), minlength=n_blocks)
+    return is_summed & (saved > price * np.bincount(targets[is_summed], minlength=n_blocks))[targets]
+
+
+def _solved_from(parcels: list[_Parcel], lists: Lists, width: int, solver: Solver) -> np.ndarray:
+    """The vectors of a block's nodes, from the parcels of all senders in their order."""
+    gram, n_nodes = sum(parcel.gram for parcel in parcels), len(lists.nodes)
+    fixed = np.concatenate([unpacked(parcel.halves) * parcel.scale for parcel in parcels])
+    places = (np.cumsum(np.concatenate([unpacked(parcel.is_sent) for parcel in parcels])) - 1)[lists.places]
+    receivers = [np.searchsorted(lists.nodes, parcel.summed) for parcel in parcels]
+    summed = np.unique(np.concatenate(receivers))
+    is_plain, owners = ~np.isin(np.arange(n_nodes), summed), np.repeat(np.arange(n_nodes), lists.degrees)
+
+    # A node can get sums from some blocks, and vectors from the others.
+    covered = np.concatenate([parcel.sender * n_nodes + own for parcel, own in zip(parcels, receivers, strict=True)])
+    loose = np.flatnonzero(~is_plain[owners])
+    loose = loose[~np.isin(lists.neighbours[lists.places[loose]] // width * n_nodes + owners[loose], covered)]
+    sums = _sums(np.bincount(owners[loose], minlength=n_nodes)[summed], places[loose], fixed)
+    for parcel, own in zip(parcels, receivers, strict=True):
+        sums[np.searchsorted(summed, own)] += unpacked(parcel.sums)
+
+    vectors = np.empty((n_nodes, solver.dimensions), np.float32)
+    vectors[summed] = solver.solve_summed(lists.degrees[summed], sums, gram)
+    if is_plain.any():
+        vectors[is_plain] = solver.solve(lists.degrees[is_plain], places[is_plain[owners]], fixed, gram)
+    return vectors
+
+
+def _sums(degrees: np.ndarray, places: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+    """For each node the sum of its neighbours' vectors, followed by the upper triangle of their Gram matrix."""
+    upper = np.triu_indices(fixed.shape[1])
+    sums, ends = np.zeros((len(degrees), fixed.shape[1] + len(upper[0])), np.float32), np.cumsum(degrees)
+    for node in np.flatnonzero(degrees):
+        near = fixed[places[ends[node] - degrees[node] : ends[node]]]
+        sums[node] = np.concatenate([near.sum(axis=0, dtype=np.float64), (near.T @ near)[upper]])
+    return sums
 
 
 def _as_lists(side: RDD) -> RDD:

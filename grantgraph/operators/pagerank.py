@@ -60,13 +60,13 @@ def pagerank(
     sides = {is_left: _side(blocks, parts, is_left).persist(StorageLevel.MEMORY_AND_DISK) for is_left in (True, False)}
 
     def scores(is_left: bool, mail: RDD) -> RDD:
-        both = sides[is_left].join(mail.filter(lambda letter: "scores" in letter[1]), blocks.n_blocks).values()
-        return both.map(lambda pair: (is_left, Lists(*pair[0][0]).nodes, pair[1]["scores"][is_left]))
+        both = sides[is_left].join(mail.filter(lambda letter: "scores" in letter[1]), blocks.n_blocks)
+        return both.mapValues(lambda pair: (Lists(*pair[0][0]).nodes, pair[1]["scores"][is_left][:, None]))
 
     try:
         # An error is about the sum of the residuals along the walk, and the least score is that of the restart alone.
         mail = _walk(sides, blocks.n_blocks, damping, tolerance * (1 - damping) ** 2, mean)
-        named = blocks.named(scores(True, mail).union(scores(False, mail)), "double")
+        named = blocks.named(scores(True, mail), scores(False, mail), "double")
         return store(named.groupBy("node", "is_left").agg(F.expr("greatest(sum(vector[0]), 0D) AS score")))
     finally:
         for side in sides.values():
